@@ -1,0 +1,185 @@
+"""The command line. It exits with 0 on success, 1 if the job fails and 2 on a usage error."""
+
+import argparse
+import inspect
+import sys
+from collections.abc import Callable, Sequence
+from fractions import Fraction
+
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, SparkSession
+
+from basketmine.functions.exact import check_share
+from basketmine.jobs import mining
+from basketmine.jobs.word_count import DEFAULT_RESULTS, count_words, recount_words
+from basketmine.plans import baskets, itemsets, learning, offers, pairs, passes, rules, text, trends, upkeep
+from basketmine.session import get_session
+from basketmine.sources import files
+from basketmine.sources.results import FORMATS, open_results, write_results, write_table
+from basketmine.sources.store import TableStore
+from basketmine.sources.tables import stream_table
+from basketmine.streaming.base import StreamJob
+from basketmine.streaming.counts import WordCountStream
+from basketmine.streaming.rules import RuleStream
+from basketmine.threshold import Threshold
+
+REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
+    name: plan
+    for module in (text, baskets, passes, itemsets, pairs, rules, offers, trends, upkeep, learning)
+    for name, plan in vars(module).items()
+    if inspect.isfunction(plan) and plan.__module__ == module.__name__ and not name.startswith("_")
+}
+
+Arguments = argparse.Namespace
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command, print the folders that hold its results, and return the exit status."""
+    parser = _parser()
+    args = parser.parse_args(argv)
+    try:
+        _check(args)
+    except ValueError as error:
+        parser.error(str(error))
+    try:
+        folders = args.run(get_session(), args)
+    except (OSError, ValueError, PySparkException) as error:
+        print(f"basketmine {args.command} failed: {error}", file=sys.stderr)
+        return 1
+    print(*folders, sep="\n")
+    return 0
+
+
+def _word_count(spark: SparkSession, args: Arguments) -> list[str]:
+    """Count the tokens of a text file or folder into a new folder."""
+    return [count_words(spark, args.input, args.output, args.single_file)]
+
+
+def _recount(spark: SparkSession, args: Arguments) -> list[str]:
+    """Count the tokens again, replacing the earlier results."""
+    return [recount_words(spark, args.input, args.results, args.single_file)]
+
+
+def _find_candidates(spark: SparkSession, args: Arguments) -> list[str]:
+    """First pass: store the sets that are frequent in some chunk of the baskets."""
+    settings = {"n_chunks": args.chunks, "chunk_by_id": args.chunk_by_id, "overwrite": args.overwrite}
+    mining.run_first_pass(spark, args.source, args.output, args.threshold, **settings)
+    return _current_folders(TableStore(spark, args.output))
+
+
+def _evaluate_candidates(spark: SparkSession, args: Arguments) -> list[str]:
+    """Second pass: count stored candidates over all baskets and store the frequent ones."""
+    settings = {"candidates_col": args.candidates_col, "overwrite": args.overwrite}
+    mining.run_second_pass(spark, args.source, args.candidates, args.output, args.threshold, **settings)
+    return _current_folders(TableStore(spark, args.output))
+
+
+def _mine(spark: SparkSession, args: Arguments) -> list[str]:
+    """Run both passes, picking up after whichever is already done."""
+    mining.run_both_passes(spark, args.source, args.output, args.threshold, args.chunks, args.stop_after_first)
+    return _current_folders(TableStore(spark, args.output))
+
+
+def _analyze(spark: SparkSession, args: Arguments) -> list[str]:
+    """Go all the way from baskets to stored itemsets and rules."""
+    settings = {"max_len": args.max_len, "format": args.format, "overwrite": args.overwrite}
+    mining.run_analysis(spark, args.source, args.output, args.threshold, args.min_confidence, **settings)
+    return _current_folders(TableStore(spark, args.output))
+
+
+def _rules(spark: SparkSession, args: Arguments) -> list[str]:
+    """Derive rules at another confidence from the itemsets in an earlier job's output."""
+    store = open_results(spark, args.output, args.overwrite)
+    derived = mining.rules_from_results(spark, args.input, args.min_confidence)
+    with store.change():
+        write_results(store, "rules", derived, args.format or "parquet")
+    return store.folders("rules")
+
+
+def _report(spark: SparkSession, args: Arguments) -> list[str]:
+    """Write one of the ready-made analyses of the retail tables as Parquet."""
+    files.refuse_existing(spark, args.output)
+    write_table(REPORTS[args.name](spark, args.data_dir), args.output)
+    return [args.output]
+
+
+def _stream_word_count(spark: SparkSession, args: Arguments) -> list[str]:
+    """Keep token counts for the Parquet files of text lines that land in a folder."""
+    return _follow(WordCountStream(spark, args.output), stream_table(spark, args.input, "text_lines"), args.every)
+
+
+def _stream_rules(spark: SparkSession, args: Arguments) -> list[str]:
+    """Keep exact rules for the Parquet files of carts that land in a folder."""
+    job = RuleStream(spark, args.output, args.min_support, args.min_confidence)
+    return _follow(job, stream_table(spark, args.input, "carts"), args.every)
+
+
+def _follow(job: StreamJob, stream: DataFrame, every: str | None) -> list[str]:
+    job.start(stream, every=every).awaitTermination()
+    return _current_folders(job.store)
+
+
+def _current_folders(store: TableStore) -> list[str]:
+    return [folder for name in store.names() for folder in store.folders(name)]
+
+
+def _check(args: Arguments) -> None:
+    """Reject bad values before Spark is started."""
+    if "basket_col" in args:
+        args.source = mining.BasketInput(args.input, args.basket_col, args.item_col, args.sep)
+    if "min_support" in args:
+        args.threshold = Threshold(args.min_support, getattr(args, "min_count", None))
+    if "min_confidence" in args:
+        check_share("min_confidence", args.min_confidence)
+    if "name" in args and args.name not in REPORTS:
+        raise ValueError(f"no report {args.name!r}; there are: {', '.join(REPORTS)}")
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="basketmine", description="Market-basket analysis and token counting.")
+    commands = parser.add_subparsers(dest="command", required=True)
+
+    def command(name: str, run: Callable, *positional: str) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        added.set_defaults(run=run)
+        for argument in positional:
+            added.add_argument(argument)
+        return added
+
+    word_count = command("word-count", _word_count, "input", "output")
+    recount = command("recount", _recount, "input")
+    first_pass = command("find-candidates", _find_candidates, "input", "output")
+    second_pass = command("evaluate-candidates", _evaluate_candidates, "input", "candidates", "output")
+    mine = command("mine", _mine, "input", "output")
+    analyze = command("analyze", _analyze, "input", "output")
+    derive = command("rules", _rules, "input", "output")
+    command("report", _report, "name", "data_dir", "output").epilog = f"reports: {', '.join(REPORTS)}"
+    word_stream = command("stream-word-count", _stream_word_count, "input", "output")
+    rule_stream = command("stream-rules", _stream_rules, "input", "output")
+
+    for each in (word_count, recount):
+        each.add_argument("--single-file", action="store_true", help="write one file instead of many")
+    for each in (first_pass, second_pass, mine, analyze):
+        threshold = each.add_mutually_exclusive_group(required=True)
+        threshold.add_argument("--min-support", type=Fraction, help="least share of the baskets, in (0, 1]")
+        threshold.add_argument("--min-count", type=int, help="least number of baskets")
+        each.add_argument("--basket-col", help="the input is a Parquet table, with this basket id")
+        each.add_argument("--item-col", help="the table's column of items, or of lists of items")
+        each.add_argument("--sep", help="split lines of text at this, not at white space")
+    for each in (first_pass, mine):
+        each.add_argument("--chunks", type=int, help="number of chunks; by default it follows the data")
+    for each in (first_pass, second_pass, analyze, derive):
+        each.add_argument("--overwrite", action="store_true", help="replace the results of an earlier run")
+    for each in (analyze, derive, rule_stream):
+        each.add_argument("--min-confidence", type=Fraction, required=True, help="in [0, 1]")
+    for each in (analyze, derive):
+        each.add_argument("--format", choices=FORMATS, help="by default that of the input")
+    for each in (word_stream, rule_stream):
+        each.add_argument("--every", help="keep running at this interval, such as '1 minute'")
+    recount.add_argument("--results", default=DEFAULT_RESULTS, help="the results folder (default: %(default)s)")
+    first_pass.add_argument("--chunk-by-id", action="store_true", help="chunk by the id's remainder, not its hash")
+    second_pass.add_argument("--candidates-col", default="itemset", help="the candidates' column of lists")
+    mine.add_argument("--stop-after-first", action="store_true", help="leave the second pass to a later run")
+    analyze.add_argument("--max-len", type=int, help="most items in a set")
+    rule_stream.add_argument("--min-support", type=Fraction, required=True, help="in (0, 1]")
+    return parser

@@ -3,13 +3,14 @@
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, HashingTF, IndexToString, Normalizer, StringIndexer
+from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF, IndexToString, StringIndexer
 from pyspark.sql import DataFrame
 
 from basketmine.sources.scratch import materialize
 
 # Items are hashed into this many features, which bounds a model's size whatever the catalogue.
-N_FEATURES = 1 << 16
+_CLASSIFIER_FEATURES = 1 << 16
+_CLUSTER_FEATURES = 1 << 14
 
 
 def train_classifier(baskets: DataFrame, label_col: str, model_path: str) -> None:
@@ -17,7 +18,7 @@ def train_classifier(baskets: DataFrame, label_col: str, model_path: str) -> Non
     baskets = materialize(baskets.select("items", label_col).dropna())
     indexer = StringIndexer(inputCol=label_col, outputCol="_label").fit(baskets)
     stages = [
-        _item_features("_features"),
+        _item_features("_features", _CLASSIFIER_FEATURES),
         NaiveBayes(
             featuresCol="_features", labelCol="_label", predictionCol="_class", probabilityCol="", smoothing=0.3
         ),
@@ -29,16 +30,19 @@ def train_classifier(baskets: DataFrame, label_col: str, model_path: str) -> Non
 def train_clusters(baskets: DataFrame, n_clusters: int, model_path: str, seed: int = 0) -> None:
     """Fit k-means to non-empty baskets, of which there must be some, and save the model.
 
-    Items are weighted by rarity and baskets scaled to one length, so that clusters follow what is
-    bought, not how much or whether there is a carrier bag.
+    Items are weighted by rarity and baskets compared by their angle, so that clusters follow what
+    is bought, not how much or whether there is a carrier bag.
     """
+    baskets = materialize(baskets)
+    hashing = _item_features("_held", _CLUSTER_FEATURES)
+    rarity = IDF(inputCol="_held").fit(hashing.transform(baskets)).idf
     stages = [
-        _item_features("_held"),
-        IDF(inputCol="_held", outputCol="_weighted"),
-        Normalizer(inputCol="_weighted", outputCol="_features"),
-        KMeans(featuresCol="_features", k=n_clusters, maxIter=20, seed=seed),
+        hashing,
+        # An item that is in every basket keeps a little weight, as a zero vector has no angle.
+        ElementwiseProduct(inputCol="_held", outputCol="_features", scalingVec=rarity + 0.01),
+        KMeans(featuresCol="_features", k=n_clusters, distanceMeasure="cosine", maxIter=15, seed=seed),
     ]
-    Pipeline(stages=stages).fit(materialize(baskets)).save(model_path)
+    Pipeline(stages=stages).fit(baskets).save(model_path)
 
 
 def predict(baskets: DataFrame, model_path: str) -> DataFrame:
@@ -46,5 +50,5 @@ def predict(baskets: DataFrame, model_path: str) -> DataFrame:
     return PipelineModel.load(model_path).transform(baskets).select(*baskets.columns, "prediction")
 
 
-def _item_features(output_col: str) -> HashingTF:
-    return HashingTF(inputCol="items", outputCol=output_col, numFeatures=N_FEATURES, binary=True)
+def _item_features(output_col: str, n_features: int) -> HashingTF:
+    return HashingTF(inputCol="items", outputCol=output_col, numFeatures=n_features, binary=True)

@@ -42,9 +42,8 @@ def train_tastes(baskets: DataFrame, rank: int = 16, seed: int = 0) -> tuple[Dat
         .join(items.select("item", F.col("id").alias("item_no")), "item")
         .select("shopper_no", "item_no", (1 + F.log("freq")).alias("rating"))
     )
-    als = ALS(
-        userCol="shopper_no", itemCol="item_no", implicitPrefs=True, rank=rank, alpha=4.0, regParam=0.3, maxIter=5, seed=seed
-    )
+    als = ALS(implicitPrefs=True, rank=rank, alpha=4.0, regParam=0.3, maxIter=5, seed=seed)
+    als.setUserCol("shopper_no").setItemCol("item_no")
     model = als.setNumBlocks(baskets.sparkSession.sparkContext.defaultParallelism).fit(ratings)
     appetite = F.array_append("features", (_POPULARITY_WEIGHT * F.size("bought")).cast("float"))
     popularity = F.array_append("features", (F.col("n_shoppers") / n_counts).cast("float"))

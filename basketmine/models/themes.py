@@ -29,12 +29,12 @@ def train_themes(baskets: DataFrame, n_themes: int, n_steps: int = 30, seed: int
 
 
 def theme_weights(spark: SparkSession, model: PipelineModel) -> DataFrame:
-    """``(theme_id, item, weight)``: each theme as weights on the items, adding up to 1."""
+    """``(item, theme_id, weight)``: each theme as weights on the items, adding up to 1."""
     vectorizer, lda = model.stages
     weights = lda.topicsMatrix().toArray()
     table = pa.table({"item": vectorizer.vocabulary, "weights": list(weights / weights.sum(axis=0))})
     by_item = spark.createDataFrame(table, "item string, weights array<double>")
-    return by_item.select("item", F.posexplode("weights").alias("theme_id", "weight")).select("theme_id", "item", "weight")
+    return by_item.select("item", F.posexplode("weights").alias("theme_id", "weight"))
 
 
 def theme_mixtures(baskets: DataFrame, model: PipelineModel) -> DataFrame:

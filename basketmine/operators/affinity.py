@@ -7,26 +7,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketmine.functions.exact import Ratio, at_most, product
+from basketmine.operators.baskets import item_counts
 from basketmine.operators.counting import count_candidates
 from basketmine.operators.itemsets import frequent_items
-from basketmine.operators.pairs import both_ways, item_pairs
+from basketmine.operators.pairs import as_pairs, both_ways, frequent_pairs, item_pairs
 from basketmine.operators.ranking import number_rows, top_per_group
 from basketmine.sources.scratch import lookup, materialize
 from basketmine.threshold import Threshold
 
 
-def as_pairs(counts: DataFrame, items: DataFrame) -> DataFrame:
-    """The two-item sets of ``(itemset, freq)`` as pairs, with their ``items``' own counts."""
-    items = lookup(items).select("item", "freq")
-    return (
-        counts.where(F.size("itemset") == 2)
-        .withColumns({"item_a": F.get("itemset", 0), "item_b": F.get("itemset", 1)})
-        .join(items.toDF("item_a", "freq_a"), "item_a")
-        .join(items.toDF("item_b", "freq_b"), "item_b")
-        .drop("itemset")
-    )
-
-
 def top_partners(pairs: DataFrame, k: int) -> DataFrame:
     """``(item, partner_rank, partner, freq, jaccard)``: each item's ``k`` closest partners."""
     either = F.col("item_freq") + F.col("partner_freq") - F.col("freq")
@@ -58,6 +47,26 @@ def with_significance(pairs: DataFrame, false_discovery_rate: float) -> DataFram
     return ranked.withColumn("is_significant", is_significant).drop("place")
 
 
+def stratified_pairs(baskets: DataFrame, stratum_col: str, threshold: Threshold) -> DataFrame:
+    """``(item_a, item_b, freq, lift, adjusted_lift)`` for the frequent pairs.
+
+    The adjusted lift expects the items to be independent only within each stratum, such as a store
+    or a size of basket. It falls to 1 where the strata alone explain a pair.
+    """
+    baskets = materialize(baskets)
+    sizes = baskets.groupBy(stratum_col).agg(F.count("*").alias("size"))
+    shares = lookup(item_counts(baskets, [stratum_col]).join(sizes, stratum_col))
+    freq = F.col("freq")
+    return (
+        frequent_pairs(baskets, threshold)
+        .withColumn("lift", freq / F.col("freq_a") * F.col("n_baskets") / F.col("freq_b"))
+        .join(shares.toDF(stratum_col, "item_a", "local_a", "size"), "item_a")
+        .join(shares.toDF(stratum_col, "item_b", "local_b", "size"), [stratum_col, "item_b", "size"])
+        .groupBy("item_a", "item_b", "freq", "lift")
+        .agg((freq / F.sum(F.col("local_a") / F.col("size") * F.col("local_b"))).alias("adjusted_lift"))
+    )
+
+
 def avoiding_pairs(baskets: DataFrame, groups: DataFrame, threshold: Threshold, max_lift: Ratio) -> DataFrame:
     """Pairs of frequent items of one group that meet seldom or never, with ``expected`` and ``lift``.
 

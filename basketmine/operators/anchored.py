@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketmine.functions.exact import Ratio
-from basketmine.operators.baskets import measure
+from basketmine.operators.baskets import longest_ids, measure
 from basketmine.operators.counting import count_by
 from basketmine.operators.pairs import both_ways, frequent_pairs
 from basketmine.operators.rules import with_ratios
@@ -41,15 +41,19 @@ def target_rules(
     The threshold applies to the baskets that hold the target.
     """
     baskets = materialize(baskets)
-    around = (
-        baskets.select("items", F.explode("items").alias("item"))
+    # A few very long baskets need not be searched for partners, if they are assumed to hold them all.
+    assumed = longest_ids(baskets, threshold.count_for(0) - 1)
+    counts = materialize(
+        baskets.where(~F.col("basket_id").isin(assumed))
+        .select("items", F.explode("items").alias("item"))
         .join(lookup(targets.select("item")), "item", "left_semi")
         .select("item", F.explode("items").alias("partner"))
+        .groupBy("item", "partner")
+        .count()
     )
-    counts = materialize(around.groupBy("item", "partner").count())
     is_self = F.col("item") == F.col("partner")
     needed = counts.where(is_self).select("item", threshold.count_column("count").alias("min_count"))
-    links = counts.join(needed, "item").where(~is_self & (F.col("count") >= F.col("min_count")))
+    links = counts.join(needed, "item").where(~is_self & (F.col("count") + len(assumed) >= F.col("min_count")))
     found = materialize(_mine_around(baskets, links, threshold, max_len))
     matches = count_by(baskets, distinct_candidates(found)).withColumnRenamed("freq", "antecedent_freq")
     return with_ratios(

@@ -4,13 +4,16 @@ from collections.abc import Sequence
 from typing import NamedTuple
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketmine.functions.itemsets import as_itemset
 from basketmine.functions.text import split_fields, tokenize
 from basketmine.sources.scratch import materialize
 
+# Baskets with more items than this take their own route through steps that are not linear in length.
+LONG_BASKET = 1000
+
 
 class Extent(NamedTuple):
     """How many baskets there are, how many items they hold in all, and how many at most."""
@@ -32,6 +35,27 @@ def measure(baskets: DataFrame) -> Extent:
     return _extents[baskets]
 
 
+def is_long() -> Column:
+    """Whether a basket is very long."""
+    return F.size("items") > LONG_BASKET
+
+
+def split_by_length(baskets: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """The stored baskets of usual length, and the very long ones if there are any."""
+    if measure(baskets).longest <= LONG_BASKET:
+        return baskets, None
+    return baskets.where(~is_long()), baskets.where(is_long())
+
+
+def longest_ids(baskets: DataFrame, limit: int) -> list:
+    """The ids of up to ``limit`` very long baskets, the longest first."""
+    _, long = split_by_length(baskets)
+    if long is None or not limit:
+        return []
+    sizes = long.select("basket_id", F.size("items").alias("size"))
+    return [row.basket_id for row in sizes.orderBy(F.desc("size"), "basket_id").take(limit)]
+
+
 def to_baskets(rows: DataFrame, basket_col: str, item_col: str) -> DataFrame:
     """Baskets from (basket, item) rows. A basket with only null items is empty, but counts.
 

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketmine.functions.itemsets import as_itemset, holds_all
-from basketmine.sources.scratch import fits_broadcast, materialize
+from basketmine.operators.baskets import split_by_length
+from basketmine.sources.scratch import fits_broadcast, lookup, materialize
 
 _PREFIX_LEN = 3
 
@@ -21,19 +22,23 @@ def match_candidates(baskets: DataFrame, candidates: DataFrame, on: Sequence[str
     """The columns of both sides, for each basket and each candidate whose items it all holds.
 
     With ``on``, a candidate applies only to the baskets that agree with it in those columns.
-
-    Testing containment directly would compare every basket with every candidate. Here a basket
-    instead grows a prefix one item at a time, and an equi-join drops the prefix as soon as no
-    candidate starts that way. Only the candidates that share three items with a basket are
-    compared with it in full. Candidates too large to broadcast are joined by shuffling the
-    prefixes without the baskets' items, which are fetched again after each step.
+    Testing containment directly would compare every basket with every candidate; this uses
+    equi-joins only.
     """
-    candidates = materialize(candidates)
-    is_small = fits_broadcast(candidates)
-    if not is_small:
-        baskets = materialize(baskets)
+    baskets, candidates = materialize(baskets), materialize(candidates)
+    columns = [*baskets.columns, *(name for name in candidates.columns if name not in on)]
+    usual, long = split_by_length(baskets)
+    matches = _match_by_prefix(usual, candidates, list(on)).select(columns)
+    return matches if long is None else matches.union(_match_by_items(long, candidates, list(on)).select(columns))
+
+
+def _match_by_prefix(baskets: DataFrame, candidates: DataFrame, on: list[str]) -> DataFrame:
+    """Grow each basket's prefixes an item at a time, dropping those that no candidate starts with.
 
-    size = F.size("items")
+    Only candidates that share three items with a basket are compared with it in full. If they are
+    too large to broadcast, prefixes are shuffled without their basket, which is fetched again.
+    """
+    is_small, size = fits_broadcast(candidates), F.size("items")
     prefixes, position, keys = baskets, F.lit(-1), list(on)
     for depth in range(_PREFIX_LEN):
         # The position past the last item reads as null, which ends the prefix of a short set.
@@ -45,13 +50,25 @@ def match_candidates(baskets: DataFrame, candidates: DataFrame, on: Sequence[str
         candidates = candidates.withColumn(keys[-1], F.get("itemset", depth))
 
         wanted = candidates.withColumnsRenamed({key: f"_wanted_{key}" for key in keys})
-        agree = [F.col(key).eqNullSafe(F.col(f"_wanted_{key}")) for key in keys]
+        agree = [F.equal_null(key, f"_wanted_{key}") for key in keys]
         how = "inner" if depth == _PREFIX_LEN - 1 else "left_semi"
         if is_small:
             prefixes = prefixes.join(F.broadcast(wanted), agree, how)
         else:
             kept = prefixes.select("basket_id", "_position", *keys).join(wanted, agree, how)
             prefixes = kept.join(baskets, ["basket_id", *on])
+    return prefixes.where((F.size("itemset") <= _PREFIX_LEN) | holds_all("items", "itemset"))
+
 
-    matches = prefixes.where((F.size("itemset") <= _PREFIX_LEN) | holds_all("items", "itemset"))
-    return matches.select(*baskets.columns, *(c for c in candidates.columns if c not in keys))
+def _match_by_items(baskets: DataFrame, candidates: DataFrame, on: list[str]) -> DataFrame:
+    """Count the members of each candidate that a basket holds, which is linear in its length."""
+    members = candidates.select(*on, "itemset").distinct().withColumn("_item", F.explode("itemset"))
+    return (
+        baskets.select("basket_id", *on, F.explode("items").alias("_item"))
+        .join(members, [*on, "_item"])
+        .groupBy("basket_id", *on, "itemset")
+        .agg(F.count("*").alias("_held"))
+        .where(F.col("_held") == F.size("itemset"))
+        .join(lookup(candidates), [*on, "itemset"])
+        .join(baskets, ["basket_id", *on])
+    )

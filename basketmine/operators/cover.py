@@ -107,7 +107,8 @@ def _score_table(baskets: DataFrame, table: DataFrame, items: DataFrame) -> tupl
     n_codes = n_codes or 1
     more_codes = _n_log_n(n_codes + (F.size("itemset") - 1) * usage) - _n_log_n(F.lit(n_codes))
     saved = more_codes + _n_log_n(usage) - F.col("absorbed") - F.col("entry_bits")
-    return sets.select("itemset", "freq", usage, saved.alias("bits_saved")), n_codes * math.log2(n_codes) + (offset or 0)
+    length = n_codes * math.log2(n_codes) + (offset or 0)
+    return sets.select("itemset", "freq", usage, saved.alias("bits_saved")), length
 
 
 def _n_log_n(count: Column) -> Column:

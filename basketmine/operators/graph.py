@@ -4,6 +4,9 @@
 aggregated group-by, so an item linked to all others is never gathered in one task.
 """
 
+from itertools import count
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +14,16 @@ from basketmine.sources.scratch import fits_broadcast, lookup, materialize
 
 _HOPS = 6
 _STEPS_PER_PLAN = 5
+_DRAW_BITS = 30
+
+
+class _Split(NamedTuple):
+    """The network with a node per community: its edges, each node's total weight, and their sum."""
+
+    edges: DataFrame
+    totals: DataFrame
+    weight: int
+    modularity: float
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -44,14 +57,12 @@ def pagerank(links: DataFrame, n_iterations: int = 20, damping: float = 0.85) ->
     # Every iteration's scores have the rows of ``nodes``, so one size check covers them all.
     is_small = fits_broadcast(nodes)
     scores = nodes.withColumn("score", F.lit(1 / n_nodes))
+    offer = [F.col("node").alias("other"), (F.col("score") / F.col("total_weight")).alias("offer")]
+    score = (1 - damping) / n_nodes + damping * F.sum(F.col("offer") * F.col("weight"))
+    sums = [F.sum("weight").alias("total_weight"), score.alias("score")]
     for iteration in range(1, n_iterations + 1):
-        offers = scores.select(F.col("node").alias("other"), (F.col("score") / F.col("total_weight")).alias("offer"))
-        received = F.sum(F.col("offer") * F.col("weight"))
-        scores = (
-            edges.join(F.broadcast(offers) if is_small else offers, "other")
-            .groupBy("node")
-            .agg(F.sum("weight").alias("total_weight"), ((1 - damping) / n_nodes + damping * received).alias("score"))
-        )
+        offers = scores.select(offer)
+        scores = edges.join(F.broadcast(offers) if is_small else offers, "other").groupBy("node").agg(*sums)
         if iteration % _STEPS_PER_PLAN == 0:
             scores = materialize(scores)
     return scores.withColumnRenamed("node", "item")
@@ -60,38 +71,26 @@ def pagerank(links: DataFrame, n_iterations: int = 20, damping: float = 0.85) ->
 def communities(links: DataFrame, tolerance: float = 0.001) -> DataFrame:
     """``(item, total_weight, community)``: a split of high modularity, named by first items.
 
-    All communities merge at once, each with the neighbour that raises modularity most. Should
-    such chains of merges overshoot, only the mutual choices are made, which always gain. It stops
-    when all the best merges together would gain no more than ``tolerance``.
+    All communities merge at once, each with the neighbour that raises modularity most. It stops
+    when all those merges together would gain no more than ``tolerance``.
     """
-    edges = _both_directions(materialize(links.select("item_a", "item_b", "freq")))
-    totals, total_weight, modularity = _measure_split(edges)
-    members = totals.select(F.col("node").alias("item"), F.col("total").alias("total_weight"), "node")
-    while total_weight:
-        by_chance = F.col("total").cast("double") * F.col("other_total") / total_weight
-        choices = materialize(
-            edges.where(F.col("node") != F.col("other"))
-            .join(lookup(totals), "node")
-            .join(lookup(totals).select(F.col("node").alias("other"), F.col("total").alias("other_total")), "other")
-            .withColumn("gain", 2 * (F.col("weight") - by_chance) / total_weight)
-            .where(F.col("gain") > 0)
-            .groupBy("node")
-            .agg(F.min_by("other", F.struct(-F.col("gain"), "other")).alias("target"), F.max("gain").alias("gain"))
-        )
-        if (choices.agg(F.sum("gain")).first()[0] or 0) <= tolerance:
+    split = _measure_split(_both_directions(materialize(links.select("item_a", "item_b", "freq"))))
+    members = split.totals.select(F.col("node").alias("item"), F.col("total").alias("total_weight"), "node")
+    while split.weight:
+        moves = _best_moves(split)
+        if (promised := moves.agg(F.sum("gain")).first()[0] or 0) <= tolerance:
             break
-        # Gains are symmetric, so the only cycles are mutual choices. Their first node stays put.
-        is_mutual = F.col("its_target") == F.col("node")
-        moves = choices.join(lookup(choices).drop("gain").toDF("target", "its_target"), "target")
-        moves = moves.where(~is_mutual | (F.col("node") > F.col("target")))
-        for attempt in (moves, moves.where(is_mutual)):
-            roots = _roots(attempt.select("node", "target"))
-            merged = _relabel(edges, roots, "node", "other").groupBy("node", "other")
-            merged = materialize(merged.agg(F.sum("weight").alias("weight")))
-            totals, _, reached = _measure_split(merged)
-            if reached > modularity:
+        # Merges that chain up also join strangers, which costs. If that takes most of the gain, half
+        # of them are left for later. Mutual choices never chain, so this comes to an end.
+        for halvings in count(1):
+            roots = _roots(moves.select("node", "target"))
+            merged = _relabel(split.edges, roots, "node", "other").groupBy("node", "other")
+            merged = _measure_split(materialize(merged.agg(F.sum("weight").alias("weight"))))
+            if merged.modularity - split.modularity >= promised / 3 or halvings > _DRAW_BITS:
                 break
-        edges, modularity, members = merged, reached, _relabel(members, roots, "node")
+            moves = moves.where(F.col("is_mutual") | (F.col("draw") < 1 << _DRAW_BITS - halvings))
+            promised = moves.agg(F.sum("gain")).first()[0]
+        split, members = merged, _relabel(members, roots, "node")
     members = materialize(members)
     names = members.groupBy("node").agg(F.min("item").alias("community"))
     return members.join(names, "node").drop("node")
@@ -105,12 +104,39 @@ def _both_directions(links: DataFrame) -> DataFrame:
     return links.select(F.inline(F.array(ways)))
 
 
-def _measure_split(edges: DataFrame) -> tuple[DataFrame, int, float]:
-    """Each node's total weight, their sum, and the modularity with a community per node."""
+def _measure_split(edges: DataFrame) -> _Split:
     inside = F.when(F.col("node") == F.col("other"), F.col("weight")).otherwise(0)
     totals = materialize(edges.groupBy("node").agg(F.sum("weight").alias("total"), F.sum(inside).alias("inside")))
     weight, kept, squares = totals.agg(F.sum("total"), F.sum("inside"), F.sum(F.pow("total", 2))).first()
-    return (totals, weight, kept / weight - squares / weight**2) if weight else (totals, 0, 0.0)
+    return _Split(edges, totals, weight or 0, kept / weight - squares / weight**2 if weight else 0.0)
+
+
+def _best_moves(split: _Split) -> DataFrame:
+    """``(node, target, gain, draw, is_mutual)``: each community's best merge, without cycles.
+
+    Both the gain and the ``draw`` that breaks ties are the same from either end of an edge. So the
+    only cycles are mutual choices, of which the first node stays put.
+    """
+    totals = lookup(split.totals).select("node", "total")
+    by_chance = F.col("total").cast("double") * F.col("other_total") / split.weight
+    option = F.struct(
+        (2 * (F.col("weight") - by_chance) / split.weight).alias("gain"),
+        F.pmod(F.hash(F.least("node", "other"), F.greatest("node", "other")), 1 << _DRAW_BITS).alias("draw"),
+        F.col("other").alias("target"),
+    )
+    choices = materialize(
+        split.edges.join(totals, "node")
+        .join(totals.toDF("other", "other_total"), "other")
+        .where((F.col("node") != F.col("other")) & (F.col("weight") > by_chance))
+        .groupBy("node")
+        .agg(F.max(option).alias("best"))
+        .select("node", "best.*")
+    )
+    return (
+        choices.join(lookup(choices).select("node", "target").toDF("target", "its_target"), "target")
+        .withColumn("is_mutual", F.col("its_target") == F.col("node"))
+        .where(~F.col("is_mutual") | (F.col("node") > F.col("target")))
+    )
 
 
 def _roots(pointers: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Exact pair counts at thresholds too low for chunks to be mined on their own.
+"""Exact pair counts, also at thresholds too low for chunks to be mined on their own.
 
 A basket's pairs are never stored or shuffled one by one: they flow from the scan through the
 pruning filters into a partial count, all within one task.
@@ -11,12 +11,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketmine.functions.exact import Ratio, as_fraction, at_least
-from basketmine.operators.baskets import measure, to_baskets
-from basketmine.sources.scratch import fits_broadcast, materialize, spread, task_count
+from basketmine.operators.baskets import longest_ids, measure, split_by_length, to_baskets
+from basketmine.operators.two_pass import MIN_LOCAL_COUNT, evaluate_candidates, find_candidates, suits_two_pass
+from basketmine.sources.scratch import fits_broadcast, lookup, materialize, spread, task_count
 from basketmine.threshold import Threshold
 
-# No task pairs more than this many items of one basket with as many others.
-TILE = 1000
+# No task pairs more than this many items of a long basket with as many others.
+TILE = 500
 
 # A basket that is set aside takes one bit of a bigint.
 _MAX_SET_ASIDE = 63
@@ -27,17 +28,17 @@ def item_pairs(baskets: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
     A long basket is cut into tiles that are dealt out to all tasks.
     """
+    usual, long = split_by_length(baskets)
     size, later = F.size("items"), F.col("_position") + 2
     pairs = (
-        spread(baskets.select(*keep, "items").where(size.between(2, TILE)))
+        spread(usual.select(*keep, "items"))
         .select(*keep, "items", F.posexplode("items").alias("_position", "item_a"))
         .select(*keep, "item_a", F.explode(F.slice("items", later, size)).alias("item_b"))
     )
-    if measure(baskets).longest <= TILE:
+    if long is None:
         return pairs
     tiled = (
-        baskets.where(size > TILE)
-        .withColumn("_left", F.explode(F.sequence(F.lit(1), size, F.lit(TILE))))
+        long.withColumn("_left", F.explode(F.sequence(F.lit(1), size, F.lit(TILE))))
         .withColumn("_right", F.explode(F.sequence("_left", size, F.lit(TILE))))
         .select(*keep, *(F.slice("items", F.col(side), TILE).alias(side) for side in ("_left", "_right")))
         .repartition(task_count(baskets.sparkSession))
@@ -53,15 +54,56 @@ def frequent_pairs(
 ) -> DataFrame:
     """Every frequent pair with its exact count and the counts of its two items.
 
-    ``n_buckets`` adds a pass that counts pairs by hash bucket (Park, Chen and Yu, 1995), after
-    which pairs in an infrequent bucket are not counted singly. It pays when nearly all pairs are
-    rare, and never changes the result. ``min_all_confidence`` keeps only the pairs that are in
+    Two-pass mining is used where the threshold allows it, and a count of the pairs that occur
+    otherwise. ``n_buckets`` asks for that count with a pass ahead of it that counts by hash bucket
+    (Park, Chen and Yu, 1995), so that pairs in an infrequent bucket need no counter of their own.
+    The result is the same in every case. ``min_all_confidence`` keeps only the pairs that are in
     that share of the baskets of their commoner item.
     """
     baskets = materialize(baskets)
     n_baskets = measure(baskets).n_baskets
     min_count = threshold.count_for(n_baskets)
+    if n_buckets is None and min_count >= MIN_LOCAL_COUNT and suits_two_pass(baskets, threshold):
+        found = materialize(evaluate_candidates(baskets, find_candidates(baskets, threshold, max_len=2), threshold))
+        pairs = as_pairs(found, found.where(F.size("itemset") == 1).withColumn("item", F.get("itemset", 0)))
+    else:
+        pairs = _count_pairs(baskets, min_count, n_buckets, float(as_fraction(min_all_confidence)))
+    if min_all_confidence:
+        pairs = pairs.where(at_least("freq", min_all_confidence, F.greatest("freq_a", "freq_b")))
+    pairs = pairs.select("item_a", "item_b", "freq", "freq_a", "freq_b")
+    return pairs.withColumn("n_baskets", F.lit(n_baskets).cast("bigint"))
+
+
+def as_pairs(counts: DataFrame, items: DataFrame) -> DataFrame:
+    """The two-item sets of ``(itemset, freq)`` as pairs, with their stored ``items``' own counts."""
+    items = items.select("item", "freq")
+    return (
+        counts.where(F.size("itemset") == 2)
+        .withColumns({"item_a": F.get("itemset", 0), "item_b": F.get("itemset", 1)})
+        .join(items.toDF("item_a", "freq_a"), "item_a")
+        .join(items.toDF("item_b", "freq_b"), "item_b")
+        .drop("itemset")
+    )
+
+
+def both_ways(pairs: DataFrame) -> DataFrame:
+    """``(item, partner, freq, item_freq, partner_freq, n_baskets)``: each pair from either end."""
+
+    def seen_from(own: str, other: str) -> Column:
+        return F.struct(
+            F.col(f"item_{own}").alias("item"),
+            F.col(f"item_{other}").alias("partner"),
+            "freq",
+            F.col(f"freq_{own}").alias("item_freq"),
+            F.col(f"freq_{other}").alias("partner_freq"),
+            "n_baskets",
+        )
+
+    return pairs.select(F.inline(F.array(seen_from("a", "b"), seen_from("b", "a"))))
+
 
+def _count_pairs(baskets: DataFrame, min_count: int, n_buckets: int | None, min_ratio: float) -> DataFrame:
+    """Count the pairs of frequent items whose own counts are within ``min_ratio`` of each other."""
     bit, paired = _set_aside_longest(baskets, min_count)
     items = materialize(
         baskets.select(bit.alias("aside"), F.explode("items").alias("item"))
@@ -70,61 +112,38 @@ def frequent_pairs(
         .where(F.col("freq") >= min_count)
         .withColumn("code", F.monotonically_increasing_id())
     )
-    left, right = (items.toDF(*(f"{name}_{side}" for name in items.columns)) for side in "ab")
-    rarer, commoner = F.least("freq_a", "freq_b"), F.greatest("freq_a", "freq_b")
-
+    left, right = (lookup(items).toDF(*(f"{name}_{side}" for name in items.columns)) for side in "ab")
     if fits_broadcast(items):
-        left, right, key = F.broadcast(left), F.broadcast(right), ["code_a", "code_b"]
-        pairs = item_pairs(paired).join(left, "item_a").join(right, "item_b")
-        pairs = pairs.where(rarer + 1 >= commoner * float(as_fraction(min_all_confidence)))
+        pairs, key = item_pairs(paired).join(left, "item_a").join(right, "item_b"), ["code_a", "code_b"]
+        pairs = pairs.where(F.least("freq_a", "freq_b") + 1 >= F.greatest("freq_a", "freq_b") * min_ratio)
     else:
         held = paired.select("basket_id", F.explode("items").alias("item")).join(items, "item", "left_semi")
         pairs, key = item_pairs(materialize(to_baskets(held, "basket_id", "item"))), ["item_a", "item_b"]
 
     # Baskets set aside can add to a pair afterwards, so fewer than min_count may be enough here.
-    min_seen = min_count - (n_baskets - measure(paired).n_baskets)
+    min_seen = min_count - (measure(baskets).n_baskets - measure(paired).n_baskets)
     if n_buckets is not None:
-        pairs = _in_frequent_buckets(pairs.select(*key), n_buckets, min_seen)
-    freq = F.col("count") + F.bit_count(F.col("aside_a").bitwiseAND(F.col("aside_b")))
+        pairs = _in_frequent_buckets(pairs.select(key), n_buckets, min_seen)
     return (
-        pairs.groupBy(*key)
+        pairs.groupBy(key)
         .count()
         .where(F.col("count") >= min_seen)
         .join(left, key[0])
         .join(right, key[1])
-        .select("item_a", "item_b", freq.alias("freq"), "freq_a", "freq_b")
-        .where((F.col("freq") >= min_count) & at_least("freq", min_all_confidence, commoner))
-        .withColumn("n_baskets", F.lit(n_baskets).cast("bigint"))
+        .withColumn("freq", F.col("count") + F.bit_count(F.col("aside_a").bitwiseAND(F.col("aside_b"))))
+        .where(F.col("freq") >= min_count)
     )
 
 
-def both_ways(pairs: DataFrame) -> DataFrame:
-    """``(item, partner, freq, item_freq, partner_freq, n_baskets)``: each pair from either end."""
-
-    def seen_from(own: str, other: str) -> Column:
-        return F.struct(
-            F.col(f"item_{own}").alias("item"),
-            F.col(f"item_{other}").alias("partner"),
-            "freq",
-            F.col(f"freq_{own}").alias("item_freq"),
-            F.col(f"freq_{other}").alias("partner_freq"),
-            "n_baskets",
-        )
-
-    return pairs.select(F.inline(F.array(seen_from("a", "b"), seen_from("b", "a"))))
-
-
 def _set_aside_longest(baskets: DataFrame, min_count: int) -> tuple[Column, DataFrame]:
     """A bit for each very long basket that need not be paired, and the baskets that must be.
 
     Fewer than ``min_count`` baskets cannot make a pair frequent among themselves. So it is enough
     to look up in them the pairs that the other baskets bring.
     """
-    spare = min(min_count - 1, _MAX_SET_ASIDE)
-    if not spare or measure(baskets).longest <= TILE:
+    ids = longest_ids(baskets, min(min_count - 1, _MAX_SET_ASIDE))
+    if not ids:
         return F.lit(0).cast("bigint"), baskets
-    sizes = baskets.select("basket_id", F.size("items").alias("size")).where(F.col("size") > TILE)
-    ids = [row.basket_id for row in sizes.orderBy(F.desc("size")).take(spare)]
     bits = chain.from_iterable((F.lit(key), F.lit(1 << i).cast("bigint")) for i, key in enumerate(ids))
     bit = F.coalesce(F.try_element_at(F.create_map(*bits), "basket_id"), F.lit(0))
     return bit, baskets.where(~F.col("basket_id").isin(ids))

@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketmine.operators.baskets import measure
+from basketmine.operators.baskets import is_long, measure, split_by_length
 from basketmine.operators.containment import match_candidates
 from basketmine.operators.ranking import top_per_group
-from basketmine.sources.scratch import materialize
+from basketmine.sources.scratch import lookup, materialize
 
 
 def broken_rules(baskets: DataFrame, rules: DataFrame) -> DataFrame:
@@ -16,10 +16,9 @@ def broken_rules(baskets: DataFrame, rules: DataFrame) -> DataFrame:
 
     Each rule has one item as its consequent; ``confidence`` is the highest of those broken.
     """
-    expectations = rules.select(F.col("antecedent").alias("itemset"), F.get("consequent", 0).alias("item"), "confidence")
+    baskets = materialize(baskets)
     return (
-        match_candidates(baskets.select("basket_id", "items"), expectations)
-        .where(~F.array_contains("items", F.col("item")))
+        _not_held(match_candidates(baskets, _as_candidates(rules)), baskets)
         .groupBy("basket_id", "item")
         .agg(F.count("*").alias("n_rules"), F.max("confidence").alias("confidence"))
     )
@@ -66,6 +65,10 @@ def hit_rates(cases: DataFrame, rules: DataFrame, cutoffs: Sequence[int]) -> Dat
     return rates.withColumn("hit_rate", F.try_divide("n_hits", "n_cases"))
 
 
+def _as_candidates(rules: DataFrame) -> DataFrame:
+    return rules.select(F.col("antecedent").alias("itemset"), F.get("consequent", 0).alias("item"), "confidence")
+
+
 def _offers(baskets: DataFrame, rules: DataFrame, k: int) -> DataFrame:
     """The firing rules that can reach a basket's best ``k`` items.
 
@@ -73,19 +76,22 @@ def _offers(baskets: DataFrame, rules: DataFrame, k: int) -> DataFrame:
     of an antecedent matter to it, although a common item may have thousands.
     """
     baskets = materialize(baskets)
-    ranked = top_per_group(
-        rules.select(F.col("antecedent").alias("itemset"), F.get("consequent", 0).alias("item"), "confidence"),
-        ["itemset"],
-        [F.desc("confidence"), "item"],
-        k + measure(baskets).longest,
-        "place",
-    )
+    most_needed = k + measure(baskets).longest
+    ranked = top_per_group(_as_candidates(rules), ["itemset"], [F.desc("confidence"), "item"], most_needed, "place")
     menus = ranked.groupBy("itemset").agg(
         F.sort_array(F.collect_list(F.struct("place", "item", "confidence"))).alias("menu")
     )
-    return (
-        match_candidates(baskets, menus)
-        .select("basket_id", "items", "itemset", F.inline(F.slice("menu", 1, F.size("items") + k)))
-        .where(~F.array_contains("items", F.col("item")))
-        .select("basket_id", F.col("itemset").alias("antecedent"), "item", "confidence")
-    )
+    in_reach = F.inline(F.slice("menu", 1, F.size("items") + k))
+    offers = match_candidates(baskets, menus).select("basket_id", "items", "itemset", in_reach)
+    return _not_held(offers, baskets).select("basket_id", F.col("itemset").alias("antecedent"), "item", "confidence")
+
+
+def _not_held(offers: DataFrame, baskets: DataFrame) -> DataFrame:
+    """The offers whose ``item`` their basket lacks. Very long baskets are joined, not searched."""
+    _, long = split_by_length(baskets)
+    is_lacking = ~F.array_contains("items", F.col("item"))
+    if long is None:
+        return offers.where(is_lacking)
+    held = long.select("basket_id", F.explode("items").alias("item"))
+    offers = offers.where(is_long() | is_lacking).drop("items")
+    return offers.join(lookup(held), ["basket_id", "item"], "left_anti")

@@ -79,7 +79,8 @@ def transition_rules(steps: DataFrame, threshold: Threshold) -> DataFrame:
     rules = derive_rules(frequent_itemsets(baskets, threshold, max_len=2), single_consequent=True)
     sides = {side: F.get(side, 0) for side in ("antecedent", "consequent")}
     forward = rules.where(sides["antecedent"].startswith("<") & sides["consequent"].startswith(">"))
-    return forward.withColumns({side: F.array(F.substr(item, F.lit(2)).cast(item_type)) for side, item in sides.items()})
+    unmarked = {side: F.array(F.substr(item, F.lit(2)).cast(item_type)) for side, item in sides.items()}
+    return forward.withColumns(unmarked)
 
 
 def frequent_sequences(purchases: DataFrame, owner_col: str, time_col: str, item_col: str, min_count: int) -> DataFrame:

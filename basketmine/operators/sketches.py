@@ -10,11 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketmine.functions.exact import Ratio, as_fraction, at_least
-from basketmine.operators.affinity import as_pairs
-from basketmine.operators.baskets import to_baskets
+from basketmine.operators.baskets import longest_ids, to_baskets
 from basketmine.operators.containment import match_candidates
 from basketmine.operators.counting import count_by
-from basketmine.operators.pairs import frequent_pairs, item_pairs
+from basketmine.operators.pairs import as_pairs, frequent_pairs, item_pairs
 from basketmine.operators.tokens import explode_tokens
 from basketmine.sources.scratch import materialize
 from basketmine.threshold import Threshold
@@ -131,16 +130,24 @@ def similar_items(
     ``min_jaccard`` is missed with chance ``miss_rate``, and a closer one less often.
     """
     baskets = materialize(baskets)
-    hashes = {f"hash_{seed}": F.xxhash64(F.lit(seed), "basket_id") for seed in range(n_hashes)}
+    jaccard = as_fraction(min_jaccard)
+    # A very long basket would make all its rare items agree, so it is left out of the hashes. The
+    # other baskets then show a pair as less similar than it is, but by no more than allowed for here.
+    fewest_shared = math.ceil(2 * min_count * jaccard / (1 + jaccard))
+    left_out = longest_ids(baskets, fewest_shared // 2)
+    visible = (fewest_shared - len(left_out)) / (fewest_shared / jaccard - len(left_out))
+    needed = _agreements_needed(n_hashes, float(visible), miss_rate)
+
+    seeds = range(n_hashes)
     items = materialize(
-        baskets.withColumns(hashes)
-        .select(F.explode("items").alias("item"), *hashes)
+        baskets.withColumn("is_hashed", ~F.col("basket_id").isin(left_out))
+        .selectExpr("items", *(f"if(is_hashed, xxhash64({seed}, basket_id), null) AS hash_{seed}" for seed in seeds))
+        .withColumn("item", F.explode("items"))
         .groupBy("item")
-        .agg(F.count("*").alias("freq"), F.array([F.min(name) for name in hashes]).alias("signature"))
+        .agg(F.count("*").alias("freq"), F.array([F.min(f"hash_{seed}") for seed in seeds]).alias("signature"))
         .where(F.col("freq") >= min_count)
     )
     buckets = to_baskets(items.select("item", F.explode("signature").alias("hash")), "hash", "item")
-    needed = _agreements_needed(n_hashes, float(as_fraction(min_jaccard)), miss_rate)
     alike = frequent_pairs(buckets.where(F.size("items") > 1), Threshold(min_count=needed))
     counts = count_by(baskets, alike.select(F.array("item_a", "item_b").alias("itemset")))
     either = F.col("freq_a") + F.col("freq_b") - F.col("freq")

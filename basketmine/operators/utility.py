@@ -2,13 +2,12 @@
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketmine.functions.exact import Ratio, at_least
-from basketmine.operators.containment import match_candidates
-from basketmine.operators.levelwise import next_candidates
-from basketmine.sources.scratch import materialize
+from basketmine.functions.exact import Ratio
+from basketmine.sources.scratch import lookup, materialize
+from basketmine.threshold import Threshold
 
 
 def high_value_itemsets(
@@ -17,44 +16,54 @@ def high_value_itemsets(
     """``(itemset, freq, value, share)`` for the sets that earn ``min_share`` of the total.
 
     A set's value is that of its own rows in the baskets that hold all of it; rows without an item
-    or a positive integer value are ignored. Value can rise as a set grows, so sizes are pruned by a
-    ``potential`` that cannot: what the set would earn with each basket's best items added to it.
+    or a positive integer value are ignored.
+
+    Value can rise as a set grows, so it cannot prune. Instead sets grow from the most valuable
+    item down, and only while their ``potential`` is enough: what they would earn if each free
+    place went to the best item still to come in each basket (after Zida and others, 2015).
     """
-    entries = F.sort_array(F.collect_list(F.struct("item", "value")))
-    baskets = materialize(
+    if max_len < 1:
+        raise ValueError(f"max_len must be at least 1, got {max_len}")
+    in_basket = Window.partitionBy("basket_id")
+    sales = materialize(
         rows.where(F.col(basket_col).isNotNull() & F.col(item_col).isNotNull() & (F.col(value_col) > 0))
         .groupBy(F.col(basket_col).alias("basket_id"), F.col(item_col).alias("item"))
         .agg(F.sum(value_col).alias("value"))
+        .withColumn("best", F.max("value").over(in_basket))
+    )
+    total = sales.agg(F.sum("value")).first()[0] or 1
+    needed = Threshold(min_share).count_for(total)
+    items = (
+        sales.groupBy("item")
+        .agg(F.sum("value").alias("worth"), F.sum("best").alias("best"))
+        .where(F.col("worth") + (max_len - 1) * F.col("best") >= needed)
+    )
+    lesser_items = in_basket.orderBy("worth", "item").rowsBetween(Window.unboundedPreceding, -1)
+    entry = F.struct("worth", "item", "value", "best")
+    baskets = materialize(
+        sales.join(lookup(items.drop("best")), "item")
+        .withColumn("best", F.zeroifnull(F.max("value").over(lesser_items)))
         .groupBy("basket_id")
-        .agg(entries.alias("entries"), F.sum("value").alias("total"))
-        .select(
-            "basket_id",
-            "total",
-            F.col("entries.item").alias("items"),
-            F.col("entries.value").alias("values"),
-            F.slice(F.sort_array("entries.value", asc=False), 1, max_len).alias("best"),
-        )
+        .agg(F.sort_array(F.collect_list(entry)).alias("rest"))
     )
-    total = baskets.agg(F.sum("total")).first()[0] or 1
-
-    def best(n: int) -> Column:
-        return sum((F.coalesce(F.get("best", i), F.lit(0)) for i in range(n)), F.lit(0))
 
-    def tally(matches: DataFrame, value: Column, size: int) -> DataFrame:
-        potential = F.least(value + best(max_len - size), best(max_len))
-        counts = matches.groupBy("itemset").agg(
-            F.count("*").alias("freq"), F.sum(value).alias("value"), F.sum(potential).alias("potential")
+    prefixes, members, levels = baskets.withColumn("value", F.lit(0)), [], []
+    for size in range(1, max_len + 1):
+        prefixes = prefixes.select("*", F.posexplode("rest").alias("place", "next")).select(
+            *members,
+            F.col("next.item").alias(f"item_{size}"),
+            (F.col("value") + F.col("next.value")).alias("value"),
+            "next.best",
+            F.slice("rest", 1, F.col("place")).alias("rest"),
         )
-        return materialize(counts.where(at_least("potential", min_share, total)))
-
-    singles = baskets.select("values", "best", F.posexplode("items").alias("position", "item"))
-    levels = [tally(singles.withColumn("itemset", F.array("item")), F.get("values", "position"), 1)]
-    for size in range(2, max_len + 1):
-        places = (F.array_position("items", F.get("itemset", i)).cast("int") for i in range(size))
-        value = sum(F.element_at("values", place) for place in places)
-        levels.append(tally(match_candidates(baskets, next_candidates(levels[-1])), value, size))
-    return (
-        reduce(DataFrame.unionByName, levels)
-        .where(at_least("value", min_share, total))
-        .select("itemset", "freq", "value", (F.col("value") / total).alias("share"))
-    )
+        members.append(f"item_{size}")
+        promising = materialize(
+            prefixes.groupBy(members)
+            .agg(F.count("*").alias("freq"), F.sum("value").alias("value"), F.sum("best").alias("best"))
+            .withColumn("potential", F.col("value") + (max_len - size) * F.col("best"))
+            .where(F.col("potential") >= needed)
+        )
+        levels.append(promising.select(F.sort_array(F.array(members)).alias("itemset"), "freq", "value"))
+        prefixes = prefixes.join(lookup(promising), members, "left_semi")
+    found = reduce(DataFrame.unionByName, levels).where(F.col("value") >= needed)
+    return found.withColumn("share", F.col("value") / total)

@@ -8,7 +8,7 @@ from basketmine.functions.itemsets import format_itemset
 from basketmine.jobs.mining import BasketInput
 from basketmine.operators.baskets import lists_to_baskets, to_baskets, with_headers
 from basketmine.operators.containment import to_candidates
-from basketmine.operators.taxonomy import category_lineage
+from basketmine.operators.taxonomy import category_lineage, roll_up
 from basketmine.sources.tables import read_table, table_path
 
 ITEMSET_COLUMNS = ["itemset", "n_items", "freq", "support"]
@@ -45,6 +45,12 @@ def shopper_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     return baskets.select("shopper_id", "bought_at", F.explode_outer("items").alias("sku"))
 
 
+def order_baskets(spark: SparkSession, data_dir: str, part_col: str) -> DataFrame:
+    """A basket for each warehouse order, of the values that its parts have in one column."""
+    groups = read_table(spark, data_dir, "part").select("p_partkey", part_col).toDF("item", "group")
+    return roll_up(read_table(spark, data_dir, "lineitem"), "l_orderkey", "l_partkey", groups)
+
+
 def watched_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct sets that teams asked to have counted, as candidates."""
     return to_candidates(read_table(spark, data_dir, "watch_sets"), "skus")

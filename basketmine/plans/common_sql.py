@@ -85,6 +85,15 @@ def header_baskets(group: str = "0") -> str:
 basket AS (SELECT DISTINCT receipt_id AS id, {group} AS grp FROM receipts)"""
 
 
+def order_baskets(part_col: str) -> str:
+    """A basket per warehouse order, of the values that its parts have in one column."""
+    return f"""
+basket AS (SELECT DISTINCT l_orderkey AS id, 0 AS grp FROM lineitem),
+held AS (
+    SELECT DISTINCT l_orderkey AS id, {part_col} AS item FROM lineitem JOIN part ON l_partkey = p_partkey
+    WHERE {part_col} IS NOT NULL)"""
+
+
 def frequent(min_count: str, max_len: int | None = None) -> str:
     """``frequent(grp, n, itemset, freq)``, with ``min_count`` an expression on a group's size ``n``."""
     may_grow = "true" if max_len is None else f"len(itemset) < {max_len}"

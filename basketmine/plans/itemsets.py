@@ -10,7 +10,14 @@ from basketmine.operators.borders import border_itemsets, closed_itemsets
 from basketmine.operators.cover import code_table, greedy_cover
 from basketmine.operators.taxonomy import category_lineage, generalized_itemsets
 from basketmine.operators.utility import high_value_itemsets
-from basketmine.plans.common import ITEMSET_COLUMNS, cart_baskets, flat, receipt_baskets, shopper_purchases
+from basketmine.plans.common import (
+    ITEMSET_COLUMNS,
+    cart_baskets,
+    flat,
+    order_baskets,
+    receipt_baskets,
+    shopper_purchases,
+)
 from basketmine.sources.scratch import materialize
 from basketmine.sources.tables import read_table
 from basketmine.threshold import Threshold
@@ -25,6 +32,23 @@ def frequent_itemsets(
     return flat(mining.frequent_itemsets(receipt_baskets(spark, data_dir), threshold, max_len), *ITEMSET_COLUMNS)
 
 
+def brand_itemsets(spark: SparkSession, data_dir: str, method: str = "auto") -> DataFrame:
+    """The sets of brands in 0.2% of the warehouse orders: few items, nearly all of which combine."""
+    found = mining.frequent_itemsets(order_baskets(spark, data_dir, "p_brand"), _LOW_SUPPORT, method=method)
+    return flat(found, *ITEMSET_COLUMNS)
+
+
+def brand_itemsets_fp_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``brand_itemsets`` by MLlib's FP-growth, whose trees stay small with so few items."""
+    return brand_itemsets(spark, data_dir, method="fpgrowth")
+
+
+def levelwise_cart_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sets in 1% of the web orders, found with one pass per size and no chunks."""
+    found = mining.frequent_itemsets(cart_baskets(spark, data_dir), Threshold(0.01), method="levelwise")
+    return flat(found, *ITEMSET_COLUMNS)
+
+
 def sampled_frequent_itemsets(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """A quick preview: the sets on 1% of a sample of about 50,000 receipts."""
     lines = mining.sample_baskets(read_table(spark, data_dir, "receipt_lines"), "receipt_id", 50_000, seed)

@@ -1,11 +1,28 @@
 """The exact results of ``plans.itemsets`` in DuckDB's SQL."""
 
-from basketmine.plans.common_sql import CART_BASKETS, LINEAGE, MATCHED, RECEIPT_BASKETS, SINGLES, frequent, select_itemsets
+from basketmine.plans.common_sql import (
+    CART_BASKETS,
+    LINEAGE,
+    MATCHED,
+    RECEIPT_BASKETS,
+    SINGLES,
+    frequent,
+    order_baskets,
+    select_itemsets,
+)
 
 FREQUENT_ITEMSETS = f"""
 WITH RECURSIVE {RECEIPT_BASKETS}, {frequent("0.002 * n")}
 {select_itemsets()}"""
 
+BRAND_ITEMSETS = f"""
+WITH RECURSIVE {order_baskets("p_brand")}, {frequent("0.002 * n")}
+{select_itemsets()}"""
+
+CART_ITEMSETS = f"""
+WITH RECURSIVE {CART_BASKETS}, {frequent("0.01 * n")}
+{select_itemsets()}"""
+
 NEGATIVE_BORDER = f"""
 WITH RECURSIVE {RECEIPT_BASKETS}, {frequent("0.005 * n")},
 candidate AS (

@@ -100,4 +100,4 @@ def next_basket_prediction(spark: SparkSession, data_dir: str, output: str | Non
 
 def _card_baskets(spark: SparkSession, data_dir: str, before: str) -> DataFrame:
     baskets = header_baskets(spark, data_dir, "shopper_id", "bought_at")
-    return baskets.where(F.col("shopper_id").isNotNull() & (F.col("bought_at") < utc.midnight(before))).drop("bought_at")
+    return baskets.dropna(subset="shopper_id").where(F.col("bought_at") < utc.midnight(before)).drop("bought_at")

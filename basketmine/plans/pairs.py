@@ -6,19 +6,22 @@ from pyspark.sql import functions as F
 from basketmine.functions.exact import at_least, product
 from basketmine.operators import affinity, graph, pairs, sketches
 from basketmine.operators.baskets import to_baskets
-from basketmine.operators.itemsets import frequent_itemsets
-from basketmine.plans.common import PAIR_SKUS, departments, receipt_baskets, watched_sets
+from basketmine.plans.common import PAIR_SKUS, cart_baskets, departments, receipt_baskets, watched_sets
 from basketmine.sources.results import write_table
-from basketmine.sources.scratch import materialize, scratch_path
+from basketmine.sources.scratch import scratch_path
 from basketmine.sources.tables import read_table
 from basketmine.threshold import Threshold
 
 
 def frequent_pairs(spark: SparkSession, data_dir: str, n_buckets: int | None = None) -> DataFrame:
     """Every pair on 0.01% of the receipts and at least two; ``n_buckets`` only affects the cost."""
-    found = pairs.frequent_pairs(receipt_baskets(spark, data_dir), Threshold(0.0001, floor=2), n_buckets)
-    support = (F.col("freq") / F.col("n_baskets")).alias("support")
-    return found.select("item_a", "item_b", "freq", support).withColumnsRenamed(PAIR_SKUS)
+    return _with_support(pairs.frequent_pairs(receipt_baskets(spark, data_dir), Threshold(0.0001, floor=2), n_buckets))
+
+
+def hash_pruned_cart_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every pair in 0.02% of the web orders, with counters only for pairs in frequent hash buckets."""
+    baskets = cart_baskets(spark, data_dir)
+    return _with_support(pairs.frequent_pairs(baskets, Threshold(0.0002, floor=2), n_buckets=1 << 20))
 
 
 def order_part_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,12 +41,20 @@ def substitute_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def significant_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which pairs on 0.1% of the receipts differ from chance, at a false discovery rate of 1%."""
-    found = materialize(frequent_itemsets(receipt_baskets(spark, data_dir), Threshold(0.001), max_len=2))
-    items = found.where(F.size("itemset") == 1).withColumn("item", F.get("itemset", 0))
-    tested = affinity.with_significance(affinity.as_pairs(found, items), 0.01)
+    tested = affinity.with_significance(pairs.frequent_pairs(receipt_baskets(spark, data_dir), Threshold(0.001)), 0.01)
     return tested.select("item_a", "item_b", "freq", "chi_square", "is_significant").withColumnsRenamed(PAIR_SKUS)
 
 
+def size_adjusted_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lift of each pair on 0.1% of the receipts, and what is left of it among receipts of like size.
+
+    Long receipts hold more of everything, which makes unrelated products look related.
+    """
+    baskets = receipt_baskets(spark, data_dir).withColumn("size_class", F.floor(F.log2(F.size("items") + 0.5)))
+    found = affinity.stratified_pairs(baskets, "size_class", Threshold(0.001))
+    return found.withColumnsRenamed(PAIR_SKUS)
+
+
 def bought_together_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's five closest partners among those that share three receipts with it."""
     return affinity.top_partners(_links(spark, data_dir), 5).withColumnRenamed("item", "sku")
@@ -86,5 +97,10 @@ def product_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _with_support(found: DataFrame) -> DataFrame:
+    support = (F.col("freq") / F.col("n_baskets")).alias("support")
+    return found.select("item_a", "item_b", "freq", support).withColumnsRenamed(PAIR_SKUS)
+
+
 def _links(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs.frequent_pairs(receipt_baskets(spark, data_dir), Threshold(min_count=3))

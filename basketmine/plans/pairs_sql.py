@@ -1,12 +1,17 @@
 """The exact results of ``plans.pairs`` in DuckDB's SQL."""
 
-from basketmine.plans.common_sql import PAIRS, RECEIPT_BASKETS
+from basketmine.plans.common_sql import CART_BASKETS, PAIRS, RECEIPT_BASKETS, RECEIPT_ITEMS
 
 FREQUENT_PAIRS = f"""
 WITH {RECEIPT_BASKETS}, {PAIRS}
 SELECT a AS sku_a, b AS sku_b, freq, freq / n AS support
 FROM pair WHERE a < b AND freq >= greatest(2, 0.0001 * n)"""
 
+FREQUENT_CART_PAIRS = f"""
+WITH {CART_BASKETS}, {PAIRS}
+SELECT a AS sku_a, b AS sku_b, freq, freq / n AS support
+FROM pair WHERE a < b AND freq >= greatest(2, 0.0002 * n)"""
+
 ORDER_PART_PAIRS = """
 SELECT l.l_partkey AS part_a, r.l_partkey AS part_b, count(DISTINCT l_orderkey) AS freq
 FROM lineitem l JOIN lineitem r USING (l_orderkey)
@@ -20,6 +25,23 @@ SELECT x.item AS sku_a, y.item AS sku_b, category_id, coalesce(p.freq, 0) AS fre
 FROM popular x JOIN popular y USING (category_id) LEFT JOIN pair p ON a = x.item AND b = y.item
 WHERE x.item < y.item AND 2 * coalesce(p.freq, 0) * x.n <= x.freq * y.freq"""
 
+SIZE_ADJUSTED_PAIRS = f"""
+WITH {RECEIPT_ITEMS},
+basket AS (
+    SELECT receipt_id AS id, floor(log2(count(DISTINCT sku) + 0.5)) AS grp
+    FROM receipt_lines GROUP BY receipt_id),
+{PAIRS},
+overall AS (SELECT item, sum(freq) AS freq, (SELECT count(*) FROM basket) AS total FROM single GROUP BY item),
+common AS MATERIALIZED (
+    SELECT a, b, sum(freq)::BIGINT AS freq FROM pair WHERE a < b
+    GROUP BY a, b HAVING sum(freq) >= 0.001 * (SELECT count(*) FROM basket))
+SELECT a AS sku_a, b AS sku_b, c.freq, c.freq * l.total / (l.freq * r.freq) AS lift,
+    c.freq / sum(x.freq * y.freq / x.n) AS adjusted_lift
+FROM common c
+JOIN overall l ON l.item = a JOIN overall r ON r.item = b
+LEFT JOIN single x ON x.item = a LEFT JOIN single y ON y.item = b AND y.grp = x.grp
+GROUP BY a, b, c.freq, l.total, l.freq, r.freq"""
+
 TOP_PARTNERS = f"""
 WITH {RECEIPT_BASKETS}, {PAIRS}
 SELECT a AS sku, (row_number() OVER (PARTITION BY a ORDER BY jaccard DESC, freq DESC, b))::INT AS partner_rank,

@@ -13,7 +13,15 @@ from basketmine.operators.contrast import label_rules
 from basketmine.operators.itemsets import frequent_itemsets
 from basketmine.operators.taxonomy import roll_up
 from basketmine.operators.two_pass import itemsets_by_group
-from basketmine.plans.common import cart_baskets, departments, flat, header_baskets, receipt_baskets, receipt_input
+from basketmine.plans.common import (
+    cart_baskets,
+    departments,
+    flat,
+    header_baskets,
+    order_baskets,
+    receipt_baskets,
+    receipt_input,
+)
 from basketmine.sources.results import open_results, read_results, write_results
 from basketmine.sources.scratch import materialize, scratch_path
 from basketmine.sources.tables import read_table
@@ -30,8 +38,7 @@ def receipts_to_rules(spark: SparkSession, data_dir: str, output: str | None = N
 def order_type_rules(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The whole analysis of the part types in warehouse orders, at 5% support and 20% confidence."""
     store = open_results(spark, output or scratch_path(spark, "analysis"))
-    types = read_table(spark, data_dir, "part").select("p_partkey", "p_type").toDF("item", "group")
-    baskets = roll_up(read_table(spark, data_dir, "lineitem"), "l_orderkey", "l_partkey", types)
+    baskets = order_baskets(spark, data_dir, "p_type")
     write_analysis(store, *analyze_baskets(baskets, Threshold(0.05), min_confidence=0.2))
     return flat(store.read("rules"), *RULE_COLUMNS)
 

@@ -11,6 +11,7 @@ from basketmine.plans.common_sql import (
     SPLITS,
     frequent,
     header_baskets,
+    order_baskets,
     select_rules,
 )
 
@@ -19,12 +20,7 @@ WITH RECURSIVE {RECEIPT_BASKETS}, {frequent("0.005 * n")}, {SPLITS}
 {select_rules(0.6)}"""
 
 ORDER_TYPE_RULES = f"""
-WITH RECURSIVE
-basket AS (SELECT DISTINCT l_orderkey AS id, 0 AS grp FROM lineitem),
-held AS (
-    SELECT DISTINCT l_orderkey AS id, p_type AS item FROM lineitem JOIN part ON l_partkey = p_partkey
-    WHERE p_type IS NOT NULL),
-{frequent("0.05 * n")}, {SPLITS}
+WITH RECURSIVE {order_baskets("p_type")}, {frequent("0.05 * n")}, {SPLITS}
 {select_rules(0.2)}"""
 
 CART_RULES = f"""

@@ -1,7 +1,6 @@
 """Lines and tokens."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from basketmine.functions import utc
 from basketmine.operators import sketches, tokens

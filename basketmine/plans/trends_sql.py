@@ -1,6 +1,15 @@
 """The results of ``plans.trends`` in DuckDB's SQL."""
 
-from basketmine.plans.common_sql import MATCHED, PAIRS, RECEIPT_ITEMS, SINGLES, SPLITS, frequent, header_baskets, select_itemsets
+from basketmine.plans.common_sql import (
+    MATCHED,
+    PAIRS,
+    RECEIPT_ITEMS,
+    SINGLES,
+    SPLITS,
+    frequent,
+    header_baskets,
+    select_itemsets,
+)
 
 _UTC_TIME = "timezone('UTC', bought_at)"
 

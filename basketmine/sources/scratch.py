@@ -57,7 +57,7 @@ def materialize(frame: DataFrame) -> DataFrame:
     if frame in _stored:
         return frame
     path = scratch_path(frame.sparkSession, "step")
-    frame.write.parquet(path)
+    frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
     return read_stored(frame.sparkSession, frame.schema, path)
 
 

@@ -51,6 +51,10 @@ class TableStore:
         """Whether a table has been written."""
         return name in self._tables
 
+    def names(self) -> list[str]:
+        """The tables that have been written."""
+        return list(self._tables)
+
     def folders(self, name: str) -> list[str]:
         """Where the current files of a table are."""
         if not self.has(name):

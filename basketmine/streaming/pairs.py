@@ -3,7 +3,7 @@
 from datetime import timedelta
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketmine.functions import utc
@@ -11,10 +11,11 @@ from basketmine.functions.exact import Ratio, as_fraction
 from basketmine.operators.baskets import lists_to_baskets, measure
 from basketmine.operators.changes import amend_baskets, latest_amendments, to_amendments
 from basketmine.operators.counting import filter_support
-from basketmine.operators.pairs import frequent_pairs, item_pairs
+from basketmine.operators.pairs import frequent_pairs
 from basketmine.operators.two_pass import itemsets_by_group
 from basketmine.sources.scratch import lookup, materialize
 from basketmine.streaming.base import CartStreamJob, StreamJob
+from basketmine.streaming.pair_weights import PairWeights
 from basketmine.threshold import Threshold
 
 _PAIR = ["item_a", "item_b"]
@@ -46,7 +47,8 @@ class SlidingPairStream(CartStreamJob):
         return super().prepare(carts.where(delay <= self._max_delay // _MICROSECOND))
 
     def update(self, batch: DataFrame) -> None:
-        fresh = self.store.append("baskets", batch.select("basket_id", "items", utc.week_start("ordered_at").alias("week")))
+        week = utc.week_start("ordered_at").alias("week")
+        fresh = self.store.append("baskets", batch.select("basket_id", "items", week))
         first_week = fresh.agg(F.min("week")).first()[0]
         if first_week is None and self.store.has("pairs"):
             return
@@ -80,32 +82,27 @@ class DecayedPairStream(CartStreamJob):
         super().__init__(spark, folder)
         self._half_life = half_life // _MICROSECOND
         self._min_support = min_support
+        self._pairs = PairWeights(self.store, self._fade)
 
     def update(self, batch: DataFrame) -> None:
-        baskets = materialize(batch.select("items", F.unix_micros("ordered_at").alias("as_of")))
         state = self.store.properties
-        times = [time for time in (baskets.agg(F.max("as_of")).first()[0], state.get("as_of")) if time is not None]
-        now = max(times, default=None)
-        carried = state["weight"] * 0.5 ** ((now - state["as_of"]) / self._half_life) if state.get("weight") else 0.0
-        state["as_of"] = now
-        state["weight"] = carried + (baskets.agg(F.sum(self._fading())).first()[0] or 0.0)
-        pairs = item_pairs(baskets, keep=["as_of"]).withColumn("weight", F.lit(1.0))
-        self.store.accumulate("weights", self._combine(pairs), self._combine)
+        ordered = F.unix_micros("ordered_at").alias("as_of")
+        baskets = materialize(batch.select("items", ordered, F.lit(1.0).alias("weight")))
+        then, latest = state.get("as_of"), baskets.agg(F.max("as_of")).first()[0]
+        state["as_of"] = now = max({then, latest} - {None}, default=None)
+        carried = 0.0 if then is None else state["weight"] * 0.5 ** ((now - then) / self._half_life)
+        state["weight"] = carried + (self._fade(baskets).agg(F.sum("weight")).first()[0] or 0.0)
+        self._pairs.add(baskets)
 
     def result(self) -> DataFrame:
-        weights = self._combine(self.store.read("weights")).drop("as_of")
-        support = F.try_divide("weight", F.lit(self.store.properties["weight"]))
-        return weights.withColumn("decayed_support", support).where(support >= self._min_support)
+        total = self.store.properties["weight"]
+        heavy = self._pairs.read(self._min_support * total)
+        return heavy.withColumn("decayed_support", F.try_divide("weight", F.lit(total)))
 
-    def _now(self) -> Column:
-        return F.lit(self.store.properties["as_of"]).cast("bigint")
-
-    def _fading(self) -> Column:
-        return F.pow(0.5, (self._now() - F.col("as_of")) / self._half_life)
-
-    def _combine(self, weights: DataFrame) -> DataFrame:
-        faded = F.sum(F.col("weight") * self._fading()).alias("weight")
-        return weights.groupBy(_PAIR).agg(faded).withColumn("as_of", self._now())
+    def _fade(self, weights: DataFrame) -> DataFrame:
+        now = F.lit(self.store.properties["as_of"]).cast("bigint")
+        faded = F.col("weight") * F.pow(0.5, (now - F.col("as_of")) / self._half_life)
+        return weights.withColumns({"weight": faded, "as_of": now})
 
 
 class HeavyPairStream(CartStreamJob):
@@ -144,7 +141,8 @@ class HeavyPairStream(CartStreamJob):
     def result(self) -> DataFrame:
         counts = self.store.read("counts")
         min_count = self._threshold.count_for(self.store.properties["n_baskets"])
-        return counts.where(F.col("freq") + F.col("missed") >= min_count).select(*_PAIR, F.col("freq").alias("est_freq"))
+        heavy = counts.where(F.col("freq") + F.col("missed") >= min_count)
+        return heavy.select(*_PAIR, F.col("freq").alias("est_freq"))
 
 
 class AmendedPairStream(StreamJob):
@@ -156,14 +154,15 @@ class AmendedPairStream(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, threshold: Threshold):
         super().__init__(spark, folder)
         self._threshold = threshold
+        self._pairs = PairWeights(self.store)
 
     def load(self, carts: DataFrame) -> None:
         """Store the carts to start from, with their pair counts, unless that has been done."""
         if self.store.has("carts"):
             return
         with self.store.change() as store:
-            baskets = store.replace("carts", lists_to_baskets(carts, "cart_id", "skus"))
-            store.replace("counts", self._combine(item_pairs(baskets).withColumn("freq", F.lit(1))))
+            baskets = store.replace("carts", _weighing(lists_to_baskets(carts, "cart_id", "skus"), 1))
+            self._pairs.add(baskets)
             store.properties["n_baskets"] = measure(baskets).n_baskets
 
     def prepare(self, cart_changes: DataFrame) -> DataFrame:
@@ -176,18 +175,19 @@ class AmendedPairStream(StreamJob):
         fresh = materialize(latest_amendments(batch))
         earlier = store.read("amendments") if store.has("amendments") else fresh.limit(0)
         carts, earlier = (rows.join(lookup(fresh), "basket_id", "left_semi") for rows in (store.read("carts"), earlier))
-        before = amend_baskets(carts, latest_amendments(earlier)).withColumn("freq", F.lit(-1))
-        after = amend_baskets(carts, latest_amendments(earlier.unionByName(fresh))).withColumn("freq", F.lit(1))
-        net = before.unionByName(after).groupBy("items").agg(F.sum("freq").alias("freq"))
-        net = materialize(net.where(F.col("freq") != 0))
-        store.accumulate("counts", self._combine(item_pairs(net, keep=["freq"])), self._combine)
+        before = amend_baskets(carts, latest_amendments(earlier))
+        after = amend_baskets(carts, latest_amendments(earlier.unionByName(fresh)))
+        net = _weighing(before, -1).union(_weighing(after, 1)).groupBy("items").agg(F.sum("weight").alias("weight"))
+        net = materialize(net.where(F.col("weight") != 0))
+        self._pairs.add(net)
         store.accumulate("amendments", fresh, latest_amendments)
-        store.properties["n_baskets"] += net.agg(F.sum("freq")).first()[0] or 0
+        store.properties["n_baskets"] += net.agg(F.sum("weight")).first()[0] or 0
 
     def result(self) -> DataFrame:
-        counts = self._combine(self.store.read("counts"))
-        return filter_support(counts, self.store.properties["n_baskets"], self._threshold)
+        n_baskets = self.store.properties["n_baskets"]
+        counts = self._pairs.read(self._threshold.count_for(n_baskets)).withColumnRenamed("weight", "freq")
+        return filter_support(counts, n_baskets, self._threshold)
+
 
-    @staticmethod
-    def _combine(counts: DataFrame) -> DataFrame:
-        return counts.groupBy(_PAIR).agg(F.sum("freq").alias("freq")).where(F.col("freq") != 0)
+def _weighing(baskets: DataFrame, weight: int) -> DataFrame:
+    return baskets.withColumn("weight", F.lit(weight).cast("bigint"))
