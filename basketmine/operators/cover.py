@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketmine.operators.baskets import item_counts, measure
-from basketmine.operators.containment import match_candidates
+from basketmine.operators.counting import count_by
 from basketmine.sources.scratch import lookup, materialize
 
 # Baskets are counted by which of this many leading items they hold: 65,536 counts at most.
@@ -42,74 +42,83 @@ def greedy_cover(baskets: DataFrame, n_picks: int) -> DataFrame:
             counts = counts * (masks & bits[item] == 0)
             unreached = unreached.where(~F.array_contains("items", item))
     item_type = baskets.schema["items"].dataType.elementType.simpleString()
-    columns = {"pick_no": "int", "item": item_type, "new_baskets": "bigint", "reached_share": "double"}
-    table = pa.table({name: [pick[place] for pick in picks] for place, name in enumerate(columns)})
-    return baskets.sparkSession.createDataFrame(table, ", ".join(map(" ".join, columns.items())))
+    return _report(baskets, picks, pick_no="int", item=item_type, new_baskets="bigint", reached_share="double")
 
 
-def code_table(baskets: DataFrame, candidates: DataFrame, max_sets: int) -> DataFrame:
-    """At most ``max_sets`` of the ``(itemset, freq)`` candidates that best compress the baskets.
+def code_table(baskets: DataFrame, itemsets: DataFrame, max_sets: int, n_steps: int = 4) -> DataFrame:
+    """Up to ``max_sets`` of the frequent ``itemsets``, chosen to describe the baskets most briefly.
 
-    Following Vreeken, van Leeuwen and Siebes (2011), a basket is written as non-overlapping sets,
-    longest first, plus its remaining items; the more a code is used, the shorter it is. The
-    baskets are covered again each time weak sets are dropped, since others then take their place.
+    As in Vreeken, van Leeuwen and Siebes (2011), a basket is written as a code for each chosen set
+    that still fits into it, in the order of choice, and one for each item left over. The more a
+    code is used, the shorter it is. Each step counts the sets in what is left of the baskets and
+    takes the best that share no item, so near copies of a chosen set never come up.
 
-    Returns ``(itemset, freq, usage, bits_saved, compression_ratio)``: the baskets whose cover uses
-    the set, what spelling it out would cost, and the whole description's length over that by
-    single items.
+    Returns ``(set_rank, itemset, freq, usage, bits_saved, compression_ratio)``: the baskets that use
+    the set, what it saves net of its own entry, and the length so far over that by single items.
     """
-    baskets = materialize(baskets)
-    n_items = max(1, measure(baskets).n_items)
-    items = materialize(item_counts(baskets).withColumn("plain_bits", F.log2(n_items / F.col("freq"))))
-    table = candidates.where(F.size("itemset") > 1).select("itemset", "freq")
-    for limit in (2 * max_sets, max_sets):
-        scored, _ = _score_table(baskets, table, items)
-        table = scored.where(F.col("bits_saved") > 0).orderBy(F.desc("bits_saved"), "itemset").limit(limit)
-    scored, length = _score_table(baskets, table, items)
-    plain_length = items.agg(F.sum(F.col("freq") * F.col("plain_bits"))).scalar()
-    return scored.withColumn("compression_ratio", F.try_divide(F.lit(length), plain_length))
-
-
-def _cover_usage(baskets: DataFrame, table: DataFrame) -> DataFrame:
-    """``(itemset, freq, usage)`` for the sets that some basket's cover uses."""
-    entry = F.struct(F.size("itemset").alias("size"), "freq", "itemset")
-    matches = match_candidates(baskets, table.select("itemset", "freq"))
-    options = matches.groupBy("basket_id").agg(F.sort_array(F.collect_list(entry), asc=False).alias("options"))
-
-    def take_if_free(used: Column, option: Column) -> Column:
-        is_taken = F.arrays_overlap(F.flatten(used.itemset), option.itemset)
-        return F.when(is_taken, used).otherwise(F.concat(used, F.array(option)))
-
-    cover = F.aggregate("options", F.slice("options", 1, 0), take_if_free)
-    return options.select(F.inline(cover)).groupBy("itemset", "freq").agg(F.count("*").alias("usage"))
+    baskets, itemsets = materialize(baskets), materialize(itemsets)
+    n_items = n_codes = measure(baskets).n_items
+    plain_bits = F.log2(n_items / F.col("freq"))
+    plain_length = length = item_counts(baskets).agg(F.sum(F.col("freq") * plain_bits)).first()[0]
+    chosen, left_over = [], baskets
+    for step in range(1, n_steps + 1):
+        counts = count_by(left_over, itemsets).withColumnRenamed("freq", "usage")
+        counts = materialize(counts.join(lookup(itemsets), "itemset").withColumn("plain_bits", plain_bits))
+        # Half of the free places are kept for sets that overlap the ones taken now.
+        n_free = max_sets - len(chosen)
+        best = _best_disjoint_sets(counts, n_codes).take(n_free if step == n_steps else -(-n_free // 2))
+        for row in best:
+            fewer_codes = n_codes - (len(row.itemset) - 1) * row.usage
+            saved = n_codes * math.log2(n_codes) - fewer_codes * math.log2(fewer_codes) - row.cost
+            n_codes, length = fewer_codes, length - saved
+            chosen.append((len(chosen) + 1, row.itemset, row.freq, row.usage, saved, length / plain_length))
+        if not best or len(chosen) == max_sets or step == n_steps:
+            break
+        left_over = _take_out(left_over, [row.itemset for row in best])
+    scores = {"freq": "bigint", "usage": "bigint", "bits_saved": "double", "compression_ratio": "double"}
+    return _report(baskets, chosen, set_rank="int", itemset=dict(baskets.dtypes)["items"], **scores)
 
 
-def _score_table(baskets: DataFrame, table: DataFrame, items: DataFrame) -> tuple[DataFrame, float]:
-    """The used sets with their ``bits_saved``, and the length in bits of table and baskets.
+def _best_disjoint_sets(counts: DataFrame, n_codes: int) -> DataFrame:
+    """The sets that save bits and more than any set that overlaps them, the best first.
 
-    Codes used ``u`` times each, ``U`` in all, take ``U log U - sum(u log u)`` bits.
+    Codes used ``u`` times each, ``U`` in all, take ``U log U - sum(u log u)`` bits. A set's ``cost``
+    is its change to the sum, plus its entry in the table.
     """
-    members = materialize(_cover_usage(baskets, table)).withColumn("item", F.explode("itemset"))
-    in_sets = members.groupBy("item").agg(F.sum("usage").alias("in_sets"))
-    alone = (F.col("freq") - F.coalesce("in_sets", F.lit(0))).alias("alone")
-    singles = lookup(items.join(in_sets, "item", "left").select("item", "plain_bits", alone))
-    usage = F.col("usage")
-    sets = materialize(
-        members.join(singles, "item")
+    size, usage, alone = F.size("itemset"), F.col("usage"), F.col("alone")
+    singles = lookup(counts).where(size == 1).select(F.get("itemset", 0), "usage", "plain_bits")
+    cost = F.sum(_n_log_n(alone) - _n_log_n(alone - usage) + F.col("entry_bits")) - _n_log_n(usage)
+    gain = _n_log_n(F.lit(n_codes)) - _n_log_n(n_codes - (size - 1) * usage) - F.col("cost")
+    return (
+        counts.where(size > 1)
+        .withColumn("item", F.explode("itemset"))
+        .join(singles.toDF("item", "alone", "entry_bits"), "item")
         .groupBy("itemset", "freq", "usage")
-        .agg(
-            F.sum("plain_bits").alias("entry_bits"),
-            F.sum(_n_log_n(F.col("alone") + usage) - _n_log_n(F.col("alone"))).alias("absorbed"),
-        )
+        .agg(cost.alias("cost"))
+        .withColumn("item", F.explode("itemset"))
+        .groupBy("item")
+        .agg(F.max(F.struct(gain.alias("gain"), "itemset", "freq", "usage", "cost")).alias("best"))
+        .groupBy("best")
+        .count()
+        .where((F.col("count") == F.size("best.itemset")) & (F.col("best.gain") > 0))
+        .select("best.*")
+        .orderBy(F.desc("gain"), "itemset")
     )
-    codes = sets.select(usage, "entry_bits").union(singles.select("alone", F.lit(0.0)))
-    n_codes, offset = codes.agg(F.sum(usage), F.sum(F.col("entry_bits") - _n_log_n(usage))).first()
-    n_codes = n_codes or 1
-    more_codes = _n_log_n(n_codes + (F.size("itemset") - 1) * usage) - _n_log_n(F.lit(n_codes))
-    saved = more_codes + _n_log_n(usage) - F.col("absorbed") - F.col("entry_bits")
-    length = n_codes * math.log2(n_codes) + (offset or 0)
-    return sets.select("itemset", "freq", usage, saved.alias("bits_saved")), length
+
+
+def _take_out(baskets: DataFrame, disjoint_sets: list[list]) -> DataFrame:
+    """The baskets without the items of those sets that they hold in full."""
+    listed = _report(baskets, [(disjoint_sets,)], sets=f"array<{dict(baskets.dtypes)['items']}>").scalar()
+    held = F.filter("sets", lambda itemset: F.forall(itemset, lambda item: F.array_contains("items", item)))
+    rest = F.array_except("items", F.flatten(held)).alias("items")
+    return materialize(baskets.withColumn("sets", listed).select("basket_id", rest))
 
 
 def _n_log_n(count: Column) -> Column:
     return F.when(count > 0, count * F.log2(count)).otherwise(0.0)
+
+
+def _report(baskets: DataFrame, choices: list[tuple], **column_types: str) -> DataFrame:
+    """The few choices that were made, as a frame in the baskets' session."""
+    table = pa.table({name: [choice[place] for choice in choices] for place, name in enumerate(column_types)})
+    return baskets.sparkSession.createDataFrame(table, ", ".join(map(" ".join, column_types.items())))

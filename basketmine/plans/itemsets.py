@@ -122,7 +122,7 @@ def compressing_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to 100 sets that together describe the receipts most briefly, out of the frequent ones."""
     baskets = materialize(receipt_baskets(spark, data_dir))
     table = code_table(baskets, mining.frequent_itemsets(baskets, _LOW_SUPPORT), max_sets=100)
-    return flat(table, "itemset", "n_items", "freq", "usage", "bits_saved", "compression_ratio")
+    return flat(table, "itemset", "n_items", "freq", "usage", "bits_saved", "compression_ratio", "set_rank")
 
 
 def greedy_basket_cover(spark: SparkSession, data_dir: str) -> DataFrame:

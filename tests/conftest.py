@@ -18,6 +18,10 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "4",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # The tests run thousands of tiny jobs, whose time goes into compiling and into creating files.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.sql.codegen.cache.maxEntries": "5000",
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         # Far from UTC, so that a result which depends on the session's zone shows it.
         "spark.sql.session.timeZone": "Pacific/Auckland",

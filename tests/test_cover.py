@@ -26,13 +26,13 @@ def test_batched_picks_equal_picking_one_at_a_time(spark, n_picks):
 def test_the_code_table_finds_the_bundle_and_reports_its_true_length(spark):
     baskets = random_baskets(52, 400)
     stored = basket_frame(spark, baskets)
-    table = rows(code_table(stored, frequent_itemsets(stored, Threshold(0.03)), max_sets=10))
+    table = [entry[1:] for entry in rows(code_table(stored, frequent_itemsets(stored, Threshold(0.03)), max_sets=10))]
     assert len(table) <= 10
     assert set(max(table, key=lambda entry: entry[3])[0]) >= set("cdef")
 
     usage = Counter()
     for basket in map(set, baskets):
-        for itemset, *_ in sorted(table, key=lambda entry: (len(entry[0]), entry[1], entry[0]), reverse=True):
+        for itemset, *_ in table:
             if basket.issuperset(itemset):
                 basket -= set(itemset)
                 usage[itemset] += 1
@@ -44,5 +44,5 @@ def test_the_code_table_finds_the_bundle_and_reports_its_true_length(spark):
 
     plain = Counter(item for basket in baskets for item in basket)
     table_bits = sum(math.log2(plain.total() / plain[item]) for itemset, *_ in table for item in itemset)
-    assert table[0][4] == pytest.approx((length(usage) + table_bits) / length(plain))
-    assert table[0][4] < 0.85
+    assert table[-1][4] == pytest.approx((length(usage) + table_bits) / length(plain))
+    assert table[-1][4] < 0.85
