@@ -6,7 +6,7 @@ from basketmine.jobs.mining import BasketInput, analyze_baskets, run_analysis
 from basketmine.operators.baskets import lists_to_baskets, text_to_baskets, to_baskets
 from basketmine.operators.chunks import assign_chunks, chunk_thresholds
 from basketmine.operators.containment import match_candidates, to_candidates
-from basketmine.operators.counting import count_by, count_candidates, filter_support
+from basketmine.operators.counting import count_by, count_by_chunk, count_candidates, filter_support
 from basketmine.operators.itemsets import frequent_itemsets
 from basketmine.operators.pairs import frequent_pairs
 from basketmine.operators.ranking import sort_by_key
@@ -24,6 +24,7 @@ __all__ = [
     "assign_chunks",
     "chunk_thresholds",
     "count_by",
+    "count_by_chunk",
     "count_candidates",
     "derive_rules",
     "distinct_candidates",

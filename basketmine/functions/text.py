@@ -32,5 +32,5 @@ def decode_lines(content: Column) -> Column:
     Lines end at LF, CRLF or CR. One leading byte order mark is dropped, and ill-formed bytes
     become U+FFFD.
     """
-    text = F.regexp_replace(F.make_valid_utf8(content.cast("string")), r"\A﻿", "")
+    text = F.regexp_replace(F.make_valid_utf8(content.cast("string")), r"\A\x{FEFF}", "")
     return F.regexp_extract_all(text, F.lit(_LINE_PATTERN), 1)

@@ -35,6 +35,10 @@ def chunk_thresholds(chunked: DataFrame, threshold: Threshold) -> DataFrame:
     mining the chunks on their own loses nothing.
     """
     sizes = materialize(chunked.groupBy("chunk_id").agg(F.count("*").alias("n_baskets")))
+    return sizes.withColumn("local_min_count", local_min_count(sizes, threshold))
+
+
+def local_min_count(sizes: DataFrame, threshold: Threshold) -> Column:
+    """Each chunk's share of the threshold, as a column of the stored table of their ``n_baskets``."""
     total = sizes.agg(F.sum("n_baskets")).first()[0] or 1
-    scaled = ceil_div(product("n_baskets", threshold.count_for(total)), total)
-    return sizes.withColumn("local_min_count", scaled)
+    return ceil_div(product("n_baskets", threshold.count_for(total)), total)

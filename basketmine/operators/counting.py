@@ -22,6 +22,15 @@ def count_by(baskets: DataFrame, candidates: DataFrame, by: Sequence[str] = ())
     return partial.groupBy(*by, "itemset").agg(F.sum("freq").alias("freq"))
 
 
+def count_by_chunk(chunked: DataFrame, candidates: DataFrame) -> DataFrame:
+    """``(chunk_id, itemset, freq)``: each candidate's count in each chunk, however rare it is there.
+
+    Chunks grow in number with the data, so each is first brought together, in as many tasks as its
+    size takes.
+    """
+    return count_by(chunked.repartitionByRange("chunk_id", "basket_id"), candidates, ["chunk_id"])
+
+
 def count_candidates(baskets: DataFrame, candidates: DataFrame) -> DataFrame:
     """``(itemset, freq)`` for every candidate, with 0 for those that no basket holds."""
     candidates = materialize(candidates)

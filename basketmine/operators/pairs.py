@@ -31,7 +31,7 @@ def item_pairs(baskets: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     usual, long = split_by_length(baskets)
     size, later = F.size("items"), F.col("_position") + 2
     pairs = (
-        spread(usual.select(*keep, "items"))
+        spread(usual)
         .select(*keep, "items", F.posexplode("items").alias("_position", "item_a"))
         .select(*keep, "item_a", F.explode(F.slice("items", later, size)).alias("item_b"))
     )

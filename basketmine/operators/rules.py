@@ -24,11 +24,10 @@ def derive_rules(
     """
     check_share("min_confidence", min_confidence)
     itemsets = materialize(itemsets)
-    splittable = spread(itemsets.where(F.size("itemset") > 1))
     if single_consequent:
-        splits = splittable.withColumn("item", F.explode("itemset")).withColumn("consequent", F.array("item"))
+        splits = itemsets.withColumn("item", F.explode("itemset")).withColumn("consequent", F.array("item"))
     else:
-        splits = splittable.withColumn("mask", F.explode(proper_subset_masks("itemset")))
+        splits = spread(itemsets).withColumn("mask", F.explode(proper_subset_masks("itemset")))
         splits = splits.withColumn("consequent", subset_by_mask("itemset", "mask"))
     splits = splits.withColumn("antecedent", F.array_except("itemset", "consequent"))
     counts = lookup(itemsets).select(*by, "itemset", "freq")
@@ -102,9 +101,9 @@ def improving_rules(itemsets: DataFrame, min_confidence: Ratio, min_improvement:
         F.max(F.col("simpler_freq") / F.col("simpler_matches")), F.col("consequent_freq") / F.col("n_baskets")
     )
     return (
-        everything.where(at_least("freq", min_confidence, "antecedent_freq"))
+        spread(everything)
+        .where(at_least("freq", min_confidence, "antecedent_freq"))
         .where(beats("consequent_freq", "n_baskets"))
-        .transform(spread)
         .withColumn("mask", F.explode_outer(proper_subset_masks("antecedent")))
         .withColumn("subset", subset_by_mask("antecedent", "mask"))
         .join(simpler, ["subset", "consequent"], "left")

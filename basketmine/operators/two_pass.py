@@ -7,13 +7,13 @@ frequent set is frequent in some chunk, so the second pass need only count what
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketmine.functions import bitmaps
 from basketmine.functions.exact import ceil_div
 from basketmine.operators.baskets import measure
-from basketmine.operators.chunks import chunk_thresholds
+from basketmine.operators.chunks import local_min_count
 from basketmine.operators.containment import match_candidates
 from basketmine.operators.counting import count_by, count_candidates, filter_support
 from basketmine.sources.scratch import lookup, materialize, task_count
@@ -59,8 +59,8 @@ def find_group_candidates(
 ) -> DataFrame:
     """First pass: candidates that include every set that is frequent within some group."""
     baskets = materialize(baskets)
-    groups = _measure_groups(baskets, by).withColumn("min_count", threshold.count_column("n_baskets"))
-    return distinct_candidates(_mine_chunks(baskets.join(lookup(groups), list(by)), list(by), max_len))
+    groups = lookup(_measure_groups(baskets, by)).withColumn("min_count", threshold.count_column("n_baskets"))
+    return distinct_candidates(_mine_chunks(baskets.join(groups, list(by)), list(by), max_len))
 
 
 def distinct_candidates(local_itemsets: DataFrame) -> DataFrame:
@@ -84,8 +84,8 @@ def itemsets_by_group(
     to no group.
     """
     baskets = materialize(baskets)
-    groups = _measure_groups(baskets, by).withColumn("min_count", threshold.count_column("n_baskets"))
-    itemsets = _mine_groups(baskets, groups, list(by), max_len)
+    groups = _measure_groups(baskets, by)
+    itemsets = _mine_groups(baskets, groups, list(by), threshold.count_column("n_baskets"), max_len)
     return itemsets.withColumn("support", F.col("freq") / F.col("n_baskets"))
 
 
@@ -94,11 +94,8 @@ def local_itemsets(chunked: DataFrame, threshold: Threshold, max_len: int | None
 
     The chunks need not be even: one that is too large for a task is mined in two passes itself.
     """
-    thresholds = chunk_thresholds(chunked, threshold).select(
-        "chunk_id", F.col("local_min_count").alias("min_count")
-    )
-    groups = _measure_groups(chunked, ["chunk_id"]).join(thresholds, "chunk_id")
-    return _mine_groups(chunked, groups, ["chunk_id"], max_len).drop("n_baskets")
+    groups = _measure_groups(chunked, ["chunk_id"])
+    return _mine_groups(chunked, groups, ["chunk_id"], local_min_count(groups, threshold), max_len).drop("n_baskets")
 
 
 def audit_candidates(chunked: DataFrame, threshold: Threshold) -> DataFrame:
@@ -132,13 +129,14 @@ def _fewest_chunks(baskets: DataFrame) -> int:
 
 def _measure_groups(baskets: DataFrame, by: Sequence[str]) -> DataFrame:
     n_chunks = ceil_div(F.sum(F.size("items") + 1), CHUNK_VOLUME)
-    return baskets.groupBy(*by).agg(F.count("*").alias("n_baskets"), n_chunks.alias("n_chunks"))
+    return materialize(baskets.groupBy(*by).agg(F.count("*").alias("n_baskets"), n_chunks.alias("n_chunks")))
 
 
-def _mine_groups(baskets: DataFrame, groups: DataFrame, by: list[str], max_len: int | None) -> DataFrame:
-    baskets = baskets.select(*by, "basket_id", "items")
-    groups = materialize(groups)
-    found = _mine_chunks(baskets.join(lookup(groups), by), by, max_len)
+def _mine_groups(
+    baskets: DataFrame, groups: DataFrame, by: list[str], min_count: Column, max_len: int | None
+) -> DataFrame:
+    """Exact counts per group: the first pass's for a whole group, and a recount for a split one."""
+    found = _mine_chunks(baskets.join(lookup(groups).withColumn("min_count", min_count), by), by, max_len)
     is_split = F.col("n_chunks") > 1
     if not groups.where(is_split).isEmpty():
         found = materialize(found)
@@ -161,8 +159,8 @@ def _mine_chunks(baskets: DataFrame, by: list[str], max_len: int | None) -> Data
 
     def mine(chunk: pa.Table) -> pa.Table:
         group = {name: chunk[name][0] for name in carried}
-        local_min_count = -(-group["min_count"].as_py() * len(chunk) // group["n_baskets"].as_py())
-        itemsets, counts = bitmaps.apriori(chunk["items"], local_min_count, max_len)
+        share = -(-group["min_count"].as_py() * len(chunk) // group["n_baskets"].as_py())
+        itemsets, counts = bitmaps.apriori(chunk["items"], share, max_len)
         columns = {name: pa.repeat(value, len(counts)) for name, value in group.items()}
         return pa.table(columns | {"itemset": itemsets, "freq": counts})
 

@@ -61,9 +61,7 @@ def match_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def candidate_counts_by_chunk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each watched set's count in each chunk of the receipts that holds it at all."""
-    # Chunks grow in number with the data, so each is brought together before it is counted.
-    chunked = _chunk_by_id(receipt_baskets(spark, data_dir)).repartitionByRange("chunk_id", "basket_id")
-    counts = counting.count_by(chunked, watched_sets(spark, data_dir), ["chunk_id"])
+    counts = counting.count_by_chunk(_chunk_by_id(receipt_baskets(spark, data_dir)), watched_sets(spark, data_dir))
     return flat(counts, "chunk_id", "itemset", "freq")
 
 

@@ -29,8 +29,7 @@ def token_occurrences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each token occurs in the documents, and in how many of them."""
-    texts = read_table(spark, data_dir, "documents").select("text")
-    return tokens.word_and_document_count(spread(texts), "text")
+    return tokens.word_and_document_count(spread(read_table(spark, data_dir, "documents")), "text")
 
 
 def sorted_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,18 +20,17 @@ def refuse_existing(spark: SparkSession, path: str) -> None:
         raise FileExistsError(f"output already exists: {path}")
 
 
-def list_names(spark: SparkSession, path: str) -> list[str]:
-    """The names in a folder, or none if there is no such folder."""
-    system, location = _locate(spark, path)
-    if not system.exists(location):
-        return []
-    return [status.getPath().getName() for status in system.listStatus(location)]
+def list_names(spark: SparkSession, path: str, pattern: str = "*") -> list[str]:
+    """The names in a folder that match a glob pattern, or none if there is no such folder."""
+    system, location = _locate(spark, f"{path}/{pattern}")
+    return [status.getPath().getName() for status in system.globStatus(location) or []]
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of everything in a folder."""
+def count_and_size(spark: SparkSession, path: str) -> tuple[int, int]:
+    """The number of files at or under a path, and their size in bytes."""
     system, location = _locate(spark, path)
-    return system.getContentSummary(location).getLength()
+    summary = system.getContentSummary(location)
+    return summary.getFileCount(), summary.getLength()
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -10,6 +10,7 @@ from basketmine.sources.scratch import read_stored
 from basketmine.sources.store import TableStore, is_store
 
 FORMATS = ("parquet", "text")
+_BYTE_ORDER_MARK = "\ufeff"
 _COUNT_COLUMNS = [("token", "string"), ("freq", "bigint")]
 
 
@@ -89,8 +90,11 @@ def _as_text_field(field: StructField, sep: str) -> Column:
 
 
 def _to_lines(frame: DataFrame) -> DataFrame:
-    fields = [F.coalesce(F.col(name).cast("string"), F.lit("")) for name in frame.columns]
-    return frame.select(F.concat_ws("\t", *fields).alias("value"))
+    line = F.concat_ws("\t", *(F.coalesce(F.col(name).cast("string"), F.lit("")) for name in frame.columns))
+    # Readers drop a byte order mark that opens a file, so data that starts with one gets a second.
+    opens_file = F.monotonically_increasing_id() % (1 << 33) == 0
+    guard = F.when(opens_file & line.startswith(_BYTE_ORDER_MARK), _BYTE_ORDER_MARK)
+    return frame.select(F.concat_ws("", guard, line).alias("value"))
 
 
 def _from_lines(lines: DataFrame, columns: list[tuple[str, str]]) -> DataFrame:

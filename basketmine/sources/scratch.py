@@ -6,7 +6,9 @@ which every broadcast in the library is decided.
 
 import tempfile
 import uuid
-from urllib.parse import unquote
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
 from pyspark import SparkContext
@@ -20,29 +22,28 @@ BROADCAST_BYTES = 10 << 20
 _TASK_BYTES = 128 << 20
 
 _run_folders: WeakKeyDictionary[SparkContext, dict[str, str]] = WeakKeyDictionary()
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 _stored: WeakKeyDictionary[DataFrame, list[str]] = WeakKeyDictionary()
 
 
-def _shared_root(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if root:
-        return root
-    if not context.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="basketmine-"))
-    return context.getCheckpointDir()
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """An unused path on shared storage, which lasts until the application or ``scratch_scope`` ends."""
+    return f"{_scope_folder.get() or _run_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path on shared storage that lasts until the application ends."""
-    root = _shared_root(spark)
-    folders = _run_folders.setdefault(spark.sparkContext, {})
-    if root not in folders:
-        folder = files.OwnFolder(spark, f"{root}/basketmine-{uuid.uuid4().hex}")
-        folder.remove_at_exit()
-        folders[root] = folder.path
-    return f"{folders[root]}/{label}-{uuid.uuid4().hex}"
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate results of a block when it ends, for applications that run long.
+
+    Frames made in the block cannot be read after it, so it has to write out what it wants to keep.
+    """
+    folder = files.OwnFolder(spark, scratch_path(spark, "scope"))
+    outer = _scope_folder.set(folder.path)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(outer)
+        folder.remove()
 
 
 def read_stored(spark: SparkSession, schema: StructType | str, *paths: str) -> DataFrame:
@@ -63,8 +64,7 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 def fits_broadcast(stored: DataFrame) -> bool:
     """Whether the files of a stored frame are small enough to send to every executor."""
-    sizes = (files.size_in_bytes(stored.sparkSession, path) for path in _stored[stored])
-    return sum(sizes) <= BROADCAST_BYTES
+    return _count_and_size(stored)[1] <= BROADCAST_BYTES
 
 
 def lookup(frame: DataFrame) -> DataFrame:
@@ -73,20 +73,44 @@ def lookup(frame: DataFrame) -> DataFrame:
     return F.broadcast(stored) if fits_broadcast(stored) else stored
 
 
-def spread(frame: DataFrame) -> DataFrame:
-    """Deal the rows of a few small files out to all cores, ahead of heavy work on each row.
+def spread(stored: DataFrame) -> DataFrame:
+    """Deal the rows of a few small stored files out to all cores, ahead of heavy work on each row.
 
-    An input that fills the cores by itself is not shuffled.
+    Any other frame is returned as it is, so an input that fills the cores is never shuffled.
     """
-    spark = frame.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    paths = frame.inputFiles()
-    if not paths or 2 * len(paths) > cores:
-        return frame
-    size = sum(files.size_in_bytes(spark, unquote(path)) for path in paths)
-    return frame.repartition(cores) if size < cores * _TASK_BYTES else frame
+    if stored not in _stored:
+        return stored
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    n_files, size = _count_and_size(stored)
+    return stored.repartition(cores) if 2 * n_files <= cores and size < cores * _TASK_BYTES else stored
 
 
 def task_count(spark: SparkSession) -> int:
     """Partitions for a shuffle whose rows are few but costly, which Spark would otherwise merge."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def _shared_root(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if root:
+        return root
+    if not context.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="basketmine-"))
+    return context.getCheckpointDir()
+
+
+def _run_folder(spark: SparkSession) -> str:
+    root = _shared_root(spark)
+    folders = _run_folders.setdefault(spark.sparkContext, {})
+    if root not in folders:
+        folder = files.OwnFolder(spark, f"{root}/basketmine-{uuid.uuid4().hex}")
+        folder.remove_at_exit()
+        folders[root] = folder.path
+    return folders[root]
+
+
+def _count_and_size(stored: DataFrame) -> tuple[int, int]:
+    counts, sizes = zip(*(files.count_and_size(stored.sparkSession, path) for path in _stored[stored]))
+    return sum(counts), sum(sizes)

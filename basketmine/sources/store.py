@@ -24,7 +24,7 @@ _VERSION = re.compile(r"v\d{8}")
 
 def is_store(spark: SparkSession, path: str) -> bool:
     """Whether a path holds versions of tables."""
-    return any(map(_VERSION.fullmatch, files.list_names(spark, path)))
+    return any(map(_VERSION.fullmatch, files.list_names(spark, path, "v*")))
 
 
 class TableStore:

@@ -39,9 +39,8 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A retail table with its declared schema, or any other table with the schema of its files."""
-    if name in SCHEMAS:
-        return read_stored(spark, SCHEMAS[name], table_path(data_dir, name))
-    return spark.read.parquet(table_path(data_dir, name))
+    path = table_path(data_dir, name)
+    return read_stored(spark, SCHEMAS.get(name) or spark.read.parquet(path).schema, path)
 
 
 def stream_table(

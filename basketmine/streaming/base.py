@@ -1,12 +1,14 @@
 """What all streaming jobs share: a checkpoint, tables, and exactly one update per micro-batch."""
 
 from abc import ABC, abstractmethod
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from basketmine.functions.itemsets import as_itemset
+from basketmine.sources.scratch import scratch_scope
 from basketmine.sources.store import TableStore
 
 
@@ -48,19 +50,19 @@ class StreamJob(ABC):
             # Spark's own state advances only if the batch is computed.
             batch.write.format("noop").mode("append").save()
             return
-        with self.store.change():
+        with scratch_scope(self.store.spark), self.store.change():
             self.update(batch)
             self.store.properties["batch_id"] = batch_id
 
 
 class CartStreamJob(StreamJob):
-    """A job on a stream of carts, which sees each cart once, as a basket with its ``ordered_at``.
+    """A job on a stream of carts, which sees each cart once, as a basket with its two times.
 
     A cart may be resent after any time, so all ids stay in Spark's state store. Where the stream
-    is in ``sent_at`` order to within ``max_disorder``, such as ``"2 days"``, older ids are let go.
+    is in ``sent_at`` order to within ``max_disorder``, older ids are let go.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, max_disorder: str | None = None):
+    def __init__(self, spark: SparkSession, folder: str, max_disorder: timedelta | None = None):
         super().__init__(spark, folder)
         self._max_disorder = max_disorder
 
@@ -69,5 +71,6 @@ class CartStreamJob(StreamJob):
         if self._max_disorder is None:
             carts = carts.dropDuplicates(["cart_id"])
         else:
-            carts = carts.withWatermark("sent_at", self._max_disorder).dropDuplicates(["cart_id", "sent_at"])
-        return carts.select(F.col("cart_id").alias("basket_id"), as_itemset("skus").alias("items"), "ordered_at")
+            delay = f"{self._max_disorder.total_seconds()} seconds"
+            carts = carts.withWatermark("sent_at", delay).dropDuplicates(["cart_id", "sent_at"])
+        return carts.withColumn("skus", as_itemset("skus")).toDF("basket_id", "items", "ordered_at", "sent_at")

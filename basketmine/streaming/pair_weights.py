@@ -10,47 +10,59 @@ from basketmine.operators.pairs import item_pairs
 from basketmine.sources.scratch import lookup, materialize
 from basketmine.sources.store import TableStore
 
+Step = Callable[[DataFrame], DataFrame]
+
 
 class PairWeights:
     """The total ``weight``, which may be negative in part, of the baskets that hold each pair.
 
-    ``rescale`` brings stored rows' weights up to date, where they change with time. An item's own
-    weight is kept as its pair with itself. Very long baskets are kept whole, and paired only when
-    the result is read, among the few items that are heavy enough by then.
+    Any other column, such as a week, keeps totals apart. ``age`` brings stored rows up to date, by
+    fading or dropping them. An item's own weight is kept as its pair with itself. Very long baskets
+    are kept whole, and paired only on reading, among the few items that are heavy enough by then.
     """
 
-    def __init__(self, store: TableStore, rescale: Callable[[DataFrame], DataFrame] = lambda rows: rows):
+    def __init__(self, store: TableStore, age: Step = lambda rows: rows):
         self._store = store
-        self._rescale = rescale
+        self._age = age
 
-    def add(self, baskets: DataFrame) -> None:
-        """Add stored rows of ``items``, ``weight`` and what ``rescale`` needs, in an open change."""
-        keep = [name for name in baskets.columns if name not in ("basket_id", "items")]
+    def add(self, baskets: DataFrame, *other_columns: str) -> None:
+        """Add stored baskets that have a ``weight``, as part of an open change."""
+        keep = [*other_columns, "weight"]
         usual, long = split_by_length(baskets)
         selves = baskets.select(*keep, F.explode("items").alias("item_a")).withColumn("item_b", F.col("item_a"))
         self._store.accumulate("pair_weights", self._combine(item_pairs(usual, keep).union(selves)), self._combine)
         if long is not None:
             self._store.accumulate("long_baskets", long.select("items", *keep), self._combine)
 
-    def read(self, min_weight: float) -> DataFrame:
-        """``(item_a, item_b, weight)`` for the pairs that weigh at least ``min_weight``."""
-        stored, is_self = self._store.read("pair_weights"), F.col("item_a") == F.col("item_b")
-        is_heavy = F.col("weight") >= min_weight
-        heavy = lookup(self._combine(stored.where(is_self)).where(is_heavy).select("item_a"))
-        pairs = stored.where(~is_self).join(heavy, "item_a").join(heavy.toDF("item_b"), "item_b")
+    def read(self, with_minimum: Step) -> DataFrame:
+        """The totals of the pairs that reach ``min_weight``.
+
+        ``with_minimum`` adds that column to stored rows, and may put them into other groups.
+        """
+
+        def current(table: str) -> DataFrame:
+            return with_minimum(self._age(self._store.read(table)))
+
+        stored, is_self = current("pair_weights"), F.col("item_a") == F.col("item_b")
+        group, is_heavy = stored.drop("item_a", "item_b", "weight").columns, F.col("weight") >= F.col("min_weight")
+        heavy = lookup(_totals(stored.where(is_self)).where(is_heavy).select(*group, "item_a"))
+        pairs = stored.where(~is_self)
+        for side in ("item_a", "item_b"):
+            pairs = pairs.join(heavy.toDF(*group, side), [*group, side], "left_semi")
         if self._store.has("long_baskets"):
-            long = self._store.read("long_baskets")
-            keep = long.drop("items").columns
             shortened = (
-                materialize(long.withColumn("basket_id", F.monotonically_increasing_id()))
-                .select("basket_id", *keep, F.explode("items").alias("item_a"))
-                .join(heavy, "item_a")
-                .groupBy("basket_id", *keep)
+                materialize(current("long_baskets").withColumn("basket_id", F.monotonically_increasing_id()))
+                .select("basket_id", *group, "weight", F.explode("items").alias("item_a"))
+                .join(heavy, [*group, "item_a"], "left_semi")
+                .groupBy("basket_id", *group, "weight")
                 .agg(F.sort_array(F.collect_list("item_a")).alias("items"))
             )
-            pairs = pairs.unionByName(item_pairs(materialize(shortened), keep))
-        return self._combine(pairs).where(is_heavy).select("item_a", "item_b", "weight")
+            pairs = pairs.unionByName(item_pairs(materialize(shortened), [*group, "weight"]))
+        return _totals(pairs).where(is_heavy).drop("min_weight")
 
     def _combine(self, rows: DataFrame) -> DataFrame:
-        totals = self._rescale(rows).groupBy(rows.drop("weight").columns).agg(F.sum("weight").alias("weight"))
-        return totals.where(F.col("weight") != 0)
+        return _totals(self._age(rows))
+
+
+def _totals(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(rows.drop("weight").columns).agg(F.sum("weight").alias("weight")).where(F.col("weight") != 0)

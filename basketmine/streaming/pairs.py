@@ -3,7 +3,7 @@
 from datetime import timedelta
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketmine.functions import utc
@@ -12,7 +12,6 @@ from basketmine.operators.baskets import lists_to_baskets, measure
 from basketmine.operators.changes import amend_baskets, latest_amendments, to_amendments
 from basketmine.operators.counting import filter_support
 from basketmine.operators.pairs import frequent_pairs
-from basketmine.operators.two_pass import itemsets_by_group
 from basketmine.sources.scratch import lookup, materialize
 from basketmine.streaming.base import CartStreamJob, StreamJob
 from basketmine.streaming.pair_weights import PairWeights
@@ -25,8 +24,9 @@ _MICROSECOND = timedelta(microseconds=1)
 class SlidingPairStream(CartStreamJob):
     """``(window_start, item_a, item_b, freq, support)`` for windows that start every Monday, UTC.
 
-    The carts come in ``sent_at`` order. Those sent more than ``max_delay`` after they were ordered
-    are dropped, so a batch touches only the last few windows, and only those are mined again.
+    The carts come in ``sent_at`` order, give or take ``max_disorder``. Those sent more than
+    ``max_delay`` after they were ordered are dropped. Pairs are counted once, by the week; a batch
+    adds up again only the windows that it touches, and weeks that no batch can need are let go.
     """
 
     def __init__(
@@ -36,40 +36,59 @@ class SlidingPairStream(CartStreamJob):
         threshold: Threshold,
         n_weeks: int = 4,
         max_delay: timedelta = timedelta(hours=48),
+        max_disorder: timedelta = timedelta(weeks=1),
     ):
-        super().__init__(spark, folder, max_disorder=f"{n_weeks} weeks")
+        super().__init__(spark, folder, max_disorder)
         self._threshold = threshold
         self._n_weeks = n_weeks
-        self._max_delay = max_delay
+        self._max_delay = max_delay // _MICROSECOND
+        self._memory = (max_disorder + max_delay + timedelta(weeks=n_weeks)) // _MICROSECOND
+        self._pairs = PairWeights(self.store, self._forget_old_weeks)
 
     def prepare(self, carts: DataFrame) -> DataFrame:
         delay = F.unix_micros("sent_at") - F.unix_micros("ordered_at")
-        return super().prepare(carts.where(delay <= self._max_delay // _MICROSECOND))
+        return super().prepare(carts.where(delay <= self._max_delay))
 
     def update(self, batch: DataFrame) -> None:
-        week = utc.week_start("ordered_at").alias("week")
-        fresh = self.store.append("baskets", batch.select("basket_id", "items", week))
-        first_week = fresh.agg(F.min("week")).first()[0]
-        if first_week is None and self.store.has("pairs"):
+        store = self.store
+        baskets = materialize(_weighing(batch, 1).withColumn("week", utc.week_start("ordered_at")))
+        first_week, last_sent = baskets.agg(F.min("week"), F.max(F.unix_micros("sent_at"))).first()
+        if first_week is None and store.has("pairs"):
             return
+        self._pairs.add(baskets, "week")
+        store.accumulate("weeks", self._week_sizes(baskets), self._week_sizes)
+
         first_touched = F.date_sub(F.lit(first_week).cast("date"), 7 * (self._n_weeks - 1))
-        windows = F.array([F.date_sub("week", 7 * back) for back in range(self._n_weeks)])
-        windowed = (
-            self.store.read("baskets")
-            .where(F.col("week") >= first_touched)
-            .select("basket_id", "items", F.explode(windows).alias("window_start"))
-            .where(F.col("window_start") >= first_touched)
-        )
-        ends = [F.get("itemset", place).alias(name) for place, name in enumerate(_PAIR)]
-        found = itemsets_by_group(windowed, ["window_start"], self._threshold, max_len=2)
-        pairs = found.where(F.size("itemset") == 2).select("window_start", *ends, "freq", "support")
-        if self.store.has("pairs"):
-            pairs = pairs.unionByName(self.store.read("pairs").where(F.col("window_start") < first_touched))
-        self.store.replace("pairs", pairs)
+        pairs = self._frequent_from(first_touched)
+        if store.has("pairs"):
+            pairs = pairs.unionByName(store.read("pairs").where(F.col("window_start") < first_touched))
+        store.replace("pairs", pairs)
+        if last_sent is not None:
+            store.properties["forget_before"] = last_sent - self._memory
 
     def result(self) -> DataFrame:
         return self.store.read("pairs")
 
+    def _frequent_from(self, first_start: Column) -> DataFrame:
+        def in_windows(weekly: DataFrame) -> DataFrame:
+            starts = F.array([F.date_sub("week", 7 * back) for back in range(self._n_weeks)])
+            windowed = weekly.where(F.col("week") >= first_start).withColumn("window_start", F.explode(starts))
+            return windowed.where(F.col("window_start") >= first_start).drop("week")
+
+        sizes = in_windows(self.store.read("weeks")).groupBy("window_start").agg(F.sum("weight").alias("n_baskets"))
+        sizes = lookup(sizes.withColumn("min_weight", self._threshold.count_column("n_baskets")))
+        found = self._pairs.read(lambda weekly: in_windows(weekly).join(sizes, "window_start"))
+        support = (F.col("weight") / F.col("n_baskets")).alias("support")
+        return found.select("window_start", *_PAIR, F.col("weight").alias("freq"), support)
+
+    def _forget_old_weeks(self, weekly: DataFrame) -> DataFrame:
+        before = self.store.properties.get("forget_before")
+        return weekly if before is None else weekly.where(F.col("week") >= utc.date(F.timestamp_micros(F.lit(before))))
+
+    @staticmethod
+    def _week_sizes(weekly: DataFrame) -> DataFrame:
+        return weekly.groupBy("week").agg(F.sum("weight").alias("weight"))
+
 
 class DecayedPairStream(CartStreamJob):
     """``(item_a, item_b, weight, decayed_support)``, where a cart's weight halves every ``half_life``.
@@ -92,12 +111,12 @@ class DecayedPairStream(CartStreamJob):
         state["as_of"] = now = max({then, latest} - {None}, default=None)
         carried = 0.0 if then is None else state["weight"] * 0.5 ** ((now - then) / self._half_life)
         state["weight"] = carried + (self._fade(baskets).agg(F.sum("weight")).first()[0] or 0.0)
-        self._pairs.add(baskets)
+        self._pairs.add(baskets, "as_of")
 
     def result(self) -> DataFrame:
         total = self.store.properties["weight"]
-        heavy = self._pairs.read(self._min_support * total)
-        return heavy.withColumn("decayed_support", F.try_divide("weight", F.lit(total)))
+        heavy = self._pairs.read(lambda rows: rows.withColumn("min_weight", F.lit(self._min_support * total)))
+        return heavy.select(*_PAIR, "weight", F.try_divide("weight", F.lit(total)).alias("decayed_support"))
 
     def _fade(self, weights: DataFrame) -> DataFrame:
         now = F.lit(self.store.properties["as_of"]).cast("bigint")
@@ -185,8 +204,9 @@ class AmendedPairStream(StreamJob):
 
     def result(self) -> DataFrame:
         n_baskets = self.store.properties["n_baskets"]
-        counts = self._pairs.read(self._threshold.count_for(n_baskets)).withColumnRenamed("weight", "freq")
-        return filter_support(counts, n_baskets, self._threshold)
+        min_count = self._threshold.count_for(n_baskets)
+        counts = self._pairs.read(lambda rows: rows.withColumn("min_weight", F.lit(min_count)))
+        return filter_support(counts.select(*_PAIR, F.col("weight").alias("freq")), n_baskets, self._threshold)
 
 
 def _weighing(baskets: DataFrame, weight: int) -> DataFrame:

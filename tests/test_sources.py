@@ -24,7 +24,7 @@ def test_lines_end_three_ways_and_broken_bytes_are_replaced(spark, tmp_path):
     (tmp_path / "a.txt").write_bytes(b"\xef\xbb\xbfa b\r\nc\rd\n\n\xff e")
     (tmp_path / "b.txt.gz").write_bytes(gzip.compress(b"packed\n"))
     found = [line for (line,) in rows(read_lines(spark, str(tmp_path)))]
-    assert found == ["", "a b", "c", "d", "packed", "� e"]
+    assert found == ["", "a b", "c", "d", "packed", "\ufffd e"]
 
 
 @pytest.mark.parametrize(("content", "sep"), [("b a\ta\n\na  b\n", None), ("b; a;a;\n ; \na;b\n", ";")])
@@ -48,6 +48,11 @@ def test_counts_are_unquoted_and_in_byte_order_across_files(spark, tmp_path, sin
     assert rows(read_counts(spark, folder)) == rows(counts)
 
 
+def test_a_token_that_starts_like_a_byte_order_mark_survives(spark, tmp_path):
+    counts = frame(spark, [("\ufeffa", 1), ("\ufeffb", 2)], "token string, freq bigint")
+    assert rows(read_counts(spark, write_counts(counts, str(tmp_path / "out")))) == rows(counts)
+
+
 @pytest.mark.parametrize(("format", "itemset"), [("parquet", ('a"', "b,c")), ("text", 'a" b,c')])
 def test_results_come_back_as_written(spark, tmp_path, format, itemset):
     result = frame(spark, [(['a"', "b,c"], None, 1 / 3)], "itemset array<string>, freq bigint, support double")
@@ -104,6 +109,15 @@ def test_steps_are_stored_once_in_the_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in stored.inputFiles())
 
 
+def test_a_scope_removes_its_own_steps_and_no_others(spark):
+    outside = scratch.materialize(spark.range(3))
+    with scratch.scratch_scope(spark):
+        inside = Path(scratch.materialize(outside.limit(1)).inputFiles()[0].removeprefix("file://"))
+        assert inside.exists()
+    assert not inside.exists()
+    assert len(rows(outside)) == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -117,7 +117,7 @@ def test_windows_slide_by_the_week_and_drop_only_late_carts(spark, land, folder)
     carts = [cart(n, skus, rng.randint(0, 70), rng.choice(delays)) for n, skus in enumerate(random_baskets(91))]
     sent = sorted(carts * 2, key=lambda row: row[5])
     job = SlidingPairStream(spark, folder, Threshold(0.2, floor=2))
-    job.catch_up(land("carts", sent[:41], [], sent[41:131], sent[131:]))
+    job.catch_up(land("carts", sent[:41], [], sent[41:141], sent[141:150], sent[150:]))
     expected = {}
     for start in map(at, range(-21, 71, 7)):
         inside = [row for row in carts if start <= row[4] < start + timedelta(days=28)]
@@ -125,6 +125,7 @@ def test_windows_slide_by_the_week_and_drop_only_late_carts(spark, land, folder)
         pairs = brute_pairs(baskets, max(2, len(baskets) / 5))
         expected |= {(start.date(), *pair, freq): freq / len(baskets) for pair, freq in pairs.items()}
     assert keyed(job.result()) == expected
+    assert min(rows(job.store.read("pair_weights"), "week")) > (MONDAY.date(),)
 
 
 def test_fading_does_not_depend_on_the_order_of_arrival(spark, land, folder, any_limits):
