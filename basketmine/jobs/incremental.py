@@ -54,21 +54,12 @@ class ItemsetTable:
         store, n_before = self._store, self.n_baskets
         earlier = store.read("baskets") if n_before else None
         fresh = store.append("baskets", baskets.select("basket_id", "items"))
-        newcomers, ceiling = self._propose(fresh)
-        none = F.lit(0).cast("bigint")
-        counts = []
-        candidates = newcomers
-        if n_before:
-            # A set well under the ceiling is covered by it, and need not be tracked any longer.
-            tracked = store.read("tracked").where(F.col("freq") > store.properties["ceiling"] // 2)
-            newcomers = materialize(newcomers.join(tracked, "itemset", "left_anti"))
-            candidates = newcomers.unionByName(tracked.select("itemset"))
-            known = [tracked] if newcomers.isEmpty() else [tracked, count_by(earlier, newcomers)]
-            counts = [part.select("itemset", F.col("freq").alias("previous_freq"), "freq") for part in known]
-        total = count_by(fresh, candidates).withColumn("previous_freq", none)
-        for part in counts:
-            total = total.unionByName(part)
-        store.replace("tracked", total.groupBy("itemset").agg(*(F.sum(c).alias(c) for c in ("previous_freq", "freq"))))
+        proposed, ceiling = self._propose(fresh)
+        if earlier is None:
+            counts = count_by(fresh, proposed).withColumn("previous_freq", F.lit(0).cast("bigint"))
+        else:
+            counts = self._count_on(earlier, fresh, proposed)
+        store.replace("tracked", counts.select("itemset", "previous_freq", "freq"))
         n_baskets = n_before + measure(fresh).n_baskets
         store.properties.update(min_support=self._support, n_before=n_before, n_baskets=n_baskets, ceiling=ceiling)
 
@@ -84,6 +75,22 @@ class ItemsetTable:
         status = F.when(was_frequent & is_frequent, "kept").when(is_frequent, "gained").otherwise("lost")
         return tracked.where(was_frequent | is_frequent).withColumn("status", status)
 
+    def _count_on(self, earlier: DataFrame, fresh: DataFrame, proposed: DataFrame) -> DataFrame:
+        """The counts of the tracked and the proposed sets, without and with the fresh baskets."""
+        # A set well under the ceiling is covered by it, and need not be tracked any longer.
+        tracked = self._store.read("tracked").where(F.col("freq") > self._store.properties["ceiling"] // 2)
+        newcomers = materialize(proposed.join(tracked, "itemset", "left_anti"))
+        before = tracked.select("itemset", "freq")
+        if not newcomers.isEmpty():
+            before = before.union(count_by(earlier, newcomers))
+        added = count_by(fresh, newcomers.union(tracked.select("itemset")))
+        return (
+            before.withColumn("previous_freq", F.col("freq"))
+            .union(added.withColumn("previous_freq", F.lit(0)))
+            .groupBy("itemset")
+            .agg(F.sum("previous_freq").alias("previous_freq"), F.sum("freq").alias("freq"))
+        )
+
     def _propose(self, fresh: DataFrame) -> tuple[DataFrame, int]:
         """Sets that must be tracked from now on, and the new ceiling for all others."""
         n_fresh = measure(fresh).n_baskets

@@ -91,10 +91,10 @@ def text_to_baskets(
 
 
 def with_headers(baskets: DataFrame, headers: DataFrame, basket_col: str) -> DataFrame:
-    """A basket for each distinct header, with its columns. Headers without items get none."""
+    """A basket for each header, copies apart, with its columns. One without items is empty."""
     return (
         headers.withColumnRenamed(basket_col, "basket_id")
-        .distinct()
+        .dropDuplicates(["basket_id"])
         .join(baskets, "basket_id", "left")
         .withColumn("items", F.coalesce("items", F.array()))
     )

@@ -28,21 +28,25 @@ def best_matches(seekers: DataFrame, items: DataFrame, k: int) -> DataFrame:
     def as_matrix(block: pa.Table) -> np.ndarray:
         return bitmaps.flatten(block["vector"])[1].to_numpy().reshape(len(block), -1).astype(np.float64)
 
+    def best_places(scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The row and column of each row's ``k`` highest scores, ties to the left."""
+        kth = max(0, scores.shape[1] - k)
+        rows, places = np.nonzero((scores >= np.partition(scores, kth)[:, kth, None]) & (scores > -np.inf))
+        by_score = np.lexsort((-scores[rows, places], rows))
+        first_k = by_score[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
+        return rows[first_k], places[first_k]
+
     def search(seeking: pa.Table, offered: pa.Table) -> pa.Table:
         found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
         offered = offered.sort_by("item")
         if len(offered):
             item_vectors, step = as_matrix(offered).T, max(1, _SCORES_AT_ONCE // len(offered))
-            names, kth = offered["item"].combine_chunks(), max(0, len(offered) - k)
             for start in range(0, len(seeking), step):
                 some = seeking.slice(start, step)
                 scores = as_matrix(some) @ item_vectors
-                scores[bitmaps.encode(*bitmaps.flatten(some["excluded"]), names)] = -np.inf
-                rows, places = np.nonzero(scores >= np.partition(scores, kth)[:, kth, None])
-                order = np.lexsort((-scores[rows, places], rows))
-                rows, places = rows[order], places[order]
-                keep = (np.arange(len(rows)) - np.searchsorted(rows, rows) < k) & (scores[rows, places] > -np.inf)
-                found.append((start + rows[keep], places[keep], scores[rows[keep], places[keep]]))
+                scores[bitmaps.encode(*bitmaps.flatten(some["excluded"]), offered["item"])] = -np.inf
+                rows, places = best_places(scores)
+                found.append((start + rows, places, scores[rows, places]))
         rows, places, scores = map(np.concatenate, zip(*found))
         return pa.table({"seeker": seeking["seeker"].take(rows), "item": offered["item"].take(places), "score": scores})
 

@@ -60,14 +60,10 @@ single AS (
 
 # Every pair that occurs, in both directions.
 PAIRS = f"""{SINGLES},
-pair AS (
-    SELECT grp, a, b, p.freq, x.freq AS freq_a, y.freq AS freq_b, x.n
-    FROM (
-        SELECT grp, l.item AS a, r.item AS b, count(*) AS freq
-        FROM basket JOIN held l USING (id) JOIN held r USING (id)
-        WHERE l.item <> r.item GROUP BY ALL) p
-    JOIN (SELECT * RENAME (item AS a) FROM single) x USING (grp, a)
-    JOIN (SELECT * RENAME (item AS b) FROM single) y USING (grp, b))"""
+holding AS MATERIALIZED (SELECT * FROM basket JOIN held USING (id) JOIN single USING (grp, item)),
+pair AS MATERIALIZED (
+    SELECT grp, l.item AS a, r.item AS b, count(*) AS freq, l.freq AS freq_a, r.freq AS freq_b, l.n
+    FROM holding l JOIN holding r USING (grp, id) WHERE l.item <> r.item GROUP BY ALL)"""
 
 # Every split of a frequent set, whatever its confidence.
 SPLITS = """

@@ -38,8 +38,12 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A retail table with its declared schema, or any other table with the schema of its files."""
-    path = table_path(data_dir, name)
+    """A table of a data folder."""
+    return read_as(spark, table_path(data_dir, name), name)
+
+
+def read_as(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Parquet with the declared schema of a retail table, or with its own for any other name."""
     return read_stored(spark, SCHEMAS.get(name) or spark.read.parquet(path).schema, path)
 
 

@@ -38,8 +38,9 @@ class BasketAssemblyStream(StreamJob):
         batch = materialize(batch)
         previous_clock, clock = self._advance_clock(batch)
         sent, due, is_header = F.col("sent"), F.col("due"), F.col("line_no").isNull()
-        # Such a header can only be a resent one, whose receipt may be finished already.
-        rows = batch.where(~is_header | (sent >= previous_clock))
+        # Most likely a resent header, which must not open a finished receipt again.
+        is_behind = is_header & (sent < previous_clock) & (sent <= F.col("deadline"))
+        rows, behind = batch.where(~is_behind), batch.where(is_behind).withColumn("reason", F.lit("out_of_order"))
         if store.has("open"):
             unclaimed = store.read("set_aside").where(F.col("reason") == "no_header").drop("reason")
             claimed = unclaimed.join(self._deadlines(rows), "receipt_id", "left_semi")
@@ -54,7 +55,7 @@ class BasketAssemblyStream(StreamJob):
         judged = materialize(judged.select(*batch.columns, fate.alias("reason")))
         reason = F.col("reason")
         store.append("baskets", self._assemble(judged.where(reason == "finished")))
-        store.append("set_aside", judged.where(reason.isin("late", "no_header")))
+        store.append("set_aside", judged.where(reason.isin("late", "no_header")).unionByName(behind))
         store.replace("open", judged.where(reason == "open").drop("reason"))
 
     def result(self) -> DataFrame:
@@ -63,8 +64,8 @@ class BasketAssemblyStream(StreamJob):
     def set_aside(self) -> DataFrame:
         """``(receipt_id, line_no, sku, store_id, sent_at, reason)`` for the rows in no basket.
 
-        A header has no ``line_no``. The reason is ``late``, or ``no_header`` for a line whose
-        receipt has no accepted header so far.
+        A header has no ``line_no``. The reason is ``late``, ``no_header`` for a line whose receipt
+        has no accepted header so far, or ``out_of_order`` for a header that broke its stream's order.
         """
         waiting = self.store.read("open").withColumn("reason", F.lit("no_header"))
         deadlines = self._baskets().select("receipt_id", F.col("deadline").alias("due"))

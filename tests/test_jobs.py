@@ -1,6 +1,7 @@
 """The jobs, through the command line where they have one."""
 
 import os
+import shutil
 import subprocess
 import sys
 from pathlib import Path
@@ -97,7 +98,7 @@ def test_the_passes_and_the_rules_chain_through_storage(spark, run, tmp_path, ch
     assert run("find-candidates", table, first, "--min-count", 3, *TABLE_COLUMNS, *chunking)[0] == 0
     assert run("evaluate-candidates", table, first, second, "--min-count", 3, *TABLE_COLUMNS)[0] == 0
     assert keyed(read_results(spark, str(second), "itemsets"), "itemset", "freq") == brute_frequent(EIGHT_BASKETS, 3)
-    assert run("rules", second, third, "--min-confidence", 0.75)[0] == 0
+    assert run("derive-rules", second, third, "--min-confidence", 0.75)[0] == 0
     assert len(rows(read_results(spark, str(third), "rules"))) == 9
 
 
@@ -150,6 +151,35 @@ def test_a_report_is_written_as_parquet(spark, run, odd_tables, tmp_path):
     assert max(rows(spark.read.parquet(str(tmp_path / "out"))))[-1] == 1
 
 
+@pytest.mark.parametrize(
+    ("command", "column"),
+    [
+        ("merge-text text_lines OUT --delivery first", "first_month"),
+        ("merge-baskets carts OUT --delivery first --min-support 0.1 --basket-col cart_id --item-col skus", "itemset"),
+        ("merge-changes cart_changes OUT --carts carts", "change_id"),
+        ("stream-baskets receipts receipt_lines OUT", "n_lines"),
+        ("stream-watched carts watch_sets OUT", "order_day"),
+        ("stream-rules carts OUT --min-support 0.05 --min-confidence 0.5", "lift"),
+        ("stream-sliding-pairs carts OUT --min-count 3", "window_start"),
+        ("stream-decayed-pairs carts OUT --min-support 0.05 --half-life-days 30", "decayed_support"),
+        ("stream-heavy-pairs carts OUT --min-support 0.05 --error 0.01", "est_freq"),
+        ("stream-amended-pairs carts cart_changes OUT --min-count 3", "support"),
+        ("stream-offers carts OUT --rules RULES", "confidence"),
+    ],
+)
+def test_maintained_tables_can_be_run_and_exported(spark, run, odd_tables, tmp_path, command, column):
+    paths = {"OUT": tmp_path / "out", "RULES": tmp_path / "rules"}
+    for table in Path(odd_tables).iterdir():
+        paths[table.stem] = tmp_path / table.stem
+        paths[table.stem].mkdir()
+        shutil.copy(table, paths[table.stem])
+    if "RULES" in command:
+        carts = BasketInput(str(paths["carts"]), "cart_id", "skus")
+        mining.run_analysis(spark, carts, str(paths["RULES"]), Threshold(0.05), 0.5)
+    assert run(*(paths.get(word, word) for word in command.split()), "--export", tmp_path / "export")[0] == 0
+    assert spark.read.parquet(str(tmp_path / "export")).dropna(subset=column).count() > 0
+
+
 def test_mining_works_where_the_workers_cannot_import_the_package(tmp_path):
     (tmp_path / "in.txt").write_text("a b\na b\nc\n")
     launcher = "import sys; sys.path.append(sys.argv.pop(1)); from basketmine.cli import main; sys.exit(main())"

@@ -176,6 +176,8 @@ def test_baskets_are_assembled_whichever_stream_runs_ahead(spark, land, folder,
         return receipt_id, line_no, sku, 1, 1, at(day, hours)
 
     headers = [[header(1, 0), header(1, 0)], [header(2, 1, 49)], [header(3, 10)], [header(4, 30)], [header(5, 40)]]
+    if line_cuts[-1]:
+        headers[-1].append(header(1, 0))
     lines = [line(1, 1, "a", 0), line(1, 1, "a", 0), line(4, 1, "early", 1), line(2, 1, "orphan", 1)]
     lines += [line(1, 2, None, 0, 48), line(1, 3, "tardy", 0, 49), line(6, 1, "lost", 35), line(5, 1, "last", 40)]
     deliveries = [lines[start:end] for start, end in zip((0, *line_cuts), (*line_cuts, 8))]
