@@ -5,14 +5,18 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from basketmine.operators.ranking import top_per_group
 from basketmine.sources.scratch import materialize
 
 
 def train_themes(baskets: DataFrame, n_themes: int, n_steps: int = 30, seed: int = 0) -> PipelineModel:
-    """Fit themes to baskets, not all empty, in mini-batches that add up to the whole table."""
+    """Fit themes to baskets, not all empty, in random mini-batches that together match their number.
+
+    A theme has weights for the 262,144 commonest items at most.
+    """
     lda = LDA(
         featuresCol="_held",
         topicDistributionCol="_mixture",
@@ -37,6 +41,18 @@ def theme_weights(spark: SparkSession, model: PipelineModel) -> DataFrame:
     return by_item.select("item", F.posexplode("weights").alias("theme_id", "weight"))
 
 
+def typical_items(weights: DataFrame, k: int) -> DataFrame:
+    """``(theme_id, typical)``: the ``k`` items that most set each theme apart from the others.
+
+    By weight alone, every theme would be led by whatever everybody buys.
+    """
+    usual = F.avg("weight").over(Window.partitionBy("item"))
+    scored = weights.withColumn("relevance", F.col("weight") * F.log(F.col("weight") / usual))
+    leading = top_per_group(scored, ["theme_id"], [F.desc("relevance"), "item"], k, "place")
+    in_order = F.sort_array(F.collect_list(F.struct("place", "item"))).item
+    return leading.groupBy("theme_id").agg(in_order.alias("typical"))
+
+
 def theme_mixtures(baskets: DataFrame, model: PipelineModel) -> DataFrame:
     """Add ``mixture``: a basket's share of each theme, adding up to 1, and even if it is empty."""
     n_themes = model.stages[-1].getK()

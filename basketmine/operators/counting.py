@@ -54,8 +54,10 @@ def _partial_counts(baskets: DataFrame, candidates: DataFrame, by: list[str]) ->
         listed = candidates.select("itemset").limit(MAX_BROADCAST_CANDIDATES + 1).toArrow()
         if listed.num_rows <= MAX_BROADCAST_CANDIDATES:
             return _count_in_tasks(baskets, listed["itemset"].combine_chunks(), by)
-    matches = match_candidates(baskets, candidates)
-    return matches.select(*by, "itemset", F.lit(1).alias("freq"))
+    # Equal baskets are matched once, since many copies of one would repeat all of its matches.
+    distinct = baskets.groupBy(*by, "items").agg(F.count("*").alias("freq"))
+    distinct = distinct.withColumn("basket_id", F.monotonically_increasing_id())
+    return match_candidates(distinct, candidates.select("itemset")).select(*by, "itemset", "freq")
 
 
 def _count_in_tasks(baskets: DataFrame, itemsets: pa.ListArray, by: list[str]) -> DataFrame:

@@ -64,9 +64,9 @@ def code_table(baskets: DataFrame, itemsets: DataFrame, max_sets: int, n_steps:
     for step in range(1, n_steps + 1):
         counts = count_by(left_over, itemsets).withColumnRenamed("freq", "usage")
         counts = materialize(counts.join(lookup(itemsets), "itemset").withColumn("plain_bits", plain_bits))
-        # Half of the free places are kept for sets that overlap the ones taken now.
-        n_free = max_sets - len(chosen)
-        best = _best_disjoint_sets(counts, n_codes).take(n_free if step == n_steps else -(-n_free // 2))
+        # Places are kept for the later steps, in which sets that overlap these ones get their turn.
+        n_places = math.ceil((max_sets - len(chosen)) / (n_steps - step + 1))
+        best = _best_disjoint_sets(counts, n_codes).take(n_places)
         for row in best:
             fewer_codes = n_codes - (len(row.itemset) - 1) * row.usage
             saved = n_codes * math.log2(n_codes) - fewer_codes * math.log2(fewer_codes) - row.cost

@@ -33,22 +33,25 @@ def heavy_tokens(frame: DataFrame, text_col: str, min_share: float, error: float
     """``(token, est_freq)``: all tokens with ``min_share`` of the occurrences, from few counters.
 
     An estimate is off by at most ``error`` times all occurrences, and no token is reported that
-    falls short by more than that. The tasks' frequent-items sketches are merged in two steps, so
-    that no one task has to merge them all.
+    falls short by more than that. Each group of tasks merges its frequent-items sketches into one,
+    and the groups' estimates are then added up by token.
     """
     if not 0 < error < min_share:
         raise ValueError("error must be above 0 and below min_share")
-    n_counters, n_reported = math.ceil(8 / error), math.ceil(1 / (min_share - error))
-    return (
+    # At these sizes a listed token is at most a third of the error too high, and one that is not
+    # listed has at most two thirds of it.
+    leaders = F.expr(f"approx_top_k(token, {math.ceil(3 / error)}, {math.ceil(8 / error)})")
+    groups = materialize(
         explode_tokens(frame.select(text_col), text_col)
         .withColumn("group", F.spark_partition_id() % _MERGE_GROUPS)
         .groupBy("group")
-        .agg(F.expr(f"approx_top_k_accumulate(token, {n_counters})").alias("sketch"), F.count("*").alias("total"))
-        .agg(F.expr(f"approx_top_k_combine(sketch, {n_counters})").alias("sketch"), F.sum("total").alias("total"))
-        .where(F.col("total") > 0)
-        .select("total", F.inline(F.expr(f"approx_top_k_estimate(sketch, {n_reported})")))
-        .where(F.col("count") >= (min_share - error / 2) * F.col("total"))
-        .select(F.col("item").alias("token"), F.col("count").alias("est_freq"))
+        .agg(leaders.alias("leaders"), F.count("*").alias("n_tokens"))
+    )
+    return (
+        groups.select(F.inline("leaders"))
+        .groupBy(F.col("item").alias("token"))
+        .agg(F.sum("count").alias("est_freq"))
+        .where(F.col("est_freq") >= (min_share - 2 * error / 3) * groups.agg(F.sum("n_tokens")).scalar())
     )
 
 

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from basketmine.functions import utc
 from basketmine.models import labels, shoppers, themes, vectors
 from basketmine.operators.baskets import measure
-from basketmine.operators.ranking import top_per_group
 from basketmine.plans.common import TRAINING_END, cart_baskets, departments, header_baskets, receipt_baskets
 from basketmine.sources.results import write_table
 from basketmine.sources.scratch import lookup, materialize, scratch_path
@@ -41,7 +40,7 @@ def basket_clusters(spark: SparkSession, data_dir: str, output: str | None = Non
 
 
 def basket_themes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Each receipt as a mixture of eight themes, with its main theme and that theme's top products.
+    """Each receipt as a mixture of eight themes, with its main theme and that theme's typical products.
 
     The model and the ``themes`` table, with every product's weight in every theme, are stored.
     """
@@ -52,9 +51,7 @@ def basket_themes(spark: SparkSession, data_dir: str, output: str | None = None)
         model = themes.train_themes(baskets, _N_THEMES)
         model.save(f"{output}/model")
         weights = write_table(themes.theme_weights(spark, model), f"{output}/themes")
-        leading = top_per_group(weights, ["theme_id"], [F.desc("weight"), "item"], 3, "place")
-        in_order = F.sort_array(F.collect_list(F.struct("place", "item"))).item
-        names = leading.groupBy("theme_id").agg(F.array_join(in_order, ",").alias("theme_skus"))
+        names = themes.typical_items(weights, 3).select("theme_id", F.array_join("typical", ",").alias("theme_skus"))
         described = themes.theme_mixtures(baskets, model).withColumn("theme_id", main_theme)
         described = described.join(lookup(names), "theme_id", "left")
     else:

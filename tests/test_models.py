@@ -80,8 +80,9 @@ def test_themes_recover_planted_topics_and_their_mixtures(spark):
     assert np.argmax(first) != np.argmax(second)
     assert mixtures[tuple("abyz")] == pytest.approx((0.5, 0.5), abs=0.1)
     assert mixtures[()] == (0.5, 0.5)
-    totals = themes.theme_weights(spark, model).groupBy("theme_id").sum("weight")
-    assert keyed(totals) == pytest.approx({0: 1, 1: 1})
+    weights = themes.theme_weights(spark, model)
+    assert keyed(weights.groupBy("theme_id").sum("weight")) == pytest.approx({0: 1, 1: 1})
+    assert set(keyed(themes.typical_items(weights, 8))[np.argmax(first)]) == set("abcdefgh")
 
 
 def test_every_receipt_is_a_mixture_of_themes(spark, odd_tables):

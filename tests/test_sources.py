@@ -106,7 +106,8 @@ def test_a_folder_of_other_files_is_never_taken_over(spark, tmp_path):
 def test_steps_are_stored_once_in_the_shared_folder(spark):
     stored = scratch.materialize(spark.range(3))
     assert scratch.materialize(stored) is stored
-    assert all(spark.conf.get("spark.checkpoint.dir") in path for path in stored.inputFiles())
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    assert all(shared.removeprefix("file:") in path for path in stored.inputFiles())
 
 
 def test_a_scope_removes_its_own_steps_and_no_others(spark):
