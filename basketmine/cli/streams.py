@@ -25,12 +25,13 @@ def _output(parser: ArgumentParser) -> None:
     parser.add_argument("output", help="the folder for the job's tables and checkpoint")
     parser.add_argument("--every", help="keep running at this interval, such as '1 minute'")
     parser.add_argument("--files-per-batch", type=int, help="by default a batch takes all that has landed")
+    parser.add_argument("--state-partitions", type=int, help="fixed at the first start; about one per core")
     options.export(parser)
 
 
 def _follow(spark: SparkSession, args: Namespace, job: StreamJob, *tables: str) -> list[str]:
     inputs = (stream_table(spark, getattr(args, table), table, args.files_per_batch) for table in tables)
-    job.start(*inputs, every=args.every).awaitTermination()
+    job.start(*inputs, every=args.every, state_partitions=args.state_partitions).awaitTermination()
     return export_if_asked(job.result, args)
 
 

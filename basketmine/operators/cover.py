@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from basketmine.operators.baskets import item_counts, measure
 from basketmine.operators.counting import count_by
 from basketmine.sources.scratch import lookup, materialize
+from basketmine.sources.tables import from_rows
 
 # Baskets are counted by which of this many leading items they hold: 65,536 counts at most.
 _SHORTLIST = 16
@@ -42,7 +43,8 @@ def greedy_cover(baskets: DataFrame, n_picks: int) -> DataFrame:
             counts = counts * (masks & bits[item] == 0)
             unreached = unreached.where(~F.array_contains("items", item))
     item_type = baskets.schema["items"].dataType.elementType.simpleString()
-    return _report(baskets, picks, pick_no="int", item=item_type, new_baskets="bigint", reached_share="double")
+    reach = {"new_baskets": "bigint", "reached_share": "double"}
+    return from_rows(baskets.sparkSession, picks, pick_no="int", item=item_type, **reach)
 
 
 def code_table(baskets: DataFrame, itemsets: DataFrame, max_sets: int, n_steps: int = 4) -> DataFrame:
@@ -76,7 +78,7 @@ def code_table(baskets: DataFrame, itemsets: DataFrame, max_sets: int, n_steps:
             break
         left_over = _take_out(left_over, [row.itemset for row in best])
     scores = {"freq": "bigint", "usage": "bigint", "bits_saved": "double", "compression_ratio": "double"}
-    return _report(baskets, chosen, set_rank="int", itemset=dict(baskets.dtypes)["items"], **scores)
+    return from_rows(baskets.sparkSession, chosen, set_rank="int", itemset=dict(baskets.dtypes)["items"], **scores)
 
 
 def _best_disjoint_sets(counts: DataFrame, n_codes: int) -> DataFrame:
@@ -108,7 +110,7 @@ def _best_disjoint_sets(counts: DataFrame, n_codes: int) -> DataFrame:
 
 def _take_out(baskets: DataFrame, disjoint_sets: list[list]) -> DataFrame:
     """The baskets without the items of those sets that they hold in full."""
-    listed = _report(baskets, [(disjoint_sets,)], sets=f"array<{dict(baskets.dtypes)['items']}>").scalar()
+    listed = from_rows(baskets.sparkSession, [(disjoint_sets,)], sets=f"array<{dict(baskets.dtypes)['items']}>").scalar()
     held = F.filter("sets", lambda itemset: F.forall(itemset, lambda item: F.array_contains("items", item)))
     rest = F.array_except("items", F.flatten(held)).alias("items")
     return materialize(baskets.withColumn("sets", listed).select("basket_id", rest))
@@ -116,9 +118,3 @@ def _take_out(baskets: DataFrame, disjoint_sets: list[list]) -> DataFrame:
 
 def _n_log_n(count: Column) -> Column:
     return F.when(count > 0, count * F.log2(count)).otherwise(0.0)
-
-
-def _report(baskets: DataFrame, choices: list[tuple], **column_types: str) -> DataFrame:
-    """The few choices that were made, as a frame in the baskets' session."""
-    table = pa.table({name: [choice[place] for choice in choices] for place, name in enumerate(column_types)})
-    return baskets.sparkSession.createDataFrame(table, ", ".join(map(" ".join, column_types.items())))

@@ -19,6 +19,10 @@ from pyspark.sql.types import StructType
 from basketmine.sources import files
 
 BROADCAST_BYTES = 10 << 20
+BROADCAST_ROWS = 2_000_000
+
+# Files this small need no count of their rows, however well they are compressed.
+_TINY_BYTES = 256 << 10
 _TASK_BYTES = 128 << 20
 
 _run_folders: WeakKeyDictionary[SparkContext, dict[str, str]] = WeakKeyDictionary()
@@ -53,18 +57,22 @@ def read_stored(spark: SparkSession, schema: StructType | str, *paths: str) -> D
     return frame
 
 
-def materialize(frame: DataFrame) -> DataFrame:
-    """Compute a frame once, for reading it several times. A stored frame is returned as it is."""
+def materialize(frame: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+    """Compute a frame once, for its own session or ``reader`` to read several times.
+
+    A stored frame is returned as it is.
+    """
     if frame in _stored:
         return frame
     path = scratch_path(frame.sparkSession, "step")
     frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
-    return read_stored(frame.sparkSession, frame.schema, path)
+    return read_stored(reader or frame.sparkSession, frame.schema, path)
 
 
 def fits_broadcast(stored: DataFrame) -> bool:
-    """Whether the files of a stored frame are small enough to send to every executor."""
-    return _count_and_size(stored)[1] <= BROADCAST_BYTES
+    """Whether a stored frame has few enough bytes and rows to be sent to every executor."""
+    _, size = _count_and_size(stored)
+    return size <= BROADCAST_BYTES and (size <= _TINY_BYTES or stored.count() <= BROADCAST_ROWS)
 
 
 def lookup(frame: DataFrame) -> DataFrame:

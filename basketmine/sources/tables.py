@@ -1,5 +1,6 @@
 """The retail tables, each stored as ``NAME.parquet`` in one data folder."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -57,6 +58,12 @@ def stream_table(
     return reader.parquet(folder)
 
 
+def from_rows(spark: SparkSession, rows: list[tuple], **column_types: str) -> DataFrame:
+    """A handful of rows as a frame that is part of the plan, and so takes no task to read."""
+    table = pa.table({name: [row[place] for row in rows] for place, name in enumerate(column_types)})
+    return spark.createDataFrame(table, ", ".join(map(" ".join, column_types.items())))
+
+
 def require_columns(frame: DataFrame, *names: str) -> None:
     """Fail, naming all that are missing, unless the frame has these columns."""
     missing = [name for name in names if name not in frame.columns]

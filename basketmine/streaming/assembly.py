@@ -35,7 +35,7 @@ class BasketAssemblyStream(StreamJob):
 
     def update(self, batch: DataFrame) -> None:
         store = self.store
-        batch = materialize(batch)
+        batch = self._stored(batch)
         previous_clock, clock = self._advance_clock(batch)
         sent, due, is_header = F.col("sent"), F.col("due"), F.col("line_no").isNull()
         # Most likely a resent header, which must not open a finished receipt again.

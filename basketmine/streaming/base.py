@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from basketmine.functions.itemsets import as_itemset
-from basketmine.sources.scratch import scratch_scope
+from basketmine.sources.scratch import materialize, scratch_scope
 from basketmine.sources.store import TableStore
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 class StreamJob(ABC):
     """A stream that keeps tables in ``folder``, and resumes from there after any stop.
@@ -35,15 +37,31 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's answer for everything that has arrived, once there has been a batch."""
 
-    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Run a batch ``every`` interval, such as ``"1 minute"``, or else until all input is read."""
+    def start(
+        self, *streams: DataFrame, every: str | None = None, state_partitions: int | None = None
+    ) -> StreamingQuery:
+        """Run a batch ``every`` interval, such as ``"1 minute"``, or else until all input is read.
+
+        Spark's state is split into ``state_partitions`` at the first start, and stays so. Each costs
+        a write per batch, so about one per core suits better than the session's shuffle partitions.
+        """
         writer = self.prepare(*streams).writeStream.foreachBatch(self._apply_once)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        return writer.option("checkpointLocation", self._checkpoint).start()
-
-    def catch_up(self, *streams: DataFrame) -> None:
+        settings = self.store.spark.conf
+        usual = settings.get(_SHUFFLE_PARTITIONS)
+        settings.set(_SHUFFLE_PARTITIONS, state_partitions or usual)
+        try:
+            return writer.option("checkpointLocation", self._checkpoint).start()
+        finally:
+            settings.set(_SHUFFLE_PARTITIONS, usual)
+
+    def catch_up(self, *streams: DataFrame, state_partitions: int | None = None) -> None:
         """Take in what has arrived since the last run, then stop."""
-        self.start(*streams).awaitTermination()
+        self.start(*streams, state_partitions=state_partitions).awaitTermination()
+
+    def _stored(self, batch: DataFrame) -> DataFrame:
+        """Store a batch for the job's session, as the stream's own cannot adapt plans to skew."""
+        return materialize(batch, self.store.spark)
 
     def _apply_once(self, batch: DataFrame, batch_id: int) -> None:
         if batch_id <= self.store.properties.get("batch_id", -1):

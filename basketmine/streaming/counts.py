@@ -33,7 +33,8 @@ class CandidateCountStream(CartStreamJob):
         self._candidates = materialize(candidates)
 
     def update(self, batch: DataFrame) -> None:
-        matches = match_candidates(batch.withColumn("order_day", utc.date("ordered_at")), self._candidates)
+        baskets = self._stored(batch.select("basket_id", "items", utc.date("ordered_at").alias("order_day")))
+        matches = match_candidates(baskets, self._candidates)
         self.store.accumulate("counts", self._combine(matches.withColumn("freq", F.lit(1))), self._combine)
 
     def result(self) -> DataFrame:

@@ -1,5 +1,6 @@
 """Which pairs sell together: per window, with fading, in bounded space, and under amendments."""
 
+from collections import Counter
 from datetime import timedelta
 from fractions import Fraction
 
@@ -13,6 +14,7 @@ from basketmine.operators.changes import amend_baskets, latest_amendments, to_am
 from basketmine.operators.counting import filter_support
 from basketmine.operators.pairs import frequent_pairs
 from basketmine.sources.scratch import lookup, materialize
+from basketmine.sources.tables import from_rows
 from basketmine.streaming.base import CartStreamJob, StreamJob
 from basketmine.streaming.pair_weights import PairWeights
 from basketmine.threshold import Threshold
@@ -40,7 +42,7 @@ class SlidingPairStream(CartStreamJob):
     ):
         super().__init__(spark, folder, max_disorder)
         self._threshold = threshold
-        self._n_weeks = n_weeks
+        self._days_back = range(0, 7 * n_weeks, 7)
         self._max_delay = max_delay // _MICROSECOND
         self._memory = (max_disorder + max_delay + timedelta(weeks=n_weeks)) // _MICROSECOND
         self._pairs = PairWeights(self.store, self._forget_old_weeks)
@@ -51,43 +53,49 @@ class SlidingPairStream(CartStreamJob):
 
     def update(self, batch: DataFrame) -> None:
         store = self.store
-        baskets = materialize(_weighing(batch, 1).withColumn("week", utc.week_start("ordered_at")))
-        first_week, last_sent = baskets.agg(F.min("week"), F.max(F.unix_micros("sent_at"))).first()
-        if first_week is None and store.has("pairs"):
+        baskets = self._stored(_weighing(batch, 1).withColumn("week", F.unix_date(utc.week_start("ordered_at"))))
+        weeks = baskets.groupBy("week").agg(F.count("*"), F.max(F.unix_micros("sent_at"))).collect()
+        if not weeks and store.has("pairs"):
             return
         self._pairs.add(baskets, "week")
-        store.accumulate("weeks", self._week_sizes(baskets), self._week_sizes)
 
-        first_touched = F.date_sub(F.lit(first_week).cast("date"), 7 * (self._n_weeks - 1))
-        pairs = self._frequent_from(first_touched)
+        # Weeks and windows are known by their first day, counted from the epoch.
+        sizes, touched = Counter(dict(store.properties.get("window_sizes", []))), set()
+        for week, n_baskets, _ in weeks:
+            starts = [week - days for days in self._days_back]
+            sizes.update(dict.fromkeys(starts, n_baskets))
+            touched.update(starts)
+        pairs = self._frequent_in({start: sizes[start] for start in touched})
         if store.has("pairs"):
-            pairs = pairs.unionByName(store.read("pairs").where(F.col("window_start") < first_touched))
+            pairs = pairs.unionByName(store.read("pairs").where(~F.unix_date("window_start").isin(touched)))
         store.replace("pairs", pairs)
-        if last_sent is not None:
-            store.properties["forget_before"] = last_sent - self._memory
+        store.properties["window_sizes"] = list(sizes.items())
+        if weeks:
+            store.properties["first_needed_day"] = (max(sent for _, _, sent in weeks) - self._memory) // utc.DAY_MICROS
 
     def result(self) -> DataFrame:
         return self.store.read("pairs")
 
-    def _frequent_from(self, first_start: Column) -> DataFrame:
-        def in_windows(weekly: DataFrame) -> DataFrame:
-            starts = F.array([F.date_sub("week", 7 * back) for back in range(self._n_weeks)])
-            windowed = weekly.where(F.col("week") >= first_start).withColumn("window_start", F.explode(starts))
-            return windowed.where(F.col("window_start") >= first_start).drop("week")
-
-        sizes = in_windows(self.store.read("weeks")).groupBy("window_start").agg(F.sum("weight").alias("n_baskets"))
-        sizes = lookup(sizes.withColumn("min_weight", self._threshold.count_column("n_baskets")))
-        found = self._pairs.read(lambda weekly: in_windows(weekly).join(sizes, "window_start"))
-        support = (F.col("weight") / F.col("n_baskets")).alias("support")
-        return found.select("window_start", *_PAIR, F.col("weight").alias("freq"), support)
+    def _frequent_in(self, window_sizes: dict[int, int]) -> DataFrame:
+        members = [
+            (start + days, start, n_baskets, self._threshold.count_for(n_baskets))
+            for start, n_baskets in window_sizes.items()
+            for days in self._days_back
+        ]
+        # A few rows per week of the calendar, however many carts there are.
+        windows = from_rows(self.store.spark, members, week="int", start="int", n_baskets="bigint", min_weight="bigint")
+        is_needed = F.col("week") >= min(window_sizes, default=0)
+        found = self._pairs.read(lambda weekly: weekly.where(is_needed).join(F.broadcast(windows), "week").drop("week"))
+        return found.select(
+            F.date_from_unix_date("start").alias("window_start"),
+            *_PAIR,
+            F.col("weight").alias("freq"),
+            (F.col("weight") / F.col("n_baskets")).alias("support"),
+        )
 
     def _forget_old_weeks(self, weekly: DataFrame) -> DataFrame:
-        before = self.store.properties.get("forget_before")
-        return weekly if before is None else weekly.where(F.col("week") >= utc.date(F.timestamp_micros(F.lit(before))))
-
-    @staticmethod
-    def _week_sizes(weekly: DataFrame) -> DataFrame:
-        return weekly.groupBy("week").agg(F.sum("weight").alias("weight"))
+        first_needed = self.store.properties.get("first_needed_day")
+        return weekly if first_needed is None else weekly.where(F.col("week") >= first_needed)
 
 
 class DecayedPairStream(CartStreamJob):
@@ -106,7 +114,7 @@ class DecayedPairStream(CartStreamJob):
     def update(self, batch: DataFrame) -> None:
         state = self.store.properties
         ordered = F.unix_micros("ordered_at").alias("as_of")
-        baskets = materialize(batch.select("items", ordered, F.lit(1.0).alias("weight")))
+        baskets = self._stored(batch.select("items", ordered, F.lit(1.0).alias("weight")))
         then, latest = state.get("as_of"), baskets.agg(F.max("as_of")).first()[0]
         state["as_of"] = now = max({then, latest} - {None}, default=None)
         carried = 0.0 if then is None else state["weight"] * 0.5 ** ((now - then) / self._half_life)
@@ -140,7 +148,7 @@ class HeavyPairStream(CartStreamJob):
         self._error = as_fraction(error)
 
     def update(self, batch: DataFrame) -> None:
-        baskets = materialize(batch)
+        baskets = self._stored(batch)
         n_before, n_fresh = self.store.properties.get("n_baskets", 0), measure(baskets).n_baskets
         # Half of the batch's allowance goes to not counting its rarest pairs in the first place.
         skipped = int(self._error * Fraction(n_fresh, 2))
@@ -191,7 +199,7 @@ class AmendedPairStream(StreamJob):
 
     def update(self, batch: DataFrame) -> None:
         store = self.store
-        fresh = materialize(latest_amendments(batch))
+        fresh = self._stored(latest_amendments(batch))
         earlier = store.read("amendments") if store.has("amendments") else fresh.limit(0)
         carts, earlier = (rows.join(lookup(fresh), "basket_id", "left_semi") for rows in (store.read("carts"), earlier))
         before = amend_baskets(carts, latest_amendments(earlier))

@@ -9,7 +9,6 @@ from basketmine.operators.baskets import measure
 from basketmine.operators.itemsets import frequent_itemsets
 from basketmine.operators.recommend import best_rule
 from basketmine.operators.rules import derive_rules
-from basketmine.sources.scratch import materialize
 from basketmine.streaming.base import CartStreamJob
 from basketmine.threshold import Threshold
 
@@ -58,7 +57,7 @@ class OfferStream(CartStreamJob):
         return super().prepare(carts.withColumn("skus", F.coalesce("skus", F.array())))
 
     def update(self, batch: DataFrame) -> None:
-        baskets = materialize(batch)
+        baskets = self._stored(batch)
         offers = best_rule(baskets, self.store.read("rules"))
         self.store.append("offers", baskets.select("basket_id").join(offers, "basket_id", "left"))
 
