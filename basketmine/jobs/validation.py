@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketmine.operators.validation import accepted_lines, judge_lines, rejected_lines
+from basketmine.operators.validation import accepted_lines, classify_lines, rejected_lines
 from basketmine.sources.results import open_results
 from basketmine.sources.scratch import materialize
 from basketmine.sources.tables import SCHEMAS, require_schema
@@ -20,10 +20,10 @@ def validate_lines(
     require_schema(receipts, "receipt_id bigint")
     require_schema(products, "sku string")
     store = open_results(lines.sparkSession, output, overwrite)
-    judged = materialize(judge_lines(lines, receipts, products))
+    classified = materialize(classify_lines(lines, receipts, products))
     with store.change():
-        ok = store.replace("ok", accepted_lines(judged))
-        quarantine = store.replace("quarantine", rejected_lines(judged))
+        ok = store.replace("ok", accepted_lines(classified))
+        quarantine = store.replace("quarantine", rejected_lines(classified))
     return (
         quarantine.unionByName(ok.withColumn("verdict", F.lit("ok")))
         .groupBy("verdict")

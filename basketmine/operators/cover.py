@@ -2,7 +2,6 @@
 
 import math
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -110,10 +109,10 @@ def _best_disjoint_sets(counts: DataFrame, n_codes: int) -> DataFrame:
 
 def _take_out(baskets: DataFrame, disjoint_sets: list[list]) -> DataFrame:
     """The baskets without the items of those sets that they hold in full."""
-    listed = from_rows(baskets.sparkSession, [(disjoint_sets,)], sets=f"array<{dict(baskets.dtypes)['items']}>").scalar()
+    listed = from_rows(baskets.sparkSession, [(disjoint_sets,)], sets=f"array<{dict(baskets.dtypes)['items']}>")
     held = F.filter("sets", lambda itemset: F.forall(itemset, lambda item: F.array_contains("items", item)))
     rest = F.array_except("items", F.flatten(held)).alias("items")
-    return materialize(baskets.withColumn("sets", listed).select("basket_id", rest))
+    return materialize(baskets.withColumn("sets", listed.scalar()).select("basket_id", rest))
 
 
 def _n_log_n(count: Column) -> Column:

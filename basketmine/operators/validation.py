@@ -8,7 +8,7 @@ from basketmine.sources.scratch import lookup, task_count
 _COPIES_PER_TASK = 10_000
 
 
-def judge_lines(lines: DataFrame, receipts: DataFrame, products: DataFrame) -> DataFrame:
+def classify_lines(lines: DataFrame, receipts: DataFrame, products: DataFrame) -> DataFrame:
     """Each distinct line with its number of ``copies`` and the first ``verdict`` that applies.
 
     The verdicts are ``null_sku``, ``unknown_sku`` (not in the catalogue, compared exactly),
@@ -31,12 +31,12 @@ def judge_lines(lines: DataFrame, receipts: DataFrame, products: DataFrame) -> D
     )
 
 
-def accepted_lines(judged: DataFrame) -> DataFrame:
+def accepted_lines(classified: DataFrame) -> DataFrame:
     """One copy of each sound line."""
-    return judged.where(F.col("verdict") == "ok").drop("copies", "verdict")
+    return classified.where(F.col("verdict") == "ok").drop("copies", "verdict")
 
 
-def rejected_lines(judged: DataFrame) -> DataFrame:
+def rejected_lines(classified: DataFrame) -> DataFrame:
     """Every other input row with its verdict, which is ``repeat`` for each copy beyond the first.
 
     A line with very many copies is restored in portions, by many tasks.
@@ -44,10 +44,10 @@ def rejected_lines(judged: DataFrame) -> DataFrame:
     n_repeats = F.col("copies") - 1
     in_portion = F.least(F.lit(_COPIES_PER_TASK), n_repeats - F.col("done"))
     repeats = (
-        judged.where(n_repeats > 0)
+        classified.where(n_repeats > 0)
         .withColumn("done", F.explode(F.sequence(F.lit(0), n_repeats - 1, F.lit(_COPIES_PER_TASK))))
-        .repartition(task_count(judged.sparkSession))
+        .repartition(task_count(classified.sparkSession))
         .withColumn("verdict", F.explode(F.array_repeat(F.lit("repeat"), in_portion.cast("int"))))
         .drop("done")
     )
-    return judged.where(F.col("verdict") != "ok").unionByName(repeats).drop("copies")
+    return classified.where(F.col("verdict") != "ok").unionByName(repeats).drop("copies")

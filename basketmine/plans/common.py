@@ -14,7 +14,7 @@ from basketmine.sources.tables import read_table, table_path
 ITEMSET_COLUMNS = ["itemset", "n_items", "freq", "support"]
 PAIR_SKUS = {"item_a": "sku_a", "item_b": "sku_b"}
 
-# Models and rules learn from the time before this day, and are judged on the time after.
+# Models and rules learn from the time before this day, and are scored on the time after.
 TRAINING_END = "2024-05-01"
 
 

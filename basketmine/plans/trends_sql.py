@@ -57,11 +57,11 @@ FROM counted WHERE trend IS NOT NULL"""
 
 MONTHLY_RULE_HISTORY = f"""
 WITH {header_baskets(f"date_trunc('month', {_UTC_TIME})::DATE")}, {PAIRS},
-judged AS (SELECT grp, a, b, freq, freq >= greatest(0.01 * n, 0.5 * freq_a) AS holds FROM pair)
+monthly AS (SELECT grp, a, b, freq, freq >= greatest(0.01 * n, 0.5 * freq_a) AS holds FROM pair)
 SELECT a AS antecedent, b AS consequent, grp AS month_start, coalesce(j.freq, 0) AS freq,
     coalesce(j.freq, 0) / matches AS confidence, coalesce(holds, false) AS holds
-FROM (SELECT DISTINCT a, b, unnest((SELECT list(grp) FROM size)) AS grp FROM judged WHERE holds)
-LEFT JOIN judged j USING (grp, a, b)
+FROM (SELECT DISTINCT a, b, unnest((SELECT list(grp) FROM size)) AS grp FROM monthly WHERE holds)
+LEFT JOIN monthly j USING (grp, a, b)
 LEFT JOIN (SELECT grp, item AS a, freq AS matches FROM single) USING (grp, a)"""
 
 SEQUENTIAL_PATTERNS = """

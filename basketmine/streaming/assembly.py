@@ -51,12 +51,12 @@ class BasketAssemblyStream(StreamJob):
             .when(due < clock, "finished")
             .otherwise("open")
         )
-        judged = rows.distinct().join(self._deadlines(rows), "receipt_id", "left")
-        judged = materialize(judged.select(*batch.columns, fate.alias("reason")))
+        classified = rows.distinct().join(self._deadlines(rows), "receipt_id", "left")
+        classified = materialize(classified.select(*batch.columns, fate.alias("reason")))
         reason = F.col("reason")
-        store.append("baskets", self._assemble(judged.where(reason == "finished")))
-        store.append("set_aside", judged.where(reason.isin("late", "no_header")).unionByName(behind))
-        store.replace("open", judged.where(reason == "open").drop("reason"))
+        store.append("baskets", self._assemble(classified.where(reason == "finished")))
+        store.append("set_aside", classified.where(reason.isin("late", "no_header")).unionByName(behind))
+        store.replace("open", classified.where(reason == "open").drop("reason"))
 
     def result(self) -> DataFrame:
         return self._baskets().drop("deadline").withColumnRenamed("receipt_id", "basket_id")

@@ -1,4 +1,4 @@
-"""Learned models, judged on data that they have not seen."""
+"""Learned models, scored on data that they have not seen."""
 
 import random
 from collections import Counter, defaultdict

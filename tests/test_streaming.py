@@ -125,7 +125,7 @@ def test_windows_slide_by_the_week_and_drop_only_late_carts(spark, land, folder)
         pairs = brute_pairs(baskets, max(2, len(baskets) / 5))
         expected |= {(start.date(), *pair, freq): freq / len(baskets) for pair, freq in pairs.items()}
     assert keyed(job.result()) == expected
-    assert min(rows(job.store.read("pair_weights"), "week")) > (MONDAY.date(),)
+    assert min(rows(job.store.read("pair_weights").selectExpr("date_from_unix_date(week)"))) > (MONDAY.date(),)
 
 
 def test_fading_does_not_depend_on_the_order_of_arrival(spark, land, folder, any_limits):
