@@ -1,6 +1,7 @@
 """The command line. It exits with 0 on success, 1 if the job fails and 2 on a usage error."""
 
 import argparse
+import logging
 import sys
 from collections.abc import Sequence
 
@@ -15,6 +16,7 @@ from basketmine.session import get_session
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command, print the folders that hold its results, and return the exit status."""
     parser = argparse.ArgumentParser(prog="basketmine", description="Market-basket analysis and token counting.")
+    parser.add_argument("--verbose", action="store_true", help="report progress and the methods chosen")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     for group in (batch.command, streams.command):
         group.add_to(commands)
@@ -23,6 +25,9 @@ def main(argv: Sequence[str] | None = None) -> int:
         check_values(args)
     except ValueError as error:
         parser.error(str(error))
+    if args.verbose:
+        logging.basicConfig(format="%(asctime)s %(message)s")
+        logging.getLogger("basketmine").setLevel(logging.INFO)
     try:
         folders = args.run(get_session(), args)
     except (OSError, ValueError, RuntimeError, PySparkException, Py4JJavaError) as error:

@@ -29,7 +29,7 @@ command = Commands()
 
 _single_file = option("--single-file", action="store_true", help="write one file instead of many")
 _overwrite = option("--overwrite", action="store_true", help="replace the results of an earlier run")
-_chunks = option("--chunks", type=int, help="number of chunks; by default it follows the data")
+_chunks = option("--chunks", type=int, help="least number of chunks; by default it follows the data")
 _format = option("--format", choices=FORMATS, help="by default that of the input")
 _delivery = option("--delivery", required=True, help="a name for this input; each is merged only once")
 

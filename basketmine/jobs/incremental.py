@@ -7,6 +7,7 @@ only to count sets that were not tracked before. Should many tiny deliveries pus
 the threshold, one full first pass brings it down again.
 """
 
+import logging
 import math
 from fractions import Fraction
 
@@ -21,6 +22,8 @@ from basketmine.sources.scratch import materialize
 from basketmine.sources.store import TableStore
 from basketmine.threshold import Threshold
 
+log = logging.getLogger(__name__)
+
 # Sets are tracked from this part of the threshold; the rest is room for the ceiling to rise in.
 _TRACKED_FROM = Fraction(9, 10)
 
@@ -99,5 +102,6 @@ class ItemsetTable:
         ceiling = self._store.properties.get("ceiling", 0) + min(fresh_count - 1, n_fresh)
         if ceiling < min_count:
             return find_candidates(fresh, Threshold(min_count=fresh_count)), ceiling
+        log.info("Untracked sets could reach a count of %d; mining all baskets again", min_count)
         tracked_count = math.ceil(_TRACKED_FROM * min_count)
         return find_candidates(self._store.read("baskets"), Threshold(min_count=tracked_count)), tracked_count - 1

@@ -4,6 +4,7 @@ Each job writes the tables ``candidates``, ``itemsets`` or ``rules`` to its outp
 ``read_results`` finds them.
 """
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,8 @@ from basketmine.sources.tables import require_columns
 from basketmine.sources.text import read_baskets
 from basketmine.threshold import Threshold
 
+log = logging.getLogger(__name__)
+
 RULE_COLUMNS = ["antecedent", "consequent", "freq", "support", "confidence", "lift"]
 
 
@@ -133,6 +136,7 @@ def run_both_passes(
     written = []
     for name, compute in passes.items():
         if store.has(name) and store.properties.get("fingerprint") == fingerprint:
+            log.info("Reusing the %s in %s", name, output)
             continue
         result = compute()
         with store.change():

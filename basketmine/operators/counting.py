@@ -1,5 +1,6 @@
 """Exact counts of given candidates, in one pass over the baskets."""
 
+import logging
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -12,6 +13,8 @@ from basketmine.operators.containment import match_candidates
 from basketmine.sources.scratch import fits_broadcast, materialize
 from basketmine.threshold import Threshold
 
+log = logging.getLogger(__name__)
+
 MAX_BROADCAST_CANDIDATES = 200_000
 _MAX_OPEN_COUNTS = 4_000_000
 
@@ -53,7 +56,9 @@ def _partial_counts(baskets: DataFrame, candidates: DataFrame, by: list[str]) ->
     if fits_broadcast(candidates):
         listed = candidates.select("itemset").limit(MAX_BROADCAST_CANDIDATES + 1).toArrow()
         if listed.num_rows <= MAX_BROADCAST_CANDIDATES:
+            log.info("Counting %d candidates with bitmaps", listed.num_rows)
             return _count_in_tasks(baskets, listed["itemset"].combine_chunks(), by)
+    log.info("Counting candidates by a join, as they are too many to broadcast")
     # Equal baskets are matched once, since many copies of one would repeat all of its matches.
     distinct = baskets.groupBy(*by, "items").agg(F.count("*").alias("freq"))
     distinct = distinct.withColumn("basket_id", F.monotonically_increasing_id())

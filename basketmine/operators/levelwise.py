@@ -3,6 +3,7 @@
 It is slower than two-pass mining, but nothing has to fit in a task, whatever the threshold.
 """
 
+import logging
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -15,6 +16,8 @@ from basketmine.operators.pairs import frequent_pairs, item_pairs
 from basketmine.sources.scratch import lookup, materialize
 from basketmine.threshold import Threshold
 
+log = logging.getLogger(__name__)
+
 
 def levelwise_itemsets(baskets: DataFrame, threshold: Threshold, max_len: int | None = None) -> DataFrame:
     """Frequent itemsets, each size counted from the candidates that the size below allows."""
@@ -22,6 +25,7 @@ def levelwise_itemsets(baskets: DataFrame, threshold: Threshold, max_len: int |
     n_baskets = measure(baskets).n_baskets
     levels = []
     while len(levels) != max_len and not (levels and levels[-1].isEmpty()):
+        log.info("Counting sets of %d items in %d baskets", len(levels) + 1, n_baskets)
         if not levels:
             counts = item_counts(baskets).withColumn("itemset", F.array("item"))
         elif len(levels) == 1:

@@ -83,6 +83,29 @@ def transition_rules(steps: DataFrame, threshold: Threshold) -> DataFrame:
     return forward.withColumns(unmarked)
 
 
+def repeat_gaps(purchases: DataFrame, owner_col: str, time_col: str, item_col: str) -> DataFrame:
+    """``(item, n_owners, n_repeaters, n_gaps, median_days)``: how soon each item is bought again.
+
+    A gap lies between two consecutive UTC days on which one owner buys the item. Purchases are
+    merged by the day first, and the median is taken from a count per length of gap.
+    """
+    day = utc.period_number(_micros(purchases, time_col), utc.DAY_MICROS)
+    days = purchases.select(owner_col, item_col, day).toDF("owner", "item", "day").dropna().distinct()
+    in_time, turn = Window.partitionBy("owner", "item").orderBy("day"), F.col("turn")
+    return (
+        days.withColumns({"gap": F.col("day") - F.lag("day").over(in_time), "turn": F.row_number().over(in_time)})
+        .groupBy("item", "gap")
+        .agg(F.count_if(turn == 1).alias("firsts"), F.count_if(turn == 2).alias("seconds"), F.count("gap").alias("n"))
+        .groupBy("item")
+        .agg(
+            F.sum("firsts").alias("n_owners"),
+            F.sum("seconds").alias("n_repeaters"),
+            F.sum("n").alias("n_gaps"),
+            F.percentile("gap", 0.5, F.col("n")).alias("median_days"),
+        )
+    )
+
+
 def frequent_sequences(purchases: DataFrame, owner_col: str, time_col: str, item_col: str, min_count: int) -> DataFrame:
     """``(sequence, freq)``: two or three items that ``min_count`` owners buy one after another.
 

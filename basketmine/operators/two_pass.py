@@ -4,6 +4,7 @@ The first pass mines chunks of the baskets on their own, each at its share of th
 frequent set is frequent in some chunk, so the second pass need only count what the first found.
 """
 
+import logging
 from collections.abc import Sequence
 
 import pyarrow as pa
@@ -19,6 +20,8 @@ from basketmine.operators.counting import count_by, count_candidates, filter_sup
 from basketmine.sources.scratch import lookup, materialize, task_count
 from basketmine.threshold import Threshold
 
+log = logging.getLogger(__name__)
+
 # The baskets plus items that one task mines at a time; a few hundred megabytes at the peak.
 CHUNK_VOLUME = 2_000_000
 
@@ -39,17 +42,19 @@ def find_candidates(
 ) -> DataFrame:
     """First pass: candidates that include every frequent set.
 
-    Unless given, the number of chunks is what memory needs, raised towards the number of cores
-    as far as the threshold allows.
+    There are always as many chunks as memory needs. Unless ``n_chunks`` is given, that number is
+    raised towards the number of cores, as far as the threshold allows.
     """
+    if n_chunks is not None and n_chunks < 1:
+        raise ValueError(f"n_chunks must be at least 1, got {n_chunks}")
     baskets = materialize(baskets)
-    n_baskets = measure(baskets).n_baskets
+    n_baskets, fewest = measure(baskets).n_baskets, _fewest_chunks(baskets)
     min_count = threshold.count_for(n_baskets)
-    if n_chunks is None:
-        cores = baskets.sparkSession.sparkContext.defaultParallelism
-        n_chunks = max(_fewest_chunks(baskets), min(cores, min_count // MIN_LOCAL_COUNT))
-    elif n_chunks < 1:
-        raise ValueError(f"n_chunks must be at least 1, got {n_chunks}")
+    if fewest > 1 and min_count <= fewest:
+        raise ValueError(f"a count of {min_count} cannot be shared between {fewest} chunks; mine level by level")
+    cores = baskets.sparkSession.sparkContext.defaultParallelism
+    n_chunks = max(fewest, n_chunks or min(cores, min_count // MIN_LOCAL_COUNT))
+    log.info("First pass: %d baskets in %d chunks, for a count of %d", n_baskets, n_chunks, min_count)
     facts = dict(zip(_GROUP_FACTS, map(F.lit, (n_baskets, min_count, n_chunks))))
     return distinct_candidates(_mine_chunks(baskets.withColumns(facts), [], max_len))
 

@@ -1,4 +1,4 @@
-"""Itemsets that are worth much, however seldom they occur."""
+"""What itemsets are worth, by themselves and through the baskets that they bring."""
 
 from functools import reduce
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketmine.functions.exact import Ratio
+from basketmine.operators.containment import match_candidates
 from basketmine.sources.scratch import lookup, materialize
 from basketmine.threshold import Threshold
 
@@ -67,3 +68,17 @@ def high_value_itemsets(
         prefixes = prefixes.join(lookup(promising), members, "left_semi")
     found = reduce(DataFrame.unionByName, levels).where(F.col("value") >= needed)
     return found.withColumn("share", F.col("value") / total)
+
+
+def basket_values(baskets: DataFrame, candidates: DataFrame, value_col: str) -> DataFrame:
+    """``(itemset, freq, mean_value, value_index)``: what the baskets holding each set are worth.
+
+    The index is their mean value over that of all baskets.
+    """
+    baskets = materialize(baskets)
+    return (
+        match_candidates(baskets, candidates)
+        .groupBy("itemset")
+        .agg(F.count("*").alias("freq"), F.avg(value_col).alias("mean_value"))
+        .withColumn("value_index", F.try_divide("mean_value", baskets.agg(F.avg(value_col)).scalar()))
+    )

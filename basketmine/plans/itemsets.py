@@ -9,7 +9,7 @@ from basketmine.operators.baskets import to_baskets
 from basketmine.operators.borders import border_itemsets, closed_itemsets
 from basketmine.operators.cover import code_table, greedy_cover
 from basketmine.operators.taxonomy import category_lineage, generalized_itemsets
-from basketmine.operators.utility import high_value_itemsets
+from basketmine.operators.utility import basket_values, high_value_itemsets
 from basketmine.plans.common import (
     ITEMSET_COLUMNS,
     cart_baskets,
@@ -82,6 +82,18 @@ def high_revenue_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     return flat(found.toDF(*columns), *columns)
 
 
+def itemset_basket_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mean total of the receipts that hold each set at 0.5%, to find the bundles that bring big trips."""
+    lines = read_table(spark, data_dir, "receipt_lines").select("receipt_id", "line_no", "sku", "amount_cents")
+    baskets = materialize(
+        lines.distinct()
+        .groupBy(F.col("receipt_id").alias("basket_id"))
+        .agg(F.sort_array(F.collect_set("sku")).alias("items"), F.zeroifnull(F.sum("amount_cents")).alias("total"))
+    )
+    found = basket_values(baskets, mining.frequent_itemsets(baskets, Threshold(0.005)), "total")
+    return flat(found.withColumnRenamed("mean_value", "mean_cents"), "itemset", "freq", "mean_cents", "value_index")
+
+
 def rare_tight_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sets on five receipts or more that account for half the sales of each of their products."""
     found = tight_itemsets(receipt_baskets(spark, data_dir), min_count=5, min_all_confidence=0.5)

@@ -76,6 +76,16 @@ SELECT array_to_string(b.itemset, ',') AS itemset, count(*) AS freq, sum(earned)
     sum(earned) / (SELECT total FROM whole) AS revenue_share
 FROM bundle b GROUP BY b.itemset HAVING 200 * sum(earned) >= (SELECT total FROM whole)"""
 
+ITEMSET_BASKET_VALUE = f"""
+WITH RECURSIVE {RECEIPT_BASKETS}, {frequent("0.005 * n")},
+candidate AS (SELECT itemset FROM frequent), {MATCHED},
+bill AS (
+    SELECT receipt_id AS id, coalesce(sum(amount_cents), 0) AS total
+    FROM (SELECT DISTINCT * FROM receipt_lines) GROUP BY receipt_id)
+SELECT array_to_string(m.itemset, ',') AS itemset, count(*) AS freq, avg(total) AS mean_cents,
+    avg(total) / nullif((SELECT avg(total) FROM bill), 0) AS value_index
+FROM matched m JOIN bill USING (id) GROUP BY m.itemset"""
+
 TIGHT_ITEMSETS = f"""
 WITH RECURSIVE {RECEIPT_BASKETS}, {SINGLES},
 tight(itemset, ids, commonest) AS (

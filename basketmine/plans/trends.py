@@ -79,6 +79,12 @@ def next_visit_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return flat(rules, "antecedent", "consequent", "freq", "confidence", "lift")
 
 
+def repurchase_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each product's shoppers come back for it, and after how many days, to time reminders."""
+    gaps = sequences.repeat_gaps(shopper_purchases(spark, data_dir), "shopper_id", "bought_at", "sku")
+    return gaps.withColumnsRenamed({"item": "sku", "n_owners": "n_shoppers"})
+
+
 def event_session_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The kinds of event that share 0.1% of the sessions, which end after 30 quiet minutes."""
     events = read_table(spark, data_dir, "events")

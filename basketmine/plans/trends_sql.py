@@ -101,6 +101,17 @@ JOIN (
 ) USING (consequent)
 WHERE freq >= greatest(3, 0.001 * n) AND freq * n >= 2 * a * b"""
 
+REPURCHASE_INTERVALS = f"""
+SELECT sku, count(DISTINCT shopper_id) AS n_shoppers,
+    count(DISTINCT shopper_id) FILTER (gap IS NOT NULL) AS n_repeaters,
+    count(gap) AS n_gaps, median(gap) AS median_days
+FROM (
+    SELECT sku, shopper_id, bought_on - lag(bought_on) OVER (PARTITION BY sku, shopper_id ORDER BY bought_on) AS gap
+    FROM (
+        SELECT DISTINCT sku, shopper_id, {_UTC_TIME}::DATE AS bought_on
+        FROM receipts JOIN receipt_lines USING (receipt_id) WHERE sku IS NOT NULL AND shopper_id IS NOT NULL))
+GROUP BY sku"""
+
 EVENT_SESSION_ITEMSETS = f"""
 WITH RECURSIVE
 paused AS (

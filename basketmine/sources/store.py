@@ -7,6 +7,7 @@ it, and no write ever has to clear a path first. A folder takes one writer at a
 
 import copy
 import json
+import logging
 import re
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -17,6 +18,8 @@ from pyspark.sql.types import StructType
 from basketmine.sources import files
 from basketmine.sources.scratch import read_stored
 
+log = logging.getLogger(__name__)
+
 MAX_INCREMENTS = 16
 _MANIFEST = "_version.json"
 _VERSION = re.compile(r"v\d{8}")
@@ -90,6 +93,7 @@ class TableStore:
             raise
         finally:
             self._draft = None
+        log.info("Saved %s/%s", self.path, version)
         # The version just replaced stays for the readers who opened it.
         for stale in set(self._made) - _versions_in(tables) - _versions_in(self._tables) - {version}:
             self._made.pop(stale).remove()

@@ -25,7 +25,8 @@ def spark(tmp_path_factory):
         # Far from UTC, so that a result which depends on the session's zone shows it.
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }
-    session = SparkSession.builder.master("local[4]").config(map=settings).getOrCreate()
+    # Four cores, and a second attempt for a task that fails.
+    session = SparkSession.builder.master("local[4,2]").config(map=settings).getOrCreate()
     session.sparkContext.setLogLevel("OFF")
     if session.sparkContext.getCheckpointDir() is None:
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))

@@ -5,6 +5,7 @@ from collections import Counter
 from itertools import combinations
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from basketmine import (
@@ -17,6 +18,7 @@ from basketmine import (
     local_itemsets,
     to_baskets,
 )
+from basketmine.functions import bitmaps
 from basketmine.operators.anchored import target_rules, tight_itemsets
 from basketmine.operators.borders import border_itemsets, closed_itemsets
 from basketmine.operators.itemsets import METHODS, sample_baskets, top_itemsets
@@ -87,6 +89,26 @@ def test_the_number_of_chunks_does_not_matter(spark, n_chunks):
     assert keyed(found, "itemset", "freq") == brute_frequent(EIGHT_BASKETS, 3)
 
 
+def test_tasks_that_fail_once_change_nothing(spark, monkeypatch):
+    flatten = bitmaps.flatten
+
+    def fail_at_first(lists):
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("a lost executor, made up for the test")
+        return flatten(lists)
+
+    # Both passes go through this function, and the module travels to the tasks as patched.
+    monkeypatch.setattr(bitmaps, "flatten", fail_at_first)
+    found = frequent_itemsets(basket_frame(spark, EIGHT_BASKETS), Threshold(min_count=3), n_chunks=2)
+    assert keyed(found, "itemset", "freq") == brute_frequent(EIGHT_BASKETS, 3)
+
+
+def test_two_passes_are_refused_where_every_subset_would_be_a_candidate(spark, monkeypatch):
+    monkeypatch.setattr("basketmine.operators.two_pass.CHUNK_VOLUME", 5)
+    with pytest.raises(ValueError, match="level by level"):
+        frequent_itemsets(basket_frame(spark, EIGHT_BASKETS), Threshold(min_count=3), method="son")
+
+
 @pytest.mark.parametrize("settings", [{"method": "guess"}, {"max_len": 0}, {"n_chunks": 0}])
 def test_bad_settings_are_rejected(spark, settings):
     with pytest.raises(ValueError):

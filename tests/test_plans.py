@@ -58,6 +58,7 @@ EXACT = [
     (itemsets.closed_and_maximal_itemsets, itemsets_sql.CLOSED_ITEMSETS),
     (itemsets.top_k_itemsets, itemsets_sql.TOP_ITEMSETS),
     (itemsets.high_revenue_itemsets, itemsets_sql.HIGH_REVENUE_ITEMSETS),
+    (itemsets.itemset_basket_value, itemsets_sql.ITEMSET_BASKET_VALUE),
     (itemsets.rare_tight_itemsets, itemsets_sql.TIGHT_ITEMSETS),
     (itemsets.cross_level_itemsets, itemsets_sql.CROSS_LEVEL_ITEMSETS),
     (itemsets.shopper_itemsets, itemsets_sql.SHOPPER_ITEMSETS),
@@ -90,6 +91,7 @@ EXACT = [
     (trends.monthly_rule_history, trends_sql.MONTHLY_RULE_HISTORY),
     (trends.sequential_patterns, trends_sql.SEQUENTIAL_PATTERNS),
     (trends.next_visit_rules, trends_sql.NEXT_VISIT_RULES),
+    (trends.repurchase_intervals, trends_sql.REPURCHASE_INTERVALS),
     (trends.event_session_itemsets, trends_sql.EVENT_SESSION_ITEMSETS),
     (upkeep.word_count_merge, upkeep_sql.WORD_COUNT_WITH_MONTHS),
     (upkeep.incremental_frequent_itemsets, upkeep_sql.ITEMSET_CHANGES),
