@@ -9,8 +9,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from basketmine.functions import bitmaps
 from basketmine.functions.exact import Ratio, as_fraction, at_least
-from basketmine.operators.baskets import longest_ids, to_baskets
+from basketmine.operators.baskets import longest_ids, split_by_length, to_baskets
 from basketmine.operators.containment import match_candidates
 from basketmine.operators.counting import count_by
 from basketmine.operators.pairs import as_pairs, frequent_pairs, item_pairs
@@ -85,24 +86,31 @@ def pair_sketch(baskets: DataFrame) -> DataFrame:
     """``(block, counters)``: a count-min sketch of all pairs (Cormode and Muthukrishnan, 2005).
 
     It has 1.6 million counters at most. An estimate from it is never too low, and for over 99% of
-    pairs too high by at most 0.00001 of all pair occurrences.
+    pairs too high by at most 0.00001 of all pair occurrences. A pair's hash is the exclusive or of
+    its items' hashes, so each task fills its own counters straight from the baskets.
     """
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counters = np.zeros((_SKETCH_ROWS, 1 << _SKETCH_BITS), np.int64)
         for batch in batches:
-            hashes = batch[0].to_numpy()
-            for row in range(_SKETCH_ROWS):
-                np.add.at(counters[row], (hashes >> row * _SKETCH_BITS) % (1 << _SKETCH_BITS), 1)
+            basket_numbers, item_hashes = bitmaps.flatten(batch[0])
+            item_hashes = item_hashes.to_numpy()
+            for left, right in bitmaps.pairs_in_runs(basket_numbers):
+                hashes = item_hashes[left] ^ item_hashes[right]
+                for row in range(_SKETCH_ROWS):
+                    np.add.at(counters[row], (hashes >> row * _SKETCH_BITS) & (counters.shape[1] - 1), 1)
         blocks = counters.reshape(-1, _COUNTERS_PER_BLOCK)
         used = np.flatnonzero(blocks.any(axis=1))
         offsets = np.arange(len(used) + 1) * _COUNTERS_PER_BLOCK
         yield pa.record_batch({"block": used, "counters": pa.ListArray.from_arrays(offsets, blocks[used].ravel())})
 
+    usual, long = split_by_length(materialize(baskets))
+    lists = usual.select("items")
+    if long is not None:
+        lists = lists.union(item_pairs(long).select(F.array("item_a", "item_b")))
     sums = [F.sum(F.get("counters", place)) for place in range(_COUNTERS_PER_BLOCK)]
     return (
-        item_pairs(materialize(baskets))
-        .select(F.xxhash64("item_a", "item_b"))
+        lists.select(F.transform("items", lambda item: F.xxhash64(item)).alias("hashes"))
         .mapInArrow(tally, "block bigint, counters array<bigint>")
         .groupBy("block")
         .agg(F.array(sums).alias("counters"))
@@ -111,7 +119,7 @@ def pair_sketch(baskets: DataFrame) -> DataFrame:
 
 def estimate_pairs(sketch: DataFrame, pairs: DataFrame) -> DataFrame:
     """``(item_a, item_b, est_freq)`` from a ``pair_sketch``, for pairs with ``item_a < item_b``."""
-    hashed, width = F.xxhash64("item_a", "item_b"), 1 << _SKETCH_BITS
+    hashed, width = F.xxhash64("item_a").bitwiseXOR(F.xxhash64("item_b")), 1 << _SKETCH_BITS
     cells = [row * width + F.pmod(F.shiftright(hashed, row * _SKETCH_BITS), width) for row in range(_SKETCH_ROWS)]
     counter = F.get("counters", (F.col("cell") % _COUNTERS_PER_BLOCK).cast("int"))
     return (

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from basketmine.operators import sketches
 from basketmine.plans import itemsets, pairs, passes, text
 from basketmine.plans.common_sql import MATCHED, PAIRS, RECEIPT_BASKETS, TOKENS, WATCHED, frequent
-from tests.helpers import basket_frame, brute_pairs, keyed, random_baskets, rows, run_sql, subset_counts
+from tests.helpers import basket_frame, brute_pairs, frame, keyed, random_baskets, rows, run_sql, subset_counts
 
 
 def test_heavy_tokens_keep_their_bounds_with_far_more_tokens_than_counters(spark):
@@ -61,6 +61,13 @@ def test_pair_estimates_are_never_low_and_seldom_high(spark, medium_tables):
     assert sum(over <= allowed for over in excess) >= 0.99 * len(excess)
 
 
+def test_the_pair_sketch_is_exact_for_few_pairs_from_baskets_of_any_length(spark, any_limits):
+    baskets = random_baskets(62)
+    expected = brute_pairs(baskets) | {("bag", "never"): 0}
+    asked = frame(spark, expected, "item_a string, item_b string")
+    assert keyed(sketches.estimate_pairs(sketches.pair_sketch(basket_frame(spark, baskets)), asked)) == expected
+
+
 def test_reach_is_exact_in_baskets_and_close_in_shoppers(spark, medium_tables):
     sql = f"""
         WITH {RECEIPT_BASKETS}, {WATCHED}, {MATCHED}
