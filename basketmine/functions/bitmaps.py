@@ -103,9 +103,12 @@ class SetCounter:
 
 
 def apriori(
-    baskets: pa.Array | pa.ChunkedArray, min_count: int, max_len: int | None
+    baskets: pa.Array | pa.ChunkedArray, min_count: int, max_len: int | None, max_sets: float = np.inf
 ) -> tuple[pa.ListArray, np.ndarray]:
-    """The itemsets that ``min_count`` of one chunk's baskets hold, and their counts."""
+    """The itemsets that ``min_count`` of one chunk's baskets hold, and their counts.
+
+    Raises ``OverflowError`` rather than hold more than ``max_sets`` sets of one size.
+    """
     rows, values = flatten(baskets)
     tally = pc.value_counts(values)
     tally = tally.filter(pc.greater_equal(tally.field("counts"), min_count)).sort(by="values")
@@ -116,12 +119,12 @@ def apriori(
     # A set's key is its prefix's row in the level below times ``width``, plus its last item.
     # ``subsets[i, j]`` is the row there of set ``i`` without its ``j``-th item.
     if width > 1 and max_len != 1:
-        keys, counts = _count_pairs(rows, codes, width, min_count)
+        keys, counts = _gather(_count_pairs(rows, codes, width, min_count), max_sets)
         sets = np.column_stack(np.divmod(keys, width))
         subsets = sets[:, ::-1]
         levels.append((sets, counts))
         while len(sets) and len(levels) != max_len:
-            sets, subsets = _extend(sets, subsets, width)
+            sets, subsets = _gather(_extend(sets, subsets, width), max_sets)
             counts = count_sets(rows, codes, sets, width)
             frequent = counts >= min_count
             sets, subsets = sets[frequent], subsets[frequent]
@@ -135,21 +138,27 @@ def apriori(
 
 def _count_pairs(rows, codes, width, min_count):
     """Count the pairs that occur, which in sparse baskets are far fewer than those that could."""
-    found = []
     for left, right in pairs_in_runs(rows, owners=codes):
         keys, counts = np.unique(codes[left] * width + codes[right], return_counts=True)
-        found.append((keys[counts >= min_count], counts[counts >= min_count]))
-    return map(np.concatenate, zip(*found))
+        yield keys[counts >= min_count], counts[counts >= min_count]
 
 
 def _extend(sets, subsets, width):
     """Join sets that differ in their last item, keeping those whose subsets are all frequent."""
     keys = subsets[:, -1] * width + sets[:, -1]
-    found = []
     for left, right in pairs_in_runs(subsets[:, -1]):
         wanted = subsets[left] * width + sets[right, -1:]
         at = np.searchsorted(keys, wanted).clip(max=len(keys) - 1)
         keep = (keys[at] == wanted).all(axis=1)
         longer = np.column_stack([sets[left[keep]], sets[right[keep], -1]])
-        found.append((longer, np.column_stack([at[keep], left[keep]])))
+        yield longer, np.column_stack([at[keep], left[keep]])
+
+
+def _gather(slices, max_rows):
+    found, n_rows = [], 0
+    for arrays in slices:
+        found.append(arrays)
+        n_rows += len(arrays[0])
+        if n_rows > max_rows:
+            raise OverflowError(f"more than {max_rows} sets of one size")
     return map(np.concatenate, zip(*found))

@@ -9,6 +9,7 @@ the threshold, one full first pass brings it down again.
 
 import logging
 import math
+from contextlib import suppress
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from basketmine.functions.exact import Ratio, as_fraction
 from basketmine.operators.baskets import measure
 from basketmine.operators.counting import count_by, filter_support
-from basketmine.operators.two_pass import MIN_LOCAL_COUNT, find_candidates
+from basketmine.operators.two_pass import MIN_LOCAL_COUNT, TooManyCandidates, find_candidates
 from basketmine.sources.scratch import materialize
 from basketmine.sources.store import TableStore
 from basketmine.threshold import Threshold
@@ -101,7 +102,8 @@ class ItemsetTable:
         fresh_count = max(MIN_LOCAL_COUNT, math.ceil(_TRACKED_FROM * self._threshold.count_for(n_fresh)))
         ceiling = self._store.properties.get("ceiling", 0) + min(fresh_count - 1, n_fresh)
         if ceiling < min_count:
-            return find_candidates(fresh, Threshold(min_count=fresh_count)), ceiling
-        log.info("Untracked sets could reach a count of %d; mining all baskets again", min_count)
+            with suppress(TooManyCandidates):
+                return find_candidates(fresh, Threshold(min_count=fresh_count)), ceiling
+        log.info("The new baskets alone do not settle what reaches %d; mining all baskets again", min_count)
         tracked_count = math.ceil(_TRACKED_FROM * min_count)
         return find_candidates(self._store.read("baskets"), Threshold(min_count=tracked_count)), tracked_count - 1

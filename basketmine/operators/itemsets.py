@@ -9,7 +9,7 @@ from basketmine.operators.baskets import item_counts, measure
 from basketmine.operators.counting import filter_support
 from basketmine.operators.levelwise import levelwise_itemsets
 from basketmine.operators.ranking import number_rows
-from basketmine.operators.two_pass import evaluate_candidates, find_candidates, suits_two_pass
+from basketmine.operators.two_pass import TooManyCandidates, evaluate_candidates, find_candidates, suits_two_pass
 from basketmine.sources.scratch import materialize
 from basketmine.threshold import Threshold
 
@@ -27,20 +27,23 @@ def frequent_itemsets(
 
     All methods give the same rows. ``son`` takes two passes, over ``n_chunks`` chunks if given;
     ``levelwise`` takes one per set size; ``fpgrowth`` is MLlib's, whose trees must fit in memory.
-    ``auto`` takes two passes unless the threshold is too low to share out between the chunks.
+    ``auto`` takes two passes, unless the threshold is too low to share out between the chunks or
+    a chunk proposes more sets than its task can hold.
     """
     if method not in METHODS:
         raise ValueError(f"method must be one of {METHODS}, got {method!r}")
     if max_len is not None and max_len < 1:
         raise ValueError(f"max_len must be at least 1, got {max_len}")
     baskets = materialize(baskets)
-    if method == "auto":
-        method = "son" if n_chunks is not None or suits_two_pass(baskets, threshold) else "levelwise"
-    if method == "levelwise":
-        return levelwise_itemsets(baskets, threshold, max_len)
     if method == "fpgrowth":
         return _fp_growth(baskets, threshold, max_len)
-    return evaluate_candidates(baskets, find_candidates(baskets, threshold, max_len, n_chunks), threshold)
+    if method == "son" or (method == "auto" and (n_chunks is not None or suits_two_pass(baskets, threshold))):
+        try:
+            return evaluate_candidates(baskets, find_candidates(baskets, threshold, max_len, n_chunks), threshold)
+        except TooManyCandidates:
+            if method == "son":
+                raise
+    return levelwise_itemsets(baskets, threshold, max_len)
 
 
 def frequent_items(baskets: DataFrame, threshold: Threshold) -> DataFrame:

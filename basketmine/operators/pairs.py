@@ -5,6 +5,7 @@ pruning filters into a partial count, all within one task.
 """
 
 from collections.abc import Sequence
+from contextlib import suppress
 from itertools import chain
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +13,13 @@ from pyspark.sql import functions as F
 
 from basketmine.functions.exact import Ratio, as_fraction, at_least
 from basketmine.operators.baskets import longest_ids, measure, split_by_length, to_baskets
-from basketmine.operators.two_pass import MIN_LOCAL_COUNT, evaluate_candidates, find_candidates, suits_two_pass
+from basketmine.operators.two_pass import (
+    MIN_LOCAL_COUNT,
+    TooManyCandidates,
+    evaluate_candidates,
+    find_candidates,
+    suits_two_pass,
+)
 from basketmine.sources.scratch import fits_broadcast, lookup, materialize, spread, task_count
 from basketmine.threshold import Threshold
 
@@ -63,10 +70,12 @@ def frequent_pairs(
     baskets = materialize(baskets)
     n_baskets = measure(baskets).n_baskets
     min_count = threshold.count_for(n_baskets)
+    pairs = None
     if n_buckets is None and min_count >= MIN_LOCAL_COUNT and suits_two_pass(baskets, threshold):
-        found = materialize(evaluate_candidates(baskets, find_candidates(baskets, threshold, max_len=2), threshold))
-        pairs = as_pairs(found, found.where(F.size("itemset") == 1).withColumn("item", F.get("itemset", 0)))
-    else:
+        with suppress(TooManyCandidates):
+            found = materialize(evaluate_candidates(baskets, find_candidates(baskets, threshold, max_len=2), threshold))
+            pairs = as_pairs(found, found.where(F.size("itemset") == 1).withColumn("item", F.get("itemset", 0)))
+    if pairs is None:
         pairs = _count_pairs(baskets, min_count, n_buckets, float(as_fraction(min_all_confidence)))
     if min_all_confidence:
         pairs = pairs.where(at_least("freq", min_all_confidence, F.greatest("freq_a", "freq_b")))

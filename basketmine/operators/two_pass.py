@@ -5,6 +5,7 @@ frequent set is frequent in some chunk, so the second pass need only count what
 """
 
 import logging
+import math
 from collections.abc import Sequence
 
 import pyarrow as pa
@@ -28,9 +29,16 @@ CHUNK_VOLUME = 2_000_000
 # Below this local threshold chance makes sets frequent, and at 1 every subset of every basket is.
 MIN_LOCAL_COUNT = 16
 
+# The sets of one size that a task takes on. A few equal long baskets in a chunk can exceed any number.
+MAX_LOCAL_SETS = 2_000_000
+
 _GROUP_FACTS = ["n_baskets", "min_count", "n_chunks"]
 
 
+class TooManyCandidates(ValueError):
+    """The chunks would propose more sets than a task can hold. Mining level by level still works."""
+
+
 def suits_two_pass(baskets: DataFrame, threshold: Threshold) -> bool:
     """Whether chunks that fit in a task leave a local threshold high enough to prune with."""
     n_chunks = _fewest_chunks(baskets)
@@ -51,12 +59,15 @@ def find_candidates(
     n_baskets, fewest = measure(baskets).n_baskets, _fewest_chunks(baskets)
     min_count = threshold.count_for(n_baskets)
     if fewest > 1 and min_count <= fewest:
-        raise ValueError(f"a count of {min_count} cannot be shared between {fewest} chunks; mine level by level")
+        raise TooManyCandidates(f"a count of {min_count} cannot be shared between {fewest} chunks; mine level by level")
     cores = baskets.sparkSession.sparkContext.defaultParallelism
     n_chunks = max(fewest, n_chunks or min(cores, min_count // MIN_LOCAL_COUNT))
     log.info("First pass: %d baskets in %d chunks, for a count of %d", n_baskets, n_chunks, min_count)
     facts = dict(zip(_GROUP_FACTS, map(F.lit, (n_baskets, min_count, n_chunks))))
-    return distinct_candidates(_mine_chunks(baskets.withColumns(facts), [], max_len))
+    candidates = materialize(distinct_candidates(_mine_chunks(baskets.withColumns(facts), [], max_len, MAX_LOCAL_SETS)))
+    if candidates.where(F.col("itemset").isNull()).collect():
+        raise TooManyCandidates(f"a chunk has over {MAX_LOCAL_SETS} sets of one size; mine level by level")
+    return candidates
 
 
 def find_group_candidates(
@@ -156,8 +167,11 @@ def _mine_groups(
     return found.select(*by, "itemset", "freq", "n_baskets")
 
 
-def _mine_chunks(baskets: DataFrame, by: list[str], max_len: int | None) -> DataFrame:
-    """Cut each group into its ``n_chunks`` chunks, and run Apriori on each of them."""
+def _mine_chunks(baskets: DataFrame, by: list[str], max_len: int | None, max_sets: float = math.inf) -> DataFrame:
+    """Cut each group into its ``n_chunks`` chunks, and run Apriori on each of them.
+
+    A chunk with more than ``max_sets`` sets of one size gives one null itemset instead.
+    """
     if max_len is not None and max_len < 1:
         raise ValueError(f"max_len must be at least 1, got {max_len}")
     carried = [*by, *_GROUP_FACTS]
@@ -165,7 +179,10 @@ def _mine_chunks(baskets: DataFrame, by: list[str], max_len: int | None) -> Data
     def mine(chunk: pa.Table) -> pa.Table:
         group = {name: chunk[name][0] for name in carried}
         share = -(-group["min_count"].as_py() * len(chunk) // group["n_baskets"].as_py())
-        itemsets, counts = bitmaps.apriori(chunk["items"], share, max_len)
+        try:
+            itemsets, counts = bitmaps.apriori(chunk["items"], share, max_len, max_sets)
+        except OverflowError:
+            itemsets, counts = pa.nulls(1, pa.list_(chunk["items"].type.value_type)), [0]
         columns = {name: pa.repeat(value, len(counts)) for name, value in group.items()}
         return pa.table(columns | {"itemset": itemsets, "freq": counts})
 

@@ -109,6 +109,14 @@ def test_two_passes_are_refused_where_every_subset_would_be_a_candidate(spark, m
         frequent_itemsets(basket_frame(spark, EIGHT_BASKETS), Threshold(min_count=3), method="son")
 
 
+def test_a_chunk_that_proposes_too_much_hands_over_to_level_wise_mining(spark, monkeypatch):
+    monkeypatch.setattr("basketmine.operators.two_pass.MAX_LOCAL_SETS", 2)
+    baskets, threshold = basket_frame(spark, EIGHT_BASKETS * 6), Threshold(min_count=18)
+    assert keyed(frequent_itemsets(baskets, threshold), "itemset", "freq") == brute_frequent(EIGHT_BASKETS * 6, 18)
+    with pytest.raises(ValueError, match="level by level"):
+        frequent_itemsets(baskets, threshold, method="son")
+
+
 @pytest.mark.parametrize("settings", [{"method": "guess"}, {"max_len": 0}, {"n_chunks": 0}])
 def test_bad_settings_are_rejected(spark, settings):
     with pytest.raises(ValueError):

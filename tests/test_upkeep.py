@@ -50,6 +50,14 @@ def test_itemsets_stay_exact_through_large_small_and_empty_deliveries(spark, tmp
         ItemsetTable(TableStore(spark, str(tmp_path)), 0.2)
 
 
+def test_a_delivery_of_equal_long_baskets_that_are_rare_overall_is_taken_in(spark, tmp_path):
+    table = ItemsetTable(TableStore(spark, str(tmp_path)), 0.1)
+    table.merge("usual", basket_frame(spark, ["ab"] * 1000))
+    trade_orders = basket_frame(spark, [[f"item{number}" for number in range(300)]] * 20)
+    table.merge("trade", trade_orders.withColumn("basket_id", F.col("basket_id") + 1000))
+    assert keyed(table.read(), "itemset", "freq") == brute_frequent(["ab"] * 1000, 102)
+
+
 def test_cart_changes_may_come_in_any_order_and_again(spark, odd_tables, tmp_path):
     carts, changes = read_table(spark, odd_tables, "carts"), read_table(spark, odd_tables, "cart_changes")
     at_once, piecemeal = (CartTable(TableStore(spark, str(tmp_path / name))) for name in ("once", "pieces"))
