@@ -10,7 +10,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketmine.sources.scratch import fits_broadcast, lookup, materialize
+from basketmine.operators.skew import join_lookup
+from basketmine.sources.scratch import fits_broadcast, lookup, materialize, release
 
 _HOPS = 6
 _STEPS_PER_PLAN = 5
@@ -27,26 +28,36 @@ class _Split(NamedTuple):
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """``(item, family, family_size, n_links)``, a family being named after its first item.
+    """``(item, family, family_size, n_links)``, a family being named after its first item."""
+    links = materialize(links.select("item_a", "item_b"))
+    ends = links.select(F.explode(F.array("item_a", "item_b")).alias("item"))
+    degrees = ends.groupBy("item").agg(F.count("*").alias("n_links"))
+    members = degrees.join(least_reachable(links), "item", "left")
+    members = materialize(members.withColumn("family", F.coalesce("family", "item")))
+    sizes = members.groupBy("family").agg(F.count("*").alias("family_size"))
+    return join_lookup(members, sizes, "family").select("item", "family", "family_size", "n_links")
+
+
+def least_reachable(links: DataFrame) -> DataFrame:
+    """``(item, family)`` for each item that can reach a lesser one, ``family`` being the least.
 
     Each node is merged into its first neighbour until no link is left, which takes a number of
     iterations logarithmic in the number of nodes, however long the chains are.
     """
     edges = materialize(links.select(F.col("item_b").alias("node"), F.col("item_a").alias("other")))
-    ends = edges.select(F.explode(F.array("node", "other")).alias("item"))
-    members = ends.groupBy("item").agg(F.count("*").alias("n_links")).withColumn("family", F.col("item"))
+    merged = None
     while not edges.isEmpty():
         roots = _roots(edges.groupBy("node").agg(F.min("other").alias("target")))
-        members = _relabel(members, roots, "family")
+        spent = [edges] if merged is None else [edges, merged, roots]
+        merged = roots if merged is None else materialize(_relabel(merged, roots, "target").unionByName(roots))
         edges = materialize(
             _relabel(edges, roots, "node", "other")
             .where(F.col("node") != F.col("other"))
             .select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other"))
             .distinct()
         )
-    members = materialize(members)
-    sizes = members.groupBy("family").agg(F.count("*").alias("family_size"))
-    return members.join(sizes, "family").select("item", "family", "family_size", "n_links")
+        release(*spent)
+    return (edges if merged is None else merged.select("node", "target")).toDF("item", "family")
 
 
 def pagerank(links: DataFrame, n_iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -141,19 +152,19 @@ def _best_moves(split: _Split) -> DataFrame:
 
 def _roots(pointers: DataFrame) -> DataFrame:
     """Follow ``(node, target)`` pointers, which have no cycle, to their ends by pointer jumping."""
-    jumped = materialize(pointers)
-    while True:
-        onward = lookup(jumped).select(F.col("node").alias("target"), F.col("target").alias("further"))
-        for _ in range(_HOPS):
-            jumped = jumped.drop("further").join(onward, "target", "left")
-            jumped = jumped.withColumn("target", F.coalesce("further", "target"))
-        jumped = materialize(jumped)
-        if jumped.where(F.col("further").isNotNull()).isEmpty():
-            return lookup(jumped).select("node", "target")
+    pointers = materialize(pointers)
+    while not pointers.select(F.col("target").alias("node")).distinct().join(pointers, "node").isEmpty():
+        # Broadcast hops cost next to nothing, so several are taken at once.
+        n_hops = _HOPS if fits_broadcast(pointers) else 1
+        jumped = materialize(_relabel(pointers, pointers, *["target"] * n_hops).select("node", "target"))
+        release(pointers)
+        pointers = jumped
+    return pointers
 
 
 def _relabel(frame: DataFrame, roots: DataFrame, *columns: str) -> DataFrame:
+    """Replace the nodes in some columns by their targets in a stored table, where they have one."""
     for column in columns:
-        frame = frame.join(roots.toDF(column, "root"), column, "left")
+        frame = join_lookup(frame, roots, column, "left", names={"node": column, "target": "root"})
         frame = frame.withColumn(column, F.coalesce("root", column)).drop("root")
     return frame

@@ -12,22 +12,25 @@ from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
 from pyspark import SparkContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from basketmine.sources import files
 
 BROADCAST_BYTES = 10 << 20
-BROADCAST_ROWS = 2_000_000
+BROADCAST_MEMORY_BYTES = 96 << 20
 
-# Files this small need no count of their rows, however well they are compressed.
+# Flat rows in files this small need not be measured, however well they are compressed.
 _TINY_BYTES = 256 << 10
+_ROW_BYTES = 32
+_SLOT_BYTES = 8
 _TASK_BYTES = 128 << 20
 
 _run_folders: WeakKeyDictionary[SparkContext, dict[str, str]] = WeakKeyDictionary()
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 _stored: WeakKeyDictionary[DataFrame, list[str]] = WeakKeyDictionary()
+_steps: WeakKeyDictionary[DataFrame, files.OwnFolder] = WeakKeyDictionary()
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -64,15 +67,40 @@ def materialize(frame: DataFrame, reader: SparkSession | None = None) -> DataFra
     """
     if frame in _stored:
         return frame
-    path = scratch_path(frame.sparkSession, "step")
-    frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
-    return read_stored(reader or frame.sparkSession, frame.schema, path)
+    folder = files.OwnFolder(frame.sparkSession, scratch_path(frame.sparkSession, "step"))
+    frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(folder.path, mode="append")
+    stored = read_stored(reader or frame.sparkSession, frame.schema, folder.path)
+    _steps[stored] = folder
+    return stored
+
+
+def release(*steps: DataFrame) -> None:
+    """Remove the files that ``materialize`` wrote for frames which will not be read again.
+
+    Any other frame, such as an input table, is left alone.
+    """
+    for step in steps:
+        if step in _steps:
+            _steps.pop(step).remove()
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Have Spark clear the shuffle files of finished steps now, ahead of another large shuffle.
+
+    Spark does so when their plans are garbage-collected, which by itself can take half an hour.
+    """
+    spark._jvm.System.gc()
 
 
 def fits_broadcast(stored: DataFrame) -> bool:
-    """Whether a stored frame has few enough bytes and rows to be sent to every executor."""
+    """Whether a stored frame is small enough, on disk and in memory, to be sent to every executor."""
     _, size = _count_and_size(stored)
-    return size <= BROADCAST_BYTES and (size <= _TINY_BYTES or stored.count() <= BROADCAST_ROWS)
+    if size > BROADCAST_BYTES:
+        return False
+    if size <= _TINY_BYTES and not any(isinstance(field.dataType, ArrayType) for field in stored.schema):
+        return True
+    in_memory = sum(_memory_bytes(stored[field.name], field.dataType) for field in stored.schema)
+    return (stored.agg(F.sum(in_memory + _ROW_BYTES)).first()[0] or 0) <= BROADCAST_MEMORY_BYTES
 
 
 def lookup(frame: DataFrame) -> DataFrame:
@@ -105,7 +133,9 @@ def _shared_root(spark: SparkSession) -> str:
         return root
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="basketmine-"))
+    folder = files.OwnFolder(spark, f"file://{tempfile.gettempdir()}/basketmine-{uuid.uuid4().hex}")
+    folder.remove_at_exit()
+    context.setCheckpointDir(folder.path)
     return context.getCheckpointDir()
 
 
@@ -122,3 +152,17 @@ def _run_folder(spark: SparkSession) -> str:
 def _count_and_size(stored: DataFrame) -> tuple[int, int]:
     counts, sizes = zip(*(files.count_and_size(stored.sparkSession, path) for path in _stored[stored]))
     return sum(counts), sum(sizes)
+
+
+def _memory_bytes(value: Column, kind: DataType) -> Column:
+    """About what a value takes in one of Spark's in-memory rows."""
+    if isinstance(kind, StringType | BinaryType):
+        content = F.octet_length(value)
+    elif isinstance(kind, ArrayType):
+        zero = F.lit(0).cast("bigint")
+        content = F.aggregate(value, zero, lambda total, element: total + _memory_bytes(element, kind.elementType))
+    elif isinstance(kind, StructType):
+        content = sum(_memory_bytes(value[field.name], field.dataType) for field in kind)
+    else:
+        return F.lit(_SLOT_BYTES)
+    return F.coalesce(content, F.lit(0)) + _SLOT_BYTES
