@@ -93,7 +93,9 @@ def audit_examples(examples: DataFrame) -> DataFrame:
     """
     whole = F.when(F.col("is_last"), F.col("text"))
     turns = F.transform(read_turns(whole), lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
-    summary = bind(turns, lambda read: F.struct(F.array_size(read).alias("n"), F.sha2(F.array_join(read, ""), 256).alias("sha")))
+    summary = bind(
+        turns, lambda read: F.struct(F.array_size(read).alias("n"), F.sha2(F.array_join(read, ""), 256).alias("sha"))
+    )
     read = examples.select(
         "conv_id",
         summary.alias("turns"),
@@ -114,7 +116,8 @@ def audit_examples(examples: DataFrame) -> DataFrame:
 
 
 def _cut(n_turns: Column, end: Column, loss_start: Column, loss_end: Column) -> Column:
-    return F.struct(n_turns.alias("n_turns"), end.alias("end"), loss_start.alias("loss_start"), loss_end.alias("loss_end"))
+    fields = {"n_turns": n_turns, "end": end, "loss_start": loss_start, "loss_end": loss_end}
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
 
 
 def _deal_long_chats(chats: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import product
 from operator import and_
 from typing import NamedTuple
 
@@ -72,7 +73,8 @@ def _grow(examples: np.ndarray, is_bad: np.ndarray) -> Rule:
     """Add the condition with the most information gain until only bad examples are covered."""
     rule = []
     while not is_bad.all():
-        options = (_best_cut(examples, is_bad, name, is_above) for name in examples.dtype.names for is_above in (True, False))
+        tests = product(examples.dtype.names, (True, False))
+        options = (_best_cut(examples, is_bad, name, is_above) for name, is_above in tests)
         gain, _, condition = max(filter(None, options), default=(0, 0, None))
         if gain <= 0:
             break
@@ -82,7 +84,9 @@ def _grow(examples: np.ndarray, is_bad: np.ndarray) -> Rule:
     return rule
 
 
-def _best_cut(examples: np.ndarray, is_bad: np.ndarray, name: str, is_above: bool) -> tuple[float, float, Condition] | None:
+def _best_cut(
+    examples: np.ndarray, is_bad: np.ndarray, name: str, is_above: bool
+) -> tuple[float, float, Condition] | None:
     """The gain of the best threshold on a statistic, the relative gap around it, and its condition."""
     order = np.argsort(examples[name])[:: -1 if is_above else 1]
     values = examples[name][order]

@@ -85,7 +85,8 @@ def train_languages(docs: DataFrame, n_centroids: int = 4, max_examples: int = 1
 
     sample = sample_per_class(labelled, "lang", "text", max_examples)
     sample = sample.select("lang", F.xxhash64("text").alias("draw"), vector("text").alias("vector"))
-    fitted = sorted(sample.groupBy("lang").applyInArrow(cluster, "lang string, centroids binary, radius double").collect())
+    clusters = sample.groupBy("lang").applyInArrow(cluster, "lang string, centroids binary, radius double")
+    fitted = sorted(clusters.collect())
     owners = [row for row in fitted for _ in np.frombuffer(row.centroids, np.float32).reshape(-1, _WIDTH)]
     centroids = np.frombuffer(b"".join(row.centroids for row in fitted), np.float32).reshape(-1, _WIDTH)
     return LanguageModel(idf, centroids, [row.lang for row in owners], np.array([row.radius for row in owners]))

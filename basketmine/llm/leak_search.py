@@ -62,10 +62,13 @@ class LeakSearch:
         strides = (without_repeats(in_rows([columns], STRIDE)[0]) for columns in queries)
         self._queries = unit_rows(np.array([space.vectors[cells.ravel()].sum(axis=0) for cells in strides]))
         # Each (query, term) pair as one sorted number, with the share of the query's weight that the term has.
-        cells = [number * len(space.terms) + np.unique(columns).astype(np.int64) for number, columns in enumerate(queries)]
-        self._cells = np.concatenate(cells)
-        full = np.array([(space.idf[np.unique(columns)] ** 2).sum() * min(1, PASSAGE_WORDS / len(columns)) for columns in queries])
-        self._shares = space.idf[self._cells % len(space.terms)] ** 2 / full[self._cells // len(space.terms)]
+        cells, shares = [], []
+        for number, columns in enumerate(queries):
+            terms = np.unique(columns).astype(np.int64)
+            weights = space.idf[terms] ** 2
+            cells.append(number * len(space.terms) + terms)
+            shares.append(weights / weights.sum() / min(1, PASSAGE_WORDS / len(columns)))
+        self._cells, self._shares = np.concatenate(cells), np.concatenate(shares)
 
     def leaks(self, texts: pa.Array) -> Iterator[list[Leak]]:
         """For each text in turn, the best evidence for each item that it holds."""

@@ -90,7 +90,9 @@ NAMES = (
 
 NOTICES = (
     Template("all-rights-reserved", "notice", "All rights reserved"),
-    Template("apache-2.0", "notice", f"{_UNDER} Apache {_optional('Software')} {_optional(_LICENSE)}, {_version('2.0')}"),
+    Template(
+        "apache-2.0", "notice", f"{_UNDER} Apache {_optional('Software')} {_optional(_LICENSE)}, {_version('2.0')}"
+    ),
     Template("cc0-1.0", "notice", f"CC0 1.0 {_optional('Universal')}"),
     Template("mit", "notice", f"{_UNDER} MIT {_LICENSE}"),
     Template("mpl-2.0", "notice", f"subject to the terms of the Mozilla Public {_LICENSE}, {_version('2.0')}"),

@@ -66,7 +66,8 @@ def pack_pieces(pieces: DataFrame, max_tokens: int = 2048) -> DataFrame:
     and repeated rows each get a place. A length that is null or outside 1 to ``max_tokens`` is an error.
     """
     columns = ["length", "doc_id", "start"]
-    stored = materialize(pieces.select(*columns, F.monotonically_increasing_id().alias("key"), F.struct("*").alias("row")))
+    key = F.monotonically_increasing_id().alias("key")
+    stored = materialize(pieces.select(*columns, key, F.struct("*").alias("row")))
     histogram = dict(stored.groupBy(F.when(F.col("length").between(1, max_tokens), F.col("length"))).count().collect())
     if None in histogram:
         raise ValueError(f"{histogram[None]} pieces have no length from 1 to {max_tokens}")
@@ -98,7 +99,8 @@ def assemble_sequences(packed: DataFrame, pad_id: int, max_tokens: int = 2048) -
     joined = F.array_join(F.col("pieces.token_ids").cast("array<string>"), "").cast("binary")
     padded = F.rpad(joined, max_tokens * ID_TYPE.itemsize, F.lit(np.array(pad_id, ID_TYPE).tobytes()))
     token_ids = F.when(F.bit_count("n_tokens") == 1, joined).otherwise(padded)
-    return sequences.select("sequence_id", "n_tokens", F.col("pieces.offset").alias("offsets"), token_ids.alias("token_ids"))
+    offsets = F.col("pieces.offset").alias("offsets")
+    return sequences.select("sequence_id", "n_tokens", offsets, token_ids.alias("token_ids"))
 
 
 def shortest_pack_first(histogram: Mapping[int, int], max_tokens: int) -> list[Pattern]:

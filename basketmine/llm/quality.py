@@ -93,7 +93,7 @@ def _features(statistics: Column) -> Column:
     }
     return F.struct(
         statistics.n_words.alias("n_words"),
-        *((statistics[part] / F.greatest(statistics[whole], F.lit(1))).alias(name) for name, (part, whole) in ratios.items()),
+        *(F.try_divide(statistics[part], statistics[whole]).alias(name) for name, (part, whole) in ratios.items()),
     )
 
 

@@ -86,7 +86,8 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
 
     Null ids come last. Among rows with the same id a hash decides, and repeated rows leave one.
     """
-    identity = F.struct(F.isnull("doc_id").alias("is_null"), "doc_id", F.xxhash64("text").alias("digest")).alias("least")
+    is_null, digest = F.isnull("doc_id").alias("is_null"), F.xxhash64("text").alias("digest")
+    identity = F.struct(is_null, "doc_id", digest).alias("least")
     signed = materialize(docs.select(identity, simhash("text", shingle_words).alias("fingerprint")))
     keepers = _least_of_group(signed, "least", max_distance).select("least").distinct()
     rows = docs.select(identity, F.struct("*").alias("row")).dropDuplicates(["least"])

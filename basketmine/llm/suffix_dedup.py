@@ -54,7 +54,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200) -> DataFrame:
     )
     text = F.when(F.size("repeats") == 0, F.col("row.text")).otherwise(F.array_join(whole_characters, ""))
     is_gone = F.exists("repeats", lambda span: span.end - span.start == F.octet_length("row.text"))
-    return _with_repeats(docs, min_bytes).where(~is_gone).select(F.inline(F.array(F.col("row").withField("text", text))))
+    kept = _with_repeats(docs, min_bytes).where(~is_gone)
+    return kept.select(F.inline(F.array(F.col("row").withField("text", text))))
 
 
 def kept_bytes(text: Column | str, repeats: str) -> Column:
@@ -127,7 +128,9 @@ def _distinct_excerpts(regions: DataFrame, window: int, anchor_length: int) -> D
                 spans = zip(rows.tolist(), starts.tolist(), (ends + window - 1).tolist())
                 excerpts = [texts[row][start:end] for row, start, end in spans]
                 starts = starts + origins[rows]
-                yield _from_rows(batch, rows, start=starts, copies=copies[rows], anchor=anchors, offset=offsets, text=excerpts)
+                yield _from_rows(
+                    batch, rows, start=starts, copies=copies[rows], anchor=anchors, offset=offsets, text=excerpts
+                )
 
     schema = "id bigint, digest bigint, start bigint, copies bigint, anchor bigint, offset bigint, text binary"
     place = [F.first(name).alias(name) for name in (*_TEXT_KEY, "start")]

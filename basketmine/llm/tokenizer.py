@@ -55,7 +55,9 @@ class Encoder:
 
     def _encode_fast(self, text: str) -> np.ndarray:
         if self._fast is None:
-            self._fast = tiktoken.Encoding("bpe", pat_str=_SPLIT_PATTERN, mergeable_ranks=self._ranks, special_tokens={})
+            self._fast = tiktoken.Encoding(
+                "byte-level", pat_str=_SPLIT_PATTERN, mergeable_ranks=self._ranks, special_tokens={}
+            )
         return self._fast.encode_to_numpy(text, disallowed_special=())
 
 
@@ -64,7 +66,8 @@ def _merge_ranks(settings: dict) -> dict[bytes, int] | None:
     model, splitter = settings["model"], settings["pre_tokenizer"] or {}
     is_byte_level = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
     extras = [model.get(name) for name in ("dropout", "continuing_subword_prefix", "end_of_word_suffix")]
-    if model.get("type") != "BPE" or not is_byte_level or any([*extras, settings["normalizer"], splitter["add_prefix_space"]]):
+    extras += [settings["normalizer"], splitter.get("add_prefix_space")]
+    if model.get("type") != "BPE" or not is_byte_level or any(extras):
         return None
     # The file writes printable bytes as themselves, and the others as the characters from U+0100 on.
     printable = [byte for byte in range(256) if chr(byte).isprintable() and byte != ord(" ")]

@@ -29,13 +29,15 @@ def insulting(seed, insults):
 def toxicity(spark):
     texts = [insulting(number, INSULTS) if number % 4 == 0 else prose(number, 100) for number in range(200)]
     docs = frame(spark, [*enumerate(texts + ODD_TEXTS), (0, texts[0]), (None, "no id")], SCHEMA)
-    labels = [(number, int(number % 4 == 0)) for number in range(200)] + [(0, 1), (200, 0), (201, None), (None, 1), (999, 1)]
+    labels = [(number, int(number % 4 == 0)) for number in range(200)]
+    labels += [(0, 1), (200, 0), (201, None), (None, 1), (999, 1)]
     return train_toxicity(with_clashing_columns(docs), frame(spark, labels, LABELS))
 
 
 def test_unseen_misspellings_are_toxic_and_clean_texts_stay(spark, toxicity):
     clean = [*ODD_TEXTS, *(prose(f"new {number}", 100) for number in range(20)), prose("long", 50_000)]
-    toxic = [insulting(f"new {n}", words) for n in range(10) for words in (INSULTS, ["blorpheadd", "GRUNTWYG", "snazlebub"])]
+    misspelt = ["blorpheadd", "GRUNTWYG", "snazlebub"]
+    toxic = [insulting(f"new {number}", words) for number in range(10) for words in (INSULTS, misspelt)]
     docs = with_clashing_columns(documents(spark, clean + toxic + [f"{prose('long', 30_000)} {'gruntwig ' * 900}"]))
     kept = drop_toxic(docs, toxicity)
     assert rows(kept, "doc_id") == [(number,) for number in range(len(clean))]
@@ -56,7 +58,7 @@ def test_toxicity_without_both_classes(spark, labels, score):
 
 def test_languages_with_two_scripts_and_rejection_of_others(spark):
     def texts(seeds):
-        return [(prose(seed, 60, kinds[seed % len(kinds)]), lang) for lang, kinds in SYLLABLES.items() for seed in seeds]
+        return [(prose(n, 60, kinds[n % len(kinds)]), lang) for lang, kinds in SYLLABLES.items() for n in seeds]
 
     known = texts(range(40)) + texts([0]) + [(None, "first"), ("123", "digits"), ("no language", None)]
     model = train_languages(with_clashing_columns(frame(spark, known, "text string, lang string")), max_examples=30)

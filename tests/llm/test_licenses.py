@@ -51,7 +51,10 @@ def test_only_the_mandatory_wording_must_match(spark):
         (BSD.format("").replace("are permitted", "are not permitted"), ()),
         ("Licensed under the Apache License, Version 2.0.", ("apache", "apache-2.0")),
         ("under the terms of the GNU General Public Licence v3", ("gpl-3.0",)),
-        ("Creative Commons Attribution-Non-Commercial 4.0; all rights\nreserved", ("all-rights-reserved", "cc-by-nc-4.0")),
+        (
+            "Creative Commons Attribution-Non-Commercial 4.0; all rights\nreserved",
+            ("all-rights-reserved", "cc-by-nc-4.0"),
+        ),
         ("the summit license, the mit licenseé", ()),
         (f"{prose(0, 50_000)} CC-BY", ("cc-by",)),
         *((text, ()) for text in ODD_TEXTS),

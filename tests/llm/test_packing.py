@@ -55,9 +55,11 @@ def test_the_histogram_plan_equals_placing_one_piece_at_a_time(lengths):
 
 def test_documents_can_be_read_back_from_the_sequences(spark):
     rng = random.Random(0)
-    data = [*enumerate([*ODD_TEXTS, *(prose(n, rng.randint(1, 60)) for n in range(60)), *["same"] * 80, prose(0, 2_000)])]
+    texts = [prose(number, rng.randint(1, 60)) for number in range(60)]
+    data = [*enumerate([*ODD_TEXTS, *texts, *["same"] * 80, prose(0, 2_000)])]
     data += [data[10], (None, "no id")]
-    pieces = with_clashing_columns(cut_pieces(frame(spark, data, SCHEMA), tokenizer_path(), end_id=1, max_tokens=48).withColumnRenamed("start", "first"))
+    pieces = cut_pieces(frame(spark, data, SCHEMA), tokenizer_path(), end_id=1, max_tokens=48)
+    pieces = with_clashing_columns(pieces.withColumnRenamed("start", "first"))
     packed = materialize(pack_pieces(pieces.withColumn("start", pieces["first"]), max_tokens=48))
     sequences = {row.sequence_id: row for row in assemble_sequences(packed, pad_id=50_256, max_tokens=48).collect()}
     assert sorted(sequences) == list(range(len(sequences)))
@@ -78,4 +80,4 @@ def test_documents_can_be_read_back_from_the_sequences(spark):
 
 def test_a_piece_that_cannot_fit_is_an_error(spark):
     with pytest.raises(ValueError, match="2 pieces"):
-        pack_pieces(frame(spark, [(0, 0, 9), (1, 0, None), (2, 0, 8)], "doc_id int, start int, length int"), max_tokens=8)
+        pack_pieces(frame(spark, [(0, 0, 9), (1, 0, None), (2, 0, 8)], "doc_id int, start int, length int"), 8)

@@ -23,12 +23,14 @@ def brute_statistics(text):
     windows = [tuple(words[start : start + 5]) for start in range(len(words) - 4)]
     counts = Counter(windows)
     repeated = {start + step for start, window in enumerate(windows) if counts[window] > 1 for step in range(5)}
-    return len(words), len("".join(words)), sum(map(text.count, "#*$%&|<>")), len(lines) - len(set(lines)), len(repeated)
+    n_symbols = sum(map(text.count, "#*$%&|<>"))
+    return len(words), len("".join(words)), n_symbols, len(lines) - len(set(lines)), len(repeated)
 
 
 def test_statistics(spark):
     rng = random.Random(0)
-    tangled = ["".join(rng.choices(["a ", "b ", "a\n", "#é\r\n", "\n"], [9, 9, 2, 1, 1], k=rng.randint(0, 60))) for _ in range(150)]
+    parts, weights = ["a ", "b ", "a\n", "#é\r\n", "\n"], [9, 9, 2, 1, 1]
+    tangled = ["".join(rng.choices(parts, weights, k=rng.randint(0, 60))) for _ in range(150)]
     texts = [*ODD_TEXTS, *tangled, "a " * 5, "a " * 6, prose(0, 40_000) + " " + prose(0, 20_000)]
     measured = documents(spark, texts).select("doc_id", text_statistics("text").alias("statistics"))
     found = rows(measured.select("doc_id", *(f"statistics.{name}" for name in BASE)))
@@ -41,7 +43,8 @@ def test_covering_recovers_conjunctions_despite_noise(spark):
     is_bad = (examples["x"] > 0.7) & (examples["y"] <= 0.4) | (examples["z"] > 0.9)
     learned = learn_decision_list(examples[:2_000], is_bad[:2_000] ^ (rng.random(2_000) < 0.03))
     assert len(learned.rules) <= 5 and str(learned).endswith("otherwise keep")
-    unseen = frame(spark, [(*row, bad) for row, bad in zip(examples[2_000:].tolist(), is_bad[2_000:])], "x double, y double, z double, bad boolean")
+    held_out = [(*row, bad) for row, bad in zip(examples[2_000:].tolist(), is_bad[2_000:])]
+    unseen = frame(spark, held_out, "x double, y double, z double, bad boolean")
     assert unseen.where(learned.reason(F.struct("*")).isNotNull() != F.col("bad")).count() <= 20
 
 

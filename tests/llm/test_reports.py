@@ -51,7 +51,8 @@ def test_license_report(spark, medium_tables):
     expected = []
     for doc_id, text in column(medium_tables, "documents", "text").items():
         words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text.encode().lower().decode())
-        places = {n: PHRASES[key] for n in range(len(words)) for size in (2, 4) if (key := " ".join(words[n : n + size])) in PHRASES}
+        runs = ((start, " ".join(words[start : start + size])) for start in range(len(words)) for size in (2, 4))
+        places = {start: PHRASES[run] for start, run in runs if run in PHRASES}
         span = min(places, default=None), max(places, default=None)
         expected.append((doc_id, len(words), len(places), *span, ",".join(sorted(set(places.values())))))
     found = rows(queries.license_report(spark, medium_tables))
@@ -87,7 +88,8 @@ def test_language_report(spark, medium_tables):
 
 def test_near_duplicate_report(spark, small_tables, texts):
     ids, fingerprints = list(texts), list(map(brute_fingerprint, texts.values()))
-    expected = [(n, f"{value:016x}", ids[place]) for n, value, place in zip(ids, fingerprints, brute_components(fingerprints))]
+    firsts = brute_components(fingerprints)
+    expected = [(doc_id, f"{value:016x}", ids[first]) for doc_id, value, first in zip(ids, fingerprints, firsts)]
     assert rows(queries.near_duplicate_report(spark, small_tables)) == expected
 
 
@@ -128,7 +130,8 @@ def test_toxicity_report(spark, medium_tables):
 def test_shard_report(spark, small_tables, texts):
     data = [text.encode() for text in texts.values()]
     places = brute_shards([len(text) + 1 for text in data], 8)
-    expected = [(n, len(text) + 1, zlib.crc32(text), "bytes", *place, None) for n, text, place in zip(texts, data, places)]
+    entries = [(doc_id, len(text) + 1, zlib.crc32(text), "bytes") for doc_id, text in zip(texts, data)]
+    expected = [(*entry, *place, None) for entry, place in zip(entries, places)]
     assert rows(queries.shard_report(spark, small_tables)) == expected
 
 

@@ -43,7 +43,8 @@ def test_anchors_bring_every_close_pair_together_once(spark, max_distance):
         values |= {centre ^ sum(1 << bit for bit in rng.sample(bits, rng.randint(0, 4))) for _ in range(50)}
     values = sorted(map(signed, values))
     expected = [(a, b) for a, b in combinations(values, 2) if ((a ^ b) & MASK).bit_count() <= max_distance]
-    assert rows(close_pairs(frame(spark, [(value,) for value in values], "fingerprint bigint"), max_distance)) == expected
+    fingerprints = frame(spark, [(value,) for value in values], "fingerprint bigint")
+    assert rows(close_pairs(fingerprints, max_distance)) == expected
 
 
 def test_groups_of_edited_copies(spark, any_limits):

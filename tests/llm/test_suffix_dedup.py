@@ -55,7 +55,8 @@ def test_tangled_repeats_over_two_letters(spark, monkeypatch, window, bucket_lim
 
     def fragment():
         start = rng.randrange(len(source))
-        return source[start : start + rng.randint(1, 2 * window)] + "".join(rng.choices(letters, k=rng.randint(0, window)))
+        copied = source[start : start + rng.randint(1, 2 * window)]
+        return copied + "".join(rng.choices(letters, k=rng.randint(0, window)))
 
     texts = ["".join(fragment() for _ in range(rng.randint(1, 8))) for _ in range(60)]
     assert_matches_brute_force(spark, list(enumerate(texts)), window)
@@ -73,7 +74,8 @@ def test_odd_rows_long_texts_and_a_passage_that_most_share(spark, monkeypatch):
 
 def test_removal_leaves_whole_characters_and_other_columns(spark):
     passage = prose("passage", 60)
-    docs = with_clashing_columns(documents(spark, [f"1{passage}é rest", f"2{passage}è more", passage, None, "", "short"]))
+    texts = [f"1{passage}é rest", f"2{passage}è more", passage, None, "", "short"]
+    docs = with_clashing_columns(documents(spark, texts))
     cleaned = remove_repeats(docs)
     assert rows(cleaned, "doc_id", "text") == [(0, "1 rest"), (1, "2 more"), (3, None), (4, ""), (5, "short")]
     assert_keeps_columns(cleaned, docs)
