@@ -30,6 +30,7 @@ command = Commands()
 _single_file = option("--single-file", action="store_true", help="write one file instead of many")
 _overwrite = option("--overwrite", action="store_true", help="replace the results of an earlier run")
 _chunks = option("--chunks", type=int, help="least number of chunks; by default it follows the data")
+_max_len = option("--max-len", type=int, help="most items in a set")
 _format = option("--format", choices=FORMATS, help="by default that of the input")
 _delivery = option("--delivery", required=True, help="a name for this input; each is merged only once")
 
@@ -51,13 +52,14 @@ def recount(spark: SparkSession, args: Namespace) -> list[str]:
     "output",
     options.threshold,
     _chunks,
+    _max_len,
     option("--chunk-by-id", action="store_true", help="chunk by the id's remainder, not its hash"),
     _overwrite,
 )
 def find_candidates(spark: SparkSession, args: Namespace) -> list[str]:
-    """First pass: store the sets that are frequent in some chunk of the baskets."""
+    """First pass: store candidates that include every frequent set."""
     settings = {"n_chunks": args.chunks, "chunk_by_id": args.chunk_by_id, "overwrite": args.overwrite}
-    mining.run_first_pass(spark, args.source, args.output, args.threshold, **settings)
+    mining.run_first_pass(spark, args.source, args.output, args.threshold, max_len=args.max_len, **settings)
     return current_folders(TableStore(spark, args.output))
 
 
@@ -81,11 +83,13 @@ def evaluate_candidates(spark: SparkSession, args: Namespace) -> list[str]:
     "output",
     options.threshold,
     _chunks,
+    _max_len,
     option("--stop-after-first", action="store_true", help="leave the second pass to a later run"),
 )
 def mine(spark: SparkSession, args: Namespace) -> list[str]:
     """Run both passes, picking up after whichever is already done."""
-    mining.run_both_passes(spark, args.source, args.output, args.threshold, args.chunks, args.stop_after_first)
+    settings = {"n_chunks": args.chunks, "stop_after_first": args.stop_after_first, "max_len": args.max_len}
+    mining.run_both_passes(spark, args.source, args.output, args.threshold, **settings)
     return current_folders(TableStore(spark, args.output))
 
 
@@ -94,7 +98,7 @@ def mine(spark: SparkSession, args: Namespace) -> list[str]:
     "output",
     options.threshold,
     options.min_confidence,
-    option("--max-len", type=int, help="most items in a set"),
+    _max_len,
     _format,
     _overwrite,
 )

@@ -54,10 +54,18 @@ def stream_watched(spark: SparkSession, args: Namespace) -> list[str]:
     return _follow(spark, args, CandidateCountStream(spark, args.output, watched), "carts")
 
 
-@command("carts", _output, options.min_support, options.min_confidence)
+@command(
+    "carts",
+    _output,
+    options.min_support,
+    options.min_confidence,
+    option("--floor", type=int, default=1, help="least count, however few carts there are; default: %(default)s"),
+    option("--max-len", type=int, help="most items in a rule"),
+)
 def stream_rules(spark: SparkSession, args: Namespace) -> list[str]:
     """Keep exact rules as carts arrive."""
-    return _follow(spark, args, RuleStream(spark, args.output, args.min_support, args.min_confidence), "carts")
+    job = RuleStream(spark, args.output, args.min_support, args.min_confidence, args.floor, args.max_len)
+    return _follow(spark, args, job, "carts")
 
 
 @command("carts", _output, option("--rules", help="publish the rules to one item from this analysis first"))

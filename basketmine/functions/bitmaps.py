@@ -25,6 +25,11 @@ def flatten(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, pa.Array]:
     return pc.list_parent_indices(lists).to_numpy(), lists.flatten()
 
 
+def unflatten(rows: np.ndarray, values: pa.Array | np.ndarray, n_rows: int) -> pa.ListArray:
+    """The inverse of ``flatten``."""
+    return pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(n_rows + 1)), values)
+
+
 def encode(rows: np.ndarray, values: pa.Array, items: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Replace each value by its position in ``items``, leaving out the other values."""
     codes = pc.index_in(values, value_set=items).fill_null(-1).to_numpy().astype(np.int64)

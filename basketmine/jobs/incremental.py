@@ -1,24 +1,24 @@
 """Frequent itemsets that stay exact as baskets arrive, without mining everything again.
 
-The table tracks exact counts for the frequent sets and for those that come close. It also knows a
-``ceiling`` that no other set's count exceeds. New baskets are mined on their own; a set that they
-do not propose gains too little to matter, and merely raises the ceiling. Earlier baskets are read
-only to count sets that were not tracked before. Should many tiny deliveries push the ceiling up to
-the threshold, one full first pass brings it down again.
+The table tracks the frequent sets and those that come close. It also knows a ``ceiling`` that no other
+set's count exceeds. New baskets are mined on their own; a set that they do not propose gains too little
+to matter, and merely raises the ceiling. A set that they propose for the first time has ``missed`` at
+most the old ceiling, and earlier baskets are read only once that could make it frequent. Should many
+tiny deliveries push the ceiling up to the threshold, one full first pass brings it down again.
 """
 
 import logging
 import math
-from contextlib import suppress
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketmine.functions.exact import Ratio, as_fraction
-from basketmine.operators.baskets import measure
-from basketmine.operators.counting import count_by, filter_support
-from basketmine.operators.two_pass import MIN_LOCAL_COUNT, TooManyCandidates, find_candidates
+from basketmine.operators.baskets import measure, stored_baskets
+from basketmine.operators.counting import count_by, count_candidates, filter_support
+from basketmine.operators.levelwise import levelwise_itemsets
+from basketmine.operators.two_pass import MIN_LOCAL_COUNT, chunk_candidates
 from basketmine.sources.scratch import materialize
 from basketmine.sources.store import TableStore
 from basketmine.threshold import Threshold
@@ -30,14 +30,20 @@ _TRACKED_FROM = Fraction(9, 10)
 
 
 class ItemsetTable:
-    """The baskets delivered so far, and their itemsets at one minimum support."""
+    """The baskets delivered so far, and their itemsets of up to ``max_len`` items at one minimum support.
 
-    def __init__(self, store: TableStore, min_support: Ratio):
+    While there are so few baskets that one is enough, every subset of a basket is frequent. A ``floor``
+    on the count, or ``max_len``, guards against that.
+    """
+
+    def __init__(self, store: TableStore, min_support: Ratio, floor: int = 1, max_len: int | None = None):
         self._store = store
-        self._threshold = Threshold(min_support)
-        self._support = str(as_fraction(min_support))
-        if store.properties.get("min_support", self._support) != self._support:
-            raise ValueError(f"{store.path} is kept at a support of {store.properties['min_support']}")
+        self._threshold = Threshold(min_support, floor=floor)
+        self._max_len = max_len
+        self._limits = {"min_support": str(as_fraction(min_support)), "floor": floor, "max_len": max_len}
+        for name, value in self._limits.items():
+            if store.properties.get(name, value) != value:
+                raise ValueError(f"{store.path} is kept at a {name} of {store.properties[name]}")
 
     @property
     def n_baskets(self) -> int:
@@ -56,54 +62,62 @@ class ItemsetTable:
     def add(self, baskets: DataFrame) -> None:
         """Add new baskets as part of a change that the caller has opened."""
         store, n_before = self._store, self.n_baskets
-        earlier = store.read("baskets") if n_before else None
-        fresh = store.append("baskets", baskets.select("basket_id", "items"))
-        proposed, ceiling = self._propose(fresh)
-        if earlier is None:
-            counts = count_by(fresh, proposed).withColumn("previous_freq", F.lit(0).cast("bigint"))
-        else:
-            counts = self._count_on(earlier, fresh, proposed)
-        store.replace("tracked", counts.select("itemset", "previous_freq", "freq"))
+        fresh = stored_baskets(baskets)
         n_baskets = n_before + measure(fresh).n_baskets
-        store.properties.update(min_support=self._support, n_before=n_before, n_baskets=n_baskets, ceiling=ceiling)
+        store.append("baskets", fresh.select("basket_id", "items"))
+        proposed, ceiling = self._propose(fresh)
+        counts = materialize(self._count_fresh(fresh, proposed))
+        unsure = counts.where(F.col("missed") > 0)
+        if not unsure.where(F.col("freq") + F.col("missed") >= self._threshold.count_for(n_baskets)).isEmpty():
+            counts = counts.where(F.col("missed") == 0).unionByName(self._recount(unsure))
+        store.replace("tracked", counts)
+        store.properties.update(self._limits, n_before=n_before, n_baskets=n_baskets, ceiling=ceiling)
 
     def read(self) -> DataFrame:
         """The frequent itemsets of all baskets."""
-        return filter_support(self._store.read("tracked").drop("previous_freq"), self.n_baskets, self._threshold)
+        return filter_support(self._store.read("tracked").select("itemset", "freq"), self.n_baskets, self._threshold)
 
     def last_changes(self) -> DataFrame:
         """``(itemset, previous_freq, freq, status)``: sets ``kept``, ``gained`` or ``lost`` last time."""
-        tracked = self._store.read("tracked")
+        previous_freq = (F.col("freq") - F.col("added")).alias("previous_freq")
+        tracked = self._store.read("tracked").select("itemset", previous_freq, "freq")
         was_frequent = F.col("previous_freq") >= self._threshold.count_for(self._store.properties["n_before"])
         is_frequent = F.col("freq") >= self._threshold.count_for(self.n_baskets)
         status = F.when(was_frequent & is_frequent, "kept").when(is_frequent, "gained").otherwise("lost")
         return tracked.where(was_frequent | is_frequent).withColumn("status", status)
 
-    def _count_on(self, earlier: DataFrame, fresh: DataFrame, proposed: DataFrame) -> DataFrame:
-        """The counts of the tracked and the proposed sets, without and with the fresh baskets."""
-        # A set well under the ceiling is covered by it, and need not be tracked any longer.
-        tracked = self._store.read("tracked").where(F.col("freq") > self._store.properties["ceiling"] // 2)
-        newcomers = materialize(proposed.join(tracked, "itemset", "left_anti"))
-        before = tracked.select("itemset", "freq")
-        if not newcomers.isEmpty():
-            before = before.union(count_by(earlier, newcomers))
-        added = count_by(fresh, newcomers.union(tracked.select("itemset")))
-        return (
-            before.withColumn("previous_freq", F.col("freq"))
-            .union(added.withColumn("previous_freq", F.lit(0)))
-            .groupBy("itemset")
-            .agg(F.sum("previous_freq").alias("previous_freq"), F.sum("freq").alias("freq"))
-        )
+    def _count_fresh(self, fresh: DataFrame, proposed: DataFrame) -> DataFrame:
+        """``(itemset, freq, missed, added)`` for the tracked and the proposed sets, with the fresh baskets."""
+        ceiling, freq, missed = self._store.properties.get("ceiling", 0), F.col("freq"), F.col("missed")
+        known = proposed.select("itemset", F.lit(0).alias("freq"), F.lit(ceiling).cast("bigint").alias("missed"))
+        if self._store.has("tracked"):
+            # The ceiling covers the sets under it. An exact count is dearer, and is kept for longer.
+            is_worth_it = freq + missed > F.when(missed > 0, ceiling).otherwise(ceiling // 2)
+            tracked = self._store.read("tracked").where(is_worth_it).select(known.columns)
+            known = tracked.union(known.join(tracked, "itemset", "left_anti"))
+        known = materialize(known)
+        counts = known.join(count_by(fresh, known).toDF("itemset", "added"), "itemset", "left").fillna({"added": 0})
+        return counts.withColumn("freq", freq + F.col("added"))
+
+    def _recount(self, unsure: DataFrame) -> DataFrame:
+        log.info("A set that was not always tracked may be frequent; counting such sets in all baskets")
+        exact = count_candidates(self._store.read("baskets"), unsure)
+        return unsure.select("itemset", "added", F.lit(0).alias("missed")).join(exact, "itemset")
 
     def _propose(self, fresh: DataFrame) -> tuple[DataFrame, int]:
         """Sets that must be tracked from now on, and the new ceiling for all others."""
-        n_fresh = measure(fresh).n_baskets
+        n_fresh, everything = measure(fresh).n_baskets, self._store.read("baskets")
         min_count = self._threshold.count_for(self.n_baskets + n_fresh)
         fresh_count = max(MIN_LOCAL_COUNT, math.ceil(_TRACKED_FROM * self._threshold.count_for(n_fresh)))
-        ceiling = self._store.properties.get("ceiling", 0) + min(fresh_count - 1, n_fresh)
-        if ceiling < min_count:
-            with suppress(TooManyCandidates):
-                return find_candidates(fresh, Threshold(min_count=fresh_count)), ceiling
-        log.info("The new baskets alone do not settle what reaches %d; mining all baskets again", min_count)
         tracked_count = math.ceil(_TRACKED_FROM * min_count)
-        return find_candidates(self._store.read("baskets"), Threshold(min_count=tracked_count)), tracked_count - 1
+        attempts = [
+            (fresh, fresh_count, self._store.properties.get("ceiling", 0) + min(fresh_count - 1, n_fresh)),
+            (everything, tracked_count, tracked_count - 1),
+        ]
+        for baskets, count, ceiling in attempts:
+            if ceiling < min_count:
+                proposed = chunk_candidates(baskets, Threshold(min_count=count), self._max_len)
+                if proposed is not None:
+                    return proposed, ceiling
+        # The sets just below the threshold can be countless, so only the frequent ones are tracked.
+        return levelwise_itemsets(everything, Threshold(min_count=min_count), self._max_len), min_count - 1

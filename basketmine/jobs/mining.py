@@ -15,9 +15,11 @@ from basketmine.functions.exact import Ratio, check_share
 from basketmine.operators.baskets import lists_to_baskets, measure, to_baskets
 from basketmine.operators.chunks import assign_chunks, default_chunk_count
 from basketmine.operators.containment import to_candidates
-from basketmine.operators.itemsets import frequent_itemsets
+from basketmine.operators.groups import local_itemsets
+from basketmine.operators.itemsets import find_candidates, frequent_itemsets
 from basketmine.operators.rules import derive_rules
-from basketmine.operators.two_pass import distinct_candidates, evaluate_candidates, find_candidates, local_itemsets
+from basketmine.operators.two_pass import distinct_candidates, evaluate_candidates
+from basketmine.sources.publish import publish
 from basketmine.sources.results import open_results, read_results, write_results
 from basketmine.sources.scratch import materialize
 from basketmine.sources.store import TableStore, is_store
@@ -72,18 +74,21 @@ def run_first_pass(
     n_chunks: int | None = None,
     chunk_by_id: bool = False,
     overwrite: bool = False,
+    max_len: int | None = None,
 ) -> None:
-    """Write the distinct ``candidates`` that are frequent in some chunk of the baskets.
+    """Write distinct ``candidates`` that include every frequent set of up to ``max_len`` items.
 
-    Chunks come from a hash of the basket id, or with ``chunk_by_id`` from its plain remainder.
+    With ``chunk_by_id`` they are exactly the sets that are frequent in some chunk, however many, and
+    chunks come from the plain remainder of the basket id.
     """
     store = open_results(spark, output, overwrite)
     baskets = source.read(spark)
     if chunk_by_id:
         n_chunks = default_chunk_count(measure(baskets).n_baskets) if n_chunks is None else n_chunks
-        candidates = distinct_candidates(local_itemsets(assign_chunks(baskets, n_chunks, "basket_id"), threshold))
+        chunked = assign_chunks(baskets, n_chunks, "basket_id")
+        candidates = distinct_candidates(local_itemsets(chunked, threshold, max_len))
     else:
-        candidates = find_candidates(baskets, threshold, n_chunks=n_chunks)
+        candidates = find_candidates(baskets, threshold, max_len, n_chunks)
     with store.change():
         write_results(store, "candidates", candidates)
 
@@ -119,18 +124,20 @@ def run_both_passes(
     threshold: Threshold,
     n_chunks: int | None = None,
     stop_after_first: bool = False,
+    max_len: int | None = None,
 ) -> list[str]:
     """Mine ``itemsets`` in a way that can be restarted, and return the tables that were written.
 
-    Each pass is saved with a fingerprint of the baskets' contents and the threshold, and is skipped
+    Each pass is saved with a fingerprint of the baskets' contents and the limits, and is skipped
     only if it was finished with the same fingerprint.
     """
     store = TableStore(spark, output)
     baskets = source.read(spark)
     n_baskets = measure(baskets).n_baskets
     checksum = baskets.agg(F.sum(F.xxhash64("items").cast("decimal(38,0)"))).first()[0]
-    fingerprint = f"baskets={n_baskets} checksum={checksum} min_count={threshold.count_for(n_baskets)}"
-    passes = {"candidates": lambda: find_candidates(baskets, threshold, n_chunks=n_chunks)}
+    min_count = threshold.count_for(n_baskets)
+    fingerprint = f"baskets={n_baskets} checksum={checksum} min_count={min_count} max_len={max_len}"
+    passes = {"candidates": lambda: find_candidates(baskets, threshold, max_len, n_chunks)}
     if not stop_after_first:
         passes["itemsets"] = lambda: evaluate_candidates(baskets, store.read("candidates"), threshold)
     written = []
@@ -186,6 +193,19 @@ def run_analysis(
     write_analysis(store, itemsets, rules, format or default_format, sep)
 
 
+def publish_analysis(
+    spark: SparkSession,
+    source: BasketInput,
+    output: str,
+    threshold: Threshold,
+    min_confidence: Ratio,
+    max_len: int | None = None,
+) -> None:
+    """Mine baskets into the plain Parquet folders ``output/itemsets`` and ``output/rules``, as ``publish`` does."""
+    itemsets, rules = analyze_baskets(source.read(spark), threshold, min_confidence, max_len)
+    publish(spark, output, {"itemsets": itemsets, "rules": rules})
+
+
 def rules_from_results(spark: SparkSession, path: str, min_confidence: Ratio) -> DataFrame:
     """Rules at any confidence from the ``itemsets`` that a job wrote as Parquet."""
     itemsets = read_results(spark, path, "itemsets")

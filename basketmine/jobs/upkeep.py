@@ -32,7 +32,7 @@ class WordCountTable:
         dated = lines.select("line_text", month.alias("first_month"), month.alias("last_month"))
         counts = self._combine(explode_tokens(dated, "line_text").withColumn("freq", F.lit(1)))
         with self._store.change() as store:
-            store.accumulate("counts", counts, self._combine)
+            store.append("counts", counts, self._combine)
             store.properties.setdefault("deliveries", []).append(delivery)
         return True
 

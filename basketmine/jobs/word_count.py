@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from basketmine.operators.tokens import word_count
-from basketmine.sources.results import write_counts
+from basketmine.sources.publish import publish
+from basketmine.sources.results import count_lines, write_counts
 from basketmine.sources.text import read_lines
 
 DEFAULT_RESULTS = "results"
@@ -15,13 +16,23 @@ def count_words(spark: SparkSession, input_path: str, output_path: str, single_f
 
 
 def recount_words(
-    spark: SparkSession, input_path: str, results_path: str = DEFAULT_RESULTS, single_file: bool = False
+    spark: SparkSession,
+    input_path: str,
+    results_path: str = DEFAULT_RESULTS,
+    single_file: bool = False,
+    in_place: bool = False,
 ) -> str:
     """Count the input as it is now, replace the earlier results, and return the new counts' folder.
 
-    The switch comes last, so a missing input or a failed run leaves the earlier results in place.
+    The switch comes last, so a missing input or a failed run leaves the earlier results in force. Each
+    count is a new version within ``results_path``. With ``in_place``, that folder holds just the current
+    files instead, which works for as long as one application does all the counting.
     """
-    return write_counts(_counts(spark, input_path), results_path, single_file, overwrite=True)
+    counts = _counts(spark, input_path)
+    if not in_place:
+        return write_counts(counts, results_path, single_file, overwrite=True)
+    publish(spark, results_path, {"": count_lines(counts, single_file)}, format="text")
+    return results_path
 
 
 def _counts(spark: SparkSession, input_path: str) -> DataFrame:

@@ -3,22 +3,19 @@
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF, IndexToString, StringIndexer
+from pyspark.ml.feature import IDF, CountVectorizer, ElementwiseProduct, IndexToString, SQLTransformer, StringIndexer
 from pyspark.sql import DataFrame
 
+from basketmine.models.catalogue import distinct_items
 from basketmine.sources.scratch import materialize
 
-# Items are hashed into this many features, which bounds a model's size whatever the catalogue.
-_CLASSIFIER_FEATURES = 1 << 16
-_CLUSTER_FEATURES = 1 << 14
-
 
 def train_classifier(baskets: DataFrame, label_col: str, model_path: str) -> None:
     """Fit naive Bayes to labelled baskets, of which there must be some, and save the model."""
     baskets = materialize(baskets.select("items", label_col).dropna())
     indexer = StringIndexer(inputCol=label_col, outputCol="_label").fit(baskets)
     stages = [
-        _item_features("_features", _CLASSIFIER_FEATURES),
+        _item_features(baskets, "_features", len(indexer.labels)),
         NaiveBayes(
             featuresCol="_features", labelCol="_label", predictionCol="_class", probabilityCol="", smoothing=0.3
         ),
@@ -34,10 +31,10 @@ def train_clusters(baskets: DataFrame, n_clusters: int, model_path: str, seed: i
     is bought, not how much or whether there is a carrier bag.
     """
     baskets = materialize(baskets)
-    hashing = _item_features("_held", _CLUSTER_FEATURES)
-    rarity = IDF(inputCol="_held").fit(hashing.transform(baskets)).idf
+    index = _item_features(baskets, "_held", n_clusters)
+    rarity = IDF(inputCol="_held").fit(index.transform(baskets)).idf
     stages = [
-        hashing,
+        index,
         # An item that is in every basket keeps a little weight, as a zero vector has no angle.
         ElementwiseProduct(inputCol="_held", outputCol="_features", scalingVec=rarity + 0.01),
         KMeans(featuresCol="_features", k=n_clusters, distanceMeasure="cosine", maxIter=15, seed=seed),
@@ -50,5 +47,10 @@ def predict(baskets: DataFrame, model_path: str) -> DataFrame:
     return PipelineModel.load(model_path).transform(baskets).select(*baskets.columns, "prediction")
 
 
-def _item_features(output_col: str, n_features: int) -> HashingTF:
-    return HashingTF(inputCol="items", outputCol=output_col, numFeatures=n_features, binary=True)
+def _item_features(baskets: DataFrame, output_col: str, n_groups: int) -> PipelineModel:
+    """A feature for each item of the training baskets, and one that every basket has, even if all else is new."""
+    marked = "array_append(CAST(items AS ARRAY<STRING>), '')"
+    marking = SQLTransformer(statement=f"SELECT *, {marked} AS _marked FROM __THIS__")
+    n_features = len(distinct_items(baskets, n_groups)) + 1
+    index = CountVectorizer(inputCol="_marked", outputCol=output_col, vocabSize=n_features, binary=True)
+    return Pipeline(stages=[marking, index]).fit(baskets)

@@ -3,14 +3,27 @@
 The baskets here have a non-null ``shopper_id``.
 """
 
-from pyspark.ml.recommendation import ALS
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketmine.functions import bitmaps, factors
+from basketmine.models.catalogue import distinct_items
 from basketmine.operators.baskets import item_counts, measure
 from basketmine.operators.neighbours import best_matches
-from basketmine.operators.ranking import number_rows, top_per_group
-from basketmine.sources.scratch import lookup, materialize
+from basketmine.operators.ranking import top_per_group
+from basketmine.sources.scratch import lookup, materialize, release, spread
+
+# How much surer a purchase is than its absence, and how strongly factors are drawn towards zero.
+_CONFIDENCE = 4.0
+_PENALTY = 0.3
+
+# A task passes on its sums for this many items at a time, and holds those of this many blocks at most.
+_BLOCK_ITEMS = 256
+_MAX_OPEN_BLOCKS = 256
 
 # How much an item's overall popularity counts next to a shopper's learned taste.
 _POPULARITY_WEIGHT = 1.0
@@ -22,35 +35,34 @@ _PRIOR_BASKETS = 10
 _DISCOUNT = 0.8
 
 
-def train_tastes(baskets: DataFrame, rank: int = 16, seed: int = 0) -> tuple[DataFrame, DataFrame]:
+def train_tastes(
+    baskets: DataFrame, rank: int = 16, n_iterations: int = 5, seed: int = 0
+) -> tuple[DataFrame, DataFrame]:
     """A model as two tables: ``(shopper_id, vector, bought)`` and ``(item, vector)``.
 
     The vectors are factors from implicit-feedback ALS (Hu, Koren and Volinsky, 2008), with one
     more number for popularity, which steadies the scores of shoppers with few purchases.
     """
-    counts = materialize(item_counts(baskets, ["shopper_id"]))
-    shoppers = counts.groupBy("shopper_id").agg(F.collect_list("item").alias("bought"))
-    items = counts.groupBy("item").agg(F.count("*").alias("n_shoppers"))
-    n_counts = counts.count()
-    if not n_counts:
-        nothing = F.array().cast("array<float>").alias("vector")
-        return shoppers.select("shopper_id", nothing, "bought"), items.select("item", nothing)
-
-    shoppers, items = number_rows(shoppers, ["shopper_id"], "id"), number_rows(items, ["item"], "id")
-    ratings = (
-        counts.join(shoppers.select("shopper_id", F.col("id").alias("shopper_no")), "shopper_id")
-        .join(items.select("item", F.col("id").alias("item_no")), "item")
-        .select("shopper_no", "item_no", (1 + F.log("freq")).alias("rating"))
-    )
-    als = ALS(implicitPrefs=True, rank=rank, alpha=4.0, regParam=0.3, maxIter=5, seed=seed)
-    als.setUserCol("shopper_no").setItemCol("item_no")
-    model = als.setNumBlocks(baskets.sparkSession.sparkContext.defaultParallelism).fit(ratings)
-    appetite = F.array_append("features", (_POPULARITY_WEIGHT * F.size("bought")).cast("float"))
-    popularity = F.array_append("features", (F.col("n_shoppers") / n_counts).cast("float"))
-    return (
-        shoppers.join(model.userFactors, "id").select("shopper_id", appetite.alias("vector"), "bought"),
-        items.join(model.itemFactors, "id").select("item", popularity.alias("vector")),
-    )
+    purchases = F.sort_array(F.collect_list(F.struct("item", (_CONFIDENCE * (1 + F.log("freq"))).alias("confidence"))))
+    shoppers = item_counts(baskets, ["shopper_id"]).groupBy("shopper_id").agg(purchases.alias("own"))
+    shoppers = materialize(shoppers.select("shopper_id", F.col("own.item").alias("items"), "own.confidence"))
+    items, shoppers = distinct_items(shoppers, rank), materialize(spread(shoppers))
+    vectors, n_shoppers = np.random.default_rng(seed).normal(0, rank**-0.5, (len(items), rank)), np.zeros(len(items))
+    for _ in range(n_iterations if len(items) else 0):
+        vectors, n_shoppers = _refit_items(shoppers, items, vectors)
+    shared = baskets.sparkSession.sparkContext.broadcast((items, vectors))
+
+    @F.arrow_udf("array<double>")
+    def taste(lists: pa.Array, confidences: pa.Array) -> pa.Array:
+        rows, codes = bitmaps.encode(*bitmaps.flatten(lists), shared.value[0])
+        fitted = factors.fit_rows(rows, codes, confidences.flatten().to_numpy(), shared.value[1], _PENALTY)
+        return pa.array(list(fitted))
+
+    appetite = F.array_append(taste("items", "confidence"), _POPULARITY_WEIGHT * F.size("items"))
+    with_popularity = np.column_stack([vectors, n_shoppers / max(1, n_shoppers.sum())])
+    traits = pa.table({"item": items, "vector": pa.array(list(with_popularity), pa.list_(pa.float64()))})
+    tastes = shoppers.select("shopper_id", appetite.alias("vector"), F.col("items").alias("bought"))
+    return tastes, baskets.sparkSession.createDataFrame(traits)
 
 
 def suggest_new_items(shoppers: DataFrame, items: DataFrame, k: int) -> DataFrame:
@@ -85,3 +97,58 @@ def predict_next_basket(baskets: DataFrame, k: int) -> DataFrame:
     best = top_per_group(scores, ["shopper_id"], [F.desc("score"), "item"], k, "guess_rank")
     chance = (F.col("score") / (F.col("n_baskets") + _PRIOR_BASKETS)).alias("score")
     return best.join(shoppers, "shopper_id").select("shopper_id", "guess_rank", "item", chance)
+
+
+def _refit_items(shoppers: DataFrame, items: pa.Array, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One alternation, giving each item's new vector and its number of shoppers.
+
+    A task fits its own shoppers and adds up their part of each item's equations. So an item that
+    everybody buys costs the shuffle no more than any other.
+    """
+    shared, rank = shoppers.sparkSession.sparkContext.broadcast((items, vectors)), vectors.shape[1]
+
+    def fit_shoppers(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+        rows, codes = bitmaps.encode(*bitmaps.flatten(batch["items"]), shared.value[0])
+        confidences = batch["confidence"].flatten().to_numpy()
+        return rows, codes, confidences, factors.fit_rows(rows, codes, confidences, shared.value[1], _PENALTY)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Sums per block of items. Block -1 has the shoppers' Gram matrix."""
+        sums = {}
+
+        def flush() -> Iterator[pa.RecordBatch]:
+            while sums:
+                block, terms = sums.popitem()
+                yield pa.record_batch({"block": [block], "terms": [terms.tobytes()]})
+
+        for rows, codes, confidences, tastes in map(fit_shoppers, batches):
+            sums[-1] = sums.get(-1, 0) + tastes.T @ tastes
+            for keys, terms in factors.normal_equations(codes, tastes[rows], confidences):
+                blocks, places = np.divmod(keys, _BLOCK_ITEMS)
+                for block in np.unique(blocks).tolist():
+                    held = sums.setdefault(block, np.zeros((_BLOCK_ITEMS, terms.shape[1])))
+                    held[places[blocks == block]] += terms[blocks == block]
+                    if len(sums) > _MAX_OPEN_BLOCKS:
+                        yield from flush()
+        yield from flush()
+
+    def merge(key: tuple[pa.Scalar, ...], parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = sum(np.frombuffer(terms.as_py()) for batch in parts for terms in batch["terms"])
+        yield pa.record_batch({"block": [key[0].as_py()], "terms": [total.tobytes()]})
+
+    sums = shoppers.mapInArrow(add_up, "block bigint, terms binary")
+    sums = materialize(sums.groupBy("block").applyInArrow(merge, sums.schema))
+    gram = np.frombuffer(sums.where("block = -1").first().terms).reshape(rank, rank)
+
+    @F.arrow_udf("binary")
+    def solve(blocks: pa.Array) -> pa.Array:
+        matrices = (np.frombuffer(terms.as_py()).reshape(_BLOCK_ITEMS, -1) for terms in blocks)
+        used = (terms[terms[:, -1] > 0] for terms in matrices)
+        solutions = (np.column_stack([factors.solve_factors(terms, gram, _PENALTY), terms[:, -1]]) for terms in used)
+        return pa.array([solution.tobytes() for solution in solutions])
+
+    solved = sorted(sums.where("block >= 0").select("block", solve("terms")).collect())
+    release(sums)
+    shared.destroy()
+    fitted = np.frombuffer(b"".join(numbers for _, numbers in solved)).reshape(-1, rank + 1)
+    return fitted[:, :-1], fitted[:, -1]

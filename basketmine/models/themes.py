@@ -1,46 +1,60 @@
 """Overlapping shopping themes, by latent Dirichlet allocation with baskets as documents."""
 
+from collections.abc import Iterator
+from typing import NamedTuple
+
+import numpy as np
 import pyarrow as pa
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from basketmine.functions import bitmaps, factors
+from basketmine.models.catalogue import distinct_items
+from basketmine.operators.baskets import encode_items
 from basketmine.operators.ranking import top_per_group
-from basketmine.sources.scratch import materialize
+from basketmine.sources import files
+from basketmine.sources.scratch import materialize, read_stored, scratch_path, spread
+
+# How fast earlier mini-batches are forgotten, from 0.5 for quickly to 1 for never.
+_DECAY = 0.51
+
+
+class Themes(NamedTuple):
+    """Sorted items, and a column of weights on them for each theme, adding up to 1."""
+
+    items: pa.Array
+    weights: np.ndarray
 
 
-def train_themes(baskets: DataFrame, n_themes: int, n_steps: int = 30, seed: int = 0) -> PipelineModel:
-    """Fit themes to baskets, not all empty, in random mini-batches that together match their number.
+def train_themes(baskets: DataFrame, n_themes: int, n_steps: int = 20, seed: int = 0) -> Themes:
+    """Fit themes to baskets, not all empty, by online variational inference (Hoffman, Bach and Blei, 2010).
 
-    A theme has weights for the 262,144 commonest items at most.
+    The baskets are dealt into ``n_steps`` mini-batches, so each is used exactly once. Every item has a weight.
     """
-    lda = LDA(
-        featuresCol="_held",
-        topicDistributionCol="_mixture",
-        k=n_themes,
-        maxIter=n_steps,
-        subsamplingRate=1 / n_steps,
-        # MLlib's default offset of 1024 takes steps too small to learn from one sweep.
-        learningOffset=1.0,
-        optimizeDocConcentration=False,
-        seed=seed,
-    )
-    vectorizer = CountVectorizer(inputCol="items", outputCol="_held", binary=True)
-    return Pipeline(stages=[vectorizer, lda]).fit(materialize(baskets))
-
-
-def theme_weights(spark: SparkSession, model: PipelineModel) -> DataFrame:
-    """``(item, theme_id, weight)``: each theme as weights on the items, adding up to 1."""
-    vectorizer, lda = model.stages
-    weights = lda.topicsMatrix().toArray()
-    table = pa.table({"item": vectorizer.vocabulary, "weights": list(weights / weights.sum(axis=0))})
-    by_item = spark.createDataFrame(table, "item string, weights array<double>")
+    spark, baskets = baskets.sparkSession, materialize(baskets)
+    items, folder = distinct_items(baskets, n_themes), scratch_path(spark, "mini-batches")
+    step = F.pmod(F.xxhash64("basket_id", F.lit(seed)), F.lit(n_steps)).alias("step")
+    encode_items(spread(baskets).select("items", step), items).write.partitionBy("step").parquet(folder)
+    counts = np.random.default_rng(seed).gamma(1.0, size=(len(items), n_themes))
+    for number, name in enumerate(sorted(files.list_names(spark, folder, "step=*")), 1):
+        batch = read_stored(spark, "items array<bigint>", f"{folder}/{name}")
+        counts += number**-_DECAY * (_expected_counts(batch, _as_weights(counts)) * n_steps - counts)
+    return Themes(items, _as_weights(counts))
+
+
+def theme_weights(spark: SparkSession, themes: Themes) -> DataFrame:
+    """``(item, theme_id, weight)``: the whole model as a table, which ``read_themes`` reads back."""
+    by_item = spark.createDataFrame(pa.table({"item": themes.items, "weights": list(themes.weights)}))
     return by_item.select("item", F.posexplode("weights").alias("theme_id", "weight"))
 
 
+def read_themes(weights: DataFrame) -> Themes:
+    """The model in a table that ``theme_weights`` made."""
+    table = weights.toArrow().sort_by([("item", "ascending"), ("theme_id", "ascending")])
+    items = table["item"].unique()
+    return Themes(items, table["weight"].to_numpy().reshape(len(items), -1))
+
+
 def typical_items(weights: DataFrame, k: int) -> DataFrame:
     """``(theme_id, typical)``: the ``k`` items that most set each theme apart from the others.
 
@@ -53,10 +67,40 @@ def typical_items(weights: DataFrame, k: int) -> DataFrame:
     return leading.groupBy("theme_id").agg(in_order.alias("typical"))
 
 
-def theme_mixtures(baskets: DataFrame, model: PipelineModel) -> DataFrame:
-    """Add ``mixture``: a basket's share of each theme, adding up to 1, and even if it is empty."""
-    n_themes = model.stages[-1].getK()
-    inferred = model.transform(baskets).withColumn("mixture", vector_to_array("_mixture"))
-    even = F.array_repeat(F.lit(1 / n_themes), n_themes)
-    mixture = F.when(F.array_max("mixture") > 0, F.col("mixture")).otherwise(even)
-    return inferred.select(*baskets.columns, mixture.alias("mixture"))
+def theme_mixtures(baskets: DataFrame, themes: Themes) -> DataFrame:
+    """Add ``mixture``: a basket's share of each theme, adding up to 1, and even if none of its items is known."""
+    shared = baskets.sparkSession.sparkContext.broadcast(tuple(themes))
+
+    @F.arrow_udf("array<double>")
+    def mixture(lists: pa.Array) -> pa.Array:
+        items, weights = shared.value
+        rows, codes = bitmaps.encode(*bitmaps.flatten(lists), items)
+        return pa.array(list(factors.infer_mixtures(rows, weights[codes], len(lists))[0]))
+
+    return spread(baskets).withColumn("mixture", mixture("items"))
+
+
+def _as_weights(counts: np.ndarray) -> np.ndarray:
+    smoothed = counts + 1 / counts.shape[1]
+    return smoothed / smoothed.sum(axis=0)
+
+
+def _expected_counts(coded: DataFrame, weights: np.ndarray) -> np.ndarray:
+    """How many of each item's occurrences in some baskets each theme accounts for."""
+    shared, names = coded.sparkSession.sparkContext.broadcast(weights), [f"theme_{n}" for n in range(weights.shape[1])]
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros_like(shared.value)
+        for batch in batches:
+            rows, codes = map(np.asarray, bitmaps.flatten(batch["items"]))
+            _, shares = factors.infer_mixtures(rows, shared.value[codes], len(batch))
+            totals += factors.sum_by(codes, shares, len(totals))
+        seen = np.flatnonzero(totals.any(axis=1))
+        yield pa.record_batch([seen, *totals[seen].T], ["code", *names])
+
+    partial = coded.mapInArrow(count, ", ".join(["code bigint", *(f"{name} double" for name in names)]))
+    codes, *columns = partial.groupBy("code").sum(*names).toArrow().columns
+    shared.destroy()
+    counts = np.zeros_like(weights)
+    counts[codes.to_numpy()] = np.column_stack(columns)
+    return counts

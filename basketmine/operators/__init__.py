@@ -10,5 +10,5 @@ They share a few shapes, in which an itemset is a sorted array without nulls or
   confidence, lift``
 
 An operator that reads its input more than once stores it first, and so starts Spark jobs when it
-is called.
+is called. The miners also take ``items`` in any order, and with nulls or repeats.
 """

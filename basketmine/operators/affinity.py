@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketmine.functions.exact import Ratio, at_most, product
-from basketmine.operators.baskets import item_counts
+from basketmine.operators.baskets import item_counts, stored_baskets
 from basketmine.operators.counting import count_candidates
 from basketmine.operators.itemsets import frequent_items
 from basketmine.operators.pairs import as_pairs, both_ways, frequent_pairs, item_pairs
@@ -40,7 +40,7 @@ def with_significance(pairs: DataFrame, false_discovery_rate: float) -> DataFram
     statistic = F.try_divide(total * excess * excess, left * right * (total - left) * (total - right))
     scored = pairs.withColumn("chi_square", F.coalesce(statistic, F.lit(0.0)))
     ranked = number_rows(scored, [F.desc("chi_square")], "place")
-    ranked = ranked.withColumn("p_value", upper_tail("chi_square"))
+    ranked = materialize(ranked.withColumn("p_value", upper_tail("chi_square")))
     allowed = false_discovery_rate * F.col("place") / ranked.agg(F.count("*")).scalar()
     weakest = ranked.where(F.col("p_value") <= allowed).agg(F.min("chi_square")).scalar()
     is_significant = F.coalesce(F.col("chi_square") >= weakest, F.lit(False))
@@ -53,7 +53,7 @@ def stratified_pairs(baskets: DataFrame, stratum_col: str, threshold: Threshold)
     The adjusted lift expects the items to be independent only within each stratum, such as a store
     or a size of basket. It falls to 1 where the strata alone explain a pair.
     """
-    baskets = materialize(baskets)
+    baskets = stored_baskets(baskets)
     sizes = baskets.groupBy(stratum_col).agg(F.count("*").alias("size"))
     shares = lookup(item_counts(baskets, [stratum_col]).join(sizes, stratum_col))
     freq = F.col("freq")
@@ -73,7 +73,7 @@ def avoiding_pairs(baskets: DataFrame, groups: DataFrame, threshold: Threshold,
     ``groups`` gives each ``item`` one ``group``. Only frequent items are paired, and there are at
     most the mean basket size over the support of them, however many baskets there are.
     """
-    baskets = materialize(baskets)
+    baskets = stored_baskets(baskets)
     items = materialize(frequent_items(baskets, threshold).join(groups.dropna(), "item"))
     shelves = materialize(items.groupBy("group").agg(F.sort_array(F.collect_list("item")).alias("items")))
     candidates = item_pairs(shelves).select(F.array("item_a", "item_b").alias("itemset"))

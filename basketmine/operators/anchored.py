@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketmine.functions.exact import Ratio
-from basketmine.operators.baskets import longest_ids, measure
+from basketmine.operators.baskets import longest_ids, measure, stored_baskets
 from basketmine.operators.counting import count_by
+from basketmine.operators.groups import itemsets_by_group
 from basketmine.operators.pairs import both_ways, frequent_pairs
 from basketmine.operators.rules import with_ratios
-from basketmine.operators.two_pass import distinct_candidates, itemsets_by_group
+from basketmine.operators.two_pass import distinct_candidates
 from basketmine.sources.scratch import lookup, materialize
 from basketmine.threshold import Threshold
 
@@ -22,7 +23,7 @@ def tight_itemsets(baskets: DataFrame, min_count: int, min_all_confidence: Ratio
     All-confidence (Omiecinski, 2003) is a set's count over that of its commonest item. So each
     item is mined with its rarer partners, in its own baskets.
     """
-    baskets = materialize(baskets)
+    baskets = stored_baskets(baskets)
     pairs = frequent_pairs(baskets, Threshold(min_count=min_count), min_all_confidence=min_all_confidence)
     links = both_ways(pairs).where(F.struct("item_freq", "item") > F.struct("partner_freq", "partner"))
     found = _mine_around(baskets, links, Threshold(min_all_confidence, floor=min_count), None)
@@ -40,7 +41,7 @@ def target_rules(
 
     The threshold applies to the baskets that hold the target.
     """
-    baskets = materialize(baskets)
+    baskets = stored_baskets(baskets)
     # A few very long baskets need not be searched for partners, if they are assumed to hold them all.
     assumed = longest_ids(baskets, threshold.count_for(0) - 1)
     counts = materialize(

@@ -4,23 +4,27 @@ from collections.abc import Sequence
 from typing import NamedTuple
 from weakref import WeakKeyDictionary
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from basketmine.functions import bitmaps
 from basketmine.functions.itemsets import as_itemset
 from basketmine.functions.text import split_fields, tokenize
-from basketmine.sources.scratch import materialize
+from basketmine.operators.skew import join_lookup
+from basketmine.sources.scratch import fits_broadcast, materialize
 
 # Baskets with more items than this take their own route through steps that are not linear in length.
 LONG_BASKET = 1000
 
 
 class Extent(NamedTuple):
-    """How many baskets there are, how many items they hold in all, and how many at most."""
+    """How many baskets there are, how many items they hold in all and at most, and how many are no itemsets."""
 
     n_baskets: int
     n_items: int
     longest: int
+    n_untidy: int
 
 
 _extents: WeakKeyDictionary[DataFrame, Extent] = WeakKeyDictionary()
@@ -30,11 +34,42 @@ def measure(baskets: DataFrame) -> Extent:
     """The extent of stored baskets, computed once however many operators ask for it."""
     if baskets not in _extents:
         size = F.size("items")
-        totals = baskets.agg(F.count("*"), F.sum(size), F.max(size)).first()
+        misplaced = F.filter("items", lambda item, place: item.isNull() | (item >= F.get("items", place + 1)))
+        is_tidy = F.array_size(misplaced).eqNullSafe(0)
+        totals = baskets.agg(F.count("*"), F.sum(size), F.max(size), F.count_if(~is_tidy)).first()
         _extents[baskets] = Extent(*(total or 0 for total in totals))
     return _extents[baskets]
 
 
+def stored_baskets(baskets: DataFrame) -> DataFrame:
+    """Baskets ready for several passes. Lists in any order become itemsets, and null lists are dropped."""
+    baskets = materialize(baskets)
+    if not measure(baskets).n_untidy:
+        return baskets
+    return materialize(baskets.dropna(subset="items").withColumn("items", as_itemset("items")))
+
+
+def keep_items(baskets: DataFrame, items: DataFrame, column: str = "items") -> DataFrame:
+    """Cut the sets in a column down to the distinct values of ``item``. Every row stays.
+
+    The baskets are shuffled only if the items are too many to broadcast.
+    """
+    items = materialize(items)
+    if fits_broadcast(items):
+        listed = items.select("item").toArrow()["item"].combine_chunks()
+        return baskets.withColumn(column, _among(baskets, listed, column, as_codes=False))
+    numbered = materialize(baskets.withColumn("_row", F.monotonically_increasing_id()))
+    held = join_lookup(numbered.select("_row", F.explode(column).alias("item")), items, "item", "left_semi")
+    kept = to_baskets(held, "_row", "item").toDF("_row", "_kept")
+    cut = numbered.join(kept, "_row", "left").withColumn(column, F.coalesce("_kept", F.array()))
+    return cut.select(baskets.columns)
+
+
+def encode_items(baskets: DataFrame, items: pa.Array) -> DataFrame:
+    """Replace each item by its position in a sorted list that is small enough to broadcast, and drop the others."""
+    return baskets.withColumn("items", _among(baskets, items, "items", as_codes=True))
+
+
 def is_long() -> Column:
     """Whether a basket is very long."""
     return F.size("items") > LONG_BASKET
@@ -125,3 +160,14 @@ def size_profile(baskets: DataFrame) -> DataFrame:
         (count * F.shiftright(size.cast("bigint") * (size - 1), 1)).alias("n_pairs"),
         (baskets_up_to(size) / baskets_up_to(F.array_max("histogram").n_items)).alias("cumulative_share"),
     )
+
+
+def _among(baskets: DataFrame, items: pa.Array, column: str, as_codes: bool) -> Column:
+    shared = baskets.sparkSession.sparkContext.broadcast(items)
+
+    @F.arrow_udf("array<bigint>" if as_codes else dict(baskets.dtypes)[column])
+    def among(lists: pa.Array) -> pa.Array:
+        rows, codes = bitmaps.encode(*bitmaps.flatten(lists), shared.value)
+        return bitmaps.unflatten(rows, codes if as_codes else shared.value.take(codes), len(lists))
+
+    return among(column)

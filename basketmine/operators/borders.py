@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketmine.functions.itemsets import subsets_one_smaller
-from basketmine.operators.baskets import item_counts, measure
+from basketmine.operators.baskets import item_counts, measure, stored_baskets
 from basketmine.operators.counting import count_candidates
 from basketmine.operators.itemsets import frequent_itemsets
 from basketmine.operators.levelwise import next_candidates
@@ -37,7 +37,7 @@ def border_itemsets(baskets: DataFrame, threshold: Threshold) -> DataFrame:
     This is the negative border (Toivonen, 1996): as baskets arrive, no set can become frequent
     before one of these does. It includes sets that no basket holds.
     """
-    baskets = materialize(baskets)
+    baskets = stored_baskets(baskets)
     frequent = materialize(frequent_itemsets(baskets, threshold))
     singles = item_counts(baskets).select(F.array("item").alias("itemset"), "freq")
     longer = next_candidates(frequent).join(lookup(frequent), "itemset", "left_anti")

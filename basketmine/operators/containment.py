@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketmine.functions.itemsets import as_itemset, holds_all
-from basketmine.operators.baskets import split_by_length
+from basketmine.operators.baskets import split_by_length, stored_baskets
+from basketmine.operators.skew import join_lookup
 from basketmine.sources.scratch import fits_broadcast, lookup, materialize
 
 _PREFIX_LEN = 3
@@ -25,7 +26,7 @@ def match_candidates(baskets: DataFrame, candidates: DataFrame, on: Sequence[str
     Testing containment directly would compare every basket with every candidate; this uses
     equi-joins only.
     """
-    baskets, candidates = materialize(baskets), materialize(candidates)
+    baskets, candidates = stored_baskets(baskets), materialize(candidates)
     columns = [*baskets.columns, *(name for name in candidates.columns if name not in on)]
     usual, long = split_by_length(baskets)
     matches = _match_by_prefix(usual, candidates, list(on)).select(columns)
@@ -36,37 +37,48 @@ def _match_by_prefix(baskets: DataFrame, candidates: DataFrame, on: list[str]) -
     """Grow each basket's prefixes an item at a time, dropping those that no candidate starts with.
 
     Only candidates that share three items with a basket are compared with it in full. If they are
-    too large to broadcast, prefixes are shuffled without their basket, which is fetched again.
+    too large to broadcast, their distinct prefixes often are not.
     """
     is_small, size = fits_broadcast(candidates), F.size("items")
-    prefixes, position, keys = baskets, F.lit(-1), list(on)
-    for depth in range(_PREFIX_LEN):
-        # The position past the last item reads as null, which ends the prefix of a short set.
-        positions = F.sequence(F.least(position + 1, size), size)
-        prefixes = prefixes.withColumn("_position", F.explode(positions))
+    prefixes, position = baskets.withColumn("_prefix", F.slice("items", 1, 0)), F.lit(-1)
+    for length in range(1, _PREFIX_LEN + 1):
+        # The position past the last item adds nothing, which ends the prefix of a short set.
+        prefixes = prefixes.withColumn("_position", F.explode(F.sequence(F.least(position + 1, size), size)))
         position = F.col("_position")
-        keys.append(f"_item_{depth}")
-        prefixes = prefixes.withColumn(keys[-1], F.get("items", position))
-        candidates = candidates.withColumn(keys[-1], F.get("itemset", depth))
-
-        wanted = candidates.withColumnsRenamed({key: f"_wanted_{key}" for key in keys})
-        agree = [F.equal_null(key, f"_wanted_{key}") for key in keys]
-        how = "inner" if depth == _PREFIX_LEN - 1 else "left_semi"
+        prefixes = prefixes.withColumn("_prefix", F.concat("_prefix", F.slice("items", position + 1, 1)))
+        prefixes = prefixes.withColumn("_key", F.struct(*on, "_prefix"))
+        start = F.slice(F.sort_array("itemset"), 1, length).alias("_prefix")
+        wanted = candidates.withColumn("_key", F.struct(*on, start)).drop(*on)
         if is_small:
-            prefixes = prefixes.join(F.broadcast(wanted), agree, how)
-        else:
-            kept = prefixes.select("basket_id", "_position", *keys).join(wanted, agree, how)
-            prefixes = kept.join(baskets, ["basket_id", *on])
+            prefixes = prefixes.join(F.broadcast(wanted), "_key", "inner" if length == _PREFIX_LEN else "left_semi")
+        elif fits_broadcast(keys := materialize(wanted.select("_key").distinct())):
+            prefixes = prefixes.join(F.broadcast(keys), "_key", "left_semi")
+        elif length < _PREFIX_LEN:
+            prefixes = _join_apart(prefixes, baskets, keys, on, "left_semi")
+    if not is_small:
+        prefixes = _join_apart(prefixes, baskets, wanted, on, "inner")
     return prefixes.where((F.size("itemset") <= _PREFIX_LEN) | holds_all("items", "itemset"))
 
 
+def _join_apart(prefixes: DataFrame, baskets: DataFrame, wanted: DataFrame, on: list[str], how: str) -> DataFrame:
+    """Join prefixes without their baskets, which are fetched again. Hot prefixes are not shuffled."""
+    bare = materialize(prefixes.select("basket_id", "_position", "_key"))
+    kept = join_lookup(bare, wanted, "_key", how)
+    return kept.select("*", "_key.*").join(baskets, ["basket_id", *on])
+
+
 def _match_by_items(baskets: DataFrame, candidates: DataFrame, on: list[str]) -> DataFrame:
     """Count the members of each candidate that a basket holds, which is linear in its length."""
-    members = candidates.select(*on, "itemset").distinct().withColumn("_item", F.explode("itemset"))
+
+    def by_item(rows: DataFrame, items: str) -> DataFrame:
+        return rows.withColumn("_item", F.explode(items)).withColumn("_key", F.struct(*on, "_item"))
+
+    members = by_item(candidates.select(*on, "itemset").distinct(), "itemset")
+    held = by_item(baskets, "items").select("basket_id", "_key")
+    # No item is a large share of a long basket, but one may be in most candidates.
+    met = held.join(F.broadcast(members), "_key") if fits_broadcast(candidates) else join_lookup(members, held, "_key")
     return (
-        baskets.select("basket_id", *on, F.explode("items").alias("_item"))
-        .join(members, [*on, "_item"])
-        .groupBy("basket_id", *on, "itemset")
+        met.groupBy("basket_id", *on, "itemset")
         .agg(F.count("*").alias("_held"))
         .where(F.col("_held") == F.size("itemset"))
         .join(lookup(candidates), [*on, "itemset"])

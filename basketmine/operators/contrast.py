@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketmine.functions.exact import Ratio, at_least, product
-from basketmine.operators.baskets import item_counts, measure
+from basketmine.functions.itemsets import holds_all
+from basketmine.operators.baskets import item_counts, measure, stored_baskets
+from basketmine.operators.containment import match_candidates
 from basketmine.operators.counting import count_by
+from basketmine.operators.groups import find_group_candidates
 from basketmine.operators.rules import derive_rules, with_ratios
-from basketmine.operators.two_pass import find_group_candidates
 from basketmine.sources.scratch import lookup, materialize
 from basketmine.threshold import Threshold
 
@@ -48,7 +50,7 @@ def shifting_itemsets(baskets: DataFrame, is_late_col: str, threshold: Threshold
     A set is ``rising`` if it is frequent in the late baskets at ``min_growth`` times its early
     support, and ``falling`` the other way about (Dong and Li, 1999).
     """
-    baskets = materialize(baskets)
+    baskets = stored_baskets(baskets)
     is_late = F.col(is_late_col)
     n_early, n_late = baskets.agg(F.count_if(~is_late), F.count_if(is_late)).first()
     counts = (
@@ -78,7 +80,7 @@ def rule_history(
     It covers each rule that holds in at least one. Periods are calendar units such as months, so
     their list is short.
     """
-    baskets = materialize(baskets)
+    baskets = stored_baskets(baskets)
     counts = _count_across_groups(baskets, period_col, threshold, max_len)
     is_frequent = F.col("freq") >= threshold.count_column("n_baskets")
     rules = derive_rules(counts.where(is_frequent), min_confidence, by=[period_col])
@@ -103,6 +105,26 @@ def rule_history(
     )
 
 
+def split_by_marking(rules: DataFrame, baskets: DataFrame, marked_col: str) -> DataFrame:
+    """Add how rules fare where some item of the antecedent is in a basket's list ``marked_col``, and elsewhere.
+
+    The columns are ``marked_baskets``, ``plain_baskets``, ``marked_freq`` and ``plain_freq``: those
+    that hold the antecedent, and those of them that hold the consequent too.
+    """
+    rules = materialize(rules)
+    is_marked, is_hit = F.arrays_overlap("itemset", marked_col), holds_all("items", "consequent")
+    sides = {"marked": is_marked, "plain": ~is_marked}
+    counts = (
+        match_candidates(baskets, rules.select(F.col("antecedent").alias("itemset"), "consequent"))
+        .groupBy(F.col("itemset").alias("antecedent"), "consequent")
+        .agg(
+            *(F.count_if(side).alias(f"{name}_baskets") for name, side in sides.items()),
+            *(F.count_if(side & is_hit).alias(f"{name}_freq") for name, side in sides.items()),
+        )
+    )
+    return rules.join(counts, ["antecedent", "consequent"])
+
+
 def _count_across_groups(
     baskets: DataFrame, group_col: str, threshold: Threshold, max_len: int | None = None
 ) -> DataFrame:

@@ -1,7 +1,9 @@
-"""Exact counts of given candidates, in one pass over the baskets."""
+"""Exact counts of given candidates, as a rule in one pass over the baskets."""
 
 import logging
+import math
 from collections.abc import Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -10,12 +12,16 @@ from pyspark.sql import functions as F
 
 from basketmine.functions import bitmaps
 from basketmine.operators.containment import match_candidates
-from basketmine.sources.scratch import fits_broadcast, materialize
+from basketmine.sources.scratch import fits_broadcast, materialize, memory_size
 from basketmine.threshold import Threshold
 
 log = logging.getLogger(__name__)
 
 MAX_BROADCAST_CANDIDATES = 200_000
+# Each slice of the candidates is a pass over the baskets. Beyond this many, a join costs less.
+MAX_SLICES = 16
+
+_SLICE_BYTES = 32 << 20
 _MAX_OPEN_COUNTS = 4_000_000
 
 
@@ -52,21 +58,29 @@ def filter_support(counts: DataFrame, n_baskets: int, threshold: Threshold) -> D
 
 
 def _partial_counts(baskets: DataFrame, candidates: DataFrame, by: list[str]) -> DataFrame:
-    """Counts still to be added up: from bitmaps for a short list of candidates, else from a join."""
+    """Counts still to be added up: from bitmaps, a slice of the candidates at a time, or else from a join."""
+    itemsets = candidates.select("itemset")
     if fits_broadcast(candidates):
-        listed = candidates.select("itemset").limit(MAX_BROADCAST_CANDIDATES + 1).toArrow()
+        listed = itemsets.limit(MAX_BROADCAST_CANDIDATES + 1).toArrow()
         if listed.num_rows <= MAX_BROADCAST_CANDIDATES:
             log.info("Counting %d candidates with bitmaps", listed.num_rows)
-            return _count_in_tasks(baskets, listed["itemset"].combine_chunks(), by)
-    log.info("Counting candidates by a join, as they are too many to broadcast")
+            return _count_in_tasks(baskets, listed, by)
+    n_slices = math.ceil(max(1, itemsets.count() / MAX_BROADCAST_CANDIDATES, memory_size(itemsets) / _SLICE_BYTES))
+    if n_slices <= MAX_SLICES:
+        log.info("Counting candidates with bitmaps, in %d slices", n_slices)
+        slices = (itemsets.where(F.pmod(F.xxhash64("itemset"), F.lit(n_slices)) == n) for n in range(n_slices))
+        baskets = materialize(baskets)
+        return reduce(DataFrame.union, (_count_in_tasks(baskets, some.toArrow(), by) for some in slices))
+    log.info("Counting candidates by a join, as they would take %d passes", n_slices)
     # Equal baskets are matched once, since many copies of one would repeat all of its matches.
     distinct = baskets.groupBy(*by, "items").agg(F.count("*").alias("freq"))
     distinct = distinct.withColumn("basket_id", F.monotonically_increasing_id())
     return match_candidates(distinct, candidates.select("itemset")).select(*by, "itemset", "freq")
 
 
-def _count_in_tasks(baskets: DataFrame, itemsets: pa.ListArray, by: list[str]) -> DataFrame:
+def _count_in_tasks(baskets: DataFrame, candidates: pa.Table, by: list[str]) -> DataFrame:
     """Count where the baskets lie, so that only one row per task, group and candidate moves."""
+    itemsets = candidates["itemset"].combine_chunks()
     shared = baskets.sparkSession.sparkContext.broadcast(itemsets)
     max_open_groups = _MAX_OPEN_COUNTS // max(1, len(itemsets))
 

@@ -5,14 +5,17 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketmine.operators.baskets import item_counts, measure
+from basketmine.operators.baskets import item_counts, measure, stored_baskets
 from basketmine.operators.counting import count_by
-from basketmine.sources.scratch import lookup, materialize
+from basketmine.sources.scratch import lookup, materialize, release
 from basketmine.sources.tables import from_rows
 
 # Baskets are counted by which of this many leading items they hold: 65,536 counts at most.
 _SHORTLIST = 16
 
+# The most sets that one step collects. Any others get their turn in the next.
+_SETS_PER_STEP = 1_000
+
 
 def greedy_cover(baskets: DataFrame, n_picks: int) -> DataFrame:
     """``(pick_no, item, new_baskets, reached_share)``: each pick reaches the most new baskets.
@@ -21,7 +24,7 @@ def greedy_cover(baskets: DataFrame, n_picks: int) -> DataFrame:
     of the leading items for as long as they beat the best item outside. That needs far fewer
     passes over the baskets than one per pick.
     """
-    baskets = materialize(baskets)
+    baskets = stored_baskets(baskets)
     n_baskets = measure(baskets).n_baskets
     picks, n_reached, unreached = [], 0, baskets
     while len(picks) < n_picks:
@@ -46,36 +49,38 @@ def greedy_cover(baskets: DataFrame, n_picks: int) -> DataFrame:
     return from_rows(baskets.sparkSession, picks, pick_no="int", item=item_type, **reach)
 
 
-def code_table(baskets: DataFrame, itemsets: DataFrame, max_sets: int, n_steps: int = 4) -> DataFrame:
-    """Up to ``max_sets`` of the frequent ``itemsets``, chosen to describe the baskets most briefly.
+def code_table(baskets: DataFrame, itemsets: DataFrame, max_sets: int | None = None) -> DataFrame:
+    """Those of the frequent ``itemsets`` that describe the baskets most briefly, or the first ``max_sets``.
 
     As in Vreeken, van Leeuwen and Siebes (2011), a basket is written as a code for each chosen set
     that still fits into it, in the order of choice, and one for each item left over. The more a
     code is used, the shorter it is. Each step counts the sets in what is left of the baskets and
-    takes the best that share no item, so near copies of a chosen set never come up.
+    takes the best that share no item, so near copies of a chosen set never come up. It ends when no
+    set would shorten the description.
 
     Returns ``(set_rank, itemset, freq, usage, bits_saved, compression_ratio)``: the baskets that use
     the set, what it saves net of its own entry, and the length so far over that by single items.
     """
-    baskets, itemsets = materialize(baskets), materialize(itemsets)
+    baskets, itemsets = stored_baskets(baskets), materialize(itemsets)
     n_items = n_codes = measure(baskets).n_items
     plain_bits = F.log2(n_items / F.col("freq"))
     plain_length = length = item_counts(baskets).agg(F.sum(F.col("freq") * plain_bits)).first()[0]
     chosen, left_over = [], baskets
-    for step in range(1, n_steps + 1):
+    while len(chosen) != max_sets:
         counts = count_by(left_over, itemsets).withColumnRenamed("freq", "usage")
         counts = materialize(counts.join(lookup(itemsets), "itemset").withColumn("plain_bits", plain_bits))
-        # Places are kept for the later steps, in which sets that overlap these ones get their turn.
-        n_places = math.ceil((max_sets - len(chosen)) / (n_steps - step + 1))
-        best = _best_disjoint_sets(counts, n_codes).take(n_places)
-        for row in best:
+        taken = []
+        for row in _best_disjoint_sets(counts, n_codes).take(_SETS_PER_STEP):
             fewer_codes = n_codes - (len(row.itemset) - 1) * row.usage
             saved = n_codes * math.log2(n_codes) - fewer_codes * math.log2(fewer_codes) - row.cost
-            n_codes, length = fewer_codes, length - saved
-            chosen.append((len(chosen) + 1, row.itemset, row.freq, row.usage, saved, length / plain_length))
-        if not best or len(chosen) == max_sets or step == n_steps:
+            if saved > 0 and len(chosen) != max_sets:
+                n_codes, length = fewer_codes, length - saved
+                chosen.append((len(chosen) + 1, row.itemset, row.freq, row.usage, saved, length / plain_length))
+                taken.append(row.itemset)
+        if not taken:
             break
-        left_over = _take_out(left_over, [row.itemset for row in best])
+        spent, left_over = left_over, _take_out(left_over, taken)
+        release(counts, *([] if spent is baskets else [spent]))
     scores = {"freq": "bigint", "usage": "bigint", "bits_saved": "double", "compression_ratio": "double"}
     return from_rows(baskets.sparkSession, chosen, set_rank="int", itemset=dict(baskets.dtypes)["items"], **scores)
 

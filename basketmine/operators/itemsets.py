@@ -5,11 +5,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketmine.functions.itemsets import format_itemset
-from basketmine.operators.baskets import item_counts, measure
+from basketmine.operators.baskets import item_counts, measure, stored_baskets
 from basketmine.operators.counting import filter_support
 from basketmine.operators.levelwise import levelwise_itemsets
 from basketmine.operators.ranking import number_rows
-from basketmine.operators.two_pass import TooManyCandidates, evaluate_candidates, find_candidates, suits_two_pass
+from basketmine.operators.two_pass import chunk_candidates, evaluate_candidates, fewest_chunks
 from basketmine.sources.scratch import materialize
 from basketmine.threshold import Threshold
 
@@ -34,21 +34,33 @@ def frequent_itemsets(
         raise ValueError(f"method must be one of {METHODS}, got {method!r}")
     if max_len is not None and max_len < 1:
         raise ValueError(f"max_len must be at least 1, got {max_len}")
-    baskets = materialize(baskets)
+    baskets = stored_baskets(baskets)
     if method == "fpgrowth":
         return _fp_growth(baskets, threshold, max_len)
-    if method == "son" or (method == "auto" and (n_chunks is not None or suits_two_pass(baskets, threshold))):
-        try:
-            return evaluate_candidates(baskets, find_candidates(baskets, threshold, max_len, n_chunks), threshold)
-        except TooManyCandidates:
-            if method == "son":
-                raise
+    if method == "son" and n_chunks is None and fewest_chunks(baskets) > 1:
+        n_chunks = fewest_chunks(baskets)
+    if method != "levelwise" and (candidates := chunk_candidates(baskets, threshold, max_len, n_chunks)) is not None:
+        return evaluate_candidates(baskets, candidates, threshold)
+    if method == "son":
+        raise ValueError("the chunks would propose more sets than a task can hold; mine level by level")
     return levelwise_itemsets(baskets, threshold, max_len)
 
 
+def find_candidates(
+    baskets: DataFrame, threshold: Threshold, max_len: int | None = None, n_chunks: int | None = None
+) -> DataFrame:
+    """First pass, for any input: candidates that include every frequent set.
+
+    They come from chunks where that works. Otherwise they are the frequent sets themselves, mined level by level.
+    """
+    baskets = stored_baskets(baskets)
+    candidates = chunk_candidates(baskets, threshold, max_len, n_chunks)
+    return levelwise_itemsets(baskets, threshold, max_len).select("itemset") if candidates is None else candidates
+
+
 def frequent_items(baskets: DataFrame, threshold: Threshold) -> DataFrame:
     """``(item, freq, n_baskets, support)`` for every frequent single item."""
-    baskets = materialize(baskets)
+    baskets = stored_baskets(baskets)
     return filter_support(item_counts(baskets), measure(baskets).n_baskets, threshold)
 
 
@@ -61,7 +73,7 @@ def top_itemsets(baskets: DataFrame, k: int) -> DataFrame:
     """
     if k < 1:
         raise ValueError(f"k must be at least 1, got {k}")
-    baskets = materialize(baskets)
+    baskets = stored_baskets(baskets)
     size = F.size("itemset")
     order = [F.desc("freq"), size, format_itemset("itemset")]
 

@@ -4,13 +4,14 @@ It is slower than two-pass mining, but nothing has to fit in a task, whatever th
 """
 
 import logging
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketmine.functions.itemsets import subsets_one_smaller
-from basketmine.operators.baskets import item_counts, measure
+from basketmine.operators.baskets import item_counts, measure, stored_baskets
 from basketmine.operators.counting import count_by, filter_support
 from basketmine.operators.pairs import frequent_pairs, item_pairs
 from basketmine.sources.scratch import lookup, materialize
@@ -21,7 +22,7 @@ log = logging.getLogger(__name__)
 
 def levelwise_itemsets(baskets: DataFrame, threshold: Threshold, max_len: int | None = None) -> DataFrame:
     """Frequent itemsets, each size counted from the candidates that the size below allows."""
-    baskets = materialize(baskets)
+    baskets = stored_baskets(baskets)
     n_baskets = measure(baskets).n_baskets
     levels = []
     while len(levels) != max_len and not (levels and levels[-1].isEmpty()):
@@ -36,18 +37,18 @@ def levelwise_itemsets(baskets: DataFrame, threshold: Threshold, max_len: int |
     return reduce(DataFrame.unionByName, levels)
 
 
-def next_candidates(itemsets: DataFrame) -> DataFrame:
-    """``(itemset)``: the sets of two or more items whose subsets one smaller are all given."""
+def next_candidates(itemsets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``(by..., itemset)``: the sets of two or more items whose subsets one smaller are all given in a group."""
     itemsets = materialize(itemsets)
     prefix = F.slice("itemset", 1, F.size("itemset") - 1).alias("prefix")
     endings = F.sort_array(F.collect_list(F.element_at("itemset", -1))).alias("items")
-    siblings = item_pairs(materialize(itemsets.groupBy(prefix).agg(endings)), keep=["prefix"])
+    siblings = item_pairs(materialize(itemsets.groupBy(*by, prefix).agg(endings)), keep=[*by, "prefix"])
     return (
-        siblings.select(F.concat("prefix", F.array("item_a", "item_b")).alias("candidate"))
+        siblings.select(*by, F.concat("prefix", F.array("item_a", "item_b")).alias("candidate"))
         .withColumn("itemset", F.explode(subsets_one_smaller("candidate")))
-        .join(lookup(itemsets), "itemset", "left_semi")
-        .groupBy(F.col("candidate").alias("itemset"))
+        .join(lookup(itemsets), [*by, "itemset"], "left_semi")
+        .groupBy(*by, F.col("candidate").alias("itemset"))
         .count()
         .where(F.col("count") == F.size("itemset"))
-        .select("itemset")
+        .drop("count")
     )

@@ -1,26 +1,20 @@
 """Exact pair counts, also at thresholds too low for chunks to be mined on their own.
 
-A basket's pairs are never stored or shuffled one by one: they flow from the scan through the
-pruning filters into a partial count, all within one task.
+Baskets are cut down to their frequent items before they are paired. The pairs are never stored or
+shuffled one by one: they flow through the pruning filters into a partial count, all within one task.
 """
 
 from collections.abc import Sequence
-from contextlib import suppress
 from itertools import chain
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketmine.functions.exact import Ratio, as_fraction, at_least
-from basketmine.operators.baskets import longest_ids, measure, split_by_length, to_baskets
-from basketmine.operators.two_pass import (
-    MIN_LOCAL_COUNT,
-    TooManyCandidates,
-    evaluate_candidates,
-    find_candidates,
-    suits_two_pass,
-)
-from basketmine.sources.scratch import fits_broadcast, lookup, materialize, spread, task_count
+from basketmine.operators.baskets import encode_items, keep_items, longest_ids, measure, split_by_length, stored_baskets
+from basketmine.operators.two_pass import MIN_LOCAL_COUNT, chunk_candidates, evaluate_candidates
+from basketmine.sources.scratch import fits_broadcast, materialize, spread, task_count
 from basketmine.threshold import Threshold
 
 # No task pairs more than this many items of a long basket with as many others.
@@ -67,15 +61,14 @@ def frequent_pairs(
     The result is the same in every case. ``min_all_confidence`` keeps only the pairs that are in
     that share of the baskets of their commoner item.
     """
-    baskets = materialize(baskets)
+    baskets = stored_baskets(baskets)
     n_baskets = measure(baskets).n_baskets
     min_count = threshold.count_for(n_baskets)
-    pairs = None
-    if n_buckets is None and min_count >= MIN_LOCAL_COUNT and suits_two_pass(baskets, threshold):
-        with suppress(TooManyCandidates):
-            found = materialize(evaluate_candidates(baskets, find_candidates(baskets, threshold, max_len=2), threshold))
-            pairs = as_pairs(found, found.where(F.size("itemset") == 1).withColumn("item", F.get("itemset", 0)))
-    if pairs is None:
+    suits_chunks = n_buckets is None and min_count >= MIN_LOCAL_COUNT
+    if suits_chunks and (candidates := chunk_candidates(baskets, threshold, max_len=2)) is not None:
+        found = materialize(evaluate_candidates(baskets, candidates, threshold))
+        pairs = as_pairs(found, found.where(F.size("itemset") == 1).withColumn("item", F.get("itemset", 0)))
+    else:
         pairs = _count_pairs(baskets, min_count, n_buckets, float(as_fraction(min_all_confidence)))
     if min_all_confidence:
         pairs = pairs.where(at_least("freq", min_all_confidence, F.greatest("freq_a", "freq_b")))
@@ -119,15 +112,22 @@ def _count_pairs(baskets: DataFrame, min_count: int, n_buckets: int | None, min_
         .groupBy("item")
         .agg(F.count("*").alias("freq"), F.bit_or("aside").alias("aside"))
         .where(F.col("freq") >= min_count)
-        .withColumn("code", F.monotonically_increasing_id())
     )
-    left, right = (lookup(items).toDF(*(f"{name}_{side}" for name in items.columns)) for side in "ab")
     if fits_broadcast(items):
-        pairs, key = item_pairs(paired).join(left, "item_a").join(right, "item_b"), ["code_a", "code_b"]
-        pairs = pairs.where(F.least("freq_a", "freq_b") + 1 >= F.greatest("freq_a", "freq_b") * min_ratio)
+        listed = items.toArrow().sort_by("item")
+        coded = encode_items(paired.select("items"), listed["item"].combine_chunks())
+        listed = listed.append_column("code", [np.arange(len(listed))])
+        items = F.broadcast(baskets.sparkSession.createDataFrame(listed))
     else:
-        held = paired.select("basket_id", F.explode("items").alias("item")).join(items, "item", "left_semi")
-        pairs, key = item_pairs(materialize(to_baskets(held, "basket_id", "item"))), ["item_a", "item_b"]
+        coded, items = keep_items(paired.select("items"), items), items.withColumn("code", F.col("item"))
+        # Looking up both counts ahead of the aggregate would shuffle every pair.
+        min_ratio = 0
+    left, right = (items.toDF(*(f"{name}_{side}" for name in items.columns)) for side in "ab")
+    key = ["code_a", "code_b"]
+    pairs = item_pairs(materialize(coded)).toDF(*key)
+    if min_ratio:
+        pairs = pairs.join(left, key[0]).join(right, key[1])
+        pairs = pairs.where(F.least("freq_a", "freq_b") + 1 >= F.greatest("freq_a", "freq_b") * min_ratio)
 
     # Baskets set aside can add to a pair afterwards, so fewer than min_count may be enough here.
     min_seen = min_count - (measure(baskets).n_baskets - measure(paired).n_baskets)

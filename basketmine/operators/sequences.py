@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
 from basketmine.functions import utc
-from basketmine.operators.itemsets import frequent_itemsets
-from basketmine.operators.rules import derive_rules
-from basketmine.sources.scratch import lookup, materialize
+from basketmine.operators.baskets import item_counts, keep_items
+from basketmine.operators.rules import with_ratios
+from basketmine.operators.skew import join_lookup
+from basketmine.sources.scratch import lookup, materialize, spread, task_count
 from basketmine.threshold import Threshold
 
-# An owner with more purchases than this is joined in several slices.
+# An owner with more purchases or pairs of items than this is joined in several slices.
 SLICE_PURCHASES = 50_000
 
 
@@ -63,24 +64,28 @@ def consecutive_visits(visits: DataFrame, owner_col: str, time_col: str) -> Data
 
 
 def transition_rules(steps: DataFrame, threshold: Threshold) -> DataFrame:
-    """Rules from an item of one visit to an item of the next, which may be the same item.
+    """Rules from an item of one of ``consecutive_visits`` to an item of the next, which may be the same.
 
-    Each of ``consecutive_visits`` becomes one basket, with its items marked by their side.
+    Each side is cut down to its frequent items before the two are paired.
     """
-    item_type = steps.schema["items"].dataType.elementType
-
-    def marked(mark: str, items: str) -> Column:
-        return F.transform(items, lambda item: F.concat(F.lit(mark), item.cast("string")))
-
-    baskets = steps.select(
-        F.concat_ws("/", "owner", "time").alias("basket_id"),
-        F.sort_array(F.concat(marked("<", "items"), marked(">", "next_items"))).alias("items"),
+    steps = materialize(steps.select("items", "next_items"))
+    n_steps = steps.count()
+    is_frequent = F.col("freq") >= threshold.count_for(n_steps)
+    counts = (item_counts(steps.select(side).toDF("items")) for side in steps.columns)
+    earlier, later = (materialize(side.where(is_frequent)) for side in counts)
+    pairs = (
+        keep_items(keep_items(spread(steps), earlier), later, "next_items")
+        .select(F.explode("items").alias("item"), "next_items")
+        .select("item", F.explode("next_items").alias("next_item"))
+        .groupBy("item", "next_item")
+        .agg(F.count("*").alias("freq"))
+        .where(is_frequent)
+        .join(lookup(earlier).toDF("item", "antecedent_freq"), "item")
+        .join(lookup(later).toDF("next_item", "consequent_freq"), "next_item")
     )
-    rules = derive_rules(frequent_itemsets(baskets, threshold, max_len=2), single_consequent=True)
-    sides = {side: F.get(side, 0) for side in ("antecedent", "consequent")}
-    forward = rules.where(sides["antecedent"].startswith("<") & sides["consequent"].startswith(">"))
-    unmarked = {side: F.array(F.substr(item, F.lit(2)).cast(item_type)) for side, item in sides.items()}
-    return forward.withColumns(unmarked)
+    sides = F.array("item").alias("antecedent"), F.array("next_item").alias("consequent")
+    n_baskets = F.lit(n_steps).cast("bigint").alias("n_baskets")
+    return with_ratios(pairs.select(*sides, "freq", "antecedent_freq", "consequent_freq", n_baskets))
 
 
 def repeat_gaps(purchases: DataFrame, owner_col: str, time_col: str, item_col: str) -> DataFrame:
@@ -127,39 +132,51 @@ def frequent_sequences(purchases: DataFrame, owner_col: str, time_col: str, item
     def frequent(owner_rows: DataFrame, *steps: str) -> DataFrame:
         return owner_rows.groupBy(*steps).agg(F.count("*").alias("freq")).where(F.col("freq") >= min_count)
 
+    work = F.greatest(F.sum("n_purchases"), F.count("*") ** 2)
     owners = materialize(
-        spans.join(lookup(frequent(spans, "item")), "item", "left_semi")
+        join_lookup(spans, frequent(spans, "item"), "item", "left_semi")
         .groupBy("owner")
         .agg(
             F.collect_list(F.struct(F.col("item").alias("a"), "first")).alias("firsts"),
             F.collect_list(F.struct(F.col("item").alias("c"), "last")).alias("lasts"),
-            F.ceil(F.sum("n_purchases") / SLICE_PURCHASES).alias("n_slices"),
+            F.ceil(work / SLICE_PURCHASES).alias("n_slices"),
         )
     )
-    ordered = owners.select("lasts", F.inline("firsts")).select("a", "first", F.inline("lasts"))
+    busy = lookup(owners.where(F.col("n_slices") > 1).select("owner", "n_slices"))
+    sliced = owners.withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("n_slices") - 1)))
+    n_tasks = task_count(purchases.sparkSession)
+
+    def with_own(rows: DataFrame, column: str, *dealt_by: str) -> DataFrame:
+        """Expand rows by one of their owner's lists, a busy owner's rows being dealt out to its slices."""
+        rows = rows.join(busy, "owner", "left")
+        rows = rows.withColumn("slice", F.pmod(F.xxhash64(*dealt_by), F.coalesce("n_slices", F.lit(1))))
+        key = ["owner", "slice"]
+        rows = rows.repartition(n_tasks, *key).join(sliced.select(*key, column), key)
+        return rows.select("owner", *dealt_by, F.inline(column))
+
+    ordered = (
+        sliced.repartition(n_tasks, "owner", "slice")
+        .select("slice", "n_slices", "lasts", F.inline("firsts"))
+        .where(F.pmod(F.xxhash64("a"), "n_slices") == F.col("slice"))
+        .select("a", "first", F.inline("lasts"))
+    )
     pairs = materialize(frequent(ordered.where(F.col("first") < F.col("last")), "a", "c").toDF("a", "b", "freq"))
 
-    busy = lookup(owners.where(F.col("n_slices") > 1).select("owner", "n_slices"))
-    sliced = owners.select("owner", "firsts", F.explode(F.sequence(F.lit(0), F.col("n_slices") - 1)).alias("slice"))
+    # A triple can be frequent only if its three pairs are.
+    steps = lookup(pairs).drop("freq")
+    chains = pairs.drop("freq").join(steps.toDF("b", "c"), "b")
+    possible = lookup(chains.join(steps.toDF("a", "c"), ["a", "c"], "left_semi"))
+    middles = join_lookup(purchases.withColumnRenamed("item", "b"), possible.select("b").distinct(), "b", "left_semi")
     reached = (
-        purchases.withColumnRenamed("item", "b")
-        .join(lookup(pairs), "b", "left_semi")
-        .join(busy, "owner", "left")
-        .withColumn("slice", F.pmod(F.xxhash64("time", "b"), F.coalesce("n_slices", F.lit(1))))
-        .join(sliced, ["owner", "slice"])
-        .select("owner", "b", "time", F.inline("firsts"))
+        with_own(middles, "firsts", "b", "time")
         .where(F.col("first") < F.col("time"))
-        .join(lookup(pairs), ["a", "b"], "left_semi")
+        .join(lookup(possible.select("a", "b").distinct()), ["a", "b"], "left_semi")
         .groupBy("owner", "a", "b")
         .agg(F.min("time").alias("time"))
     )
-    followed = (
-        reached.join(owners.select("owner", "lasts"), "owner")
-        .select("a", "b", "time", F.inline("lasts"))
-        .where(F.col("time") < F.col("last"))
-        .join(lookup(pairs).toDF("b", "c", "freq"), ["b", "c"], "left_semi")
-    )
-    triples = frequent(followed, "a", "b", "c").select(F.array("a", "b", "c").alias("sequence"), "freq")
+    followed = with_own(reached, "lasts", "a", "b", "time").where(F.col("time") < F.col("last"))
+    triples = frequent(followed.join(possible, ["a", "b", "c"], "left_semi"), "a", "b", "c")
+    triples = triples.select(F.array("a", "b", "c").alias("sequence"), "freq")
     return pairs.select(F.array("a", "b").alias("sequence"), "freq").unionByName(triples)
 
 

@@ -5,13 +5,13 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketmine.sources.scratch import fits_broadcast, materialize, task_count
+from basketmine.sources.scratch import fits_broadcast, lookup, materialize, task_count
 
 
 def join_lookup(
     rows: DataFrame, table: DataFrame, key: str, how: str = "inner", names: Mapping[str, str] | None = None
 ) -> DataFrame:
-    """Join ``rows`` to a ``table`` that has at most one short row per key; ``names`` renames its columns.
+    """Join ``rows`` to a ``table`` that has few rows per key; ``names`` renames its columns.
 
     A small table is broadcast. Otherwise only its rows for the hot keys are: those with more than
     half a task's share of ``rows``, of which there are fewer than two per task. The other keys are
@@ -26,5 +26,5 @@ def join_lookup(
     if hot_keys.isEmpty():
         return rows.join(table, key, how)
     hot_keys = F.broadcast(hot_keys)
-    hot = rows.join(hot_keys, key, "left_semi").join(F.broadcast(table.join(hot_keys, key, "left_semi")), key, how)
+    hot = rows.join(hot_keys, key, "left_semi").join(lookup(table.join(hot_keys, key, "left_semi")), key, how)
     return rows.join(hot_keys, key, "left_anti").join(table, key, how).unionByName(hot)

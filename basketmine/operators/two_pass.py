@@ -5,20 +5,15 @@ frequent set is frequent in some chunk, so the second pass need only count what
 """
 
 import logging
-import math
-from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketmine.functions import bitmaps
-from basketmine.functions.exact import ceil_div
-from basketmine.operators.baskets import measure
-from basketmine.operators.chunks import local_min_count
-from basketmine.operators.containment import match_candidates
-from basketmine.operators.counting import count_by, count_candidates, filter_support
-from basketmine.sources.scratch import lookup, materialize, task_count
+from basketmine.operators.baskets import item_counts, keep_items, measure, stored_baskets
+from basketmine.operators.counting import count_by, filter_support
+from basketmine.sources.scratch import materialize, task_count
 from basketmine.threshold import Threshold
 
 log = logging.getLogger(__name__)
@@ -32,53 +27,40 @@ MIN_LOCAL_COUNT = 16
 # The sets of one size that a task takes on. A few equal long baskets in a chunk can exceed any number.
 MAX_LOCAL_SETS = 2_000_000
 
-_GROUP_FACTS = ["n_baskets", "min_count", "n_chunks"]
+GROUP_FACTS = ["n_baskets", "min_count", "n_chunks"]
 
 
-class TooManyCandidates(ValueError):
-    """The chunks would propose more sets than a task can hold. Mining level by level still works."""
-
-
-def suits_two_pass(baskets: DataFrame, threshold: Threshold) -> bool:
-    """Whether chunks that fit in a task leave a local threshold high enough to prune with."""
-    n_chunks = _fewest_chunks(baskets)
-    return n_chunks == 1 or threshold.count_for(measure(baskets).n_baskets) >= n_chunks * MIN_LOCAL_COUNT
-
-
-def find_candidates(
+def chunk_candidates(
     baskets: DataFrame, threshold: Threshold, max_len: int | None = None, n_chunks: int | None = None
-) -> DataFrame:
-    """First pass: candidates that include every frequent set.
+) -> DataFrame | None:
+    """First pass: candidates that include every frequent set, or ``None`` if chunks cannot supply them.
 
+    That is so when the threshold is too low to share out, or a chunk has more sets than a task can hold.
     There are always as many chunks as memory needs. Unless ``n_chunks`` is given, that number is
     raised towards the number of cores, as far as the threshold allows.
     """
     if n_chunks is not None and n_chunks < 1:
         raise ValueError(f"n_chunks must be at least 1, got {n_chunks}")
-    baskets = materialize(baskets)
-    n_baskets, fewest = measure(baskets).n_baskets, _fewest_chunks(baskets)
+    baskets = stored_baskets(baskets)
+    n_baskets, fewest = measure(baskets).n_baskets, fewest_chunks(baskets)
     min_count = threshold.count_for(n_baskets)
-    if fewest > 1 and min_count <= fewest:
-        raise TooManyCandidates(f"a count of {min_count} cannot be shared between {fewest} chunks; mine level by level")
+    if fewest > 1:
+        if min_count <= fewest or (n_chunks is None and min_count < fewest * MIN_LOCAL_COUNT):
+            log.info("A count of %d cannot be shared between %d chunks", min_count, fewest)
+            return None
+        # From this size on, a pass that spares the shuffle the rare items pays for itself.
+        baskets = keep_items(baskets, item_counts(baskets).where(F.col("freq") >= min_count))
     cores = baskets.sparkSession.sparkContext.defaultParallelism
     n_chunks = max(fewest, n_chunks or min(cores, min_count // MIN_LOCAL_COUNT))
     log.info("First pass: %d baskets in %d chunks, for a count of %d", n_baskets, n_chunks, min_count)
-    facts = dict(zip(_GROUP_FACTS, map(F.lit, (n_baskets, min_count, n_chunks))))
-    candidates = materialize(distinct_candidates(_mine_chunks(baskets.withColumns(facts), [], max_len, MAX_LOCAL_SETS)))
+    facts = dict(zip(GROUP_FACTS, map(F.lit, (n_baskets, min_count, n_chunks))))
+    candidates = materialize(distinct_candidates(mine_chunks(baskets.withColumns(facts), [], max_len, n_chunks)))
     if candidates.where(F.col("itemset").isNull()).collect():
-        raise TooManyCandidates(f"a chunk has over {MAX_LOCAL_SETS} sets of one size; mine level by level")
+        log.info("A chunk has over %d sets of one size", MAX_LOCAL_SETS)
+        return None
     return candidates
 
 
-def find_group_candidates(
-    baskets: DataFrame, by: Sequence[str], threshold: Threshold, max_len: int | None = None
-) -> DataFrame:
-    """First pass: candidates that include every set that is frequent within some group."""
-    baskets = materialize(baskets)
-    groups = lookup(_measure_groups(baskets, by)).withColumn("min_count", threshold.count_column("n_baskets"))
-    return distinct_candidates(_mine_chunks(baskets.join(groups, list(by)), list(by), max_len))
-
-
 def distinct_candidates(local_itemsets: DataFrame) -> DataFrame:
     """``(itemset)``: each set that some chunk found frequent, once."""
     return local_itemsets.select("itemset").distinct()
@@ -90,91 +72,21 @@ def evaluate_candidates(baskets: DataFrame, candidates: DataFrame, threshold: Th
     return filter_support(count_by(baskets, candidates), measure(baskets).n_baskets, threshold)
 
 
-def itemsets_by_group(
-    baskets: DataFrame, by: Sequence[str], threshold: Threshold, max_len: int | None = None
-) -> DataFrame:
-    """``(by..., itemset, freq, n_baskets, support)``: each group of baskets mined on its own.
-
-    The threshold applies to each group's own number of baskets. A group that fits in a task takes
-    one pass; a larger one is cut into chunks and takes two. Baskets with a null in ``by`` belong
-    to no group.
-    """
-    baskets = materialize(baskets)
-    groups = _measure_groups(baskets, by)
-    itemsets = _mine_groups(baskets, groups, list(by), threshold.count_column("n_baskets"), max_len)
-    return itemsets.withColumn("support", F.col("freq") / F.col("n_baskets"))
-
-
-def local_itemsets(chunked: DataFrame, threshold: Threshold, max_len: int | None = None) -> DataFrame:
-    """``(chunk_id, itemset, freq)``: each given chunk mined at its share of the threshold.
-
-    The chunks need not be even: one that is too large for a task is mined in two passes itself.
-    """
-    groups = _measure_groups(chunked, ["chunk_id"])
-    return _mine_groups(chunked, groups, ["chunk_id"], local_min_count(groups, threshold), max_len).drop("n_baskets")
-
-
-def audit_candidates(chunked: DataFrame, threshold: Threshold) -> DataFrame:
-    """Per ``n_items``, how many candidates the chunks propose and how many of them hold up.
-
-    ``n_everywhere`` counts those that every chunk proposed. Many false candidates mean that the
-    chunks are too small or unlike each other.
-    """
-    chunked = materialize(chunked)
-    n_baskets, n_chunks = chunked.agg(F.count("*"), F.count_distinct("chunk_id")).first()
-    votes = local_itemsets(chunked, threshold).groupBy("itemset").agg(F.count("*").alias("votes"))
-    votes = materialize(votes)
-    is_frequent = F.col("freq") >= threshold.count_for(n_baskets)
-    return (
-        count_candidates(chunked, votes)
-        .join(votes, "itemset")
-        .groupBy(F.size("itemset").alias("n_items"))
-        .agg(
-            F.count("*").alias("n_candidates"),
-            F.count_if(is_frequent).alias("n_frequent"),
-            F.count_if(~is_frequent).alias("n_false"),
-            F.count_if(F.col("votes") == n_chunks).alias("n_everywhere"),
-        )
-    )
-
-
-def _fewest_chunks(baskets: DataFrame) -> int:
+def fewest_chunks(baskets: DataFrame) -> int:
+    """How many tasks' worth of mining some stored baskets are."""
     extent = measure(baskets)
     return max(1, -(-(extent.n_baskets + extent.n_items) // CHUNK_VOLUME))
 
 
-def _measure_groups(baskets: DataFrame, by: Sequence[str]) -> DataFrame:
-    n_chunks = ceil_div(F.sum(F.size("items") + 1), CHUNK_VOLUME)
-    return materialize(baskets.groupBy(*by).agg(F.count("*").alias("n_baskets"), n_chunks.alias("n_chunks")))
-
-
-def _mine_groups(
-    baskets: DataFrame, groups: DataFrame, by: list[str], min_count: Column, max_len: int | None
-) -> DataFrame:
-    """Exact counts per group: the first pass's for a whole group, and a recount for a split one."""
-    found = _mine_chunks(baskets.join(lookup(groups).withColumn("min_count", min_count), by), by, max_len)
-    is_split = F.col("n_chunks") > 1
-    if not groups.where(is_split).isEmpty():
-        found = materialize(found)
-        candidates = found.where(is_split).drop("freq").distinct()
-        recounted = (
-            match_candidates(baskets, candidates, on=by)
-            .groupBy(*candidates.columns)
-            .agg(F.count("*").alias("freq"))
-            .where(F.col("freq") >= F.col("min_count"))
-        )
-        found = found.where(~is_split).unionByName(recounted)
-    return found.select(*by, "itemset", "freq", "n_baskets")
-
-
-def _mine_chunks(baskets: DataFrame, by: list[str], max_len: int | None, max_sets: float = math.inf) -> DataFrame:
+def mine_chunks(baskets: DataFrame, by: list[str], max_len: int | None, min_tasks: int) -> DataFrame:
     """Cut each group into its ``n_chunks`` chunks, and run Apriori on each of them.
 
-    A chunk with more than ``max_sets`` sets of one size gives one null itemset instead.
+    The baskets carry their group's ``GROUP_FACTS``. A chunk with more than ``MAX_LOCAL_SETS`` sets of
+    one size gives one null itemset instead.
     """
     if max_len is not None and max_len < 1:
         raise ValueError(f"max_len must be at least 1, got {max_len}")
-    carried = [*by, *_GROUP_FACTS]
+    carried, max_sets = [*by, *GROUP_FACTS], MAX_LOCAL_SETS
 
     def mine(chunk: pa.Table) -> pa.Table:
         group = {name: chunk[name][0] for name in carried}
@@ -188,7 +100,7 @@ def _mine_chunks(baskets: DataFrame, by: list[str], max_len: int | None, max_set
 
     # The extra hash input keeps this cut independent of one made by assign_chunks.
     chunk = F.pmod(F.xxhash64("basket_id", F.lit(1)), "n_chunks")
-    n_tasks = task_count(baskets.sparkSession)
+    n_tasks = max(min_tasks, task_count(baskets.sparkSession))
     task = F.pmod(F.col("_chunk") + (F.hash(*by) if by else 0), F.lit(n_tasks)).cast("int")
     shape = baskets.select(*carried, F.col("items").alias("itemset"), F.lit(0).cast("bigint").alias("freq"))
     return (

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from basketmine.operators import itemsets as mining
 from basketmine.operators.anchored import tight_itemsets
+from basketmine.operators.assortment import choose_assortment
 from basketmine.operators.baskets import to_baskets
 from basketmine.operators.borders import border_itemsets, closed_itemsets
 from basketmine.operators.cover import code_table, greedy_cover
@@ -131,12 +132,17 @@ def shopper_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compressing_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Up to 100 sets that together describe the receipts most briefly, out of the frequent ones."""
+    """The few sets that together describe the receipts most briefly, out of the frequent ones."""
     baskets = materialize(receipt_baskets(spark, data_dir))
-    table = code_table(baskets, mining.frequent_itemsets(baskets, _LOW_SUPPORT), max_sets=100)
+    table = code_table(baskets, mining.frequent_itemsets(baskets, _LOW_SUPPORT))
     return flat(table, "itemset", "n_items", "freq", "usage", "bits_saved", "compression_ratio", "set_rank")
 
 
 def greedy_basket_cover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twenty products for a leaflet, each reaching the most web orders that the others do not."""
     return greedy_cover(cart_baskets(spark, data_dir), 20).withColumnRenamed("item", "sku")
+
+
+def depot_assortment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five hundred products for a small depot, from which many web orders can be filled entirely."""
+    return choose_assortment(cart_baskets(spark, data_dir), 500).withColumnRenamed("item", "sku")

@@ -42,15 +42,14 @@ def basket_clusters(spark: SparkSession, data_dir: str, output: str | None = Non
 def basket_themes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each receipt as a mixture of eight themes, with its main theme and that theme's typical products.
 
-    The model and the ``themes`` table, with every product's weight in every theme, are stored.
+    The model is stored as the table ``themes``, with every product's weight in every theme.
     """
     baskets = materialize(receipt_baskets(spark, data_dir))
     main_theme = (F.array_position("mixture", F.array_max("mixture")) - 1).cast("int")
     if measure(baskets).n_items:
         output = output or scratch_path(spark, "themes")
-        model = themes.train_themes(baskets, _N_THEMES)
-        model.save(f"{output}/model")
-        weights = write_table(themes.theme_weights(spark, model), f"{output}/themes")
+        weights = write_table(themes.theme_weights(spark, themes.train_themes(baskets, _N_THEMES)), f"{output}/themes")
+        model = themes.read_themes(weights)
         names = themes.typical_items(weights, 3).select("theme_id", F.array_join("typical", ",").alias("theme_skus"))
         described = themes.theme_mixtures(baskets, model).withColumn("theme_id", main_theme)
         described = described.join(lookup(names), "theme_id", "left")

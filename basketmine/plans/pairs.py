@@ -78,7 +78,8 @@ def approx_similar_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Families of products chained together by pairs that share 5% of their receipts."""
     either = F.col("freq_a") + F.col("freq_b") - F.col("freq")
-    strong = _links(spark, data_dir).where(at_least("freq", 0.05, either))
+    # A pair in 5% of the receipts of either product is in 5% of those of the commoner one, which prunes early.
+    strong = _links(spark, data_dir, min_all_confidence=0.05).where(at_least("freq", 0.05, either))
     return graph.connected_components(strong).withColumnRenamed("item", "sku")
 
 
@@ -102,5 +103,6 @@ def _with_support(found: DataFrame) -> DataFrame:
     return found.select("item_a", "item_b", "freq", support).withColumnsRenamed(PAIR_SKUS)
 
 
-def _links(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pairs.frequent_pairs(receipt_baskets(spark, data_dir), Threshold(min_count=3))
+def _links(spark: SparkSession, data_dir: str, min_all_confidence: float = 0) -> DataFrame:
+    baskets = receipt_baskets(spark, data_dir)
+    return pairs.frequent_pairs(baskets, Threshold(min_count=3), min_all_confidence=min_all_confidence)

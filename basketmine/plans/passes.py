@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketmine.jobs.mining import BasketInput, run_both_passes, run_first_pass, run_second_pass
-from basketmine.operators import chunks, containment, counting, two_pass
+from basketmine.operators import chunks, containment, counting, groups
 from basketmine.operators.sketches import candidate_reach
 from basketmine.plans.common import (
     ITEMSET_COLUMNS,
@@ -37,13 +37,13 @@ def chunk_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def local_frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each chunk of the receipts finds frequent by itself, with its own counts."""
-    local = two_pass.local_itemsets(_chunk_by_id(receipt_baskets(spark, data_dir)), _HALF_PERCENT)
+    local = groups.local_itemsets(_chunk_by_id(receipt_baskets(spark, data_dir)), _HALF_PERCENT)
     return flat(local, "chunk_id", "itemset", "freq")
 
 
 def false_candidate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of the first pass's candidates the second pass rejects, by their size."""
-    return two_pass.audit_candidates(_chunk_by_id(receipt_baskets(spark, data_dir)), _HALF_PERCENT)
+    return groups.audit_candidates(_chunk_by_id(receipt_baskets(spark, data_dir)), _HALF_PERCENT)
 
 
 def find_candidates_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -5,14 +5,15 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketmine.functions.exact import at_least
 from basketmine.jobs.mining import RULE_COLUMNS, analyze_baskets, rules_from_results, run_analysis, write_analysis
 from basketmine.operators import rules
 from basketmine.operators.anchored import target_rules
 from basketmine.operators.baskets import to_baskets
-from basketmine.operators.contrast import label_rules
+from basketmine.operators.contrast import label_rules, split_by_marking
+from basketmine.operators.groups import itemsets_by_group
 from basketmine.operators.itemsets import frequent_itemsets
 from basketmine.operators.taxonomy import roll_up
-from basketmine.operators.two_pass import itemsets_by_group
 from basketmine.plans.common import (
     cart_baskets,
     departments,
@@ -23,7 +24,7 @@ from basketmine.plans.common import (
     receipt_input,
 )
 from basketmine.sources.results import open_results, read_results, write_results
-from basketmine.sources.scratch import materialize, scratch_path
+from basketmine.sources.scratch import lookup, materialize, scratch_path
 from basketmine.sources.tables import read_table
 from basketmine.threshold import Threshold
 
@@ -123,3 +124,32 @@ def trip_kind_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     baskets = cart_baskets(spark, data_dir, "trip_kind")
     found = label_rules(baskets, "trip_kind", Threshold(0.02, floor=3), min_confidence=0.6)
     return flat(found, "antecedent", "trip_kind", "freq", "confidence", "lift")
+
+
+def discount_rule_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each rule to one product, at 0.5% and 60%, still holds when its antecedent is at list price."""
+    prices = lookup(read_table(spark, data_dir, "products")).select("sku", "price_cents")
+    list_total = F.col("quantity").cast("bigint") * F.col("price_cents")
+    is_discounted = (F.col("quantity") > 0) & (F.col("amount_cents") < list_total)
+    baskets = materialize(
+        read_table(spark, data_dir, "receipt_lines")
+        .join(prices, "sku", "left")
+        .groupBy(F.col("receipt_id").alias("basket_id"))
+        .agg(
+            F.sort_array(F.collect_set("sku")).alias("items"),
+            F.collect_set(F.when(is_discounted, F.col("sku"))).alias("discounted"),
+        )
+    )
+    found = rules.derive_rules(frequent_itemsets(baskets, Threshold(0.005)), 0.6, single_consequent=True)
+    checked = split_by_marking(found, baskets, "discounted").select(
+        "antecedent",
+        "consequent",
+        "freq",
+        "confidence",
+        F.col("marked_baskets").alias("offer_baskets"),
+        "plain_baskets",
+        F.try_divide("marked_freq", "marked_baskets").alias("offer_confidence"),
+        F.try_divide("plain_freq", "plain_baskets").alias("plain_confidence"),
+        ((F.col("plain_baskets") > 0) & at_least("plain_freq", 0.6, "plain_baskets")).alias("holds_plain"),
+    )
+    return flat(checked, *checked.columns)

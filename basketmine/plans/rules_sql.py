@@ -114,3 +114,20 @@ SELECT array_to_string(itemset, ',') AS antecedent, grp AS trip_kind, freq, freq
 FROM frequent
 JOIN (SELECT itemset, count(*) AS a FROM matched JOIN basket USING (id) GROUP BY ALL) USING (itemset)
 WHERE freq >= 0.6 * a"""
+
+DISCOUNT_RULES = f"""
+WITH RECURSIVE {RECEIPT_BASKETS}, {frequent("0.005 * n")}, {SPLITS},
+priced AS (
+    SELECT receipt_id AS id, list(sku) AS items,
+        list(sku) FILTER (quantity > 0 AND amount_cents < quantity::BIGINT * price_cents) AS discounted
+    FROM receipt_lines LEFT JOIN products USING (sku) GROUP BY ALL),
+fired AS (
+    SELECT lhs, rhs, freq, a, coalesce(list_has_any(discounted, lhs), false) AS on_offer,
+        list_has_all(items, rhs)::INT AS hit
+    FROM split JOIN held ON item = lhs[-1] JOIN priced USING (id)
+    WHERE len(rhs) = 1 AND freq >= 0.6 * a AND list_has_all(items, lhs))
+SELECT array_to_string(lhs, ',') AS antecedent, rhs[1] AS consequent, freq, freq / a AS confidence,
+    count(*) FILTER (on_offer) AS offer_baskets, count(*) FILTER (NOT on_offer) AS plain_baskets,
+    avg(hit) FILTER (on_offer) AS offer_confidence, avg(hit) FILTER (NOT on_offer) AS plain_confidence,
+    coalesce(sum(hit) FILTER (NOT on_offer) >= 0.6 * plain_baskets, false) AS holds_plain
+FROM fired GROUP BY lhs, rhs, freq, a"""

@@ -10,7 +10,8 @@ from basketmine.operators.changes import amend_baskets, latest_amendments, to_am
 from basketmine.operators.itemsets import frequent_itemsets
 from basketmine.operators.rules import derive_rules
 from basketmine.plans.common import cart_baskets, flat
-from basketmine.sources.scratch import materialize, scratch_path
+from basketmine.sources import files
+from basketmine.sources.scratch import materialize, read_stored, scratch_path
 from basketmine.sources.store import TableStore
 from basketmine.sources.tables import read_table
 from basketmine.threshold import Threshold
@@ -19,12 +20,12 @@ from basketmine.threshold import Threshold
 def word_count_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """A word count built up from one delivery per month, the last of which arrives twice."""
     table = WordCountTable(TableStore(spark, output or scratch_path(spark, "word-count")))
-    lines = read_table(spark, data_dir, "text_lines")
-    month = utc.month_start("landed_at")
-    months = sorted(lines.select(month, F.add_months(month, 1)).distinct().collect())
-    for start, end in months + months[-1:]:
-        in_month = (F.col("landed_at") >= utc.midnight(start)) & (F.col("landed_at") < utc.midnight(end))
-        table.merge(start.isoformat(), lines.where(in_month))
+    lines = read_table(spark, data_dir, "text_lines").select("line_text", "landed_at")
+    deliveries = scratch_path(spark, "deliveries")
+    lines.withColumn("month", utc.month_start("landed_at")).write.partitionBy("month").parquet(deliveries)
+    months = sorted(files.list_names(spark, deliveries, "month=*"))
+    for month in months + months[-1:]:
+        table.merge(month.removeprefix("month="), read_stored(spark, lines.schema, f"{deliveries}/{month}"))
     return table.read()
 
 

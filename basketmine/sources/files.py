@@ -26,6 +26,12 @@ def list_names(spark: SparkSession, path: str, pattern: str = "*") -> list[str]:
     return [status.getPath().getName() for status in system.globStatus(location) or []]
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """One spelling for all the ways of writing a path."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def count_and_size(spark: SparkSession, path: str) -> tuple[int, int]:
     """The number of files at or under a path, and their size in bytes."""
     system, location = _locate(spark, path)
@@ -57,14 +63,24 @@ def create_text(spark: SparkSession, path: str, content: str) -> None:
 
 
 class OwnFolder:
-    """A folder made by this run, which is the only kind of path that the library removes."""
+    """A folder made by this application. The library removes only these, and files that came out of them."""
 
     def __init__(self, spark: SparkSession, path: str):
         refuse_existing(spark, path)
         self.path = path
+        self._spark = spark
         self._system, self._location = _locate(spark, path)
         self._system.mkdirs(self._location)
 
+    def move_out(self, name: str, target: str) -> "OwnFile":
+        """Move one of the folder's files to a path that must be free."""
+        source, destination = self._location.suffix(f"/{name}"), _locate(self._spark, target)[1]
+        refuse_existing(self._spark, target)
+        self._system.mkdirs(destination.getParent())
+        if not self._system.rename(source, destination):
+            raise OSError(f"could not create {target}")
+        return OwnFile(self._system, destination)
+
     def remove(self) -> None:
         """Remove the folder now."""
         self._system.delete(self._location, True)
@@ -72,3 +88,14 @@ class OwnFolder:
     def remove_at_exit(self) -> None:
         """Remove the folder when the application ends."""
         self._system.deleteOnExit(self._location)
+
+
+class OwnFile:
+    """A file that this application wrote in an ``OwnFolder`` and then moved out of it."""
+
+    def __init__(self, system, location):
+        self._system, self._location = system, location
+
+    def remove(self) -> None:
+        """Remove the file."""
+        self._system.delete(self._location, False)

@@ -22,8 +22,7 @@ def write_counts(
     The lines are in UTF-8 byte order, running on from one file to the next. ``path`` must be new,
     unless ``overwrite`` is set: then it is a ``TableStore``, whose counts each call replaces.
     """
-    ordered = counts.orderBy("token")
-    lines = _to_lines((ordered.coalesce(1) if single_file else ordered).select("token", "freq"))
+    lines = count_lines(counts, single_file)
     if not overwrite:
         files.refuse_existing(counts.sparkSession, path)
         lines.write.text(path)
@@ -33,6 +32,12 @@ def write_counts(
     return store.folders("counts")[0]
 
 
+def count_lines(counts: DataFrame, single_file: bool = False) -> DataFrame:
+    """The lines that ``write_counts`` writes."""
+    ordered = counts.repartition(1).sortWithinPartitions("token") if single_file else counts.orderBy("token")
+    return _to_lines(ordered.select("token", "freq"))
+
+
 def read_counts(spark: SparkSession, path: str) -> DataFrame:
     """``(token, freq)`` as last written to ``path`` by ``write_counts``."""
     lines = TableStore(spark, path).read("counts") if is_store(spark, path) else spark.read.text(path)

@@ -21,8 +21,9 @@ from basketmine.sources import files
 BROADCAST_BYTES = 10 << 20
 BROADCAST_MEMORY_BYTES = 96 << 20
 
-# Flat rows in files this small need not be measured, however well they are compressed.
+# Files this small need not be measured. Arrays can be compressed much further than flat rows.
 _TINY_BYTES = 256 << 10
+_TINY_ARRAY_BYTES = 96 << 10
 _ROW_BYTES = 32
 _SLOT_BYTES = 8
 _TASK_BYTES = 128 << 20
@@ -97,10 +98,14 @@ def fits_broadcast(stored: DataFrame) -> bool:
     _, size = _count_and_size(stored)
     if size > BROADCAST_BYTES:
         return False
-    if size <= _TINY_BYTES and not any(isinstance(field.dataType, ArrayType) for field in stored.schema):
-        return True
-    in_memory = sum(_memory_bytes(stored[field.name], field.dataType) for field in stored.schema)
-    return (stored.agg(F.sum(in_memory + _ROW_BYTES)).first()[0] or 0) <= BROADCAST_MEMORY_BYTES
+    has_arrays = any(isinstance(field.dataType, ArrayType) for field in stored.schema)
+    return size <= (_TINY_ARRAY_BYTES if has_arrays else _TINY_BYTES) or memory_size(stored) <= BROADCAST_MEMORY_BYTES
+
+
+def memory_size(frame: DataFrame) -> int:
+    """About how many bytes the rows of a frame take in memory."""
+    row_bytes = sum(_memory_bytes(frame[field.name], field.dataType) for field in frame.schema) + _ROW_BYTES
+    return frame.agg(F.sum(row_bytes)).first()[0] or 0
 
 
 def lookup(frame: DataFrame) -> DataFrame:
@@ -150,8 +155,8 @@ def _run_folder(spark: SparkSession) -> str:
 
 
 def _count_and_size(stored: DataFrame) -> tuple[int, int]:
-    counts, sizes = zip(*(files.count_and_size(stored.sparkSession, path) for path in _stored[stored]))
-    return sum(counts), sum(sizes)
+    folders = [files.count_and_size(stored.sparkSession, path) for path in _stored[stored]]
+    return sum(count for count, _ in folders), sum(size for _, size in folders)
 
 
 def _memory_bytes(value: Column, kind: DataType) -> Column:

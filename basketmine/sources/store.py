@@ -9,9 +9,11 @@ import copy
 import json
 import logging
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -24,6 +26,9 @@ MAX_INCREMENTS = 16
 _MANIFEST = "_version.json"
 _VERSION = re.compile(r"v\d{8}")
 
+# For each store, the versions that an application has written, which are all that it may remove.
+_made: WeakKeyDictionary[SparkContext, dict[str, dict[str, files.OwnFolder]]] = WeakKeyDictionary()
+
 
 def is_store(spark: SparkSession, path: str) -> bool:
     """Whether a path holds versions of tables."""
@@ -39,7 +44,7 @@ class TableStore:
         self.properties: dict = {}
         self._tables: dict[str, dict] = {}
         self._draft: str | None = None
-        self._made: dict[str, files.OwnFolder] = {}
+        self._made = _made.setdefault(spark.sparkContext, {}).setdefault(files.qualified(spark, path), {})
         names = [name for name in files.list_names(spark, path) if not name.startswith((".", "_"))]
         if not all(map(_VERSION.fullmatch, names)):
             raise FileExistsError(f"{path} holds something other than versions of tables")
@@ -62,7 +67,8 @@ class TableStore:
         """Where the current files of a table are."""
         if not self.has(name):
             raise FileNotFoundError(f"{self.path} holds no table {name}")
-        return [f"{self.path}/{version}/{name}" for version in self._tables[name]["versions"]]
+        places = (place.partition("/") for place in self._tables[name]["versions"])
+        return [f"{self.path}/{version}/{name}{slash}{part}" for version, slash, part in places]
 
     def read(self, name: str) -> DataFrame:
         """A table's rows, including those written so far by a change in progress."""
@@ -71,6 +77,12 @@ class TableStore:
             return self.spark.read.text(folders)
         return read_stored(self.spark, StructType.fromJson(table["schema"]), *folders)
 
+    def read_parts(self, name: str, values: Iterable) -> DataFrame:
+        """The rows that ``replace_parts`` last wrote for some values."""
+        endings = tuple(f"/part={value}" for value in values)
+        folders = [folder for folder in self.folders(name) if folder.endswith(endings)]
+        return read_stored(self.spark, StructType.fromJson(self._tables[name]["schema"]), *folders)
+
     def superseded(self) -> list[str]:
         """Version folders that no table uses any more, for their owner to keep or clear out."""
         names = set(filter(_VERSION.fullmatch, files.list_names(self.spark, self.path)))
@@ -100,37 +112,47 @@ class TableStore:
 
     def replace(self, name: str, frame: DataFrame, format: str = "parquet") -> DataFrame:
         """Make ``frame`` the whole table, and return it as written."""
-        if self._draft is None:
-            raise RuntimeError("tables can only be written inside change()")
-        frame.write.format(format).save(f"{self.path}/{self._draft}/{name}")
+        frame.write.format(format).save(self._draft_folder(name))
         schema = frame.schema.jsonValue()
         self._tables[name] = {"format": format, "schema": schema, "versions": [self._draft]}
         return self.read(name)
 
-    def append(self, name: str, frame: DataFrame) -> DataFrame:
-        """Add rows to a table, and return just those rows as written."""
+    def replace_parts(self, name: str, frame: DataFrame, column: str, values: Iterable) -> DataFrame:
+        """Replace just the rows with some ``values`` of a date or integer column, and return the new ones."""
         earlier = self._tables[name]["versions"] if self.has(name) else []
-        written = self.replace(name, frame)
-        self._tables[name]["versions"] = [*earlier, self._draft]
-        return written
+        folder, replaced = self._draft_folder(name), {f"part={value}" for value in values}
+        frame.withColumn("part", frame[column]).write.partitionBy("part").parquet(folder)
+        written = files.list_names(self.spark, folder, "part=*")
+        places = [place for place in earlier if place.partition("/")[2] not in replaced]
+        places += [f"{self._draft}/{part}" for part in written]
+        self._tables[name] = {"format": "parquet", "schema": frame.schema.jsonValue(), "versions": places}
+        return read_stored(self.spark, frame.schema, *(f"{folder}/{part}" for part in written))
 
     def drop(self, name: str) -> None:
         """Leave a table out of the next version."""
         self._tables.pop(name, None)
 
-    def accumulate(
-        self, name: str, increment: DataFrame, combine: Callable[[DataFrame], DataFrame]
-    ) -> None:
-        """Add partial results, which readers put together with ``combine``.
+    def append(self, name: str, rows: DataFrame, combine: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Add rows to a table. If they are partial results, readers put them together with ``combine``.
 
-        Most calls write only the increment. Once ``MAX_INCREMENTS`` have piled up, the table is
-        rewritten in combined form.
+        Most calls write only the new rows. Whenever ``MAX_INCREMENTS`` folders of one tier have piled up,
+        they are combined into one of the next. So both the number of folders and the times that a row is
+        rewritten grow with the logarithm of the number of calls.
         """
-        if self.has(name) and len(self.folders(name)) >= MAX_INCREMENTS:
-            self.replace(name, combine(self.read(name).unionByName(increment)))
-        else:
-            self.append(name, increment)
+        table = self._tables.get(name, {"versions": []})
+        tiers, tier = table.get("tiers", [0] * len(table["versions"])), 0
+        while tiers[1 - MAX_INCREMENTS :] == [tier] * (MAX_INCREMENTS - 1):
+            tiers, tier = tiers[: 1 - MAX_INCREMENTS], tier + 1
+        if tier:
+            rows = combine(read_stored(self.spark, rows.schema, *self.folders(name)[len(tiers) :]).unionByName(rows))
+        self.replace(name, rows)
+        self._tables[name] |= {"versions": [*table["versions"][: len(tiers)], self._draft], "tiers": [*tiers, tier]}
+
+    def _draft_folder(self, name: str) -> str:
+        if self._draft is None:
+            raise RuntimeError("tables can only be written inside change()")
+        return f"{self.path}/{self._draft}/{name}"
 
 
 def _versions_in(tables: dict[str, dict]) -> set[str]:
-    return {version for table in tables.values() for version in table["versions"]}
+    return {place.partition("/")[0] for table in tables.values() for place in table["versions"]}

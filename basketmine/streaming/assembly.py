@@ -5,6 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketmine.operators.pruning import rows_with_keys
 from basketmine.sources.scratch import materialize
 from basketmine.streaming.base import StreamJob
 
@@ -19,8 +20,9 @@ class BasketAssemblyStream(StreamJob):
     from the header, and late rows are to be kept, so a watermark cannot do the job.
 
     Rows wait in the table ``open`` until both streams have passed their receipt's deadline; then
-    the receipt moves to ``baskets`` for good. A line that has waited ``max_delay`` for a header
-    goes to ``set_aside``, from where a header that still turns up can claim it.
+    the receipt moves to ``baskets``. A line that has waited ``max_delay`` for a header
+    goes to ``unclaimed``, from where a header that still turns up can claim it. Rows that break the
+    order count all the same, but a new line for a finished receipt has ``baskets`` rewritten.
     """
 
     def __init__(self, spark: SparkSession, folder: str, max_delay: timedelta = timedelta(hours=48)):
@@ -37,13 +39,12 @@ class BasketAssemblyStream(StreamJob):
         store = self.store
         batch = self._stored(batch)
         previous_clock, clock = self._advance_clock(batch)
-        sent, due, is_header = F.col("sent"), F.col("due"), F.col("line_no").isNull()
-        # Most likely a resent header, which must not open a finished receipt again.
-        is_behind = is_header & (sent < previous_clock) & (sent <= F.col("deadline"))
-        rows, behind = batch.where(~is_behind), batch.where(is_behind).withColumn("reason", F.lit("out_of_order"))
+        sent, due, rows = F.col("sent"), F.col("due"), batch
+        stragglers = None
+        if not (behind := batch.where(sent < previous_clock)).isEmpty():
+            rows, stragglers = self._meet_finished(batch, behind)
         if store.has("open"):
-            unclaimed = store.read("set_aside").where(F.col("reason") == "no_header").drop("reason")
-            claimed = unclaimed.join(self._deadlines(rows), "receipt_id", "left_semi")
+            claimed = rows_with_keys(store.read("unclaimed"), self._deadlines(rows), "receipt_id")
             rows = store.read("open").unionByName(rows).unionByName(claimed)
         fate = (
             F.when(sent > F.coalesce("deadline", due), "late")
@@ -54,24 +55,32 @@ class BasketAssemblyStream(StreamJob):
         classified = rows.distinct().join(self._deadlines(rows), "receipt_id", "left")
         classified = materialize(classified.select(*batch.columns, fate.alias("reason")))
         reason = F.col("reason")
-        store.append("baskets", self._assemble(classified.where(reason == "finished")))
-        store.append("set_aside", classified.where(reason.isin("late", "no_header")).unionByName(behind))
+        finished = self._assemble(classified.where(reason == "finished"))
+        if stragglers is None or stragglers.isEmpty():
+            store.append("baskets", finished)
+        else:
+            store.replace("baskets", self._with_lines(store.read("baskets"), stragglers).unionByName(finished))
+        store.append("late", classified.where(reason == "late"))
+        unclaimed = classified.where(reason == "no_header").drop("reason")
+        store.append("unclaimed", unclaimed, lambda lines: lines.orderBy("receipt_id"))
         store.replace("open", classified.where(reason == "open").drop("reason"))
 
     def result(self) -> DataFrame:
-        return self._baskets().drop("deadline").withColumnRenamed("receipt_id", "basket_id")
+        n_lines = F.size("line_nos").cast("bigint").alias("n_lines")
+        return self._baskets().select(F.col("receipt_id").alias("basket_id"), "store_id", n_lines, "items")
 
     def set_aside(self) -> DataFrame:
         """``(receipt_id, line_no, sku, store_id, sent_at, reason)`` for the rows in no basket.
 
-        A header has no ``line_no``. The reason is ``late``, ``no_header`` for a line whose receipt
-        has no accepted header so far, or ``out_of_order`` for a header that broke its stream's order.
+        A header has no ``line_no``. The reason is ``late``, or ``no_header`` for a line whose receipt
+        has no accepted header so far.
         """
-        waiting = self.store.read("open").withColumn("reason", F.lit("no_header"))
+        waiting = self.store.read("open").unionByName(self.store.read("unclaimed"))
+        waiting = waiting.withColumn("reason", F.lit("no_header"))
         deadlines = self._baskets().select("receipt_id", F.col("deadline").alias("due"))
         reason = F.when(F.col("due").isNull(), F.col("reason")).when(F.col("sent") > F.col("due"), "late")
         return (
-            self.store.read("set_aside")
+            self.store.read("late")
             .unionByName(waiting)
             .join(deadlines, "receipt_id", "left")
             .withColumns({"sent_at": F.timestamp_micros("sent"), "reason": reason})
@@ -83,6 +92,24 @@ class BasketAssemblyStream(StreamJob):
     def _baskets(self) -> DataFrame:
         return self.store.read("baskets").unionByName(self._assemble(self.store.read("open")))
 
+    def _meet_finished(self, batch: DataFrame, behind: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The batch without the punctual rows of finished receipts, and those of them that are new lines."""
+        finished = rows_with_keys(self.store.read("baskets"), behind, "receipt_id")
+        finished = materialize(finished.select("receipt_id", "line_nos", F.col("deadline").alias("due")))
+        met = batch.join(finished, "receipt_id", "left")
+        is_punctual = F.coalesce(F.col("sent") <= F.col("due"), F.lit(False))
+        is_new_line = ~F.array_contains("line_nos", F.col("line_no"))
+        return met.where(~is_punctual).select(batch.columns), met.where(is_punctual & is_new_line)
+
+    @staticmethod
+    def _with_lines(baskets: DataFrame, lines: DataFrame) -> DataFrame:
+        added = lines.groupBy("receipt_id").agg(
+            F.collect_set("line_no").alias("more_line_nos"), F.collect_set("sku").alias("more_items")
+        )
+        more = {name: F.coalesce(f"more_{name}", F.array()) for name in ("line_nos", "items")}
+        united = {name: F.sort_array(F.array_union(name, values)) for name, values in more.items()}
+        return baskets.join(added, "receipt_id", "left").withColumns(united).select(baskets.columns)
+
     def _advance_clock(self, batch: DataFrame) -> tuple[int, int]:
         """The time before which both streams are complete, without and with this batch."""
         is_header = F.col("line_no").isNull()
@@ -103,7 +130,7 @@ class BasketAssemblyStream(StreamJob):
             rows.groupBy("receipt_id")
             .agg(
                 F.max("store_id").alias("store_id"),
-                F.count("line_no").alias("n_lines"),
+                F.collect_set("line_no").alias("line_nos"),
                 F.sort_array(F.collect_set("sku")).alias("items"),
                 F.max("deadline").alias("deadline"),
             )

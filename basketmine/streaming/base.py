@@ -1,7 +1,6 @@
 """What all streaming jobs share: a checkpoint, tables, and exactly one update per micro-batch."""
 
 from abc import ABC, abstractmethod
-from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,19 +75,10 @@ class StreamJob(ABC):
 class CartStreamJob(StreamJob):
     """A job on a stream of carts, which sees each cart once, as a basket with its two times.
 
-    A cart may be resent after any time, so all ids stay in Spark's state store. Where the stream
-    is in ``sent_at`` order to within ``max_disorder``, older ids are let go.
+    A cart may arrive or be resent after any time, so all ids stay in Spark's state store.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, max_disorder: timedelta | None = None):
-        super().__init__(spark, folder)
-        self._max_disorder = max_disorder
-
     def prepare(self, carts: DataFrame) -> DataFrame:
         carts = carts.where(F.col("skus").isNotNull()).select("cart_id", "skus", "ordered_at", "sent_at")
-        if self._max_disorder is None:
-            carts = carts.dropDuplicates(["cart_id"])
-        else:
-            delay = f"{self._max_disorder.total_seconds()} seconds"
-            carts = carts.withWatermark("sent_at", delay).dropDuplicates(["cart_id", "sent_at"])
-        return carts.withColumn("skus", as_itemset("skus")).toDF("basket_id", "items", "ordered_at", "sent_at")
+        carts = carts.dropDuplicates(["cart_id"]).withColumn("skus", as_itemset("skus"))
+        return carts.toDF("basket_id", "items", "ordered_at", "sent_at")

@@ -15,7 +15,7 @@ class WordCountStream(StreamJob):
 
     def update(self, batch: DataFrame) -> None:
         tokens = explode_tokens(batch.select("line_text", F.col("landed_at").alias("last_landed_at")), "line_text")
-        self.store.accumulate("counts", self._combine(tokens.withColumn("freq", F.lit(1))), self._combine)
+        self.store.append("counts", self._combine(tokens.withColumn("freq", F.lit(1))), self._combine)
 
     def result(self) -> DataFrame:
         return self._combine(self.store.read("counts"))
@@ -35,7 +35,7 @@ class CandidateCountStream(CartStreamJob):
     def update(self, batch: DataFrame) -> None:
         baskets = self._stored(batch.select("basket_id", "items", utc.date("ordered_at").alias("order_day")))
         matches = match_candidates(baskets, self._candidates)
-        self.store.accumulate("counts", self._combine(matches.withColumn("freq", F.lit(1))), self._combine)
+        self.store.append("counts", self._combine(matches.withColumn("freq", F.lit(1))), self._combine)
 
     def result(self) -> DataFrame:
         return self._combine(self.store.read("counts"))

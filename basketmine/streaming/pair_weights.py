@@ -1,68 +1,89 @@
-"""A running weight for every pair of items, kept in a ``TableStore``."""
+"""The heaviest pairs of a stream of weighted baskets, kept exact without keeping every pair."""
 
-from collections.abc import Callable
+import logging
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketmine.operators.baskets import split_by_length
+from basketmine.operators.baskets import keep_items
 from basketmine.operators.pairs import item_pairs
 from basketmine.sources.scratch import lookup, materialize
 from basketmine.sources.store import TableStore
 
-Step = Callable[[DataFrame], DataFrame]
+log = logging.getLogger(__name__)
+
+_KEY = ["window", "item_a", "item_b"]
 
 
 class PairWeights:
-    """The total ``weight``, which may be negative in part, of the baskets that hold each pair.
+    """Per integer ``window``, the total ``weight`` of the baskets that hold each pair that may matter.
 
-    Any other column, such as a week, keeps totals apart. ``age`` brings stored rows up to date, by
-    fading or dropping them. An item's own weight is kept as its pair with itself. Very long baskets
-    are kept whole, and paired only on reading, among the few items that are heavy enough by then.
+    No pair outside the table weighs more than its window's *ceiling*, about half the weight asked for.
+    A pair that enters the table has ``missed`` at most that much. Earlier baskets are read again only
+    when that could lift it to the weight asked for, so in a steady stream a batch costs what it holds.
     """
 
-    def __init__(self, store: TableStore, age: Step = lambda rows: rows):
+    def __init__(self, store: TableStore, baskets_in: Callable[[list[int]], DataFrame]):
         self._store = store
-        self._age = age
-
-    def add(self, baskets: DataFrame, *other_columns: str) -> None:
-        """Add stored baskets that have a ``weight``, as part of an open change."""
-        keep = [*other_columns, "weight"]
-        usual, long = split_by_length(baskets)
-        selves = baskets.select(*keep, F.explode("items").alias("item_a")).withColumn("item_b", F.col("item_a"))
-        self._store.accumulate("pair_weights", self._combine(item_pairs(usual, keep).union(selves)), self._combine)
-        if long is not None:
-            self._store.accumulate("long_baskets", long.select("items", *keep), self._combine)
+        self._baskets_in = baskets_in
 
-    def read(self, with_minimum: Step) -> DataFrame:
-        """The totals of the pairs that reach ``min_weight``.
+    def add(self, fresh: DataFrame, min_weights: Mapping[int, float], fade: float = 1.0) -> DataFrame:
+        """Take in ``(window, items, weight)`` rows, which ``baskets_in`` those windows must already include.
 
-        ``with_minimum`` adds that column to stored rows, and may put them into other groups.
+        Weights may be negative, and earlier ones are first multiplied by ``fade``. ``min_weights`` has a
+        positive value for each window that changes. Returns ``(window, item_a, item_b, weight)`` for the
+        pairs of those windows that reach it. This is part of an open change.
         """
-
-        def current(table: str) -> DataFrame:
-            return with_minimum(self._age(self._store.read(table)))
-
-        stored, is_self = current("pair_weights"), F.col("item_a") == F.col("item_b")
-        group, is_heavy = stored.drop("item_a", "item_b", "weight").columns, F.col("weight") >= F.col("min_weight")
-        heavy = lookup(_totals(stored.where(is_self)).where(is_heavy).select(*group, "item_a"))
-        pairs = stored.where(~is_self)
-        for side in ("item_a", "item_b"):
-            pairs = pairs.join(heavy.toDF(*group, side), [*group, side], "left_semi")
-        if self._store.has("long_baskets"):
-            shortened = (
-                materialize(current("long_baskets").withColumn("basket_id", F.monotonically_increasing_id()))
-                .select("basket_id", *group, "weight", F.explode("items").alias("item_a"))
-                .join(heavy, [*group, "item_a"], "left_semi")
-                .groupBy("basket_id", *group, "weight")
-                .agg(F.sort_array(F.collect_list("item_a")).alias("items"))
-            )
-            pairs = pairs.unionByName(item_pairs(materialize(shortened), [*group, "weight"]))
-        return _totals(pairs).where(is_heavy).drop("min_weight")
-
-    def _combine(self, rows: DataFrame) -> DataFrame:
-        return _totals(self._age(rows))
-
-
-def _totals(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(rows.drop("weight").columns).agg(F.sum("weight").alias("weight")).where(F.col("weight") != 0)
+        saved = self._store.properties.setdefault("ceilings", {})
+        missed = {window: fade * saved.get(str(window), 0.0) for window in min_weights}
+        if any(missed[window] >= min_weights[window] for window in missed):
+            log.info("The weight asked for has fallen to the ceiling; weighing all baskets again")
+            fresh, fade, missed = self._baskets_in(list(missed)), 0.0, dict.fromkeys(missed, 0.0)
+        ceilings = {window: max(missed[window], min_weights[window] / 2) for window in missed}
+        saved.update({str(window): ceiling for window, ceiling in ceilings.items()})
+
+        weight, most = F.col("weight"), F.col("weight") + F.col("missed")
+        items = self._heavy_items(fresh, ceilings, fade)
+        pairs = materialize(self._with_fresh(fresh, items, missed, fade).where(most > by_window(ceilings)))
+        unsure = pairs.where(F.col("missed") > 0)
+        if not unsure.where(most >= by_window(min_weights)).isEmpty():
+            log.info("A pair that was not always tracked may be heavy; weighing such pairs in all baskets")
+            members = unsure.select(F.explode(F.array("item_a", "item_b")).alias("item")).distinct()
+            exact = _pair_totals(self._baskets_in(list(missed)), members).join(unsure, _KEY, "left_semi")
+            pairs = pairs.where(F.col("missed") == 0).unionByName(exact.withColumn("missed", F.lit(0.0)))
+        pairs = self._store.replace_parts("pair_weights", pairs, "window", min_weights)
+        return pairs.where(weight >= by_window(min_weights)).drop("missed")
+
+    def _heavy_items(self, fresh: DataFrame, ceilings: Mapping[int, float], fade: float) -> DataFrame:
+        """Update the weights of single items. Only those above a ceiling can be in a pair that is."""
+        rows = fresh.select("window", F.explode("items").alias("item"), F.col("weight").cast("double"))
+        if fade and self._store.has("item_weights"):
+            earlier = self._store.read_parts("item_weights", ceilings)
+            rows = rows.unionByName(earlier.withColumn("weight", fade * F.col("weight")))
+        totals = rows.groupBy("window", "item").agg(F.sum("weight").alias("weight"))
+        totals = self._store.replace_parts("item_weights", totals, "window", ceilings)
+        return materialize(totals.where(F.col("weight") > by_window(ceilings)).select("item").distinct())
+
+    def _with_fresh(self, fresh: DataFrame, items: DataFrame, missed: Mapping[int, float], fade: float) -> DataFrame:
+        """``(window, item_a, item_b, weight, missed)`` for the tracked and the fresh pairs of some items."""
+        rows = _pair_totals(fresh, items).withColumn("missed", F.lit(None).cast("double"))
+        if fade and self._store.has("pair_weights"):
+            tracked = self._store.read_parts("pair_weights", missed)
+            for side in ("item_a", "item_b"):
+                tracked = tracked.join(lookup(items).toDF(side), side, "left_semi")
+            rows = rows.unionByName(tracked.withColumns({name: fade * F.col(name) for name in ("weight", "missed")}))
+        at_most = F.coalesce(F.max("missed"), by_window(missed))
+        return rows.groupBy(_KEY).agg(F.sum("weight").alias("weight"), at_most.alias("missed"))
+
+
+def by_window(values: Mapping[int, float]) -> Column:
+    """The value for a row's ``window``, out of a few."""
+    keys = F.lit(list(values)).cast("array<int>")
+    numbers = F.lit(list(map(float, values.values()))).cast("array<double>")
+    return F.map_from_arrays(keys, numbers)[F.col("window")]
+
+
+def _pair_totals(baskets: DataFrame, items: DataFrame) -> DataFrame:
+    cut = materialize(keep_items(baskets.select("window", "items", F.col("weight").cast("double")), items))
+    return item_pairs(cut, ["window", "weight"]).groupBy(_KEY).agg(F.sum("weight").alias("weight"))

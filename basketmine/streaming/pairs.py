@@ -1,7 +1,6 @@
 """Which pairs sell together: per window, with fading, in bounded space, and under amendments."""
 
-from collections import Counter
-from datetime import timedelta
+from datetime import date, timedelta
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,22 +12,24 @@ from basketmine.operators.baskets import lists_to_baskets, measure
 from basketmine.operators.changes import amend_baskets, latest_amendments, to_amendments
 from basketmine.operators.counting import filter_support
 from basketmine.operators.pairs import frequent_pairs
-from basketmine.sources.scratch import lookup, materialize
-from basketmine.sources.tables import from_rows
+from basketmine.operators.pruning import rows_with_keys
+from basketmine.sources.scratch import materialize, scratch_scope
 from basketmine.streaming.base import CartStreamJob, StreamJob
-from basketmine.streaming.pair_weights import PairWeights
+from basketmine.streaming.pair_weights import PairWeights, by_window
 from basketmine.threshold import Threshold
 
 _PAIR = ["item_a", "item_b"]
 _MICROSECOND = timedelta(microseconds=1)
+_EPOCH = date(1970, 1, 1)
+# The one window of a stream that has no others.
+_ALL_TIME = 0
 
 
 class SlidingPairStream(CartStreamJob):
-    """``(window_start, item_a, item_b, freq, support)`` for windows that start every Monday, UTC.
+    """The table ``pairs``: ``(window_start, item_a, item_b, freq, support)`` for windows from every Monday, UTC.
 
-    The carts come in ``sent_at`` order, give or take ``max_disorder``. Those sent more than
-    ``max_delay`` after they were ordered are dropped. Pairs are counted once, by the week; a batch
-    adds up again only the windows that it touches, and weeks that no batch can need are let go.
+    Carts sent more than ``max_delay`` after they were ordered are dropped. All others count, in
+    whatever order they land. A batch reads and rewrites only the windows that it touches.
     """
 
     def __init__(
@@ -38,98 +39,78 @@ class SlidingPairStream(CartStreamJob):
         threshold: Threshold,
         n_weeks: int = 4,
         max_delay: timedelta = timedelta(hours=48),
-        max_disorder: timedelta = timedelta(weeks=1),
     ):
-        super().__init__(spark, folder, max_disorder)
+        super().__init__(spark, folder)
         self._threshold = threshold
-        self._days_back = range(0, 7 * n_weeks, 7)
+        self._n_days = 7 * n_weeks
         self._max_delay = max_delay // _MICROSECOND
-        self._memory = (max_disorder + max_delay + timedelta(weeks=n_weeks)) // _MICROSECOND
-        self._pairs = PairWeights(self.store, self._forget_old_weeks)
+        self._pairs = PairWeights(self.store, self._baskets_in)
 
     def prepare(self, carts: DataFrame) -> DataFrame:
         delay = F.unix_micros("sent_at") - F.unix_micros("ordered_at")
         return super().prepare(carts.where(delay <= self._max_delay))
 
     def update(self, batch: DataFrame) -> None:
-        store = self.store
-        baskets = self._stored(_weighing(batch, 1).withColumn("week", F.unix_date(utc.week_start("ordered_at"))))
-        weeks = baskets.groupBy("week").agg(F.count("*"), F.max(F.unix_micros("sent_at"))).collect()
-        if not weeks and store.has("pairs"):
-            return
-        self._pairs.add(baskets, "week")
-
         # Weeks and windows are known by their first day, counted from the epoch.
-        sizes, touched = Counter(dict(store.properties.get("window_sizes", []))), set()
-        for week, n_baskets, _ in weeks:
-            starts = [week - days for days in self._days_back]
-            sizes.update(dict.fromkeys(starts, n_baskets))
-            touched.update(starts)
-        pairs = self._frequent_in({start: sizes[start] for start in touched})
-        if store.has("pairs"):
-            pairs = pairs.unionByName(store.read("pairs").where(~F.unix_date("window_start").isin(touched)))
-        store.replace("pairs", pairs)
-        store.properties["window_sizes"] = list(sizes.items())
-        if weeks:
-            store.properties["first_needed_day"] = (max(sent for _, _, sent in weeks) - self._memory) // utc.DAY_MICROS
+        baskets = self._stored(batch.select("items", F.unix_date(utc.week_start("ordered_at")).alias("week")))
+        fresh, saved = self._by_window(baskets), self.store.properties.setdefault("window_sizes", {})
+        sizes = {window: saved.get(str(window), 0) + n for window, n in fresh.groupBy("window").count().collect()}
+        if not sizes and self.store.has("pairs"):
+            return
+        saved.update({str(window): size for window, size in sizes.items()})
+        self.store.append("baskets", baskets)
+        found = self._pairs.add(fresh, {window: self._threshold.count_for(size) for window, size in sizes.items()})
+        pairs = found.select(
+            F.date_from_unix_date("window").alias("window_start"),
+            *_PAIR,
+            F.col("weight").cast("bigint").alias("freq"),
+            (F.col("weight") / by_window(sizes)).alias("support"),
+        )
+        self.store.replace_parts("pairs", pairs, "window_start", [_EPOCH + timedelta(window) for window in sizes])
 
     def result(self) -> DataFrame:
         return self.store.read("pairs")
 
-    def _frequent_in(self, window_sizes: dict[int, int]) -> DataFrame:
-        members = [
-            (start + days, start, n_baskets, self._threshold.count_for(n_baskets))
-            for start, n_baskets in window_sizes.items()
-            for days in self._days_back
-        ]
-        # A few rows per week of the calendar, however many carts there are.
-        windows = from_rows(self.store.spark, members, week="int", start="int", n_baskets="bigint", min_weight="bigint")
-        is_needed = F.col("week") >= min(window_sizes, default=0)
-        found = self._pairs.read(lambda weekly: weekly.where(is_needed).join(F.broadcast(windows), "week").drop("week"))
-        return found.select(
-            F.date_from_unix_date("start").alias("window_start"),
-            *_PAIR,
-            F.col("weight").alias("freq"),
-            (F.col("weight") / F.col("n_baskets")).alias("support"),
-        )
+    def _baskets_in(self, windows: list[int]) -> DataFrame:
+        weeks = self.store.read("baskets").where(F.col("week").between(min(windows), max(windows) + self._n_days))
+        return self._by_window(weeks).where(F.col("window").isin(windows))
 
-    def _forget_old_weeks(self, weekly: DataFrame) -> DataFrame:
-        first_needed = self.store.properties.get("first_needed_day")
-        return weekly if first_needed is None else weekly.where(F.col("week") >= first_needed)
+    def _by_window(self, baskets: DataFrame) -> DataFrame:
+        starts = F.sequence(F.col("week") + 7 - self._n_days, "week", F.lit(7))
+        return _weighing(baskets, 1).withColumn("window", F.explode(starts))
 
 
 class DecayedPairStream(CartStreamJob):
-    """``(item_a, item_b, weight, decayed_support)``, where a cart's weight halves every ``half_life``.
+    """The table ``pairs``: ``(item_a, item_b, weight, decayed_support)``, where weights halve every ``half_life``.
 
-    Ages run up to the latest order, not the clock. Each stored weight says as of when it holds, so
-    nothing has to be rewritten as time moves on.
+    Ages run up to the latest order, not the clock.
     """
 
     def __init__(self, spark: SparkSession, folder: str, half_life: timedelta, min_support: float):
         super().__init__(spark, folder)
         self._half_life = half_life // _MICROSECOND
         self._min_support = min_support
-        self._pairs = PairWeights(self.store, self._fade)
+        self._pairs = PairWeights(self.store, lambda _: self._faded(self.store.read("baskets")))
 
     def update(self, batch: DataFrame) -> None:
         state = self.store.properties
-        ordered = F.unix_micros("ordered_at").alias("as_of")
-        baskets = self._stored(batch.select("items", ordered, F.lit(1.0).alias("weight")))
-        then, latest = state.get("as_of"), baskets.agg(F.max("as_of")).first()[0]
+        baskets = self._stored(batch.select("items", F.unix_micros("ordered_at").alias("ordered")))
+        then, latest = state.get("as_of"), baskets.agg(F.max("ordered")).first()[0]
         state["as_of"] = now = max({then, latest} - {None}, default=None)
-        carried = 0.0 if then is None else state["weight"] * 0.5 ** ((now - then) / self._half_life)
-        state["weight"] = carried + (self._fade(baskets).agg(F.sum("weight")).first()[0] or 0.0)
-        self._pairs.add(baskets, "as_of")
+        fade, fresh = 1.0 if then is None else 0.5 ** ((now - then) / self._half_life), self._faded(baskets)
+        state["weight"] = fade * state.get("weight", 0.0) + (fresh.agg(F.sum("weight")).first()[0] or 0.0)
+        self.store.append("baskets", baskets)
+        # The latest cart weighs 1, so the total is less only while there is none.
+        total = max(1.0, state["weight"])
+        found = self._pairs.add(fresh, {_ALL_TIME: self._min_support * total}, fade)
+        self.store.replace("pairs", found.select(*_PAIR, "weight", (F.col("weight") / total).alias("decayed_support")))
 
     def result(self) -> DataFrame:
-        total = self.store.properties["weight"]
-        heavy = self._pairs.read(lambda rows: rows.withColumn("min_weight", F.lit(self._min_support * total)))
-        return heavy.select(*_PAIR, "weight", F.try_divide("weight", F.lit(total)).alias("decayed_support"))
+        return self.store.read("pairs")
 
-    def _fade(self, weights: DataFrame) -> DataFrame:
-        now = F.lit(self.store.properties["as_of"]).cast("bigint")
-        faded = F.col("weight") * F.pow(0.5, (now - F.col("as_of")) / self._half_life)
-        return weights.withColumns({"weight": faded, "as_of": now})
+    def _faded(self, baskets: DataFrame) -> DataFrame:
+        age = F.lit(self.store.properties["as_of"]).cast("bigint") - F.col("ordered")
+        return baskets.withColumns({"window": F.lit(_ALL_TIME), "weight": F.pow(0.5, age / self._half_life)})
 
 
 class HeavyPairStream(CartStreamJob):
@@ -173,24 +154,24 @@ class HeavyPairStream(CartStreamJob):
 
 
 class AmendedPairStream(StreamJob):
-    """``(item_a, item_b, freq, n_baskets, support)`` for carts that a stream of changes rewrites.
+    """The table ``pairs``: ``(item_a, item_b, freq, n_baskets, support)`` for carts that changes rewrite.
 
-    A batch takes back the pairs of the carts it touches and adds those of their new contents.
+    A batch takes back the pairs of the carts it touches and adds those of their new contents. The carts
+    are laid out by id, so that only those near the changed ones are read.
     """
 
     def __init__(self, spark: SparkSession, folder: str, threshold: Threshold):
         super().__init__(spark, folder)
         self._threshold = threshold
-        self._pairs = PairWeights(self.store)
+        self._pairs = PairWeights(self.store, self._current_baskets)
 
     def load(self, carts: DataFrame) -> None:
         """Store the carts to start from, with their pair counts, unless that has been done."""
         if self.store.has("carts"):
             return
-        with self.store.change() as store:
-            baskets = store.replace("carts", _weighing(lists_to_baskets(carts, "cart_id", "skus"), 1))
-            self._pairs.add(baskets)
-            store.properties["n_baskets"] = measure(baskets).n_baskets
+        with scratch_scope(self.store.spark), self.store.change() as store:
+            baskets = store.replace("carts", lists_to_baskets(carts, "cart_id", "skus").orderBy("basket_id"))
+            self._count(_weighing(baskets, 1))
 
     def prepare(self, cart_changes: DataFrame) -> DataFrame:
         if not self.store.has("carts"):
@@ -201,21 +182,28 @@ class AmendedPairStream(StreamJob):
         store = self.store
         fresh = self._stored(latest_amendments(batch))
         earlier = store.read("amendments") if store.has("amendments") else fresh.limit(0)
-        carts, earlier = (rows.join(lookup(fresh), "basket_id", "left_semi") for rows in (store.read("carts"), earlier))
+        carts = materialize(rows_with_keys(store.read("carts"), fresh, "basket_id"))
+        earlier = materialize(rows_with_keys(earlier, fresh, "basket_id"))
         before = amend_baskets(carts, latest_amendments(earlier))
         after = amend_baskets(carts, latest_amendments(earlier.unionByName(fresh)))
-        net = _weighing(before, -1).union(_weighing(after, 1)).groupBy("items").agg(F.sum("weight").alias("weight"))
-        net = materialize(net.where(F.col("weight") != 0))
-        self._pairs.add(net)
-        store.accumulate("amendments", fresh, latest_amendments)
-        store.properties["n_baskets"] += net.agg(F.sum("weight")).first()[0] or 0
+        both = _weighing(before, -1).union(_weighing(after, 1))
+        net = both.groupBy("window", "items").agg(F.sum("weight").alias("weight"))
+        store.append("amendments", fresh, lambda rows: latest_amendments(rows).orderBy("basket_id"))
+        self._count(materialize(net.where(F.col("weight") != 0)))
 
     def result(self) -> DataFrame:
-        n_baskets = self.store.properties["n_baskets"]
-        min_count = self._threshold.count_for(n_baskets)
-        counts = self._pairs.read(lambda rows: rows.withColumn("min_weight", F.lit(min_count)))
-        return filter_support(counts.select(*_PAIR, F.col("weight").alias("freq")), n_baskets, self._threshold)
+        return self.store.read("pairs")
+
+    def _count(self, baskets: DataFrame) -> None:
+        state = self.store.properties
+        state["n_baskets"] = n_baskets = state.get("n_baskets", 0) + (baskets.agg(F.sum("weight")).first()[0] or 0)
+        found = self._pairs.add(baskets, {_ALL_TIME: self._threshold.count_for(n_baskets)})
+        counts = found.select(*_PAIR, F.col("weight").cast("bigint").alias("freq"))
+        self.store.replace("pairs", filter_support(counts, n_baskets, self._threshold))
+
+    def _current_baskets(self, _: list[int]) -> DataFrame:
+        return _weighing(amend_baskets(self.store.read("carts"), latest_amendments(self.store.read("amendments"))), 1)
 
 
 def _weighing(baskets: DataFrame, weight: int) -> DataFrame:
-    return baskets.withColumn("weight", F.lit(weight).cast("bigint"))
+    return baskets.withColumns({"window": F.lit(_ALL_TIME), "weight": F.lit(weight)})

@@ -5,42 +5,37 @@ from pyspark.sql import functions as F
 
 from basketmine.functions.exact import Ratio, check_share
 from basketmine.jobs.incremental import ItemsetTable
-from basketmine.operators.baskets import measure
-from basketmine.operators.itemsets import frequent_itemsets
 from basketmine.operators.recommend import best_rule
 from basketmine.operators.rules import derive_rules
 from basketmine.streaming.base import CartStreamJob
-from basketmine.threshold import Threshold
-
-# Until the threshold comes to this many baskets, one or two long carts would make every subset of
-# theirs frequent. Up to then baskets only wait.
-_WARM_UP_COUNT = 5
 
 
 class RuleStream(CartStreamJob):
-    """The exact rules of all carts so far, published as the table ``rules`` after each batch."""
-
-    def __init__(self, spark: SparkSession, folder: str, min_support: Ratio, min_confidence: Ratio):
+    """The exact rules of all carts so far, published as the table ``rules`` after each batch.
+
+    ``floor`` and ``max_len`` are those of ``ItemsetTable``. Set one if the first batches may be tiny.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        min_support: Ratio,
+        min_confidence: Ratio,
+        floor: int = 1,
+        max_len: int | None = None,
+    ):
         super().__init__(spark, folder)
         check_share("min_confidence", min_confidence)
-        self._itemsets = ItemsetTable(self.store, min_support)
-        self._threshold = Threshold(min_support)
+        self._itemsets = ItemsetTable(self.store, min_support, floor, max_len)
         self._min_confidence = min_confidence
 
     def update(self, batch: DataFrame) -> None:
-        if not self.store.has("rules"):
-            self.store.append("waiting", batch)
-            batch = self.store.read("waiting")
-            if self._threshold.count_for(measure(batch).n_baskets) < _WARM_UP_COUNT:
-                return
-            self.store.drop("waiting")
-        self._itemsets.add(batch)
+        self._itemsets.add(self._stored(batch))
         self.store.replace("rules", derive_rules(self._itemsets.read(), self._min_confidence))
 
     def result(self) -> DataFrame:
-        if self.store.has("rules"):
-            return self.store.read("rules")
-        return derive_rules(frequent_itemsets(self.store.read("waiting"), self._threshold), self._min_confidence)
+        return self.store.read("rules")
 
 
 class OfferStream(CartStreamJob):

@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
-from basketmine.operators import baskets, neighbours, pairs, sequences, two_pass
+from basketmine.operators import baskets, counting, neighbours, pairs, sequences, two_pass
 from basketmine.sources import scratch
 from tests.odd_tables import write_odd_tables
 
@@ -33,14 +33,20 @@ def spark(tmp_path_factory):
     return session
 
 
+def tables_at(scale):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def small_tables():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return tables_at("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_tables():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return tables_at("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -55,6 +61,7 @@ def any_limits(request, monkeypatch, spark):
     """Run a test twice: as it is, and with limits so low that its few rows count as huge."""
     if request.param == "tight_limits":
         monkeypatch.setattr(scratch, "BROADCAST_BYTES", 0)
+        monkeypatch.setattr(counting, "MAX_SLICES", 0)
         monkeypatch.setattr(two_pass, "CHUNK_VOLUME", 120)
         monkeypatch.setattr(baskets, "LONG_BASKET", 5)
         monkeypatch.setattr(pairs, "TILE", 3)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from basketmine import Threshold, count_by, count_candidates, frequent_pairs, match_candidates, to_candidates
 from basketmine.operators import counting
+from basketmine.operators.skew import join_lookup
 from basketmine.sources import scratch
 from tests.helpers import (
     ITEMS,
@@ -43,7 +44,17 @@ def test_each_basket_meets_each_candidate_it_holds_once(spark, any_limits):
     plan = physical_plan(matches)
     assert "NestedLoop" not in plan
     assert "Cartesian" not in plan
-    assert ("Broadcast" in plan) == (scratch.BROADCAST_BYTES > 0)
+    assert ("SortMergeJoin" in plan) == (scratch.BROADCAST_BYTES == 0)
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_hot_key_is_joined_apart_with_the_same_rows(spark, monkeypatch, how):
+    monkeypatch.setattr(scratch, "BROADCAST_BYTES", 5_000)
+    many = spark.range(3_000).selectExpr("id", "if(id % 3 = 0, 7, nullif(id, 1)) AS key")
+    table = spark.range(1, 3_000, 2).select(F.col("id").alias("key"), F.xxhash64("id").alias("value"))
+    joined = join_lookup(many, table, "key", how)
+    assert "Union" in physical_plan(joined)
+    assert rows(joined) == rows(many.join(table, "key", how))
 
 
 def test_unseen_candidates_count_zero(spark, any_limits):

@@ -1,4 +1,4 @@
-"""Greedy cover and compression."""
+"""Greedy cover, compression and assortments."""
 
 import math
 import random
@@ -7,8 +7,9 @@ from collections import Counter
 import pytest
 
 from basketmine import Threshold, frequent_itemsets
+from basketmine.operators.assortment import choose_assortment
 from basketmine.operators.cover import code_table, greedy_cover
-from tests.helpers import basket_frame, random_baskets, rows
+from tests.helpers import basket_frame, brute_frequent, random_baskets, rows
 
 
 @pytest.mark.parametrize("n_picks", [5, 100])
@@ -23,26 +24,49 @@ def test_batched_picks_equal_picking_one_at_a_time(spark, n_picks):
     assert rows(greedy_cover(basket_frame(spark, baskets), n_picks)) == expected
 
 
-def test_the_code_table_finds_the_bundle_and_reports_its_true_length(spark):
+def test_the_code_table_finds_the_bundle_and_leaves_no_set_that_would_save_bits(spark):
     baskets = random_baskets(52, 400)
     stored = basket_frame(spark, baskets)
-    table = [entry[1:] for entry in rows(code_table(stored, frequent_itemsets(stored, Threshold(0.03)), max_sets=10))]
-    assert len(table) <= 10
+    table = [entry[1:] for entry in rows(code_table(stored, frequent_itemsets(stored, Threshold(0.03))))]
     assert set(max(table, key=lambda entry: entry[3])[0]) >= set("cdef")
 
-    usage = Counter()
-    for basket in map(set, baskets):
-        for itemset, *_ in table:
-            if basket.issuperset(itemset):
-                basket -= set(itemset)
-                usage[itemset] += 1
-        usage.update(basket)
-    assert all(usage[itemset] == used for itemset, _, used, _, _ in table)
-
-    def length(counts):
-        return sum(count * math.log2(counts.total() / count) for count in counts.values())
-
-    plain = Counter(item for basket in baskets for item in basket)
-    table_bits = sum(math.log2(plain.total() / plain[item]) for itemset, *_ in table for item in itemset)
-    assert table[-1][4] == pytest.approx((length(usage) + table_bits) / length(plain))
+    def usages(itemsets):
+        usage = Counter()
+        for basket in map(set, baskets):
+            for itemset in itemsets:
+                if basket.issuperset(itemset):
+                    basket -= set(itemset)
+                    usage[itemset] += 1
+            usage.update(basket)
+        return usage
+
+    def length(itemsets):
+        usage = usages(itemsets)
+        table_bits = sum(math.log2(plain.total() / plain[item]) for itemset in itemsets for item in itemset)
+        return table_bits + sum(count * math.log2(usage.total() / count) for count in usage.values())
+
+    chosen, plain = [itemset for itemset, *_ in table], usages([])
+    assert all(usages(chosen)[itemset] == used for itemset, _, used, _, _ in table)
+    assert table[-1][4] == pytest.approx(length(chosen) / length([]))
     assert table[-1][4] < 0.85
+    assert all(length([*chosen, other]) >= length(chosen) for other in brute_frequent(baskets, 12))
+
+
+@pytest.mark.parametrize("n_items", [8, 100])
+def test_no_single_exchange_improves_an_assortment(spark, n_items):
+    rng = random.Random(53)
+    # The best sellers come only with rare items, so they fill nothing.
+    baskets = [{"p", "q", "r", f"rare{number}"} for number in range(40)] + [set()]
+    baskets += [set(rng.sample("abcdefghijkl", rng.randint(1, 3))) for _ in range(120)]
+    everything = set().union(*baskets)
+
+    def filled(items):
+        return [basket for basket in baskets if basket and basket <= items]
+
+    found = rows(choose_assortment(basket_frame(spark, baskets), n_items, min_gain=0, min_gain_share=0))
+    chosen = {item for item, *_ in found}
+    assert len(chosen) == min(n_items, len(everything))
+    counts = [Counter(item for basket in some for item in basket) for some in (baskets, filled(chosen))]
+    assert found == [(item, counts[0][item], counts[1][item], len(filled(chosen))) for item in sorted(chosen)]
+    exchanges = (chosen - {leaver} | {entrant} for leaver in chosen for entrant in everything - chosen)
+    assert all(len(filled(other)) <= len(filled(chosen)) for other in exchanges)

@@ -21,8 +21,9 @@ from basketmine import (
 from basketmine.functions import bitmaps
 from basketmine.operators.anchored import target_rules, tight_itemsets
 from basketmine.operators.borders import border_itemsets, closed_itemsets
+from basketmine.operators.groups import itemsets_by_group
 from basketmine.operators.itemsets import METHODS, sample_baskets, top_itemsets
-from basketmine.operators.two_pass import evaluate_candidates, itemsets_by_group
+from basketmine.operators.two_pass import evaluate_candidates, mine_chunks
 from basketmine.operators.utility import high_value_itemsets
 from tests.helpers import (
     EIGHT_BASKETS,
@@ -31,6 +32,7 @@ from tests.helpers import (
     brute_frequent,
     frame,
     keyed,
+    physical_plan,
     random_baskets,
     rows,
     subset_counts,
@@ -141,6 +143,28 @@ def test_groups_of_any_size_are_mined_at_their_own_threshold(spark, any_limits):
     assert keyed(found, "is_small", "itemset", "freq") == expected
 
 
+def test_a_group_with_more_sets_than_a_task_can_hold_is_finished_level_by_level(spark, monkeypatch):
+    monkeypatch.setattr("basketmine.operators.two_pass.MAX_LOCAL_SETS", 5)
+    baskets = ["ab"] * 15 + random_baskets(2, 60)
+    grouped = basket_frame(spark, baskets).withColumn("is_plain", F.col("basket_id") < 15)
+    expected = {(True, itemset): freq for itemset, freq in brute_frequent(baskets[:15], 2).items()}
+    expected |= {(False, itemset): freq for itemset, freq in brute_frequent(baskets[15:], 6).items()}
+    assert keyed(itemsets_by_group(grouped, ["is_plain"], Threshold(0.1)), "is_plain", "itemset", "freq") == expected
+
+
+def test_there_are_as_many_tasks_as_chunks(spark):
+    facts = {"n_baskets": F.lit(8), "min_count": F.lit(3), "n_chunks": F.lit(500)}
+    plan = physical_plan(mine_chunks(basket_frame(spark, EIGHT_BASKETS).withColumns(facts), [], None, min_tasks=500))
+    assert ", 500), REPARTITION_BY_NUM" in plan
+
+
+@pytest.mark.parametrize("method", METHODS)
+def test_lists_in_any_order_and_with_repeats_are_taken_as_sets(spark, method):
+    lists = frame(spark, [(1, ["a", "b"]), (2, ["b", None, "a", "b"]), (3, None)], "basket_id int, items array<string>")
+    found = frequent_itemsets(lists, Threshold(min_count=2), method=method)
+    assert rows(found) == [(("a",), 2, 2, 1.0), (("a", "b"), 2, 2, 1.0), (("b",), 2, 2, 1.0)]
+
+
 def test_closed_sets_and_the_border(spark, any_limits):
     baskets = [*random_baskets(3), *["z"] * 9]
     counts, frequent = subset_counts(baskets), brute_frequent(baskets, 9)

@@ -14,6 +14,7 @@ from basketmine import BasketInput, Threshold, read_counts, read_results
 from basketmine.cli import main
 from basketmine.jobs import mining
 from basketmine.jobs.validation import validate_lines
+from basketmine.jobs.word_count import recount_words
 from basketmine.operators import validation
 from basketmine.sources.tables import read_table
 from tests.helpers import EIGHT_BASKETS, arrow_table, brute_frequent, keyed, rows
@@ -80,6 +81,36 @@ def test_a_recount_replaces_earlier_and_stopped_results_only_when_it_succeeds(sp
         assert keyed(read_counts(spark, str(results))) == {"new": 1}
 
 
+def test_recounting_in_place_leaves_only_the_last_counts(spark, tmp_path):
+    source, results = tmp_path / "in.txt", tmp_path / "results"
+
+    def everything_there():
+        return "".join(path.read_text() for path in results.rglob("*") if path.is_file())
+
+    source.write_text("old old")
+    recount_words(spark, str(source), str(results), in_place=True)
+    # A broken archive, made up for the test, stops a run halfway.
+    (tmp_path / "broken.gz").write_text("stopped")
+    for failing in ("missing.txt", "broken.gz"):
+        with pytest.raises(Exception, match=failing):
+            recount_words(spark, str(tmp_path / failing), str(results), in_place=True)
+        assert everything_there() == "old\t2\n"
+    source.write_text("new")
+    for _ in range(2):
+        recount_words(spark, str(source), str(results), in_place=True)
+        assert everything_there() == "new\t1\n"
+        assert rows(spark.read.text(str(results))) == [("new\t1",)]
+
+
+def test_both_passes_finish_when_a_long_order_is_frequent_only_in_some_chunks(spark, run, tmp_path):
+    (tmp_path / "in.txt").write_text("a b\n" * 20_000 + (" ".join(f"item{n}" for n in range(40)) + "\n") * 95)
+    assert run("find-candidates", tmp_path / "in.txt", tmp_path / "first", "--min-support", 0.005)[0] == 0
+    assert rows(read_results(spark, str(tmp_path / "first"), "candidates")) == [(("a",),), (("a", "b"),), (("b",),)]
+    assert run("mine", tmp_path / "in.txt", tmp_path / "both", "--min-support", 0.005)[0] == 0
+    found = keyed(read_results(spark, str(tmp_path / "both"), "itemsets"), "itemset", "freq")
+    assert found == {("a",): 20_000, ("a", "b"): 20_000, ("b",): 20_000}
+
+
 def test_text_baskets_give_text_results_with_items_unchanged(run, tmp_path):
     (tmp_path / "in.txt").write_text('a,b 12"\na,b 12"\n12"\n\n')
     command = ["analyze", tmp_path / "in.txt", tmp_path / "out", "--min-support", 0.5, "--min-confidence"]

@@ -85,6 +85,19 @@ def test_themes_recover_planted_topics_and_their_mixtures(spark):
     assert set(keyed(themes.typical_items(weights, 8))[np.argmax(first)]) == set("abcdefgh")
 
 
+def test_every_basket_and_item_enters_the_themes(spark, monkeypatch):
+    monkeypatch.setattr(themes, "_DECAY", 1)
+    baskets = basket_frame(spark, [[f"item{number}"] for number in range(200)])
+    model = themes.train_themes(baskets, n_themes=1, n_steps=4)
+    assert model.weights == pytest.approx(np.full((200, 1), 1 / 200))
+
+
+def test_no_two_items_share_a_feature(spark, tmp_path):
+    baskets = spark.range(20_000).selectExpr("array(concat('item', id)) AS items", "string(id % 2) AS parity")
+    labels.train_classifier(baskets, "parity", str(tmp_path / "model"))
+    assert labels.predict(baskets, str(tmp_path / "model")).where("prediction != parity").isEmpty()
+
+
 def test_every_receipt_is_a_mixture_of_themes(spark, odd_tables):
     found = rows(learning.basket_themes(spark, odd_tables))
     assert [row[:1] for row in found] == run_sql(odd_tables, "SELECT DISTINCT receipt_id FROM receipt_lines")[1]

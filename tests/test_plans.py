@@ -92,6 +92,7 @@ EXACT = [
     (trends.sequential_patterns, trends_sql.SEQUENTIAL_PATTERNS),
     (trends.next_visit_rules, trends_sql.NEXT_VISIT_RULES),
     (trends.repurchase_intervals, trends_sql.REPURCHASE_INTERVALS),
+    (rules.discount_rule_check, rules_sql.DISCOUNT_RULES),
     (trends.event_session_itemsets, trends_sql.EVENT_SESSION_ITEMSETS),
     (upkeep.word_count_merge, upkeep_sql.WORD_COUNT_WITH_MONTHS),
     (upkeep.incremental_frequent_itemsets, upkeep_sql.ITEMSET_CHANGES),
@@ -160,5 +161,5 @@ def test_significant_pairs_equal_the_textbook_procedure(spark, tables):
 def test_compressing_sets_are_few_frequent_and_shorten_the_receipts(spark, tables):
     frequent = {row[:3] for row in run_sql(tables, itemsets_sql.FREQUENT_ITEMSETS)[1]}
     found = rows(itemsets.compressing_itemsets(spark, tables))
-    assert 0 < len(found) <= 100
+    assert 0 < len(found) <= len(frequent) / 10
     assert all(row[:3] in frequent and 0 < row[3] <= row[2] and row[5] < 1 for row in found)

@@ -1,6 +1,7 @@
 """Text input, results, scratch storage and the table store."""
 
 import gzip
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from basketmine import open_results, read_baskets, read_counts, read_lines, read_results, write_counts, write_results
 from basketmine.sources import scratch, store
+from basketmine.sources.publish import publish
 from basketmine.sources.store import TableStore
 from basketmine.sources.tables import require_schema
 from tests.helpers import frame, keyed, rows
@@ -84,16 +86,36 @@ def test_a_stopped_change_is_invisible_and_does_not_block_the_next(spark, tmp_pa
     assert rows(TableStore(spark, str(tmp_path)).read("numbers")) == [(0,), (7,)]
 
 
-def test_increments_are_combined_and_only_own_versions_are_removed(spark, tmp_path, monkeypatch):
+def test_increments_are_combined_in_tiers_and_only_own_versions_are_removed(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(store, "MAX_INCREMENTS", 2)
-    with TableStore(spark, str(tmp_path)).change() as earlier_run:
+    with TableStore(spark, str(tmp_path / "elsewhere")).change() as earlier_run:
         earlier_run.replace("total", spark.range(100, 101))
-    tables = TableStore(spark, str(tmp_path))
-    for _ in range(5):
-        with tables.change():
-            tables.accumulate("total", spark.range(1, 2), lambda parts: parts.agg(F.sum("id").alias("id")))
-    assert rows(tables.read("total")) == [(1,), (104,)]
-    assert tables.superseded() == [f"{tmp_path}/v00000001"]
+    # A copy stands for what another application wrote.
+    folder = shutil.copytree(tmp_path / "elsewhere", tmp_path / "tables")
+    for _ in range(6):
+        with TableStore(spark, str(folder)).change() as tables:
+            tables.append("total", spark.range(1, 2), lambda parts: parts.agg(F.sum("id").alias("id")))
+    assert rows(tables.read("total")) == [(1,), (2,), (103,)]
+    assert tables.superseded() == [f"{folder}/v00000001"]
+
+
+def test_replacing_some_parts_leaves_the_files_of_the_others(spark, tmp_path):
+    with TableStore(spark, str(tmp_path)).change() as tables:
+        tables.replace_parts("numbers", spark.range(3), "id", range(3))
+    untouched = tables.read_parts("numbers", [0]).inputFiles()
+    with tables.change():
+        tables.replace_parts("numbers", spark.range(2, 4), "id", range(1, 4))
+    assert rows(TableStore(spark, str(tmp_path)).read("numbers")) == [(0,), (2,), (3,)]
+    assert tables.read_parts("numbers", [0, 1]).inputFiles() == untouched
+
+
+def test_publishing_refuses_files_that_it_did_not_write(spark, tmp_path):
+    publish(spark, str(tmp_path), {"numbers": spark.range(2)})
+    (tmp_path / "numbers" / "part-9.txt").write_text("keep me")
+    before = sorted(tmp_path.rglob("*"))
+    with pytest.raises(FileExistsError, match="part-9.txt"):
+        publish(spark, str(tmp_path), {"numbers": spark.range(3)})
+    assert sorted(tmp_path.rglob("*")) == before
 
 
 def test_a_folder_of_other_files_is_never_taken_over(spark, tmp_path):

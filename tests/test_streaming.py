@@ -15,6 +15,7 @@ from basketmine.sources import store
 from basketmine.sources.tables import SCHEMAS, stream_table
 from basketmine.streaming.assembly import BasketAssemblyStream
 from basketmine.streaming.counts import CandidateCountStream, WordCountStream
+from basketmine.streaming.pair_weights import PairWeights
 from basketmine.streaming.pairs import AmendedPairStream, DecayedPairStream, HeavyPairStream, SlidingPairStream
 from basketmine.streaming.rules import OfferStream, RuleStream
 from tests.helpers import arrow_table, basket_frame, brute_pairs, candidate_frame, frame, keyed, random_baskets, rows
@@ -89,13 +90,13 @@ def test_published_rules_are_exact_after_every_batch(spark, land, folder):
         job = RuleStream(spark, folder, 0.2, 0.6)
         job.catch_up(land("carts", [*carts, cart(0, "ab")]))
         expected = derive_rules(frequent_itemsets(basket_frame(spark, seen), Threshold(0.2)), 0.6)
-        assert rows(job.result()) == rows(expected)
+        assert rows(job.store.read("rules")) == rows(expected)
     assert rows(job.store.read("rules"), "antecedent", "freq") == [(("x",), 94), (("y",), 94)]
 
 
-def test_a_long_cart_in_a_tiny_first_batch_does_not_stall_the_rules(spark, land, folder):
+def test_a_floor_keeps_a_long_cart_in_a_tiny_first_batch_from_stalling_the_rules(spark, land, folder):
     long_cart = cart(0, [f"item{number}" for number in range(200)])
-    job = RuleStream(spark, folder, 0.2, 0.6)
+    job = RuleStream(spark, folder, 0.2, 0.6, floor=2)
     job.catch_up(land("carts", [long_cart], [cart(number, "ab") for number in range(1, 30)]))
     assert rows(job.result(), "antecedent", "freq", "n_baskets") == [(("a",), 29, 30), (("b",), 29, 30)]
 
@@ -112,12 +113,12 @@ def test_every_cart_gets_one_answer(spark, land, folder):
     assert rows(job.result()) == [(1, ("a",), "b", 0.9), (2, ("a",), "c", 0.5), (3, *nothing), (4, *nothing)]
 
 
-def test_windows_slide_by_the_week_and_drop_only_late_carts(spark, land, folder):
+def test_windows_slide_by_the_week_and_drop_only_late_carts_in_any_order_of_landing(spark, land, folder):
     rng, delays = random.Random(91), [-3, 0, 48, 49]
     carts = [cart(n, skus, rng.randint(0, 70), rng.choice(delays)) for n, skus in enumerate(random_baskets(91))]
     sent = sorted(carts * 2, key=lambda row: row[5])
     job = SlidingPairStream(spark, folder, Threshold(0.2, floor=2))
-    job.catch_up(land("carts", sent[:41], [], sent[41:141], sent[141:150], sent[150:]))
+    job.catch_up(land("carts", [], sent[41:141], sent[141:150], sent[150:], sent[:41]))
     expected = {}
     for start in map(at, range(-21, 71, 7)):
         inside = [row for row in carts if start <= row[4] < start + timedelta(days=28)]
@@ -125,19 +126,41 @@ def test_windows_slide_by_the_week_and_drop_only_late_carts(spark, land, folder)
         pairs = brute_pairs(baskets, max(2, len(baskets) / 5))
         expected |= {(start.date(), *pair, freq): freq / len(baskets) for pair, freq in pairs.items()}
     assert keyed(job.result()) == expected
-    assert min(rows(job.store.read("pair_weights").selectExpr("date_from_unix_date(week)"))) > (MONDAY.date(),)
 
 
-def test_fading_does_not_depend_on_the_order_of_arrival(spark, land, folder, any_limits):
+def test_faded_pairs_are_stored_after_every_batch_in_any_order_of_arrival(spark, land, folder, any_limits):
     carts = [cart(day, skus, day) for day, skus in enumerate(random_baskets(92))]
-    job = DecayedPairStream(spark, folder, timedelta(days=14), 0.08)
-    job.catch_up(land("carts", carts[20:50], [*carts[45:], cart(-1, None, day=999)], carts[:20]))
-    weights = Counter()
-    for day, _, skus, *_ in carts:
-        weights.update(dict.fromkeys(brute_pairs([skus]), 0.5 ** ((79 - day) / 14)))
-    total = sum(0.5 ** (age / 14) for age in range(80))
-    expected = {pair: weight / total for pair, weight in weights.items() if weight >= 0.08 * total}
-    assert keyed(job.result(), "item_a", "item_b", "decayed_support") == pytest.approx(expected)
+    job, seen = DecayedPairStream(spark, folder, timedelta(days=14), 0.08), {}
+    for delivery in (carts[20:50], carts[45:], carts[:20]):
+        job.catch_up(land("carts", [*delivery, cart(-1, None, day=999)]))
+        seen |= {day: skus for day, _, skus, *_ in delivery}
+        weights = Counter()
+        for day, skus in seen.items():
+            weights.update(dict.fromkeys(brute_pairs([skus]), 0.5 ** ((max(seen) - day) / 14)))
+        total = sum(0.5 ** ((max(seen) - day) / 14) for day in seen)
+        expected = {pair: weight / total for pair, weight in weights.items() if weight >= 0.08 * total}
+        assert keyed(job.store.read("pairs"), "item_a", "item_b", "decayed_support") == pytest.approx(expected)
+
+
+def test_a_steady_stream_neither_rereads_its_baskets_nor_piles_up_pairs(spark, tmp_path):
+    tables, seen, rereads = store.TableStore(spark, str(tmp_path)), [], []
+
+    def weighted(baskets):
+        return basket_frame(spark, baskets).selectExpr("0 AS window", "items", "1 AS weight")
+
+    def add(baskets, min_count):
+        seen.extend(baskets)
+        with tables.change():
+            weights = PairWeights(tables, lambda _: rereads.append(len(seen)) or weighted(seen))
+            found = weights.add(weighted(baskets), {0: min_count})
+        assert keyed(found.drop("window")) == brute_pairs(seen, min_count)
+
+    for batch in range(20):
+        add([["a", "b", f"rare{batch}-{number}"] for number in range(29)] + ["yz"], min_count=3 * (batch + 1))
+    assert (rereads, tables.read("pair_weights").count()) == ([], 1)
+    add(["yz"] * 50, min_count=65)
+    add([], min_count=1)
+    assert rereads == [650, 650]
 
 
 def test_heavy_pairs_keep_their_bounds_while_rare_ones_are_let_go(spark, land, folder):
@@ -187,3 +210,13 @@ def test_baskets_are_assembled_whichever_stream_runs_ahead(spark, land, folder,
     set_aside = keyed(job.set_aside(), "receipt_id", "line_no", "reason")
     assert set_aside == {(1, 3): "late", (2, None): "late", (2, 1): "no_header", (6, 1): "no_header"}
     assert rows(job.store.read("open").select("receipt_id").distinct()) == [(5,)]
+
+
+def test_punctual_rows_that_land_out_of_order_still_reach_their_baskets(spark, land, folder):
+    headers = [[(1, 7, None, at(0), at(0)), (3, 7, None, at(30), at(30))], [(2, 7, None, at(1), at(1))]]
+    first = [(1, 1, "a", 1, 1, at(0)), (2, 1, "c", 1, 1, at(1)), (3, 1, "e", 1, 1, at(30))]
+    second = [first[0], (1, 2, "b", 1, 1, at(0, 1)), (1, 3, "tardy", 1, 1, at(0, 49)), (2, 2, "d", 1, 1, at(1))]
+    job = BasketAssemblyStream(spark, folder)
+    job.catch_up(land("receipts", *headers), land("receipt_lines", first, second))
+    assert rows(job.result()) == [(1, 7, 2, ("a", "b")), (2, 7, 2, ("c", "d")), (3, 7, 1, ("e",))]
+    assert rows(job.set_aside(), "receipt_id", "line_no", "reason") == [(1, 3, "late")]

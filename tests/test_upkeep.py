@@ -58,6 +58,22 @@ def test_a_delivery_of_equal_long_baskets_that_are_rare_overall_is_taken_in(spar
     assert keyed(table.read(), "itemset", "freq") == brute_frequent(["ab"] * 1000, 102)
 
 
+def test_long_baskets_just_below_the_threshold_are_taken_in(spark, tmp_path):
+    table = ItemsetTable(TableStore(spark, str(tmp_path)), 0.01)
+    table.merge("all", basket_frame(spark, ["ab"] * 1000 + [[f"item{number}" for number in range(40)]] * 10))
+    assert keyed(table.read(), "itemset", "freq") == brute_frequent(["ab"] * 1000, 11)
+
+
+def test_earlier_baskets_are_read_only_once_a_new_set_may_be_frequent(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    table = ItemsetTable(store, 0.1)
+    deliveries = [("base", ["ab"] * 5000 + ["y"] * 300, None), ("few", ["y"] * 20, 476), ("many", ["y"] * 300, 0)]
+    for name, delivery, missed in deliveries:
+        table.merge(name, basket_frame(spark, delivery).withColumn("basket_id", F.col("basket_id") + table.n_baskets))
+        assert keyed(store.read("tracked"), "itemset", "missed").get(("y",)) == missed
+    assert (("y",), 320, 620, "gained") in rows(table.last_changes())
+
+
 def test_cart_changes_may_come_in_any_order_and_again(spark, odd_tables, tmp_path):
     carts, changes = read_table(spark, odd_tables, "carts"), read_table(spark, odd_tables, "cart_changes")
     at_once, piecemeal = (CartTable(TableStore(spark, str(tmp_path / name))) for name in ("once", "pieces"))
