@@ -6,6 +6,7 @@ the corpus. Pieces are then ranked by length, and each rank has its place in the
 
 import heapq
 from collections.abc import Iterator, Mapping
+from itertools import chain, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -22,7 +23,7 @@ from basketmine.sources.tables import from_rows
 ID_TYPE = np.dtype("<u4")
 
 _PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, token_ids binary"
-_DOCS_PER_BATCH = 512
+_PIECES_PER_BATCH = 1_024
 
 
 class Pattern(NamedTuple):
@@ -42,19 +43,20 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, max_tokens: in
     """
     encoder = Encoder(tokenizer_path)
 
-    def pieces_of(doc_id: int | None, text: bytes) -> Iterator[tuple]:
-        ids = np.concatenate([*encoder.encode(text.decode(errors="replace")), [end_id]]).astype(ID_TYPE)
-        for start in range(0, len(ids), max_tokens):
-            piece = ids[start : start + max_tokens]
-            yield doc_id, start, len(piece), len(ids), piece.tobytes()
+    def pieces_of(batch: pa.RecordBatch) -> Iterator[tuple]:
+        texts = (text.as_py().decode(errors="replace") for text in batch["text"])
+        for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(texts)):
+            ids = np.append(ids, end_id).astype(ID_TYPE)
+            for start in range(0, len(ids), max_tokens):
+                piece = ids[start : start + max_tokens]
+                yield doc_id, start, len(piece), len(ids), piece.tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first in range(0, len(batch), _DOCS_PER_BATCH):
-                rows = batch[first : first + _DOCS_PER_BATCH].to_pylist()
-                *numbers, token_ids = zip(*(piece for row in rows for piece in pieces_of(**row)))
-                columns = [*(pa.array(column, pa.int64()) for column in numbers), pa.array(token_ids)]
-                yield pa.record_batch(columns, ["doc_id", "start", "length", "doc_tokens", "token_ids"])
+        pieces = chain.from_iterable(map(pieces_of, batches))
+        while some := list(islice(pieces, _PIECES_PER_BATCH)):
+            *numbers, token_ids = zip(*some)
+            columns = [*(pa.array(column, pa.int64()) for column in numbers), pa.array(token_ids)]
+            yield pa.record_batch(columns, ["doc_id", "start", "length", "doc_tokens", "token_ids"])
 
     return docs.select("doc_id", utf8("text").alias("text")).mapInArrow(cut, _PIECES)
 

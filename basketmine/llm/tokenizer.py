@@ -2,28 +2,34 @@
 
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import cached_property
+from itertools import chain, groupby
+from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import tiktoken
 from tokenizers import Tokenizer
 
 _STRETCH_CHARS = 1 << 16
+_GROUP_CHARS = 12 << 20
 
 # How byte-level BPE divides a text into words.
 _SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# That pattern always starts a new word at a space between two ASCII letters or digits.
-_SAFE_CUT = re.compile(r"(?<=[0-9A-Za-z]) (?=[0-9A-Za-z])")
+# That pattern always starts a new word at a space that no white space follows.
+_SAFE_CUT = re.compile(r" (?=[!-~])")
 # All but tab, line ends, printable Latin, Cyrillic and common punctuation, whose Unicode classes never change.
 _UNSETTLED = re.compile(r"[^\t\n\r\x20-\x7e\xa1-\u024f\u0400-\u045f\u2010-\u2027]")
+_WORD_END, _WORD_END_ID = "\0", 1 << 31
 
 
 class Encoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, without truncation or padding.
 
     The file is read once, where the encoder is made. If it holds a plain byte-level BPE, ordinary text
-    goes through ``tiktoken`` with the same vocabulary, which is about eight times as fast.
+    takes a way that is about ten times as fast: each distinct word is encoded once, by ``tiktoken``.
     """
 
     def __init__(self, path: str):
@@ -31,34 +37,70 @@ class Encoder:
         settings = json.loads(self._definition)
         self._ranks = _merge_ranks(settings)
         self._added_tokens = [token["content"] for token in settings["added_tokens"]]
-        self._general = self._fast = None
-
-    def encode(self, text: str) -> Iterator[np.ndarray]:
-        """The ids of a text, in consecutive parts."""
-        if self._ranks is None or any(token in text for token in self._added_tokens):
-            yield self._encode_generally(text)
-            return
-        start = 0
-        while start < len(text):
-            cut = _SAFE_CUT.search(text, start + _STRETCH_CHARS)
-            stretch = text[start : cut.start() if cut else None]
-            is_ordinary = len(stretch) <= 2 * _STRETCH_CHARS and not _UNSETTLED.search(stretch)
-            yield self._encode_fast(stretch) if is_ordinary else self._encode_generally(stretch)
-            start += len(stretch)
-
-    def _encode_generally(self, text: str) -> np.ndarray:
-        if self._general is None:
-            self._general = Tokenizer.from_str(self._definition)
-            self._general.no_truncation()
-            self._general.no_padding()
-        return np.array(self._general.encode(text, add_special_tokens=False).ids, np.uint32)
-
-    def _encode_fast(self, text: str) -> np.ndarray:
-        if self._fast is None:
-            self._fast = tiktoken.Encoding(
-                "byte-level", pat_str=_SPLIT_PATTERN, mergeable_ranks=self._ranks, special_tokens={}
-            )
-        return self._fast.encode_to_numpy(text, disallowed_special=())
+
+    def encode(self, texts: Iterable[str]) -> Iterator[np.ndarray]:
+        """The ids of each text in turn."""
+        parts = chain.from_iterable(map(self._encode_group, self._groups(texts)))
+        for _, own in groupby(parts, itemgetter(0)):
+            yield np.concatenate([ids for _, ids in own])
+
+    def _groups(self, texts: Iterable[str]) -> Iterator[list[tuple[int, str, bool]]]:
+        """Lists of bounded size of a text's number, a stretch of it, and whether that is ordinary."""
+        group, size = [], 0
+        for number, text in enumerate(texts):
+            is_plain = self._ranks is not None and not any(token in text for token in self._added_tokens)
+            for stretch in _stretches(text) if is_plain else [text]:
+                is_ordinary = is_plain and len(stretch) <= 2 * _STRETCH_CHARS and not _UNSETTLED.search(stretch)
+                group.append((number, stretch, is_ordinary))
+                if (size := size + len(stretch)) >= _GROUP_CHARS:
+                    yield group
+                    group, size = [], 0
+        if group:
+            yield group
+
+    def _encode_group(self, group: list[tuple[int, str, bool]]) -> Iterator[tuple[int, np.ndarray]]:
+        ordinary = self._encode_by_word([stretch.encode() for _, stretch, is_ordinary in group if is_ordinary])
+        for number, stretch, is_ordinary in group:
+            ids = next(ordinary) if is_ordinary else self._general.encode(stretch, add_special_tokens=False).ids
+            yield number, np.asarray(ids, np.uint32)
+
+    def _encode_by_word(self, stretches: list[bytes]) -> Iterator[np.ndarray]:
+        data, bounds = np.frombuffer(b"".join(stretches), np.uint8), np.cumsum([0, *map(len, stretches)])
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[:-2] = (data[:-1] == ord(" ")) & (data[1:] > ord(" "))
+        is_cut[bounds] = True
+        cuts = np.flatnonzero(is_cut).astype(np.int32)
+        words = pa.Array.from_buffers(pa.string(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
+        words = words.dictionary_encode()
+
+        distinct = _WORD_END.join([*words.dictionary.to_numpy(zero_copy_only=False), ""])
+        known = self._fast.encode_to_numpy(distinct, allowed_special="all")
+        known_ends = np.flatnonzero(known == _WORD_END_ID).astype(np.int32)
+        sizes = (np.diff(known_ends, prepend=-1) - 1)[words.indices]
+        ends = np.cumsum(sizes, dtype=np.int32)
+        ids = known[np.repeat(known_ends[words.indices] - ends, sizes) + np.arange(sizes.sum(), dtype=np.int32)]
+        yield from np.split(ids, np.append(0, ends)[np.searchsorted(cuts, bounds[1:-1])])
+
+    @cached_property
+    def _general(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
+    @cached_property
+    def _fast(self) -> tiktoken.Encoding:
+        return tiktoken.Encoding(
+            "byte-level", pat_str=_SPLIT_PATTERN, mergeable_ranks=self._ranks, special_tokens={_WORD_END: _WORD_END_ID}
+        )
+
+
+def _stretches(text: str) -> Iterator[str]:
+    start = 0
+    while cut := _SAFE_CUT.search(text, start + _STRETCH_CHARS):
+        yield text[start : cut.start()]
+        start = cut.start()
+    yield text[start:]
 
 
 def _merge_ranks(settings: dict) -> dict[bytes, int] | None:

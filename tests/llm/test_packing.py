@@ -27,20 +27,21 @@ def encoders(request):
     return Encoder(tokenizer_path(request.param)), Tokenizer.from_file(tokenizer_path(request.param))
 
 
-def assert_same_ids(encoders, text):
+def assert_same_ids(encoders, texts):
     ours, theirs = encoders
-    assert [token for part in ours.encode(text) for token in part] == theirs.encode(text, add_special_tokens=False).ids
+    expected = [theirs.encode(text, add_special_tokens=False).ids for text in texts]
+    assert [ids.tolist() for ids in ours.encode(texts)] == expected
 
 
 @settings(deadline=None, max_examples=300)
-@given(text=st.text() | st.text(st.characters(max_codepoint=0x45F)) | st.text("ab 's\n\r\t1é!—"))
-def test_the_encoder_agrees_with_its_tokenizer(encoders, text):
-    assert_same_ids(encoders, text)
+@given(texts=st.lists(st.text() | st.text(st.characters(max_codepoint=0x45F)) | st.text("ab  's\n\r\t1é!—")))
+def test_the_encoder_agrees_with_its_tokenizer(encoders, texts):
+    assert_same_ids(encoders, texts)
 
 
-def test_long_texts_and_special_tokens_are_encoded_alike(encoders):
-    for text in (prose(0, 30_000), "ab" * 20_000, " " * 30_000 + "x", "a <|endoftext|> b"):
-        assert_same_ids(encoders, text)
+def test_long_texts_and_special_tokens_are_encoded_alike(encoders, monkeypatch):
+    monkeypatch.setattr("basketmine.llm.tokenizer._GROUP_CHARS", 100_000)
+    assert_same_ids(encoders, ["", prose(0, 30_000), "ab" * 20_000, " " * 30_000 + "x", "a <|endoftext|> b"])
 
 
 @given(st.lists(st.integers(1, 20), max_size=80))
