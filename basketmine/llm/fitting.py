@@ -6,12 +6,16 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from numpy.lib.stride_tricks import sliding_window_view
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketmine.llm.words import hash_words
 from basketmine.operators.skew import join_lookup
+from basketmine.sources.scratch import lookup, materialize
 
 _DRAWS = 1 << 52
+_N_MIN_HASHES = 12
 
 
 def sample_per_class(rows: DataFrame, label: str, key: str, limit: int) -> DataFrame:
@@ -21,12 +25,36 @@ def sample_per_class(rows: DataFrame, label: str, key: str, limit: int) -> DataF
     The sample depends neither on row order nor on partitioning.
     """
     sizes = rows.groupBy(label).agg(F.count("*").alias("class_size"))
-    draw = F.pmod(F.xxhash64(key), F.lit(_DRAWS)) / _DRAWS
+    draw = _draw(key)
     thinned = join_lookup(rows, sizes, label).where(draw * F.col("class_size") <= 2 * limit)
     place = F.row_number().over(Window.partitionBy(label).orderBy(draw, *rows.columns))
     return thinned.distinct().withColumn("place", place).where(F.col("place") <= limit).select(rows.columns)
 
 
+def sample_values(rows: DataFrame, column: str, limit: int) -> DataFrame:
+    """At most ``limit`` distinct values of a column, drawn as ``sample_per_class`` draws one class."""
+    thinned = rows.select(column).where(_draw(column) * rows.count() <= 2 * limit)
+    return thinned.distinct().orderBy(_draw(column)).limit(limit)
+
+
+def without_near_copies(sample: DataFrame, label: str) -> DataFrame:
+    """A stored, bounded sample of distinct binary ``text`` values, with about one of each group of near copies.
+
+    Otherwise the wording of one much-copied text would pass for a mark of its whole class. Texts count
+    as copies if they have the same label and agree in one of a few pairs of min-hashes.
+    """
+
+    @F.arrow_udf("array<bigint>")
+    def signatures(texts: pa.Array) -> pa.Array:
+        return pa.array([_min_hashes(words).view(np.int64) for block in hash_words(texts) for words in block])
+
+    keyed = sample.withColumn("draw", F.xxhash64("text", label))
+    bands = materialize(keyed.select("draw", label, F.explode(signatures("text")).alias("band")))
+    firsts = lookup(bands.groupBy(label, "band").agg(F.min("draw").alias("first")))
+    copies = bands.join(firsts, [label, "band"]).where("draw != first").select("draw")
+    return keyed.join(lookup(copies), "draw", "left_anti").drop("draw")
+
+
 def sum_arrays(
     rows: DataFrame, terms: Callable[[pa.RecordBatch], Iterable[np.ndarray]], shape: int | tuple[int, ...]
 ) -> np.ndarray:
@@ -45,6 +73,17 @@ def sum_arrays(
     return np.load(io.BytesIO(found[0].total)) if found else np.zeros(shape)
 
 
+def _draw(key: str) -> Column:
+    """A number from 0 to 1 that depends only on the key."""
+    return F.pmod(F.xxhash64(key), F.lit(_DRAWS)) / _DRAWS
+
+
+def _min_hashes(words: np.ndarray) -> np.ndarray:
+    padded = np.pad(words, 2)
+    factors = np.random.default_rng(0).integers(1 << 32, size=(3, _N_MIN_HASHES), dtype=np.uint32) | 1
+    return (sliding_window_view(padded, 3) @ factors).min(axis=0)
+
+
 def _add_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return _total(np.load(io.BytesIO(saved.as_py())) for batch in batches for saved in batch["total"])
 

@@ -12,8 +12,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketmine.llm.columns import or_empty, utf8
-from basketmine.llm.fitting import sample_per_class, sum_arrays
+from basketmine.llm.columns import utf8
+from basketmine.llm.fitting import sample_per_class, sum_arrays, without_near_copies
 from basketmine.llm.sparse import SPARSE_ROW, to_dense, to_sparse
 from basketmine.llm.words import Subwords, blocks
 from basketmine.sources.scratch import lookup, materialize, release
@@ -27,6 +27,8 @@ _PADDING = 1_000
 _FIRST_COLUMN = 2
 # The likelihood-ratio statistic that chance exceeds once in ten thousand times.
 _MIN_EVIDENCE = 15.1
+# With many labels even a slight excess is significant, and such common subwords would fill every bag.
+_MIN_RATIO = 2
 _BATCH_ROWS = 128
 _LEARNING_RATE = 0.02
 _DROPOUT = 0.3
@@ -62,15 +64,16 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Learn from the documents that ``labels`` (``doc_id``, ``toxic``: 0 or 1) covers.
 
-    At most ``max_examples`` of each class are used, and copies count once. Null labels and ids are
+    At most ``max_examples`` of each class are used, and near copies count once. Null labels and ids are
     ignored. The ``max_subwords`` n-grams that tell the classes apart best get embeddings; all others
     count as zero vectors. With one class only, all texts get that class; with no labels, all score 0.5.
     """
     known = labels.select("doc_id", (F.col("toxic").cast("int") != 0).alias("toxic"))
     chosen = sample_per_class(known.join(docs.select("doc_id"), "doc_id", "left_semi"), "toxic", "doc_id", max_examples)
-    examples = docs.select("doc_id", or_empty("text").alias("text")).join(lookup(chosen), "doc_id")
+    examples = docs.select("doc_id", utf8("text").alias("text")).join(lookup(chosen), "doc_id").drop("doc_id")
     n_tasks = docs.sparkSession.sparkContext.defaultParallelism
-    examples = materialize(examples.select(utf8("text").alias("text"), "toxic").distinct().repartition(n_tasks))
+    sample = materialize(examples.distinct().repartition(n_tasks))
+    examples = without_near_copies(sample, "toxic")
     vocabulary = _choose_subwords(sum_arrays(examples, _count_holders, (2, 1 << _SUBWORDS.bits)), max_subwords)
 
     @F.arrow_udf(SPARSE_ROW)
@@ -78,7 +81,7 @@ def train_toxicity(
         return to_sparse(_bags(texts, vocabulary))
 
     table = examples.select(F.xxhash64("text", "toxic").alias("draw"), bag("text").alias("bag"), "toxic").toArrow()
-    release(examples)
+    release(sample)
     table = table.sort_by("draw")
     layers = _fit(table["bag"].combine_chunks(), table["toxic"].to_numpy(), len(vocabulary), n_dimensions, n_steps)
     return ToxicityModel(vocabulary, *layers)
@@ -103,9 +106,9 @@ def _count_holders(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
 
 
 def _choose_subwords(holders: np.ndarray, limit: int) -> np.ndarray:
-    """The buckets that toxic texts hold more often than others, by the likelihood ratio of that."""
+    """The buckets that toxic texts hold far more often than others, by the likelihood ratio of that."""
     sizes = holders[:, :1].astype(float)
-    buckets = np.flatnonzero((holders[1] > 1) & (holders[1] * sizes[0] > holders[0] * sizes[1]))
+    buckets = np.flatnonzero((holders[1] > 1) & (holders[1] * sizes[0] > _MIN_RATIO * holders[0] * sizes[1]))
     evidence = np.zeros(len(buckets))
     for seen in (holders[:, buckets], sizes - holders[:, buckets]):
         expected = sizes * seen.sum(axis=0) / max(1, sizes.sum())

@@ -44,6 +44,15 @@ def test_unseen_misspellings_are_toxic_and_clean_texts_stay(spark, toxicity):
     assert_keeps_columns(kept, docs)
 
 
+def test_many_near_copies_of_one_toxic_text_do_not_crowd_out_the_insults(spark):
+    usual = [insulting(number, INSULTS) if number % 4 == 0 else prose(number, 100) for number in range(200)]
+    bystander = prose("copied", 600, ["qu", "ex", "yb", "oj", "wa", "ch"])
+    texts = usual + [f"{number} {bystander} gruntwig" for number in range(150)]
+    labels = [(number, int(number % 4 == 0 or number >= 200)) for number in range(len(texts))]
+    model = train_toxicity(documents(spark, texts), frame(spark, labels, LABELS), max_subwords=300)
+    assert rows(drop_toxic(documents(spark, [bystander, insulting("new", ["blorphead"])]), model), "doc_id") == [(0,)]
+
+
 def test_null_scores_as_the_empty_text(spark, toxicity):
     (_, null), (_, empty) = rows(documents(spark, [None, ""]).select("doc_id", toxicity.score("text")))
     assert 0 <= null == empty < TOXIC_SCORE
