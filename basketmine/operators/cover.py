@@ -1,8 +1,10 @@
 """Choosing a few items or itemsets that account for as much of the baskets as possible."""
 
 import math
+from collections import Counter
+from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from basketmine.operators.baskets import item_counts, measure, stored_baskets
@@ -55,8 +57,8 @@ def code_table(baskets: DataFrame, itemsets: DataFrame, max_sets: int | None = N
     As in Vreeken, van Leeuwen and Siebes (2011), a basket is written as a code for each chosen set
     that still fits into it, in the order of choice, and one for each item left over. The more a
     code is used, the shorter it is. Each step counts the sets in what is left of the baskets and
-    takes the best that share no item, so near copies of a chosen set never come up. It ends when no
-    set would shorten the description.
+    tries the best for each item, keeping those that save bits after the better ones. It ends when
+    no set would shorten the description.
 
     Returns ``(set_rank, itemset, freq, usage, bits_saved, compression_ratio)``: the baskets that use
     the set, what it saves net of its own entry, and the length so far over that by single items.
@@ -65,59 +67,86 @@ def code_table(baskets: DataFrame, itemsets: DataFrame, max_sets: int | None = N
     n_items = n_codes = measure(baskets).n_items
     plain_bits = F.log2(n_items / F.col("freq"))
     plain_length = length = item_counts(baskets).agg(F.sum(F.col("freq") * plain_bits)).first()[0]
-    chosen, left_over = [], baskets
+    chosen, left_over = [], baskets.select("items")
     while len(chosen) != max_sets:
         counts = count_by(left_over, itemsets).withColumnRenamed("freq", "usage")
         counts = materialize(counts.join(lookup(itemsets), "itemset").withColumn("plain_bits", plain_bits))
-        taken = []
-        for row in _best_disjoint_sets(counts, n_codes).take(_SETS_PER_STEP):
-            fewer_codes = n_codes - (len(row.itemset) - 1) * row.usage
-            saved = n_codes * math.log2(n_codes) - fewer_codes * math.log2(fewer_codes) - row.cost
-            if saved > 0 and len(chosen) != max_sets:
-                n_codes, length = fewer_codes, length - saved
-                chosen.append((len(chosen) + 1, row.itemset, row.freq, row.usage, saved, length / plain_length))
-                taken.append(row.itemset)
-        if not taken:
+        n_places = _SETS_PER_STEP if max_sets is None else min(_SETS_PER_STEP, max_sets - len(chosen))
+        sets = _best_sets(counts, n_codes).take(n_places)
+        release(counts)
+        # Sets of one step may still meet in a basket. So they are tried together until all pay their way.
+        while sets:
+            covered, usages = _take_out(left_over, [row.itemset for row in sets])
+            savings = list(_savings(sets, usages, n_codes))
+            if min(savings) > 0:
+                break
+            sets = [row for row, saved in zip(sets, savings) if saved > 0]
+            release(covered)
+        if not sets:
             break
-        spent, left_over = left_over, _take_out(left_over, taken)
-        release(counts, *([] if spent is baskets else [spent]))
+        for row, usage, saved in zip(sets, usages, savings):
+            n_codes, length = n_codes - (len(row.itemset) - 1) * usage, length - saved
+            chosen.append((len(chosen) + 1, row.itemset, row.freq, usage, saved, length / plain_length))
+        release(left_over)
+        left_over = covered
     scores = {"freq": "bigint", "usage": "bigint", "bits_saved": "double", "compression_ratio": "double"}
     return from_rows(baskets.sparkSession, chosen, set_rank="int", itemset=dict(baskets.dtypes)["items"], **scores)
 
 
-def _best_disjoint_sets(counts: DataFrame, n_codes: int) -> DataFrame:
-    """The sets that save bits and more than any set that overlaps them, the best first.
+def _best_sets(counts: DataFrame, n_codes: int) -> DataFrame:
+    """``(gain, itemset, freq, members)`` for each item's best set, if it saves bits, the best first.
 
-    Codes used ``u`` times each, ``U`` in all, take ``U log U - sum(u log u)`` bits. A set's ``cost``
-    is its change to the sum, plus its entry in the table.
+    Codes used ``u`` times each, ``U`` in all, take ``U log U - sum(u log u)`` bits. A set's cost is its
+    change to the sum, plus its entry in the table.
     """
     size, usage, alone = F.size("itemset"), F.col("usage"), F.col("alone")
     singles = lookup(counts).where(size == 1).select(F.get("itemset", 0), "usage", "plain_bits")
     cost = F.sum(_n_log_n(alone) - _n_log_n(alone - usage) + F.col("entry_bits")) - _n_log_n(usage)
-    gain = _n_log_n(F.lit(n_codes)) - _n_log_n(n_codes - (size - 1) * usage) - F.col("cost")
+    gain = _n_log_n(F.lit(n_codes)) - _n_log_n(n_codes - (size - 1) * usage) - cost
     return (
         counts.where(size > 1)
         .withColumn("item", F.explode("itemset"))
         .join(singles.toDF("item", "alone", "entry_bits"), "item")
         .groupBy("itemset", "freq", "usage")
-        .agg(cost.alias("cost"))
+        .agg(gain.alias("gain"), F.sort_array(F.collect_list(F.struct("item", "alone", "entry_bits"))).alias("members"))
+        .where(F.col("gain") > 0)
         .withColumn("item", F.explode("itemset"))
         .groupBy("item")
-        .agg(F.max(F.struct(gain.alias("gain"), "itemset", "freq", "usage", "cost")).alias("best"))
-        .groupBy("best")
-        .count()
-        .where((F.col("count") == F.size("best.itemset")) & (F.col("best.gain") > 0))
+        .agg(F.max(F.struct("gain", "itemset", "freq", "members")).alias("best"))
         .select("best.*")
+        .distinct()
         .orderBy(F.desc("gain"), "itemset")
     )
 
 
-def _take_out(baskets: DataFrame, disjoint_sets: list[list]) -> DataFrame:
-    """The baskets without the items of those sets that they hold in full."""
-    listed = from_rows(baskets.sparkSession, [(disjoint_sets,)], sets=f"array<{dict(baskets.dtypes)['items']}>")
+def _take_out(baskets: DataFrame, itemsets: list[list]) -> tuple[DataFrame, list[int]]:
+    """The baskets after each set in turn is taken out of those that still hold it, and how often each was."""
+    listed = from_rows(baskets.sparkSession, [(itemsets,)], sets=f"array<{dict(baskets.dtypes)['items']}>")
+
+    def add_if_free(used: Column, itemset: Column) -> Column:
+        return F.when(F.arrays_overlap(F.flatten(used), itemset), used).otherwise(F.array_append(used, itemset))
+
     held = F.filter("sets", lambda itemset: F.forall(itemset, lambda item: F.array_contains("items", item)))
-    rest = F.array_except("items", F.flatten(held)).alias("items")
-    return materialize(baskets.withColumn("sets", listed.scalar()).select("basket_id", rest))
+    used = F.aggregate(held, F.slice("sets", 1, 0), add_if_free)
+    covered = baskets.withColumn("sets", listed.scalar()).select("items", used.alias("used"))
+    covered = materialize(covered.withColumn("items", F.array_except("items", F.flatten("used"))))
+    usages = {tuple(itemset): n for itemset, n in covered.select(F.explode("used")).groupBy("col").count().collect()}
+    return covered, [usages.get(tuple(itemset), 0) for itemset in itemsets]
+
+
+def _savings(sets: list[Row], usages: list[int], n_codes: int) -> Iterator[float]:
+    """The bits that each of ``_best_sets`` saves after those before it."""
+
+    def fall(count: int, by: int) -> float:
+        return count * math.log2(max(1, count)) - (count - by) * math.log2(max(1, count - by))
+
+    taken = Counter()
+    for row, usage in zip(sets, usages):
+        spared_codes = (len(row.itemset) - 1) * usage
+        cost = sum(fall(alone - taken[item], usage) + entry_bits for item, alone, entry_bits in row.members)
+        yield fall(n_codes, spared_codes) + fall(usage, usage) - cost
+        taken.update(dict.fromkeys(row.itemset, usage))
+        n_codes -= spared_codes
 
 
 def _n_log_n(count: Column) -> Column:
