@@ -56,21 +56,25 @@ def without_near_copies(sample: DataFrame, label: str) -> DataFrame:
 
 
 def sum_arrays(
-    rows: DataFrame, terms: Callable[[pa.RecordBatch], Iterable[np.ndarray]], shape: int | tuple[int, ...]
+    rows: DataFrame,
+    terms: Callable[[pa.RecordBatch], Iterable[np.ndarray]],
+    shape: int | tuple[int, ...],
+    finish: Callable[[np.ndarray], np.ndarray] = np.asarray,
 ) -> np.ndarray:
     """The sum of all the arrays of ``shape`` that ``terms`` yields for the batches of ``rows``.
 
-    Each task adds up its own, and the tasks' sums are merged in a tree, so one array is collected.
+    Each task adds up its own, and the tasks' sums are merged in a tree. The last task applies
+    ``finish``, so only what that makes of the sum is collected.
     """
 
     def add_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _total(term for batch in batches for term in terms(batch))
 
     sums = rows.mapInArrow(add_terms, "total binary")
-    for n_tasks in (math.isqrt(rows.sparkSession.sparkContext.defaultParallelism), 1):
-        sums = sums.repartition(n_tasks).mapInArrow(_add_sums, sums.schema)
-    found = sums.collect()
-    return np.load(io.BytesIO(found[0].total)) if found else np.zeros(shape)
+    n_branches = math.isqrt(rows.sparkSession.sparkContext.defaultParallelism)
+    sums = sums.repartition(n_branches).mapInArrow(lambda batches: _total(_load(batches)), sums.schema)
+    found = sums.repartition(1).mapInArrow(lambda batches: _total(_load(batches), finish), sums.schema).collect()
+    return np.load(io.BytesIO(found[0].total)) if found else finish(np.zeros(shape))
 
 
 def _draw(key: str) -> Column:
@@ -84,12 +88,12 @@ def _min_hashes(words: np.ndarray) -> np.ndarray:
     return (sliding_window_view(padded, 3) @ factors).min(axis=0)
 
 
-def _add_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return _total(np.load(io.BytesIO(saved.as_py())) for batch in batches for saved in batch["total"])
+def _load(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    return (np.load(io.BytesIO(saved.as_py())) for batch in batches for saved in batch["total"])
 
 
-def _total(arrays: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
+def _total(arrays: Iterator[np.ndarray], finish: Callable = np.asarray) -> Iterator[pa.RecordBatch]:
     if (first := next(arrays, None)) is not None:
         saved = io.BytesIO()
-        np.save(saved, sum(arrays, first))
+        np.save(saved, finish(sum(arrays, first)))
         yield pa.record_batch({"total": [saved.getvalue()]})

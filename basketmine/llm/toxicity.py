@@ -6,6 +6,7 @@ mean. Both are trained together. A misspelt insult keeps most of its n-grams, an
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -74,7 +75,8 @@ def train_toxicity(
     n_tasks = docs.sparkSession.sparkContext.defaultParallelism
     sample = materialize(examples.distinct().repartition(n_tasks))
     examples = without_near_copies(sample, "toxic")
-    vocabulary = _choose_subwords(sum_arrays(examples, _count_holders, (2, 1 << _SUBWORDS.bits)), max_subwords)
+    choose = partial(_choose_subwords, limit=max_subwords)
+    vocabulary = sum_arrays(examples, _count_holders, (2, 1 << _SUBWORDS.bits), choose)
 
     @F.arrow_udf(SPARSE_ROW)
     def bag(texts: pa.Array) -> pa.Array:
