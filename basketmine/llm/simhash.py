@@ -22,7 +22,7 @@ from basketmine.llm.columns import utf8
 from basketmine.llm.words import split_words
 from basketmine.operators.graph import least_reachable
 from basketmine.operators.skew import join_lookup
-from basketmine.sources.scratch import materialize, release_shuffles
+from basketmine.sources.scratch import materialize, release_shuffles, task_count
 
 # Beyond this, a fingerprint would visit over 60,000 anchors.
 MAX_DISTANCE = 3
@@ -30,6 +30,7 @@ MAX_DISTANCE = 3
 _BITS = 64
 _SEED = 42
 _COVERING_RADIUS = 1
+_VISITORS_PER_TASK = 100_000
 
 
 def simhash(text: Column | str, shingle_words: int = 3) -> Column:
@@ -56,8 +57,11 @@ def close_pairs(fingerprints: DataFrame, max_distance: int = 2) -> DataFrame:
     value, visitor, anchor, home = map(F.col, ("fingerprint", "visitor", "anchor", "home"))
     flip = F.when(F.col("syndrome") > 0, F.expr("shiftleft(1L, syndrome)")).otherwise(0)
     placed = fingerprints.select(value, _syndrome(value).alias("syndrome")).withColumn("home", value.bitwiseXOR(flip))
+    # The fingerprints are few bytes, but each becomes hundreds of rows.
+    n_tasks = max(task_count(fingerprints.sparkSession), fingerprints.count() // _VISITORS_PER_TASK)
     visitors = (
-        placed.join(F.broadcast(_steps(fingerprints.sparkSession, _COVERING_RADIUS + max_distance)), "syndrome")
+        placed.repartition(n_tasks, value)
+        .join(F.broadcast(_steps(fingerprints.sparkSession, _COVERING_RADIUS + max_distance)), "syndrome")
         .withColumn("anchor", value.bitwiseXOR(F.col("step")))
         .where(anchor >= home)
         .select(anchor, value.alias("visitor"))
@@ -76,9 +80,9 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
     without words form one group. A null id joins its group but cannot name it.
     """
     signed = materialize(docs.select("doc_id", simhash("text", shingle_words).alias("fingerprint")))
-    return join_lookup(signed, _least_of_group(signed, "doc_id", max_distance), "fingerprint").select(
-        "doc_id", "fingerprint", F.col("least").alias("component_id")
-    )
+    shared = _least_of_group(signed, "doc_id", max_distance).where(~F.col("is_alone"))
+    named = join_lookup(signed, shared, "fingerprint", "left")
+    return named.select("doc_id", "fingerprint", F.coalesce("least", "doc_id").alias("component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
@@ -95,14 +99,16 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
 
 
 def _least_of_group(signed: DataFrame, column: str, max_distance: int) -> DataFrame:
-    """``(fingerprint, least)``: the least value of a column among all rows that a fingerprint is linked to."""
-    distinct = materialize(signed.groupBy("fingerprint").agg(F.min(column).alias("least")))
-    families = least_reachable(close_pairs(distinct, max_distance)).withColumnRenamed("item", "fingerprint")
+    """``(fingerprint, least, is_alone)``: a column's least value in the group, and whether that is one row."""
+    alike = signed.groupBy("fingerprint").agg(F.min(column).alias("least"), (F.count("*") == 1).alias("is_alone"))
+    distinct = materialize(alike)
+    families = least_reachable(close_pairs(distinct, max_distance)).toDF("fingerprint", "family")
     release_shuffles(signed.sparkSession)
-    members = distinct.join(families, "fingerprint", "left").withColumn("family", F.coalesce("family", "fingerprint"))
-    members = materialize(members)
+    linked = families.union(families.select("family", "family").distinct())
+    members = materialize(distinct.join(linked, "fingerprint").withColumn("is_alone", F.lit(False)))
     names = members.groupBy("family").agg(F.min("least").alias("least"))
-    return join_lookup(members.drop("least"), names, "family").drop("family")
+    renamed = join_lookup(members.drop("least"), names, "family").drop("family")
+    return distinct.join(members, "fingerprint", "left_anti").unionByName(renamed)
 
 
 def _syndrome(value: Column) -> Column:
