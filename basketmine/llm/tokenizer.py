@@ -14,7 +14,7 @@ import tiktoken
 from tokenizers import Tokenizer
 
 _STRETCH_CHARS = 1 << 16
-_GROUP_CHARS = 12 << 20
+_GROUP_CHARS = 4 << 20
 
 # How byte-level BPE divides a text into words.
 _SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
