@@ -30,12 +30,13 @@ def unescape(text: Column | str) -> Column:
 
 
 def expand_replies(turns: DataFrame, keep_unanswered: bool = False) -> DataFrame:
-    """``(conv_id, n_turns, text, loss_start, loss_end, is_last)`` for each assistant row of ``turns``.
+    """``(conv_id, n_turns, text, loss_start, loss_end, is_last, is_split)`` for each assistant row of ``turns``.
 
     ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored. An example's
     ``text`` holds the first ``n_turns`` turns, and its characters from ``loss_start`` up to ``loss_end``
     are the reply. With ``keep_unanswered``, a conversation that does not end in a reply gets one more
-    example, with all of its turns and an empty loss range.
+    example, with all of its turns and an empty loss range. ``is_split`` marks the conversations that are
+    so long that their examples are dealt out to several tasks.
 
     Null roles and texts are empty. Null turn numbers come last, ties are ordered by role and text, and
     repeated rows are repeated turns. The rows with a null ``conv_id`` form one conversation. As the
@@ -58,13 +59,14 @@ def expand_replies(turns: DataFrame, keep_unanswered: bool = False) -> DataFrame
     transcript = F.array_join(F.sort_array(F.collect_list(F.struct("n_turns", "written"))).written, "")
     chats = placed.groupBy("conv_id").agg(transcript.alias("text"), cuts.alias("cuts"), F.count("*").alias("all_turns"))
 
-    return _deal_long_chats(chats).select("conv_id", "text", "all_turns", F.inline("cuts")).select(
+    return _deal_long_chats(chats).select("conv_id", "text", "all_turns", "is_split", F.inline("cuts")).select(
         "conv_id",
         "n_turns",
         F.left("text", "end").alias("text"),
         "loss_start",
         "loss_end",
         (F.col("n_turns") == F.col("all_turns")).alias("is_last"),
+        "is_split",
     )
 
 
@@ -90,7 +92,15 @@ def audit_examples(examples: DataFrame) -> DataFrame:
       and null if none does. The digest is of each role and text, each followed by a line feed.
     - ``loss_chars``, ``loss_sha256``: of all the text under the loss masks, in order.
     - ``n_examples``, ``expanded_chars``: of all its examples together.
+
+    Split conversations are gathered separately. The others are then read in the task that formatted
+    them, with no further shuffle.
     """
+    is_split = F.col("is_split")
+    return _read_back(examples.where(~is_split)).unionByName(_read_back(examples.where(is_split)))
+
+
+def _read_back(examples: DataFrame) -> DataFrame:
     whole = F.when(F.col("is_last"), F.col("text"))
     turns = F.transform(read_turns(whole), lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
     summary = bind(
@@ -130,4 +140,5 @@ def _deal_long_chats(chats: DataFrame) -> DataFrame:
         .withColumn("text", F.left("text", F.element_at("cuts", -1).end))
         .repartition(task_count(chats.sparkSession), "conv_id", "first")
     )
-    return chats.where(~is_long).unionByName(slices.drop("first"))
+    short = chats.where(~is_long).withColumn("is_split", F.lit(False))
+    return short.unionByName(slices.drop("first").withColumn("is_split", F.lit(True)))

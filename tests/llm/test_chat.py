@@ -52,7 +52,7 @@ def test_each_reply_is_an_example_with_all_turns_before_it(spark):
 def test_the_template(spark):
     turns = frame(spark, [(1, 0, "user", "Hi"), (1, 1, "assistant", "Yes")], TURNS)
     text = "<|im_start|>user\nHi<|im_end|>\n<|im_start|>assistant\nYes<|im_end|>\n"
-    assert rows(expand_replies(turns)) == [(1, 2, text, text.index("Yes"), text.index("Yes") + 3, True)]
+    assert rows(expand_replies(turns)) == [(1, 2, text, text.index("Yes"), text.index("Yes") + 3, True, False)]
     assert rows(audit_examples(expand_replies(turns.limit(0)))) == []
 
 
@@ -65,3 +65,8 @@ def test_the_audit_covers_unanswered_turns(spark):
         trained = "".join(text for role, text in plain(turns) if role == "assistant")
         digests = [sha256(text.encode()).hexdigest() for text in (transcript, trained)]
         assert found[conv_id] == (len(turns), digests[0], len(trained), digests[1])
+
+
+def test_short_conversations_are_formatted_and_audited_with_one_shuffle(spark):
+    short, split = physical_plan(audit_examples(expand_replies(turn_frame(spark)))).split("\n   +- ")
+    assert (short.count("Exchange hashpartitioning"), split.count("Exchange hashpartitioning")) == (1, 3)
