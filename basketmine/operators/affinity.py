@@ -10,7 +10,7 @@ from basketmine.functions.exact import Ratio, at_most, product
 from basketmine.operators.baskets import item_counts, stored_baskets
 from basketmine.operators.counting import count_candidates
 from basketmine.operators.itemsets import frequent_items
-from basketmine.operators.pairs import as_pairs, both_ways, frequent_pairs, item_pairs
+from basketmine.operators.pairs import as_pairs, both_ways, frequent_pairs, member_pairs
 from basketmine.operators.ranking import number_rows, top_per_group
 from basketmine.sources.scratch import lookup, materialize
 from basketmine.threshold import Threshold
@@ -75,8 +75,7 @@ def avoiding_pairs(baskets: DataFrame, groups: DataFrame, threshold: Threshold,
     """
     baskets = stored_baskets(baskets)
     items = materialize(frequent_items(baskets, threshold).join(groups.dropna(), "item"))
-    shelves = materialize(items.groupBy("group").agg(F.sort_array(F.collect_list("item")).alias("items")))
-    candidates = item_pairs(shelves).select(F.array("item_a", "item_b").alias("itemset"))
+    candidates = member_pairs(items.select("group", "item"), "group").select(F.array("item_a", "item_b").alias("itemset"))
     expected = F.col("freq_a").cast("double") * F.col("freq_b") / F.col("n_baskets")
     return (
         as_pairs(count_candidates(baskets, candidates), items)

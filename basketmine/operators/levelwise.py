@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from basketmine.functions.itemsets import subsets_one_smaller
 from basketmine.operators.baskets import item_counts, measure, stored_baskets
 from basketmine.operators.counting import count_by, filter_support
-from basketmine.operators.pairs import frequent_pairs, item_pairs
+from basketmine.operators.pairs import frequent_pairs, member_pairs
 from basketmine.sources.scratch import lookup, materialize
 from basketmine.threshold import Threshold
 
@@ -41,8 +41,8 @@ def next_candidates(itemsets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``(by..., itemset)``: the sets of two or more items whose subsets one smaller are all given in a group."""
     itemsets = materialize(itemsets)
     prefix = F.slice("itemset", 1, F.size("itemset") - 1).alias("prefix")
-    endings = F.sort_array(F.collect_list(F.element_at("itemset", -1))).alias("items")
-    siblings = item_pairs(materialize(itemsets.groupBy(*by, prefix).agg(endings)), keep=[*by, "prefix"])
+    endings = itemsets.select(F.struct(*by, prefix).alias("family"), F.element_at("itemset", -1).alias("item"))
+    siblings = member_pairs(endings, "family").select("family.*", "item_a", "item_b")
     return (
         siblings.select(*by, F.concat("prefix", F.array("item_a", "item_b")).alias("candidate"))
         .withColumn("itemset", F.explode(subsets_one_smaller("candidate")))

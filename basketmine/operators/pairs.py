@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from basketmine.functions.exact import Ratio, as_fraction, at_least
 from basketmine.operators.baskets import encode_items, keep_items, longest_ids, measure, split_by_length, stored_baskets
+from basketmine.operators.skew import join_lookup
 from basketmine.operators.two_pass import MIN_LOCAL_COUNT, chunk_candidates, evaluate_candidates
 from basketmine.sources.scratch import fits_broadcast, materialize, spread, task_count
 from basketmine.threshold import Threshold
@@ -50,6 +51,30 @@ def item_pairs(baskets: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return pairs.unionByName(tiled)
 
 
+def member_pairs(members: DataFrame, group: str) -> DataFrame:
+    """``(group, item_a, item_b)`` for the pairs among distinct ``(group, item)`` rows, the lesser item first.
+
+    No group is gathered whole. It is dealt into tiles of about ``TILE`` items, and each two tiles meet
+    in a cell of their own.
+    """
+    sizes = members.groupBy(group).count().where(F.col("count") > 1)
+    n_tiles, tile, cell = F.ceil(F.col("count") / TILE), F.col("tile"), F.col("cell")
+    sides = [F.collect_list(F.when(tile == cell[side], F.col("item"))) for side in (0, 1)]
+    return (
+        join_lookup(members, sizes, group)
+        .withColumn("tile", F.pmod(F.xxhash64("item"), n_tiles))
+        .withColumn("other_tile", F.explode(F.sequence(F.lit(0), n_tiles - 1)))
+        .withColumn("cell", F.sort_array(F.array(tile, "other_tile")))
+        .repartition(task_count(members.sparkSession), group, cell)
+        .groupBy(group, cell)
+        .agg(sides[0].alias("left"), sides[1].alias("right"))
+        .select(group, cell, "right", F.explode("left").alias("one"))
+        .select(group, cell, "one", F.explode("right").alias("other"))
+        .where((cell[0] != cell[1]) | (F.col("one") < F.col("other")))
+        .select(group, F.least("one", "other").alias("item_a"), F.greatest("one", "other").alias("item_b"))
+    )
+
+
 def frequent_pairs(
     baskets: DataFrame, threshold: Threshold, n_buckets: int | None = None, min_all_confidence: Ratio = 0
 ) -> DataFrame:
