@@ -9,16 +9,21 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from basketmine.cli import batch, streams
-from basketmine.cli.options import check_values
+from basketmine.cli.options import Commands, check_values
 from basketmine.session import get_session
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command, print the folders that hold its results, and return the exit status."""
+    """Run one of the commands on baskets and tokens."""
     parser = argparse.ArgumentParser(prog="basketmine", description="Market-basket analysis and token counting.")
+    return run_command(parser, [batch.command, streams.command], argv)
+
+
+def run_command(parser: argparse.ArgumentParser, groups: Sequence[Commands], argv: Sequence[str] | None) -> int:
+    """Run the command that ``argv`` names, print the folders that hold its results, and return the exit status."""
     parser.add_argument("--verbose", action="store_true", help="report progress and the methods chosen")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
-    for group in (batch.command, streams.command):
+    for group in groups:
         group.add_to(commands)
     args = parser.parse_args(argv)
     try:
@@ -31,7 +36,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         folders = args.run(get_session(), args)
     except (OSError, ValueError, RuntimeError, PySparkException, Py4JJavaError) as error:
-        print(f"basketmine {args.command} failed: {error}", file=sys.stderr)
+        print(f"{parser.prog} {args.command} failed: {error}", file=sys.stderr)
         return 1
     for folder in folders:
         print(folder)
