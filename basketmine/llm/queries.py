@@ -122,7 +122,7 @@ def shard_report(spark: SparkSession, data_dir: str) -> DataFrame:
     entries = read_table(spark, data_dir, "documents").select(
         "doc_id", stored_size("text").alias("size"), F.crc32(utf8("text")).alias("text_crc32")
     )
-    sharded = assign_shards(materialize(entries), N_SHARDS, F.col("size"), ["doc_id", "text_crc32"])
+    sharded = assign_shards(entries, N_SHARDS, F.col("size"), ["doc_id", "text_crc32"])
     no_shard = F.lit(None).cast("int")
     return sharded.select(*entries.columns, F.lit("bytes").alias("law"), "shard", "slot", no_shard.alias("grown_shard"))
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketmine.llm.columns import utf8
-from basketmine.sources.scratch import materialize, task_count
+from basketmine.sources.scratch import materialize, release, task_count
 
 
 def stored_size(text: Column | str) -> Column:
@@ -27,11 +27,13 @@ def assign_shards(rows: DataFrame, n_shards: int, size: Column, order: Sequence[
         raise ValueError(f"n_shards must be at least 1, got {n_shards}")
     key = F.struct(*order, F.monotonically_increasing_id())
     size = F.coalesce(size.cast("bigint"), F.lit(0))
-    keyed = rows.select(F.struct("*").alias("row"), size.alias("size"), key.alias("key"))
+    # A task that is run again may see its rows in another order, so the keys are fixed before rows move.
+    keyed = materialize(rows.select(F.struct("*").alias("row"), size.alias("size"), key.alias("key")))
     parts = keyed.repartitionByRange(task_count(rows.sparkSession), "key").withColumn("part", F.spark_partition_id())
     so_far = Window.partitionBy("part").orderBy("key").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     sums = [F.sum("size").over(so_far).alias("end"), F.row_number().over(so_far).alias("number")]
     parts = materialize(parts.select("row", "size", "part", *sums))
+    release(keyed)
 
     bytes_before, n_bytes = _totals_before(parts, F.col("part"), F.sum("size"))
     doubled_middle = 2 * (bytes_before + F.col("end")) - F.col("size")

@@ -4,6 +4,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from basketmine.llm.sharding import assign_shards, stored_size, write_shards
 from tests.helpers import frame, rows
@@ -37,3 +38,15 @@ def test_written_shards_hold_the_documents(spark, tmp_path):
     docs = documents(spark, ["text"] * 12)
     write_shards(docs, f"{tmp_path}/shards", n_shards=3)
     assert rows(spark.read.parquet(f"{tmp_path}/shards/shard=1")) == [(4 + slot, "text", slot) for slot in range(4)]
+
+
+def test_the_input_is_computed_once(spark):
+    n_calls = spark.sparkContext.accumulator(0)
+
+    @F.udf("bigint")
+    def counted(doc_id):
+        n_calls.add(1)
+        return doc_id
+
+    docs = documents(spark, ["text"] * 12).withColumn("doc_id", counted("doc_id"))
+    assert assign_shards(docs, 3, stored_size("text"), ["doc_id"]).count() == n_calls.value == 12
