@@ -79,6 +79,11 @@ def rejection(statistics: Column, rules: DecisionList) -> Column:
     return F.when(fails_base_rules(statistics), "base rules").otherwise(rules.reason(_features(statistics)))
 
 
+def drop_poor(docs: DataFrame, rules: DecisionList) -> DataFrame:
+    """The rows that no rule rejects, with all their columns. Null and empty texts fail the base rules."""
+    return docs.where(bind(text_statistics("text"), lambda statistics: rejection(statistics, rules)).isNull())
+
+
 def _features(statistics: Column) -> Column:
     """What rules may test: the number of words, and ratios that do not grow with it."""
     ratios = {
