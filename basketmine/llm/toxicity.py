@@ -65,15 +65,12 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Learn from the documents that ``labels`` (``doc_id``, ``toxic``: 0 or 1) covers.
 
-    At most ``max_examples`` of each class are used, and near copies count once. Null labels and ids are
-    ignored. The ``max_subwords`` n-grams that tell the classes apart best get embeddings; all others
-    count as zero vectors. With one class only, all texts get that class; with no labels, all score 0.5.
+    The sample is that of ``labelled_texts``, in which near copies count once. The ``max_subwords``
+    n-grams that tell the classes apart best get embeddings; all others count as zero vectors. With one
+    class only, all texts get that class; with no labels, all score 0.5.
     """
-    known = labels.select("doc_id", (F.col("toxic").cast("int") != 0).alias("toxic"))
-    chosen = sample_per_class(known.join(docs.select("doc_id"), "doc_id", "left_semi"), "toxic", "doc_id", max_examples)
-    examples = docs.select("doc_id", utf8("text").alias("text")).join(lookup(chosen), "doc_id").drop("doc_id")
     n_tasks = docs.sparkSession.sparkContext.defaultParallelism
-    sample = materialize(examples.distinct().repartition(n_tasks))
+    sample = materialize(labelled_texts(docs, labels, max_examples).repartition(n_tasks))
     examples = without_near_copies(sample, "toxic")
     choose = partial(_choose_subwords, limit=max_subwords)
     vocabulary = sum_arrays(examples, _count_holders, (2, 1 << _SUBWORDS.bits), choose)
@@ -89,6 +86,18 @@ def train_toxicity(
     return ToxicityModel(vocabulary, *layers)
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
+    """At most ``max_examples`` distinct ``(toxic, text)`` rows of each class. Null labels and ids are ignored.
+
+    An id that several texts share gives only the least of them, so no id can swell the sample.
+    """
+    known = labels.select("doc_id", (F.col("toxic").cast("int") != 0).alias("toxic"))
+    present = known.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
+    chosen = sample_per_class(present, "toxic", "doc_id", max_examples)
+    examples = docs.select("doc_id", utf8("text").alias("text")).join(lookup(chosen), "doc_id")
+    return examples.groupBy("doc_id", "toxic").agg(F.min("text").alias("text")).drop("doc_id").distinct()
+
+
 def drop_toxic(docs: DataFrame, model: ToxicityModel, max_score: float = TOXIC_SCORE) -> DataFrame:
     """The rows that score below ``max_score``, with all their columns. Each row is judged by itself."""
     return docs.where(model.score("text") < max_score)

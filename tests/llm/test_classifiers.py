@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from basketmine.llm.language_id import train_languages
-from basketmine.llm.toxicity import TOXIC_SCORE, drop_toxic, train_toxicity
+from basketmine.llm.toxicity import TOXIC_SCORE, drop_toxic, labelled_texts, train_toxicity
 from tests.helpers import frame, rows
 from tests.llm.corpus import ODD_TEXTS, SCHEMA, assert_keeps_columns, documents, prose, with_clashing_columns
 
@@ -53,6 +53,12 @@ def test_many_near_copies_of_one_toxic_text_do_not_crowd_out_the_insults(spark):
     assert rows(drop_toxic(documents(spark, [bystander, insulting("new", ["blorphead"])]), model), "doc_id") == [(0,)]
 
 
+def test_many_texts_under_one_id_do_not_swell_the_sample(spark):
+    docs = frame(spark, [*((0, f"text {number}") for number in range(50)), (1, "other")], SCHEMA)
+    sample = labelled_texts(docs, frame(spark, [(0, 1), (1, 0)], LABELS), max_examples=2)
+    assert dict(sample.collect()) == {True: b"text 0", False: b"other"}
+
+
 def test_null_scores_as_the_empty_text(spark, toxicity):
     (_, null), (_, empty) = rows(documents(spark, [None, ""]).select("doc_id", toxicity.score("text")))
     assert 0 <= null == empty < TOXIC_SCORE
