@@ -22,6 +22,7 @@ class LeakRules(NamedTuple):
 
     The overlap is the share of an item's words, weighted by rarity, in their longest common subsequence
     with the text around the passage. Less is enough where the item's answer stands there word for word.
+    An item of over 64 words is also judged part by part, so that a long excerpt of it counts.
     """
 
     min_cosine: float = 0.4
@@ -46,19 +47,29 @@ class Item(NamedTuple):
     answer: np.ndarray
 
 
+class _Target(NamedTuple):
+    """What a text is aligned with: all or a part of the item of that ``number``, with a weight per word."""
+
+    number: int
+    item: Item
+    weights: np.ndarray
+
+    @property
+    def slack(self) -> int:
+        """How far a paraphrase may shift its words."""
+        return max(PASSAGE_WORDS, len(self.weights) // 4)
+
+
 class LeakSearch:
     """A bounded, non-empty set of items, cut into queries of at most two passages' length."""
 
     def __init__(self, items: Sequence[Item], space: PassageSpace, rules: LeakRules):
-        self._items, self._space, self._rules = items, space, rules
+        self._space, self._rules = space, rules
+        self._targets: list[_Target] = []
+        # For each query, the targets that it lies in, each with the query's offset there.
+        self._origins: list[dict[int, int]] = []
         table = space.terms.table()
-        # A much-copied paraphrase makes its own words common. The root keeps that from hiding it.
-        self._weights = [np.sqrt(space.idf[columns_of(item.words, table)], dtype=float) for item in items]
-        self._origins, queries = [], []
-        for number, item in enumerate(items):
-            for places in np.array_split(np.arange(len(item.words)), -(-len(item.words) // _QUERY_WORDS)):
-                self._origins.append((number, int(places[0])))
-                queries.append(columns_of(item.words[places], table))
+        queries = [query for number, item in enumerate(items) for query in self._add_item(number, item, table)]
         strides = (without_repeats(in_rows([columns], STRIDE)[0]) for columns in queries)
         self._queries = unit_rows(np.array([space.vectors[cells.ravel()].sum(axis=0) for cells in strides]))
         # Each (query, term) pair as one sorted number, with the share of the query's weight that the term has.
@@ -75,23 +86,40 @@ class LeakSearch:
         table = self._space.terms.table()
         for block in hash_words(texts):
             found = [{} for _ in block]
-            for (text, number, start), cosine in self._candidates(block, table).items():
-                if leak := self._check(block[text], number, start, cosine):
+            for (text, target, start), cosine in self._candidates(block, table).items():
+                if leak := self._check(block[text], self._targets[target], start, cosine):
+                    number = self._targets[target].number
                     found[text][number] = max(leak, found[text].get(number, leak), key=lambda leak: leak[1:])
             yield from ([leaks[number] for number in sorted(leaks)] for leaks in found)
 
+    def _add_item(self, number: int, item: Item, table: np.ndarray) -> list[np.ndarray]:
+        """Note the targets of an item and the origins of its queries, and return the columns of those."""
+        columns, whole = columns_of(item.words, table), len(self._targets)
+        # A much-copied paraphrase makes its own words common. The root keeps that from hiding it.
+        weights = np.sqrt(self._space.idf[columns], dtype=float)
+        self._targets.append(_Target(number, item, weights))
+        parts = np.array_split(np.arange(len(columns)), -(-len(columns) // _QUERY_WORDS))
+        for places in parts:
+            self._origins.append({whole: int(places[0])})
+            if len(parts) > 1:
+                self._origins[-1][len(self._targets)] = 0
+                part = Item(item.item_id, item.words[places], item.answer[:0])
+                self._targets.append(_Target(number, part, weights[places]))
+        return [columns[places] for places in parts]
+
     def _candidates(self, texts: list[np.ndarray], table: np.ndarray) -> dict[tuple[int, int, int], float]:
-        """The best cosine for each text, item and rough place at which that item would start in the text."""
+        """The best cosine for each text, target and rough place at which that target would start in the text."""
         cells, bounds = in_rows(texts, STRIDE, min_rows=2)
         cells, owners = without_repeats(columns_of(cells, table)), np.repeat(np.arange(len(texts)), np.diff(bounds))
         candidates = {}
         for first in range(0, len(cells) - 1, _PASSAGES_PER_STEP):
             step = slice(first, first + _PASSAGES_PER_STEP + 1)
             for row, query, cosine in self._near_passages(cells[step], np.diff(owners[step]) == 0):
-                text, (number, offset) = owners[first + row], self._origins[query]
-                start = (first + row - bounds[text]) * STRIDE - offset
-                place = (text, number, start - start % self._slack(number))
-                candidates[place] = max(cosine, candidates.get(place, 0))
+                text = owners[first + row]
+                for target, offset in self._origins[query].items():
+                    start = (first + row - bounds[text]) * STRIDE - offset
+                    place = (text, target, start - start % self._targets[target].slack)
+                    candidates[place] = max(cosine, candidates.get(place, 0))
         return candidates
 
     def _near_passages(self, halves: np.ndarray, is_passage: np.ndarray) -> Iterator[tuple[int, int, float]]:
@@ -109,10 +137,10 @@ class LeakSearch:
         rows, queries = rows[shared >= _MIN_SHARED_WEIGHT], queries[shared >= _MIN_SHARED_WEIGHT]
         return zip(rows.tolist(), queries.tolist(), cosines[rows, queries].tolist())
 
-    def _check(self, words: np.ndarray, number: int, start: int, cosine: float) -> Leak | None:
-        item, weights, rules = self._items[number], self._weights[number], self._rules
-        end = start + len(item.words) + len(item.answer) + PASSAGE_WORDS + 2 * self._slack(number)
-        region = words[max(0, start - min(len(item.words), _QUERY_WORDS) - self._slack(number)) : max(0, end)]
+    def _check(self, words: np.ndarray, target: _Target, start: int, cosine: float) -> Leak | None:
+        item, weights, rules = target.item, target.weights, self._rules
+        end = start + len(item.words) + len(item.answer) + PASSAGE_WORDS + 2 * target.slack
+        region = words[max(0, start - min(len(item.words), _QUERY_WORDS) - target.slack) : max(0, end)]
         overlap = float(heaviest_common_subsequence(item.words, weights, region) / weights.sum())
         if overlap < min(rules.min_overlap, rules.min_overlap_with_answer):
             return None
@@ -121,10 +149,6 @@ class LeakSearch:
             return None
         return Leak(item.item_id, round(overlap, 4), has_answer, round(min(1, cosine), 3))
 
-    def _slack(self, number: int) -> int:
-        """How far a paraphrase may shift the words of an item."""
-        return max(PASSAGE_WORDS, len(self._items[number].words) // 4)
-
 
 def heaviest_common_subsequence(words: np.ndarray, weights: np.ndarray, other: np.ndarray) -> float:
     """The greatest total weight of a subsequence of ``words`` that is one of ``other`` too."""
