@@ -21,10 +21,10 @@ _N_MIN_HASHES = 12
 def sample_per_class(rows: DataFrame, label: str, key: str, limit: int) -> DataFrame:
     """At most ``limit`` distinct rows for each non-null ``label``, drawn by the hash of ``key``.
 
-    A class is thinned to about twice the limit where it lies, so no large class is ever shuffled.
-    The sample depends neither on row order nor on partitioning.
+    A class is thinned to about twice that many keys where it lies, so no large class is ever shuffled.
+    The sample depends neither on row order, nor on partitioning, nor on how often a row is repeated.
     """
-    sizes = rows.groupBy(label).agg(F.count("*").alias("class_size"))
+    sizes = rows.groupBy(label).agg(F.approx_count_distinct(key).alias("class_size"))
     draw = _draw(key)
     thinned = join_lookup(rows, sizes, label).where(draw * F.col("class_size") <= 2 * limit)
     place = F.row_number().over(Window.partitionBy(label).orderBy(draw, *rows.columns))
