@@ -10,6 +10,7 @@ from basketmine.cli import run_command
 from basketmine.cli.options import Commands, Option, Run, option
 from basketmine.llm import chat, decontamination, language_id, licenses, packing, quality, simhash, toxicity
 from basketmine.llm.decision_list import DecisionList
+from basketmine.llm.license_templates import TEMPLATES
 from basketmine.llm.model_files import load_model, save_model
 from basketmine.llm.sharding import write_shards
 from basketmine.llm.suffix_dedup import remove_repeats
@@ -45,10 +46,11 @@ def step(*options: Option) -> Callable[[Step], Run]:
     return declare
 
 
-@step()
+@step(option("--templates", help="a folder of more licence texts, each marked up in LABEL.template.txt"))
 def scan_licenses(spark: SparkSession, docs: DataFrame, args: Namespace) -> None:
     """Add the column licenses: the labels of all licence names, notices and texts in a document."""
-    found = licenses.license_labels(licenses.scan_licenses("text").matches)
+    templates = TEMPLATES + (licenses.read_templates(spark, args.templates) if args.templates else ())
+    found = licenses.license_labels(licenses.scan_licenses("text", templates).matches)
     docs.withColumn("licenses", found).write.parquet(args.output)
 
 

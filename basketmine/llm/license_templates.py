@@ -4,7 +4,7 @@ from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """``kind`` is ``name`` for a bare mention, ``notice`` for a statement of terms, or ``text`` for the terms."""
+    """``kind`` is ``name`` for a mention, ``notice`` for a statement or tag of the terms, or ``text`` for those."""
 
     label: str
     kind: str
@@ -51,6 +51,15 @@ _ISC = f"""
     fee is hereby granted, provided that the above copyright notice and this permission notice appear in all
     copies."""
 
+_ZLIB = f"""
+    Permission is granted to anyone to use this software for any purpose, including commercial applications, and
+    to alter it and redistribute it freely, subject to the following restrictions: {_BULLET} The origin of this
+    software must not be misrepresented; you must not claim that you wrote the original software. If you use this
+    software in a product, an {_either('spelling', 'acknowledgment', 'acknowledgement')} in the product
+    documentation would be appreciated but is not required. {_BULLET} Altered source versions must be plainly
+    marked as such, and must not be misrepresented as being the original software. {_BULLET} This notice may not
+    be removed or altered from any source distribution."""
+
 _BSD_CONDITIONS = f"""
     Redistribution and use in source and binary forms, with or without modification, are permitted provided that
     the following conditions are met: {_BULLET} Redistributions of source code must retain the above copyright
@@ -120,6 +129,12 @@ TEXTS = (
     Template("isc", "text", _ISC),
     Template("mit", "text", _MIT),
     Template("unlicense", "text", "This is free and unencumbered software released into the public domain."),
+    Template("zlib", "text", _ZLIB),
+)
+
+TAGS = tuple(
+    Template(label, "notice", f"SPDX-License-Identifier: {label}")
+    for label in sorted({template.label for template in NOTICES + TEXTS} - {"all-rights-reserved"})
 )
 
-TEMPLATES = NAMES + NOTICES + TEXTS
+TEMPLATES = NAMES + NOTICES + TAGS + TEXTS

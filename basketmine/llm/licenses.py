@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -11,10 +11,15 @@ from pyspark.sql.types import StructType
 from basketmine.llm.columns import utf8
 from basketmine.llm.license_templates import TEMPLATES, Template
 from basketmine.llm.token_automaton import TokenAutomaton
+from basketmine.sources.files import count_and_size
+
+# Templates travel to every task, compiled.
+MAX_TEMPLATE_BYTES = 8 << 20
 
 _SCAN = "n_words bigint, matches array<struct<label: string, kind: string, start: bigint, end: bigint, score: double>>"
 # A match of this many mandatory words scores one half.
 _HALF_SCORE_WORDS = 3
+_TEMPLATE_SUFFIX = ".template.txt"
 
 
 def scan_licenses(text: Column | str, templates: Sequence[Template] = TEMPLATES) -> Column:
@@ -40,6 +45,17 @@ def scan_licenses(text: Column | str, templates: Sequence[Template] = TEMPLATES)
     return licenses(utf8(text))
 
 
+def read_templates(spark: SparkSession, folder: str) -> tuple[Template, ...]:
+    """The licence texts of a folder, each marked up in a file ``LABEL.template.txt``. Labels are put in lower case."""
+    if count_and_size(spark, folder)[1] > MAX_TEMPLATE_BYTES:
+        raise ValueError(f"{folder} holds more than {MAX_TEMPLATE_BYTES} bytes of templates")
+    found = spark.read.text(folder, wholetext=True, pathGlobFilter=f"*{_TEMPLATE_SUFFIX}")
+    named = sorted(found.select("_metadata.file_name", "value").collect())
+    if not named:
+        raise FileNotFoundError(f"{folder} holds no file *{_TEMPLATE_SUFFIX}")
+    return tuple(Template(name.removesuffix(_TEMPLATE_SUFFIX).lower(), "text", markup) for name, markup in named)
+
+
 def license_labels(matches: Column) -> Column:
     """The distinct labels of some matches, sorted."""
     return F.sort_array(F.array_distinct(matches.label))

@@ -3,8 +3,10 @@
 The markup follows that of the SPDX licence templates:
 
 - ``<<beginOptional>>...<<endOptional>>`` may be left out, and may be nested.
-- ``<<var;name="...";match="a|b c">>`` stands for any one of the listed wordings.
-- ``<<var;name="...";match=".{0,8}">>`` stands for that many words of any kind.
+- ``<<var;name="...";match="a|(the )?b c">>`` stands for any one of the wordings of a pattern with
+  alternatives, groups and question marks.
+- ``<<var;name="...";match=".{0,8}">>`` stands for that many words of any kind, and ``.+``, ``.*`` or
+  ``.{2,}`` for as many as it takes.
 
 Everything else is mandatory, word for word. Case and ASCII punctuation never matter.
 """
@@ -17,8 +19,11 @@ from typing import NamedTuple
 from basketmine.llm.words import split_words
 
 _MARKUP = re.compile(r"<<(.*?)>>", re.DOTALL)
-_VARIABLE = re.compile(r'var;.*\bmatch="([^"]*)"', re.DOTALL)
-_ANY_WORDS = re.compile(r"\.\{(\d+),(\d+)\}")
+_VARIABLE = re.compile(r'var;.*\bmatch="(.*)"', re.DOTALL)
+_ANY_WORDS = re.compile(r"\.\{(\d+),(\d*)\}")
+_CHOICE = re.compile(r"\((?P<group>[^()]*)\)(?P<is_optional>\??)|(?P<character>[^()])\?")
+# Parts of a pattern, each with a plainer spelling that means the same between words.
+_SHORTHANDS = {r"\\\W": " ", r"\\s\*": " ?", r"\\s\+?": " ", r"\(\?:": "(", r"\.\*": ".{0,}", r"\.\+": ".{1,}"}
 _ANY = b""
 
 # Lower-cases A to Z, keeps digits and bytes beyond ASCII, and turns all else into spaces.
@@ -41,8 +46,11 @@ class TokenAutomaton:
         self._moves: list[dict[bytes, set[int]]] = [{}]
         self._skips: list[set[int]] = [set()]
         self._accepts = {self._compile(template): number for number, template in enumerate(templates)}
-        # A text without the longest mandatory word of any template need not be run at all.
-        self._key_words = {max(words, key=len) for words in self.mandatory_words}
+        # A text is run only if it has all mandatory words of a template, which are filed under their longest.
+        self._vocabulary = set(chain.from_iterable(self.mandatory_words))
+        self._needs: dict[bytes, list[set[bytes]]] = {}
+        for words in self.mandatory_words:
+            self._needs.setdefault(max(words, key=len), []).append(set(words))
         self._first_moves: dict[bytes, set[int]] = {}
         for moves in self._moves:
             moves.update({word: self._closure(targets) for word, targets in moves.items()})
@@ -52,10 +60,11 @@ class TokenAutomaton:
 
     def search(self, text: bytes) -> tuple[int, list[Match]]:
         """The number of words in a text, and the longest match of each template at each of its starts."""
-        folded, n_words, is_promising = text.translate(_FOLD), 0, False
+        folded, n_words, seen = text.translate(_FOLD), 0, set()
         for words in split_words(folded):
             n_words += len(words)
-            is_promising = is_promising or not self._key_words.isdisjoint(words)
+            seen |= self._vocabulary.intersection(words)
+        is_promising = any(needed <= seen for word in seen for needed in self._needs.get(word, ()))
         found = self._run(chain.from_iterable(split_words(folded))) if is_promising else []
         return n_words, sorted({match[:2]: match for match in found}.values())
 
@@ -80,12 +89,12 @@ class TokenAutomaton:
             if number % 2 == 0:
                 mandatory += [] if optionals else _words(part)
                 state = self._chain(state, _words(part))[-1]
-            elif part == "beginOptional":
+            elif part.partition(";")[0] == "beginOptional":
                 optionals.append(state)
             elif part == "endOptional" and optionals:
                 state = self._join([optionals.pop(), state])
             elif variable := _VARIABLE.fullmatch(part):
-                state = self._join(self._replacements(state, variable[1]))
+                state = self._join([self._replacement(state, wording) for wording in _wordings(variable[1])])
             else:
                 raise ValueError(f"unexpected markup <<{part}>>")
         if optionals or not mandatory:
@@ -93,13 +102,26 @@ class TokenAutomaton:
         self.mandatory_words.append(mandatory)
         return state
 
-    def _replacements(self, state: int, pattern: str) -> list[int]:
-        """Add the ways through a replaceable region, and return the states at which they end."""
-        if bounds := _ANY_WORDS.fullmatch(pattern):
-            return self._chain(state, [_ANY] * int(bounds[2]))[int(bounds[1]) :]
-        if re.search(r"[\\()\[\]{}*+?]", pattern):
-            raise ValueError(f"a replaceable region takes wordings separated by | or a range of words: {pattern!r}")
-        return [self._chain(state, _words(wording))[-1] for wording in pattern.split("|")]
+    def _replacement(self, state: int, wording: str) -> int:
+        """Add one way through a replaceable region, and return the state at which it ends."""
+        if gap := _ANY_WORDS.search(wording):
+            state = self._replacement(state, wording[: gap.start()])
+            state = self._any_words(state, int(gap[1]), int(gap[2]) if gap[2] else None)
+            return self._replacement(state, wording[gap.end() :])
+        if re.search(r"[\\()\[\]{}*+?]", wording):
+            raise ValueError(f"a replaceable region takes alternatives, groups, ? and ranges of words: {wording!r}")
+        return self._chain(state, _words(wording))[-1]
+
+    def _any_words(self, state: int, fewest: int, most: int | None) -> int:
+        """Add a run of words of any kind, and return the state after it."""
+        # A match may start anywhere, so ahead of its first required word a longer run accepts no more texts.
+        if state in self._closure({0}):
+            most = fewest
+        if most is not None:
+            return self._join(self._chain(state, [_ANY] * most)[fewest:])
+        loop = self._join(self._chain(state, [_ANY] * fewest)[-1:])
+        self._moves[loop][_ANY] = {loop}
+        return self._join([loop])
 
     def _chain(self, state: int, words: Sequence[bytes]) -> list[int]:
         states = [state]
@@ -120,5 +142,17 @@ class TokenAutomaton:
         return states.union(*(self._closure(self._skips[state]) for state in states))
 
 
+def _wordings(pattern: str) -> list[str]:
+    """All that the alternatives, groups and question marks of a pattern allow, spelt out from the inside."""
+    for shorthand, plain in _SHORTHANDS.items():
+        pattern = re.sub(shorthand, plain, pattern)
+    if not (choice := _CHOICE.search(pattern)):
+        return pattern.split("|")
+    options = [choice["character"], ""] if choice["character"] else choice["group"].split("|")
+    options += [""] if choice["is_optional"] else []
+    before, after = pattern[: choice.start()], pattern[choice.end() :]
+    return sorted({wording for option in options for wording in _wordings(before + option + after)})
+
+
 def _words(wording: str) -> list[bytes]:
     return wording.encode().translate(_FOLD).split()

@@ -6,6 +6,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from basketmine.llm.commands import main
 from basketmine.llm.licenses import license_labels, scan_licenses
 from basketmine.llm.token_automaton import TokenAutomaton
 from tests.helpers import rows
@@ -36,6 +37,26 @@ def test_the_automaton_accepts_what_the_same_regular_expression_does(start, midd
     assert all(re.fullmatch("a(bc?)?(a|bc).{0,2}d", letters[match.start : match.end]) for match in matches)
 
 
+@pytest.mark.parametrize(
+    "pattern, same_on_letters",
+    [
+        (".+", ".+"),
+        (".*", ".*"),
+        ("b .{2,}|c", "b.{2,}|c"),
+        (r"(b\s+)?(?:c|a( b)?)", "b?(c|ab?)"),
+        (r"\(b\)|c\.?", "b|c"),
+    ],
+)
+@pytest.mark.parametrize("start", ["a", ""])
+@given(letters=st.text("abcd", max_size=10))
+def test_replaceable_regions_accept_what_their_patterns_do(start, pattern, same_on_letters, letters):
+    automaton = TokenAutomaton([f'{start} <<var;name="x";original="<y>";match="{pattern}">> d'])
+    expression = re.compile(f"{start}({same_on_letters})d")
+    _, matches = automaton.search(" ".join(letters).encode())
+    assert bool(matches) == bool(expression.search(letters))
+    assert all(expression.fullmatch(letters[match.start : match.end]) for match in matches)
+
+
 @pytest.mark.parametrize(
     "markup", ["", "a <<beginOptional>>b", "a <<endOptional>>", "a <<other>>", 'a <<var;name="x";match="b+">>']
 )
@@ -55,6 +76,7 @@ def test_only_the_mandatory_wording_must_match(spark):
             "Creative Commons Attribution-Non-Commercial 4.0; all rights\nreserved",
             ("all-rights-reserved", "cc-by-nc-4.0"),
         ),
+        ("// SPDX-License-Identifier: GPL-2.0-or-later", ("gpl-2.0",)),
         ("the summit license, the mit licenseé", ()),
         (f"{prose(0, 50_000)} CC-BY", ("cc-by",)),
         *((text, ()) for text in ODD_TEXTS),
@@ -62,3 +84,21 @@ def test_only_the_mandatory_wording_must_match(spark):
     docs = documents(spark, [text for text, _ in cases])
     found = rows(docs.select("doc_id", license_labels(scan_licenses("text").matches)))
     assert [labels for _, labels in found] == [labels for _, labels in cases]
+
+
+def test_templates_from_a_folder_are_matched_beside_the_built_in_ones(spark, tmp_path):
+    (tmp_path / "templates").mkdir()
+    (tmp_path / "templates" / "Teapot-1.0.template.txt").write_text(
+        '<<beginOptional;name="title">>Teapot Terms<<endOptional>>\n<<var;name="copyright";match=".{0,5000}">>\n'
+        'Anyone may pour, if <<var;name="owner";match=".+">> gets <<var;name="fee";match="(a|one) cup|biscuits?">>.'
+    )
+    texts = [
+        f"{prose(0, 20_000)} Anyone may pour, if the maker of this pot gets one cup. MIT License",
+        "ANYONE MAY POUR IF SOMEONE GETS BISCUITS",
+        "Anyone may pour, if gets a cup.",
+    ]
+    documents(spark, texts).write.parquet(f"{tmp_path}/docs")
+    assert main(["scan-licenses", f"{tmp_path}/docs", f"{tmp_path}/out", f"--templates={tmp_path}/templates"]) == 0
+    found = rows(spark.read.parquet(f"{tmp_path}/out"), "doc_id", "licenses")
+    assert found == [(0, ("mit", "teapot-1.0")), (1, ("teapot-1.0",)), (2, ())]
+    assert main(["scan-licenses", f"{tmp_path}/docs", f"{tmp_path}/none", f"--templates={tmp_path}/docs"]) == 1
