@@ -4,9 +4,12 @@ import math
 from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from basketmine.functions import bitmaps
 from basketmine.operators.baskets import item_counts, measure, stored_baskets
 from basketmine.operators.counting import count_by
 from basketmine.sources.scratch import lookup, materialize, release
@@ -76,19 +79,18 @@ def code_table(baskets: DataFrame, itemsets: DataFrame, max_sets: int | None = N
         release(counts)
         # Sets of one step may still meet in a basket. So they are tried together until all pay their way.
         while sets:
-            covered, usages = _take_out(left_over, [row.itemset for row in sets])
+            usages = _usages(left_over, [row.itemset for row in sets])
             savings = list(_savings(sets, usages, n_codes))
             if min(savings) > 0:
                 break
             sets = [row for row, saved in zip(sets, savings) if saved > 0]
-            release(covered)
         if not sets:
             break
         for row, usage, saved in zip(sets, usages, savings):
             n_codes, length = n_codes - (len(row.itemset) - 1) * usage, length - saved
             chosen.append((len(chosen) + 1, row.itemset, row.freq, usage, saved, length / plain_length))
-        release(left_over)
-        left_over = covered
+        spent, left_over = left_over, materialize(_without(left_over, [row.itemset for row in sets]))
+        release(spent)
     scores = {"freq": "bigint", "usage": "bigint", "bits_saved": "double", "compression_ratio": "double"}
     return from_rows(baskets.sparkSession, chosen, set_rank="int", itemset=dict(baskets.dtypes)["items"], **scores)
 
@@ -119,19 +121,28 @@ def _best_sets(counts: DataFrame, n_codes: int) -> DataFrame:
     )
 
 
-def _take_out(baskets: DataFrame, itemsets: list[list]) -> tuple[DataFrame, list[int]]:
-    """The baskets after each set in turn is taken out of those that still hold it, and how often each was."""
-    listed = from_rows(baskets.sparkSession, [(itemsets,)], sets=f"array<{dict(baskets.dtypes)['items']}>")
+def _usages(baskets: DataFrame, itemsets: list[list]) -> list[int]:
+    """How many baskets still hold each set, once the sets before it are taken out."""
 
-    def add_if_free(used: Column, itemset: Column) -> Column:
-        return F.when(F.arrays_overlap(F.flatten(used), itemset), used).otherwise(F.array_append(used, itemset))
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros(len(itemsets), np.int64)
+        for batch in batches:
+            totals += bitmaps.take_out(batch["items"], pa.array(itemsets, batch["items"].type))[1]
+        yield pa.record_batch({"number": np.arange(len(itemsets)), "usage": totals})
 
-    held = F.filter("sets", lambda itemset: F.forall(itemset, lambda item: F.array_contains("items", item)))
-    used = F.aggregate(held, F.slice("sets", 1, 0), add_if_free)
-    covered = baskets.withColumn("sets", listed.scalar()).select("items", used.alias("used"))
-    covered = materialize(covered.withColumn("items", F.array_except("items", F.flatten("used"))))
-    usages = {tuple(itemset): n for itemset, n in covered.select(F.explode("used")).groupBy("col").count().collect()}
-    return covered, [usages.get(tuple(itemset), 0) for itemset in itemsets]
+    partial = baskets.mapInArrow(count, "number bigint, usage bigint")
+    return [usage for _, usage in sorted(partial.groupBy("number").sum("usage").collect())]
+
+
+def _without(baskets: DataFrame, itemsets: list[list]) -> DataFrame:
+    """``(items)``: the baskets that have something left after each set in turn is taken out."""
+
+    def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            left_over, _ = bitmaps.take_out(batch["items"], pa.array(itemsets, batch["items"].type))
+            yield pa.record_batch({"items": left_over})
+
+    return baskets.mapInArrow(shorten, baskets.schema.toNullable()).where(F.size("items") > 0)
 
 
 def _savings(sets: list[Row], usages: list[int], n_codes: int) -> Iterator[float]:

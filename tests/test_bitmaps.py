@@ -33,3 +33,14 @@ def test_any_sets_are_counted_in_a_slice_of_a_batch(baskets, candidates, slice_s
     with mock.patch.object(bitmaps, "_SLICE", slice_size):
         counts = bitmaps.SetCounter(as_arrow(candidates)).count(as_arrow(baskets)[3:])
     assert list(counts) == [sum(candidate <= basket for basket in baskets[3:]) for candidate in candidates]
+
+
+@settings(deadline=None, database=None)
+@given(BASKETS, st.lists(st.sets(st.sampled_from(ITEMS), min_size=1, max_size=3), min_size=1))
+def test_sets_are_taken_out_in_turn(baskets, itemsets):
+    left_over, usages = bitmaps.take_out(as_arrow(baskets)[1:], as_arrow(itemsets))
+    expected = baskets[1:]
+    for itemset, usage in zip(itemsets, usages):
+        assert usage == sum(itemset <= basket for basket in expected)
+        expected = [basket - itemset if itemset <= basket else basket for basket in expected]
+    assert left_over.to_pylist() == list(map(sorted, expected))
