@@ -11,10 +11,12 @@ import logging
 import re
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from functools import reduce
 from weakref import WeakKeyDictionary
 
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from basketmine.sources import files
@@ -148,6 +150,23 @@ class TableStore:
         self.replace(name, rows)
         self._tables[name] |= {"versions": [*table["versions"][: len(tiers)], self._draft], "tiers": [*tiers, tier]}
 
+    def revise(
+        self, name: str, touched: Callable[[DataFrame], DataFrame], rewrite: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Change some rows of a table that grows by ``append``, leaving the folders older than all of them alone.
+
+        ``touched`` filters the table down to those rows. ``rewrite`` is given all rows from their first
+        folder on, and returns what replaces them.
+        """
+        table, folders = self._tables[name], self.folders(name)
+        schema = StructType.fromJson(table["schema"])
+        parts = (read_stored(self.spark, schema, path).withColumn("_place", F.lit(n)) for n, path in enumerate(folders))
+        first = touched(reduce(DataFrame.union, parts)).agg(F.min("_place")).first()[0]
+        n_kept, tiers = len(folders) if first is None else first, table.get("tiers", [0] * len(folders))
+        self.replace(name, rewrite(read_stored(self.spark, schema, *folders[n_kept:])))
+        versions = [*table["versions"][:n_kept], self._draft]
+        self._tables[name] |= {"versions": versions, "tiers": [*tiers, 0][: n_kept + 1]}
+
     def _draft_folder(self, name: str) -> str:
         if self._draft is None:
             raise RuntimeError("tables can only be written inside change()")

@@ -22,7 +22,7 @@ class BasketAssemblyStream(StreamJob):
     Rows wait in the table ``open`` until both streams have passed their receipt's deadline; then
     the receipt moves to ``baskets``. A line that has waited ``max_delay`` for a header
     goes to ``unclaimed``, from where a header that still turns up can claim it. Rows that break the
-    order count all the same, but a new line for a finished receipt has ``baskets`` rewritten.
+    order count all the same: a new line for a finished receipt has ``baskets`` rewritten from that receipt on.
     """
 
     def __init__(self, spark: SparkSession, folder: str, max_delay: timedelta = timedelta(hours=48)):
@@ -59,7 +59,11 @@ class BasketAssemblyStream(StreamJob):
         if stragglers is None or stragglers.isEmpty():
             store.append("baskets", finished)
         else:
-            store.replace("baskets", self._with_lines(store.read("baskets"), stragglers).unionByName(finished))
+            store.revise(
+                "baskets",
+                lambda baskets: rows_with_keys(baskets, stragglers, "receipt_id"),
+                lambda baskets: self._with_lines(baskets, stragglers).unionByName(finished),
+            )
         store.append("late", classified.where(reason == "late"))
         unclaimed = classified.where(reason == "no_header").drop("reason")
         store.append("unclaimed", unclaimed, lambda lines: lines.orderBy("receipt_id"))
@@ -99,7 +103,7 @@ class BasketAssemblyStream(StreamJob):
         met = batch.join(finished, "receipt_id", "left")
         is_punctual = F.coalesce(F.col("sent") <= F.col("due"), F.lit(False))
         is_new_line = ~F.array_contains("line_nos", F.col("line_no"))
-        return met.where(~is_punctual).select(batch.columns), met.where(is_punctual & is_new_line)
+        return met.where(~is_punctual).select(batch.columns), materialize(met.where(is_punctual & is_new_line))
 
     @staticmethod
     def _with_lines(baskets: DataFrame, lines: DataFrame) -> DataFrame:

@@ -151,3 +151,20 @@ def test_a_cluster_without_a_shared_folder_is_refused():
 def test_wrong_columns_are_named(spark, schema, problem):
     with pytest.raises(ValueError, match=problem):
         require_schema(spark.range(1), schema)
+
+
+@pytest.mark.parametrize("changed, n_kept", [(1, 0), (3, 1), (4, 2), (9, 3)])
+def test_a_revision_leaves_older_folders_alone(spark, tmp_path, monkeypatch, changed, n_kept):
+    monkeypatch.setattr(store, "MAX_INCREMENTS", 3)
+    tables = TableStore(spark, str(tmp_path))
+    for number in range(5):
+        with tables.change():
+            tables.append("numbers", spark.range(number, number + 1))
+    before = tables.folders("numbers")
+    with tables.change():
+        tables.revise("numbers", lambda some: some.where(f"id = {changed}"), lambda some: some.replace(changed, -1))
+    assert tables.folders("numbers")[:-1] == before[:n_kept]
+    with tables.change():
+        tables.append("numbers", spark.range(5, 6))
+    expected = sorted((-1 if number == changed else number,) for number in range(6))
+    assert rows(TableStore(spark, str(tmp_path)).read("numbers")) == expected
