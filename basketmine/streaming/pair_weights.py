@@ -44,7 +44,7 @@ class PairWeights:
         saved.update({str(window): ceiling for window, ceiling in ceilings.items()})
 
         weight, most = F.col("weight"), F.col("weight") + F.col("missed")
-        items = self._heavy_items(fresh, ceilings, fade)
+        items = self._heavy_items(fresh, missed, ceilings, fade)
         pairs = materialize(self._with_fresh(fresh, items, missed, fade).where(most > by_window(ceilings)))
         unsure = pairs.where(F.col("missed") > 0)
         if not unsure.where(most >= by_window(min_weights)).isEmpty():
@@ -55,15 +55,24 @@ class PairWeights:
         pairs = self._store.replace_parts("pair_weights", pairs, "window", min_weights)
         return pairs.where(weight >= by_window(min_weights)).drop("missed")
 
-    def _heavy_items(self, fresh: DataFrame, ceilings: Mapping[int, float], fade: float) -> DataFrame:
-        """Update the weights of single items. Only those above a ceiling can be in a pair that is."""
-        rows = fresh.select("window", F.explode("items").alias("item"), F.col("weight").cast("double"))
+    def _heavy_items(
+        self, fresh: DataFrame, missed: Mapping[int, float], ceilings: Mapping[int, float], fade: float
+    ) -> DataFrame:
+        """Update the most that single items can weigh. Only those above a ceiling can be in a pair that is.
+
+        Items up to half a ceiling are let go, and are taken to have weighed that much if they come back.
+        """
+        weight = F.col("weight")
+        rows = fresh.select("window", F.explode("items").alias("item"), weight.cast("double"))
+        rows = rows.withColumn("is_tracked", F.lit(False))
         if fade and self._store.has("item_weights"):
             earlier = self._store.read_parts("item_weights", ceilings)
-            rows = rows.unionByName(earlier.withColumn("weight", fade * F.col("weight")))
-        totals = rows.groupBy("window", "item").agg(F.sum("weight").alias("weight"))
-        totals = self._store.replace_parts("item_weights", totals, "window", ceilings)
-        return materialize(totals.where(F.col("weight") > by_window(ceilings)).select("item").distinct())
+            rows = rows.unionByName(earlier.withColumns({"weight": fade * weight, "is_tracked": F.lit(True)}))
+        let_go = F.when(F.max("is_tracked"), 0.0).otherwise(by_window(missed) / 2)
+        bounds = rows.groupBy("window", "item").agg((F.sum("weight") + let_go).alias("weight"))
+        bounds = bounds.where(weight > by_window(ceilings) / 2)
+        bounds = self._store.replace_parts("item_weights", bounds, "window", ceilings)
+        return materialize(bounds.where(weight > by_window(ceilings)).select("item").distinct())
 
     def _with_fresh(self, fresh: DataFrame, items: DataFrame, missed: Mapping[int, float], fade: float) -> DataFrame:
         """``(window, item_a, item_b, weight, missed)`` for the tracked and the fresh pairs of some items."""

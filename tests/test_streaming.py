@@ -163,6 +163,24 @@ def test_a_steady_stream_neither_rereads_its_baskets_nor_piles_up_pairs(spark, t
     assert rereads == [650, 650]
 
 
+def test_the_twentieth_batch_reads_and_writes_no_more_than_the_second(spark, tmp_path):
+    def bytes_read():
+        systems = getattr(spark._jvm, "org.apache.hadoop.fs.FileSystem").getAllStatistics()
+        return sum(system.getBytesRead() for system in systems)
+
+    job, n_read, n_written = DecayedPairStream(spark, str(tmp_path), timedelta(days=14), 0.2), [], []
+    for day in range(20):
+        carts = [cart(40 * day + number, ["a", "b", f"rare{day:02}-{number}"], day) for number in range(40)]
+        before = bytes_read()
+        with job.store.change():
+            job.update(job.prepare(frame(spark, carts, SCHEMAS["carts"])))
+        n_read.append(bytes_read() - before)
+        written = max((tmp_path / "tables").iterdir()).rglob("*.parquet")
+        n_written.append(sum(pq.read_metadata(path).num_rows for path in written))
+    assert rows(job.result(), "item_a", "item_b") == [("a", "b")]
+    assert n_written[-1] <= n_written[1] and 0 < n_read[-1] <= 1.1 * n_read[1]
+
+
 def test_heavy_pairs_keep_their_bounds_while_rare_ones_are_let_go(spark, land, folder):
     baskets = [{*skus, f"rare{number}"} for number, skus in enumerate(random_baskets(93, 600))]
     for number in [*range(0, 450, 60), *range(545, 600)]:
