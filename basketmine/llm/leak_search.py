@@ -1,6 +1,8 @@
 """The work within a task of decontamination: cosine search over passages, then checks of the wording."""
 
+from bisect import bisect_left
 from collections.abc import Iterator, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -13,20 +15,25 @@ from basketmine.llm.words import hash_words
 
 _QUERY_WORDS = 2 * PASSAGE_WORDS
 _PASSAGES_PER_STEP = 1_024
-# A candidate is aligned only if it has this share of the weight that a verbatim copy would put in a passage.
-_MIN_SHARED_WEIGHT = 0.3
+_PAIRS_PER_STEP = 4_096
+_SLOTS = 2_048
+# Common words fall into an item's order by chance. A match is beyond that with this share and this many words.
+_CLEAR_OVERLAP = 0.7
+_CLEAR_WORDS = 8
 
 
 class LeakRules(NamedTuple):
     """When a passage is a candidate, and when a candidate is a leak.
 
-    The overlap is the share of an item's words, weighted by rarity, in their longest common subsequence
-    with the text around the passage. Less is enough where the item's answer stands there word for word.
+    The overlap is the share of an item's words in their longest common subsequence with the text around
+    the passage, so it depends on no other document. To rule out chance, a match of under 70% or under eight
+    words has to lie within twice the item's length and hold more than the benchmark's everyday words. One
+    that is under both needs the answer word for word.
     An item of over 64 words is also judged part by part, so that a long excerpt of it counts.
     """
 
     min_cosine: float = 0.4
-    min_overlap: float = 0.7
+    min_overlap: float = 0.5
     min_overlap_with_answer: float = 0.5
 
 
@@ -48,16 +55,16 @@ class Item(NamedTuple):
 
 
 class _Target(NamedTuple):
-    """What a text is aligned with: all or a part of the item of that ``number``, with a weight per word."""
+    """What a text is aligned with: all or a part of the item of that ``number``, and its everyday words."""
 
     number: int
     item: Item
-    weights: np.ndarray
+    fillers: np.ndarray
 
     @property
     def slack(self) -> int:
         """How far a paraphrase may shift its words."""
-        return max(PASSAGE_WORDS, len(self.weights) // 4)
+        return max(PASSAGE_WORDS, len(self.item.words) // 4)
 
 
 class LeakSearch:
@@ -72,14 +79,14 @@ class LeakSearch:
         queries = [query for number, item in enumerate(items) for query in self._add_item(number, item, table)]
         strides = (without_repeats(in_rows([columns], STRIDE)[0]) for columns in queries)
         self._queries = unit_rows(np.array([space.vectors[cells.ravel()].sum(axis=0) for cells in strides]))
-        # Each (query, term) pair as one sorted number, with the share of the query's weight that the term has.
-        cells, shares = [], []
+        self._lengths = np.array(list(map(len, queries)))
+        # A column's slot leads to the places that such words have in a query, as bits.
+        self._slots = np.zeros((len(queries), _SLOTS), np.uint8)
+        self._places = np.zeros((len(queries), _QUERY_WORDS + 1), np.uint64)
         for number, columns in enumerate(queries):
-            terms = np.unique(columns).astype(np.int64)
-            weights = space.idf[terms] ** 2
-            cells.append(number * len(space.terms) + terms)
-            shares.append(weights / weights.sum() / min(1, PASSAGE_WORDS / len(columns)))
-        self._cells, self._shares = np.concatenate(cells), np.concatenate(shares)
+            slots, kinds = np.unique(columns.astype(int) % _SLOTS, return_inverse=True)
+            self._slots[number, slots] = np.arange(1, len(slots) + 1)
+            np.bitwise_or.at(self._places[number], kinds + 1, 1 << np.arange(len(columns), dtype=np.uint64))
 
     def leaks(self, texts: pa.Array) -> Iterator[list[Leak]]:
         """For each text in turn, the best evidence for each item that it holds."""
@@ -95,68 +102,105 @@ class LeakSearch:
     def _add_item(self, number: int, item: Item, table: np.ndarray) -> list[np.ndarray]:
         """Note the targets of an item and the origins of its queries, and return the columns of those."""
         columns, whole = columns_of(item.words, table), len(self._targets)
-        # A much-copied paraphrase makes its own words common. The root keeps that from hiding it.
-        weights = np.sqrt(self._space.idf[columns], dtype=float)
-        self._targets.append(_Target(number, item, weights))
+        is_filler = self._space.idf[columns] < self._space.idf[columns].max() / 2
+        self._targets.append(_Target(number, item, item.words[is_filler]))
         parts = np.array_split(np.arange(len(columns)), -(-len(columns) // _QUERY_WORDS))
         for places in parts:
             self._origins.append({whole: int(places[0])})
             if len(parts) > 1:
                 self._origins[-1][len(self._targets)] = 0
                 part = Item(item.item_id, item.words[places], item.answer[:0])
-                self._targets.append(_Target(number, part, weights[places]))
+                self._targets.append(_Target(number, part, part.words[is_filler[places]]))
         return [columns[places] for places in parts]
 
     def _candidates(self, texts: list[np.ndarray], table: np.ndarray) -> dict[tuple[int, int, int], float]:
         """The best cosine for each text, target and rough place at which that target would start in the text."""
         cells, bounds = in_rows(texts, STRIDE, min_rows=2)
-        cells, owners = without_repeats(columns_of(cells, table)), np.repeat(np.arange(len(texts)), np.diff(bounds))
+        cells, owners = columns_of(cells, table), np.repeat(np.arange(len(texts)), np.diff(bounds))
+        halves, slots = without_repeats(cells), cells.astype(np.int32) % _SLOTS
         candidates = {}
-        for first in range(0, len(cells) - 1, _PASSAGES_PER_STEP):
-            step = slice(first, first + _PASSAGES_PER_STEP + 1)
-            for row, query, cosine in self._near_passages(cells[step], np.diff(owners[step]) == 0):
-                text = owners[first + row]
+        for rows, queries, cosines in self._near_passages(halves, owners):
+            kept = self._may_overlap(slots, owners, rows, queries)
+            for row, query, cosine in zip(rows[kept].tolist(), queries[kept].tolist(), cosines[kept].tolist()):
+                text = owners[row]
                 for target, offset in self._origins[query].items():
-                    start = (first + row - bounds[text]) * STRIDE - offset
+                    start = (row - bounds[text]) * STRIDE - offset
                     place = (text, target, start - start % self._targets[target].slack)
                     candidates[place] = max(cosine, candidates.get(place, 0))
         return candidates
 
-    def _near_passages(self, halves: np.ndarray, is_passage: np.ndarray) -> Iterator[tuple[int, int, float]]:
-        """``(row, query, cosine)`` for the passages, each of two consecutive rows, that are worth aligning."""
-        sums = self._space.vectors.take(halves[:, 0], axis=0)
-        for columns in halves.T[1:]:
-            sums += self._space.vectors.take(columns, axis=0)
-        cosines = unit_rows((sums[:-1] + sums[1:]) * is_passage[:, None]) @ self._queries.T
-        rows, queries = np.divmod(np.flatnonzero(cosines >= self._rules.min_cosine), len(self._queries))
-        columns = without_repeats(np.hstack([halves[rows], halves[rows + 1]]))
-        pairs, places = np.nonzero(columns)
-        cells = queries[pairs] * len(self._space.terms) + columns[pairs, places]
-        nearest = np.searchsorted(self._cells, cells, "right") - 1
-        shared = np.bincount(pairs, self._shares[nearest] * (self._cells[nearest] == cells), len(rows))
-        rows, queries = rows[shared >= _MIN_SHARED_WEIGHT], queries[shared >= _MIN_SHARED_WEIGHT]
-        return zip(rows.tolist(), queries.tolist(), cosines[rows, queries].tolist())
+    def _near_passages(self, halves: np.ndarray, owners: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Bounded arrays of rows, queries and cosines for the passages, each of two rows, that are near a query."""
+        for first in range(0, len(halves) - 1, _PASSAGES_PER_STEP):
+            step = slice(first, first + _PASSAGES_PER_STEP + 1)
+            sums = self._space.vectors.take(halves[step, 0], axis=0)
+            for columns in halves[step].T[1:]:
+                sums += self._space.vectors.take(columns, axis=0)
+            is_passage = np.diff(owners[step]) == 0
+            cosines = unit_rows((sums[:-1] + sums[1:]) * is_passage[:, None]) @ self._queries.T
+            near = np.flatnonzero(cosines >= self._rules.min_cosine)
+            for start in range(0, len(near), _PAIRS_PER_STEP):
+                rows, queries = np.divmod(near[start : start + _PAIRS_PER_STEP], len(self._queries))
+                yield first + rows, queries, cosines[rows, queries]
+
+    def _may_overlap(self, slots: np.ndarray, owners: np.ndarray, rows: np.ndarray, queries: np.ndarray) -> np.ndarray:
+        """Whether each query can reach the least overlap in the text around its passage, for all pairs at once.
+
+        Words that share a slot count as equal here, which can only raise an overlap.
+        """
+        lengths = self._lengths[queries]
+        reach = -(-(lengths + 2 * PASSAGE_WORDS) // STRIDE)
+        first_slots, first_places = queries * _SLOTS, queries * (_QUERY_WORDS + 1)
+        unmatched = ~np.zeros(len(rows), np.uint64)
+        for shift in range(-reach.max(), reach.max() + 2):
+            near = np.clip(rows + shift, 0, len(slots) - 1)
+            is_around = (near == rows + shift) & (owners[near] == owners[rows]) & (max(-shift, shift - 1) <= reach)
+            kinds = self._slots.take(slots[near].T + first_slots) * is_around
+            for places in self._places.take(kinds + first_places):
+                unmatched = _advance(unmatched, places)
+        least = min(self._rules.min_overlap, self._rules.min_overlap_with_answer)
+        return np.bitwise_count(~unmatched) / lengths >= least
 
     def _check(self, words: np.ndarray, target: _Target, start: int, cosine: float) -> Leak | None:
-        item, weights, rules = target.item, target.weights, self._rules
-        end = start + len(item.words) + len(item.answer) + PASSAGE_WORDS + 2 * target.slack
-        region = words[max(0, start - min(len(item.words), _QUERY_WORDS) - target.slack) : max(0, end)]
-        overlap = float(heaviest_common_subsequence(item.words, weights, region) / weights.sum())
+        item, size, rules = target.item, len(target.item.words), self._rules
+        end = start + size + len(item.answer) + PASSAGE_WORDS + 2 * target.slack
+        region = words[max(0, start - min(size, _QUERY_WORDS) - target.slack) : max(0, end)]
+        common = longest_common_subsequence(item.words, region)
+        if size <= _QUERY_WORDS and (common / size < _CLEAR_OVERLAP or common < _CLEAR_WORDS):
+            common = longest_common_subsequence(item.words, region, span=2 * size)
+            n_telling = common - longest_common_subsequence(target.fillers, region, span=2 * size)
+            if n_telling < (1 if common / size >= _CLEAR_OVERLAP else 2):
+                return None
+        overlap = common / size
         if overlap < min(rules.min_overlap, rules.min_overlap_with_answer):
             return None
         has_answer = _contains(region, item.answer)
-        if overlap < rules.min_overlap and not has_answer:
+        is_enough = overlap >= rules.min_overlap and (overlap >= _CLEAR_OVERLAP or common >= _CLEAR_WORDS)
+        if not is_enough and not has_answer:
             return None
         return Leak(item.item_id, round(overlap, 4), has_answer, round(min(1, cosine), 3))
 
 
-def heaviest_common_subsequence(words: np.ndarray, weights: np.ndarray, other: np.ndarray) -> float:
-    """The greatest total weight of a subsequence of ``words`` that is one of ``other`` too."""
-    best = np.zeros(len(other) + 1)
-    for word, weight in zip(words, weights):
-        if (is_same := other == word).any():
-            best[1:] = np.maximum.accumulate(np.maximum(best[1:], best[:-1] + weight * is_same))
-    return best[-1]
+def longest_common_subsequence(words: np.ndarray, other: np.ndarray, span: int | None = None) -> int:
+    """How many of ``words`` stand in their order in ``other``, within a stretch of ``span`` words if that is given."""
+    places = {}
+    for place, word in enumerate(words.tolist()):
+        places[word] = places.get(word, 0) | 1 << place
+    shared = [place for place, word in enumerate(other.tolist()) if word in places]
+    masks = [places[word] for word in other[shared].tolist()]
+    best = last_end = 0
+    for first, place in enumerate(shared):
+        end = bisect_left(shared, place + (span or len(other)))
+        if end > last_end and end - first > best:
+            best = max(best, (~reduce(_advance, masks[first:end], -1)).bit_count())
+        last_end = end
+    return best
+
+
+def _advance(unmatched: int | np.ndarray, places: int | np.ndarray) -> int | np.ndarray:
+    """One word of bit-parallel alignment (Hyyrö, 2004). The cleared bits count the common subsequence so far."""
+    matches = unmatched & places
+    return (unmatched + matches) | (unmatched - matches)
 
 
 def _contains(words: np.ndarray, phrase: np.ndarray) -> bool:
