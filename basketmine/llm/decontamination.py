@@ -2,8 +2,9 @@
 
 Every overlapping passage of every document is compared with the items by cosine in a space fitted by
 a randomised SVD (``passage_space``). Candidates are confirmed by their longest common subsequence with
-the item and by its answer (``leak_search``). The corpus is read, but never shuffled: the benchmark goes
-to the tasks, in blocks of bounded size.
+the item and by its answer (``leak_search``). Word-for-word excerpts are found exactly in the same pass
+(``word_runs``). The corpus is read, but never shuffled: the benchmark goes to the tasks, in blocks of
+bounded size.
 """
 
 from collections.abc import Iterator

@@ -11,6 +11,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 
 from basketmine.llm.passage_space import PASSAGE_WORDS, STRIDE, PassageSpace, columns_of, in_rows, without_repeats
 from basketmine.llm.sparse import unit_rows
+from basketmine.llm.word_runs import RunIndex
 from basketmine.llm.words import hash_words
 
 _QUERY_WORDS = 2 * PASSAGE_WORDS
@@ -30,11 +31,14 @@ class LeakRules(NamedTuple):
     words has to lie within twice the item's length and hold more than the benchmark's everyday words. One
     that is under both needs the answer word for word.
     An item of over 64 words is also judged part by part, so that a long excerpt of it counts.
+
+    Any ``min_run`` consecutive words of an item are a leak too, whatever their cosine and overlap.
     """
 
     min_cosine: float = 0.4
     min_overlap: float = 0.5
     min_overlap_with_answer: float = 0.5
+    min_run: int = 13
 
 
 class Leak(NamedTuple):
@@ -66,6 +70,12 @@ class _Target(NamedTuple):
         """How far a paraphrase may shift its words."""
         return max(PASSAGE_WORDS, len(self.item.words) // 4)
 
+    def region(self, words: np.ndarray, start: int) -> np.ndarray:
+        """The words of a text to align with, if the target starts roughly at ``start``."""
+        size = len(self.item.words)
+        end = start + size + len(self.item.answer) + PASSAGE_WORDS + 2 * self.slack
+        return words[max(0, start - min(size, _QUERY_WORDS) - self.slack) : max(0, end)]
+
 
 class LeakSearch:
     """A bounded, non-empty set of items, cut into queries of at most two passages' length."""
@@ -75,6 +85,9 @@ class LeakSearch:
         self._targets: list[_Target] = []
         # For each query, the targets that it lies in, each with the query's offset there.
         self._origins: list[dict[int, int]] = []
+        # For each item, the target that is all of it, and its queries.
+        self._wholes: list[tuple[int, slice]] = []
+        self._runs = RunIndex([item.words for item in items], rules.min_run)
         table = space.terms.table()
         queries = [query for number, item in enumerate(items) for query in self._add_item(number, item, table)]
         strides = (without_repeats(in_rows([columns], STRIDE)[0]) for columns in queries)
@@ -97,6 +110,9 @@ class LeakSearch:
                 if leak := self._check(block[text], self._targets[target], start, cosine):
                     number = self._targets[target].number
                     found[text][number] = max(leak, found[text].get(number, leak), key=lambda leak: leak[1:])
+            for text, number, place, offset in self._runs.find(block):
+                if number not in found[text]:
+                    found[text][number] = self._describe_run(block[text], number, place, offset, table)
             yield from ([leaks[number] for number in sorted(leaks)] for leaks in found)
 
     def _add_item(self, number: int, item: Item, table: np.ndarray) -> list[np.ndarray]:
@@ -105,6 +121,7 @@ class LeakSearch:
         is_filler = self._space.idf[columns] < self._space.idf[columns].max() / 2
         self._targets.append(_Target(number, item, item.words[is_filler]))
         parts = np.array_split(np.arange(len(columns)), -(-len(columns) // _QUERY_WORDS))
+        self._wholes.append((whole, slice(len(self._origins), len(self._origins) + len(parts))))
         for places in parts:
             self._origins.append({whole: int(places[0])})
             if len(parts) > 1:
@@ -163,8 +180,7 @@ class LeakSearch:
 
     def _check(self, words: np.ndarray, target: _Target, start: int, cosine: float) -> Leak | None:
         item, size, rules = target.item, len(target.item.words), self._rules
-        end = start + size + len(item.answer) + PASSAGE_WORDS + 2 * target.slack
-        region = words[max(0, start - min(size, _QUERY_WORDS) - target.slack) : max(0, end)]
+        region = target.region(words, start)
         common = longest_common_subsequence(item.words, region)
         if size <= _QUERY_WORDS and (common / size < _CLEAR_OVERLAP or common < _CLEAR_WORDS):
             common = longest_common_subsequence(item.words, region, span=2 * size)
@@ -180,6 +196,16 @@ class LeakSearch:
             return None
         return Leak(item.item_id, round(overlap, 4), has_answer, round(min(1, cosine), 3))
 
+    def _describe_run(self, words: np.ndarray, number: int, place: int, offset: int, table: np.ndarray) -> Leak:
+        """The evidence for an item whose words from ``offset`` on stand at ``place`` in a text."""
+        whole, queries = self._wholes[number]
+        item, region = self._targets[whole].item, self._targets[whole].region(words, place - offset)
+        overlap = longest_common_subsequence(item.words, region) / len(item.words)
+        cells = without_repeats(columns_of(in_rows([words[place : place + PASSAGE_WORDS]], STRIDE)[0], table))
+        passage = unit_rows(self._space.vectors[cells.ravel()].sum(axis=0, keepdims=True))
+        cosine = float((passage @ self._queries[queries].T).max())
+        return Leak(item.item_id, round(overlap, 4), _contains(region, item.answer), round(min(1, cosine), 3))
+
 
 def longest_common_subsequence(words: np.ndarray, other: np.ndarray, span: int | None = None) -> int:
     """How many of ``words`` stand in their order in ``other``, within a stretch of ``span`` words if that is given."""
