@@ -7,6 +7,7 @@ the item and by its answer (``leak_search``). Word-for-word excerpts are found e
 bounded size.
 """
 
+import logging
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -15,13 +16,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from basketmine.llm.columns import utf8
-from basketmine.llm.leak_search import Item, LeakRules, LeakSearch
+from basketmine.llm.columns import or_empty, utf8
+from basketmine.llm.leak_search import MIN_PARAPHRASE_WORDS, Item, LeakRules, LeakSearch
 from basketmine.llm.passage_space import as_words, fit_passage_space, word_hashes
 from basketmine.sources.scratch import materialize, release
 
-# Shorter items turn up in any large corpus by chance.
-MIN_ITEM_WORDS = 5
+log = logging.getLogger(__name__)
+
+# A few words with fewer letters and digits than this turn up in any large corpus by chance.
+MIN_ITEM_CHARS = 12
 BLOCK_WORDS = 200_000
 
 _LEAKS = "array<struct<item_id: bigint, overlap: double, has_answer: boolean, cosine: double>>"
@@ -40,11 +43,12 @@ def find_leaks(
 
     ``benchmark`` has an integer ``item_id`` and ``text``. An item's answer is in ``answer_col``, or else
     is its last sentence. Case and punctuation are ignored. The space has ``rank`` dimensions, and its
-    SVD sees at most ``max_sample_docs`` documents; all are counted and searched.
+    SVD sees at most ``max_sample_docs`` documents; all are searched.
 
-    Null and empty texts hold nothing, and each row is judged by itself. Items that are null or have under
-    five words are never found, repeated items count once, and a null answer is never present. A column
-    named ``leaks`` is replaced.
+    Null and empty texts hold nothing, and each row is judged by itself. Items of under five words are found
+    word for word only. If they also have under twelve letters and digits, they are left out and counted in
+    a warning; here each character of a script without spaces is a word. Repeated items count once, and a
+    null answer is never present. A column named ``leaks`` is replaced.
     """
     found = _with_leaks(docs, _searches(docs, benchmark, answer_col, rules, rank, max_sample_docs))
     return found.select(F.col("row").withField("leaks", F.col("leaks")).alias("row")).select("row.*")
@@ -69,13 +73,24 @@ def _searches(
     """A search for each block of about ``BLOCK_WORDS`` words of the benchmark."""
     answer = F.col(answer_col) if answer_col else F.element_at(F.split("text", _SENTENCE_END), -1)
     items = benchmark.select("item_id", "text", answer.alias("answer")).distinct()
-    items = items.select("item_id", word_hashes("text").alias("words"), word_hashes("answer").alias("answer"))
-    items = materialize(items).where(F.size("words") >= MIN_ITEM_WORDS)
-    n_blocks = -(-(items.agg(F.sum(F.size("words"))).first()[0] or 0) // BLOCK_WORDS)
+    items = items.select(
+        "item_id",
+        word_hashes("text").alias("words"),
+        word_hashes("answer").alias("answer"),
+        word_hashes("text", split_unspaced=True).alias("units"),
+        word_hashes("answer", split_unspaced=True).alias("answer_units"),
+        F.regexp_count(or_empty("text"), F.lit(r"[\p{L}\p{M}\p{N}]")).alias("n_chars"),
+    )
+    items = materialize(items)
+    is_sought = (F.col("n_chars") >= MIN_ITEM_CHARS) | (F.size("units") >= MIN_PARAPHRASE_WORDS)
+    n_words, n_left_out = items.agg(F.sum(F.when(is_sought, F.size("units"))), F.count_if(~is_sought)).first()
+    if n_left_out:
+        log.warning("Benchmark items too short to be told from chance, and left out: %d", n_left_out)
+    items, n_blocks = items.where(is_sought), -(-(n_words or 0) // BLOCK_WORDS)
     for number in range(n_blocks):
         block = items.where(F.pmod(F.xxhash64("item_id", "words"), F.lit(n_blocks)) == number)
         if len(table := block.toArrow()):
-            columns = table["item_id"].to_pylist(), as_words(table["words"]), as_words(table["answer"])
+            columns = table["item_id"].to_pylist(), *(as_words(table[name]) for name in Item._fields[1:])
             yield LeakSearch(list(map(Item, *columns)), fit_passage_space(docs, block, rank, max_sample_docs), rules)
 
 

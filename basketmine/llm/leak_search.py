@@ -14,6 +14,10 @@ from basketmine.llm.sparse import unit_rows
 from basketmine.llm.word_runs import RunIndex
 from basketmine.llm.words import hash_words
 
+# A shorter item with a word changed is another item, so it only counts word for word.
+MIN_PARAPHRASE_WORDS = 5
+
+_CHARACTERS_PER_WORD = 3
 _QUERY_WORDS = 2 * PASSAGE_WORDS
 _PASSAGES_PER_STEP = 1_024
 _PAIRS_PER_STEP = 4_096
@@ -32,7 +36,8 @@ class LeakRules(NamedTuple):
     that is under both needs the answer word for word.
     An item of over 64 words is also judged part by part, so that a long excerpt of it counts.
 
-    Any ``min_run`` consecutive words of an item are a leak too, whatever their cosine and overlap.
+    Any ``min_run`` consecutive words of an item are a leak too, whatever their cosine and overlap, and so
+    is all of a shorter item. In scripts without spaces, such a run takes three characters for each word.
     """
 
     min_cosine: float = 0.4
@@ -42,20 +47,22 @@ class LeakRules(NamedTuple):
 
 
 class Leak(NamedTuple):
-    """The evidence that a text holds a benchmark item."""
+    """The evidence that a text holds a benchmark item. One found character by character has no cosine."""
 
     item_id: int | None
     overlap: float
     has_answer: bool
-    cosine: float
+    cosine: float | None
 
 
 class Item(NamedTuple):
-    """A benchmark item and its answer, as word hashes."""
+    """A benchmark item and its answer, as word hashes. In ``units``, unspaced scripts have one per character."""
 
     item_id: int | None
     words: np.ndarray
     answer: np.ndarray
+    units: np.ndarray
+    answer_units: np.ndarray
 
 
 class _Target(NamedTuple):
@@ -88,6 +95,8 @@ class LeakSearch:
         # For each item, the target that is all of it, and its queries.
         self._wholes: list[tuple[int, slice]] = []
         self._runs = RunIndex([item.words for item in items], rules.min_run)
+        self._unspaced = [number for number, item in enumerate(items) if len(item.units) > len(item.words)]
+        self._unit_runs = RunIndex([items[n].units for n in self._unspaced], _CHARACTERS_PER_WORD * rules.min_run)
         table = space.terms.table()
         queries = [query for number, item in enumerate(items) for query in self._add_item(number, item, table)]
         strides = (without_repeats(in_rows([columns], STRIDE)[0]) for columns in queries)
@@ -103,7 +112,7 @@ class LeakSearch:
 
     def leaks(self, texts: pa.Array) -> Iterator[list[Leak]]:
         """For each text in turn, the best evidence for each item that it holds."""
-        table = self._space.terms.table()
+        table, unit_blocks = self._space.terms.table(), hash_words(texts, split_unspaced=True)
         for block in hash_words(texts):
             found = [{} for _ in block]
             for (text, target, start), cosine in self._candidates(block, table).items():
@@ -113,6 +122,10 @@ class LeakSearch:
             for text, number, place, offset in self._runs.find(block):
                 if number not in found[text]:
                     found[text][number] = self._describe_run(block[text], number, place, offset, table)
+            units = next(unit_blocks) if self._unspaced else []
+            for text, source, place, offset in self._unit_runs.find(units):
+                if (number := self._unspaced[source]) not in found[text]:
+                    found[text][number] = self._describe_unit_run(units[text], number, place - offset)
             yield from ([leaks[number] for number in sorted(leaks)] for leaks in found)
 
     def _add_item(self, number: int, item: Item, table: np.ndarray) -> list[np.ndarray]:
@@ -126,7 +139,7 @@ class LeakSearch:
             self._origins.append({whole: int(places[0])})
             if len(parts) > 1:
                 self._origins[-1][len(self._targets)] = 0
-                part = Item(item.item_id, item.words[places], item.answer[:0])
+                part = item._replace(words=item.words[places], answer=item.answer[:0])
                 self._targets.append(_Target(number, part, part.words[is_filler[places]]))
         return [columns[places] for places in parts]
 
@@ -176,7 +189,7 @@ class LeakSearch:
             for places in self._places.take(kinds + first_places):
                 unmatched = _advance(unmatched, places)
         least = min(self._rules.min_overlap, self._rules.min_overlap_with_answer)
-        return np.bitwise_count(~unmatched) / lengths >= least
+        return (np.bitwise_count(~unmatched) / lengths >= least) & (lengths >= MIN_PARAPHRASE_WORDS)
 
     def _check(self, words: np.ndarray, target: _Target, start: int, cosine: float) -> Leak | None:
         item, size, rules = target.item, len(target.item.words), self._rules
@@ -206,6 +219,14 @@ class LeakSearch:
         cosine = float((passage @ self._queries[queries].T).max())
         return Leak(item.item_id, round(overlap, 4), _contains(region, item.answer), round(min(1, cosine), 3))
 
+    def _describe_unit_run(self, units: np.ndarray, number: int, start: int) -> Leak:
+        """The evidence for an item in a script without spaces, which would begin at ``start`` in a text."""
+        target = self._targets[self._wholes[number][0]]
+        item = target.item._replace(words=target.item.units, answer=target.item.answer_units)
+        region = target._replace(item=item).region(units, start)
+        overlap = longest_common_subsequence(item.words, region) / len(item.words)
+        return Leak(item.item_id, round(overlap, 4), _contains(region, item.answer), None)
+
 
 def longest_common_subsequence(words: np.ndarray, other: np.ndarray, span: int | None = None) -> int:
     """How many of ``words`` stand in their order in ``other``, within a stretch of ``span`` words if that is given."""

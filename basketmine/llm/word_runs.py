@@ -10,7 +10,7 @@ _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
 class RunIndex:
-    """Every run of ``length`` words, at any offset, of each source."""
+    """Every run of ``length`` words, at any offset, of each source. A shorter source is one run."""
 
     def __init__(self, sources: Sequence[np.ndarray], length: int):
         self._sources, self._length = sources, length
@@ -18,9 +18,9 @@ class RunIndex:
         self._runs: dict[int, np.ndarray] = {}
         entries = {}
         for number, words in enumerate(sources):
-            if len(words) >= length:
-                size = max(size for size in _SEED_LENGTHS if size <= length)
-                seeds = _seeds(words, size)[: len(words) - length + 1]
+            if n_words := min(length, len(words)):
+                size = max(size for size in _SEED_LENGTHS if size <= n_words)
+                seeds = _seeds(words, size)[: len(words) - n_words + 1]
                 offsets = np.arange(len(seeds), dtype=np.uint64)
                 entries.setdefault(size, []).append(np.stack([seeds, np.full_like(seeds, number), offsets]))
         for size, parts in entries.items():

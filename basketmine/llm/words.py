@@ -12,6 +12,18 @@ _BLOCK_CHARS = 1 << 17
 _BLOCK_TEXTS = 128
 _WHITE_SPACE = re.compile(rb"\s")
 
+# The code points of scripts that put no spaces between words: Thai and Lao, Burmese, Khmer, kana and Han.
+_UNSPACED = (
+    (0x0E00, 0x0F00),
+    (0x1000, 0x10A0),
+    (0x1780, 0x1800),
+    (0x3000, 0x3130),
+    (0x31F0, 0xA000),
+    (0xF900, 0xFB00),
+    (0xFF66, 0xFFA0),
+    (0x20000, 0x40000),
+)
+
 # Odd multipliers for hashing, and the inverse of the first modulo 2 ** 32.
 _BASE = 0x9E3779B1
 _SPREAD = 0x85EBCA6B
@@ -87,14 +99,21 @@ def blocks(texts: pa.Array) -> Iterator[Block]:
         yield Block(folded.take(codes), np.cumsum([0] + [len(piece) + 2 for piece in pieces]), is_open)
 
 
-def hash_words(texts: pa.Array) -> Iterator[list[np.ndarray]]:
-    """For each text in turn, a 32-bit hash of each of its words, ignoring case and punctuation."""
+def hash_words(texts: pa.Array, split_unspaced: bool = False) -> Iterator[list[np.ndarray]]:
+    """For each text in turn, a 32-bit hash of each of its words, ignoring case and punctuation.
+
+    With ``split_unspaced``, each character of a script without spaces, such as Chinese, is a word.
+    """
     size = _BLOCK_CHARS + 2 * _BLOCK_TEXTS
     powers, inverses = (np.full(size, base, np.uint32).cumprod(dtype=np.uint32) for base in (_BASE, _INVERSE_BASE))
     unfinished = []
     for block in blocks(texts):
         in_word = block.codes > 0
-        starts = np.flatnonzero(in_word[1:] > in_word[:-1]) + 1
+        is_start = in_word[1:] > in_word[:-1]
+        if split_unspaced:
+            is_alone = np.searchsorted(np.ravel(_UNSPACED), block.codes, "right") % 2 == 1
+            is_start |= in_word[1:] & (is_alone[1:] | is_alone[:-1])
+        starts = np.flatnonzero(is_start) + 1
         terms = _scramble(block.codes) * powers[: len(block.codes)]
         hashes = _scramble(np.add.reduceat(terms, starts, dtype=np.uint32) * inverses[starts])
         words = np.split(hashes, np.searchsorted(starts, block.bounds[1:-1]))
