@@ -119,12 +119,17 @@ def shard_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Adding a shard moves every cut, so no document has a ``grown_shard`` that could be promised.
     """
-    entries = read_table(spark, data_dir, "documents").select(
-        "doc_id", stored_size("text").alias("size"), F.crc32(utf8("text")).alias("text_crc32")
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    size, checksum = stored_size("text"), F.crc32(utf8("text"))
+    return assign_shards(docs, N_SHARDS, size, ["doc_id", checksum]).select(
+        "doc_id",
+        size.alias("size"),
+        checksum.alias("text_crc32"),
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
     )
-    sharded = assign_shards(entries, N_SHARDS, F.col("size"), ["doc_id", "text_crc32"])
-    no_shard = F.lit(None).cast("int")
-    return sharded.select(*entries.columns, F.lit("bytes").alias("law"), "shard", "slot", no_shard.alias("grown_shard"))
 
 
 def checked_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketmine.llm.columns import utf8
-from basketmine.sources.scratch import materialize, release, task_count
+from basketmine.sources.scratch import materialize, task_count
 
 
 def stored_size(text: Column | str) -> Column:
@@ -29,11 +29,10 @@ def assign_shards(rows: DataFrame, n_shards: int, size: Column, order: Sequence[
     size = F.coalesce(size.cast("bigint"), F.lit(0))
     # A task that is run again may see its rows in another order, so the keys are fixed before rows move.
     keyed = materialize(rows.select(F.struct("*").alias("row"), size.alias("size"), key.alias("key")))
-    parts = keyed.repartitionByRange(task_count(rows.sparkSession), "key").withColumn("part", F.spark_partition_id())
     so_far = Window.partitionBy("part").orderBy("key").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     sums = [F.sum("size").over(so_far).alias("end"), F.row_number().over(so_far).alias("number")]
-    parts = materialize(parts.select("row", "size", "part", *sums))
-    release(keyed)
+    # The totals read only keys and sizes, so whole rows are stored once and shuffled once.
+    parts = _in_ranges(keyed).select("row", "size", "part", *sums)
 
     bytes_before, n_bytes = _totals_before(parts, F.col("part"), F.sum("size"))
     doubled_middle = 2 * (bytes_before + F.col("end")) - F.col("size")
@@ -51,6 +50,20 @@ def write_shards(docs: DataFrame, path: str, n_shards: int) -> None:
     sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
+def _in_ranges(keyed: DataFrame) -> DataFrame:
+    """Add ``part``, the number of a row's range of ``key``. The ranges are stored, so every reading agrees on them."""
+    n_parts = task_count(keyed.sparkSession)
+    keys = keyed.select("key").repartitionByRange(n_parts, "key").withColumn("part", F.spark_partition_id())
+    firsts = keys.groupBy("part").agg(F.min("key").alias("key"))
+    firsts = materialize(firsts.agg(F.sort_array(F.collect_list("key")).alias("firsts")))
+
+    def bisect(part: Column, step: Column) -> Column:
+        return F.when(F.get("firsts", part + step) <= F.col("key"), part + step).otherwise(part)
+
+    steps = F.lit([1 << bit for bit in reversed(range(n_parts.bit_length()))])
+    return keyed.crossJoin(F.broadcast(firsts)).withColumn("part", F.aggregate(steps, F.lit(0), bisect)).drop("firsts")
+
+
 def _totals_before(rows: DataFrame, number: Column, total: Column) -> tuple[Column, int]:
     """The sum of ``total`` over the groups numbered below a row's own, and over all. A value per group is collected."""
     totals = dict(rows.groupBy(number).agg(total).collect())

@@ -7,6 +7,7 @@ from hashlib import sha256
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -135,6 +136,13 @@ def test_shard_report(spark, small_tables, texts):
     assert rows(queries.shard_report(spark, small_tables)) == expected
 
 
+def test_the_shard_report_describes_the_texts_that_left_the_operator(spark, tmp_path, monkeypatch):
+    assign = queries.assign_shards
+    monkeypatch.setattr(queries, "assign_shards", lambda *args: assign(*args).withColumn("text", F.repeat("text", 2)))
+    report = queries.shard_report(spark, write_tables(tmp_path, [(0, "ka")], [], []))
+    assert rows(report, "size", "text_crc32") == [(5, zlib.crc32(b"kaka"))]
+
+
 @pytest.mark.parametrize("name", ["license", "language", "near_duplicate", "quality", "shard"])
 def test_reports_on_empty_tables(spark, tmp_path, name):
     assert rows(getattr(queries, f"{name}_report")(spark, write_tables(tmp_path, [], [], []))) == []
