@@ -89,7 +89,9 @@ def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packing_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of each piece of each document in sequences of 2,048 tokens, with a checksum for its ids."""
-    return pack_pieces(checked_pieces(_documents(spark, data_dir)).drop("token_ids"))
+    packed = pack_pieces(checked_pieces(_documents(spark, data_dir)).drop("ids_crc32"))
+    checksum = F.crc32("token_ids").alias("ids_crc32")
+    return packed.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -105,6 +105,13 @@ def test_packing_report(spark, small_tables, texts):
     assert sum(map(len, ids.values())) == n_tokens >= 0.98 * 2048 * len({piece[5] for piece in pieces})
 
 
+def test_the_packing_report_checks_the_ids_that_left_the_operator(spark, tmp_path, monkeypatch):
+    pack = queries.pack_pieces
+    monkeypatch.setattr(queries, "pack_pieces", lambda some: pack(some).withColumn("token_ids", F.lit(b"ka")))
+    report = queries.packing_report(spark, write_tables(tmp_path, [(0, "")], [], []))
+    assert rows(report, "ids_crc32") == [(zlib.crc32(b"ka"),)]
+
+
 def test_quality_report(spark, small_tables, texts):
     report = queries.quality_report(spark, small_tables)
     assert "Python" not in physical_plan(report)
