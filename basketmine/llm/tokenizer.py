@@ -1,8 +1,8 @@
-"""Token ids from a tokenizer file of the ``tokenizers`` library."""
+"""Token ids from a tokenizer file of the ``tokenizers`` library, or from a SentencePiece model."""
 
 import json
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cached_property
 from itertools import chain, groupby
 from operator import itemgetter
@@ -11,6 +11,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import tiktoken
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 _STRETCH_CHARS = 1 << 16
@@ -23,6 +24,8 @@ _SAFE_CUT = re.compile(r" (?=[!-~])")
 # All but tab, line ends, printable Latin, Cyrillic and common punctuation, whose Unicode classes never change.
 _UNSETTLED = re.compile(r"[^\t\n\r\x20-\x7e\xa1-\u024f\u0400-\u045f\u2010-\u2027]")
 _WORD_END, _WORD_END_ID = "\0", 1 << 31
+# How SentencePiece writes a space.
+_SPACE_MARK = "\u2581"
 
 
 class Encoder:
@@ -30,13 +33,20 @@ class Encoder:
 
     The file is read once, where the encoder is made. If it holds a plain byte-level BPE, ordinary text
     takes a way that is about ten times as fast: each distinct word is encoded once, by ``tiktoken``.
+    With ``special_as_text``, the string of a special token is encoded like any other text. ``id_type`` is
+    the narrowest type that holds every id.
     """
 
-    def __init__(self, path: str):
-        self._definition = Path(path).read_text(encoding="utf-8")
+    def __init__(self, path: str, special_as_text: bool = False):
+        self._definition, self._special_as_text = Path(path).read_text(encoding="utf-8"), special_as_text
         settings = json.loads(self._definition)
         self._ranks = _merge_ranks(settings)
-        self._added_tokens = [token["content"] for token in settings["added_tokens"]]
+        added = [token for token in settings["added_tokens"] if not (special_as_text and token["special"])]
+        self._added_ids = {token["content"]: token["id"] for token in added}
+        longest_first = sorted(self._added_ids, key=len, reverse=True)
+        self._added_token = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
+        self._needs_context = any(token[flag] for token in added for flag in ("lstrip", "rstrip", "single_word"))
+        self.id_type = _id_type(max(Tokenizer.from_str(self._definition).get_vocab().values()))
 
     def encode(self, texts: Iterable[str]) -> Iterator[np.ndarray]:
         """The ids of each text in turn."""
@@ -44,13 +54,19 @@ class Encoder:
         for _, own in groupby(parts, itemgetter(0)):
             yield np.concatenate([ids for _, ids in own])
 
+    def token_bytes(self) -> pa.Array:
+        """The bytes that each id stands for."""
+        if self._ranks is None:
+            raise ValueError("only the tokens of a plain byte-level BPE stand for bytes")
+        tokens = self._ranks | {content.encode(): token_id for content, token_id in self._added_ids.items()}
+        by_id = {token_id: token for token, token_id in tokens.items()}
+        return pa.array([by_id.get(token_id, b"") for token_id in range(max(by_id) + 1)], pa.large_binary())
+
     def _groups(self, texts: Iterable[str]) -> Iterator[list[tuple[int, str, bool]]]:
         """Lists of bounded size of a text's number, a stretch of it, and whether that is ordinary."""
         group, size = [], 0
         for number, text in enumerate(texts):
-            is_plain = self._ranks is not None and not any(token in text for token in self._added_tokens)
-            for stretch in _stretches(text) if is_plain else [text]:
-                is_ordinary = is_plain and len(stretch) <= 2 * _STRETCH_CHARS and not _UNSETTLED.search(stretch)
+            for stretch, is_ordinary in self._divide(text):
                 group.append((number, stretch, is_ordinary))
                 if (size := size + len(stretch)) >= _GROUP_CHARS:
                     yield group
@@ -58,34 +74,35 @@ class Encoder:
         if group:
             yield group
 
+    def _divide(self, text: str) -> Iterator[tuple[str, bool]]:
+        """Stretches that can be encoded apart: first at the added tokens, then between words."""
+        parts = self._added_token.split(text) if any(token in text for token in self._added_ids) else [text]
+        if self._ranks is None or (len(parts) > 1 and self._needs_context):
+            yield text, False
+            return
+        for place, part in enumerate(parts):
+            if place % 2:
+                yield part, False
+                continue
+            for stretch in _stretches(part):
+                yield stretch, len(stretch) <= 2 * _STRETCH_CHARS and not _UNSETTLED.search(stretch)
+
     def _encode_group(self, group: list[tuple[int, str, bool]]) -> Iterator[tuple[int, np.ndarray]]:
-        ordinary = self._encode_by_word([stretch.encode() for _, stretch, is_ordinary in group if is_ordinary])
+        ordinary = [stretch.encode() for _, stretch, is_ordinary in group if is_ordinary]
+        ordinary = iter(_encode_by_word(ordinary, lambda _, after: after > ord(" "), self._encode_words))
         for number, stretch, is_ordinary in group:
             ids = next(ordinary) if is_ordinary else self._general.encode(stretch, add_special_tokens=False).ids
             yield number, np.asarray(ids, np.uint32)
 
-    def _encode_by_word(self, stretches: list[bytes]) -> Iterator[np.ndarray]:
-        data, bounds = np.frombuffer(b"".join(stretches), np.uint8), np.cumsum([0, *map(len, stretches)])
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[:-2] = (data[:-1] == ord(" ")) & (data[1:] > ord(" "))
-        is_cut[bounds] = True
-        cuts = np.flatnonzero(is_cut).astype(np.int32)
-        words = pa.Array.from_buffers(pa.string(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
-        words = words.dictionary_encode()
-
-        distinct = _WORD_END.join([*words.dictionary.to_numpy(zero_copy_only=False), ""])
-        known = self._fast.encode_to_numpy(distinct, allowed_special="all")
-        known_ends = np.flatnonzero(known == _WORD_END_ID).astype(np.int32)
-        sizes = (np.diff(known_ends, prepend=-1) - 1)[words.indices]
-        ends = np.cumsum(sizes, dtype=np.int32)
-        ids = known[np.repeat(known_ends[words.indices] - ends, sizes) + np.arange(sizes.sum(), dtype=np.int32)]
-        yield from np.split(ids, np.append(0, ends)[np.searchsorted(cuts, bounds[1:-1])])
+    def _encode_words(self, words: Sequence[str]) -> np.ndarray:
+        return self._fast.encode_to_numpy(_WORD_END.join([*words, ""]), allowed_special="all")
 
     @cached_property
     def _general(self) -> Tokenizer:
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        tokenizer.encode_special_tokens = self._special_as_text
         return tokenizer
 
     @cached_property
@@ -95,6 +112,72 @@ class Encoder:
         )
 
 
+class PieceEncoder:
+    """Gives the ids of ``SentencePieceProcessor.encode``, encoding each distinct word once.
+
+    The model must put a space ahead of a text, keep all white space, and have no piece that spans two words.
+    """
+
+    def __init__(self, path: str):
+        self._model = SentencePieceProcessor(model_proto=Path(path).read_bytes())
+        pieces = self._model.id_to_piece(list(range(self._model.vocab_size())))
+        keeps_spaces = self._model.normalize("a  b\t") == f"{_SPACE_MARK}a{2 * _SPACE_MARK}b\t"
+        if not keeps_spaces or any(_SPACE_MARK in piece.lstrip(_SPACE_MARK) for piece in pieces):
+            raise ValueError(f"the pieces of {path} do not spell a text word by word")
+        self.id_type = _id_type(len(pieces) - 1)
+
+    def encode(self, texts: Sequence[str]) -> list[np.ndarray]:
+        """The ids of each text."""
+        spaced = [f" {text}".replace(_SPACE_MARK, " ").encode() if text else b"" for text in texts]
+        return _encode_by_word(spaced, lambda before, _: before != ord(" "), self._encode_words)
+
+    def token_bytes(self) -> pa.Array:
+        """The bytes that each id stands for."""
+        tokens = []
+        for token_id in range(self._model.vocab_size()):
+            piece, is_byte = self._model.id_to_piece(token_id), self._model.is_byte(token_id)
+            tokens.append(bytes.fromhex(piece[3:-1]) if is_byte else piece.replace(_SPACE_MARK, " ").encode())
+        return pa.array(tokens, pa.large_binary())
+
+    def _encode_words(self, words: Sequence[str]) -> np.ndarray:
+        # The model puts the space back, except ahead of nothing.
+        lone_space = [self._model.piece_to_id(_SPACE_MARK)]
+        encoded = self._model.encode([word[1:] for word in words], num_threads=1)
+        return np.array([token_id for ids in encoded for token_id in (*(ids or lone_space), _WORD_END_ID)], np.uint32)
+
+
+def _id_type(highest: int) -> np.dtype:
+    return np.dtype("<u2" if highest < 1 << 16 else "<u4")
+
+
+def _encode_by_word(
+    texts: list[bytes],
+    may_cut: Callable[[np.ndarray, np.ndarray], np.ndarray],
+    encode_words: Callable[[Sequence[str]], np.ndarray],
+) -> list[np.ndarray]:
+    """The ids of each text, put together from those of the distinct words.
+
+    A word starts at each space that ``may_cut`` allows, given the bytes before and after it. ``encode_words``
+    gives the ids of some words, with ``_WORD_END_ID`` after each.
+    """
+    if not texts:
+        return []
+    data, bounds = np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)])
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[1:-2] = (data[1:-1] == ord(" ")) & may_cut(data[:-2], data[2:])
+    is_cut[bounds] = True
+    cuts = np.flatnonzero(is_cut).astype(np.int32)
+    words = pa.Array.from_buffers(pa.string(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
+    words = words.dictionary_encode()
+
+    known = encode_words(words.dictionary.to_numpy(zero_copy_only=False))
+    known_ends = np.flatnonzero(known == _WORD_END_ID).astype(np.int32)
+    sizes = (np.diff(known_ends, prepend=-1) - 1)[words.indices]
+    ends = np.cumsum(sizes, dtype=np.int32)
+    ids = known[np.repeat(known_ends[words.indices] - ends, sizes) + np.arange(sizes.sum(), dtype=np.int32)]
+    return np.split(ids, np.append(0, ends)[np.searchsorted(cuts, bounds[1:-1])])
+
+
 def _stretches(text: str) -> Iterator[str]:
     start = 0
     while cut := _SAFE_CUT.search(text, start + _STRETCH_CHARS):
