@@ -2,19 +2,35 @@
 
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from fractions import Fraction
 from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from basketmine.cli import run_command
 from basketmine.cli.options import Commands, Option, Run, option
-from basketmine.llm import chat, decontamination, language_id, licenses, packing, quality, simhash, toxicity
+from basketmine.llm import (
+    alignment,
+    chat,
+    decontamination,
+    language_id,
+    licenses,
+    manifest,
+    packing,
+    quality,
+    simhash,
+    toxicity,
+)
 from basketmine.llm.decision_list import DecisionList
 from basketmine.llm.license_templates import TEMPLATES
+from basketmine.llm.mixing import mix_sources
 from basketmine.llm.model_files import load_model, save_model
 from basketmine.llm.sharding import write_shards
 from basketmine.llm.suffix_dedup import remove_repeats
 from basketmine.sources.files import refuse_existing
+from basketmine.sources.results import write_table
 from basketmine.sources.scratch import materialize, spread
 from basketmine.sources.tables import read_as
 
@@ -140,3 +156,47 @@ def shard(spark: SparkSession, docs: DataFrame, args: Namespace) -> None:
 def format_chats(spark: SparkSession, turns: DataFrame, args: Namespace) -> None:
     """Write a training example for each assistant row of a table of conv_id, turn, role and text."""
     chat.expand_replies(turns).write.parquet(args.output)
+
+
+@step(option("--columns", nargs="+", default=manifest.LEAF_COLUMNS, help="what a digest covers; default: %(default)s"))
+def build_manifest(spark: SparkSession, docs: DataFrame, args: Namespace) -> None:
+    """Write the Merkle trees of the documents, with their root in _manifest.json."""
+    manifest.write_manifest(manifest.build_manifest(docs, args.columns), args.output)
+
+
+@step(
+    option("--manifest", required=True, help="the output of build-manifest"),
+    option("--root", help="the root that the manifest must have, from a place that you trust"),
+)
+def verify(spark: SparkSession, docs: DataFrame, args: Namespace) -> None:
+    """List the documents that are altered, missing or added against a manifest, and fail if there are any."""
+    expected = manifest.read_manifest(spark, args.manifest)
+    if args.root not in (None, expected.root):
+        raise ValueError(f"the root of {args.manifest} is {expected.root}")
+    if n_problems := write_table(manifest.differences(expected, docs), args.output).count():
+        raise ValueError(f"{n_problems} documents differ from the manifest; they are listed in {args.output}")
+
+
+@step(
+    option("--weight", nargs=2, action="append", required=True, metavar=("SOURCE", "WEIGHT"), help="once per source"),
+    option("--source-col", default="source", help="a column of names or of lists of names; default: %(default)s"),
+    option("--share", type=Fraction, default=1, help="the size of the mix over that of the input; default: 1"),
+    option("--max-repeats", type=int, default=3, help="default: %(default)s"),
+    option("--seed", type=int, default=0, help="default: %(default)s"),
+)
+def mix(spark: SparkSession, docs: DataFrame, args: Namespace) -> None:
+    """Write a row for each time that a mix of the sources to their weights takes a document."""
+    is_list = isinstance(docs.select(args.source_col).schema[0].dataType, ArrayType)
+    sources = args.source_col if is_list else F.array(args.source_col)
+    mixture = mix_sources(docs, sources, dict(args.weight), args.share, args.max_repeats, seed=args.seed)
+    mixture.copies().write.parquet(args.output)
+
+
+@step(
+    option("--tokenizer", required=True, help="a byte-level BPE, as a JSON file of the tokenizers library"),
+    option("--piece-model", required=True, help="a SentencePiece model"),
+)
+def align_tokens(spark: SparkSession, docs: DataFrame, args: Namespace) -> None:
+    """Write how two tokenisations of each document meet, and how often each pair of their ids is linked."""
+    aligned = write_table(alignment.align_tokens(docs, args.tokenizer, args.piece_model), f"{args.output}/documents")
+    alignment.count_links(aligned).write.parquet(f"{args.output}/pairs")

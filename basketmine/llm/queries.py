@@ -1,30 +1,36 @@
 """Each operator applied to a whole data folder with the settings for production, as a report per document.
 
-The folder holds ``documents`` (``doc_id``, ``text``, ``lang``), ``labels`` (``doc_id``, ``quality``,
-``toxic``) and ``benchmark`` (``item_id``, ``text``), each as ``NAME.parquet``.
+The folder holds ``documents`` (``doc_id``, ``text``, ``lang``, ``source``, ``n_chars``), ``labels`` (``doc_id``,
+``quality``, ``toxic``) and ``benchmark`` (``item_id``, ``text``), each as ``NAME.parquet``.
 """
 
 import os
+from itertools import cycle
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketmine.llm.alignment import align_tokens, count_links, summarize_alignments
 from basketmine.llm.columns import in_fold, utf8
 from basketmine.llm.decontamination import find_leaks
 from basketmine.llm.language_id import train_languages
 from basketmine.llm.licenses import license_labels, scan_licenses
+from basketmine.llm.manifest import build_manifest, verify_copy
+from basketmine.llm.mixing import MAX_POOLS, mix_sources
 from basketmine.llm.packing import cut_pieces, pack_pieces
 from basketmine.llm.quality import fails_base_rules, learn_quality_rules, rejection, text_statistics
 from basketmine.llm.sharding import assign_shards, stored_size
 from basketmine.llm.simhash import near_duplicate_groups
 from basketmine.llm.suffix_dedup import find_repeats, kept_bytes
 from basketmine.llm.toxicity import TOXIC_SCORE, train_toxicity
-from basketmine.sources.scratch import materialize, spread
+from basketmine.sources.scratch import lookup, materialize, spread
 from basketmine.sources.tables import read_table
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
+PIECE_MODEL_FILE = "piece_bpe_32k.model"
 END_OF_DOCUMENT_ID = 1
 N_SHARDS = 8
+SOURCE_WEIGHTS = (1, 2, 3)
 
 
 def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,13 +140,46 @@ def shard_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def manifest_report(docs: DataFrame, copy: DataFrame) -> DataFrame:
+    """Each document's digests in the manifest of ``docs``, one of its proof, and whether ``copy`` holds it intact."""
+    siblings = F.transform("proof", lambda step: F.concat(step.left, step.right))
+    proof_digest = F.sha2(F.array_join(siblings, ""), 256).alias("proof_sha256")
+    checked = verify_copy(build_manifest(docs), copy)
+    return checked.select("doc_id", "leaf", "subroot", "root", proof_digest, "folded_root", "verified")
+
+
+def mixture_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words that a mix as large as the corpus takes of each document, which it repeats at most three times.
+
+    The sources weigh 1, 2, 3, 1 and so on, in the order of their names with null last.
+    """
+    docs = _documents(spark, data_dir).select("doc_id", "source", "text")
+    names = read_table(spark, data_dir, "documents").select("source").distinct().orderBy(F.asc_nulls_last("source"))
+    weights = {row.source: weight for row, weight in zip(names.take(MAX_POOLS), cycle(SOURCE_WEIGHTS))}
+    mixed, sources = mix_sources(docs, F.array("source"), weights)
+    sources = lookup(sources)
+    taken = (F.col("size") * F.size("uses")).alias("taken")
+    mixed = mixed.join(sources, mixed.source.eqNullSafe(sources.source))
+    return mixed.select("doc_id", "size", "source_size", "target", taken)
+
+
+def alignment_report(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the byte-level and the SentencePiece tokens of each document meet, and how usual that is in the corpus."""
+    paths = (_tokenizer_path(name, tokenizer_dir) for name in (TOKENIZER_FILE, PIECE_MODEL_FILE))
+    aligned = materialize(align_tokens(_documents(spark, data_dir), *paths))
+    return summarize_alignments(aligned, count_links(aligned))
+
+
 def checked_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The pieces of documents with the CRC-32 of their ids. The folder defaults to ``$TOKENIZER_DIR``."""
-    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    return cut_pieces(docs, path, END_OF_DOCUMENT_ID).select(
+    return cut_pieces(docs, _tokenizer_path(TOKENIZER_FILE, tokenizer_dir), END_OF_DOCUMENT_ID).select(
         "doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens", "token_ids"
     )
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "documents"))
+
+
+def _tokenizer_path(name: str, folder: str | None) -> str:
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
