@@ -40,7 +40,7 @@ def expand_replies(turns: DataFrame, keep_unanswered: bool = False) -> DataFrame
 
     Null roles and texts are empty. Null turn numbers come last, ties are ordered by role and text, and
     repeated rows are repeated turns. The rows with a null ``conv_id`` form one conversation. As the
-    last example holds a whole conversation, that has to fit in a row.
+    last example holds a whole conversation, that has to fit in a row. An empty table gives no examples.
     """
     header = F.concat(F.lit(TURN_START), F.url_encode(or_empty("role")), F.lit("\n"))
     in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")

@@ -1,7 +1,8 @@
 """Packing documents into token sequences by shortest-pack-first on a histogram (Krell et al., 2021).
 
 The plan is made from the number of pieces of each length, so its cost does not depend on the size of
-the corpus. Pieces are then ranked by length, and each rank has its place in the plan.
+the corpus. Pieces are then ranked by length, and each rank has its place in the plan. Ranks come from a
+histogram per task, so the token ids are stored once, in as few bytes as they need, and moved at most once.
 """
 
 import heapq
@@ -11,19 +12,21 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketmine.llm.columns import utf8
 from basketmine.llm.tokenizer import Encoder
-from basketmine.operators.ranking import number_rows
 from basketmine.sources.scratch import lookup, materialize
 from basketmine.sources.tables import from_rows
 
+# The type of the ids in a finished sequence.
 ID_TYPE = np.dtype("<u4")
 
 _PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, token_ids binary"
 _PIECES_PER_BATCH = 1_024
+# monotonically_increasing_id() keeps a row's partition above this many bits.
+_PLACE_BITS = 33
 
 
 class Pattern(NamedTuple):
@@ -38,15 +41,17 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, max_tokens: in
     """``(doc_id, start, length, doc_tokens, token_ids)``: each document's ids and ``end_id``, in pieces.
 
     A document is cut only if it has over ``max_tokens`` ids, into full pieces and a rest. ``token_ids``
-    holds little-endian unsigned 32-bit numbers. A null or empty text is just ``end_id``. Each row is a
-    document of its own, whatever its id, and other columns are ignored.
+    holds little-endian unsigned numbers, of 16 bits if all ids allow and of 32 otherwise. A null or empty
+    text is just ``end_id``. Each row is a document of its own, whatever its id. Other columns are ignored,
+    and an empty table gives no pieces.
     """
     encoder = Encoder(tokenizer_path)
+    id_type = encoder.id_type if end_id <= np.iinfo(encoder.id_type).max else ID_TYPE
 
     def pieces_of(batch: pa.RecordBatch) -> Iterator[tuple]:
         texts = (text.as_py().decode(errors="replace") for text in batch["text"])
         for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(texts)):
-            ids = np.append(ids, end_id).astype(ID_TYPE)
+            ids = np.append(ids, end_id).astype(id_type)
             for start in range(0, len(ids), max_tokens):
                 piece = ids[start : start + max_tokens]
                 yield doc_id, start, len(piece), len(ids), piece.tobytes()
@@ -62,15 +67,18 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, max_tokens: in
 
 
 def pack_pieces(pieces: DataFrame, max_tokens: int = 2048) -> DataFrame:
-    """Add ``sequence_id`` and ``offset``, both gapless from 0, to rows with ``doc_id``, ``start`` and ``length``.
+    """Add ``sequence_id`` and ``offset``, both gapless from 0, to rows with a ``length``.
 
-    Columns of those names are replaced. Pieces of equal length are placed by ``doc_id`` and ``start``,
-    and repeated rows each get a place. A length that is null or outside 1 to ``max_tokens`` is an error.
+    Columns of those names are replaced. Pieces of equal length are placed in the order of the input, and
+    repeated rows each get a place. A length that is null or outside 1 to ``max_tokens`` is an error. The rows
+    are shuffled only if the tasks' histograms are too many to broadcast.
     """
-    columns = ["length", "doc_id", "start"]
-    key = F.monotonically_increasing_id().alias("key")
-    stored = materialize(pieces.select(*columns, key, F.struct("*").alias("row")))
-    histogram = dict(stored.groupBy(F.when(F.col("length").between(1, max_tokens), F.col("length"))).count().collect())
+    length = F.when(F.col("length").between(1, max_tokens), F.col("length"))
+    by_length = pieces.select(length.alias("length"), F.struct("*").alias("row")).sortWithinPartitions("length")
+    stored = materialize(by_length.withColumn("key", F.monotonically_increasing_id()))
+    stored = stored.withColumn("part", F.shiftright("key", _PLACE_BITS))
+    runs = materialize(stored.groupBy("part", "length").agg(F.count("*").alias("n"), F.min("key").alias("first_key")))
+    histogram = dict(runs.groupBy("length").sum("n").collect())
     if None in histogram:
         raise ValueError(f"{histogram[None]} pieces have no length from 1 to {max_tokens}")
     places = _places(shortest_pack_first(histogram, max_tokens))
@@ -80,29 +88,45 @@ def pack_pieces(pieces: DataFrame, max_tokens: int = 2048) -> DataFrame:
     block = sum(histogram.values()) // max(1, len(places)) + 1
     blocks = F.explode(F.expr(f"sequence(first_rank div {block}, (end_rank - 1) div {block})"))
     plan = lookup(from_rows(pieces.sparkSession, places, **types).withColumn("block", blocks))
-    ranked = number_rows(stored.drop("row"), [*columns, "key"], "rank").withColumn("block", F.expr(f"rank div {block}"))
-    placed = ranked.join(plan, "block").where("first_rank <= rank AND rank < end_rank").selectExpr(
-        "key",
-        "first_sequence + (rank - first_rank) div n_pieces AS sequence_id",
-        "first_offset + (rank - first_rank) % n_pieces * length AS offset",
-    )
-    row = F.col("row").withField("sequence_id", F.col("sequence_id")).withField("offset", F.col("offset"))
-    return stored.select("key", "row").join(placed, "key").select(F.inline(F.array(row)))
+    ranked = stored.join(lookup(_rank_shifts(runs, histogram)), "part")
+    ranked = ranked.select("row", "length", F.expr("key + shifts[length] AS rank"))
+    placed = ranked.withColumn("block", F.expr(f"rank div {block}")).join(plan, "block")
+    row = F.col("row").withField("sequence_id", F.expr("first_sequence + (rank - first_rank) div n_pieces"))
+    row = row.withField("offset", F.expr("first_offset + (rank - first_rank) % n_pieces * length"))
+    return placed.where("first_rank <= rank AND rank < end_rank").select(row.alias("row")).select("row.*")
 
 
 def assemble_sequences(packed: DataFrame, pad_id: int, max_tokens: int = 2048) -> DataFrame:
-    """``(sequence_id, n_tokens, offsets, token_ids)``: packed pieces joined up and padded to ``max_tokens``.
+    """``(sequence_id, n_tokens, pieces, token_ids)``: packed pieces joined up and padded to ``max_tokens``.
 
-    ``offsets`` has the start of each piece, from which to build attention masks. A sequence whose length
-    is a power of two is left unpadded, to be batched with others of that length.
+    ``token_ids`` holds little-endian unsigned 32-bit numbers. ``pieces`` has the ``offset``, ``length``, ``doc_id``,
+    ``start`` and ``doc_tokens`` of each piece, from which to build attention masks. A sequence whose length is a
+    power of two is left unpadded, to be batched with others of that length. A piece that fills one is not shuffled.
     """
-    in_order = F.sort_array(F.collect_list(F.struct("offset", "token_ids")))
-    sequences = packed.groupBy("sequence_id").agg(F.sum("length").alias("n_tokens"), in_order.alias("pieces"))
+
+    @F.arrow_udf("binary")
+    def pad(joined: pa.Array, n_tokens: pa.Array) -> pa.Array:
+        padded = []
+        for ids, size in zip(joined.to_pylist(), n_tokens.to_pylist()):
+            sequence = np.full(size if size.bit_count() == 1 else max_tokens, pad_id, ID_TYPE)
+            sequence[:size] = np.frombuffer(ids, f"<u{len(ids) // size}")
+            padded.append(sequence.tobytes())
+        return pa.array(padded, pa.binary())
+
+    piece = F.struct(F.struct("offset", "length", "doc_id", "start", "doc_tokens").alias("place"), "token_ids")
+    is_full = F.col("length") == max_tokens
+    shared = packed.where(~is_full).groupBy("sequence_id").agg(F.sum("length"), F.sort_array(F.collect_list(piece)))
+    sequences = packed.where(is_full).select("sequence_id", "length", F.array(piece)).union(shared)
     joined = F.array_join(F.col("pieces.token_ids").cast("array<string>"), "").cast("binary")
-    padded = F.rpad(joined, max_tokens * ID_TYPE.itemsize, F.lit(np.array(pad_id, ID_TYPE).tobytes()))
-    token_ids = F.when(F.bit_count("n_tokens") == 1, joined).otherwise(padded)
-    offsets = F.col("pieces.offset").alias("offsets")
-    return sequences.select("sequence_id", "n_tokens", offsets, token_ids.alias("token_ids"))
+    return sequences.toDF("sequence_id", "n_tokens", "pieces").select(
+        "sequence_id", "n_tokens", F.col("pieces.place").alias("pieces"), pad(joined, "n_tokens").alias("token_ids")
+    )
+
+
+def read_pieces(sequences: DataFrame) -> DataFrame:
+    """The inverse of ``assemble_sequences``: a row per piece, with its 32-bit ids as the sequence holds them."""
+    ids = F.substring("token_ids", F.col("offset") * ID_TYPE.itemsize + 1, F.col("length") * ID_TYPE.itemsize)
+    return sequences.select("sequence_id", F.inline("pieces"), "token_ids").withColumn("token_ids", ids)
 
 
 def shortest_pack_first(histogram: Mapping[int, int], max_tokens: int) -> list[Pattern]:
@@ -127,6 +151,15 @@ def shortest_pack_first(histogram: Mapping[int, int], max_tokens: int) -> list[P
     return sorted(patterns, reverse=True)
 
 
+def _rank_shifts(runs: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
+    """``(part, shifts)``: for each length, what to add to the key of a piece in that partition to get its rank."""
+    first_ranks = np.cumsum([1, *(histogram.get(length, 0) for length in range(max(histogram, default=0)))])
+    in_earlier_parts = F.sum("n").over(Window.partitionBy("length").orderBy("part")) - F.col("n")
+    first_rank = F.from_json(F.lit(str(first_ranks.tolist())), "array<bigint>")[F.col("length")] + in_earlier_parts
+    shifts = runs.select("part", F.struct("length", first_rank - F.col("first_key")).alias("shift"))
+    return shifts.groupBy("part").agg(F.map_from_entries(F.collect_list("shift")).alias("shifts"))
+
+
 def _places(patterns: list[Pattern]) -> list[tuple[int, ...]]:
     """For each run of each pattern: its range of ranks by length from 1, its pieces, first sequence and offset."""
     runs, sequence = [], 0

@@ -11,13 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketmine.llm.alignment import align_tokens, count_links, summarize_alignments
+from basketmine.llm.chat import audit_examples, expand_replies
 from basketmine.llm.columns import in_fold, utf8
 from basketmine.llm.decontamination import find_leaks
 from basketmine.llm.language_id import train_languages
 from basketmine.llm.licenses import license_labels, scan_licenses
 from basketmine.llm.manifest import build_manifest, verify_copy
 from basketmine.llm.mixing import MAX_POOLS, mix_sources
-from basketmine.llm.packing import cut_pieces, pack_pieces
+from basketmine.llm.packing import assemble_sequences, cut_pieces, pack_pieces, read_pieces
 from basketmine.llm.quality import fails_base_rules, learn_quality_rules, rejection, text_statistics
 from basketmine.llm.sharding import assign_shards, stored_size
 from basketmine.llm.simhash import near_duplicate_groups
@@ -32,6 +33,20 @@ END_OF_DOCUMENT_ID = 1
 N_SHARDS = 8
 SOURCE_WEIGHTS = (1, 2, 3)
 
+# The first five columns of ``chat_report``, in DuckDB's SQL.
+CHAT_DIGESTS_SQL = """
+WITH chats AS (
+    SELECT conv_id, count(*) AS n_turns,
+        string_agg(concat(role, chr(10), text, chr(10)), '' ORDER BY turn, role NULLS FIRST, text NULLS FIRST)
+            AS transcript,
+        string_agg(if(role = 'assistant', concat(text), ''), '' ORDER BY turn NULLS LAST, text NULLS FIRST) AS trained
+    FROM conversations GROUP BY conv_id
+)
+SELECT conv_id, n_turns, sha256(transcript) AS turns_sha256, length(trained) AS loss_chars,
+    sha256(trained) AS loss_sha256
+FROM chats
+"""
+
 
 def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document names a licence, and the labels of all names, notices and licence texts in it."""
@@ -94,10 +109,10 @@ def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packing_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The place of each piece of each document in sequences of 2,048 tokens, with a checksum for its ids."""
-    packed = pack_pieces(checked_pieces(_documents(spark, data_dir)).drop("ids_crc32"))
+    """Each piece of each document as read back from sequences of 2,048 tokens, with a checksum for its ids."""
+    pieces = read_pieces(training_sequences(_documents(spark, data_dir)))
     checksum = F.crc32("token_ids").alias("ids_crc32")
-    return packed.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,6 +155,11 @@ def shard_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def chat_report(turns: DataFrame) -> DataFrame:
+    """Digests of every conversation, read back from its formatted examples."""
+    return audit_examples(expand_replies(turns, keep_unanswered=True))
+
+
 def manifest_report(docs: DataFrame, copy: DataFrame) -> DataFrame:
     """Each document's digests in the manifest of ``docs``, one of its proof, and whether ``copy`` holds it intact."""
     siblings = F.transform("proof", lambda step: F.concat(step.left, step.right))
@@ -170,11 +190,10 @@ def alignment_report(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     return summarize_alignments(aligned, count_links(aligned))
 
 
-def checked_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The pieces of documents with the CRC-32 of their ids. The folder defaults to ``$TOKENIZER_DIR``."""
-    return cut_pieces(docs, _tokenizer_path(TOKENIZER_FILE, tokenizer_dir), END_OF_DOCUMENT_ID).select(
-        "doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens", "token_ids"
-    )
+def training_sequences(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Documents packed into padded sequences of 2,048 tokens. The folder defaults to ``$TOKENIZER_DIR``."""
+    pieces = cut_pieces(docs, _tokenizer_path(TOKENIZER_FILE, tokenizer_dir), END_OF_DOCUMENT_ID)
+    return assemble_sequences(pack_pieces(pieces), pad_id=END_OF_DOCUMENT_ID)
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,8 @@ def assign_shards(rows: DataFrame, n_shards: int, size: Column, order: Sequence[
     The rows are laid end to end in ``order``, nulls first, and that line is cut at equal targets. A row
     goes where its middle lies, so a shard misses its target by less than the largest row, and may be
     empty if a row is larger than the target. Null sizes count as 0. Ties keep their input order, and
-    can be divided like any other rows, so repeated rows crowd neither a shard nor a task.
+    can be divided like any other rows, so repeated rows crowd neither a shard nor a task. An empty table
+    stays empty.
     """
     if n_shards < 1:
         raise ValueError(f"n_shards must be at least 1, got {n_shards}")

@@ -3,12 +3,14 @@
 from collections import Counter
 from hashlib import sha256
 
+import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
 from basketmine.llm import queries
-from tests.helpers import frame
-from tests.llm.corpus import CLASHING, ODD_TEXTS, prose
+from tests.helpers import assert_matches_sql, frame
+from tests.llm.corpus import CLASHING, ODD_TEXTS, prose, with_clashing_columns
+from tests.llm.test_chat import TURNS
 from tests.llm.test_quality import BASE, brute_statistics
 from tests.llm.test_reports import write_tables
 from tests.llm.test_simhash import brute_fingerprint
@@ -16,6 +18,7 @@ from tests.llm.test_suffix_dedup import brute_repeats
 
 TEXTS = [*ODD_TEXTS, *(prose(number, 60) for number in range(20)), "é" * 150_000, "again " * 5_000]
 DOCS = [*enumerate(TEXTS), (10, TEXTS[10]), (11, "same id, other text"), (None, TEXTS[12]), (None, None), (-5, "ok")]
+ROLES = ["user", "assistant", None, "assistant"]
 REPORT_COLUMNS = ["score", "held_out", "scan", "found", "leaks", "repeats", "statistics", "shard", "slot", "length"]
 
 
@@ -83,12 +86,28 @@ def test_shards(spark, folder):
     assert report.select("shard", "slot").distinct().count() == len(DOCS)
 
 
+def test_chats(spark, tmp_path):
+    # Made-up turns, with nulls in each column, ties and a repeated row.
+    turns = [(place % 3 or None, place // 4 or None, ROLES[place % 4], text) for place, text in enumerate(TEXTS)]
+    turns = with_clashing_columns(frame(spark, [*turns, turns[9]], TURNS))
+    pq.write_table(turns.toArrow(), tmp_path / "conversations.parquet")
+    report = queries.chat_report(turns)
+    assert_matches_sql(report.select(report.columns[:5]), tmp_path, queries.CHAT_DIGESTS_SQL)
+
+
+def test_mixture(spark, folder):
+    sizes = [(doc_id, len((text or "").encode().split())) for doc_id, text in DOCS]
+    total = sum(size for _, size in sizes)
+    expected = Counter((doc_id, size, total, total, size) for doc_id, size in sizes)
+    assert counted(queries.mixture_report(spark, folder), "size", "source_size", "target", "taken") == expected
+
+
 def test_the_pipeline(spark, folder):
-    kept = {piece.doc_id for piece in corpus_pipeline.run(spark, folder).select("doc_id").collect()}
+    kept = {doc_id for sequence in corpus_pipeline.run(spark, folder).collect() for doc_id in sequence.doc_ids}
     leaked, all_repeats = {15, 16}, {26, 27}
     assert kept and kept.isdisjoint(leaked | all_repeats)
 
 
-@pytest.mark.parametrize("name", ["contamination", "repeat", "packing", "toxicity"])
+@pytest.mark.parametrize("name", ["contamination", "repeat", "packing", "toxicity", "mixture", "alignment"])
 def test_empty_tables(spark, tmp_path, name):
     assert getattr(queries, f"{name}_report")(spark, write_tables(tmp_path, [], [], [])).collect() == []

@@ -3,6 +3,7 @@
 import os
 import random
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -14,7 +15,7 @@ from basketmine.llm.packing import assemble_sequences, cut_pieces, pack_pieces,
 from basketmine.llm.queries import TOKENIZER_FILE
 from basketmine.llm.tokenizer import Encoder
 from basketmine.sources.scratch import materialize
-from tests.helpers import frame
+from tests.helpers import frame, physical_plan, rows
 from tests.llm.corpus import ODD_TEXTS, SCHEMA, prose, with_clashing_columns
 
 
@@ -44,6 +45,31 @@ def test_long_texts_and_special_tokens_are_encoded_alike(encoders, monkeypatch):
     assert_same_ids(encoders, ["", prose(0, 30_000), "ab" * 20_000, " " * 30_000 + "x", "a <|endoftext|> b"])
 
 
+def test_a_long_text_with_special_tokens_is_encoded_in_stretches():
+    encoder, tokenizer, lengths = Encoder(tokenizer_path()), Tokenizer.from_file(tokenizer_path()), []
+
+    def encode(text, **options):
+        lengths.append(len(text))
+        return tokenizer.encode(text, **options)
+
+    encoder._general = SimpleNamespace(encode=encode)
+    text = f"{prose(0, 40_000)} \U0001f600  <|endoftext|><|endoftext|> {prose(1, 40_000)}"
+    assert_same_ids((encoder, tokenizer), [text])
+    assert 0 < max(lengths) < 70_000
+
+
+def test_narrow_ids_are_stored_and_shuffled_only_to_be_joined_up(spark):
+    pieces = cut_pieces(frame(spark, [(0, "one two three")], SCHEMA), tokenizer_path(), end_id=1)
+    assert rows(pieces.selectExpr("length", "length(token_ids)")) == [(4, 8)]
+    assert physical_plan(assemble_sequences(pack_pieces(pieces), pad_id=0)).count("Exchange hashpartitioning") == 1
+
+
+def test_an_end_id_beyond_the_vocabulary_widens_the_ids(spark):
+    pieces = cut_pieces(frame(spark, [(0, ""), (1, None), (2, "")], SCHEMA), tokenizer_path(), end_id=70_000)
+    (sequence,) = assemble_sequences(pack_pieces(pieces, 5), pad_id=80_000, max_tokens=5).collect()
+    assert np.frombuffer(sequence.token_ids, "<u4").tolist() == [70_000] * 3 + [80_000] * 2
+
+
 @given(st.lists(st.integers(1, 20), max_size=80))
 def test_the_histogram_plan_equals_placing_one_piece_at_a_time(lengths):
     packs = []
@@ -54,7 +80,7 @@ def test_the_histogram_plan_equals_placing_one_piece_at_a_time(lengths):
     assert sorted(length for sequence in sequences for length, n in sequence.runs for _ in range(n)) == sorted(lengths)
 
 
-def test_documents_can_be_read_back_from_the_sequences(spark):
+def test_documents_can_be_read_back_from_the_sequences(spark, any_limits):
     rng = random.Random(0)
     texts = [prose(number, rng.randint(1, 60)) for number in range(60)]
     data = [*enumerate([*ODD_TEXTS, *texts, *["same"] * 80, prose(0, 2_000)])]

@@ -12,9 +12,10 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from basketmine.llm import queries
+from basketmine.llm.packing import read_pieces
 from basketmine.sources.scratch import materialize
 from basketmine.sources.tables import read_table
-from tests.helpers import arrow_table, keyed, physical_plan, rows
+from tests.helpers import arrow_table, assert_matches_sql, keyed, physical_plan, rows
 from tests.llm.corpus import ODD_TEXTS, assert_keeps_columns, prose, with_clashing_columns
 from tests.llm.test_packing import tokenizer_path
 from tests.llm.test_quality import BASE, brute_statistics
@@ -106,16 +107,19 @@ def test_packing_report(spark, small_tables, texts):
 
 
 def test_the_packing_report_checks_the_ids_that_left_the_operator(spark, tmp_path, monkeypatch):
-    pack = queries.pack_pieces
-    monkeypatch.setattr(queries, "pack_pieces", lambda some: pack(some).withColumn("token_ids", F.lit(b"ka")))
+    assemble, other_ids = queries.training_sequences, F.lit(b"kalo")
+    monkeypatch.setattr(queries, "training_sequences", lambda docs: assemble(docs).withColumn("token_ids", other_ids))
     report = queries.packing_report(spark, write_tables(tmp_path, [(0, "")], [], []))
-    assert rows(report, "ids_crc32") == [(zlib.crc32(b"ka"),)]
+    assert rows(report, "ids_crc32") == [(zlib.crc32(b"kalo"),)]
 
 
 def test_quality_report(spark, small_tables, texts):
     report = queries.quality_report(spark, small_tables)
     assert "Python" not in physical_plan(report)
     assert rows(report, "doc_id", *BASE) == [(doc_id, *brute_statistics(text)) for doc_id, text in texts.items()]
+    statistics = {doc_id: dict(zip(BASE, brute_statistics(text))) for doc_id, text in texts.items()}
+    fails = {key: own["n_words"] < 10 or 5 * own["n_repeat_words"] > own["n_words"] for key, own in statistics.items()}
+    assert keyed(report, "doc_id", "base_failed") == fails and any(fails.values())
     assert report.where("base_failed AND kept").isEmpty()
 
 
@@ -135,6 +139,11 @@ def test_toxicity_report(spark, medium_tables):
     assert rates[0] <= 0.02 and rates[1] >= 0.7
 
 
+def test_chat_report(spark, small_tables):
+    report = queries.chat_report(read_table(spark, small_tables, "conversations"))
+    assert_matches_sql(report.select(report.columns[:5]), small_tables, queries.CHAT_DIGESTS_SQL)
+
+
 def test_shard_report(spark, small_tables, texts):
     data = [text.encode() for text in texts.values()]
     places = brute_shards([len(text) + 1 for text in data], 8)
@@ -180,5 +189,5 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path):
         assert dict(rows(docs, "doc_id", "text")) == expected and docs.columns == first.columns
     assert_keeps_columns(docs, first)
     assert docs.where("n_chars != length(text)").isEmpty()
-    pieces = corpus_pipeline.pack(spark, docs, folder)
+    pieces = read_pieces(corpus_pipeline.pack(spark, docs, folder))
     assert keyed(pieces.where("start = 0"), "doc_id", "length").keys() == survivors[-1].keys()
