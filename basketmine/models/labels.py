@@ -7,6 +7,7 @@ from pyspark.ml.feature import IDF, CountVectorizer, ElementwiseProduct, IndexTo
 from pyspark.sql import DataFrame
 
 from basketmine.models.catalogue import distinct_items
+from basketmine.operators.baskets import stored_baskets
 from basketmine.sources.scratch import materialize
 
 
@@ -30,7 +31,7 @@ def train_clusters(baskets: DataFrame, n_clusters: int, model_path: str, seed: i
     Items are weighted by rarity and baskets compared by their angle, so that clusters follow what
     is bought, not how much or whether there is a carrier bag.
     """
-    baskets = materialize(baskets)
+    baskets = stored_baskets(baskets)
     index = _item_features(baskets, "_held", n_clusters)
     rarity = IDF(inputCol="_held").fit(index.transform(baskets)).idf
     stages = [

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from basketmine.functions import bitmaps, factors
 from basketmine.models.catalogue import distinct_items
-from basketmine.operators.baskets import encode_items
+from basketmine.operators.baskets import encode_items, stored_baskets
 from basketmine.operators.ranking import top_per_group
 from basketmine.sources import files
-from basketmine.sources.scratch import materialize, read_stored, scratch_path, spread
+from basketmine.sources.scratch import read_stored, scratch_path, spread
 
 # How fast earlier mini-batches are forgotten, from 0.5 for quickly to 1 for never.
 _DECAY = 0.51
@@ -31,7 +31,7 @@ def train_themes(baskets: DataFrame, n_themes: int, n_steps: int = 20, seed: int
 
     The baskets are dealt into ``n_steps`` mini-batches, so each is used exactly once. Every item has a weight.
     """
-    spark, baskets = baskets.sparkSession, materialize(baskets)
+    spark, baskets = baskets.sparkSession, stored_baskets(baskets)
     items, folder = distinct_items(baskets, n_themes), scratch_path(spark, "mini-batches")
     step = F.pmod(F.xxhash64("basket_id", F.lit(seed)), F.lit(n_steps)).alias("step")
     encode_items(spread(baskets).select("items", step), items).write.partitionBy("step").parquet(folder)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketmine.operators.baskets import stored_baskets
 from basketmine.operators.itemsets import frequent_items
 from basketmine.operators.neighbours import best_matches
 from basketmine.operators.pairs import both_ways, frequent_pairs
@@ -22,7 +23,7 @@ def item_vectors(baskets: DataFrame, min_count: int, size: int = 32, n_steps: in
     more often than by chance (iterated random projection; Chen and others, 2019). The baskets are
     only read to count pairs, and the same seed gives the same vectors.
     """
-    baskets = materialize(baskets)
+    baskets = stored_baskets(baskets)
     draws = F.transform(
         F.sequence(F.lit(1), F.lit(size)), lambda place: F.xxhash64(F.lit(seed), place, "item") / float(1 << 63)
     )

@@ -2,8 +2,9 @@
 
 from collections.abc import Sequence
 from typing import NamedTuple
-from weakref import WeakKeyDictionary
+from weakref import WeakKeyDictionary, WeakSet
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,41 +13,53 @@ from basketmine.functions import bitmaps
 from basketmine.functions.itemsets import as_itemset
 from basketmine.functions.text import split_fields, tokenize
 from basketmine.operators.skew import join_lookup
-from basketmine.sources.scratch import fits_broadcast, materialize
+from basketmine.sources.scratch import as_view, fits_broadcast, materialize, materialize_measured
 
 # Baskets with more items than this take their own route through steps that are not linear in length.
 LONG_BASKET = 1000
 
 
 class Extent(NamedTuple):
-    """How many baskets there are, how many items they hold in all and at most, and how many are no itemsets."""
+    """How many baskets there are, their items in all and at most, their pairs, and how many are no itemsets."""
 
     n_baskets: int
     n_items: int
     longest: int
+    n_pairs: int
     n_untidy: int
 
 
 _extents: WeakKeyDictionary[DataFrame, Extent] = WeakKeyDictionary()
+# The frames that this module built, whose lists need not be checked.
+_tidy: WeakSet[DataFrame] = WeakSet()
 
 
 def measure(baskets: DataFrame) -> Extent:
-    """The extent of stored baskets, computed once however many operators ask for it."""
+    """The extent of stored baskets. It is known for those from ``stored_baskets``, and takes one scan for others."""
     if baskets not in _extents:
-        size = F.size("items")
-        misplaced = F.filter("items", lambda item, place: item.isNull() | (item >= F.get("items", place + 1)))
-        is_tidy = F.array_size(misplaced).eqNullSafe(0)
-        totals = baskets.agg(F.count("*"), F.sum(size), F.max(size), F.count_if(~is_tidy)).first()
-        _extents[baskets] = Extent(*(total or 0 for total in totals))
+        _extents[baskets] = Extent(*baskets.agg(*_extent_columns(baskets)).first())
     return _extents[baskets]
 
 
 def stored_baskets(baskets: DataFrame) -> DataFrame:
-    """Baskets ready for several passes. Lists in any order become itemsets, and null lists are dropped."""
-    baskets = materialize(baskets)
-    if not measure(baskets).n_untidy:
-        return baskets
-    return materialize(baskets.dropna(subset="items").withColumn("items", as_itemset("items")))
+    """Baskets ready for several passes, measured as they are written.
+
+    Lists in any order become itemsets, and null lists are dropped.
+    """
+    if baskets in _extents:
+        stored, extent = materialize(baskets), _extents[baskets]
+    else:
+        stored, extent = materialize_measured(baskets, *_extent_columns(baskets))
+    _extents[stored] = Extent(*extent)
+    if not _extents[stored].n_untidy:
+        return stored
+    return stored_baskets(_built(stored.dropna(subset="items").withColumn("items", as_itemset("items"))))
+
+
+def with_cheap_columns(baskets: DataFrame, widened: DataFrame) -> DataFrame:
+    """Let stored baskets with some more columns, which cost less to compute than to write, count as stored too."""
+    _extents[widened] = measure(baskets)
+    return as_view(baskets, widened)
 
 
 def keep_items(baskets: DataFrame, items: DataFrame, column: str = "items") -> DataFrame:
@@ -54,20 +67,28 @@ def keep_items(baskets: DataFrame, items: DataFrame, column: str = "items") -> D
 
     The baskets are shuffled only if the items are too many to broadcast.
     """
-    items = materialize(items)
-    if fits_broadcast(items):
-        listed = items.select("item").toArrow()["item"].combine_chunks()
-        return baskets.withColumn(column, _among(baskets, listed, column, as_codes=False))
-    numbered = materialize(baskets.withColumn("_row", F.monotonically_increasing_id()))
-    held = join_lookup(numbered.select("_row", F.explode(column).alias("item")), items, "item", "left_semi")
-    kept = to_baskets(held, "_row", "item").toDF("_row", "_kept")
-    cut = numbered.join(kept, "_row", "left").withColumn(column, F.coalesce("_kept", F.array()))
-    return cut.select(baskets.columns)
+    return translate_items(baskets, column, items, "item", "item")
+
+
+def translate_items(rows: DataFrame, column: str, table: DataFrame, old: str, new: str) -> DataFrame:
+    """Replace the items of a column of sets by a one-to-one ``table``, dropping those that it lacks. Every row stays.
+
+    The rows are shuffled only if the table is too large to broadcast.
+    """
+    table = materialize(table)
+    if fits_broadcast(table):
+        keys, values = (side.combine_chunks() for side in table.select(old, new).toDF("old", "new").toArrow().columns)
+        translated = _translated(rows, column, keys, values, dict(table.dtypes)[new])
+        return rows.withColumn(column, translated if old == new else F.sort_array(translated))
+    numbered = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
+    held = join_lookup(numbered.select("_row", F.explode(column).alias(old)), table, old)
+    kept = to_baskets(held, "_row", new).toDF("_row", "_kept")
+    return numbered.join(kept, "_row", "left").withColumn(column, F.coalesce("_kept", F.array())).select(rows.columns)
 
 
 def encode_items(baskets: DataFrame, items: pa.Array) -> DataFrame:
     """Replace each item by its position in a sorted list that is small enough to broadcast, and drop the others."""
-    return baskets.withColumn("items", _among(baskets, items, "items", as_codes=True))
+    return baskets.withColumn("items", _translated(baskets, "items", items, pa.array(np.arange(len(items))), "bigint"))
 
 
 def is_long() -> Column:
@@ -96,7 +117,7 @@ def to_baskets(rows: DataFrame, basket_col: str, item_col: str) -> DataFrame:
 
     Repeats are dropped before the shuffle, so a basket weighs no more than its distinct items.
     """
-    return (
+    return _built(
         rows.where(F.col(basket_col).isNotNull())
         .groupBy(F.col(basket_col).alias("basket_id"))
         .agg(F.sort_array(F.collect_set(item_col)).alias("items"))
@@ -107,7 +128,7 @@ def lists_to_baskets(
     rows: DataFrame, basket_col: str, items_col: str, keep: Sequence[str] = ()
 ) -> DataFrame:
     """Baskets from rows that hold a whole list each. Null lists and copies of a row are dropped."""
-    return (
+    return _built(
         rows.where(F.col(basket_col).isNotNull() & F.col(items_col).isNotNull())
         .select(F.col(basket_col).alias("basket_id"), F.col(items_col).alias("items"), *keep)
         .distinct()
@@ -120,9 +141,8 @@ def text_to_baskets(
 ) -> DataFrame:
     """A basket for each non-null text, split at white space or at a literal ``sep``."""
     items = tokenize(text_col) if sep is None else split_fields(text_col, sep)
-    return rows.where(F.col(text_col).isNotNull()).select(
-        F.col(basket_col).alias("basket_id"), as_itemset(items).alias("items")
-    )
+    lines = rows.where(F.col(text_col).isNotNull())
+    return _built(lines.select(F.col(basket_col).alias("basket_id"), as_itemset(items).alias("items")))
 
 
 def with_headers(baskets: DataFrame, headers: DataFrame, basket_col: str) -> DataFrame:
@@ -162,12 +182,26 @@ def size_profile(baskets: DataFrame) -> DataFrame:
     )
 
 
-def _among(baskets: DataFrame, items: pa.Array, column: str, as_codes: bool) -> Column:
-    shared = baskets.sparkSession.sparkContext.broadcast(items)
+def _built(baskets: DataFrame) -> DataFrame:
+    _tidy.add(baskets)
+    return baskets
+
+
+def _extent_columns(baskets: DataFrame) -> list[Column]:
+    size = F.size("items")
+    misplaced = F.filter("items", lambda item, place: item.isNull() | (item >= F.get("items", place + 1)))
+    is_tidy = F.lit(True) if baskets in _tidy else F.array_size(misplaced).eqNullSafe(0)
+    totals = F.sum(size), F.max(size), F.sum(F.shiftright(size.cast("bigint") * (size - 1), 1))
+    return [F.count("*"), *(F.coalesce(total, F.lit(0)) for total in totals), F.count_if(~is_tidy)]
+
+
+def _translated(rows: DataFrame, column: str, keys: pa.Array, values: pa.Array, value_type: str) -> Column:
+    shared = rows.sparkSession.sparkContext.broadcast((keys, values))
 
-    @F.arrow_udf("array<bigint>" if as_codes else dict(baskets.dtypes)[column])
-    def among(lists: pa.Array) -> pa.Array:
-        rows, codes = bitmaps.encode(*bitmaps.flatten(lists), shared.value)
-        return bitmaps.unflatten(rows, codes if as_codes else shared.value.take(codes), len(lists))
+    @F.arrow_udf(f"array<{value_type}>")
+    def translate(lists: pa.Array) -> pa.Array:
+        old, new = shared.value
+        owners, places = bitmaps.encode(*bitmaps.flatten(lists), old)
+        return bitmaps.unflatten(owners, new.take(places), len(lists))
 
-    return among(column)
+    return translate(column)

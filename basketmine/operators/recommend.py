@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketmine.operators.baskets import is_long, measure, split_by_length
+from basketmine.operators.baskets import is_long, measure, split_by_length, stored_baskets
 from basketmine.operators.containment import match_candidates
 from basketmine.operators.ranking import top_per_group
-from basketmine.sources.scratch import lookup, materialize
+from basketmine.sources.scratch import lookup
 
 
 def broken_rules(baskets: DataFrame, rules: DataFrame) -> DataFrame:
@@ -16,7 +16,7 @@ def broken_rules(baskets: DataFrame, rules: DataFrame) -> DataFrame:
 
     Each rule has one item as its consequent; ``confidence`` is the highest of those broken.
     """
-    baskets = materialize(baskets)
+    baskets = stored_baskets(baskets)
     return (
         _not_held(match_candidates(baskets, _as_candidates(rules)), baskets)
         .groupBy("basket_id", "item")
@@ -49,7 +49,7 @@ def hit_rates(cases: DataFrame, rules: DataFrame, cutoffs: Sequence[int]) -> Dat
 
     ``cases`` are baskets with a ``hidden`` item that was taken out of them.
     """
-    cases = materialize(cases)
+    cases = stored_baskets(cases)
     n_cases = F.lit(measure(cases).n_baskets).cast("bigint")
     offers = recommend(cases, rules, max(cutoffs)).join(cases.select("basket_id", "hidden"), "basket_id")
     outcomes = [
@@ -75,7 +75,7 @@ def _offers(baskets: DataFrame, rules: DataFrame, k: int) -> DataFrame:
     A basket of ``n`` items rules out at most ``n`` consequents, so only the ``k + n`` best rules
     of an antecedent matter to it, although a common item may have thousands.
     """
-    baskets = materialize(baskets)
+    baskets = stored_baskets(baskets)
     most_needed = k + measure(baskets).longest
     ranked = top_per_group(_as_candidates(rules), ["itemset"], [F.desc("confidence"), "item"], most_needed, "place")
     menus = ranked.groupBy("itemset").agg(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from basketmine.functions import bitmaps
 from basketmine.functions.exact import Ratio, as_fraction, at_least
-from basketmine.operators.baskets import longest_ids, split_by_length, to_baskets
+from basketmine.operators.baskets import longest_ids, split_by_length, stored_baskets, to_baskets
 from basketmine.operators.containment import match_candidates
 from basketmine.operators.counting import count_by
 from basketmine.operators.pairs import as_pairs, frequent_pairs, item_pairs
@@ -104,7 +104,7 @@ def pair_sketch(baskets: DataFrame) -> DataFrame:
         offsets = np.arange(len(used) + 1) * _COUNTERS_PER_BLOCK
         yield pa.record_batch({"block": used, "counters": pa.ListArray.from_arrays(offsets, blocks[used].ravel())})
 
-    usual, long = split_by_length(materialize(baskets))
+    usual, long = split_by_length(stored_baskets(baskets))
     lists = usual.select("items")
     if long is not None:
         lists = lists.union(item_pairs(long).select(F.array("item_a", "item_b")))
@@ -140,7 +140,7 @@ def similar_items(
     that agree in enough of them are counted together. Every row is exact; a pair right at
     ``min_jaccard`` is missed with chance ``miss_rate``, and a closer one less often.
     """
-    baskets = materialize(baskets)
+    baskets = stored_baskets(baskets)
     jaccard = as_fraction(min_jaccard)
     # A very long basket would make all its rare items agree, so it is left out of the hashes. The
     # other baskets then show a pair as less similar than it is, but by no more than allowed for here.

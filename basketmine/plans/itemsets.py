@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from basketmine.operators import itemsets as mining
 from basketmine.operators.anchored import tight_itemsets
 from basketmine.operators.assortment import choose_assortment
-from basketmine.operators.baskets import to_baskets
+from basketmine.operators.baskets import stored_baskets, to_baskets
 from basketmine.operators.borders import border_itemsets, closed_itemsets
 from basketmine.operators.cover import code_table, greedy_cover
 from basketmine.operators.taxonomy import category_lineage, generalized_itemsets
@@ -133,7 +133,7 @@ def shopper_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compressing_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The few sets that together describe the receipts most briefly, out of the frequent ones."""
-    baskets = materialize(receipt_baskets(spark, data_dir))
+    baskets = stored_baskets(receipt_baskets(spark, data_dir))
     table = code_table(baskets, mining.frequent_itemsets(baskets, _LOW_SUPPORT))
     return flat(table, "itemset", "n_items", "freq", "usage", "bits_saved", "compression_ratio", "set_rank")
 

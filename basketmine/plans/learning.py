@@ -5,17 +5,17 @@ from pyspark.sql import functions as F
 
 from basketmine.functions import utc
 from basketmine.models import labels, shoppers, themes, vectors
-from basketmine.operators.baskets import measure
+from basketmine.operators.baskets import measure, stored_baskets
 from basketmine.plans.common import TRAINING_END, cart_baskets, departments, header_baskets, receipt_baskets
 from basketmine.sources.results import write_table
-from basketmine.sources.scratch import lookup, materialize, scratch_path
+from basketmine.sources.scratch import lookup, scratch_path
 
 _N_THEMES = 8
 
 
 def trip_kind_classifier(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The predicted purpose of each later web order, learned from the labelled earlier ones."""
-    baskets = materialize(cart_baskets(spark, data_dir, "trip_kind", "ordered_at"))
+    baskets = stored_baskets(cart_baskets(spark, data_dir, "trip_kind", "ordered_at"))
     is_training = F.col("ordered_at") < utc.midnight(TRAINING_END)
     training, later = baskets.where(is_training & F.col("trip_kind").isNotNull()), baskets.where(~is_training)
     if training.isEmpty():
@@ -29,7 +29,7 @@ def trip_kind_classifier(spark: SparkSession, data_dir: str, output: str | None
 
 def basket_clusters(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each non-empty web order in one of eight shopping missions, found without the labels."""
-    baskets = materialize(cart_baskets(spark, data_dir).where(F.size("items") > 0))
+    baskets = stored_baskets(cart_baskets(spark, data_dir).where(F.size("items") > 0))
     if baskets.isEmpty():
         assigned = baskets.withColumn("prediction", F.lit(0))
     else:
@@ -44,7 +44,7 @@ def basket_themes(spark: SparkSession, data_dir: str, output: str | None = None)
 
     The model is stored as the table ``themes``, with every product's weight in every theme.
     """
-    baskets = materialize(receipt_baskets(spark, data_dir))
+    baskets = stored_baskets(receipt_baskets(spark, data_dir))
     main_theme = (F.array_position("mixture", F.array_max("mixture")) - 1).cast("int")
     if measure(baskets).n_items:
         output = output or scratch_path(spark, "themes")

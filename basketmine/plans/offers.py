@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketmine.functions import utc
+from basketmine.operators.baskets import stored_baskets
 from basketmine.operators.itemsets import frequent_itemsets
 from basketmine.operators.pairs import frequent_pairs
 from basketmine.operators.recommend import broken_rules, hit_rates, recommend
 from basketmine.operators.rules import derive_rules, lift_at_least, pair_rules
 from basketmine.plans.common import TRAINING_END, cart_baskets, receipt_baskets
-from basketmine.sources.scratch import materialize
 from basketmine.threshold import Threshold
 
 
@@ -34,6 +34,6 @@ def recommendation_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rule_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Receipts that lack a product which nine in ten such receipts have: possible missed scans."""
-    baskets = materialize(receipt_baskets(spark, data_dir))
+    baskets = stored_baskets(receipt_baskets(spark, data_dir))
     rules = derive_rules(frequent_itemsets(baskets, Threshold(0.005)), 0.9, single_consequent=True)
     return broken_rules(baskets, rules).toDF("receipt_id", "missing_sku", "n_rules", "confidence")

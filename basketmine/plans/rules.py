@@ -9,7 +9,7 @@ from basketmine.functions.exact import at_least
 from basketmine.jobs.mining import RULE_COLUMNS, analyze_baskets, rules_from_results, run_analysis, write_analysis
 from basketmine.operators import rules
 from basketmine.operators.anchored import target_rules
-from basketmine.operators.baskets import to_baskets
+from basketmine.operators.baskets import stored_baskets, to_baskets
 from basketmine.operators.contrast import label_rules, split_by_marking
 from basketmine.operators.groups import itemsets_by_group
 from basketmine.operators.itemsets import frequent_itemsets
@@ -113,7 +113,7 @@ def non_redundant_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rules_per_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair rules on 1% of one store's receipts, next to their confidence in the whole chain."""
-    baskets = materialize(header_baskets(spark, data_dir, "store_id"))
+    baskets = stored_baskets(header_baskets(spark, data_dir, "store_id"))
     itemsets = itemsets_by_group(baskets, ["store_id"], Threshold(0.01, floor=3), max_len=2)
     local = rules.derive_rules(itemsets, 0.5, single_consequent=True, by=["store_id"])
     return flat(rules.recount_rules(local, baskets, "chain"), "store_id", *RULE_COLUMNS, "chain_confidence")

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from basketmine.functions import utc
 from basketmine.functions.exact import at_least
 from basketmine.operators import contrast, sequences
+from basketmine.operators.baskets import stored_baskets
 from basketmine.operators.itemsets import frequent_itemsets
 from basketmine.operators.rules import derive_rules, lift_at_least, recount_rules
 from basketmine.plans.common import ITEMSET_COLUMNS, TRAINING_END, flat, header_baskets, shopper_purchases
-from basketmine.sources.scratch import materialize
 from basketmine.sources.tables import read_table
 from basketmine.threshold import Threshold
 
@@ -32,7 +32,7 @@ def time_of_week_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rule_holdout_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rules mined on the earlier receipts, with how well they hold on the later ones."""
-    baskets = materialize(header_baskets(spark, data_dir, "bought_at"))
+    baskets = stored_baskets(header_baskets(spark, data_dir, "bought_at"))
     is_training = F.col("bought_at") < utc.midnight(TRAINING_END)
     itemsets = frequent_itemsets(baskets.where(is_training), Threshold(0.005))
     rules = recount_rules(derive_rules(itemsets, 0.6, single_consequent=True), baskets.where(~is_training), "test")

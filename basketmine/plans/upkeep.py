@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from basketmine.functions import utc
 from basketmine.jobs.incremental import ItemsetTable
 from basketmine.jobs.upkeep import CartTable, WordCountTable, refresh_rules
+from basketmine.operators.baskets import stored_baskets
 from basketmine.operators.changes import amend_baskets, latest_amendments, to_amendments
 from basketmine.operators.itemsets import frequent_itemsets
 from basketmine.operators.rules import derive_rules
 from basketmine.plans.common import cart_baskets, flat
 from basketmine.sources import files
-from basketmine.sources.scratch import materialize, read_stored, scratch_path
+from basketmine.sources.scratch import read_stored, scratch_path
 from basketmine.sources.store import TableStore
 from basketmine.sources.tables import read_table
 from basketmine.threshold import Threshold
@@ -55,7 +56,7 @@ def rule_table_refresh(spark: SparkSession, data_dir: str, output: str | None =
         return derive_rules(frequent_itemsets(baskets, Threshold(0.002), max_len=2), 0.5, single_consequent=True)
 
     store = TableStore(spark, output or scratch_path(spark, "rules"))
-    ordered = materialize(cart_baskets(spark, data_dir))
+    ordered = stored_baskets(cart_baskets(spark, data_dir))
     refresh_rules(store, pair_rules(ordered))
     latest = latest_amendments(to_amendments(read_table(spark, data_dir, "cart_changes")))
     report = refresh_rules(store, pair_rules(amend_baskets(ordered, latest)))

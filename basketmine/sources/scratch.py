@@ -5,6 +5,7 @@ which every broadcast in the library is decided.
 """
 
 import tempfile
+import time
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -12,7 +13,7 @@ from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
 from pyspark import SparkContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
@@ -27,6 +28,7 @@ _TINY_ARRAY_BYTES = 96 << 10
 _ROW_BYTES = 32
 _SLOT_BYTES = 8
 _TASK_BYTES = 128 << 20
+_OBSERVATION_SECONDS = 5
 
 _run_folders: WeakKeyDictionary[SparkContext, dict[str, str]] = WeakKeyDictionary()
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
@@ -75,6 +77,29 @@ def materialize(frame: DataFrame, reader: SparkSession | None = None) -> DataFra
     return stored
 
 
+def materialize_measured(frame: DataFrame, *aggregates: Column) -> tuple[DataFrame, tuple]:
+    """``materialize``, and the values of some aggregates, which are taken from the rows while they are written."""
+    if frame in _stored:
+        return frame, tuple(frame.agg(*aggregates).first())
+    observation = Observation()
+    named = (aggregate.alias(f"measure_{place}") for place, aggregate in enumerate(aggregates))
+    stored = materialize(frame.observe(observation, *named))
+    # The values come by an event, which a busy Spark may drop. The stored rows have the same answer.
+    deadline = time.monotonic() + _OBSERVATION_SECONDS
+    while not observation._jo.future().isCompleted():
+        if time.monotonic() > deadline:
+            return materialize_measured(stored, *aggregates)
+        time.sleep(0.002)
+    values = observation.get
+    return stored, tuple(values[f"measure_{place}"] for place in range(len(aggregates)))
+
+
+def as_view(stored: DataFrame, view: DataFrame) -> DataFrame:
+    """Let some rows or columns of a stored frame count as stored too, with its size as a bound on theirs."""
+    _stored[view] = _stored[stored]
+    return view
+
+
 def release(*steps: DataFrame) -> None:
     """Remove the files that ``materialize`` wrote for frames which will not be read again.
 

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketmine.functions.itemsets import as_itemset
-from basketmine.functions.text import decode_lines, split_fields, tokenize
-from basketmine.sources.scratch import materialize
+from basketmine.functions.text import decode_lines
+from basketmine.operators.baskets import stored_baskets, text_to_baskets
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -22,12 +21,8 @@ def read_baskets(spark: SparkSession, path: str, sep: str | None = None) -> Data
 
     The ids mean nothing. They are stored at once, so that every later pass sees the same ones.
     """
-    items = tokenize("value") if sep is None else split_fields("value", sep)
-    return materialize(
-        read_lines(spark, path).select(
-            F.monotonically_increasing_id().alias("basket_id"), as_itemset(items).alias("items")
-        )
-    )
+    lines = read_lines(spark, path).withColumn("line_id", F.monotonically_increasing_id())
+    return stored_baskets(text_to_baskets(lines, "line_id", "value", sep))
 
 
 def explode_file_lines(uploads: DataFrame, content_col: str) -> DataFrame:

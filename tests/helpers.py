@@ -2,7 +2,9 @@
 
 import math
 import random
+import uuid
 from collections import Counter
+from contextlib import contextmanager
 from datetime import datetime
 from itertools import combinations
 from pathlib import Path
@@ -117,3 +119,16 @@ def _in_order(data):
         return [(value is None, value) for value in row if not isinstance(value, float)]
 
     return sorted((tuple(map(_plain, row)) for row in data), key=order)
+
+
+@contextmanager
+def counted_jobs(spark):
+    """Gives a list that holds, after the block, the ids of the Spark jobs which it ran."""
+    context, group, jobs = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield jobs
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs += context.statusTracker().getJobIdsForGroup(group)
