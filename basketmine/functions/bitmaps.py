@@ -4,8 +4,9 @@ Spark decides which baskets a task sees and adds up what the tasks find. Every s
 slices of about ``_SLICE`` values, so long baskets cost time but not memory.
 """
 
+import math
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +17,8 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _SLICE = 1 << 18
+# The subsets of one closure may take up one part in this many of the sets that a task can hold.
+_CLOSURES_PER_TASK = 100
 
 
 def flatten(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, pa.Array]:
@@ -36,6 +39,12 @@ def encode(rows: np.ndarray, values: pa.Array, items: pa.Array) -> tuple[np.ndar
     return rows[codes >= 0], codes[codes >= 0]
 
 
+def ranges(starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For every element of some ranges in turn, the number of its range and its value."""
+    owners = np.repeat(np.arange(len(starts)), lengths)
+    return owners, (starts - np.cumsum(lengths) + lengths)[owners] + np.arange(len(owners))
+
+
 def split_groups(
     batch: pa.RecordBatch, by: list[str], column: str
 ) -> Iterator[tuple[tuple[pa.Scalar, ...], pa.Array]]:
@@ -49,6 +58,34 @@ def split_groups(
         yield tuple(key), batch[column].take(rows.values)
 
 
+def tally_groups(
+    batches: Iterator[pa.RecordBatch],
+    by: list[str],
+    itemsets: pa.Array,
+    count: Callable[[pa.Array], np.ndarray],
+    max_counts: int,
+) -> Iterator[pa.RecordBatch]:
+    """``(by..., itemset, freq)``: sums of what ``count`` finds in each group's ``items``, without the zeros.
+
+    About ``max_counts`` sums are kept at a time, so a group may be reported in several parts.
+    """
+    groups = {}
+
+    def flush():
+        while groups:
+            key, totals = groups.popitem()
+            held = np.flatnonzero(totals)
+            columns = {name: pa.repeat(value, len(held)) for name, value in zip(by, key)}
+            yield pa.record_batch(columns | {"itemset": itemsets.take(held), "freq": totals[held]})
+
+    for batch in batches:
+        for key, items in split_groups(batch, by, "items"):
+            groups[key] = groups.get(key, 0) + count(items)
+            if len(groups) * len(itemsets) > max_counts:
+                yield from flush()
+    yield from flush()
+
+
 def pairs_in_runs(
     runs: np.ndarray, owners: np.ndarray | None = None
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -124,10 +161,12 @@ def take_out(baskets: pa.Array, itemsets: pa.ListArray) -> tuple[pa.ListArray, n
 
 def apriori(
     baskets: pa.Array | pa.ChunkedArray, min_count: int, max_len: int | None, max_sets: float = np.inf
-) -> tuple[pa.ListArray, np.ndarray]:
-    """The itemsets that ``min_count`` of one chunk's baskets hold, and their counts.
+) -> tuple[pa.ListArray, np.ndarray, pa.Array]:
+    """The itemsets that ``min_count`` of one chunk's baskets hold, their counts, and the items that were deferred.
 
-    Raises ``OverflowError`` rather than hold more than ``max_sets`` sets of one size.
+    No set with a deferred item is given. An item is deferred rather than hold more than ``max_sets`` sets of one
+    size, or as soon as it is the rarest of a set whose baskets have so many other items in common that it could
+    come to that.
     """
     rows, values = flatten(baskets)
     tally = pc.value_counts(values)
@@ -135,25 +174,42 @@ def apriori(
     items, width = tally.field("values"), len(tally)
     rows, codes = encode(rows, values, items)
     levels = [(np.arange(width)[:, None], tally.field("counts").to_numpy())]
+    is_deferred = np.zeros(width, bool)
 
     # A set's key is its prefix's row in the level below times ``width``, plus its last item.
     # ``subsets[i, j]`` is the row there of set ``i`` without its ``j``-th item.
-    if width > 1 and max_len != 1:
-        keys, counts = _gather(_count_pairs(rows, codes, width, min_count), max_sets)
-        sets = np.column_stack(np.divmod(keys, width))
-        subsets = sets[:, ::-1]
-        levels.append((sets, counts))
-        while len(sets) and len(levels) != max_len:
-            sets, subsets = _gather(_extend(sets, subsets, width), max_sets)
-            counts = count_sets(rows, codes, sets, width)
-            frequent = counts >= min_count
-            sets, subsets = sets[frequent], subsets[frequent]
-            levels.append((sets, counts[frequent]))
-
+    while len(levels[-1][0]) > 1 and len(levels) != max_len:
+        below, below_counts = levels[-1]
+        try:
+            if len(levels) == 1:
+                keys, counts = _gather(_count_pairs(rows, codes, width, min_count), max_sets)
+                sets = np.column_stack(np.divmod(keys, width))
+                subsets = sets[:, ::-1]
+            else:
+                sets, subsets = _gather(_extend(below, subsets, width), max_sets)
+                counts = count_sets(rows, codes, sets, width)
+        except OverflowError:
+            is_deferred[below] = True
+            break
+        n_implied = np.bincount(subsets[below_counts[subsets] == counts[:, None]], minlength=len(below))
+        crowded = below[_is_too_many(n_implied, (max_len or width) - len(levels), max_sets)]
+        is_deferred[crowded[np.arange(len(crowded)), levels[0][1][crowded].argmin(axis=1)]] = True
+        kept = (counts >= min_count) & ~is_deferred[sets].any(axis=1)
+        subsets = subsets[kept]
+        levels.append((sets[kept], counts[kept]))
+
+    levels = [(sets[kept], counts[kept]) for sets, counts in levels for kept in [~is_deferred[sets].any(axis=1)]]
     sizes = np.concatenate([[0], *(np.full(*sets.shape) for sets, _ in levels)])
     members = items.take(np.concatenate([sets.ravel() for sets, _ in levels]))
     itemsets = pa.ListArray.from_arrays(np.cumsum(sizes), members)
-    return itemsets, np.concatenate([counts for _, counts in levels])
+    return itemsets, np.concatenate([counts for _, counts in levels]), items.filter(is_deferred)
+
+
+def _is_too_many(n_implied, room, max_sets):
+    """Whether choosing up to ``room`` of so many items gives more sets of one size than a closure may."""
+    sizes, kinds = np.unique(n_implied, return_inverse=True)
+    widest = (math.comb(size, min(room, size // 2)) - 1 for size in sizes.tolist())
+    return np.array([n_sets * _CLOSURES_PER_TASK > max_sets for n_sets in widest])[kinds]
 
 
 def _count_pairs(rows, codes, width, min_count):

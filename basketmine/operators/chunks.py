@@ -38,7 +38,10 @@ def chunk_thresholds(chunked: DataFrame, threshold: Threshold) -> DataFrame:
     return sizes.withColumn("local_min_count", local_min_count(sizes, threshold))
 
 
-def local_min_count(sizes: DataFrame, threshold: Threshold) -> Column:
-    """Each chunk's share of the threshold, as a column of the stored table of their ``n_baskets``."""
-    total = sizes.agg(F.sum("n_baskets")).first()[0] or 1
+def local_min_count(sizes: DataFrame, threshold: Threshold, total: int | None = None) -> Column:
+    """Each chunk's share of the threshold, as a column of the stored table of their ``n_baskets``.
+
+    ``total`` is the sum of those, if it is known.
+    """
+    total = total or sizes.agg(F.sum("n_baskets")).first()[0] or 1
     return ceil_div(product("n_baskets", threshold.count_for(total)), total)

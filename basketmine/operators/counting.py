@@ -1,27 +1,30 @@
-"""Exact counts of given candidates, as a rule in one pass over the baskets."""
+"""Exact counts of given candidates, in one read of the baskets.
+
+A few candidates go to every task, which counts them with bitmaps. Many stay distributed: they are sharded by
+their first item, and the baskets come to the shards that they can match.
+"""
 
 import logging
-import math
 from collections.abc import Iterator, Sequence
-from functools import reduce
+from itertools import groupby
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketmine.functions import bitmaps
-from basketmine.operators.containment import match_candidates
-from basketmine.sources.scratch import fits_broadcast, materialize, memory_size
+from basketmine.functions import bitmaps, tries
+from basketmine.operators.baskets import item_counts, translate_items
+from basketmine.operators.ranking import number_rows
+from basketmine.sources.scratch import fits_broadcast, lookup, materialize, materialize_measured, task_count
 from basketmine.threshold import Threshold
 
 log = logging.getLogger(__name__)
 
 MAX_BROADCAST_CANDIDATES = 200_000
-# Each slice of the candidates is a pass over the baskets. Beyond this many, a join costs less.
-MAX_SLICES = 16
+# The items of the candidates in one trie, and those of the baskets that one copy of it counts.
+TRIE_VOLUME = 1_000_000
+VISIT_VOLUME = 8_000_000
 
-_SLICE_BYTES = 32 << 20
 _MAX_OPEN_COUNTS = 4_000_000
 
 
@@ -58,51 +61,79 @@ def filter_support(counts: DataFrame, n_baskets: int, threshold: Threshold) -> D
 
 
 def _partial_counts(baskets: DataFrame, candidates: DataFrame, by: list[str]) -> DataFrame:
-    """Counts still to be added up: from bitmaps, a slice of the candidates at a time, or else from a join."""
+    """Counts still to be added up: from bitmaps if the candidates can be broadcast, or else from tries."""
     itemsets = candidates.select("itemset")
-    if fits_broadcast(candidates):
-        listed = itemsets.limit(MAX_BROADCAST_CANDIDATES + 1).toArrow()
-        if listed.num_rows <= MAX_BROADCAST_CANDIDATES:
-            log.info("Counting %d candidates with bitmaps", listed.num_rows)
-            return _count_in_tasks(baskets, listed, by)
-    n_slices = math.ceil(max(1, itemsets.count() / MAX_BROADCAST_CANDIDATES, memory_size(itemsets) / _SLICE_BYTES))
-    if n_slices <= MAX_SLICES:
-        log.info("Counting candidates with bitmaps, in %d slices", n_slices)
-        slices = (itemsets.where(F.pmod(F.xxhash64("itemset"), F.lit(n_slices)) == n) for n in range(n_slices))
-        baskets = materialize(baskets)
-        return reduce(DataFrame.union, (_count_in_tasks(baskets, some.toArrow(), by) for some in slices))
-    log.info("Counting candidates by a join, as they would take %d passes", n_slices)
-    # Equal baskets are matched once, since many copies of one would repeat all of its matches.
-    distinct = baskets.groupBy(*by, "items").agg(F.count("*").alias("freq"))
-    distinct = distinct.withColumn("basket_id", F.monotonically_increasing_id())
-    return match_candidates(distinct, candidates.select("itemset")).select(*by, "itemset", "freq")
+    if fits_broadcast(candidates) and itemsets.count() <= MAX_BROADCAST_CANDIDATES:
+        log.info("Counting candidates with bitmaps")
+        return _count_in_tasks(baskets, itemsets.toArrow(), by)
+    return _count_in_tries(baskets, itemsets, by)
 
 
 def _count_in_tasks(baskets: DataFrame, candidates: pa.Table, by: list[str]) -> DataFrame:
     """Count where the baskets lie, so that only one row per task, group and candidate moves."""
     itemsets = candidates["itemset"].combine_chunks()
     shared = baskets.sparkSession.sparkContext.broadcast(itemsets)
-    max_open_groups = _MAX_OPEN_COUNTS // max(1, len(itemsets))
+    max_counts = _MAX_OPEN_COUNTS
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = bitmaps.SetCounter(shared.value)
-        groups = {}
-
-        def flush():
-            while groups:
-                key, totals = groups.popitem()
-                held = np.flatnonzero(totals)
-                columns = {name: pa.repeat(value, len(held)) for name, value in zip(by, key)}
-                yield pa.record_batch(columns | {"itemset": shared.value.take(held), "freq": totals[held]})
-
-        for batch in batches:
-            for key, items in bitmaps.split_groups(batch, by, "items"):
-                groups[key] = groups.get(key, 0) + counter.count(items)
-                if len(groups) > max_open_groups:
-                    yield from flush()
-        yield from flush()
-
-    shape = baskets.select(*by, F.col("items").alias("itemset"), F.lit(0).cast("bigint").alias("freq"))
-    if not len(itemsets):
-        return shape.limit(0)
-    return baskets.select(*by, "items").mapInArrow(count, shape.schema.toNullable())
+        return bitmaps.tally_groups(batches, by, shared.value, bitmaps.SetCounter(shared.value).count, max_counts)
+
+    shape = _no_counts(baskets, by)
+    return baskets.select(*by, "items").mapInArrow(count, shape.schema.toNullable()) if len(itemsets) else shape
+
+
+def _count_in_tries(baskets: DataFrame, itemsets: DataFrame, by: list[str]) -> DataFrame:
+    """Build a trie of each shard's candidates where they arrive, and stream the shard's baskets through it."""
+    max_counts = _MAX_OPEN_COUNTS
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for is_basket, run in groupby(tries.split_runs(batches, "_side"), lambda batch: batch["_side"][0].as_py()):
+            if not is_basket:
+                shard = pa.Table.from_batches(run)
+                continue
+            trie = tries.SetTrie(shard["items"])
+            yield from bitmaps.tally_groups(run, by, shard["itemset"].combine_chunks(), trie.count, max_counts)
+
+    cell, shape = ["_shard", "_piece", "_copy"], _no_counts(baskets, by)
+    met, n_cells = _meet_in_cells(baskets.select(*by, "items"), itemsets)
+    met = met.repartition(max(n_cells, task_count(baskets.sparkSession)), *cell).sortWithinPartitions(*cell, "_side")
+    met = met.select(*by, F.col("itemset").cast(shape.schema.toNullable()["itemset"].dataType), "items", "_side")
+    return met.mapInArrow(count, shape.schema.toNullable())
+
+
+def _meet_in_cells(baskets: DataFrame, itemsets: DataFrame) -> tuple[DataFrame, int]:
+    """Candidates (``_side`` 0) and baskets (1) with their ``items`` as numbers and their cell, and the cells' number.
+
+    Items are numbered by how few candidates hold them. A candidate's ``_shard`` follows from its first item, and a
+    basket visits the shards of its items, each with the rest of it from there. A shard with too many candidates is
+    cut into pieces, and one with too many visits has copies. Every cell has a candidate, so a task that sorts
+    its rows sees the two sides take turns.
+    """
+    itemsets = itemsets.withColumn("items", F.col("itemset"))
+    codes = number_rows(item_counts(itemsets), ["freq", "item"], "code").withColumn("code", F.col("code").cast("int"))
+    codes, (volume,) = materialize_measured(codes, F.sum("freq"))
+    n_shards = 2 * (volume or 0) // TRIE_VOLUME + 1
+    log.info("Counting candidates in tries, in %d shards", n_shards)
+    sets, baskets = (materialize(translate_items(side, "items", codes, "item", "code")) for side in (itemsets, baskets))
+
+    sets = sets.withColumn("_shard", F.get("items", 0) % n_shards)
+    sizes = sets.groupBy("_shard").agg(F.ceil(F.sum(F.size("items")) / TRIE_VOLUME).alias("_n_pieces"))
+    sets = sets.join(lookup(sizes), "_shard").withColumn("_piece", F.pmod(F.xxhash64("items"), "_n_pieces"))
+    # A basket's place in its file tells equal baskets apart, and is the same when a task is run again.
+    place = F.xxhash64("_metadata.file_name", "_metadata.row_index")
+    visits = baskets.withColumns({"_copy": place, "_shards": F.transform("items", lambda item: item % n_shards)})
+    visits = visits.withColumn("_shard", F.explode(F.array_distinct("_shards")))
+    visits = visits.withColumn("items", F.slice("items", F.array_position("_shards", F.col("_shard")), F.size("items")))
+    loads = visits.groupBy("_shard").agg(F.ceil(F.sum(F.size("items")) / VISIT_VOLUME).alias("_n_copies"))
+    shards = loads.join(sets.groupBy("_shard").agg(F.collect_set("_piece").alias("_pieces")), "_shard")
+    shards, (n_cells,) = materialize_measured(shards, F.sum(F.col("_n_copies") * F.size("_pieces")))
+    shards = lookup(shards)
+
+    sets = sets.join(shards, "_shard").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_n_copies")))
+    visits = visits.drop("_shards").join(shards, "_shard").withColumn("_piece", F.explode("_pieces"))
+    visits = visits.withColumns({"_copy": F.pmod("_copy", "_n_copies") + 1, "_side": F.lit(1)})
+    return sets.withColumn("_side", F.lit(0)).unionByName(visits, allowMissingColumns=True), n_cells or 0
+
+
+def _no_counts(baskets: DataFrame, by: list[str]) -> DataFrame:
+    return baskets.select(*by, F.col("items").alias("itemset"), F.lit(0).cast("bigint").alias("freq")).limit(0)

@@ -1,23 +1,22 @@
 """Mining each group of baskets, such as a store, a month or a chunk, at its own threshold.
 
 A group that fits in a task takes one pass. One with more baskets is cut into chunks and takes two.
-One with more sets than a task can hold is mined level by level, by joins.
+One with more sets than a task can hold is mined depth first, by projection.
 """
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketmine.functions.exact import ceil_div
 from basketmine.operators import two_pass
-from basketmine.operators.baskets import item_counts, stored_baskets
+from basketmine.operators.baskets import measure, stored_baskets
 from basketmine.operators.chunks import local_min_count
 from basketmine.operators.containment import match_candidates
 from basketmine.operators.counting import count_candidates
-from basketmine.operators.levelwise import next_candidates
-from basketmine.sources.scratch import lookup, materialize
+from basketmine.operators.depth_first import expand_families, frequent_families
+from basketmine.sources.scratch import lookup, materialize, materialize_measured
 from basketmine.threshold import Threshold
 
 
@@ -52,6 +51,21 @@ def local_itemsets(chunked: DataFrame, threshold: Threshold, max_len: int | None
     return _mine_exactly(chunked, groups, ["chunk_id"], max_len).drop("n_baskets")
 
 
+def local_candidates(chunked: DataFrame, threshold: Threshold, max_len: int | None = None) -> DataFrame:
+    """``(itemset)``: the distinct sets of ``local_itemsets``. Where it can, it stores no chunk's own copies."""
+    chunked = stored_baskets(chunked)
+    groups = _measure_groups(chunked, ["chunk_id"])
+    n_baskets, n_tasks = measure(chunked).n_baskets, two_pass.fewest_chunks(chunked)
+    if n_baskets and (n_tasks == 1 or groups.where("n_chunks > 1").isEmpty()):
+        groups = groups.withColumn("min_count", local_min_count(groups, threshold, n_baskets))
+        found = two_pass.mine_chunks(chunked.join(groups, "chunk_id"), ["chunk_id"], max_len, n_tasks)
+        found = found.select("itemset", "is_deferred").distinct()
+        found, (n_deferred,) = materialize_measured(found, F.count_if("is_deferred"))
+        if not n_deferred:
+            return found.where(two_pass.is_found()).select("itemset")
+    return two_pass.distinct_candidates(local_itemsets(chunked, threshold, max_len))
+
+
 def audit_candidates(chunked: DataFrame, threshold: Threshold) -> DataFrame:
     """Per ``n_items``, how many candidates the chunks propose and how many of them hold up.
 
@@ -92,21 +106,13 @@ def _mine_exactly(baskets: DataFrame, groups: DataFrame, by: list[str], max_len:
 def _propose(baskets: DataFrame, groups: DataFrame, by: list[str], max_len: int | None) -> DataFrame:
     """The sets that are frequent in some chunk of a group. Where ``n_chunks`` is 1, their counts are exact."""
     found = two_pass.mine_chunks(baskets.join(groups, by), by, max_len, two_pass.fewest_chunks(baskets))
-    found = materialize(found)
-    overflows = found.where(F.col("itemset").isNull())
-    if overflows.isEmpty():
+    reports, (n_deferred,) = materialize_measured(found.drop("slack"), F.count_if("is_deferred"))
+    found, facts = reports.where(two_pass.is_found()).drop("is_deferred"), [*by, *two_pass.GROUP_FACTS]
+    if not n_deferred:
         return found
-    unfinished = lookup(overflows.drop("itemset", "freq").withColumn("n_chunks", F.lit(1)).distinct())
-    finished = _mine_by_level(materialize(baskets.join(unfinished, by, "left_semi")), unfinished, by, max_len)
-    return found.join(unfinished, by, "left_anti").unionByName(finished)
-
-
-def _mine_by_level(baskets: DataFrame, groups: DataFrame, by: list[str], max_len: int | None) -> DataFrame:
-    singles = item_counts(baskets, by).join(groups, by).where(F.col("freq") >= F.col("min_count"))
-    levels = [materialize(singles.withColumn("itemset", F.array("item")).drop("item"))]
-    while len(levels) != max_len and not levels[-1].isEmpty():
-        levels.append(materialize(_frequent_among(baskets, next_candidates(levels[-1], by).join(groups, by), by)))
-    return reduce(DataFrame.unionByName, levels)
+    unfinished = lookup(reports.where("is_deferred").select(facts).withColumn("n_chunks", F.lit(1)).distinct())
+    families = frequent_families(baskets.select(*by, "items").join(unfinished, by), F.col("min_count"), max_len, facts)
+    return found.join(unfinished, by, "left_anti").unionByName(expand_families(families, max_len))
 
 
 def _frequent_among(baskets: DataFrame, candidates: DataFrame, by: list[str]) -> DataFrame:

@@ -5,15 +5,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketmine.functions.itemsets import format_itemset
-from basketmine.operators.baskets import item_counts, measure, stored_baskets
+from basketmine.operators.baskets import item_counts, measure, split_by_length, stored_baskets
 from basketmine.operators.counting import filter_support
+from basketmine.operators.depth_first import expand_families, frequent_families
 from basketmine.operators.levelwise import levelwise_itemsets
 from basketmine.operators.ranking import number_rows
-from basketmine.operators.two_pass import chunk_candidates, evaluate_candidates, fewest_chunks
+from basketmine.operators.two_pass import FirstPass, fewest_chunks, first_pass, second_pass
 from basketmine.sources.scratch import materialize
 from basketmine.threshold import Threshold
 
-METHODS = ("auto", "son", "levelwise", "fpgrowth")
+METHODS = ("auto", "son", "depthfirst", "levelwise", "fpgrowth")
 
 
 def frequent_itemsets(
@@ -26,9 +27,11 @@ def frequent_itemsets(
     """``(itemset, freq, n_baskets, support)`` for every frequent set of up to ``max_len`` items.
 
     All methods give the same rows. ``son`` takes two passes, over ``n_chunks`` chunks if given;
-    ``levelwise`` takes one per set size; ``fpgrowth`` is MLlib's, whose trees must fit in memory.
-    ``auto`` takes two passes, unless the threshold is too low to share out between the chunks or
-    a chunk proposes more sets than its task can hold.
+    ``depthfirst`` projects the baskets on prefixes until those fit in tasks; ``levelwise`` takes a pass
+    per set size; ``fpgrowth`` is MLlib's, whose trees must fit in memory.
+
+    ``auto`` takes two passes. Items that would flood a chunk with sets are left out there, and just the
+    sets that hold them are mined depth first. So are all sets, if the threshold is too low to share out.
     """
     if method not in METHODS:
         raise ValueError(f"method must be one of {METHODS}, got {method!r}")
@@ -39,11 +42,16 @@ def frequent_itemsets(
         return _fp_growth(baskets, threshold, max_len)
     if method == "son" and n_chunks is None and fewest_chunks(baskets) > 1:
         n_chunks = fewest_chunks(baskets)
-    if method != "levelwise" and (candidates := chunk_candidates(baskets, threshold, max_len, n_chunks)) is not None:
-        return evaluate_candidates(baskets, candidates, threshold)
-    if method == "son":
-        raise ValueError("the chunks would propose more sets than a task can hold; mine level by level")
-    return levelwise_itemsets(baskets, threshold, max_len)
+    if method == "levelwise":
+        return levelwise_itemsets(baskets, threshold, max_len)
+    if method == "depthfirst":
+        return _depth_first(baskets, threshold, max_len)
+    found = first_pass(baskets, threshold, max_len, n_chunks)
+    if method == "son" and (found is None or found.deferred is not None):
+        raise ValueError("the chunks would propose more sets than a task can hold; mine depth first or level by level")
+    if found is None:
+        return _without_chunks(baskets, threshold, max_len)
+    return second_pass(baskets, _with_deferred(baskets, found, threshold, max_len), threshold)
 
 
 def find_candidates(
@@ -51,11 +59,12 @@ def find_candidates(
 ) -> DataFrame:
     """First pass, for any input: candidates that include every frequent set.
 
-    They come from chunks where that works. Otherwise they are the frequent sets themselves, mined level by level.
+    They come from chunks where that works. Otherwise they are the frequent sets themselves.
     """
     baskets = stored_baskets(baskets)
-    candidates = chunk_candidates(baskets, threshold, max_len, n_chunks)
-    return levelwise_itemsets(baskets, threshold, max_len).select("itemset") if candidates is None else candidates
+    if (found := first_pass(baskets, threshold, max_len, n_chunks)) is None:
+        return _without_chunks(baskets, threshold, max_len).select("itemset")
+    return _with_deferred(baskets, found, threshold, max_len).select("itemset")
 
 
 def frequent_items(baskets: DataFrame, threshold: Threshold) -> DataFrame:
@@ -113,6 +122,29 @@ def sample_baskets(rows: DataFrame, basket_col: str, n_wanted: int, seed: int =
     return rows.where(F.pmod(F.xxhash64(F.lit(seed), basket_col), F.lit(n_baskets)) < n_wanted)
 
 
+def _depth_first(
+    baskets: DataFrame, threshold: Threshold, max_len: int | None, containing: DataFrame | None = None
+) -> DataFrame:
+    n_baskets = measure(baskets).n_baskets
+    families = frequent_families(baskets, threshold.count_for(n_baskets), max_len, containing=containing)
+    return filter_support(expand_families(families, max_len), n_baskets, threshold)
+
+
+def _without_chunks(baskets: DataFrame, threshold: Threshold, max_len: int | None) -> DataFrame:
+    # The projections of a basket are quadratic in its length, whereas pairs can set very long ones aside.
+    _, long = split_by_length(baskets)
+    return (_depth_first if long is None else levelwise_itemsets)(baskets, threshold, max_len)
+
+
+def _with_deferred(baskets: DataFrame, found: FirstPass, threshold: Threshold, max_len: int | None) -> DataFrame:
+    """The bounds of a first pass, with exact ones for the frequent sets that hold an item which it deferred."""
+    if found.deferred is None:
+        return found.bounds
+    exact = _depth_first(baskets, threshold, max_len, found.deferred)
+    exact = materialize(exact.select("itemset", "freq", F.col("freq").alias("max_freq")))
+    return found.bounds.join(exact, "itemset", "left_anti").union(exact)
+
+
 def _fp_growth(baskets: DataFrame, threshold: Threshold, max_len: int | None) -> DataFrame:
     n_baskets = measure(baskets).n_baskets
     # MLlib takes the ceiling of a floating-point product; half a basket less lands on the count.

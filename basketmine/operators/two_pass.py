@@ -2,18 +2,22 @@
 
 The first pass mines chunks of the baskets on their own, each at its share of the threshold. Every
 frequent set is frequent in some chunk, so the second pass need only count what the first found.
+The chunks' own counts settle most of those: a chunk that does not report a set holds it less often
+than its threshold.
 """
 
 import logging
+from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketmine.functions import bitmaps
 from basketmine.operators.baskets import item_counts, keep_items, measure, stored_baskets
 from basketmine.operators.counting import count_by, filter_support
-from basketmine.sources.scratch import materialize, task_count
+from basketmine.sources.scratch import as_view, materialize, materialize_measured, task_count
 from basketmine.threshold import Threshold
 
 log = logging.getLogger(__name__)
@@ -30,12 +34,22 @@ MAX_LOCAL_SETS = 2_000_000
 GROUP_FACTS = ["n_baskets", "min_count", "n_chunks"]
 
 
-def chunk_candidates(
+class FirstPass(NamedTuple):
+    """What the chunks found. It covers every frequent set that holds none of the ``deferred`` items.
+
+    ``bounds`` has each ``itemset`` that some chunk reported, with the least and the most that its count can be,
+    ``freq`` and ``max_freq``. ``deferred`` has each ``item`` that would have flooded a chunk with sets, if any did.
+    """
+
+    bounds: DataFrame
+    deferred: DataFrame | None
+
+
+def first_pass(
     baskets: DataFrame, threshold: Threshold, max_len: int | None = None, n_chunks: int | None = None
-) -> DataFrame | None:
-    """First pass: candidates that include every frequent set, or ``None`` if chunks cannot supply them.
+) -> FirstPass | None:
+    """Mine the chunks, or return ``None`` if the threshold is too low to share out between them.
 
-    That is so when the threshold is too low to share out, or a chunk has more sets than a task can hold.
     There are always as many chunks as memory needs. Unless ``n_chunks`` is given, that number is
     raised towards the number of cores, as far as the threshold allows.
     """
@@ -54,11 +68,31 @@ def chunk_candidates(
     n_chunks = max(fewest, n_chunks or min(cores, min_count // MIN_LOCAL_COUNT))
     log.info("First pass: %d baskets in %d chunks, for a count of %d", n_baskets, n_chunks, min_count)
     facts = dict(zip(GROUP_FACTS, map(F.lit, (n_baskets, min_count, n_chunks))))
-    candidates = materialize(distinct_candidates(mine_chunks(baskets.withColumns(facts), [], max_len, n_chunks)))
-    if candidates.where(F.col("itemset").isNull()).collect():
-        log.info("A chunk has over %d sets of one size", MAX_LOCAL_SETS)
-        return None
-    return candidates
+    reports = mine_chunks(baskets.withColumns(facts), [], max_len, n_chunks).groupBy("itemset", "is_deferred")
+    reports = reports.agg(F.sum("freq").alias("freq"), F.sum("slack").alias("slack"))
+    # Every chunk reports the empty set, whose slack is thus the highest: that of all chunks together.
+    reports, (slack, n_deferred) = materialize_measured(reports, F.max("slack"), F.count_if("is_deferred"))
+    max_freq = F.col("freq") + (slack or 0) - F.col("slack")
+    bounds = as_view(reports, reports.where(is_found()).select("itemset", "freq", max_freq.alias("max_freq")))
+    if not n_deferred:
+        return FirstPass(bounds, None)
+    log.info("The chunks deferred %d items", n_deferred)
+    return FirstPass(bounds, reports.where("is_deferred").select(F.get("itemset", 0).alias("item")))
+
+
+def second_pass(baskets: DataFrame, bounds: DataFrame, threshold: Threshold) -> DataFrame:
+    """The frequent sets among the ``bounds`` of a first pass. Only those that the bounds leave open are counted."""
+    baskets, bounds = stored_baskets(baskets), materialize(bounds)
+    n_baskets, is_exact = measure(baskets).n_baskets, F.col("freq") == F.col("max_freq")
+    undecided = as_view(bounds, bounds.where(~is_exact & (F.col("max_freq") >= threshold.count_for(n_baskets))))
+    counts = bounds.where(is_exact).select("itemset", "freq").union(count_by(baskets, undecided))
+    return filter_support(counts, n_baskets, threshold)
+
+
+def chunk_candidates(baskets: DataFrame, threshold: Threshold, max_len: int | None = None) -> DataFrame | None:
+    """The ``bounds`` of a first pass if they include every frequent set, and ``None`` otherwise."""
+    found = first_pass(baskets, threshold, max_len)
+    return None if found is None or found.deferred is not None else found.bounds
 
 
 def distinct_candidates(local_itemsets: DataFrame) -> DataFrame:
@@ -68,7 +102,7 @@ def distinct_candidates(local_itemsets: DataFrame) -> DataFrame:
 
 def evaluate_candidates(baskets: DataFrame, candidates: DataFrame, threshold: Threshold) -> DataFrame:
     """Second pass: the candidates that are frequent over all baskets, with exact counts."""
-    baskets = materialize(baskets)
+    baskets = stored_baskets(baskets)
     return filter_support(count_by(baskets, candidates), measure(baskets).n_baskets, threshold)
 
 
@@ -78,11 +112,17 @@ def fewest_chunks(baskets: DataFrame) -> int:
     return max(1, -(-(extent.n_baskets + extent.n_items) // CHUNK_VOLUME))
 
 
+def is_found() -> Column:
+    """Whether a row of ``mine_chunks`` is a locally frequent set."""
+    return ~F.col("is_deferred") & (F.size("itemset") > 0)
+
+
 def mine_chunks(baskets: DataFrame, by: list[str], max_len: int | None, min_tasks: int) -> DataFrame:
     """Cut each group into its ``n_chunks`` chunks, and run Apriori on each of them.
 
-    The baskets carry their group's ``GROUP_FACTS``. A chunk with more than ``MAX_LOCAL_SETS`` sets of
-    one size gives one null itemset instead.
+    The baskets carry their group's ``GROUP_FACTS``. A chunk gives each frequent ``itemset`` with its ``freq``, the
+    empty one too, and each item that ``is_deferred`` to stay under ``MAX_LOCAL_SETS``. Its ``slack`` is the highest
+    count that it would not have reported.
     """
     if max_len is not None and max_len < 1:
         raise ValueError(f"max_len must be at least 1, got {max_len}")
@@ -91,18 +131,20 @@ def mine_chunks(baskets: DataFrame, by: list[str], max_len: int | None, min_task
     def mine(chunk: pa.Table) -> pa.Table:
         group = {name: chunk[name][0] for name in carried}
         share = -(-group["min_count"].as_py() * len(chunk) // group["n_baskets"].as_py())
-        try:
-            itemsets, counts = bitmaps.apriori(chunk["items"], share, max_len, max_sets)
-        except OverflowError:
-            itemsets, counts = pa.nulls(1, pa.list_(chunk["items"].type.value_type)), [0]
-        columns = {name: pa.repeat(value, len(counts)) for name, value in group.items()}
-        return pa.table(columns | {"itemset": itemsets, "freq": counts})
+        found, counts, deferred = bitmaps.apriori(chunk["items"], share, max_len, max_sets)
+        heading = pa.ListArray.from_arrays([0, *range(len(deferred) + 1)], deferred)
+        counts = np.concatenate([[len(chunk)], np.zeros(len(deferred), np.int64), counts])
+        columns = {name: pa.repeat(value, len(counts)) for name, value in (group | {"slack": share - 1}).items()}
+        itemsets = pa.concat_arrays([heading, found])
+        return pa.table(columns | {"itemset": itemsets, "freq": counts, "is_deferred": counts == 0})
 
     # The extra hash input keeps this cut independent of one made by assign_chunks.
     chunk = F.pmod(F.xxhash64("basket_id", F.lit(1)), "n_chunks")
     n_tasks = max(min_tasks, task_count(baskets.sparkSession))
     task = F.pmod(F.col("_chunk") + (F.hash(*by) if by else 0), F.lit(n_tasks)).cast("int")
-    shape = baskets.select(*carried, F.col("items").alias("itemset"), F.lit(0).cast("bigint").alias("freq"))
+    count = F.lit(0).cast("bigint")
+    shape = baskets.select(*carried, count, "items", count, F.lit(False))
+    shape = shape.toDF(*carried, "slack", "itemset", "freq", "is_deferred")
     return (
         baskets.select(*carried, "items", chunk.alias("_chunk"))
         .withColumn("_task", task)

@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
-from basketmine.operators import baskets, counting, neighbours, pairs, sequences, two_pass
+from basketmine.operators import baskets, counting, depth_first, neighbours, pairs, sequences, two_pass
 from basketmine.sources import scratch
 from tests.odd_tables import write_odd_tables
 
@@ -61,7 +61,9 @@ def any_limits(request, monkeypatch, spark):
     """Run a test twice: as it is, and with limits so low that its few rows count as huge."""
     if request.param == "tight_limits":
         monkeypatch.setattr(scratch, "BROADCAST_BYTES", 0)
-        monkeypatch.setattr(counting, "MAX_SLICES", 0)
+        monkeypatch.setattr(counting, "TRIE_VOLUME", 30)
+        monkeypatch.setattr(counting, "VISIT_VOLUME", 60)
+        monkeypatch.setattr(depth_first, "PROJECTION_VOLUME", 50)
         monkeypatch.setattr(two_pass, "CHUNK_VOLUME", 120)
         monkeypatch.setattr(baskets, "LONG_BASKET", 5)
         monkeypatch.setattr(pairs, "TILE", 3)

@@ -1,15 +1,19 @@
 """The counting that runs inside one task, against listing every subset."""
 
+from itertools import combinations
 from unittest import mock
 
+import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from basketmine.functions import bitmaps
+from basketmine.functions import bitmaps, tries
+from basketmine.functions.prefix_growth import grow_prefixes
 from tests.helpers import ITEMS, brute_frequent
 
 BASKETS = st.lists(st.sets(st.sampled_from(ITEMS[4:]), max_size=7), max_size=140)
+NUMBERS = st.sets(st.integers(1, 9), max_size=7).map(sorted)
 SLICES = st.sampled_from([1, 5, 1 << 18])
 
 
@@ -21,9 +25,9 @@ def as_arrow(itemsets):
 @given(BASKETS, st.integers(1, 5), st.none() | st.integers(1, 4), SLICES)
 def test_apriori_finds_exactly_the_frequent_sets(baskets, min_count, max_len, slice_size):
     with mock.patch.object(bitmaps, "_SLICE", slice_size):
-        itemsets, counts = bitmaps.apriori(as_arrow(baskets), min_count, max_len)
+        itemsets, counts, deferred = bitmaps.apriori(as_arrow(baskets), min_count, max_len)
     found = sorted(zip(map(tuple, itemsets.to_pylist()), counts))
-    assert found == sorted(brute_frequent(baskets, min_count, max_len).items())
+    assert found == sorted(brute_frequent(baskets, min_count, max_len).items()) and not len(deferred)
 
 
 @settings(deadline=None, database=None)
@@ -44,3 +48,41 @@ def test_sets_are_taken_out_in_turn(baskets, itemsets):
         assert usage == sum(itemset <= basket for basket in expected)
         expected = [basket - itemset if itemset <= basket else basket for basket in expected]
     assert left_over.to_pylist() == list(map(sorted, expected))
+
+
+@settings(deadline=None, database=None)
+@given(BASKETS, st.integers(1, 3), st.none() | st.integers(1, 4), st.sampled_from([3, 30, 300]))
+def test_apriori_misses_only_the_sets_with_a_deferred_item(baskets, min_count, max_len, max_sets):
+    itemsets, counts, deferred = bitmaps.apriori(as_arrow(baskets), min_count, max_len, max_sets)
+    rest = [basket - set(deferred.to_pylist()) for basket in baskets]
+    assert dict(zip(map(tuple, itemsets.to_pylist()), counts)) == brute_frequent(rest, min_count, max_len)
+
+
+def test_a_standing_order_defers_its_own_items_but_not_the_best_seller():
+    order = {f"trade{number}" for number in range(40)}
+    itemsets, _, deferred = bitmaps.apriori(as_arrow([order | {"bag"}] * 5 + [{"a", "bag"}] * 9), 5, None, 2_000_000)
+    assert set(deferred.to_pylist()) == order and itemsets.to_pylist() == [["a"], ["bag"], ["a", "bag"]]
+
+
+@settings(deadline=None, database=None, max_examples=300)
+@given(st.lists(st.tuples(NUMBERS, st.integers(1, 3)), min_size=1), NUMBERS, st.integers(1, 5), st.integers(1, 8))
+def test_families_hold_each_frequent_set_that_starts_with_a_lead_once(weighted, leads, min_count, max_len):
+    baskets, weights = zip(*weighted)
+    families = grow_prefixes(pa.array(baskets, pa.list_(pa.int32())), np.array(weights), leads, min_count, max_len)
+    found = sorted(
+        (tuple(sorted([*prefix, *chosen])), freq)
+        for prefix, optional, freq in families
+        for size in range(max_len - len(prefix) + 1)
+        for chosen in combinations(optional, size)
+    )
+    expected = brute_frequent([basket for basket, weight in weighted for _ in range(weight)], min_count, max_len)
+    assert found == sorted(entry for entry in expected.items() if entry[0][0] in leads)
+
+
+@settings(deadline=None, database=None, max_examples=200)
+@given(st.lists(NUMBERS), st.lists(NUMBERS.filter(len), min_size=1), SLICES)
+def test_a_trie_counts_any_sets(baskets, candidates, slice_size):
+    lists = pa.list_(pa.int32())
+    with mock.patch.object(tries, "_SLICE", slice_size):
+        counts = tries.SetTrie(pa.array(candidates, lists)).count(pa.array(baskets, lists)[1:])
+    assert list(counts) == [sum(set(candidate) <= set(basket) for basket in baskets[1:]) for candidate in candidates]
