@@ -11,9 +11,10 @@ from basketmine.jobs import mining
 from basketmine.jobs.incremental import ItemsetTable
 from basketmine.jobs.upkeep import CartTable, WordCountTable
 from basketmine.jobs.validation import validate_lines
-from basketmine.jobs.word_count import DEFAULT_RESULTS, count_words, recount_words
+from basketmine.jobs.word_count import count_words, recount_words
 from basketmine.plans import baskets, itemsets, learning, offers, pairs, passes, rules, text, trends, upkeep
 from basketmine.sources import files
+from basketmine.sources.publish import DEFAULT_RESULTS, finish_publishing, superseded
 from basketmine.sources.results import FORMATS, open_results, write_results, write_table
 from basketmine.sources.store import TableStore
 from basketmine.sources.tables import read_as
@@ -28,6 +29,7 @@ REPORTS = {
 command = Commands()
 
 _single_file = option("--single-file", action="store_true", help="write one file instead of many")
+_results = option("output", nargs="?", default=DEFAULT_RESULTS, help="default: %(default)s")
 _overwrite = option("--overwrite", action="store_true", help="replace the results of an earlier run")
 _chunks = option("--chunks", type=int, help="least number of chunks; by default it follows the data")
 _max_len = option("--max-len", type=int, help="most items in a set")
@@ -41,10 +43,15 @@ def word_count(spark: SparkSession, args: Namespace) -> list[str]:
     return [count_words(spark, args.input, args.output, args.single_file)]
 
 
-@command("input", option("--results", default=DEFAULT_RESULTS, help="default: %(default)s"), _single_file)
+@command(
+    "input",
+    option("--results", default=DEFAULT_RESULTS, help="default: %(default)s"),
+    _single_file,
+    option("--versions", action="store_true", help="keep each count as a numbered version within that folder"),
+)
 def recount(spark: SparkSession, args: Namespace) -> list[str]:
     """Count the tokens again, replacing the earlier results."""
-    return [recount_words(spark, args.input, args.results, args.single_file)]
+    return [recount_words(spark, args.input, args.results, args.single_file, in_place=not args.versions)]
 
 
 @command(
@@ -109,6 +116,20 @@ def analyze(spark: SparkSession, args: Namespace) -> list[str]:
     return current_folders(TableStore(spark, args.output))
 
 
+@command(options.basket_input, _results, options.threshold, options.min_confidence, _max_len, _format)
+def publish(spark: SparkSession, args: Namespace) -> list[str]:
+    """Go from baskets to plain files in OUTPUT/itemsets and OUTPUT/rules, replacing the earlier results."""
+    settings = {"max_len": args.max_len, "format": args.format}
+    return mining.publish_analysis(spark, args.source, args.output, args.threshold, args.min_confidence, **settings)
+
+
+@command(_results)
+def recover(spark: SparkSession, args: Namespace) -> list[str]:
+    """Finish the swap of a killed recount or publish, and list the folders of old results that can be cleared."""
+    finish_publishing(spark, args.output)
+    return superseded(spark, args.output)
+
+
 @command("input", "output", options.min_confidence, _format, _overwrite)
 def derive_rules(spark: SparkSession, args: Namespace) -> list[str]:
     """Derive rules at another confidence from the itemsets in an earlier job's output."""

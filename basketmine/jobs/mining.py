@@ -12,15 +12,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from basketmine.functions.exact import Ratio, check_share
-from basketmine.operators.baskets import lists_to_baskets, measure, to_baskets
+from basketmine.operators.baskets import lists_to_baskets, measure, stored_baskets, to_baskets, with_cheap_columns
 from basketmine.operators.chunks import assign_chunks, default_chunk_count
 from basketmine.operators.containment import to_candidates
-from basketmine.operators.groups import local_itemsets
+from basketmine.operators.groups import local_candidates
 from basketmine.operators.itemsets import find_candidates, frequent_itemsets
 from basketmine.operators.rules import derive_rules
-from basketmine.operators.two_pass import distinct_candidates, evaluate_candidates
-from basketmine.sources.publish import publish
-from basketmine.sources.results import open_results, read_results, write_results
+from basketmine.operators.two_pass import evaluate_candidates
+from basketmine.sources.publish import publish, refuse_foreign
+from basketmine.sources.results import FORMATS, open_results, read_results, result_lines, write_results
 from basketmine.sources.scratch import materialize
 from basketmine.sources.store import TableStore, is_store
 from basketmine.sources.tables import require_columns
@@ -56,6 +56,12 @@ class BasketInput:
         """Whether the input is text files."""
         return self.basket_col is None
 
+    def result_layout(self, format: str | None) -> tuple[str, str]:
+        """The format of results, by default the input's, and what joins the items of a set in text."""
+        if format not in (None, *FORMATS):
+            raise ValueError(f"format must be one of {FORMATS}, got {format!r}")
+        return (format or "text", self.sep or " ") if self.is_text else (format or "parquet", ",")
+
     def read(self, spark: SparkSession) -> DataFrame:
         """The baskets, stored for several passes."""
         if self.is_text:
@@ -63,7 +69,7 @@ class BasketInput:
         rows = spark.read.parquet(self.path)
         require_columns(rows, self.basket_col, self.item_col)
         build = lists_to_baskets if isinstance(rows.schema[self.item_col].dataType, ArrayType) else to_baskets
-        return materialize(build(rows, self.basket_col, self.item_col))
+        return stored_baskets(build(rows, self.basket_col, self.item_col))
 
 
 def run_first_pass(
@@ -85,8 +91,8 @@ def run_first_pass(
     baskets = source.read(spark)
     if chunk_by_id:
         n_chunks = default_chunk_count(measure(baskets).n_baskets) if n_chunks is None else n_chunks
-        chunked = assign_chunks(baskets, n_chunks, "basket_id")
-        candidates = distinct_candidates(local_itemsets(chunked, threshold, max_len))
+        chunked = with_cheap_columns(baskets, assign_chunks(baskets, n_chunks, "basket_id"))
+        candidates = local_candidates(chunked, threshold, max_len)
     else:
         candidates = find_candidates(baskets, threshold, max_len, n_chunks)
     with store.change():
@@ -189,8 +195,7 @@ def run_analysis(
     check_share("min_confidence", min_confidence)
     store = open_results(spark, output, overwrite)
     itemsets, rules = analyze_baskets(source.read(spark), threshold, min_confidence, max_len)
-    default_format, sep = ("text", source.sep or " ") if source.is_text else ("parquet", ",")
-    write_analysis(store, itemsets, rules, format or default_format, sep)
+    write_analysis(store, itemsets, rules, *source.result_layout(format))
 
 
 def publish_analysis(
@@ -200,10 +205,19 @@ def publish_analysis(
     threshold: Threshold,
     min_confidence: Ratio,
     max_len: int | None = None,
-) -> None:
-    """Mine baskets into the plain Parquet folders ``output/itemsets`` and ``output/rules``, as ``publish`` does."""
-    itemsets, rules = analyze_baskets(source.read(spark), threshold, min_confidence, max_len)
-    publish(spark, output, {"itemsets": itemsets, "rules": rules})
+    format: str | None = None,
+) -> list[str]:
+    """Like ``run_analysis``, but into the fixed folders ``output/itemsets`` and ``output/rules``, which are returned.
+
+    Whatever process wrote the earlier results, they are replaced whole, and only on success; see ``publish``.
+    """
+    format, sep = source.result_layout(format)
+    refuse_foreign(spark, output)
+    tables = dict(zip(("itemsets", "rules"), analyze_baskets(source.read(spark), threshold, min_confidence, max_len)))
+    if format == "text":
+        tables = {name: result_lines(table, sep) for name, table in tables.items()}
+    publish(spark, output, tables, format)
+    return [f"{output}/{name}" for name in tables]
 
 
 def rules_from_results(spark: SparkSession, path: str, min_confidence: Ratio) -> DataFrame:

@@ -3,12 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from basketmine.operators.tokens import word_count
-from basketmine.sources.publish import publish
+from basketmine.sources.publish import DEFAULT_RESULTS, publish
 from basketmine.sources.results import count_lines, write_counts
 from basketmine.sources.text import read_lines
 
-DEFAULT_RESULTS = "results"
-
 
 def count_words(spark: SparkSession, input_path: str, output_path: str, single_file: bool = False) -> str:
     """Write the sorted counts of a text file or folder to a new folder, and return that folder."""
@@ -26,7 +24,7 @@ def recount_words(
 
     The switch comes last, so a missing input or a failed run leaves the earlier results in force. Each
     count is a new version within ``results_path``. With ``in_place``, that folder holds just the current
-    files instead, which works for as long as one application does all the counting.
+    files instead, whichever process wrote the earlier ones; see ``publish``.
     """
     counts = _counts(spark, input_path)
     if not in_place:

@@ -1,5 +1,7 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
+import posixpath
+
 from pyspark.sql import SparkSession
 
 
@@ -26,6 +28,36 @@ def list_names(spark: SparkSession, path: str, pattern: str = "*") -> list[str]:
     return [status.getPath().getName() for status in system.globStatus(location) or []]
 
 
+def find(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern."""
+    system, location = _locate(spark, pattern)
+    return [status.getPath().toString() for status in system.globStatus(location) or []]
+
+
+def file_sizes(spark: SparkSession, path: str) -> dict[str, int]:
+    """The bytes of each file at or under a path, by its path from there. Names that start with a dot are left out."""
+    system, location = _locate(spark, path)
+    if not system.exists(location):
+        return {}
+    sizes, entries = {}, [("", system.getFileStatus(location))]
+    for name, status in entries:
+        if status.isDirectory():
+            children = ((child.getPath().getName(), child) for child in system.listStatus(status.getPath()))
+            entries += [(posixpath.join(name, own), child) for own, child in children if not own.startswith(".")]
+        else:
+            sizes[name] = status.getLen()
+    return sizes
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder another path on its file system. That must be free, so nothing is ever lost."""
+    refuse_existing(spark, target)
+    system, destination = _locate(spark, target)
+    system.mkdirs(destination.getParent())
+    if not system.rename(_locate(spark, source)[1], destination):
+        raise OSError(f"could not move {source} to {target}")
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """One spelling for all the ways of writing a path."""
     system, location = _locate(spark, path)
@@ -63,24 +95,14 @@ def create_text(spark: SparkSession, path: str, content: str) -> None:
 
 
 class OwnFolder:
-    """A folder made by this application. The library removes only these, and files that came out of them."""
+    """A folder made by this application. The library removes only these."""
 
     def __init__(self, spark: SparkSession, path: str):
         refuse_existing(spark, path)
         self.path = path
-        self._spark = spark
         self._system, self._location = _locate(spark, path)
         self._system.mkdirs(self._location)
 
-    def move_out(self, name: str, target: str) -> "OwnFile":
-        """Move one of the folder's files to a path that must be free."""
-        source, destination = self._location.suffix(f"/{name}"), _locate(self._spark, target)[1]
-        refuse_existing(self._spark, target)
-        self._system.mkdirs(destination.getParent())
-        if not self._system.rename(source, destination):
-            raise OSError(f"could not create {target}")
-        return OwnFile(self._system, destination)
-
     def remove(self) -> None:
         """Remove the folder now."""
         self._system.delete(self._location, True)
@@ -88,14 +110,3 @@ class OwnFolder:
     def remove_at_exit(self) -> None:
         """Remove the folder when the application ends."""
         self._system.deleteOnExit(self._location)
-
-
-class OwnFile:
-    """A file that this application wrote in an ``OwnFolder`` and then moved out of it."""
-
-    def __init__(self, system, location):
-        self._system, self._location = system, location
-
-    def remove(self) -> None:
-        """Remove the file."""
-        self._system.delete(self._location, False)

@@ -1,48 +1,104 @@
-"""Results at paths that never change, as plain files that any tool can read."""
+"""Results at paths that never change, as plain files that any tool can read.
 
-import posixpath
+A run writes its tables to a folder of its own in ``PATH.history``, then a record of their files, and only then
+swaps them in. The record moves in first and out last, so ``PATH`` never holds a file that its record does not
+list. Any later process can therefore tell the job's files from others, and finish a swap that was cut short.
+
+Nothing that was published is ever deleted. Replaced results go back to the folder of the run that made them, and
+stay there until their owner clears them; ``superseded`` lists those folders. A path takes one writer at a time.
+"""
+
+import json
+import logging
+import time
 import uuid
 from collections.abc import Mapping
-from weakref import WeakKeyDictionary
 
-from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 from basketmine.sources import files
 
-_COMPLETE = "_SUCCESS"
+log = logging.getLogger(__name__)
 
-# For each folder that an application has published to, its files there by their relative paths.
-_published: WeakKeyDictionary[SparkContext, dict[str, dict[str, files.OwnFile]]] = WeakKeyDictionary()
+DEFAULT_RESULTS = "results"
+
+_COMPLETE = "_SUCCESS"
+_RECORD = "_published.json"
+_RETIRED = "_retired.json"
 
 
 def publish(spark: SparkSession, path: str, tables: Mapping[str, DataFrame], format: str = "parquet") -> None:
     """Make ``tables`` all that ``path`` holds, each in the subfolder of its name; ``""`` is ``path`` itself.
 
-    All are written aside first, so a failure leaves the earlier results as they were. The marker
-    ``_SUCCESS`` is absent while files are exchanged. An application can publish to a folder again and
-    again, but only ever removes what it wrote itself: a folder with anything else in it is refused.
+    A run that fails or is killed while it writes leaves the earlier results as they were. The marker ``_SUCCESS``
+    is absent during the swap. A folder with anything that this function did not put there is refused.
     """
-    own = _published.setdefault(spark.sparkContext, {}).setdefault(files.qualified(spark, path), {})
-    folders = {"", *tables, *map(posixpath.dirname, own)}
-    listings = {folder: files.list_names(spark, f"{path}/{folder}", "[!._]*") for folder in folders}
-    present = {posixpath.join(folder, name) for folder, names in listings.items() for name in names}
-    if foreign := present - folders - own.keys():
-        raise FileExistsError(f"{path} holds {min(foreign)}, which this application did not write; clear it first")
-    if _COMPLETE not in own:
-        files.refuse_existing(spark, f"{path}/{_COMPLETE}")
-    draft = files.OwnFolder(spark, f"{path}/_draft-{uuid.uuid4().hex}")
+    refuse_foreign(spark, path)
+    run = f"run-{time.strftime('%Y%m%dT%H%M%SZ', time.gmtime())}-{uuid.uuid4().hex[:8]}"
+    finish_publishing(spark, path)
+    draft = files.OwnFolder(spark, f"{_history(spark, path)}/{run}")
     try:
-        for number, frame in enumerate(tables.values()):
-            frame.write.format(format).save(f"{draft.path}/{number}")
+        for name, frame in tables.items():
+            writer = frame.write.format(format).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+            writer.save(f"{draft.path}/{name}", mode="append")
+        record = {"run": run, "entries": files.list_names(spark, draft.path, "[!._]*")}
         files.create_text(spark, f"{draft.path}/{_COMPLETE}", "")
-        # The marker was added last, and so goes first.
-        for name in reversed(list(own)):
-            own[name].remove()
-            del own[name]
-        for number, table in enumerate(tables):
-            for name in files.list_names(spark, f"{draft.path}/{number}", "part-*"):
-                own[posixpath.join(table, name)] = draft.move_out(f"{number}/{name}", f"{path}/{table}/{name}")
-        own[_COMPLETE] = draft.move_out(_COMPLETE, f"{path}/{_COMPLETE}")
-    finally:
+        record["sizes"] = files.file_sizes(spark, draft.path)
+        refuse_foreign(spark, path)
+        files.create_text(spark, f"{draft.path}/{_RECORD}", json.dumps(record))
+    except BaseException:
         draft.remove()
+        raise
+    finish_publishing(spark, path)
+
+
+def finish_publishing(spark: SparkSession, path: str) -> None:
+    """Swap in results that were written whole, from wherever an earlier process stopped. Otherwise do nothing."""
+    history = _history(spark, path)
+    waiting = files.find(spark, f"{history}/run-*/{_RECORD}")
+    if waiting:
+        refuse_foreign(spark, path)
+        if current := _read_record(spark, path):
+            home = f"{history}/{current['run']}"
+            _move_all(spark, [_COMPLETE, *current["entries"]], path, home)
+            files.move(spark, f"{path}/{_RECORD}", f"{home}/{_RETIRED}")
+        files.move(spark, waiting[0], f"{path}/{_RECORD}")
+    if (current := _read_record(spark, path)) and not files.exists(spark, f"{path}/{_COMPLETE}"):
+        _move_all(spark, [*current["entries"], _COMPLETE], f"{history}/{current['run']}", path)
+        log.info("Published %s at %s", current["run"], path)
+
+
+def refuse_foreign(spark: SparkSession, path: str) -> None:
+    """Fail if ``path`` has a file that was not published there, or whose size has changed since."""
+    record = _read_record(spark, path)
+    known = record["sizes"] if record else {}
+    foreign = [name for name, size in files.file_sizes(spark, path).items() if known.get(name) != size]
+    if foreign := set(foreign) - {_RECORD}:
+        raise FileExistsError(f"{path} holds {min(foreign) or 'a file'}, which was not published there")
+
+
+def superseded(spark: SparkSession, path: str) -> list[str]:
+    """The folders with replaced results and with the drafts of killed runs, for their owner to keep or clear out."""
+    history, current = _history(spark, path), _read_record(spark, path) or {}
+    runs = [f"{history}/{run}" for run in files.list_names(spark, history, "run-*") if run != current.get("run")]
+    return sorted(run for run in runs if not files.exists(spark, f"{run}/{_RECORD}"))
+
+
+def _history(spark: SparkSession, path: str) -> str:
+    return f"{files.qualified(spark, path)}.history"
+
+
+def _read_record(spark: SparkSession, path: str) -> dict | None:
+    if not files.exists(spark, f"{path}/{_RECORD}"):
+        return None
+    record = json.loads(files.read_text(spark, f"{path}/{_RECORD}"))
+    if any("/" in name or name[:1] in "." for name in (record["run"], *record["entries"])):
+        raise ValueError(f"{path}/{_RECORD} names something outside its folder")
+    return record
+
+
+def _move_all(spark: SparkSession, names: list[str], source: str, target: str) -> None:
+    """Move entries in the given order, passing over those that have gone ahead."""
+    present = set(files.list_names(spark, source))
+    for name in filter(present.__contains__, names):
+        files.move(spark, f"{source}/{name}", f"{target}/{name}")

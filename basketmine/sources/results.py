@@ -73,11 +73,16 @@ def write_results(
         columns.pop(name, None)
         store.replace(name, frame)
         return
-    flat = frame.select([_as_text_field(field, sep).alias(field.name) for field in frame.schema])
+    flat = _as_text_fields(frame, sep)
     columns[name] = flat.dtypes
     store.replace(name, _to_lines(flat), format="text")
 
 
+def result_lines(frame: DataFrame, sep: str = ",") -> DataFrame:
+    """The lines that ``write_results`` writes as text."""
+    return _to_lines(_as_text_fields(frame, sep))
+
+
 def read_results(spark: SparkSession, path: str, name: str) -> DataFrame:
     """A table of a job's results. Sets that were written as text come back as strings."""
     store = TableStore(spark, path)
@@ -85,6 +90,10 @@ def read_results(spark: SparkSession, path: str, name: str) -> DataFrame:
     return _from_lines(store.read(name), columns) if columns else store.read(name)
 
 
+def _as_text_fields(frame: DataFrame, sep: str) -> DataFrame:
+    return frame.select([_as_text_field(field, sep).alias(field.name) for field in frame.schema])
+
+
 def _as_text_field(field: StructField, sep: str) -> Column:
     is_set = isinstance(field.dataType, ArrayType)
     value = format_itemset(field.name, sep) if is_set else F.col(field.name)

@@ -69,15 +69,15 @@ def test_usage_errors_exit_with_two(command):
 def test_a_recount_replaces_earlier_and_stopped_results_only_when_it_succeeds(spark, run, tmp_path):
     source, results = tmp_path / "in.txt", tmp_path / "results"
     source.write_text("old old")
-    assert run("recount", source, "--results", results) == (0, {"counts": "old\t2\n"})
+    assert run("recount", source, "--results", results, "--versions") == (0, {"counts": "old\t2\n"})
     # What a run that stopped halfway would leave, made up for the test.
     (results / "v00000002" / "counts").mkdir(parents=True)
     (results / "v00000002" / "counts" / "part-0.txt").write_text("stopped\t1\n")
-    assert run("recount", tmp_path / "missing.txt", "--results", results) == (1, {})
+    assert run("recount", tmp_path / "missing.txt", "--results", results, "--versions") == (1, {})
     assert keyed(read_counts(spark, str(results))) == {"old": 2}
     source.write_text("new")
     for _ in range(2):
-        assert run("recount", source, "--results", results) == (0, {"counts": "new\t1\n"})
+        assert run("recount", source, "--results", results, "--versions") == (0, {"counts": "new\t1\n"})
         assert keyed(read_counts(spark, str(results))) == {"new": 1}
 
 
