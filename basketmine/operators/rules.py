@@ -1,6 +1,7 @@
 """Association rules, derived from frequent itemsets without reading the baskets again."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,9 +10,12 @@ from basketmine.functions.exact import Ratio, as_fraction, at_least, check_share
 from basketmine.functions.itemsets import proper_subset_masks, subset_by_mask
 from basketmine.operators.counting import count_candidates
 from basketmine.operators.pairs import both_ways
-from basketmine.sources.scratch import lookup, materialize, spread
+from basketmine.operators.skew import join_lookup
+from basketmine.sources.scratch import fits_broadcast, lookup, materialize, materialize_measured, spread
 
 _RULE_COUNTS = ["antecedent", "consequent", "freq", "antecedent_freq", "consequent_freq", "n_baskets"]
+# Where counts are broadcast, this many sizes of consequent are tried in one task before the rules are stored.
+_LEVELS_PER_STEP = 6
 
 
 def derive_rules(
@@ -21,22 +25,31 @@ def derive_rules(
 
     Either side may hold several items, unless ``single_consequent`` is set. ``itemsets`` must
     list all subsets of its sets; with ``by``, it holds a separate mining result per group.
+
+    Moving an item to the consequent can only lower the confidence. So consequents grow an item at a time, and
+    only those of confident rules grow on (Agrawal and Srikant, 1994): a rule costs at most one try per item.
     """
     check_share("min_confidence", min_confidence)
-    itemsets = materialize(itemsets)
     if single_consequent:
-        splits = itemsets.withColumn("item", F.explode("itemset")).withColumn("consequent", F.array("item"))
+        itemsets, longest = materialize(itemsets), 2
     else:
-        splits = spread(itemsets).withColumn("mask", F.explode(proper_subset_masks("itemset")))
-        splits = splits.withColumn("consequent", subset_by_mask("itemset", "mask"))
-    splits = splits.withColumn("antecedent", F.array_except("itemset", "consequent"))
-    counts = lookup(itemsets).select(*by, "itemset", "freq")
-    return with_ratios(
-        splits.join(counts.toDF(*by, "antecedent", "antecedent_freq"), [*by, "antecedent"])
-        .where(at_least("freq", min_confidence, "antecedent_freq"))
-        .join(counts.toDF(*by, "consequent", "consequent_freq"), [*by, "consequent"])
-        .select(*by, *_RULE_COUNTS)
-    )
+        itemsets, (longest,) = materialize_measured(itemsets, F.greatest(F.max(F.size("itemset")), F.lit(2)))
+    is_small = fits_broadcast(itemsets)
+    with_count, levels_per_step = _side_counter(itemsets, list(by), is_small), _LEVELS_PER_STEP if is_small else 1
+    whole = {"antecedent": F.col("itemset"), "consequent": F.slice("itemset", 1, 0), "_place": F.lit(1)}
+    rules, found = (itemsets if single_consequent else spread(itemsets)).withColumns(whole), []
+    for level in range(longest - 1):
+        if level and level % levels_per_step == 0:
+            stored, (widest,) = materialize_measured(rules, F.max(F.size("consequent")))
+            if widest != level:
+                rules = stored
+                break
+            found.append(stored)
+            rules = spread(stored)
+        tried = _move_one_item(rules, [*by, "freq", "n_baskets"], may_stay=level % levels_per_step > 0)
+        rules = with_count(tried, "antecedent").where(at_least("freq", min_confidence, "antecedent_freq"))
+    rules = reduce(DataFrame.unionByName, found, rules if is_small else materialize(rules))
+    return with_ratios(with_count(rules, "consequent").select(*by, *_RULE_COUNTS))
 
 
 def pair_rules(pairs: DataFrame) -> DataFrame:
@@ -160,3 +173,32 @@ def sweep_thresholds(
 
     grid = F.array([outcome(support, confidence) for support in supports for confidence in confidences])
     return facts.agg(grid.alias("grid")).select(F.inline("grid"))
+
+
+def _move_one_item(rules: DataFrame, carried: list[str], may_stay: bool) -> DataFrame:
+    """Each rule with one more item in its consequent, from ``_place`` on in its antecedent, so that none comes twice.
+
+    With ``may_stay``, also the rule as it is, which has the place past the last item and so grows no further.
+    """
+    size, place = F.size("antecedent"), F.col("_place")
+    places = F.sequence(F.when(size > 1, place).otherwise(size + 1), size + 1)
+    moves = rules.withColumn("_place", F.explode(places))
+    return (moves if may_stay else moves.where(place <= size)).select(
+        *carried,
+        F.concat(F.slice("antecedent", 1, place - 1), F.slice("antecedent", place + 1, size)).alias("antecedent"),
+        F.concat("consequent", F.slice("antecedent", place, 1)).alias("consequent"),
+        place,
+    )
+
+
+def _side_counter(itemsets: DataFrame, by: list[str], is_small: bool) -> Callable[[DataFrame, str], DataFrame]:
+    """A function that adds the count of one side to rules. A common item by itself is a side of very many."""
+    counts = itemsets.select(F.struct(*by, "itemset").alias("_key"), F.col("freq").alias("_freq"))
+    counts = F.broadcast(counts) if is_small else materialize(counts)
+
+    def with_count(rules: DataFrame, side: str) -> DataFrame:
+        keyed = rules.withColumn("_key", F.struct(*by, F.col(side).alias("itemset")))
+        joined = keyed.join(counts, "_key") if is_small else join_lookup(keyed, counts, "_key")
+        return joined.drop("_key").withColumnRenamed("_freq", f"{side}_freq")
+
+    return with_count

@@ -7,10 +7,11 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import functions as F
 
 from basketmine import Threshold, derive_rules, frequent_itemsets
+from basketmine.operators import rules as derivation
 from basketmine.operators.affinity import with_significance
 from basketmine.operators.recommend import best_rule, broken_rules, recommend
 from basketmine.operators.rules import improving_rules, recount_rules
-from tests.helpers import EIGHT_BASKETS, basket_frame, frame, keyed, random_baskets, rows
+from tests.helpers import EIGHT_BASKETS, basket_frame, brute_frequent, frame, keyed, random_baskets, rows, subset_counts
 
 
 def mine(spark, baskets, min_count):
@@ -30,6 +31,43 @@ def test_rules_split_both_ways_and_keep_an_exact_confidence(spark):
         derive_rules(itemsets, 1.1)
 
 
+def brute_rules(counts, percent):
+    return {
+        (left, tuple(item for item in itemset if item not in left)): (freq, counts[left])
+        for itemset, freq in counts.items()
+        for left in subset_counts([itemset], len(itemset) - 1)
+        if left != itemset and 100 * freq >= percent * counts[left]
+    }
+
+
+def derive_from(spark, counts, percent):
+    itemsets = frame(spark, counts.items(), "itemset array<string>, freq bigint").withColumn("n_baskets", F.lit(9_999))
+    found = rows(derive_rules(itemsets, percent / 100), "antecedent", "consequent", "freq", "antecedent_freq")
+    assert found == sorted((*sides, *numbers) for sides, numbers in brute_rules(counts, percent).items())
+    return found
+
+
+@pytest.mark.parametrize("percent", [0, 60])
+def test_consequents_of_any_size_equal_trying_every_split(spark, any_limits, monkeypatch, percent):
+    monkeypatch.setattr(derivation, "_LEVELS_PER_STEP", 2)
+    found = derive_from(spark, brute_frequent([*random_baskets(24), *["uvwxyz"] * 5], 5), percent)
+    assert max(len(consequent) for _, consequent, _, _ in found) == 5
+
+
+def test_the_splits_tried_follow_the_rules_kept(spark, monkeypatch):
+    tried, move = [], derivation._move_one_item
+
+    def note_moves(rules, carried, may_stay):
+        tried.append(move(rules, carried, may_stay=False).count())
+        return move(rules, carried, may_stay)
+
+    monkeypatch.setattr(derivation, "_move_one_item", note_moves)
+    # Each item halves a count, so only rules to one item reach a half.
+    counts = {itemset: 2 ** (11 - len(itemset)) for itemset in subset_counts(["abcdefghijk"])}
+    n_kept = len(derive_from(spark, counts, 50))
+    assert tried[0] == n_kept and not any(tried[2:]) and sum(tried) < 4 * n_kept < 3**11 / 3
+
+
 def test_rules_to_one_item_agree_with_mllib(spark, any_limits):
     baskets = random_baskets(21)
     model = FPGrowth(minSupport=7.5 / 80, minConfidence=0.5).fit(basket_frame(spark, baskets))
