@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketmine.functions.itemsets import as_itemset, holds_all
-from basketmine.operators.baskets import split_by_length, stored_baskets
+from basketmine.operators.baskets import item_counts, measure, split_by_length, stored_baskets
 from basketmine.operators.skew import join_lookup
 from basketmine.sources.scratch import fits_broadcast, lookup, materialize
 
 _PREFIX_LEN = 3
+# The order of items only affects the cost, so about this many baskets are enough to tell which are rare.
+_ORDERING_BASKETS = 1_000_000
 
 
 def to_candidates(rows: DataFrame, items_col: str) -> DataFrame:
@@ -29,41 +31,55 @@ def match_candidates(baskets: DataFrame, candidates: DataFrame, on: Sequence[str
     baskets, candidates = stored_baskets(baskets), materialize(candidates)
     columns = [*baskets.columns, *(name for name in candidates.columns if name not in on)]
     usual, long = split_by_length(baskets)
-    matches = _match_by_prefix(usual, candidates, list(on)).select(columns)
+    matches = _match_by_prefix(usual, _with_rarest(candidates, baskets), list(on)).select(columns)
     return matches if long is None else matches.union(_match_by_items(long, candidates, list(on)).select(columns))
 
 
+def _with_rarest(candidates: DataFrame, baskets: DataFrame) -> DataFrame:
+    """Store the candidates with ``_rarest``: the three of their items that the fewest baskets hold, in that order."""
+    sample = baskets.sample(min(1.0, _ORDERING_BASKETS / max(1, measure(baskets).n_baskets)), seed=0)
+    members = candidates.select("itemset", F.explode("itemset").alias("item"))
+    by_count = F.sort_array(F.collect_set(F.struct("freq", "item")))
+    orders = join_lookup(members, item_counts(sample), "item", "left").groupBy("itemset")
+    return materialize(candidates.join(orders.agg(F.slice(by_count.item, 1, _PREFIX_LEN).alias("_rarest")), "itemset"))
+
+
 def _match_by_prefix(baskets: DataFrame, candidates: DataFrame, on: list[str]) -> DataFrame:
-    """Grow each basket's prefixes an item at a time, dropping those that no candidate starts with.
+    """Grow each basket's prefixes an item at a time, dropping those that no candidate's rarest items start with.
 
-    Only candidates that share three items with a basket are compared with it in full. If they are
-    too large to broadcast, their distinct prefixes often are not.
+    A hot item is the rarest of hardly any set but itself, so it leads nowhere. Only candidates that share three
+    items with a basket are compared with it in full. If they are too large to broadcast, their prefixes often are not.
     """
-    is_small, size = fits_broadcast(candidates), F.size("items")
-    prefixes, position = baskets.withColumn("_prefix", F.slice("items", 1, 0)), F.lit(-1)
+    is_small = fits_broadcast(candidates)
+    prefixes = baskets.withColumns({"_prefix": F.slice("items", 1, 0), "_goes_on": F.lit(True)})
     for length in range(1, _PREFIX_LEN + 1):
-        # The position past the last item adds nothing, which ends the prefix of a short set.
-        prefixes = prefixes.withColumn("_position", F.explode(F.sequence(F.least(position + 1, size), size)))
-        position = F.col("_position")
-        prefixes = prefixes.withColumn("_prefix", F.concat("_prefix", F.slice("items", position + 1, 1)))
-        prefixes = prefixes.withColumn("_key", F.struct(*on, "_prefix"))
-        start = F.slice(F.sort_array("itemset"), 1, length).alias("_prefix")
-        wanted = candidates.withColumn("_key", F.struct(*on, start)).drop(*on)
+        prefixes = _lengthen(prefixes, on)
+        wanted = candidates.withColumn("_key", F.struct(*on, F.slice("_rarest", 1, length).alias("_prefix"))).drop(*on)
+        keys = wanted.groupBy("_key").agg(F.max(F.size("itemset") > length).alias("_goes_on"))
         if is_small:
-            prefixes = prefixes.join(F.broadcast(wanted), "_key", "inner" if length == _PREFIX_LEN else "left_semi")
-        elif fits_broadcast(keys := materialize(wanted.select("_key").distinct())):
-            prefixes = prefixes.join(F.broadcast(keys), "_key", "left_semi")
+            prefixes = prefixes.join(F.broadcast(wanted if length == _PREFIX_LEN else keys), "_key")
+        elif fits_broadcast(keys := materialize(keys)):
+            prefixes = prefixes.join(F.broadcast(keys), "_key")
         elif length < _PREFIX_LEN:
-            prefixes = _join_apart(prefixes, baskets, keys, on, "left_semi")
+            prefixes = _join_apart(prefixes, baskets, keys, on)
     if not is_small:
-        prefixes = _join_apart(prefixes, baskets, wanted, on, "inner")
+        prefixes = _join_apart(prefixes, baskets, wanted, on)
     return prefixes.where((F.size("itemset") <= _PREFIX_LEN) | holds_all("items", "itemset"))
 
 
-def _join_apart(prefixes: DataFrame, baskets: DataFrame, wanted: DataFrame, on: list[str], how: str) -> DataFrame:
+def _lengthen(prefixes: DataFrame, on: list[str]) -> DataFrame:
+    """Each prefix as it is, for the set that ends there, and with each of the basket's items if any set goes on."""
+    # The position past the last item adds nothing.
+    size = F.size("items")
+    positions = F.sequence(F.when(F.col("_goes_on"), 0).otherwise(size), size)
+    prefixes = prefixes.withColumn("_position", F.explode(positions))
+    prefixes = prefixes.withColumn("_prefix", F.concat("_prefix", F.slice("items", F.col("_position") + 1, 1)))
+    return prefixes.withColumn("_key", F.struct(*on, "_prefix")).drop("_goes_on")
+
+
+def _join_apart(prefixes: DataFrame, baskets: DataFrame, wanted: DataFrame, on: list[str]) -> DataFrame:
     """Join prefixes without their baskets, which are fetched again. Hot prefixes are not shuffled."""
-    bare = materialize(prefixes.select("basket_id", "_position", "_key"))
-    kept = join_lookup(bare, wanted, "_key", how)
+    kept = join_lookup(materialize(prefixes.select("basket_id", "_key")), wanted, "_key")
     return kept.select("*", "_key.*").join(baskets, ["basket_id", *on])
 
 
