@@ -6,6 +6,7 @@ shuffled one by one: they flow through the pruning filters into a partial count,
 
 from collections.abc import Sequence
 from itertools import chain
+from typing import Literal
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -13,9 +14,10 @@ from pyspark.sql import functions as F
 
 from basketmine.functions.exact import Ratio, as_fraction, at_least
 from basketmine.operators.baskets import encode_items, keep_items, longest_ids, measure, split_by_length, stored_baskets
+from basketmine.operators.buckets import bucket_count, in_frequent_buckets, saves_counters
 from basketmine.operators.skew import join_lookup
-from basketmine.operators.two_pass import MIN_LOCAL_COUNT, chunk_candidates, evaluate_candidates
-from basketmine.sources.scratch import fits_broadcast, materialize, spread, task_count
+from basketmine.operators.two_pass import MIN_LOCAL_COUNT, chunk_candidates, second_pass
+from basketmine.sources.scratch import fits_broadcast, materialize, materialize_measured, spread, task_count
 from basketmine.threshold import Threshold
 
 # No task pairs more than this many items of a long basket with as many others.
@@ -24,6 +26,8 @@ TILE = 500
 # A basket that is set aside takes one bit of a bigint.
 _MAX_SET_ASIDE = 63
 
+Buckets = int | Literal["auto"] | None
+
 
 def item_pairs(baskets: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """``(keep..., item_a, item_b)`` for the pairs in each stored basket, meant to be aggregated.
@@ -76,13 +80,13 @@ def member_pairs(members: DataFrame, group: str) -> DataFrame:
 
 
 def frequent_pairs(
-    baskets: DataFrame, threshold: Threshold, n_buckets: int | None = None, min_all_confidence: Ratio = 0
+    baskets: DataFrame, threshold: Threshold, n_buckets: Buckets = None, min_all_confidence: Ratio = 0
 ) -> DataFrame:
     """Every frequent pair with its exact count and the counts of its two items.
 
     Two-pass mining is used where the threshold allows it, and a count of the pairs that occur
-    otherwise. ``n_buckets`` asks for that count with a pass ahead of it that counts by hash bucket
-    (Park, Chen and Yu, 1995), so that pairs in an infrequent bucket need no counter of their own.
+    otherwise. Where that saves counters, a pass ahead of it counts by hash bucket (``buckets``).
+    ``n_buckets`` asks for that pass in any case, with so many buckets or, if ``"auto"``, as many as the data need.
     The result is the same in every case. ``min_all_confidence`` keeps only the pairs that are in
     that share of the baskets of their commoner item.
     """
@@ -91,7 +95,7 @@ def frequent_pairs(
     min_count = threshold.count_for(n_baskets)
     suits_chunks = n_buckets is None and min_count >= MIN_LOCAL_COUNT
     if suits_chunks and (candidates := chunk_candidates(baskets, threshold, max_len=2)) is not None:
-        found = materialize(evaluate_candidates(baskets, candidates, threshold))
+        found = materialize(second_pass(baskets, candidates, threshold))
         pairs = as_pairs(found, found.where(F.size("itemset") == 1).withColumn("item", F.get("itemset", 0)))
     else:
         pairs = _count_pairs(baskets, min_count, n_buckets, float(as_fraction(min_all_confidence)))
@@ -129,14 +133,15 @@ def both_ways(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.inline(F.array(seen_from("a", "b"), seen_from("b", "a"))))
 
 
-def _count_pairs(baskets: DataFrame, min_count: int, n_buckets: int | None, min_ratio: float) -> DataFrame:
+def _count_pairs(baskets: DataFrame, min_count: int, n_buckets: Buckets, min_ratio: float) -> DataFrame:
     """Count the pairs of frequent items whose own counts are within ``min_ratio`` of each other."""
     bit, paired = _set_aside_longest(baskets, min_count)
-    items = materialize(
+    items, (n_items,) = materialize_measured(
         baskets.select(bit.alias("aside"), F.explode("items").alias("item"))
         .groupBy("item")
         .agg(F.count("*").alias("freq"), F.bit_or("aside").alias("aside"))
-        .where(F.col("freq") >= min_count)
+        .where(F.col("freq") >= min_count),
+        F.count("*"),
     )
     if fits_broadcast(items):
         listed = items.toArrow().sort_by("item")
@@ -149,15 +154,19 @@ def _count_pairs(baskets: DataFrame, min_count: int, n_buckets: int | None, min_
         min_ratio = 0
     left, right = (items.toDF(*(f"{name}_{side}" for name in items.columns)) for side in "ab")
     key = ["code_a", "code_b"]
-    pairs = item_pairs(materialize(coded)).toDF(*key)
+    coded = stored_baskets(coded)
+    pairs = item_pairs(coded).toDF(*key)
     if min_ratio:
         pairs = pairs.join(left, key[0]).join(right, key[1])
         pairs = pairs.where(F.least("freq_a", "freq_b") + 1 >= F.greatest("freq_a", "freq_b") * min_ratio)
 
     # Baskets set aside can add to a pair afterwards, so fewer than min_count may be enough here.
-    min_seen = min_count - (measure(baskets).n_baskets - measure(paired).n_baskets)
+    min_seen = min_count - (measure(baskets).n_baskets - measure(coded).n_baskets)
+    n_pairs = measure(coded).n_pairs
+    if n_buckets == "auto" or (n_buckets is None and saves_counters(n_pairs, n_items, min_seen)):
+        n_buckets = bucket_count(n_pairs, min_seen)
     if n_buckets is not None:
-        pairs = _in_frequent_buckets(pairs.select(key), n_buckets, min_seen)
+        pairs = in_frequent_buckets(pairs.select(key), n_buckets, min_seen)
     return (
         pairs.groupBy(key)
         .count()
@@ -181,13 +190,3 @@ def _set_aside_longest(baskets: DataFrame, min_count: int) -> tuple[Column, Data
     bits = chain.from_iterable((F.lit(key), F.lit(1 << i).cast("bigint")) for i, key in enumerate(ids))
     bit = F.coalesce(F.try_element_at(F.create_map(*bits), "basket_id"), F.lit(0))
     return bit, baskets.where(~F.col("basket_id").isin(ids))
-
-
-def _in_frequent_buckets(pairs: DataFrame, n_buckets: int, min_count: int) -> DataFrame:
-    if n_buckets < 1:
-        raise ValueError(f"n_buckets must be at least 1, got {n_buckets}")
-    hashed = pairs.withColumn("bucket", F.pmod(F.xxhash64(*pairs.columns), F.lit(n_buckets)))
-    counts = hashed.groupBy("bucket").count()
-    frequent = materialize(counts.where(F.col("count") >= min_count).select("bucket"))
-    # With too many frequent buckets the filter would cost a shuffle and save little.
-    return hashed.join(F.broadcast(frequent), "bucket", "left_semi") if fits_broadcast(frequent) else pairs

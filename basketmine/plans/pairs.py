@@ -21,7 +21,7 @@ def frequent_pairs(spark: SparkSession, data_dir: str, n_buckets: int | None = N
 def hash_pruned_cart_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pair in 0.02% of the web orders, with counters only for pairs in frequent hash buckets."""
     baskets = cart_baskets(spark, data_dir)
-    return _with_support(pairs.frequent_pairs(baskets, Threshold(0.0002, floor=2), n_buckets=1 << 20))
+    return _with_support(pairs.frequent_pairs(baskets, Threshold(0.0002, floor=2), n_buckets="auto"))
 
 
 def order_part_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

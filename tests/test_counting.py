@@ -7,7 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from basketmine import Threshold, count_by, count_candidates, frequent_pairs, match_candidates, to_candidates
-from basketmine.operators import counting
+from basketmine.operators import buckets, containment, counting
+from basketmine.operators.baskets import stored_baskets
+from basketmine.operators.pairs import item_pairs
 from basketmine.operators.skew import join_lookup
 from basketmine.sources import scratch
 from tests.helpers import (
@@ -47,6 +49,44 @@ def test_each_basket_meets_each_candidate_it_holds_once(spark, any_limits):
     assert ("SortMergeJoin" in plan) == (scratch.BROADCAST_BYTES == 0)
 
 
+def test_a_hot_item_that_sorts_first_adds_no_prefixes(spark, monkeypatch):
+    steps, lengthen = [], containment._lengthen
+    monkeypatch.setattr(containment, "_lengthen", lambda *args: steps.append(lengthen(*args)) or steps[-1])
+    baskets = [["a", *(f"other{number}-{place}" for place in range(9))] for number in range(100)] + [["a", "rare7"]]
+    candidates = [["a"], *(["a", f"rare{number}"] for number in range(50))]
+    matches = match_candidates(basket_frame(spark, baskets), candidate_frame(spark, candidates))
+    assert matches.count() == 102 and max(step.count() for step in steps[1:]) < 110
+
+
+def test_a_million_candidates_take_one_read_of_the_baskets_and_stay_off_the_driver(spark, monkeypatch):
+    reads, collected, to_arrow = spark.sparkContext.accumulator(0), [], type(spark.range(0)).toArrow
+
+    def note_reads(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    monkeypatch.setattr(type(spark.range(0)), "toArrow", lambda some: collected.append(some.count()) or to_arrow(some))
+    lists = [random.Random(seed).sample(range(2_000), 12) for seed in range(3_000)]
+    baskets = basket_frame(spark, lists, "int")
+    candidates = spark.range(1_000_000).selectExpr("array(int(id div 1000), int(1000 + id % 1000)) AS itemset")
+    counts = count_by(baskets.mapInArrow(note_reads, baskets.schema), candidates).collect()
+    assert reads.value == 3_000 and max(collected) <= 2_000
+    expected = {(a, b): freq for (a, b), freq in brute_pairs(lists).items() if a < 1_000 <= b}
+    assert {tuple(itemset): freq for itemset, freq in counts} == expected
+
+
+@pytest.mark.parametrize("max_buckets", [1 << 25, 8_000])
+def test_buckets_rule_out_most_rare_pairs_however_little_may_be_broadcast(spark, monkeypatch, max_buckets):
+    monkeypatch.setattr(scratch, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(buckets, "MAX_BUCKETS", max_buckets)
+    lists = [random.Random(seed).sample(range(2, 3_000), 10) for seed in range(2_000)] + [[0, 1]] * 40
+    pairs = item_pairs(stored_baskets(basket_frame(spark, lists, "int")))
+    assert buckets.saves_counters(90_040, 3_000, 40) and not buckets.saves_counters(90_040, 3_000, 2)
+    kept = Counter(rows(buckets.in_frequent_buckets(pairs, buckets.bucket_count(90_040, 40), 40)))
+    assert kept[0, 1] == 40 and kept.total() < 50
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_hot_key_is_joined_apart_with_the_same_rows(spark, monkeypatch, how):
     monkeypatch.setattr(scratch, "BROADCAST_BYTES", 5_000)
@@ -71,7 +111,7 @@ def test_counts_by_group_include_the_null_group(spark, monkeypatch, limit, value
     assert keyed(counts) == Counter((number % 3 or None, itemset) for number, itemset in MATCHES)
 
 
-@pytest.mark.parametrize(("min_count", "n_buckets"), [(1, None), (4, None), (16, None), (4, 1), (4, 64)])
+@pytest.mark.parametrize(("min_count", "n_buckets"), [(1, None), (4, None), (16, None), (4, 1), (4, 64), (4, "auto")])
 def test_pairs_are_exact_by_every_route(spark, any_limits, min_count, n_buckets):
     counts = subset_counts(BASKETS, 1)
     expected = sorted(
