@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from basketmine.functions.exact import Ratio, as_fraction
 from basketmine.operators.baskets import measure, stored_baskets
 from basketmine.operators.counting import count_by, count_candidates, filter_support
-from basketmine.operators.levelwise import levelwise_itemsets
+from basketmine.operators.depth_first import expand_families, family_size, frequent_families
 from basketmine.operators.two_pass import MIN_LOCAL_COUNT, chunk_candidates
-from basketmine.sources.scratch import materialize
+from basketmine.sources.scratch import materialize, materialize_measured
 from basketmine.sources.store import TableStore
 from basketmine.threshold import Threshold
 
@@ -27,17 +27,23 @@ log = logging.getLogger(__name__)
 
 # Sets are tracked from this part of the threshold; the rest is room for the ceiling to rise in.
 _TRACKED_FROM = Fraction(9, 10)
+# Families with more sets than this, on average, are worth keeping as they are.
+_SETS_PER_FAMILY = 100
 
 
 class ItemsetTable:
     """The baskets delivered so far, and their itemsets of up to ``max_len`` items at one minimum support.
 
     While there are so few baskets that one is enough, every subset of a basket is frequent. A ``floor``
-    on the count, or ``max_len``, guards against that.
+    on the count, or ``max_len``, guards against that by changing the result. With ``condense`` it stays
+    exact: for as long as the sets are that many, only their families are stored, and ``read`` spells them
+    out on request. Such a table cannot tell its ``last_changes``.
     """
 
-    def __init__(self, store: TableStore, min_support: Ratio, floor: int = 1, max_len: int | None = None):
-        self._store = store
+    def __init__(
+        self, store: TableStore, min_support: Ratio, floor: int = 1, max_len: int | None = None, condense: bool = False
+    ):
+        self._store, self._condense = store, condense
         self._threshold = Threshold(min_support, floor=floor)
         self._max_len = max_len
         self._limits = {"min_support": str(as_fraction(min_support)), "floor": floor, "max_len": max_len}
@@ -65,20 +71,32 @@ class ItemsetTable:
         fresh = stored_baskets(baskets)
         n_baskets = n_before + measure(fresh).n_baskets
         store.append("baskets", fresh.select("basket_id", "items"))
+        store.drop("families")
         proposed, ceiling = self._propose(fresh)
-        counts = materialize(self._count_fresh(fresh, proposed))
-        unsure = counts.where(F.col("missed") > 0)
-        if not unsure.where(F.col("freq") + F.col("missed") >= self._threshold.count_for(n_baskets)).isEmpty():
-            counts = counts.where(F.col("missed") == 0).unionByName(self._recount(unsure))
-        store.replace("tracked", counts)
+        if proposed is None:
+            store.drop("tracked")
+        else:
+            store.replace("tracked", self._track(fresh, proposed, n_baskets))
         store.properties.update(self._limits, n_before=n_before, n_baskets=n_baskets, ceiling=ceiling)
 
     def read(self) -> DataFrame:
         """The frequent itemsets of all baskets."""
-        return filter_support(self._store.read("tracked").select("itemset", "freq"), self.n_baskets, self._threshold)
+        if self._store.has("families"):
+            counts = expand_families(self._store.read("families"), self._max_len)
+        else:
+            counts = self._store.read("tracked").select("itemset", "freq")
+        return filter_support(counts, self.n_baskets, self._threshold)
+
+    def n_splits(self) -> float:
+        """At most how many ways there are to split a frequent set in two. No set is spelt out to tell."""
+        has_families = self._store.has("families")
+        families = self._store.read("families") if has_families else self.read().withColumn("optional", F.array())
+        return families.agg(F.sum(family_size(self._max_len, ways=2))).first()[0] or 0
 
     def last_changes(self) -> DataFrame:
         """``(itemset, previous_freq, freq, status)``: sets ``kept``, ``gained`` or ``lost`` last time."""
+        if self._condense:
+            raise RuntimeError("a table that may be condensed does not keep its changes")
         previous_freq = (F.col("freq") - F.col("added")).alias("previous_freq")
         tracked = self._store.read("tracked").select("itemset", previous_freq, "freq")
         was_frequent = F.col("previous_freq") >= self._threshold.count_for(self._store.properties["n_before"])
@@ -86,6 +104,15 @@ class ItemsetTable:
         status = F.when(was_frequent & is_frequent, "kept").when(is_frequent, "gained").otherwise("lost")
         return tracked.where(was_frequent | is_frequent).withColumn("status", status)
 
+    def _track(self, fresh: DataFrame, proposed: DataFrame, n_baskets: int) -> DataFrame:
+        """The counts to keep, which are exact for every set that may be frequent."""
+        counts = materialize(self._count_fresh(fresh, proposed))
+        unsure = counts.where(F.col("missed") > 0)
+        may_be_frequent = F.col("freq") + F.col("missed") >= self._threshold.count_for(n_baskets)
+        if not self.n_baskets or unsure.where(may_be_frequent).isEmpty():
+            return counts
+        return counts.where(F.col("missed") == 0).unionByName(self._recount(unsure))
+
     def _count_fresh(self, fresh: DataFrame, proposed: DataFrame) -> DataFrame:
         """``(itemset, freq, missed, added)`` for the tracked and the proposed sets, with the fresh baskets."""
         ceiling, freq, missed = self._store.properties.get("ceiling", 0), F.col("freq"), F.col("missed")
@@ -104,8 +131,8 @@ class ItemsetTable:
         exact = count_candidates(self._store.read("baskets"), unsure)
         return unsure.select("itemset", "added", F.lit(0).alias("missed")).join(exact, "itemset")
 
-    def _propose(self, fresh: DataFrame) -> tuple[DataFrame, int]:
-        """Sets that must be tracked from now on, and the new ceiling for all others."""
+    def _propose(self, fresh: DataFrame) -> tuple[DataFrame | None, int]:
+        """Sets that must be tracked from now on, or none if families were stored instead, and the new ceiling."""
         n_fresh, everything = measure(fresh).n_baskets, self._store.read("baskets")
         min_count = self._threshold.count_for(self.n_baskets + n_fresh)
         fresh_count = max(MIN_LOCAL_COUNT, math.ceil(_TRACKED_FROM * self._threshold.count_for(n_fresh)))
@@ -120,4 +147,9 @@ class ItemsetTable:
                 if proposed is not None:
                     return proposed, ceiling
         # The sets just below the threshold can be countless, so only the frequent ones are tracked.
-        return levelwise_itemsets(everything, Threshold(min_count=min_count), self._max_len), min_count - 1
+        families = frequent_families(everything, min_count, self._max_len)
+        families, (mean_size,) = materialize_measured(families, F.avg(family_size(self._max_len)))
+        if self._condense and (mean_size or 0) > _SETS_PER_FAMILY:
+            self._store.replace("families", families)
+            return None, self.n_baskets + n_fresh
+        return expand_families(families, self._max_len), min_count - 1

@@ -1,5 +1,7 @@
 """Keeping rules current from a stream of carts, and answering a stream of carts from rules."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,11 +11,19 @@ from basketmine.operators.recommend import best_rule
 from basketmine.operators.rules import derive_rules
 from basketmine.streaming.base import CartStreamJob
 
+log = logging.getLogger(__name__)
+
+# Rules are written out while the frequent sets have at most this many splits, and so many more for each cart.
+MAX_SPLITS = 10_000_000
+_SPLITS_PER_CART = 100
+
 
 class RuleStream(CartStreamJob):
     """The exact rules of all carts so far, published as the table ``rules`` after each batch.
 
-    ``floor`` and ``max_len`` are those of ``ItemsetTable``. Set one if the first batches may be tiny.
+    Among very few carts, one long cart makes billions of rules by itself. The table is then withdrawn, the
+    store's property ``rules_pending`` says so, and ``result`` derives the rules on request. They are published
+    again as soon as more carts have raised the threshold. ``floor`` and ``max_len`` are those of ``ItemsetTable``.
     """
 
     def __init__(
@@ -27,15 +37,23 @@ class RuleStream(CartStreamJob):
     ):
         super().__init__(spark, folder)
         check_share("min_confidence", min_confidence)
-        self._itemsets = ItemsetTable(self.store, min_support, floor, max_len)
+        self._itemsets = ItemsetTable(self.store, min_support, floor, max_len, condense=True)
         self._min_confidence = min_confidence
 
     def update(self, batch: DataFrame) -> None:
         self._itemsets.add(self._stored(batch))
-        self.store.replace("rules", derive_rules(self._itemsets.read(), self._min_confidence))
+        n_splits, n_carts = self._itemsets.n_splits(), self._itemsets.n_baskets
+        self.store.properties["rules_pending"] = n_splits > MAX_SPLITS + _SPLITS_PER_CART * n_carts
+        self.store.drop("rules")
+        if self.store.properties["rules_pending"]:
+            log.warning("The %d carts so far allow %.3g rules, which are not written out yet", n_carts, n_splits)
+        else:
+            self.store.replace("rules", self.result())
 
     def result(self) -> DataFrame:
-        return self.store.read("rules")
+        if self.store.has("rules"):
+            return self.store.read("rules")
+        return derive_rules(self._itemsets.read(), self._min_confidence)
 
 
 class OfferStream(CartStreamJob):

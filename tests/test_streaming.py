@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 
 from basketmine import Threshold, derive_rules, frequent_itemsets
 from basketmine.cli import main
+from basketmine.plans.common import cart_baskets
 from basketmine.sources import store
 from basketmine.sources.tables import SCHEMAS, stream_table
 from basketmine.streaming.assembly import BasketAssemblyStream
@@ -101,6 +102,28 @@ def test_a_floor_keeps_a_long_cart_in_a_tiny_first_batch_from_stalling_the_rules
     assert rows(job.result(), "antecedent", "freq", "n_baskets") == [(("a",), 29, 30), (("b",), 29, 30)]
 
 
+def test_rules_are_pending_after_a_hundred_carts_and_exact_after_all(spark, land, folder, medium_tables):
+    table = pq.read_table(f"{medium_tables}/carts.parquet").sort_by("cart_id")
+    carts = [tuple(row.values()) for row in table.to_pylist()]
+    carts.insert(0, max(carts, key=lambda row: len(set(row[2] or []))))
+    RuleStream(spark, folder, 0.01, 0.6).catch_up(land("carts", carts[:100]))
+    job = RuleStream(spark, folder, 0.01, 0.6)
+    assert job.store.properties["rules_pending"] and not job.store.has("rules")
+    job.catch_up(land("carts", carts[100:]))
+    expected = derive_rules(frequent_itemsets(cart_baskets(spark, medium_tables), Threshold(0.01)), 0.6)
+    assert not job.store.properties["rules_pending"] and rows(job.store.read("rules")) == rows(expected)
+
+
+def test_pending_rules_are_derived_on_request(spark, land, folder, monkeypatch):
+    monkeypatch.setattr("basketmine.streaming.rules.MAX_SPLITS", 0)
+    monkeypatch.setattr("basketmine.operators.two_pass.MAX_LOCAL_SETS", 10)
+    monkeypatch.setattr("basketmine.jobs.incremental._SETS_PER_FAMILY", 2)
+    job = RuleStream(spark, folder, 0.2, 0.6)
+    job.catch_up(land("carts", [cart(0, "abcdef"), cart(1, "ab")]))
+    expected = frequent_itemsets(basket_frame(spark, ["abcdef", "ab"]), Threshold(0.2), method="fpgrowth")
+    assert job.store.names() == ["baskets", "families"] and rows(job.result()) == rows(derive_rules(expected, 0.6))
+
+
 def test_every_cart_gets_one_answer(spark, land, folder):
     carts = land("carts", [cart(1, "a"), cart(2, "ab"), cart(3, None)], [cart(1, "a"), cart(4, "abc")])
     job = OfferStream(spark, folder)
