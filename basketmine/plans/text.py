@@ -6,6 +6,7 @@ from basketmine.functions import utc
 from basketmine.operators import sketches, tokens
 from basketmine.operators.baskets import text_to_baskets
 from basketmine.operators.itemsets import frequent_itemsets
+from basketmine.operators.phrases import closed_phrases
 from basketmine.operators.ranking import number_rows
 from basketmine.plans.common import ITEMSET_COLUMNS, flat
 from basketmine.sources.results import write_table
@@ -49,6 +50,11 @@ def frequent_token_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     return flat(frequent_itemsets(baskets, Threshold(0.01)), *ITEMSET_COLUMNS, sep=" ")
 
 
+def frequent_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases in 0.01% of the text lines and at least five, without mere fragments of longer ones."""
+    return closed_phrases(read_table(spark, data_dir, "text_lines"), "line_text", Threshold(0.0001, floor=5))
+
+
 def approx_heavy_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tokens that make up 0.1% of the text, give or take 0.02%, without a count for every token."""
     lines = read_table(spark, data_dir, "text_lines")
