@@ -71,9 +71,10 @@ def keep_items(baskets: DataFrame, items: DataFrame, column: str = "items") -> D
 
 
 def translate_items(rows: DataFrame, column: str, table: DataFrame, old: str, new: str) -> DataFrame:
-    """Replace the items of a column of sets by a one-to-one ``table``, dropping those that it lacks. Every row stays.
+    """Replace the items of a column of sets by a ``table`` with a row for each, dropping those that it lacks.
 
-    The rows are shuffled only if the table is too large to broadcast.
+    Every row stays. The rows are shuffled only if the table is too large to broadcast. Items that
+    become equal may or may not be merged.
     """
     table = materialize(table)
     if fits_broadcast(table):

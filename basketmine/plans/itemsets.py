@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketmine.models.zones import assign_zones
 from basketmine.operators import itemsets as mining
 from basketmine.operators.anchored import tight_itemsets
 from basketmine.operators.assortment import choose_assortment
@@ -146,3 +147,8 @@ def greedy_basket_cover(spark: SparkSession, data_dir: str) -> DataFrame:
 def depot_assortment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five hundred products for a small depot, from which many web orders can be filled entirely."""
     return choose_assortment(cart_baskets(spark, data_dir), 500).withColumnRenamed("item", "sku")
+
+
+def picking_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All products spread over eight warehouse zones, none overloaded, so that a web order visits few of them."""
+    return assign_zones(cart_baskets(spark, data_dir), 8).withColumnRenamed("item", "sku")

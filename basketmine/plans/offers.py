@@ -4,12 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketmine.functions import utc
-from basketmine.operators.baskets import stored_baskets
+from basketmine.operators.allocation import allocate
+from basketmine.operators.baskets import stored_baskets, to_baskets, with_headers
 from basketmine.operators.itemsets import frequent_itemsets
 from basketmine.operators.pairs import frequent_pairs
 from basketmine.operators.recommend import broken_rules, hit_rates, recommend
 from basketmine.operators.rules import derive_rules, lift_at_least, pair_rules
+from basketmine.operators.skew import join_lookup
 from basketmine.plans.common import TRAINING_END, cart_baskets, receipt_baskets
+from basketmine.sources.scratch import materialize
+from basketmine.sources.tables import read_table
 from basketmine.threshold import Threshold
 
 
@@ -37,3 +41,21 @@ def rule_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
     baskets = stored_baskets(receipt_baskets(spark, data_dir))
     rules = derive_rules(frequent_itemsets(baskets, Threshold(0.005)), 0.9, single_consequent=True)
     return broken_rules(baskets, rules).toDF("receipt_id", "missing_sku", "n_rules", "confidence")
+
+
+def rule_coupon_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coupons for the products that a shopper has never bought, although rules lead there from what they have.
+
+    The most confident claims are served first. A shopper gets two coupons at most, and a product has enough
+    for 2% of the shoppers.
+    """
+    baskets = stored_baskets(receipt_baskets(spark, data_dir))
+    rules = materialize(derive_rules(frequent_itemsets(baskets, Threshold(0.005)), 0.3, single_consequent=True))
+    cards = read_table(spark, data_dir, "receipts").select("receipt_id", "shopper_id").dropna()
+    stock = Threshold(0.02).count_for(cards.select("shopper_id").distinct().count())
+    # Only products in some rule matter, which bounds what the busiest card can own.
+    in_rules = rules.select(F.explode(F.concat("antecedent", "consequent")).alias("item")).distinct()
+    bought = with_headers(baskets, cards, "receipt_id").select("shopper_id", F.explode("items").alias("item"))
+    owned = to_baskets(join_lookup(bought, in_rules, "item", "left_semi"), "shopper_id", "item")
+    claims = broken_rules(owned, rules).withColumnRenamed("confidence", "score")
+    return allocate(claims, per_basket=2, per_item=stock).toDF("shopper_id", "sku", "score")

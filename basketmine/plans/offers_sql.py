@@ -46,3 +46,14 @@ strong AS (
 candidate AS (SELECT DISTINCT itemset FROM strong), {MATCHED}
 SELECT id AS receipt_id, item AS missing_sku, count(*) AS n_rules, max(confidence) AS confidence
 FROM matched JOIN strong USING (itemset) ANTI JOIN held USING (id, item) GROUP BY id, item"""
+
+# Who qualifies for which coupon. Handing them out in turn is beyond one query.
+COUPON_CLAIMS = f"""
+WITH RECURSIVE {RECEIPT_BASKETS}, {frequent("0.005 * n")}, {SPLITS},
+shopper AS (
+    SELECT shopper_id, list(DISTINCT item) AS owned FROM receipts JOIN held ON id = receipt_id
+    WHERE shopper_id IS NOT NULL GROUP BY shopper_id)
+SELECT shopper_id, rhs[1] AS sku, max(freq / a) AS score
+FROM (SELECT *, unnest(owned) AS item FROM shopper) JOIN split ON lhs[-1] = item
+WHERE len(rhs) = 1 AND freq >= 0.3 * a AND list_has_all(owned, lhs) AND NOT list_has_any(owned, rhs)
+GROUP BY shopper_id, rhs"""
