@@ -62,8 +62,8 @@ class LanguageModel:
 def train_languages(docs: DataFrame, n_centroids: int = 4, max_examples: int = 1_000) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of the rows that have a language and a letter.
 
-    Document frequencies are counted over all of those. The ``n_centroids`` of a language are fitted,
-    in a task of its own, on at most ``max_examples`` different texts.
+    Document frequencies are counted over all of those, repeated rows too. The ``n_centroids`` of a language
+    are fitted, in a task of its own, on at most ``max_examples`` different texts.
     """
     labelled = docs.where(F.col("lang").isNotNull() & _has_letter("text")).select("lang", utf8("text").alias("text"))
     n_languages = docs.agg(F.count_distinct("lang")).first()[0]

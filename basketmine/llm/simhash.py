@@ -77,7 +77,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
     """``(doc_id, fingerprint, component_id)`` for every row, the last being the least id it is linked to.
 
     Documents link if their fingerprints differ in at most ``max_distance`` bits, and links chain. Texts
-    without words form one group. A null id joins its group but cannot name it.
+    without words form one group. A null id joins its group but cannot name it. An empty table gives no rows.
     """
     signed = materialize(docs.select("doc_id", simhash("text", shingle_words).alias("fingerprint")))
     shared = _least_of_group(signed, "doc_id", max_distance).where(~F.col("is_alone"))

@@ -37,7 +37,8 @@ def find_repeats(docs: DataFrame, min_bytes: int = 200) -> DataFrame:
 
     A string is repeated if it has ``min_bytes`` bytes and starts at two or more places, in one document
     or several; none of its occurrences is spared. Matches never cross documents. Null and short texts
-    have no repeats, and repeated rows repeat each other. A column named ``repeats`` is replaced.
+    have no repeats, and repeated rows repeat each other. A column named ``repeats`` is replaced, and an
+    empty table stays empty.
     """
     return _with_repeats(docs, min_bytes).select(F.inline(F.array(F.col("row").withField("repeats", F.col("repeats")))))
 

@@ -1,12 +1,14 @@
 """Toxicity scores from a bag of subwords (Joulin et al., 2017).
 
-A text is the mean of the embeddings of its character n-grams, and a linear softmax classifies that
-mean. Both are trained together. A misspelt insult keeps most of its n-grams, and so most of its score.
+A window of text is the mean of the embeddings of its character n-grams, and a linear softmax classifies that
+mean. Both are trained together, by sparse updates to a table with a row for every hash bucket. A misspelt insult
+keeps most of its n-grams, and so most of its score. A text scores as its worst window, wherever that starts, so
+that no amount of clean text around a passage can hide it.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,75 +17,78 @@ from pyspark.sql import functions as F
 
 from basketmine.llm.columns import utf8
 from basketmine.llm.fitting import sample_per_class, sum_arrays, without_near_copies
-from basketmine.llm.sparse import SPARSE_ROW, to_dense, to_sparse
 from basketmine.llm.words import Subwords, blocks
 from basketmine.sources.scratch import lookup, materialize, release
 
 TOXIC_SCORE = 0.7
-
-_SUBWORDS = Subwords(shortest=3, longest=7, bits=21)
-# Every bag also holds this many neutral subwords, so that one n-gram cannot decide a tiny text.
-_PADDING = 1_000
-# Bag columns below this are for no subword, and for all those outside the vocabulary.
-_FIRST_COLUMN = 2
-# The likelihood-ratio statistic that chance exceeds once in ten thousand times.
-_MIN_EVIDENCE = 15.1
-# With many labels even a slight excess is significant, and such common subwords would fill every bag.
-_MIN_RATIO = 2
-_BATCH_ROWS = 128
-_LEARNING_RATE = 0.02
+WINDOW_CHARS = 1_536
+SUBWORDS = Subwords(shortest=3, longest=7, bits=21)
+# A window has a slot for each character and length. Those where no n-gram starts, or past the end of a short
+# text, hold the zero vector, so that one n-gram cannot decide a tiny text.
+WINDOW_SLOTS = WINDOW_CHARS * (SUBWORDS.longest - SUBWORDS.shortest + 1)
+
+# The likelihood-ratio statistic at which a subword is as likely to be a mark of toxic texts as not.
+_EVEN_EVIDENCE = 10
+# With many labels even a slight excess is significant, so evidence is that of being this many times as common.
+_TELLING_RATIO = 2
+_BATCH_ROWS = 32
+_EMBEDDING_RATE = 0.1
+_SOFTMAX_RATES = (0.1, 0.5)
 _DROPOUT = 0.3
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The hash buckets of the subwords in use, an embedding for each, and the softmax layer."""
+    """An embedding for each hash bucket of subwords, and the softmax layer."""
 
-    vocabulary: np.ndarray
     embeddings: np.ndarray
     weights: np.ndarray
     bias: np.ndarray
 
     def score(self, text: Column | str) -> Column:
-        """The probability, from 0 to 1, that a whole text is toxic. Null scores as the empty text."""
+        """The probability, from 0 to 1, that the worst window of a text is toxic. Null scores as the empty text."""
+        # With two classes, only the difference of the logits matters, and each subword's part in it is one number.
+        parts = (self.embeddings @ np.diff(self.weights).astype(np.float32)).ravel() / WINDOW_SLOTS
+        bias = float(self.bias[1] - self.bias[0])
 
         @F.arrow_udf("double")
         def toxicity(texts: pa.Array) -> pa.Array:
-            means = np.concatenate([bags @ self.embeddings for bags in _bags(texts, self.vocabulary)])
-            return pa.array(_softmax(means @ self.weights + self.bias)[:, 1].round(6))
+            return pa.array(_sigmoid(np.array([total for total, _ in _best_windows(texts, parts)]) + bias).round(6))
 
         return toxicity(utf8(text))
 
 
+class Bags(NamedTuple):
+    """The distinct ``buckets`` of some windows, and for each subword its window and its bucket's place."""
+
+    buckets: np.ndarray
+    windows: np.ndarray
+    places: np.ndarray
+
+
 def train_toxicity(
-    docs: DataFrame,
-    labels: DataFrame,
-    max_examples: int = 5_000,
-    max_subwords: int = 4_096,
-    n_dimensions: int = 8,
-    n_steps: int = 600,
+    docs: DataFrame, labels: DataFrame, max_examples: int = 5_000, n_dimensions: int = 4, n_steps: int = 400
 ) -> ToxicityModel:
     """Learn from the documents that ``labels`` (``doc_id``, ``toxic``: 0 or 1) covers.
 
-    The sample is that of ``labelled_texts``, in which near copies count once. The ``max_subwords``
-    n-grams that tell the classes apart best get embeddings; all others count as zero vectors. With one
-    class only, all texts get that class; with no labels, all score 0.5.
+    The sample is that of ``labelled_texts``, in which near copies count once. Every subword can learn, the faster
+    the likelier its counts make it a mark of toxic texts. A text is trained on through its most suspect window,
+    which for a clean one is the hardest. With one class only, all texts get that class; with no labels, all score 0.5.
     """
     n_tasks = docs.sparkSession.sparkContext.defaultParallelism
     sample = materialize(labelled_texts(docs, labels, max_examples).repartition(n_tasks))
     examples = without_near_copies(sample, "toxic")
-    choose = partial(_choose_subwords, limit=max_subwords)
-    vocabulary = sum_arrays(examples, _count_holders, (2, 1 << _SUBWORDS.bits), choose)
+    suspicion = sum_arrays(examples, _count_holders, (2, 1 << SUBWORDS.bits), _suspicion)
 
-    @F.arrow_udf(SPARSE_ROW)
-    def bag(texts: pa.Array) -> pa.Array:
-        return to_sparse(_bags(texts, vocabulary))
+    @F.arrow_udf("binary")
+    def window(texts: pa.Array) -> pa.Array:
+        found = (codes for _, codes in _best_windows(texts, suspicion))
+        return pa.array([codes.tobytes().decode("utf-32-le").encode() for codes in found], pa.binary())
 
-    table = examples.select(F.xxhash64("text", "toxic").alias("draw"), bag("text").alias("bag"), "toxic").toArrow()
+    table = examples.select(F.xxhash64("text", "toxic").alias("draw"), window("text").alias("text"), "toxic").toArrow()
     release(sample)
     table = table.sort_by("draw")
-    layers = _fit(table["bag"].combine_chunks(), table["toxic"].to_numpy(), len(vocabulary), n_dimensions, n_steps)
-    return ToxicityModel(vocabulary, *layers)
+    return _fit(table["text"].combine_chunks(), table["toxic"].to_numpy(), suspicion, n_dimensions, n_steps)
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
@@ -103,71 +108,93 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, max_score: float = TOXIC_S
     return docs.where(model.score("text") < max_score)
 
 
+def gradients(
+    bags: Bags, is_toxic: np.ndarray, vectors: np.ndarray, weights: np.ndarray, bias: np.ndarray
+) -> list[np.ndarray]:
+    """The gradients of the mean cross-entropy by what the bags' buckets add to a mean, the weights and the bias."""
+    n_windows, towards_toxic = len(is_toxic), np.array([-1, 1], vectors.dtype)
+    direction = weights @ towards_toxic
+    logits = np.bincount(bags.windows, (vectors @ direction)[bags.places], n_windows) + bias @ towards_toxic
+    errors = (_sigmoid(logits) - is_toxic) / n_windows
+    blame = np.bincount(bags.places, errors[bags.windows], len(vectors)).astype(vectors.dtype)
+    return [np.outer(blame, direction), np.outer(blame @ vectors, towards_toxic), errors.sum() * towards_toxic]
+
+
 def _count_holders(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
     """Per class and bucket, the texts that hold it. Bucket 0 is in every text, and so counts them."""
-    counts = np.zeros((2, 1 << _SUBWORDS.bits), np.int32)
+    counts = np.zeros((2, 1 << SUBWORDS.bits), np.int32)
     is_toxic = batch["toxic"].to_numpy(zero_copy_only=False)
     for label in (0, 1):
         for block in blocks(batch["text"].filter(is_toxic == label)):
-            owners = block.owners().astype(np.uint32) << _SUBWORDS.bits
-            cells = np.sort(np.concatenate([owners | found for found in _SUBWORDS.buckets(block.codes)]))
+            owners = block.owners().astype(np.uint32) << SUBWORDS.bits
+            cells = np.sort(np.concatenate([owners | found for found in SUBWORDS.buckets(block.codes)]))
             cells = cells[np.append(True, cells[1:] != cells[:-1])]
             np.add.at(counts[label], cells % counts.shape[1], np.int32(1))
     yield counts
 
 
-def _choose_subwords(holders: np.ndarray, limit: int) -> np.ndarray:
-    """The buckets that toxic texts hold far more often than others, by the likelihood ratio of that."""
-    sizes = holders[:, :1].astype(float)
-    buckets = np.flatnonzero((holders[1] > 1) & (holders[1] * sizes[0] > _MIN_RATIO * holders[0] * sizes[1]))
-    evidence = np.zeros(len(buckets))
-    for seen in (holders[:, buckets], sizes - holders[:, buckets]):
-        expected = sizes * seen.sum(axis=0) / max(1, sizes.sum())
-        evidence += 2 * (seen * np.log(np.maximum(seen, 1) / np.maximum(expected, 1e-9))).sum(axis=0)
-    best = np.argsort(-evidence, kind="stable")[:limit]
+def _suspicion(holders: np.ndarray) -> np.ndarray:
+    """For each bucket, the chance that toxic texts hold it far more often than others. It is 0 for bucket 0 only."""
+    rates = holders[:, :1] * np.array([[1.0], [_TELLING_RATIO]])
+    above = np.flatnonzero(holders[1] * rates[0] > holders[0] * rates[1])
+    seen, evidence = holders[:, above], np.zeros(holders.shape[1], np.float32)
+    expected = seen.sum(axis=0) * rates / max(1, rates.sum())
+    evidence[above] = 2 * (seen * np.log(np.maximum(seen, 1) / expected)).sum(axis=0)
     # A handful of labels proves nothing, but their best subwords still beat having none.
-    return buckets[best[evidence[best] >= min(_MIN_EVIDENCE, evidence.max(initial=0) / 2)]]
-
-
-def _bags(texts: pa.Array, vocabulary: np.ndarray) -> Iterator[np.ndarray]:
-    """For each text, the share of its subwords that each entry of the vocabulary has."""
-    columns = np.ones(1 << _SUBWORDS.bits, np.min_scalar_type(_FIRST_COLUMN + len(vocabulary)))
-    columns[0] = 0
-    columns[vocabulary] = _FIRST_COLUMN + np.arange(len(vocabulary))
-    for counts in _SUBWORDS.count(texts, columns):
-        yield counts[:, _FIRST_COLUMN:] / (counts.sum(axis=1, keepdims=True) + _PADDING)
-
-
-def _fit(
-    bags: pa.ListArray, is_toxic: np.ndarray, n_subwords: int, n_dimensions: int, n_steps: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Embeddings, weights and bias, by Adam on the cross-entropy of mini-batches."""
+    chances = _sigmoid(evidence - min(_EVEN_EVIDENCE, evidence.max() / 2))
+    chances[0] = 0
+    return chances
+
+
+def _best_windows(texts: pa.Array, values: np.ndarray) -> Iterator[tuple[float, np.ndarray]]:
+    """For each text, the highest sum of its buckets' ``values`` over a window, and the codes of that window."""
+    parts = []
+    for block in blocks(texts):
+        found = sum(values.take(buckets) for buckets in SUBWORDS.buckets(block.codes))
+        for start, end in zip(block.bounds.tolist(), block.bounds[1:].tolist()):
+            parts.append((found[start:end], block.codes[start:end]))
+            if block.is_open and end == len(found):
+                continue
+            own, codes = map(np.concatenate, zip(*parts))
+            sums, width, parts = np.append(0, own.cumsum(dtype=float)), min(WINDOW_CHARS, len(own)), []
+            first = (sums[width:] - sums[:-width]).argmax()
+            yield sums[first + width] - sums[first], codes[first : first + width]
+
+
+def _bags(windows: pa.Array) -> Bags:
+    cells, n_before = [], 0
+    for block in blocks(windows):
+        owners = (block.owners() + n_before).astype(np.uint32)
+        cells += [(buckets * len(windows) + owners)[buckets > 0] for buckets in SUBWORDS.buckets(block.codes)]
+        n_before += len(block.bounds) - 1
+    buckets, owners = np.divmod(np.sort(np.concatenate(cells)).astype(np.int64), len(windows))
+    is_new = np.diff(buckets, prepend=0) > 0
+    return Bags(buckets[is_new], owners, np.cumsum(is_new) - 1)
+
+
+def _fit(windows: pa.Array, is_toxic: np.ndarray, speeds: np.ndarray, n_dimensions: int, n_steps: int) -> ToxicityModel:
+    """AdaGrad on the cross-entropy of mini-batches. A step touches only the rows of the subwords in its batch."""
     rng = np.random.default_rng(0)
-    layers = [np.zeros((n_subwords, n_dimensions)), rng.normal(0, 0.3, (n_dimensions, 2)), np.zeros(2)]
-    embeddings, weights, bias = layers
-    means, squares = ([np.zeros_like(layer) for layer in layers] for _ in range(2))
-    scales = _step_scales(bags, is_toxic, n_subwords)
-    for step in range(1, n_steps + 1 if len(bags) else 0):
-        rows = rng.integers(len(bags), size=_BATCH_ROWS)
-        survives = (rng.random(n_subwords) >= _DROPOUT) / (1 - _DROPOUT)
-        inputs = to_dense(bags.take(rows), n_subwords) * (scales * survives)
-        hidden = inputs @ embeddings
-        errors = (_softmax(hidden @ weights + bias) - np.eye(2)[is_toxic[rows].astype(int)]) / _BATCH_ROWS
-        gradients = [inputs.T @ (errors @ weights.T), hidden.T @ errors, errors.sum(axis=0)]
-        for layer, gradient, mean, square in zip(layers, gradients, means, squares):
-            mean += 0.1 * (gradient - mean)
-            square += 0.001 * (gradient**2 - square)
-            layer -= _LEARNING_RATE * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
-    return embeddings * scales[:, None], weights, bias
-
-
-def _step_scales(bags: pa.ListArray, is_toxic: np.ndarray, n_subwords: int) -> np.ndarray:
-    """How fast each embedding moves: the rarer its subword is in clean texts, the faster."""
-    columns, shares = bags.filter(~is_toxic).flatten().flatten()
-    squares = np.bincount(columns, shares.to_numpy() ** 2, n_subwords) / max(1, (~is_toxic).sum())
-    return 1 / (0.01 + 200 * np.sqrt(squares))
-
-
-def _softmax(logits: np.ndarray) -> np.ndarray:
-    odds = np.exp(logits - logits.max(axis=1, keepdims=True))
-    return odds / odds.sum(axis=1, keepdims=True)
+    table, row_squares = np.zeros((len(speeds), n_dimensions), np.float32), np.full(len(speeds), 1e-4, np.float32)
+    weights = rng.normal(size=(n_dimensions, 2)).astype(np.float32)
+    weights /= np.linalg.norm(np.diff(weights))
+    softmax, squares = (weights, np.zeros(2, np.float32)), np.full(2, 1e-8)
+    for _ in range(n_steps if len(windows) else 0):
+        rows = rng.integers(len(windows), size=_BATCH_ROWS)
+        bags = _bags(windows.take(rows))
+        survives = (rng.random((len(bags.buckets), 1), np.float32) >= _DROPOUT) / np.float32(1 - _DROPOUT)
+        vectors = table.take(bags.buckets, axis=0)
+        by_vectors, *by_softmax = gradients(bags, is_toxic[rows], vectors * survives, *softmax)
+        by_vectors *= survives
+        row_squares[bags.buckets] += np.einsum("ij,ij->i", by_vectors, by_vectors)
+        steps = _EMBEDDING_RATE * speeds[bags.buckets] / np.sqrt(row_squares[bags.buckets])
+        table[bags.buckets] = vectors - steps[:, None] * by_vectors
+        squares += [np.square(gradient).sum() for gradient in by_softmax]
+        for layer, gradient, step in zip(softmax, by_softmax, _SOFTMAX_RATES / np.sqrt(squares)):
+            layer -= step * gradient
+    table *= WINDOW_SLOTS
+    return ToxicityModel(table, *softmax)
+
+
+def _sigmoid(logits: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -logits))

@@ -1,10 +1,15 @@
 """Toxicity and language models, scored on made-up texts that they have not seen."""
 
+import math
 import random
+import re
+from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from basketmine.llm import toxicity as subword_model
 from basketmine.llm.language_id import train_languages
 from basketmine.llm.toxicity import TOXIC_SCORE, drop_toxic, labelled_texts, train_toxicity
 from tests.helpers import frame, rows
@@ -25,6 +30,19 @@ def insulting(seed, insults):
     return f"{prose(seed, 100)} {' '.join(random.Random(seed).choices(insults, k=3))}"
 
 
+def brute_subwords(text, lengths, bits):
+    """The place and the hash bucket of each character n-gram of each word, with a mark at either end of the word."""
+    for word in re.finditer(r"[^\W_]+", text.casefold()):
+        codes = [0, *map(ord, word.group()), 0]
+        for start in range(len(codes)):
+            value = 0
+            for length, code in enumerate(codes[start : start + max(lengths)], 1):
+                value = (value + code + 1) * 0x9E3779B1 % 2**32
+                value = (value ^ value >> 15) * 0x85EBCA6B % 2**32
+                if length in lengths and (length > 1 or code):
+                    yield word.start() + start, max(1, value >> 32 - bits)
+
+
 @pytest.fixture(scope="module")
 def toxicity(spark):
     texts = [insulting(number, INSULTS) if number % 4 == 0 else prose(number, 100) for number in range(200)]
@@ -44,12 +62,69 @@ def test_unseen_misspellings_are_toxic_and_clean_texts_stay(spark, toxicity):
     assert_keeps_columns(kept, docs)
 
 
+def test_a_toxic_passage_is_found_wherever_it_lies_in_clean_text(spark, toxicity):
+    texts = [f"{prose(n, n)} {insulting(n, INSULTS)} {prose(-n, 3_500)}" for n in (0, 155, 3_500, 21_730, 40_000)]
+    assert drop_toxic(documents(spark, texts), toxicity).isEmpty()
+
+
+def test_every_subword_of_the_examples_has_learned_something(toxicity):
+    buckets = [bucket for _, bucket in brute_subwords(prose(1, 100), range(3, 8), 21)]
+    assert toxicity.embeddings[buckets].any(axis=1).all()
+
+
+def test_scores_equal_the_softmax_of_the_worst_windows_mean(spark, toxicity):
+    texts, expected = ["", "Gruntwig!", insulting(1, ["snaz"]), f"blorp {prose(1, 300)} grunt {prose(2, 99)} lebub"], []
+    for text in texts:
+        at_place = np.zeros((len(text) + 2, toxicity.embeddings.shape[1]))
+        for place, bucket in brute_subwords(text, range(3, 8), 21):
+            at_place[place] += toxicity.embeddings[bucket]
+        windows = (at_place[start : start + 1_536] for start in range(max(1, len(at_place) - 1_535)))
+        odds = [np.exp(window.sum(axis=0) / (5 * 1_536) @ toxicity.weights + toxicity.bias) for window in windows]
+        expected.append(max(toxic / (clean + toxic) for clean, toxic in odds))
+    scores = [score for _, score in rows(documents(spark, texts).select("doc_id", toxicity.score("text")))]
+    assert scores == pytest.approx(expected, abs=1e-5)
+
+
+def test_gradients_equal_finite_differences():
+    rng, labels = np.random.default_rng(0), np.array([1, 0, 1])
+    bags = subword_model.Bags(np.arange(5), rng.integers(3, size=20), rng.integers(5, size=20))
+    vectors, weights, bias = layers = [rng.normal(0, 0.3, shape) for shape in [(5, 4), (4, 2), 2]]
+
+    def loss():
+        odds = np.exp([vectors[bags.places[bags.windows == n]].sum(axis=0) @ weights + bias for n in range(3)])
+        return -np.log(odds[range(3), labels] / odds.sum(axis=1)).mean()
+
+    for layer, gradient in zip(layers, subword_model.gradients(bags, labels, *layers)):
+        for cell in np.ndindex(layer.shape):
+            before = loss()
+            layer[cell] += 1e-7
+            assert (loss() - before) / 1e-7 == pytest.approx(gradient[cell], abs=1e-4)
+
+
+def test_language_scores_equal_cosines_worked_out_by_hand(spark):
+    known = [(prose(n, 20, kinds[0]), lang) for lang, kinds in SYLLABLES.items() for n in (0, 1, 2, 2)]
+    model, texts = train_languages(frame(spark, known, "text string, lang string")), ["Kaque lomi", "ÖSCH, ung!", "x"]
+
+    def counts(text):
+        return Counter(bucket for _, bucket in brute_subwords(text, (1, 2, 3), 14))
+
+    holders = Counter(bucket for text, _ in known for bucket in counts(text))
+    found = rows(documents(spark, texts).select("doc_id", F.inline(F.array(model.identify("text")))))
+    for text, (_, lang, score, _) in zip(texts, found):
+        vector = {key: n**0.5 * (math.log(13 / (1 + holders[key])) + 1) for key, n in counts(text).items()}
+        cosines = model.centroids[:, list(vector)] @ list(vector.values()) / math.hypot(*vector.values())
+        assert (lang, score) == (model.languages[cosines.argmax()], pytest.approx(cosines.max(), abs=1e-4))
+
+    twins = train_languages(frame(spark, [("same", "zz"), ("same", "aa")], "text string, lang string"))
+    assert rows(documents(spark, ["same"]).select(twins.identify("text").lang)) == [("aa",)]
+
+
 def test_many_near_copies_of_one_toxic_text_do_not_crowd_out_the_insults(spark):
     usual = [insulting(number, INSULTS) if number % 4 == 0 else prose(number, 100) for number in range(200)]
     bystander = prose("copied", 600, ["qu", "ex", "yb", "oj", "wa", "ch"])
     texts = usual + [f"{number} {bystander} gruntwig" for number in range(150)]
     labels = [(number, int(number % 4 == 0 or number >= 200)) for number in range(len(texts))]
-    model = train_toxicity(documents(spark, texts), frame(spark, labels, LABELS), max_subwords=300)
+    model = train_toxicity(documents(spark, texts), frame(spark, labels, LABELS))
     assert rows(drop_toxic(documents(spark, [bystander, insulting("new", ["blorphead"])]), model), "doc_id") == [(0,)]
 
 

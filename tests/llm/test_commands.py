@@ -17,7 +17,7 @@ from tests.llm.test_reports import write_tables
 MODELS = [
     DecisionList([[Condition("n_words", False, 12.5), Condition("symbol_share", True, 0.1)]]),
     LanguageModel(np.ones(3, np.float32), np.eye(2, 3, dtype=np.float32), ["de", "en"], np.array([0.2, 0.3])),
-    ToxicityModel(np.zeros(0, np.int64), np.zeros((0, 2)), np.eye(2), np.ones(2)),
+    ToxicityModel(np.zeros((4, 2)), np.eye(2), np.ones(2)),
 ]
 
 
