@@ -4,11 +4,11 @@ Every overlapping passage of every document is compared with the items by cosine
 a randomised SVD (``passage_space``). Candidates are confirmed by their longest common subsequence with
 the item and by its answer (``leak_search``). Word-for-word excerpts are found exactly in the same pass
 (``word_runs``). The corpus is read, but never shuffled: the benchmark goes to the tasks, in blocks of
-bounded size.
+bounded size that all use the same space.
 """
 
-import logging
 from collections.abc import Iterator
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -18,16 +18,15 @@ from pyspark.sql.types import DataType
 
 from basketmine.llm.columns import or_empty, utf8
 from basketmine.llm.leak_search import MIN_PARAPHRASE_WORDS, Item, LeakRules, LeakSearch
-from basketmine.llm.passage_space import as_words, fit_passage_space, word_hashes
-from basketmine.sources.scratch import materialize, release
-
-log = logging.getLogger(__name__)
+from basketmine.llm.passage_space import PassageSpace, as_words, fit_passage_space, word_hashes
+from basketmine.operators.skew import join_lookup
+from basketmine.sources.scratch import materialize
 
 # A few words with fewer letters and digits than this turn up in any large corpus by chance.
 MIN_ITEM_CHARS = 12
-BLOCK_WORDS = 200_000
+BLOCK_WORDS = 500_000
 
-_LEAKS = "array<struct<item_id: bigint, overlap: double, has_answer: boolean, cosine: double>>"
+_LEAKS = "array<struct<item_id: bigint, overlap: double, has_answer: boolean, cosine: double, is_short: boolean>>"
 _SENTENCE_END = r"(?<=[.!?:])\s+(?=\S)|\n(?=\S)"
 
 
@@ -46,12 +45,16 @@ def find_leaks(
     SVD sees at most ``max_sample_docs`` documents; all are searched.
 
     Null and empty texts hold nothing, and each row is judged by itself. Items of under five words are found
-    word for word only. If they also have under twelve letters and digits, they are left out and counted in
-    a warning; here each character of a script without spaces is a word. Repeated items count once, and a
-    null answer is never present. A column named ``leaks`` is replaced.
+    word for word only; here each character of a script without spaces is a word. If they also have under twelve
+    letters and digits, they may well be there by chance, and their ids are in ``short_matches`` instead.
+    Repeated items count once, items without a word are nowhere, and a null answer is never present. Columns
+    with the two names are replaced, and an empty table stays empty.
     """
-    found = _with_leaks(docs, _searches(docs, benchmark, answer_col, rules, rank, max_sample_docs))
-    return found.select(F.col("row").withField("leaks", F.col("leaks")).alias("row")).select("row.*")
+    found = _with_leaks(docs, benchmark, answer_col, rules, rank, max_sample_docs)
+    leaks = F.transform(F.filter("leaks", lambda leak: ~leak.is_short), lambda leak: leak.dropFields("is_short"))
+    short_matches = F.filter("leaks", lambda leak: leak.is_short).item_id
+    row = F.col("row").withField("leaks", leaks).withField("short_matches", short_matches)
+    return found.select(row.alias("row")).select("row.*")
 
 
 def drop_contaminated(
@@ -61,48 +64,48 @@ def drop_contaminated(
     rules: LeakRules = LeakRules(),
     rank: int = 128,
     max_sample_docs: int = 1_000,
+    drop_short: bool = False,
 ) -> DataFrame:
-    """The rows in which ``find_leaks`` finds nothing, with all their columns."""
-    found = _with_leaks(docs, _searches(docs, benchmark, answer_col, rules, rank, max_sample_docs))
-    return found.where(F.size("leaks") == 0).select("row.*")
+    """The rows without ``leaks``, with all their columns. With ``drop_short``, those with ``short_matches`` go too."""
+    found = _with_leaks(docs, benchmark, answer_col, rules, rank, max_sample_docs)
+    return found.where(~F.exists("leaks", lambda leak: ~leak.is_short | drop_short)).select("row.*")
 
 
-def _searches(
-    docs: DataFrame, benchmark: DataFrame, answer_col: str | None, rules: LeakRules, rank: int, max_sample_docs: int
-) -> Iterator[LeakSearch]:
-    """A search for each block of about ``BLOCK_WORDS`` words of the benchmark."""
+def _items(benchmark: DataFrame, answer_col: str | None) -> DataFrame:
+    """The distinct items that have a word, stored with the fields of ``Item``."""
     answer = F.col(answer_col) if answer_col else F.element_at(F.split("text", _SENTENCE_END), -1)
     items = benchmark.select("item_id", "text", answer.alias("answer")).distinct()
-    items = items.select(
-        "item_id",
-        word_hashes("text").alias("words"),
-        word_hashes("answer").alias("answer"),
-        word_hashes("text", split_unspaced=True).alias("units"),
-        word_hashes("answer", split_unspaced=True).alias("answer_units"),
-        F.regexp_count(or_empty("text"), F.lit(r"[\p{L}\p{M}\p{N}]")).alias("n_chars"),
-    )
-    items = materialize(items)
-    is_sought = (F.col("n_chars") >= MIN_ITEM_CHARS) | (F.size("units") >= MIN_PARAPHRASE_WORDS)
-    n_words, n_left_out = items.agg(F.sum(F.when(is_sought, F.size("units"))), F.count_if(~is_sought)).first()
-    if n_left_out:
-        log.warning("Benchmark items too short to be told from chance, and left out: %d", n_left_out)
-    items, n_blocks = items.where(is_sought), -(-(n_words or 0) // BLOCK_WORDS)
+    items = items.withColumns({"words": word_hashes("text"), "answer": word_hashes("answer")})
+    n_chars, n_spaced = (F.regexp_count(or_empty("text"), F.lit(rf"[\p{{L}}\p{{M}}\p{{N}}]{run}")) for run in ("", "+"))
+    n_words = F.size("words")
+    is_short = (n_chars < MIN_ITEM_CHARS) & (n_words < MIN_PARAPHRASE_WORDS)
+    items = items.withColumns({"is_unspaced": n_words > 2 * n_spaced, "is_short": is_short})
+    return materialize(items.select(*Item._fields)).where(n_words > 0)
+
+
+def _with_leaks(
+    docs: DataFrame, benchmark: DataFrame, answer_col: str | None, rules: LeakRules, rank: int, max_sample_docs: int
+) -> DataFrame:
+    """``(row, leaks)``. With several blocks of items, each pass stores only its finds and their texts' digests."""
+    items, rows = _items(benchmark, answer_col), docs.select(F.struct("*").alias("row"))
+    n_blocks = -(-(items.agg(F.sum(F.size("words"))).first()[0] or 0) // BLOCK_WORDS)
+    if not n_blocks:
+        return rows.withColumn("leaks", F.array().cast(_LEAKS))
+    searches = _searches(items, n_blocks, fit_passage_space(docs, items, rank, max_sample_docs), rules)
+    if n_blocks == 1:
+        return rows.withColumn("leaks", F.sort_array(_leaks_in("row.text", next(searches))))
+    rows = rows.withColumn("digest", F.sha2(utf8("row.text"), 256))
+    finds = (rows.select("digest", _leaks_in("row.text", search).alias("leaks")) for search in searches)
+    finds = reduce(DataFrame.union, (materialize(found.where(F.size("leaks") > 0).distinct()) for found in finds))
+    finds = finds.groupBy("digest").agg(F.sort_array(F.flatten(F.collect_list("leaks"))).alias("leaks"))
+    return join_lookup(rows, finds, "digest", "left").withColumn("leaks", F.coalesce("leaks", F.array()))
+
+
+def _searches(items: DataFrame, n_blocks: int, space: PassageSpace, rules: LeakRules) -> Iterator[LeakSearch]:
     for number in range(n_blocks):
-        block = items.where(F.pmod(F.xxhash64("item_id", "words"), F.lit(n_blocks)) == number)
-        if len(table := block.toArrow()):
-            columns = table["item_id"].to_pylist(), *(as_words(table[name]) for name in Item._fields[1:])
-            yield LeakSearch(list(map(Item, *columns)), fit_passage_space(docs, block, rank, max_sample_docs), rules)
-
-
-def _with_leaks(docs: DataFrame, searches: Iterator[LeakSearch]) -> DataFrame:
-    """``(row, leaks)``. Each block's finds are stored before the next is applied, so a task holds one block."""
-    stored = found = docs.select(F.struct("*").alias("row"), F.array().cast(_LEAKS).alias("leaks"))
-    for number, search in enumerate(searches):
-        if number:
-            spent, stored = stored, materialize(found)
-            release(spent)
-        found = stored.withColumn("leaks", F.sort_array(F.concat("leaks", _leaks_in("row.text", search))))
-    return found
+        if len(block := items.where(F.pmod(F.xxhash64("item_id", "words"), F.lit(n_blocks)) == number).toArrow()):
+            fields = (as_words(field) if pa.types.is_list(field.type) else field.to_pylist() for field in block.columns)
+            yield LeakSearch(list(map(Item, *fields)), space, rules)
 
 
 def _leaks_in(text: str, search: LeakSearch) -> Column:

@@ -47,22 +47,23 @@ class LeakRules(NamedTuple):
 
 
 class Leak(NamedTuple):
-    """The evidence that a text holds a benchmark item. One found character by character has no cosine."""
+    """The evidence that a text holds a benchmark item."""
 
     item_id: int | None
     overlap: float
     has_answer: bool
-    cosine: float | None
+    cosine: float
+    is_short: bool
 
 
 class Item(NamedTuple):
-    """A benchmark item and its answer, as word hashes. In ``units``, unspaced scripts have one per character."""
+    """A benchmark item and its answer, as word hashes. In an unspaced item, characters stand in for words."""
 
     item_id: int | None
     words: np.ndarray
     answer: np.ndarray
-    units: np.ndarray
-    answer_units: np.ndarray
+    is_unspaced: bool
+    is_short: bool
 
 
 class _Target(NamedTuple):
@@ -94,9 +95,8 @@ class LeakSearch:
         self._origins: list[dict[int, int]] = []
         # For each item, the target that is all of it, and its queries.
         self._wholes: list[tuple[int, slice]] = []
-        self._runs = RunIndex([item.words for item in items], rules.min_run)
-        self._unspaced = [number for number, item in enumerate(items) if len(item.units) > len(item.words)]
-        self._unit_runs = RunIndex([items[n].units for n in self._unspaced], _CHARACTERS_PER_WORD * rules.min_run)
+        run_lengths = [rules.min_run * (_CHARACTERS_PER_WORD if item.is_unspaced else 1) for item in items]
+        self._runs = RunIndex([item.words for item in items], run_lengths)
         table = space.terms.table()
         queries = [query for number, item in enumerate(items) for query in self._add_item(number, item, table)]
         strides = (without_repeats(in_rows([columns], STRIDE)[0]) for columns in queries)
@@ -112,8 +112,8 @@ class LeakSearch:
 
     def leaks(self, texts: pa.Array) -> Iterator[list[Leak]]:
         """For each text in turn, the best evidence for each item that it holds."""
-        table, unit_blocks = self._space.terms.table(), hash_words(texts, split_unspaced=True)
-        for block in hash_words(texts):
+        table = self._space.terms.table()
+        for block in hash_words(texts, split_unspaced=True):
             found = [{} for _ in block]
             for (text, target, start), cosine in self._candidates(block, table).items():
                 if leak := self._check(block[text], self._targets[target], start, cosine):
@@ -122,10 +122,6 @@ class LeakSearch:
             for text, number, place, offset in self._runs.find(block):
                 if number not in found[text]:
                     found[text][number] = self._describe_run(block[text], number, place, offset, table)
-            units = next(unit_blocks) if self._unspaced else []
-            for text, source, place, offset in self._unit_runs.find(units):
-                if (number := self._unspaced[source]) not in found[text]:
-                    found[text][number] = self._describe_unit_run(units[text], number, place - offset)
             yield from ([leaks[number] for number in sorted(leaks)] for leaks in found)
 
     def _add_item(self, number: int, item: Item, table: np.ndarray) -> list[np.ndarray]:
@@ -207,7 +203,7 @@ class LeakSearch:
         is_enough = overlap >= rules.min_overlap and (overlap >= _CLEAR_OVERLAP or common >= _CLEAR_WORDS)
         if not is_enough and not has_answer:
             return None
-        return Leak(item.item_id, round(overlap, 4), has_answer, round(min(1, cosine), 3))
+        return Leak(item.item_id, round(overlap, 4), has_answer, round(min(1, cosine), 3), item.is_short)
 
     def _describe_run(self, words: np.ndarray, number: int, place: int, offset: int, table: np.ndarray) -> Leak:
         """The evidence for an item whose words from ``offset`` on stand at ``place`` in a text."""
@@ -217,15 +213,8 @@ class LeakSearch:
         cells = without_repeats(columns_of(in_rows([words[place : place + PASSAGE_WORDS]], STRIDE)[0], table))
         passage = unit_rows(self._space.vectors[cells.ravel()].sum(axis=0, keepdims=True))
         cosine = float((passage @ self._queries[queries].T).max())
-        return Leak(item.item_id, round(overlap, 4), _contains(region, item.answer), round(min(1, cosine), 3))
-
-    def _describe_unit_run(self, units: np.ndarray, number: int, start: int) -> Leak:
-        """The evidence for an item in a script without spaces, which would begin at ``start`` in a text."""
-        target = self._targets[self._wholes[number][0]]
-        item = target.item._replace(words=target.item.units, answer=target.item.answer_units)
-        region = target._replace(item=item).region(units, start)
-        overlap = longest_common_subsequence(item.words, region) / len(item.words)
-        return Leak(item.item_id, round(overlap, 4), _contains(region, item.answer), None)
+        has_answer = _contains(region, item.answer)
+        return Leak(item.item_id, round(overlap, 4), has_answer, round(min(1, cosine), 3), item.is_short)
 
 
 def longest_common_subsequence(words: np.ndarray, other: np.ndarray, span: int | None = None) -> int:

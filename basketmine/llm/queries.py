@@ -66,7 +66,10 @@ def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each document holds benchmark items, and the evidence for the one it holds most of."""
+    """Whether each document holds benchmark items, and the evidence for the one it holds most of.
+
+    Items so short that they may be there by chance are only counted, in ``n_short_items``.
+    """
     found = find_leaks(_documents(spark, data_dir).select("doc_id", "text"), read_table(spark, data_dir, "benchmark"))
     ranked = F.transform("leaks", lambda leak: F.struct(leak.overlap.alias("overlap"), leak.alias("leak")))
     best = F.array_max(ranked).leak
@@ -78,6 +81,7 @@ def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce(best.overlap, F.lit(0.0)).alias("overlap"),
         best.has_answer.alias("has_answer"),
         best.cosine.alias("cosine"),
+        F.size("short_matches").alias("n_short_items"),
     )
 
 

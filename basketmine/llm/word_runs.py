@@ -10,15 +10,15 @@ _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
 class RunIndex:
-    """Every run of ``length`` words, at any offset, of each source. A shorter source is one run."""
+    """Every run, at any offset, of as many words as ``lengths`` has for its source. A shorter source is one run."""
 
-    def __init__(self, sources: Sequence[np.ndarray], length: int):
-        self._sources, self._length = sources, length
+    def __init__(self, sources: Sequence[np.ndarray], lengths: Sequence[int]):
+        self._sources, self._lengths = sources, lengths
         # For each length of seed, the sorted hashes of the runs' first words, their sources and their offsets.
         self._runs: dict[int, np.ndarray] = {}
         entries = {}
         for number, words in enumerate(sources):
-            if n_words := min(length, len(words)):
+            if n_words := min(lengths[number], len(words)):
                 size = max(size for size in _SEED_LENGTHS if size <= n_words)
                 seeds = _seeds(words, size)[: len(words) - n_words + 1]
                 offsets = np.arange(len(seeds), dtype=np.uint64)
@@ -41,7 +41,7 @@ class RunIndex:
             hits = np.column_stack([owners, places - bounds[owners], firsts, ends])[firsts < ends]
             for text, place, first, end in hits.tolist():
                 for source, offset in runs[1:, first:end].T.tolist():
-                    run = self._sources[source][offset : offset + self._length]
+                    run = self._sources[source][offset : offset + self._lengths[source]]
                     if texts[text][place : place + len(run)].tobytes() == run.tobytes():
                         yield text, source, place, offset
 

@@ -110,7 +110,7 @@ def hash_words(texts: pa.Array, split_unspaced: bool = False) -> Iterator[list[n
     for block in blocks(texts):
         in_word = block.codes > 0
         is_start = in_word[1:] > in_word[:-1]
-        if split_unspaced:
+        if split_unspaced and block.codes.max() >= _UNSPACED[0][0]:
             is_alone = np.searchsorted(np.ravel(_UNSPACED), block.codes, "right") % 2 == 1
             is_start |= in_word[1:] & (is_alone[1:] | is_alone[:-1])
         starts = np.flatnonzero(is_start) + 1
