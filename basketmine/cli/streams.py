@@ -11,6 +11,7 @@ from basketmine.cli import options
 from basketmine.cli.options import Commands, export_if_asked, option
 from basketmine.operators.containment import to_candidates
 from basketmine.sources.results import read_results
+from basketmine.sources.store import TableStore
 from basketmine.sources.tables import read_as, stream_table
 from basketmine.streaming.assembly import BasketAssemblyStream
 from basketmine.streaming.base import StreamJob
@@ -102,3 +103,16 @@ def stream_amended_pairs(spark: SparkSession, args: Namespace) -> list[str]:
     job = AmendedPairStream(spark, args.output, args.threshold)
     job.load(read_as(spark, args.carts, "carts"))
     return _follow(spark, args, job, "cart_changes")
+
+
+@command("output")
+def compact(spark: SparkSession, args: Namespace) -> list[str]:
+    """While a stream is stopped, rewrite each of its tables that has a folder per batch into one folder."""
+    store = TableStore(spark, f"{args.output}/tables")
+    if not store.names():
+        raise FileNotFoundError(f"{args.output} holds no stream's tables")
+    with store.change():
+        for name in store.names():
+            if len(store.folders(name)) > 1:
+                store.replace(name, store.read(name))
+    return options.current_folders(store)

@@ -9,14 +9,12 @@ import copy
 import json
 import logging
 import re
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from functools import reduce
 from weakref import WeakKeyDictionary
 
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from basketmine.sources import files
@@ -69,8 +67,7 @@ class TableStore:
         """Where the current files of a table are."""
         if not self.has(name):
             raise FileNotFoundError(f"{self.path} holds no table {name}")
-        places = (place.partition("/") for place in self._tables[name]["versions"])
-        return [f"{self.path}/{version}/{name}{slash}{part}" for version, slash, part in places]
+        return [f"{self.path}/{version}/{name}" for version in self._tables[name]["versions"]]
 
     def read(self, name: str) -> DataFrame:
         """A table's rows, including those written so far by a change in progress."""
@@ -79,12 +76,6 @@ class TableStore:
             return self.spark.read.text(folders)
         return read_stored(self.spark, StructType.fromJson(table["schema"]), *folders)
 
-    def read_parts(self, name: str, values: Iterable) -> DataFrame:
-        """The rows that ``replace_parts`` last wrote for some values."""
-        endings = tuple(f"/part={value}" for value in values)
-        folders = [folder for folder in self.folders(name) if folder.endswith(endings)]
-        return read_stored(self.spark, StructType.fromJson(self._tables[name]["schema"]), *folders)
-
     def superseded(self) -> list[str]:
         """Version folders that no table uses any more, for their owner to keep or clear out."""
         names = set(filter(_VERSION.fullmatch, files.list_names(self.spark, self.path)))
@@ -114,58 +105,27 @@ class TableStore:
 
     def replace(self, name: str, frame: DataFrame, format: str = "parquet") -> DataFrame:
         """Make ``frame`` the whole table, and return it as written."""
-        frame.write.format(format).save(self._draft_folder(name))
-        schema = frame.schema.jsonValue()
-        self._tables[name] = {"format": format, "schema": schema, "versions": [self._draft]}
+        self._write(name, frame, format, [])
         return self.read(name)
 
-    def replace_parts(self, name: str, frame: DataFrame, column: str, values: Iterable) -> DataFrame:
-        """Replace just the rows with some ``values`` of a date or integer column, and return the new ones."""
-        earlier = self._tables[name]["versions"] if self.has(name) else []
-        folder, replaced = self._draft_folder(name), {f"part={value}" for value in values}
-        frame.withColumn("part", frame[column]).write.partitionBy("part").parquet(folder)
-        written = files.list_names(self.spark, folder, "part=*")
-        places = [place for place in earlier if place.partition("/")[2] not in replaced]
-        places += [f"{self._draft}/{part}" for part in written]
-        self._tables[name] = {"format": "parquet", "schema": frame.schema.jsonValue(), "versions": places}
-        return read_stored(self.spark, frame.schema, *(f"{folder}/{part}" for part in written))
-
     def drop(self, name: str) -> None:
         """Leave a table out of the next version."""
         self._tables.pop(name, None)
 
-    def append(self, name: str, rows: DataFrame, combine: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
-        """Add rows to a table. If they are partial results, readers put them together with ``combine``.
+    def append(self, name: str, rows: DataFrame, combine: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        """Add rows to a table, as one more folder.
 
-        Most calls write only the new rows. Whenever ``MAX_INCREMENTS`` folders of one tier have piled up,
-        they are combined into one of the next. So both the number of folders and the times that a row is
-        rewritten grow with the logarithm of the number of calls.
+        If they are partial results, readers put them together with ``combine``. So does every call that would
+        make ``MAX_INCREMENTS`` folders, which leaves one.
         """
-        table = self._tables.get(name, {"versions": []})
-        tiers, tier = table.get("tiers", [0] * len(table["versions"])), 0
-        while tiers[1 - MAX_INCREMENTS :] == [tier] * (MAX_INCREMENTS - 1):
-            tiers, tier = tiers[: 1 - MAX_INCREMENTS], tier + 1
-        if tier:
-            rows = combine(read_stored(self.spark, rows.schema, *self.folders(name)[len(tiers) :]).unionByName(rows))
-        self.replace(name, rows)
-        self._tables[name] |= {"versions": [*table["versions"][: len(tiers)], self._draft], "tiers": [*tiers, tier]}
-
-    def revise(
-        self, name: str, touched: Callable[[DataFrame], DataFrame], rewrite: Callable[[DataFrame], DataFrame]
-    ) -> None:
-        """Change some rows of a table that grows by ``append``, leaving the folders older than all of them alone.
-
-        ``touched`` filters the table down to those rows. ``rewrite`` is given all rows from their first
-        folder on, and returns what replaces them.
-        """
-        table, folders = self._tables[name], self.folders(name)
-        schema = StructType.fromJson(table["schema"])
-        parts = (read_stored(self.spark, schema, path).withColumn("_place", F.lit(n)) for n, path in enumerate(folders))
-        first = touched(reduce(DataFrame.union, parts)).agg(F.min("_place")).first()[0]
-        n_kept, tiers = len(folders) if first is None else first, table.get("tiers", [0] * len(folders))
-        self.replace(name, rewrite(read_stored(self.spark, schema, *folders[n_kept:])))
-        versions = [*table["versions"][:n_kept], self._draft]
-        self._tables[name] |= {"versions": versions, "tiers": [*tiers, 0][: n_kept + 1]}
+        earlier = self._tables[name]["versions"] if self.has(name) else []
+        if combine and len(earlier) + 1 >= MAX_INCREMENTS:
+            rows, earlier = combine(self.read(name).unionByName(rows)), []
+        self._write(name, rows, "parquet", earlier)
+
+    def _write(self, name: str, frame: DataFrame, format: str, earlier: list[str]) -> None:
+        frame.write.format(format).save(self._draft_folder(name))
+        self._tables[name] = {"format": format, "schema": frame.schema.jsonValue(), "versions": [*earlier, self._draft]}
 
     def _draft_folder(self, name: str) -> str:
         if self._draft is None:
@@ -174,4 +134,4 @@ class TableStore:
 
 
 def _versions_in(tables: dict[str, dict]) -> set[str]:
-    return {place.partition("/")[0] for table in tables.values() for place in table["versions"]}
+    return {version for table in tables.values() for version in table["versions"]}

@@ -22,7 +22,7 @@ class BasketAssemblyStream(StreamJob):
     Rows wait in the table ``open`` until both streams have passed their receipt's deadline; then
     the receipt moves to ``baskets``. A line that has waited ``max_delay`` for a header
     goes to ``unclaimed``, from where a header that still turns up can claim it. Rows that break the
-    order count all the same: a new line for a finished receipt has ``baskets`` rewritten from that receipt on.
+    order count all the same: a new line for a finished receipt goes to ``stragglers`` and joins it on reading.
     """
 
     def __init__(self, spark: SparkSession, folder: str, max_delay: timedelta = timedelta(hours=48)):
@@ -40,9 +40,10 @@ class BasketAssemblyStream(StreamJob):
         batch = self._stored(batch)
         previous_clock, clock = self._advance_clock(batch)
         sent, due, rows = F.col("sent"), F.col("due"), batch
-        stragglers = None
         if not (behind := batch.where(sent < previous_clock)).isEmpty():
             rows, stragglers = self._meet_finished(batch, behind)
+            if not stragglers.isEmpty():
+                store.append("stragglers", stragglers.select("receipt_id", "line_no", "sku"), DataFrame.distinct)
         if store.has("open"):
             claimed = rows_with_keys(store.read("unclaimed"), self._deadlines(rows), "receipt_id")
             rows = store.read("open").unionByName(rows).unionByName(claimed)
@@ -55,15 +56,7 @@ class BasketAssemblyStream(StreamJob):
         classified = rows.distinct().join(self._deadlines(rows), "receipt_id", "left")
         classified = materialize(classified.select(*batch.columns, fate.alias("reason")))
         reason = F.col("reason")
-        finished = self._assemble(classified.where(reason == "finished"))
-        if stragglers is None or stragglers.isEmpty():
-            store.append("baskets", finished)
-        else:
-            store.revise(
-                "baskets",
-                lambda baskets: rows_with_keys(baskets, stragglers, "receipt_id"),
-                lambda baskets: self._with_lines(baskets, stragglers).unionByName(finished),
-            )
+        store.append("baskets", self._assemble(classified.where(reason == "finished")))
         store.append("late", classified.where(reason == "late"))
         unclaimed = classified.where(reason == "no_header").drop("reason")
         store.append("unclaimed", unclaimed, lambda lines: lines.orderBy("receipt_id"))
@@ -94,7 +87,10 @@ class BasketAssemblyStream(StreamJob):
         )
 
     def _baskets(self) -> DataFrame:
-        return self.store.read("baskets").unionByName(self._assemble(self.store.read("open")))
+        finished = self.store.read("baskets")
+        if self.store.has("stragglers"):
+            finished = self._with_lines(finished, self.store.read("stragglers"))
+        return finished.unionByName(self._assemble(self.store.read("open")))
 
     def _meet_finished(self, batch: DataFrame, behind: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The batch without the punctual rows of finished receipts, and those of them that are new lines."""

@@ -10,6 +10,7 @@ from basketmine.operators.baskets import keep_items
 from basketmine.operators.pairs import item_pairs
 from basketmine.sources.scratch import lookup, materialize
 from basketmine.sources.store import TableStore
+from basketmine.streaming.windows import WindowedTable
 
 log = logging.getLogger(__name__)
 
@@ -27,6 +28,7 @@ class PairWeights:
     def __init__(self, store: TableStore, baskets_in: Callable[[list[int]], DataFrame]):
         self._store = store
         self._baskets_in = baskets_in
+        self._items, self._pairs = WindowedTable(store, "item_weights"), WindowedTable(store, "pair_weights")
 
     def add(self, fresh: DataFrame, min_weights: Mapping[int, float], fade: float = 1.0) -> DataFrame:
         """Take in ``(window, items, weight)`` rows, which ``baskets_in`` those windows must already include.
@@ -52,8 +54,8 @@ class PairWeights:
             members = unsure.select(F.explode(F.array("item_a", "item_b")).alias("item")).distinct()
             exact = _pair_totals(self._baskets_in(list(missed)), members).join(unsure, _KEY, "left_semi")
             pairs = pairs.where(F.col("missed") == 0).unionByName(exact.withColumn("missed", F.lit(0.0)))
-        pairs = self._store.replace_parts("pair_weights", pairs, "window", min_weights)
-        return pairs.where(weight >= by_window(min_weights)).drop("missed")
+        self._pairs.write(pairs, min_weights)
+        return self._pairs.read(min_weights).where(weight >= by_window(min_weights)).drop("missed")
 
     def _heavy_items(
         self, fresh: DataFrame, missed: Mapping[int, float], ceilings: Mapping[int, float], fade: float
@@ -66,19 +68,19 @@ class PairWeights:
         rows = fresh.select("window", F.explode("items").alias("item"), weight.cast("double"))
         rows = rows.withColumn("is_tracked", F.lit(False))
         if fade and self._store.has("item_weights"):
-            earlier = self._store.read_parts("item_weights", ceilings)
+            earlier = self._items.read(ceilings)
             rows = rows.unionByName(earlier.withColumns({"weight": fade * weight, "is_tracked": F.lit(True)}))
         let_go = F.when(F.max("is_tracked"), 0.0).otherwise(by_window(missed) / 2)
         bounds = rows.groupBy("window", "item").agg((F.sum("weight") + let_go).alias("weight"))
         bounds = bounds.where(weight > by_window(ceilings) / 2)
-        bounds = self._store.replace_parts("item_weights", bounds, "window", ceilings)
-        return materialize(bounds.where(weight > by_window(ceilings)).select("item").distinct())
+        self._items.write(bounds, ceilings)
+        return materialize(self._items.read(ceilings).where(weight > by_window(ceilings)).select("item").distinct())
 
     def _with_fresh(self, fresh: DataFrame, items: DataFrame, missed: Mapping[int, float], fade: float) -> DataFrame:
         """``(window, item_a, item_b, weight, missed)`` for the tracked and the fresh pairs of some items."""
         rows = _pair_totals(fresh, items).withColumn("missed", F.lit(None).cast("double"))
         if fade and self._store.has("pair_weights"):
-            tracked = self._store.read_parts("pair_weights", missed)
+            tracked = self._pairs.read(missed)
             for side in ("item_a", "item_b"):
                 tracked = tracked.join(lookup(items).toDF(side), side, "left_semi")
             rows = rows.unionByName(tracked.withColumns({name: fade * F.col(name) for name in ("weight", "missed")}))

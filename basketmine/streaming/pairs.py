@@ -1,6 +1,6 @@
 """Which pairs sell together: per window, with fading, in bounded space, and under amendments."""
 
-from datetime import date, timedelta
+from datetime import timedelta
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,20 +16,20 @@ from basketmine.operators.pruning import rows_with_keys
 from basketmine.sources.scratch import materialize, scratch_scope
 from basketmine.streaming.base import CartStreamJob, StreamJob
 from basketmine.streaming.pair_weights import PairWeights, by_window
+from basketmine.streaming.windows import WindowedTable
 from basketmine.threshold import Threshold
 
 _PAIR = ["item_a", "item_b"]
 _MICROSECOND = timedelta(microseconds=1)
-_EPOCH = date(1970, 1, 1)
 # The one window of a stream that has no others.
 _ALL_TIME = 0
 
 
 class SlidingPairStream(CartStreamJob):
-    """The table ``pairs``: ``(window_start, item_a, item_b, freq, support)`` for windows from every Monday, UTC.
+    """``(window_start, item_a, item_b, freq, support)`` for windows from every Monday, UTC.
 
     Carts sent more than ``max_delay`` after they were ordered are dropped. All others count, in
-    whatever order they land. A batch reads and rewrites only the windows that it touches.
+    whatever order they land. A batch reads and writes only the windows that it touches.
     """
 
     def __init__(
@@ -61,15 +61,16 @@ class SlidingPairStream(CartStreamJob):
         self.store.append("baskets", baskets)
         found = self._pairs.add(fresh, {window: self._threshold.count_for(size) for window, size in sizes.items()})
         pairs = found.select(
+            "window",
             F.date_from_unix_date("window").alias("window_start"),
             *_PAIR,
             F.col("weight").cast("bigint").alias("freq"),
             (F.col("weight") / by_window(sizes)).alias("support"),
         )
-        self.store.replace_parts("pairs", pairs, "window_start", [_EPOCH + timedelta(window) for window in sizes])
+        WindowedTable(self.store, "pairs").write(pairs, sizes)
 
     def result(self) -> DataFrame:
-        return self.store.read("pairs")
+        return WindowedTable(self.store, "pairs").read().drop("window")
 
     def _baskets_in(self, windows: list[int]) -> DataFrame:
         weeks = self.store.read("baskets").where(F.col("week").between(min(windows), max(windows) + self._n_days))

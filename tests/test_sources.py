@@ -10,10 +10,12 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from basketmine import open_results, read_baskets, read_counts, read_lines, read_results, write_counts, write_results
+from basketmine.cli import main
 from basketmine.sources import scratch, store
 from basketmine.sources.publish import publish
 from basketmine.sources.store import TableStore
 from basketmine.sources.tables import require_schema
+from basketmine.streaming.windows import WindowedTable
 from tests.helpers import frame, keyed, rows
 
 
@@ -86,8 +88,8 @@ def test_a_stopped_change_is_invisible_and_does_not_block_the_next(spark, tmp_pa
     assert rows(TableStore(spark, str(tmp_path)).read("numbers")) == [(0,), (7,)]
 
 
-def test_increments_are_combined_in_tiers_and_only_own_versions_are_removed(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(store, "MAX_INCREMENTS", 2)
+def test_increments_are_combined_now_and_then_and_only_own_versions_are_removed(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "MAX_INCREMENTS", 5)
     with TableStore(spark, str(tmp_path / "elsewhere")).change() as earlier_run:
         earlier_run.replace("total", spark.range(100, 101))
     # A copy stands for what another application wrote.
@@ -95,18 +97,19 @@ def test_increments_are_combined_in_tiers_and_only_own_versions_are_removed(spar
     for _ in range(6):
         with TableStore(spark, str(folder)).change() as tables:
             tables.append("total", spark.range(1, 2), lambda parts: parts.agg(F.sum("id").alias("id")))
-    assert rows(tables.read("total")) == [(1,), (2,), (103,)]
+    assert rows(tables.read("total")) == [(1,), (1,), (104,)]
     assert tables.superseded() == [f"{folder}/v00000001"]
 
 
-def test_replacing_some_parts_leaves_the_files_of_the_others(spark, tmp_path):
-    with TableStore(spark, str(tmp_path)).change() as tables:
-        tables.replace_parts("numbers", spark.range(3), "id", range(3))
-    untouched = tables.read_parts("numbers", [0]).inputFiles()
-    with tables.change():
-        tables.replace_parts("numbers", spark.range(2, 4), "id", range(1, 4))
-    assert rows(TableStore(spark, str(tmp_path)).read("numbers")) == [(0,), (2,), (3,)]
-    assert tables.read_parts("numbers", [0, 1]).inputFiles() == untouched
+@pytest.mark.parametrize("max_increments", [2, 16])
+def test_a_window_holds_the_rows_last_written_for_it(spark, tmp_path, monkeypatch, max_increments):
+    monkeypatch.setattr(store, "MAX_INCREMENTS", max_increments)
+    for name, filled, windows in [("old", (0, 3), range(3)), ("new", (2, 4), range(1, 4))]:
+        names = spark.range(*filled).selectExpr("id AS window", f"'{name}' AS name")
+        with TableStore(spark, str(tmp_path)).change() as tables:
+            WindowedTable(tables, "names").write(names, windows)
+    table = WindowedTable(TableStore(spark, str(tmp_path)), "names")
+    assert rows(table.read()) == [(0, "old"), (2, "new"), (3, "new")] and rows(table.read([0, 1, 9])) == [(0, "old")]
 
 
 def test_publishing_refuses_files_that_it_did_not_write(spark, tmp_path):
@@ -153,18 +156,12 @@ def test_wrong_columns_are_named(spark, schema, problem):
         require_schema(spark.range(1), schema)
 
 
-@pytest.mark.parametrize("changed, n_kept", [(1, 0), (3, 1), (4, 2), (9, 3)])
-def test_a_revision_leaves_older_folders_alone(spark, tmp_path, monkeypatch, changed, n_kept):
-    monkeypatch.setattr(store, "MAX_INCREMENTS", 3)
-    tables = TableStore(spark, str(tmp_path))
-    for number in range(5):
+def test_appended_folders_are_left_alone_until_they_are_compacted(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "MAX_INCREMENTS", 2)
+    tables = TableStore(spark, f"{tmp_path}/tables")
+    for number in range(3):
         with tables.change():
             tables.append("numbers", spark.range(number, number + 1))
-    before = tables.folders("numbers")
-    with tables.change():
-        tables.revise("numbers", lambda some: some.where(f"id = {changed}"), lambda some: some.replace(changed, -1))
-    assert tables.folders("numbers")[:-1] == before[:n_kept]
-    with tables.change():
-        tables.append("numbers", spark.range(5, 6))
-    expected = sorted((-1 if number == changed else number,) for number in range(6))
-    assert rows(TableStore(spark, str(tmp_path)).read("numbers")) == expected
+    assert len(tables.folders("numbers")) == 3 and main(["compact", str(tmp_path)]) == 0
+    compacted = TableStore(spark, tables.path)
+    assert len(compacted.folders("numbers")) == 1 and rows(compacted.read("numbers")) == [(0,), (1,), (2,)]
