@@ -11,11 +11,18 @@ from pyspark.sql import functions as F
 
 from basketmine.operators.ranking import number_rows
 from basketmine.operators.skew import join_lookup
-from basketmine.sources.scratch import materialize
+from basketmine.sources.scratch import materialize, task_count
 
 _SHIFT = 6
 # The word for null ids, which stays below all others on every level of the directory.
 _NULL_WORD = -(1 << 62)
+_ROWS_PER_FILE = 10_000
+
+
+def store_sized(frame: DataFrame, max_rows: int) -> DataFrame:
+    """Store at most ``max_rows`` narrow rows without spreading a few of them over very many files."""
+    n_files = max_rows // _ROWS_PER_FILE + 1
+    return materialize(frame.repartition(n_files) if 2 * n_files < task_count(frame.sparkSession) else frame)
 
 
 def with_ranks(rows: DataFrame, group: str, id_col: str, tie_col: str) -> DataFrame:
@@ -29,12 +36,14 @@ def with_ranks(rows: DataFrame, group: str, id_col: str, tie_col: str) -> DataFr
     bit = F.coalesce(F.call_function("shiftleft", F.lit(1).cast("bigint"), doc_id.bitwiseAND(63).cast("int")), F.lit(0))
     addressed = rows.withColumn("word", F.struct(F.col(group).alias("group"), key.alias("key")))
     words = addressed.groupBy("word").agg(F.bit_or(bit).alias("bits"), F.count("*").alias("n"))
-    words = materialize(words.select("word.*", "bits", (F.col("n") - F.bit_count("bits")).alias("n_surplus")))
+    words = words.select("word.*", "bits", (F.col("n") - F.bit_count("bits")).alias("n_surplus"))
+    words = store_sized(words, rows.count())
 
     real_key = F.when(F.col("key") != _NULL_WORD, F.col("key"))
-    lowest, highest, n_surplus = words.agg(F.min(real_key), F.max(real_key), F.sum("n_surplus")).first()
+    extent = words.agg(F.min(real_key), F.max(real_key), F.count("*"), F.sum("n_surplus"))
+    lowest, highest, n_words, n_surplus = extent.first()
     counts = words.select("group", "key", (F.bit_count("bits") + F.col("n_surplus")).alias("n"))
-    index = words.join(_directory(counts, lowest or 0, highest or 0), ["group", "key"])
+    index = words.join(_directory(counts, lowest or 0, highest or 0, n_words), ["group", "key"])
     index = index.select(F.struct("group", "key").alias("word"), "bits", "n_surplus", "before", "n_rows")
 
     placed = materialize(join_lookup(addressed, index, "word")) if n_surplus else addressed.join(index, "word")
@@ -46,7 +55,7 @@ def with_ranks(rows: DataFrame, group: str, id_col: str, tie_col: str) -> DataFr
     return ranked.select(*rows.columns, "rank", "n_rows")
 
 
-def _directory(counts: DataFrame, lowest: int, highest: int) -> DataFrame:
+def _directory(counts: DataFrame, lowest: int, highest: int, max_nodes: int) -> DataFrame:
     """``(group, key, before, n_rows)``: the sum of ``n`` over a group's smaller keys, and over all of them."""
     is_top = highest - lowest < 1 << _SHIFT
     parent = F.lit(0) if is_top else F.shiftright("key", _SHIFT)
@@ -55,8 +64,8 @@ def _directory(counts: DataFrame, lowest: int, highest: int) -> DataFrame:
     if is_top:
         nodes = nodes.withColumns({"before": F.lit(0).cast("bigint"), "n_rows": F.col("n")})
     else:
-        nodes = materialize(nodes)
-        nodes = nodes.join(_directory(nodes, lowest >> _SHIFT, highest >> _SHIFT), ["group", "key"])
+        nodes = store_sized(nodes, max_nodes)
+        nodes = nodes.join(_directory(nodes, lowest >> _SHIFT, highest >> _SHIFT, max_nodes), ["group", "key"])
     own = F.col("entry.key")
     smaller = F.filter("entries", lambda other: other.key < own)
     before = F.aggregate(smaller, "before", lambda total, other: total + other.n)

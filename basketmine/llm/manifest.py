@@ -14,11 +14,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketmine.llm.bitmap_rank import with_ranks
+from basketmine.llm.bitmap_rank import store_sized, with_ranks
 from basketmine.operators.ranking import number_rows
 from basketmine.operators.skew import join_lookup
 from basketmine.sources import files
-from basketmine.sources.scratch import materialize, release
+from basketmine.sources.scratch import as_view, lookup, materialize, release
 
 FAN_OUT = 16
 LEAF_COLUMNS = ("doc_id", "source", "lang", "n_chars", "text")
@@ -58,13 +58,14 @@ def build_manifest(docs: DataFrame, columns: Sequence[str] = LEAF_COLUMNS) -> Ma
     """
     hashed = materialize(docs.select(F.struct("source").alias("tree"), "doc_id", leaf_digest(columns).alias("digest")))
     leaves = with_ranks(hashed, "tree", "doc_id", "digest").withColumnsRenamed({"rank": "position", "n_rows": "width"})
-    documents = _levels(leaves)
+    documents = _levels(leaves, hashed.count())
     release(hashed)
     subroots = materialize(_roots(documents).select("tree.source", "digest"))
+    n_sources = subroots.count()
     subroots = number_rows(subroots, ["source"], "position").withColumns(
-        {"tree": F.lit(0), "position": F.col("position") - 1, "width": F.lit(subroots.count()).cast("bigint")}
+        {"tree": F.lit(0), "position": F.col("position") - 1, "width": F.lit(n_sources).cast("bigint")}
     )
-    sources = _levels(subroots)
+    sources = _levels(subroots, n_sources)
     top = sources[-1].first()
     return Manifest(top and top.digest, tuple(columns), documents, sources)
 
@@ -90,12 +91,14 @@ def verify_copy(manifest: Manifest, copy: DataFrame) -> DataFrame:
     often an equal row is repeated is not checked here; the root of the copy's own manifest shows that.
     """
     key = F.struct(F.col("doc_id").cast("bigint").alias("doc_id")).alias("key")
-    found = materialize(copy.select(key, leaf_digest(manifest.columns).alias("digest")).distinct())
-    equal = found.select("digest", F.col("digest").alias("found_leaf"))
-    leaves = materialize(join_lookup(manifest.documents[0], equal, "digest", "left"))
+    n_rows = max(copy.count(), manifest.documents[0].count())
+    found = store_sized(copy.select(key, leaf_digest(manifest.columns).alias("digest")).distinct(), n_rows)
+    equal = as_view(found, found.select("digest", F.col("digest").alias("found_leaf")))
+    leaves = store_sized(join_lookup(manifest.documents[0], equal, "digest", "left"), n_rows)
     is_intact = F.col("found_leaf").isNotNull()
     others = leaves.where(~is_intact).drop("found_leaf").withColumn("key", key)
-    others = join_lookup(others, found.groupBy("key").agg(F.min("digest").alias("found_leaf")), "key", "left")
+    least = store_sized(found.groupBy("key").agg(F.min("digest").alias("found_leaf")), n_rows)
+    others = join_lookup(others, least, "key", "left")
     return (
         _with_proofs(manifest, leaves.where(is_intact).unionByName(others.drop("key")), "found_leaf")
         .withColumn("folded_root", fold_proof("found_leaf", "proof"))
@@ -138,16 +141,18 @@ def _parent(position: Column) -> Column:
     return F.call_function("div", position, F.lit(FAN_OUT))
 
 
-def _levels(leaves: DataFrame) -> list[DataFrame]:
+def _levels(leaves: DataFrame, n_leaves: int) -> list[DataFrame]:
     """The stored levels of some trees. A tree ends on the level where its ``width`` is 1."""
-    levels, position, width = [materialize(leaves)], F.col("position"), F.col("width")
+    levels, position, width = [store_sized(leaves, n_leaves)], F.col("position"), F.col("width")
     widest = levels[0].agg(F.max(width)).first()[0] or 0
     while widest > 1:
         runs = levels[-1].where(width > 1)
         runs = runs.groupBy("tree", _parent(position).alias("position"), (_parent(width - 1) + 1).alias("width"))
         runs = runs.agg(F.map_from_entries(F.collect_list(F.struct(position % FAN_OUT, "digest"))).alias("slots"))
         runs = runs.withColumn("slots", F.transform(F.map_keys("slots"), lambda _, slot: F.col("slots")[slot]))
-        levels.append(materialize(runs.withColumn("digest", _hash(F.array_join("slots", "")))))
+        # Only trees with more leaves than a node of this level covers go on, and this bounds their runs.
+        max_runs = n_leaves // FAN_OUT ** (len(levels) - 1)
+        levels.append(store_sized(runs.withColumn("digest", _hash(F.array_join("slots", ""))), max_runs))
         widest = -(-widest // FAN_OUT)
     return levels
 
@@ -162,7 +167,7 @@ def _with_proofs(manifest: Manifest, leaves: DataFrame, *carried: str) -> DataFr
     top = manifest.sources[-1].select("tree", root.alias("root"), no_steps.alias("proof"))
     sources = _hand_down(manifest.sources, top)
     sources = sources.select(F.struct("source").alias("tree"), F.col("digest").alias("subroot"), "root", "proof")
-    proven = _hand_down([leaves, *manifest.documents[1:]], materialize(sources)).withColumnRenamed("digest", "leaf")
+    proven = _hand_down([leaves, *manifest.documents[1:]], sources).withColumnRenamed("digest", "leaf")
     return proven.select("doc_id", "tree.source", "position", "leaf", "subroot", "root", "proof", *carried)
 
 
@@ -174,10 +179,11 @@ def _hand_down(levels: list[DataFrame], tops: DataFrame) -> DataFrame:
     slot = (F.col("position") % FAN_OUT).cast("int")
     left, right = F.slice("run", 1, slot), F.slice("run", slot + 2, FAN_OUT)
     step = F.struct(F.array_join(left, "").alias("left"), F.array_join(right, "").alias("right"))
+    tops = lookup(tops)
     nodes = levels[-1].join(tops, "tree")
     for level in reversed(levels[:-1]):
         parents = nodes.select(*tops.columns, F.col("position").alias("parent"), F.col("slots").alias("run"))
-        children = level.withColumn("parent", _parent(F.col("position"))).join(parents, ["tree", "parent"])
+        children = level.withColumn("parent", _parent(F.col("position"))).join(lookup(parents), ["tree", "parent"])
         children = children.withColumn("proof", F.array_prepend("proof", step)).drop("parent", "run")
         nodes = children.unionByName(level.where("width = 1").join(tops, "tree"))
     return nodes
