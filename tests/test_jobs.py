@@ -85,7 +85,8 @@ def test_recounting_in_place_leaves_only_the_last_counts(spark, tmp_path):
     source, results = tmp_path / "in.txt", tmp_path / "results"
 
     def everything_there():
-        return "".join(path.read_text() for path in results.rglob("*") if path.is_file())
+        paths = (path for path in results.rglob("*") if path.name != "_published.json")
+        return "".join(path.read_text() for path in paths if path.is_file())
 
     source.write_text("old old")
     recount_words(spark, str(source), str(results), in_place=True)
