@@ -69,7 +69,7 @@ def frequent_families(
     while n_large:
         log.info("Projecting on prefixes of %d items", len(found) + 1)
         merged = materialize(projected.groupBy("node", "items").agg(F.sum("weight").alias("weight")))
-        nodes = _survey(merged, n_leads, max_len or math.inf)
+        nodes = _classify_items(merged, n_leads, max_len or math.inf)
         nodes, (n_large,) = materialize_measured(nodes, F.sum(F.size("large")))
         opened = join_lookup(spread(merged), nodes, "node").withColumn("items", _among("items", "open"))
         own = nodes.where(F.size("node.prefix") > 0).select(F.col("closed").alias("node"))
@@ -112,7 +112,7 @@ def _node(group: Column, prefix: Column, optional: Column, freq: Column) -> Colu
     return F.struct(*(value.alias(name) for name, value in fields.items())).alias("node")
 
 
-def _survey(projected: DataFrame, n_leads: int, max_len: float) -> DataFrame:
+def _classify_items(projected: DataFrame, n_leads: int, max_len: float) -> DataFrame:
     """For each ``node``, what becomes of the items that are frequent in its projection.
 
     Those in all of it join the optional ones, in the node ``closed``. The others stay ``open``. The open items that
