@@ -4,20 +4,24 @@ One owner, such as a house card, may have a large share of all rows. So no step
 collects an owner's whole history.
 """
 
+from collections.abc import Iterator
 from datetime import timedelta
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
 from basketmine.functions import utc
+from basketmine.functions.followers import TripleCounter
 from basketmine.operators.baskets import item_counts, keep_items
 from basketmine.operators.rules import with_ratios
 from basketmine.operators.skew import join_lookup
-from basketmine.sources.scratch import lookup, materialize, spread, task_count
+from basketmine.sources.scratch import fits_broadcast, lookup, materialize, materialize_measured, spread, task_count
 from basketmine.threshold import Threshold
 
-# An owner with more purchases or pairs of items than this is joined in several slices.
+# An owner with more purchases than this has them thinned, and one with more pairs of items is cut into slices.
 SLICE_PURCHASES = 50_000
 
 
@@ -115,8 +119,8 @@ def frequent_sequences(purchases: DataFrame, owner_col: str, time_col: str, item
     """``(sequence, freq)``: two or three items that ``min_count`` owners buy one after another.
 
     Times must strictly increase, any gap is allowed, and an item may recur. An owner follows
-    ``a, b, c`` if some purchase of ``b`` lies between their first ``a`` and their last ``c``, so
-    a first and last time per frequent item is all that is gathered for an owner.
+    ``a, b, c`` if some purchase of ``b`` lies between their first ``a`` and their last ``c``.
+    A triple can be frequent only if its three pairs are, and no other is ever tried.
     """
     purchases = materialize(
         purchases.select(
@@ -129,55 +133,104 @@ def frequent_sequences(purchases: DataFrame, owner_col: str, time_col: str, item
         )
     )
 
-    def frequent(owner_rows: DataFrame, *steps: str) -> DataFrame:
-        return owner_rows.groupBy(*steps).agg(F.count("*").alias("freq")).where(F.col("freq") >= min_count)
+    def frequent(counts: DataFrame, *steps: str, freq: Column) -> DataFrame:
+        return counts.groupBy(*steps).agg(freq.alias("freq")).where(F.col("freq") >= min_count)
 
-    work = F.greatest(F.sum("n_purchases"), F.count("*") ** 2)
-    owners = materialize(
-        join_lookup(spans, frequent(spans, "item"), "item", "left_semi")
+    n_rows = F.count("*")
+    items = materialize(frequent(spans, "item", freq=n_rows))
+    owners, (most_items,) = materialize_measured(
+        join_lookup(spans, items, "item", "left_semi")
         .groupBy("owner")
         .agg(
-            F.collect_list(F.struct(F.col("item").alias("a"), "first")).alias("firsts"),
-            F.collect_list(F.struct(F.col("item").alias("c"), "last")).alias("lasts"),
-            F.ceil(work / SLICE_PURCHASES).alias("n_slices"),
-        )
+            F.collect_list(F.struct("item", "first", "last")).alias("spans"),
+            F.least(n_rows, F.ceil(n_rows**2 / SLICE_PURCHASES)).alias("n_slices"),
+            (F.greatest(F.sum("n_purchases"), n_rows**2) > SLICE_PURCHASES).alias("is_busy"),
+        ),
+        F.max(F.when(F.col("is_busy"), F.size("spans"))),
     )
-    busy = lookup(owners.where(F.col("n_slices") > 1).select("owner", "n_slices"))
-    sliced = owners.withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("n_slices") - 1)))
-    n_tasks = task_count(purchases.sparkSession)
-
-    def with_own(rows: DataFrame, column: str, *dealt_by: str) -> DataFrame:
-        """Expand rows by one of their owner's lists, a busy owner's rows being dealt out to its slices."""
-        rows = rows.join(busy, "owner", "left")
-        rows = rows.withColumn("slice", F.pmod(F.xxhash64(*dealt_by), F.coalesce("n_slices", F.lit(1))))
-        key = ["owner", "slice"]
-        rows = rows.repartition(n_tasks, *key).join(sliced.select(*key, column), key)
-        return rows.select("owner", *dealt_by, F.inline(column))
-
+    slices = owners.withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("n_slices") - 1)))
+    n_tasks, key = task_count(purchases.sparkSession), ["owner", "slice"]
+    slices = slices.repartition(n_tasks, *key)
     ordered = (
-        sliced.repartition(n_tasks, "owner", "slice")
-        .select("slice", "n_slices", "lasts", F.inline("firsts"))
-        .where(F.pmod(F.xxhash64("a"), "n_slices") == F.col("slice"))
-        .select("a", "first", F.inline("lasts"))
+        slices.select("slice", "n_slices", "spans", F.inline("spans"))
+        .where(_slice_of_item() == F.col("slice"))
+        .select(F.col("item").alias("a"), F.col("first").alias("start"), F.inline("spans"))
+        .where(F.col("start") < F.col("last"))
     )
-    pairs = materialize(frequent(ordered.where(F.col("first") < F.col("last")), "a", "c").toDF("a", "b", "freq"))
-
-    # A triple can be frequent only if its three pairs are.
+    pairs = materialize(frequent(ordered, "a", "item", freq=n_rows).toDF("a", "b", "freq"))
     steps = lookup(pairs).drop("freq")
     chains = pairs.drop("freq").join(steps.toDF("b", "c"), "b")
-    possible = lookup(chains.join(steps.toDF("a", "c"), ["a", "c"], "left_semi"))
-    middles = join_lookup(purchases.withColumnRenamed("item", "b"), possible.select("b").distinct(), "b", "left_semi")
-    reached = (
-        with_own(middles, "firsts", "b", "time")
+    possible = materialize(chains.join(steps.toDF("a", "c"), ["a", "c"], "left_semi").select("a", "b", "c"))
+
+    middles = join_lookup(purchases, items, "item", "left_semi").withColumn("slice", F.lit(0).cast("bigint"))
+    if most_items:
+        middles = _thin_busy(middles, owners, most_items)
+    gathered = F.collect_list(F.struct("item", "time")).alias("purchases")
+    histories = middles.repartition(n_tasks, *key).groupBy(key).agg(gathered).join(slices.hint("merge"), key)
+    if fits_broadcast(possible):
+        counts = _count_in_tasks(histories, possible)
+    else:
+        counts = _count_by_joins(histories, spans, steps, possible)
+    triples = frequent(counts, "a", "b", "c", freq=F.sum("freq"))
+    triples = triples.select(F.array("a", "b", "c").alias("sequence"), "freq")
+    return pairs.select(F.array("a", "b").alias("sequence"), "freq").unionByName(triples)
+
+
+def _slice_of_item() -> Column:
+    return F.pmod(F.xxhash64("item"), "n_slices")
+
+
+def _thin_busy(middles: DataFrame, owners: DataFrame, most_items: int) -> DataFrame:
+    """Deal the purchases of busy owners to their slices by item, leaving out those that cannot matter.
+
+    Between two moments at which an owner first buys something, an item's earliest purchase is the middle of
+    every triple that its later ones are. So at most as many purchases remain as the owner has pairs of items.
+    """
+
+    def bisect(n_before: Column, step: Column) -> Column:
+        return F.when(F.get("firsts", n_before + step - 1) < F.col("time"), n_before + step).otherwise(n_before)
+
+    busy = materialize(owners.where("is_busy").select("owner", "n_slices", F.sort_array("spans.first").alias("firsts")))
+    halvings = F.lit([1 << bit for bit in reversed(range(most_items.bit_length()))])
+    thinned = (
+        join_lookup(middles, busy, "owner")
+        .withColumns({"slice": _slice_of_item(), "stretch": F.aggregate(halvings, F.lit(0), bisect)})
+        .groupBy("owner", "slice", "item", "stretch")
+        .agg(F.min("time").alias("time"))
+    )
+    return join_lookup(middles, busy, "owner", "left_anti").unionByName(thinned.drop("stretch"))
+
+
+def _count_in_tasks(histories: DataFrame, possible: DataFrame) -> DataFrame:
+    """Partial counts ``(a, b, c, freq)``, taken where the histories lie, of triples few enough to broadcast."""
+    triples, shape = possible.toArrow(), possible.withColumn("freq", F.lit(0).cast("bigint"))
+    if not len(triples):
+        return shape
+    shared = histories.sparkSession.sparkContext.broadcast(triples)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counter, counts = TripleCounter(shared.value), np.zeros(len(shared.value), np.int64)
+        for batch in batches:
+            counter.add(counts, batch["spans"], batch["purchases"])
+        yield from counter.triples.append_column("freq", [counts]).filter(counts > 0).to_batches()
+
+    return histories.select("spans", "purchases").mapInArrow(count, shape.schema.toNullable())
+
+
+def _count_by_joins(histories: DataFrame, spans: DataFrame, steps: DataFrame, possible: DataFrame) -> DataFrame:
+    """The same for any number of triples. A step that an owner took is expanded only by its possible ends."""
+    reached = materialize(
+        histories.select("owner", "spans", F.inline("purchases"))
+        .select("owner", F.col("item").alias("b"), "time", F.inline("spans"))
         .where(F.col("first") < F.col("time"))
-        .join(lookup(possible.select("a", "b").distinct()), ["a", "b"], "left_semi")
-        .groupBy("owner", "a", "b")
+        .withColumnRenamed("item", "a")
+        .join(steps, ["a", "b"], "left_semi")
+        .groupBy("owner", F.struct("a", "b").alias("step"))
         .agg(F.min("time").alias("time"))
     )
-    followed = with_own(reached, "lasts", "a", "b", "time").where(F.col("time") < F.col("last"))
-    triples = frequent(followed.join(possible, ["a", "b", "c"], "left_semi"), "a", "b", "c")
-    triples = triples.select(F.array("a", "b", "c").alias("sequence"), "freq")
-    return pairs.select(F.array("a", "b").alias("sequence"), "freq").unionByName(triples)
+    ends = possible.select(F.struct("a", "b").alias("step"), F.col("c").alias("item"))
+    followed = join_lookup(reached, ends, "step").join(spans, ["owner", "item"]).where(F.col("time") < F.col("last"))
+    return followed.select("step.*", F.col("item").alias("c"), F.lit(1).alias("freq"))
 
 
 def _micros(frame: DataFrame, time_col: str) -> Column:

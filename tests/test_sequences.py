@@ -3,8 +3,14 @@
 import random
 from collections import Counter
 from datetime import UTC, datetime, timedelta
-from itertools import combinations, pairwise
+from itertools import combinations, pairwise, product
 
+import numpy as np
+import pyarrow as pa
+import pytest
+
+from basketmine.functions import followers
+from basketmine.operators import sequences
 from basketmine.operators.sequences import consecutive_visits, frequent_sequences, session_baskets
 from tests.helpers import frame, keyed, rows
 
@@ -12,6 +18,35 @@ START = datetime(2024, 1, 1, tzinfo=UTC)
 EVENTS = "owner int, at timestamp, item string"
 
 
+def brute_sequences(histories):
+    """How many of some sorted lists of ``(time, item)`` follow each sequence of two or three items."""
+    counts = Counter()
+    for history in histories:
+        picks = (pick for length in (2, 3) for pick in combinations(history, length))
+        counts.update({tuple(item for _, item in pick) for pick in picks if len({at for at, _ in pick}) == len(pick)})
+    return counts
+
+
+def mine(spark, histories, min_count):
+    purchases = [(owner, START + timedelta(hours=at), item) for owner, own in enumerate(histories) for at, item in own]
+    purchases = frame(spark, [*purchases, (None, START, "a")], EVENTS)
+    return keyed(frequent_sequences(purchases, "owner", "at", "item", min_count))
+
+
+def count_triples(histories, candidates):
+    """The counts that one task takes of some candidates."""
+    spans = []
+    for history in histories:
+        firsts, lasts = ({item: at for at, item in order} for order in (reversed(history), history))
+        spans.append([(item, firsts[item], lasts[item]) for item in firsts])
+    purchases = [[{"item": item, "time": at} for at, item in reversed(history)] for history in histories]
+    span = pa.struct({"item": pa.int64(), "first": pa.int64(), "last": pa.int64()})
+    counter = followers.TripleCounter(pa.table(list(map(list, zip(*candidates))), names=list("abc")))
+    counts = np.zeros(len(candidates), np.int64)
+    counter.add(counts, pa.array(spans, pa.list_(span)), pa.array(purchases))
+    return dict(zip(zip(*counter.triples.to_pydict().values()), counts.tolist()))
+
+
 def test_a_session_ends_only_after_more_than_the_gap(spark):
     offsets = {"a": 0, "b": 1800, "c": 3600, "d": 5400.000001, None: 90_000}
     events = [(1, START + timedelta(seconds=offset), item) for item, offset in offsets.items()]
@@ -33,10 +68,35 @@ def test_sequences_need_strictly_later_times(spark, any_limits):
         sorted((rng.randint(0, 5), rng.choice("aaabbcde")) for _ in range(40 if owner == 0 else rng.randint(0, 7)))
         for owner in range(25)
     ]
-    counts = Counter()
-    for history in histories:
-        picks = (pick for length in (2, 3) for pick in combinations(history, length))
-        counts.update({tuple(item for _, item in pick) for pick in picks if len({at for at, _ in pick}) == len(pick)})
-    purchases = [(owner, START + timedelta(hours=at), item) for owner, own in enumerate(histories) for at, item in own]
-    found = frequent_sequences(frame(spark, [*purchases, (None, START, "a")], EVENTS), "owner", "at", "item", 3)
-    assert keyed(found) == {sequence: freq for sequence, freq in counts.items() if freq >= 3}
+    counts = brute_sequences(histories)
+    assert mine(spark, histories, 3) == {sequence: freq for sequence, freq in counts.items() if freq >= 3}
+
+
+@pytest.mark.parametrize("slice_size", [1, 20, 1 << 18])
+def test_a_task_counts_any_candidates_like_brute_force(monkeypatch, slice_size):
+    monkeypatch.setattr(followers, "_SLICE", slice_size)
+    rng = random.Random(slice_size)
+    histories = [sorted((rng.randint(-3, 4), rng.randrange(7)) for _ in range(rng.randint(0, 12))) for _ in range(200)]
+    candidates, counts = rng.sample(list(product(range(1, 9), repeat=3)), 150), brute_sequences(histories)
+    assert count_triples(histories, candidates) == {triple: counts[triple] for triple in candidates}
+
+
+def test_a_long_history_is_expanded_only_by_the_candidates(monkeypatch):
+    sizes, ranges = [], followers.ranges
+    monkeypatch.setattr(followers, "ranges", lambda starts, lengths: sizes.append(sum(lengths)) or ranges(starts, lengths))
+    candidates = [(item, item + 1, item + 2) for item in range(998)]
+    assert count_triples([[(item, item) for item in range(1000)]], candidates) == dict.fromkeys(candidates, 1)
+    assert sum(sizes) == 2 * len(candidates)
+
+
+def test_a_busy_owner_is_thinned_without_losing_a_sequence(spark, monkeypatch):
+    monkeypatch.setattr(sequences, "SLICE_PURCHASES", 30)
+    gathered, count = [], sequences._count_in_tasks
+    monkeypatch.setattr(sequences, "_count_in_tasks", lambda *frames: gathered.append(frames[0]) or count(*frames))
+    history = sorted([*((at, "a") for at in range(100)), (10, "b"), (11, "c"), (13, "d"), (99, "e")])
+    assert mine(spark, [history], 1) == brute_sequences([history])
+    assert rows(gathered[0].selectExpr("size(purchases)")) == [(9,)]
+
+
+def test_pairs_that_make_no_chain_give_no_triples(spark):
+    assert mine(spark, [[(0, "a"), (1, "b")]] * 2, 2) == {("a", "b"): 2}
