@@ -1,12 +1,10 @@
 """How strongly two items attract or avoid each other."""
 
-import math
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketmine.functions.exact import Ratio, at_most, product
+from basketmine.functions.tails import chi_square_tail
 from basketmine.operators.baskets import item_counts, stored_baskets
 from basketmine.operators.counting import count_candidates
 from basketmine.operators.itemsets import frequent_items
@@ -30,17 +28,12 @@ def with_significance(pairs: DataFrame, false_discovery_rate: float) -> DataFram
     The test is of independence, and the verdicts control the share of false discoveries among all
     the pairs given (Benjamini and Hochberg, 1995).
     """
-
-    @F.arrow_udf("double")
-    def upper_tail(statistics: pa.Array) -> pa.Array:
-        return pa.array([math.erfc(math.sqrt(value / 2)) for value in statistics.to_pylist()], pa.float64())
-
     total, left, right = (F.col(name).cast("double") for name in ("n_baskets", "freq_a", "freq_b"))
     excess = (product("n_baskets", "freq") - product("freq_a", "freq_b")).cast("double")
     statistic = F.try_divide(total * excess * excess, left * right * (total - left) * (total - right))
     scored = pairs.withColumn("chi_square", F.coalesce(statistic, F.lit(0.0)))
     ranked = number_rows(scored, [F.desc("chi_square")], "place")
-    ranked = materialize(ranked.withColumn("p_value", upper_tail("chi_square")))
+    ranked = materialize(ranked.withColumn("p_value", chi_square_tail(F.col("chi_square"))))
     allowed = false_discovery_rate * F.col("place") / ranked.agg(F.count("*")).scalar()
     weakest = ranked.where(F.col("p_value") <= allowed).agg(F.min("chi_square")).scalar()
     is_significant = F.coalesce(F.col("chi_square") >= weakest, F.lit(False))

@@ -1,5 +1,6 @@
 """Thresholds and column expressions."""
 
+import math
 from datetime import UTC, date, datetime
 
 import pytest
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from basketmine import Threshold, format_itemset, tokenize
 from basketmine.functions import exact, utc
 from basketmine.functions.itemsets import as_itemset
+from basketmine.functions.tails import chi_square_tail
 from basketmine.functions.text import split_fields
 from tests.helpers import frame, rows
 
@@ -77,3 +79,11 @@ def test_itemsets_are_sorted_sets(spark):
 def test_calendar_parts_are_in_utc(spark, instant, parts):
     columns = [part(F.col("at")) for part in (utc.date, utc.week_start, utc.month_start, utc.hour)]
     assert rows(frame(spark, [(instant,)], "at timestamp").select(columns)) == [parts]
+
+
+def test_the_chi_square_tail_is_exact_to_twelve_digits_however_small(spark):
+    statistics = [0.0, 1e-300, 8 * math.pi**2, 1e300, *(10 ** (power / 50) for power in range(-500, 157))]
+    values, tail = frame(spark, [(value,) for value in statistics], "value double"), chi_square_tail(F.col("value"))
+    expected = {value: math.erfc(math.sqrt(value / 2)) for value in statistics}
+    assert dict(rows(values, "value", tail.alias("tail"))) == pytest.approx(expected, rel=1e-12, abs=0)
+    assert evaluate(spark, tail, None, "double") is None
