@@ -75,7 +75,8 @@ def theme_mixtures(baskets: DataFrame, themes: Themes) -> DataFrame:
     def mixture(lists: pa.Array) -> pa.Array:
         items, weights = shared.value
         rows, codes = bitmaps.encode(*bitmaps.flatten(lists), items)
-        return pa.array(list(factors.infer_mixtures(rows, weights[codes], len(lists))[0]))
+        mixtures, _ = factors.infer_mixtures(rows, weights[codes], len(lists))
+        return pa.ListArray.from_arrays(np.arange(len(lists) + 1) * weights.shape[1], mixtures.ravel())
 
     return spread(baskets).withColumn("mixture", mixture("items"))
 
@@ -90,12 +91,14 @@ def _expected_counts(coded: DataFrame, weights: np.ndarray) -> np.ndarray:
     shared, names = coded.sparkSession.sparkContext.broadcast(weights), [f"theme_{n}" for n in range(weights.shape[1])]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros_like(shared.value)
+        totals, is_seen = np.zeros(shared.value.shape), np.zeros(len(shared.value), bool)
         for batch in batches:
             rows, codes = map(np.asarray, bitmaps.flatten(batch["items"]))
             _, shares = factors.infer_mixtures(rows, shared.value[codes], len(batch))
-            totals += factors.sum_by(codes, shares, len(totals))
-        seen = np.flatnonzero(totals.any(axis=1))
+            touched, places = np.unique(codes, return_inverse=True)
+            totals[touched] += factors.sum_by(places, shares, len(touched))
+            is_seen[touched] = True
+        seen = np.flatnonzero(is_seen)
         yield pa.record_batch([seen, *totals[seen].T], ["code", *names])
 
     partial = coded.mapInArrow(count, ", ".join(["code bigint", *(f"{name} double" for name in names)]))
