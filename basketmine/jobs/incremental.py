@@ -5,13 +5,16 @@ set's count exceeds. New baskets are mined on their own; a set that they do not
 to matter, and merely raises the ceiling. A set that they propose for the first time has ``missed`` at
 most the old ceiling, and earlier baskets are read only once that could make it frequent. Should many
 tiny deliveries push the ceiling up to the threshold, one full first pass brings it down again.
+
+Baskets that the first pass cannot take, such as a long standing order, are mined depth first. The ceiling then
+rises just over the families that are too large to track, and what room is left serves the next deliveries.
 """
 
 import logging
 import math
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketmine.functions.exact import Ratio, as_fraction
@@ -133,23 +136,44 @@ class ItemsetTable:
 
     def _propose(self, fresh: DataFrame) -> tuple[DataFrame | None, int]:
         """Sets that must be tracked from now on, or none if families were stored instead, and the new ceiling."""
-        n_fresh, everything = measure(fresh).n_baskets, self._store.read("baskets")
-        min_count = self._threshold.count_for(self.n_baskets + n_fresh)
-        fresh_count = max(MIN_LOCAL_COUNT, math.ceil(_TRACKED_FROM * self._threshold.count_for(n_fresh)))
-        tracked_count = math.ceil(_TRACKED_FROM * min_count)
-        attempts = [
-            (fresh, fresh_count, self._store.properties.get("ceiling", 0) + min(fresh_count - 1, n_fresh)),
-            (everything, tracked_count, tracked_count - 1),
-        ]
-        for baskets, count, ceiling in attempts:
-            if ceiling < min_count:
-                proposed = chunk_candidates(baskets, Threshold(min_count=count), self._max_len)
-                if proposed is not None:
-                    return proposed, ceiling
-        # The sets just below the threshold can be countless, so only the frequent ones are tracked.
-        families = frequent_families(everything, min_count, self._max_len)
-        families, (mean_size,) = materialize_measured(families, F.avg(family_size(self._max_len)))
+        n_baskets = self.n_baskets + measure(fresh).n_baskets
+        return self._mine_fresh(fresh, self._threshold.count_for(n_baskets)) or self._mine_all(n_baskets)
+
+    def _mine_fresh(self, fresh: DataFrame, min_count: int) -> tuple[DataFrame, int] | None:
+        """Proposals from the new baskets alone, unless that would raise the ceiling to the threshold."""
+        n_fresh, before = measure(fresh).n_baskets, self._store.properties.get("ceiling", 0)
+        count = max(MIN_LOCAL_COUNT, math.ceil(_TRACKED_FROM * self._threshold.count_for(n_fresh)))
+        if (ceiling := before + min(count - 1, n_fresh)) >= min_count:
+            return None
+        if (proposed := chunk_candidates(fresh, Threshold(min_count=count), self._max_len)) is not None:
+            return proposed, ceiling
+        if not self.n_baskets:
+            return None
+        families = frequent_families(fresh, count, self._max_len)
+        families, (gain,) = materialize_measured(families, self._untracked_count(count, F.lit(True)))
+        return (self._sets_above(families, gain), before + gain) if before + gain < min_count else None
+
+    def _mine_all(self, n_baskets: int) -> tuple[DataFrame | None, int]:
+        log.info("No room is left under the threshold; mining all %d baskets", n_baskets)
+        everything, min_count = self._store.read("baskets"), self._threshold.count_for(n_baskets)
+        count = math.ceil(_TRACKED_FROM * min_count)
+        if (proposed := chunk_candidates(everything, Threshold(min_count=count), self._max_len)) is not None:
+            return proposed, count - 1
+        is_frequent = F.col("freq") >= min_count
+        families, (ceiling, mean_size) = materialize_measured(
+            frequent_families(everything, count, self._max_len),
+            self._untracked_count(count, ~is_frequent),
+            F.avg(F.when(is_frequent, family_size(self._max_len))),
+        )
         if self._condense and (mean_size or 0) > _SETS_PER_FAMILY:
-            self._store.replace("families", families)
-            return None, self.n_baskets + n_fresh
-        return expand_families(families, self._max_len), min_count - 1
+            self._store.replace("families", families.where(is_frequent))
+            return None, n_baskets
+        return self._sets_above(families, ceiling), ceiling
+
+    def _untracked_count(self, mined_from: int, may_go: Column) -> Column:
+        """The highest count of a set that was not mined, or is in a family that is too large and ``may_go``."""
+        is_large = family_size(self._max_len) > _SETS_PER_FAMILY
+        return F.coalesce(F.max(F.when(is_large & may_go, F.col("freq"))), F.lit(mined_from - 1))
+
+    def _sets_above(self, families: DataFrame, count: int) -> DataFrame:
+        return expand_families(families.where(F.col("freq") > count), self._max_len)

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from basketmine import Threshold
+from basketmine.jobs import incremental
 from basketmine.jobs.incremental import ItemsetTable
 from basketmine.jobs.upkeep import CartTable, WordCountTable, refresh_rules
 from basketmine.sources.store import TableStore
@@ -64,6 +65,22 @@ def test_long_baskets_just_below_the_threshold_are_taken_in(spark, tmp_path):
     assert keyed(table.read(), "itemset", "freq") == brute_frequent(["ab"] * 1000, 11)
 
 
+def test_neither_depth_first_mining_nor_a_standing_order_has_the_history_mined_again(spark, tmp_path, monkeypatch):
+    mined, first_pass = set(), incremental.chunk_candidates
+
+    def refusing_many(baskets, *limits):
+        mined.add(n_baskets := baskets.count())
+        return first_pass(baskets, *limits) if n_baskets < 1000 else None
+
+    monkeypatch.setattr(incremental, "chunk_candidates", refusing_many)
+    table = ItemsetTable(TableStore(spark, str(tmp_path)), 0.1)
+    standing_order = [[f"item{number}" for number in range(40)]] * 20
+    for name, delivery in {"base": ["ab"] * 5000 + ["cd"] * 480, "trade": standing_order + ["cd"] * 100}.items():
+        table.merge(name, basket_frame(spark, delivery).withColumn("basket_id", F.col("basket_id") + table.n_baskets))
+    assert mined == {5480, 120}
+    assert keyed(table.read(), "itemset", "freq") == brute_frequent(["ab"] * 5000 + ["cd"] * 580, 560)
+
+
 def test_earlier_baskets_are_read_only_once_a_new_set_may_be_frequent(spark, tmp_path):
     store = TableStore(spark, str(tmp_path))
     table = ItemsetTable(store, 0.1)
