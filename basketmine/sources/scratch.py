@@ -29,6 +29,7 @@ _ROW_BYTES = 32
 _SLOT_BYTES = 8
 _TASK_BYTES = 128 << 20
 _OBSERVATION_SECONDS = 5
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _run_folders: WeakKeyDictionary[SparkContext, dict[str, str]] = WeakKeyDictionary()
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
@@ -118,6 +119,20 @@ def release_shuffles(spark: SparkSession) -> None:
     spark._jvm.System.gc()
 
 
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark clear the shuffle files of each query in a block as it ends, without waiting for garbage collection.
+
+    Nothing reads them again once a step is stored, so a chain of steps needs only the disk of its largest.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def fits_broadcast(stored: DataFrame) -> bool:
     """Whether a stored frame is small enough, on disk and in memory, to be sent to every executor."""
     _, size = _count_and_size(stored)
@@ -156,6 +171,12 @@ def task_count(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def part_count(stored: DataFrame) -> int:
+    """Partitions for a shuffle of all rows of a stored frame, so that their size does not grow with the data."""
+    _, size = _count_and_size(stored)
+    return max(task_count(stored.sparkSession), -(-size // _TASK_BYTES))
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

@@ -2,6 +2,7 @@
 
 import gzip
 import shutil
+import time
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -144,6 +145,22 @@ def test_a_scope_removes_its_own_steps_and_no_others(spark):
     assert len(rows(outside)) == 3
 
 
+def test_shuffle_files_are_short_lived_only_within_the_block(spark):
+    def shuffle_files():
+        folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+        return {path for folder in folders for path in Path(folder).rglob("shuffle_*")}
+
+    older, counts = shuffle_files(), spark.range(100).groupBy(F.expr("id % 2 AS parity")).count()
+    with scratch.short_lived_shuffles(spark):
+        stored = scratch.materialize(counts)
+    deadline = time.monotonic() + 10
+    while shuffle_files() - older and time.monotonic() < deadline:
+        time.sleep(0.05)
+    assert not shuffle_files() - older
+    assert keyed(stored) == dict(counts.collect()) == {0: 50, 1: 50}
+    assert shuffle_files() - older
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
