@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from basketmine.llm.columns import bind, utf8
 from basketmine.llm.excerpts import KEY_BYTES, find_runs, repeated_windows
 from basketmine.operators.skew import join_lookup
-from basketmine.sources.scratch import materialize, release, release_shuffles, task_count
+from basketmine.sources.scratch import materialize, release, short_lived_shuffles, task_count
 
 MAX_BUCKET_EXCERPTS = 1_000
 
@@ -69,7 +69,8 @@ def _with_repeats(docs: DataFrame, min_bytes: int) -> DataFrame:
     if min_bytes < KEY_BYTES:
         raise ValueError(f"min_bytes must be at least {KEY_BYTES}, got {min_bytes}")
     key = [F.coalesce("doc_id", F.lit(0)).cast("bigint").alias("id"), F.xxhash64("doc_id", "text").alias("digest")]
-    repeated = _repeated_windows(docs.select(*key, utf8("text").alias("text")), min_bytes)
+    with short_lived_shuffles(docs.sparkSession):
+        repeated = _repeated_windows(docs.select(*key, utf8("text").alias("text")), min_bytes)
     rows = docs.select(*key, F.struct("*").alias("row")).join(repeated, _TEXT_KEY, "left")
     return rows.select("row", _covered_bytes(min_bytes).alias("repeats"))
 
@@ -83,7 +84,6 @@ def _repeated_windows(texts: DataFrame, window: int) -> DataFrame:
         F.array(F.lit(0).cast("bigint")).alias("starts"), F.array(F.max(n_windows)).alias("ends")
     )
     suspects = materialize(_subtract(everything, _with_lone_anchor(texts, window, anchor_lengths[0])))
-    release_shuffles(texts.sparkSession)
 
     regions = texts.join(suspects, _TEXT_KEY).select(*_TEXT_KEY, "text", F.inline(F.arrays_zip("starts", "ends")))
     region = F.substring("text", F.col("starts") + 1, F.col("ends") - F.col("starts") + window - 1)
@@ -99,7 +99,6 @@ def _repeated_windows(texts: DataFrame, window: int) -> DataFrame:
             break
         buckets.append(join_lookup(excerpts, crowded, "anchor", "left_anti"))
         regions = join_lookup(excerpts, crowded, "anchor", "left_semi")
-    release_shuffles(texts.sparkSession)
     repeated = materialize(_subtract(suspects, _unique_by_sorting(reduce(DataFrame.unionByName, buckets), window)))
     release(*steps)
     return repeated
