@@ -64,17 +64,21 @@ def sum_arrays(
     """The sum of all the arrays of ``shape`` that ``terms`` yields for the batches of ``rows``.
 
     Each task adds up its own, and the tasks' sums are merged in a tree. The last task applies
-    ``finish``, so only what that makes of the sum is collected.
+    ``finish``, so only what that makes of the sum is collected. It is compressed, since the driver
+    copies a collected row several times.
     """
 
     def add_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _total(term for batch in batches for term in terms(batch))
 
+    def conclude(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _total(_load(batches), lambda saved, total: np.savez_compressed(saved, result=finish(total)))
+
     sums = rows.mapInArrow(add_terms, "total binary")
     n_branches = math.isqrt(rows.sparkSession.sparkContext.defaultParallelism)
     sums = sums.repartition(n_branches).mapInArrow(lambda batches: _total(_load(batches)), sums.schema)
-    found = sums.repartition(1).mapInArrow(lambda batches: _total(_load(batches), finish), sums.schema).collect()
-    return np.load(io.BytesIO(found[0].total)) if found else finish(np.zeros(shape))
+    found = sums.repartition(1).mapInArrow(conclude, sums.schema).collect()
+    return np.load(io.BytesIO(found[0].total))["result"] if found else finish(np.zeros(shape))
 
 
 def _draw(key: str) -> Column:
@@ -92,8 +96,8 @@ def _load(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
     return (np.load(io.BytesIO(saved.as_py())) for batch in batches for saved in batch["total"])
 
 
-def _total(arrays: Iterator[np.ndarray], finish: Callable = np.asarray) -> Iterator[pa.RecordBatch]:
+def _total(arrays: Iterator[np.ndarray], save: Callable = np.save) -> Iterator[pa.RecordBatch]:
     if (first := next(arrays, None)) is not None:
         saved = io.BytesIO()
-        np.save(saved, finish(sum(arrays, first)))
+        save(saved, sum(arrays, first))
         yield pa.record_batch({"total": [saved.getvalue()]})

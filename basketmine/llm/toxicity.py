@@ -85,10 +85,13 @@ def train_toxicity(
         found = (codes for _, codes in _best_windows(texts, suspicion))
         return pa.array([codes.tobytes().decode("utf-32-le").encode() for codes in found], pa.binary())
 
-    table = examples.select(F.xxhash64("text", "toxic").alias("draw"), window("text").alias("text"), "toxic").toArrow()
-    release(sample)
-    table = table.sort_by("draw")
-    return _fit(table["text"].combine_chunks(), table["toxic"].to_numpy(), suspicion, n_dimensions, n_steps)
+    draw = F.xxhash64("text", "toxic").alias("draw")
+    windows = materialize(examples.select(draw, window("text").alias("text"), "toxic"))
+    # A partition at a time, so that the driver holds the windows once.
+    shuffled = sorted(windows.toLocalIterator())
+    release(sample, windows)
+    is_toxic = np.array([row.toxic for row in shuffled], bool)
+    return _fit([row.text for row in shuffled], is_toxic, suspicion, n_dimensions, n_steps)
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
@@ -172,7 +175,9 @@ def _bags(windows: pa.Array) -> Bags:
     return Bags(buckets[is_new], owners, np.cumsum(is_new) - 1)
 
 
-def _fit(windows: pa.Array, is_toxic: np.ndarray, speeds: np.ndarray, n_dimensions: int, n_steps: int) -> ToxicityModel:
+def _fit(
+    windows: list[bytes], is_toxic: np.ndarray, speeds: np.ndarray, n_dimensions: int, n_steps: int
+) -> ToxicityModel:
     """AdaGrad on the cross-entropy of mini-batches. A step touches only the rows of the subwords in its batch."""
     rng = np.random.default_rng(0)
     table, row_squares = np.zeros((len(speeds), n_dimensions), np.float32), np.full(len(speeds), 1e-4, np.float32)
@@ -181,7 +186,7 @@ def _fit(windows: pa.Array, is_toxic: np.ndarray, speeds: np.ndarray, n_dimensio
     softmax, squares = (weights, np.zeros(2, np.float32)), np.full(2, 1e-8)
     for _ in range(n_steps if len(windows) else 0):
         rows = rng.integers(len(windows), size=_BATCH_ROWS)
-        bags = _bags(windows.take(rows))
+        bags = _bags(pa.array([windows[row] for row in rows], pa.binary()))
         survives = (rng.random((len(bags.buckets), 1), np.float32) >= _DROPOUT) / np.float32(1 - _DROPOUT)
         vectors = table.take(bags.buckets, axis=0)
         by_vectors, *by_softmax = gradients(bags, is_toxic[rows], vectors * survives, *softmax)
