@@ -171,12 +171,6 @@ def task_count(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def part_count(stored: DataFrame) -> int:
-    """Partitions for a shuffle of all rows of a stored frame, so that their size does not grow with the data."""
-    _, size = _count_and_size(stored)
-    return max(task_count(stored.sparkSession), -(-size // _TASK_BYTES))
-
-
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
