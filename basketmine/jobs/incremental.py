@@ -3,8 +3,12 @@
 The table tracks the frequent sets and those that come close. It also knows a ``ceiling`` that no other
 set's count exceeds. New baskets are mined on their own; a set that they do not propose gains too little
 to matter, and merely raises the ceiling. A set that they propose for the first time has ``missed`` at
-most the old ceiling, and earlier baskets are read only once that could make it frequent. Should many
-tiny deliveries push the ceiling up to the threshold, one full first pass brings it down again.
+most the old ceiling, and earlier baskets are read only once that could make it frequent.
+
+A small delivery cannot be mined at its share of the threshold, and would raise the ceiling faster than the
+threshold grows. So small deliveries wait in a ``pool``, which is mined as one until it is large enough to be
+*settled*. The ceiling is that of the settled baskets plus the pool's, however many deliveries there were. All
+baskets are mined again only while they are so few that the threshold leaves no room for a pool.
 
 Baskets that the first pass cannot take, such as a long standing order, are mined depth first. The ceiling then
 rises just over the families that are too large to track, and what room is left serves the next deliveries.
@@ -75,11 +79,19 @@ class ItemsetTable:
         n_baskets = n_before + measure(fresh).n_baskets
         store.append("baskets", fresh.select("basket_id", "items"))
         store.drop("families")
-        proposed, ceiling = self._propose(fresh)
+        pool = self._pool_with(fresh)
+        from_pool = self._mine_pool(pool, self._threshold.count_for(n_baskets))
+        proposed, ceiling = from_pool or self._mine_all(n_baskets)
         if proposed is None:
             store.drop("tracked")
         else:
             store.replace("tracked", self._track(fresh, proposed, n_baskets))
+        if from_pool and self._tracked_count(measure(pool).n_baskets) < MIN_LOCAL_COUNT:
+            store.replace("pool", pool.select("basket_id", "items"))
+            store.properties["settled_ceiling"] = self._settled_ceiling
+        else:
+            store.drop("pool")
+            store.properties["settled_ceiling"] = ceiling
         store.properties.update(self._limits, n_before=n_before, n_baskets=n_baskets, ceiling=ceiling)
 
     def read(self) -> DataFrame:
@@ -107,6 +119,20 @@ class ItemsetTable:
         status = F.when(was_frequent & is_frequent, "kept").when(is_frequent, "gained").otherwise("lost")
         return tracked.where(was_frequent | is_frequent).withColumn("status", status)
 
+    @property
+    def _settled_ceiling(self) -> int:
+        """The most that an untracked set's count can be in the baskets outside the pool."""
+        properties = self._store.properties
+        return properties.get("settled_ceiling", properties.get("ceiling", 0))
+
+    def _tracked_count(self, n_baskets: int) -> int:
+        return math.ceil(_TRACKED_FROM * self._threshold.count_for(n_baskets))
+
+    def _pool_with(self, fresh: DataFrame) -> DataFrame:
+        if not self._store.has("pool"):
+            return fresh
+        return stored_baskets(self._store.read("pool").union(fresh.select("basket_id", "items")))
+
     def _track(self, fresh: DataFrame, proposed: DataFrame, n_baskets: int) -> DataFrame:
         """The counts to keep, which are exact for every set that may be frequent."""
         counts = materialize(self._count_fresh(fresh, proposed))
@@ -121,8 +147,9 @@ class ItemsetTable:
         ceiling, freq, missed = self._store.properties.get("ceiling", 0), F.col("freq"), F.col("missed")
         known = proposed.select("itemset", F.lit(0).alias("freq"), F.lit(ceiling).cast("bigint").alias("missed"))
         if self._store.has("tracked"):
-            # The ceiling covers the sets under it. An exact count is dearer, and is kept for longer.
-            is_worth_it = freq + missed > F.when(missed > 0, ceiling).otherwise(ceiling // 2)
+            # The settled ceiling covers the sets under it. An exact count is dearer, and is kept for longer.
+            covered = self._settled_ceiling
+            is_worth_it = freq + missed > F.when(missed > 0, covered).otherwise(covered // 2)
             tracked = self._store.read("tracked").where(is_worth_it).select(known.columns)
             known = tracked.union(known.join(tracked, "itemset", "left_anti"))
         known = materialize(known)
@@ -134,29 +161,25 @@ class ItemsetTable:
         exact = count_candidates(self._store.read("baskets"), unsure)
         return unsure.select("itemset", "added", F.lit(0).alias("missed")).join(exact, "itemset")
 
-    def _propose(self, fresh: DataFrame) -> tuple[DataFrame | None, int]:
-        """Sets that must be tracked from now on, or none if families were stored instead, and the new ceiling."""
-        n_baskets = self.n_baskets + measure(fresh).n_baskets
-        return self._mine_fresh(fresh, self._threshold.count_for(n_baskets)) or self._mine_all(n_baskets)
-
-    def _mine_fresh(self, fresh: DataFrame, min_count: int) -> tuple[DataFrame, int] | None:
-        """Proposals from the new baskets alone, unless that would raise the ceiling to the threshold."""
-        n_fresh, before = measure(fresh).n_baskets, self._store.properties.get("ceiling", 0)
-        count = max(MIN_LOCAL_COUNT, math.ceil(_TRACKED_FROM * self._threshold.count_for(n_fresh)))
-        if (ceiling := before + min(count - 1, n_fresh)) >= min_count:
+    def _mine_pool(self, pool: DataFrame, min_count: int) -> tuple[DataFrame, int] | None:
+        """Sets to track and the new ceiling, from the pool alone, unless that would raise it to the threshold."""
+        n_pooled, before = measure(pool).n_baskets, self._settled_ceiling
+        count = max(MIN_LOCAL_COUNT, self._tracked_count(n_pooled))
+        if (ceiling := before + min(count - 1, n_pooled)) >= min_count:
             return None
-        if (proposed := chunk_candidates(fresh, Threshold(min_count=count), self._max_len)) is not None:
+        if (proposed := chunk_candidates(pool, Threshold(min_count=count), self._max_len)) is not None:
             return proposed, ceiling
         if not self.n_baskets:
             return None
-        families = frequent_families(fresh, count, self._max_len)
+        families = frequent_families(pool, count, self._max_len)
         families, (gain,) = materialize_measured(families, self._untracked_count(count, F.lit(True)))
         return (self._sets_above(families, gain), before + gain) if before + gain < min_count else None
 
     def _mine_all(self, n_baskets: int) -> tuple[DataFrame | None, int]:
+        """Sets to track, or none if families were stored instead, and the new ceiling."""
         log.info("No room is left under the threshold; mining all %d baskets", n_baskets)
         everything, min_count = self._store.read("baskets"), self._threshold.count_for(n_baskets)
-        count = math.ceil(_TRACKED_FROM * min_count)
+        count = self._tracked_count(n_baskets)
         if (proposed := chunk_candidates(everything, Threshold(min_count=count), self._max_len)) is not None:
             return proposed, count - 1
         is_frequent = F.col("freq") >= min_count

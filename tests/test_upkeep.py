@@ -91,6 +91,26 @@ def test_earlier_baskets_are_read_only_once_a_new_set_may_be_frequent(spark, tmp
     assert (("y",), 320, 620, "gained") in rows(table.last_changes())
 
 
+def test_many_small_deliveries_are_pooled_and_never_have_the_history_mined_again(spark, tmp_path, monkeypatch):
+    mined, first_pass = [], incremental.chunk_candidates
+
+    def noting_sizes(baskets, *limits):
+        mined.append(baskets.count())
+        return first_pass(baskets, *limits)
+
+    monkeypatch.setattr(incremental, "chunk_candidates", noting_sizes)
+    # The pair "yz" starts just too rare to be tracked, and no delivery holds it often enough to propose it.
+    deliveries = [["ab"] * 1821 + ["yz"] * 179, *[["ab"] * 36 + ["yz"] * 14] * 5]
+    seen = []
+    for number, delivery in enumerate(deliveries):
+        table = ItemsetTable(TableStore(spark, str(tmp_path)), 0.1)
+        table.merge(str(number), basket_frame(spark, delivery).withColumn("basket_id", F.col("basket_id") + len(seen)))
+        seen += delivery
+        assert keyed(table.read(), "itemset", "freq") == brute_frequent(seen, Threshold(0.1).count_for(len(seen)))
+    assert mined == [2000, 50, 100, 150, 200, 50]
+    assert keyed(table.read(), "itemset", "freq")["y", "z"] == 249
+
+
 def test_cart_changes_may_come_in_any_order_and_again(spark, odd_tables, tmp_path):
     carts, changes = read_table(spark, odd_tables, "carts"), read_table(spark, odd_tables, "cart_changes")
     at_once, piecemeal = (CartTable(TableStore(spark, str(tmp_path / name))) for name in ("once", "pieces"))
