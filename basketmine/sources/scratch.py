@@ -171,6 +171,12 @@ def task_count(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def task_count_for(stored: DataFrame) -> int:
+    """Partitions for a shuffle of all of a stored frame: ``task_count``, or more if its bytes need more."""
+    _, size = _count_and_size(stored)
+    return max(task_count(stored.sparkSession), -(-size // _TASK_BYTES))
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
