@@ -4,7 +4,8 @@ The anchors are a Hamming code of covering radius 1 (Afrati et al., 2012): the 6
 the numbers of the set bits cancel under XOR. Every fingerprint *resides* at its nearest anchor, and
 *visits* the anchors within the covering radius plus the threshold, which include those at which its
 neighbours reside. However alike the documents are, an anchor has at most 64 residents and, at a
-threshold of 2, 43,745 visitors, since equal fingerprints are merged first.
+threshold of 2, 43,745 visitors, since equal fingerprints are merged first. Most anchors have no
+residents at all, and a Bloom filter of the occupied ones spares the shuffle nearly all visits to those.
 """
 
 from collections.abc import Iterator
@@ -26,11 +27,17 @@ from basketmine.sources.scratch import materialize, release_shuffles, task_count
 
 # Beyond this, a fingerprint would visit over 60,000 anchors.
 MAX_DISTANCE = 3
+# The 64-bit words of the filter of occupied anchors, which is broadcast.
+MAX_FILTER_WORDS = 1 << 20
 
 _BITS = 64
 _SEED = 42
 _COVERING_RADIUS = 1
 _VISITORS_PER_TASK = 100_000
+_FILTER_HASHES = 3
+# With these many anchors to a word, the filter lets about 1% and 70% of the needless visits through.
+_ANCHORS_PER_WORD = 4
+_MAX_ANCHORS_PER_WORD = 48
 
 
 def simhash(text: Column | str, shingle_words: int = 3) -> Column:
@@ -57,8 +64,9 @@ def close_pairs(fingerprints: DataFrame, max_distance: int = 2) -> DataFrame:
     value, visitor, anchor, home = map(F.col, ("fingerprint", "visitor", "anchor", "home"))
     flip = F.when(F.col("syndrome") > 0, F.expr("shiftleft(1L, syndrome)")).otherwise(0)
     placed = fingerprints.select(value, _syndrome(value).alias("syndrome")).withColumn("home", value.bitwiseXOR(flip))
+    n_fingerprints = fingerprints.count()
     # The fingerprints are few bytes, but each becomes hundreds of rows.
-    n_tasks = max(task_count(fingerprints.sparkSession), fingerprints.count() // _VISITORS_PER_TASK)
+    n_tasks = max(task_count(fingerprints.sparkSession), n_fingerprints // _VISITORS_PER_TASK)
     visitors = (
         placed.repartition(n_tasks, value)
         .join(F.broadcast(_steps(fingerprints.sparkSession, _COVERING_RADIUS + max_distance)), "syndrome")
@@ -66,6 +74,8 @@ def close_pairs(fingerprints: DataFrame, max_distance: int = 2) -> DataFrame:
         .where(anchor >= home)
         .select(anchor, value.alias("visitor"))
     )
+    if n_fingerprints <= MAX_FILTER_WORDS * _MAX_ANCHORS_PER_WORD:
+        visitors = _at_occupied(visitors, placed, min(MAX_FILTER_WORDS, n_fingerprints // _ANCHORS_PER_WORD + 1))
     is_close = F.bit_count(visitor.bitwiseXOR(value)).between(1, max_distance)
     is_mutual = (F.bit_count(visitor.bitwiseXOR(anchor)) <= 1) & (visitor.bitwiseXOR(anchor) != 1)
     meets = (anchor == home) & is_close & (~is_mutual | (visitor < value))
@@ -111,6 +121,25 @@ def _least_of_group(signed: DataFrame, column: str, max_distance: int) -> DataFr
     return distinct.join(members, "fingerprint", "left_anti").unionByName(renamed)
 
 
+def _at_occupied(visitors: DataFrame, residents: DataFrame, n_words: int) -> DataFrame:
+    """All visits whose ``anchor`` is some resident's ``home``, and a few others.
+
+    The Bloom filter is blocked (Putze et al., 2007): an anchor's bits lie in one word, so a visit takes one lookup.
+    """
+
+    def word_and_bits(anchor: str) -> tuple[Column, Column]:
+        digest, one = F.xxhash64(anchor), F.lit(1).cast("bigint")
+        places = (F.shiftright(digest, 8 * number).bitwiseAND(_BITS - 1) for number in range(_FILTER_HASHES))
+        bits = (F.call_function("shiftleft", one, place.cast("int")) for place in places)
+        return F.shiftrightunsigned(digest, 8 * _FILTER_HASHES) % n_words, reduce(lambda a, b: a.bitwiseOR(b), bits)
+
+    word, bits = word_and_bits("home")
+    words = residents.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("occupied"))
+    word, bits = word_and_bits("anchor")
+    may_be_occupied = (word == F.col("word")) & (bits.bitwiseAND(F.bitwise_not("occupied")) == 0)
+    return visitors.join(F.broadcast(words), may_be_occupied).select(visitors.columns)
+
+
 def _syndrome(value: Column) -> Column:
     """The XOR of the numbers of the set bits: 0 for an anchor, and else the bit to flip to reach one."""
     checks = [sum(1 << bit for bit in range(_BITS) if bit >> digit & 1) for digit in range(_BITS.bit_length() - 1)]

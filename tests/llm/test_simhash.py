@@ -6,6 +6,7 @@ from itertools import combinations
 import pytest
 import xxhash
 
+from basketmine.llm import simhash
 from basketmine.llm.simhash import close_pairs, drop_near_duplicates, near_duplicate_groups
 from tests.helpers import frame, rows
 from tests.llm.corpus import ODD_TEXTS, SCHEMA, assert_keeps_columns, documents, prose, with_clashing_columns
@@ -47,6 +48,25 @@ def test_anchors_bring_every_close_pair_together_once(spark, max_distance):
     assert rows(close_pairs(fingerprints, max_distance)) == expected
 
 
+@pytest.mark.parametrize(("max_words", "max_share"), [(1 << 20, 0.03), (20, 0.6), (1, None)])
+def test_a_roomy_a_crowded_or_no_filter_of_anchors_loses_no_pair(spark, monkeypatch, max_words, max_share):
+    shares, at_occupied = [], simhash._at_occupied
+
+    def noting_share(visitors, *rest):
+        kept = at_occupied(visitors, *rest)
+        shares.append(kept.count() / visitors.count())
+        return kept
+
+    monkeypatch.setattr(simhash, "_at_occupied", noting_share)
+    monkeypatch.setattr(simhash, "MAX_FILTER_WORDS", max_words)
+    rng = random.Random(2)
+    originals = [rng.getrandbits(64) for _ in range(300)]
+    pairs = [(value, value ^ sum(1 << bit for bit in rng.sample(range(64), 2))) for value in originals]
+    fingerprints = frame(spark, [(signed(value),) for pair in pairs for value in pair], "fingerprint bigint")
+    assert rows(close_pairs(fingerprints)) == sorted(tuple(sorted(map(signed, pair))) for pair in pairs)
+    assert shares[0] < max_share if max_share else not shares
+
+
 def test_groups_of_edited_copies(spark, any_limits):
     original = prose("original", 600).split()
     edited = [" ".join(["edit"] * n_edits + original[n_edits:]) for n_edits in range(0, 120, 3)]
