@@ -7,7 +7,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketmine.llm.columns import utf8
-from basketmine.sources.scratch import materialize, task_count
+from basketmine.sources.scratch import materialize, task_count_for
+
+# Every task gets a key and a total for each range. Beyond this many, the ranges grow instead.
+MAX_RANGES = 1 << 16
 
 
 def stored_size(text: Column | str) -> Column:
@@ -32,14 +35,16 @@ def assign_shards(rows: DataFrame, n_shards: int, size: Column, order: Sequence[
     keyed = materialize(rows.select(F.struct("*").alias("row"), size.alias("size"), key.alias("key")))
     so_far = Window.partitionBy("part").orderBy("key").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     sums = [F.sum("size").over(so_far).alias("end"), F.row_number().over(so_far).alias("number")]
-    # The totals read only keys and sizes, so whole rows are stored once and shuffled once.
-    parts = _in_ranges(keyed).select("row", "size", "part", *sums)
+    n_parts = min(MAX_RANGES, task_count_for(keyed))
+    ranged = _in_ranges(keyed, n_parts)
+    # The totals read only keys and sizes, so whole rows are stored once and shuffled once, each range to its own task.
+    parts = ranged.repartitionById(n_parts, "part").select("row", "size", "part", *sums)
 
-    bytes_before, n_bytes = _totals_before(parts, F.col("part"), F.sum("size"))
+    bytes_before, n_bytes = _totals_before(ranged, F.col("part"), F.sum("size"))
     doubled_middle = 2 * (bytes_before + F.col("end")) - F.col("size")
     shard = F.call_function("div", doubled_middle.cast("decimal(20,0)") * n_shards, F.lit(2 * max(1, n_bytes)))
     shard = F.least(shard, F.lit(n_shards - 1)).cast("int")
-    rows_before_part, _ = _totals_before(parts, F.col("part"), F.count("*"))
+    rows_before_part, _ = _totals_before(ranged, F.col("part"), F.count("*"))
     rows_before_shard, _ = _totals_before(parts, shard, F.count("*"))
     slot = rows_before_part + F.col("number") - 1 - rows_before_shard
     return parts.select(F.inline(F.array(F.col("row").withField("shard", shard).withField("slot", slot))))
@@ -51,18 +56,17 @@ def write_shards(docs: DataFrame, path: str, n_shards: int) -> None:
     sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
-def _in_ranges(keyed: DataFrame) -> DataFrame:
+def _in_ranges(keyed: DataFrame, n_parts: int) -> DataFrame:
     """Add ``part``, the number of a row's range of ``key``. The ranges are stored, so every reading agrees on them."""
-    n_parts = task_count(keyed.sparkSession)
     keys = keyed.select("key").repartitionByRange(n_parts, "key").withColumn("part", F.spark_partition_id())
     firsts = keys.groupBy("part").agg(F.min("key").alias("key"))
     firsts = materialize(firsts.agg(F.sort_array(F.collect_list("key")).alias("firsts")))
-
-    def bisect(part: Column, step: Column) -> Column:
-        return F.when(F.get("firsts", part + step) <= F.col("key"), part + step).otherwise(part)
-
-    steps = F.lit([1 << bit for bit in reversed(range(n_parts.bit_length()))])
-    return keyed.crossJoin(F.broadcast(firsts)).withColumn("part", F.aggregate(steps, F.lit(0), bisect)).drop("firsts")
+    placed, part = keyed.withColumns({"firsts": firsts.scalar(), "part": F.lit(0)}), F.col("part")
+    # A binary search, with a projection for each step so that it stays in generated code.
+    for bit in reversed(range(n_parts.bit_length())):
+        probe = part + (1 << bit)
+        placed = placed.withColumn("part", F.when(F.get("firsts", probe) <= F.col("key"), probe).otherwise(part))
+    return placed.drop("firsts")
 
 
 def _totals_before(rows: DataFrame, number: Column, total: Column) -> tuple[Column, int]:

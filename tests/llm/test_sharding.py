@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from basketmine.llm.sharding import assign_shards, stored_size, write_shards
-from tests.helpers import frame, rows
+from basketmine.sources import scratch
+from tests.helpers import frame, physical_plan, rows
 from tests.llm.corpus import ODD_TEXTS, SCHEMA, assert_keeps_columns, documents, prose, with_clashing_columns
 
 
@@ -34,6 +35,15 @@ def test_shards_are_contiguous_and_cut_at_equal_targets(spark, n_shards):
     assert_keeps_columns(sharded, docs)
 
 
+def test_more_bytes_take_more_tasks_and_give_the_same_shards(spark, monkeypatch):
+    docs = documents(spark, [prose(number, 100) for number in range(200)])
+    expected = rows(assign_shards(docs, 8, stored_size("text"), ["doc_id"]))
+    monkeypatch.setattr(scratch, "_TASK_BYTES", 3_000)
+    sharded = assign_shards(docs, 8, stored_size("text"), ["doc_id"])
+    assert rows(sharded) == expected and "Join" not in physical_plan(sharded)
+    assert max(Counter(rows(sharded, F.spark_partition_id())).values()) <= 20
+
+
 def test_written_shards_hold_the_documents(spark, tmp_path):
     docs = documents(spark, ["text"] * 12)
     write_shards(docs, f"{tmp_path}/shards", n_shards=3)
