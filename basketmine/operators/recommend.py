@@ -2,13 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketmine.operators.baskets import is_long, measure, split_by_length, stored_baskets
 from basketmine.operators.containment import match_candidates
 from basketmine.operators.ranking import top_per_group
-from basketmine.sources.scratch import lookup
+from basketmine.operators.skew import join_lookup
+from basketmine.sources.scratch import lookup, materialize
+
+# A task ranks about this many offers, reckoning with one antecedent for each item of a basket.
+_OFFERS_PER_TASK = 1_000_000
 
 
 def broken_rules(baskets: DataFrame, rules: DataFrame) -> DataFrame:
@@ -73,17 +77,40 @@ def _offers(baskets: DataFrame, rules: DataFrame, k: int) -> DataFrame:
     """The firing rules that can reach a basket's best ``k`` items.
 
     A basket of ``n`` items rules out at most ``n`` consequents, so only the ``k + n`` best rules
-    of an antecedent matter to it, although a common item may have thousands.
+    of an antecedent matter to it, although a common item may have thousands. Baskets are matched with the bare
+    antecedents. An antecedent's menu of rules is joined last and cut at once, so no shuffle has a copy for each match.
     """
     baskets = stored_baskets(baskets)
     most_needed = k + measure(baskets).longest
     ranked = top_per_group(_as_candidates(rules), ["itemset"], [F.desc("confidence"), "item"], most_needed, "place")
-    menus = ranked.groupBy("itemset").agg(
-        F.sort_array(F.collect_list(F.struct("place", "item", "confidence"))).alias("menu")
+    menu = F.sort_array(F.collect_list(F.struct("place", "item", "confidence")))
+    menus = ranked.groupBy("itemset").agg(menu.alias("menu"))
+    menus = materialize(menus.select("itemset", F.col("menu.item").alias("choices"), "menu.confidence"))
+    antecedents = menus.select("itemset")
+
+    def with_menus(some: DataFrame, *columns: Column | str) -> DataFrame:
+        matches = match_candidates(some, antecedents).select("basket_id", "itemset", *columns)
+        return join_lookup(matches, menus, "itemset")
+
+    usual, long = split_by_length(baskets)
+    cores = baskets.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(cores, k * measure(baskets).n_items // _OFFERS_PER_TASK)
+    lacking = F.slice(F.array_except(F.slice("choices", 1, F.size("items") + k), "items"), 1, k)
+    confidences = F.transform("lacking", lambda item: F.get("confidence", F.array_position("choices", item) - 1))
+    offers = (
+        with_menus(usual, "items")
+        .withColumn("lacking", lacking)
+        .select("basket_id", "itemset", "lacking", confidences.alias("confidence"))
+        .repartition(n_tasks, "basket_id")
+        .select("basket_id", "itemset", F.inline(F.arrays_zip("lacking", "confidence")))
     )
-    in_reach = F.inline(F.slice("menu", 1, F.size("items") + k))
-    offers = match_candidates(baskets, menus).select("basket_id", "items", "itemset", in_reach)
-    return _not_held(offers, baskets).select("basket_id", F.col("itemset").alias("antecedent"), "item", "confidence")
+    if long is not None:
+        in_reach = F.slice(F.arrays_zip("choices", "confidence"), 1, F.col("reach"))
+        reached = with_menus(long, (F.size("items") + k).alias("reach"))
+        reached = reached.select("basket_id", "itemset", F.inline(in_reach))
+        held = long.select("basket_id", F.explode("items").alias("choices"))
+        offers = offers.union(reached.join(lookup(held), ["basket_id", "choices"], "left_anti").select(reached.columns))
+    return offers.toDF("basket_id", "antecedent", "item", "confidence")
 
 
 def _not_held(offers: DataFrame, baskets: DataFrame) -> DataFrame:

@@ -132,3 +132,15 @@ def counted_jobs(spark):
         context.setLocalProperty("spark.jobGroup.id", None)
     context._jsc.sc().listenerBus().waitUntilEmpty()
     jobs += context.statusTracker().getJobIdsForGroup(group)
+
+
+@contextmanager
+def measured_stages(spark):
+    """Gives a list that holds, after the block, Spark's record of each stage which it ran."""
+    context, stages = spark.sparkContext, []
+    with counted_jobs(spark) as jobs:
+        yield stages
+    numbers = {number for job in jobs for number in context.statusTracker().getJobInfo(job).stageIds}
+    # Spark forgets skipped stages first.
+    numbers = filter(context.statusTracker().getStageInfo, numbers)
+    stages += [context._jsc.sc().statusStore().lastStageAttempt(number) for number in sorted(numbers)]

@@ -11,7 +11,18 @@ from basketmine.operators import rules as derivation
 from basketmine.operators.affinity import with_significance
 from basketmine.operators.recommend import best_rule, broken_rules, recommend
 from basketmine.operators.rules import improving_rules, recount_rules
-from tests.helpers import EIGHT_BASKETS, basket_frame, brute_frequent, frame, keyed, random_baskets, rows, subset_counts
+from basketmine.sources import scratch
+from tests.helpers import (
+    EIGHT_BASKETS,
+    basket_frame,
+    brute_frequent,
+    frame,
+    keyed,
+    measured_stages,
+    random_baskets,
+    rows,
+    subset_counts,
+)
 
 
 def mine(spark, baskets, min_count):
@@ -119,3 +130,17 @@ def test_applying_rules_equals_trying_each_on_each_basket(spark, any_limits):
     assert rows(best_rule(baskets, rules)) == list(best.values())
     broken = keyed(broken_rules(baskets, rules), "basket_id", "item", "n_rules")
     assert broken == Counter((number, item) for number, _, item, _ in fired)
+
+
+def test_one_long_basket_does_not_make_every_basket_shuffle_a_long_menu(spark, monkeypatch):
+    monkeypatch.setattr(scratch, "BROADCAST_BYTES", 0)
+    rules = spark.range(1, 900).selectExpr("array(0L) antecedent", "array(id) consequent", "1 / id confidence")
+    baskets = basket_frame(spark, [range(800), *([0, 1] for _ in range(3_000))], "bigint")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        with measured_stages(spark) as stages:
+            offers = rows(recommend(baskets, rules, 2), "basket_id", "item")
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert offers == [(0, 800), (0, 801), *((number, item) for number in range(1, 3_001) for item in (2, 3))]
+    assert sum(stage.shuffleWriteBytes() for stage in stages) < 2_000_000
