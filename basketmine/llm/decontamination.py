@@ -36,13 +36,13 @@ def find_leaks(
     answer_col: str | None = None,
     rules: LeakRules = LeakRules(),
     rank: int = 128,
-    max_sample_docs: int = 1_000,
+    max_sample_docs: int | None = None,
 ) -> DataFrame:
     """Add ``leaks``: ``(item_id, overlap, has_answer, cosine)`` for each benchmark item that ``text`` holds.
 
     ``benchmark`` has an integer ``item_id`` and ``text``. An item's answer is in ``answer_col``, or else
     is its last sentence. Case and punctuation are ignored. The space has ``rank`` dimensions, and its
-    SVD sees at most ``max_sample_docs`` documents; all are searched.
+    SVD sees every document, unless ``max_sample_docs`` is set; all are searched in any case.
 
     Null and empty texts hold nothing, and each row is judged by itself. Items of under five words are found
     word for word only; here each character of a script without spaces is a word. If they also have under twelve
@@ -63,7 +63,7 @@ def drop_contaminated(
     answer_col: str | None = None,
     rules: LeakRules = LeakRules(),
     rank: int = 128,
-    max_sample_docs: int = 1_000,
+    max_sample_docs: int | None = None,
     drop_short: bool = False,
 ) -> DataFrame:
     """The rows without ``leaks``, with all their columns. With ``drop_short``, those with ``short_matches`` go too."""
@@ -84,7 +84,12 @@ def _items(benchmark: DataFrame, answer_col: str | None) -> DataFrame:
 
 
 def _with_leaks(
-    docs: DataFrame, benchmark: DataFrame, answer_col: str | None, rules: LeakRules, rank: int, max_sample_docs: int
+    docs: DataFrame,
+    benchmark: DataFrame,
+    answer_col: str | None,
+    rules: LeakRules,
+    rank: int,
+    max_sample_docs: int | None,
 ) -> DataFrame:
     """``(row, leaks)``. With several blocks of items, each pass stores only its finds and their texts' digests."""
     items, rows = _items(benchmark, answer_col), docs.select(F.struct("*").alias("row"))

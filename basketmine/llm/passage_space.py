@@ -4,8 +4,9 @@ Texts are arrays of word hashes here, and in scripts without spaces each charact
 TF-IDF vector over the terms that the space knows.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from basketmine.llm.fitting import sample_values, sum_arrays
 from basketmine.llm.randomized_svd import RowBlock, randomized_svd
 from basketmine.llm.sparse import unit_rows
 from basketmine.llm.words import hash_words
-from basketmine.sources.scratch import materialize, release
+from basketmine.sources.scratch import materialize_measured, release, spread
 
 PASSAGE_WORDS = 32
 # Passages start this far apart. A term counts once per stride, so that one repeated word cannot dominate.
@@ -27,7 +28,7 @@ STRIDE = PASSAGE_WORDS // 2
 MAX_COLUMNS = 1 << 16
 
 _TERM_BITS = 22
-_PASSAGES_PER_BLOCK = 64
+_PASSAGES_PER_BLOCK = 32
 
 
 @dataclass(frozen=True)
@@ -92,45 +93,85 @@ def in_rows(texts: Sequence[np.ndarray], width: int, min_rows: int = 0) -> tuple
     return cells.reshape(-1, width), bounds
 
 
-def fit_passage_space(docs: DataFrame, queries: DataFrame, rank: int, max_sample_docs: int) -> PassageSpace:
+def fit_passage_space(
+    docs: DataFrame, queries: DataFrame, rank: int, max_sample_docs: int | None = None
+) -> PassageSpace:
     """A space in which to search the ``text`` of ``docs`` for a frame of ``words`` arrays.
 
     Its terms are the words of the queries, so that what a paraphrase puts in their place does not dilute it.
     Passage frequencies are counted over the distinct queries: in the documents, a much-copied leak would
-    make its own words weightless. The SVD is of the passages of the queries and of a sample of the
-    documents, the two weighing the same: common topics alone could not tell the queries apart.
+    make its own words weightless. The SVD is of the passages of the queries and of all documents, the two
+    weighing the same: common topics alone could not tell the queries apart. A caller who sets
+    ``max_sample_docs`` has it see only that many distinct documents.
 
     Each term's vector is then scaled to its weight. Otherwise the directions that all passages share would be all
     that is left of a large benchmark, and its rare words, which tell the most, would vanish from the space.
     """
-    sample = sample_values(docs, "text", max_sample_docs).select(word_hashes("text"), F.lit(False))
-    texts = sample.union(queries.select("words", F.lit(True))).toDF("words", "is_query")
-    texts = materialize(texts.repartition(docs.sparkSession.sparkContext.defaultParallelism))
-    words = texts.select("is_query", F.explode("words").alias("word"))
-    words = words.select("is_query", F.shiftrightunsigned("word", 32 - _TERM_BITS).alias("bucket")).where("bucket > 0")
-    buckets = words.where("is_query").select("bucket").distinct()
+    words = queries.select(F.explode("words").alias("word"))
+    buckets = words.select(F.shiftrightunsigned("word", 32 - _TERM_BITS).alias("bucket")).where("bucket > 0").distinct()
     terms = Terms(np.sort(buckets.toArrow()["bucket"].to_numpy()))
     idf = _inverse_frequencies(queries.select("words").distinct(), terms)
-    n_words = dict(words.groupBy("is_query").count().collect())
-    sample_weight = min(1, n_words.get(True, 1) / n_words.get(False, 1)) ** 0.5
+    if max_sample_docs is not None:
+        docs = sample_values(docs, "text", max_sample_docs)
+    size, is_query = F.length("cells"), F.col("is_query")
+    texts, (query_size, size) = materialize_measured(
+        _as_passages(docs, queries, terms), F.sum(F.when(is_query, size)), F.sum(size)
+    )
+    document_weight = min(1, (query_size or 1) / max(1, (size or 0) - (query_size or 0))) ** 0.5
 
     def passages(batch: pa.RecordBatch) -> Iterator[RowBlock]:
-        cells, bounds = in_rows(as_words(batch["words"]), PASSAGE_WORDS)
-        cells = without_repeats(columns_of(cells, terms.table()).reshape(-1, STRIDE)).reshape(cells.shape)
-        weights = np.repeat(np.where(batch["is_query"].to_pylist(), 1, sample_weight), np.diff(bounds))
+        packed = batch["cells"].to_pylist()
+        cells = np.frombuffer(b"".join(packed), np.uint16).reshape(-1, PASSAGE_WORDS)
+        weights = np.where(batch["is_query"].to_pylist(), 1, document_weight).astype(np.float32)
+        weights = np.repeat(weights, [len(text) // (cells.itemsize * PASSAGE_WORDS) for text in packed])
         for first in range(0, len(cells), _PASSAGES_PER_BLOCK):
             block = slice(first, first + _PASSAGES_PER_BLOCK)
-            columns, places = np.unique(cells[block], return_inverse=True)
-            values = np.zeros((len(places), len(columns)), np.float32)
-            np.add.at(values, (np.arange(len(places))[:, None], places), idf[cells[block]])
-            values *= (weights[block] / np.maximum(np.linalg.norm(values, axis=1), 1e-12))[:, None]
+            columns, values = _tf_idf(cells[block].astype(np.intp), idf)
+            values *= (weights[block] / np.maximum(np.sqrt(np.vecdot(values, values)), 1e-12))[:, None]
             yield columns, values
 
-    _, axes = randomized_svd(texts, passages, len(terms), rank)
+    _, axes = randomized_svd(spread(texts), passages, len(terms), rank)
     release(texts)
     return PassageSpace(terms, idf, unit_rows(axes) * idf[:, None])
 
 
+def _as_passages(docs: DataFrame, queries: DataFrame, terms: Terms) -> DataFrame:
+    """``(cells, is_query)``: each text's passages at two bytes a word, so that the SVD need not split it again."""
+
+    def pack(blocks: Iterable[Sequence[np.ndarray]]) -> pa.Array:
+        table, packed = terms.table(), []
+        for texts in blocks:
+            cells, bounds = in_rows(texts, PASSAGE_WORDS)
+            cells = without_repeats(columns_of(cells, table).reshape(-1, STRIDE)).astype(np.uint16).reshape(cells.shape)
+            packed += (cells[start:end].tobytes() for start, end in pairwise(bounds))
+        return pa.array(packed, pa.binary())
+
+    @F.arrow_udf("binary")
+    def of_texts(texts: pa.Array) -> pa.Array:
+        return pack(hash_words(texts, split_unspaced=True))
+
+    @F.arrow_udf("binary")
+    def of_words(hashes: pa.Array) -> pa.Array:
+        return pack([as_words(hashes)])
+
+    texts = docs.select(of_texts(utf8("text")), F.lit(False)).union(queries.select(of_words("words"), F.lit(True)))
+    return texts.toDF("cells", "is_query")
+
+
+def _tf_idf(cells: np.ndarray, idf: np.ndarray) -> RowBlock:
+    """Some passages as dense rows over the columns that they use."""
+    is_used, places = np.zeros(len(idf), bool), np.empty(len(idf), np.intp)
+    is_used[cells] = True
+    columns = np.flatnonzero(is_used)
+    places[columns] = np.arange(len(columns))
+    spots = places[cells] + len(columns) * np.arange(len(cells))[:, None]
+    values = np.zeros(len(cells) * len(columns), np.float32)
+    # Within a stride only column 0 repeats, and it has no weight.
+    values[spots[:, :STRIDE]] = idf[cells[:, :STRIDE]]
+    values[spots[:, STRIDE:]] += idf[cells[:, STRIDE:]]
+    return columns, values.reshape(len(cells), -1)
+
+
 def _inverse_frequencies(texts: DataFrame, terms: Terms) -> np.ndarray:
     """The rarity of each term among the passages of ``texts``. One that is in none is as rare as if it were in one."""
 

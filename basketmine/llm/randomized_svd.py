@@ -1,6 +1,7 @@
 """The leading right singular vectors of a tall matrix whose rows stay distributed (Halko et al., 2011)."""
 
 from collections.abc import Callable, Iterable, Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +13,7 @@ from basketmine.llm.fitting import sum_arrays
 RowBlock = tuple[np.ndarray, np.ndarray]
 
 _OVERSAMPLING = 10
+_BLOCKS_AT_ONCE = 64
 
 
 def randomized_svd(
@@ -24,7 +26,7 @@ def randomized_svd(
     """Up to ``rank`` singular values, largest first, and their right singular vectors as columns.
 
     A random basis is multiplied by the matrix and its transpose ``n_iterations`` times, and once more
-    for a small eigenproblem. Each time is one pass over ``rows`` that collects ``n_columns`` by about
+    for a small eigenproblem. Each time is one pass over ``rows`` that collects at most ``n_columns`` by about
     ``rank`` numbers.
     """
     width = min(n_columns, rank + _OVERSAMPLING)
@@ -36,8 +38,16 @@ def randomized_svd(
             product[columns] += values.T @ (values @ basis[columns])
         yield product
 
+    def project(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        gram = np.zeros((width, width))
+        projections = (values @ basis[columns] for columns, values in row_blocks(batch))
+        while some := list(islice(projections, _BLOCKS_AT_ONCE)):
+            projected = np.concatenate(some)
+            gram += projected.T @ projected
+        yield gram
+
     for _ in range(n_iterations):
         basis = np.linalg.qr(sum_arrays(rows, multiply, basis.shape)).Q.astype(np.float32)
-    squares, rotation = np.linalg.eigh(basis.T @ sum_arrays(rows, multiply, basis.shape))
+    squares, rotation = np.linalg.eigh(sum_arrays(rows, project, (width, width)))
     leading = np.flatnonzero(squares > 1e-6 * squares.max())[::-1][:rank]
     return np.sqrt(squares[leading]), (basis @ rotation[:, leading]).astype(np.float32)

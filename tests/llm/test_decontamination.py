@@ -185,3 +185,17 @@ def test_odd_rows_and_a_benchmark_in_several_blocks(spark, monkeypatch):
     assert rows(kept, "doc_id", "text") == rows(frame(spark, clean, SCHEMA))
     assert_keeps_columns(kept, docs)
     assert drop_contaminated(docs, benchmark.limit(0)).count() == len(clean + leaky)
+
+
+@pytest.mark.parametrize("operator", [find_leaks, drop_contaminated])
+def test_the_space_is_fitted_on_every_document(spark, monkeypatch, operator):
+    n_passages = []
+
+    def counting_svd(texts, passages, *sizes):
+        n_passages.append(sum(len(values) for batch in texts.toArrow().to_batches() for _, values in passages(batch)))
+        return randomized_svd(texts, passages, *sizes)
+
+    monkeypatch.setattr(passage_space, "randomized_svd", counting_svd)
+    docs = documents(spark, [prose(number, 20) for number in range(2_500)])
+    operator(docs, frame(spark, [(7, prose("item", 20))], BENCHMARK))
+    assert n_passages == [2_501]
