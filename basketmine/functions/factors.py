@@ -10,6 +10,7 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _ENTRIES_AT_ONCE = 1 << 13
+_PIECE_ENTRIES = 16
 _MIXTURE_ITERATIONS = 20
 
 
@@ -24,14 +25,20 @@ def normal_equations(
     """Parts of the least-squares sums of implicit feedback: distinct keys, and a row of terms for each.
 
     A row holds the weighted outer products of a key's vectors, their weighted sum and their number.
+    The vectors are padded to pieces of equal size, whose outer products add up in one matrix product each.
     """
     order = np.argsort(keys, kind="stable")
     for first in range(0, len(order), _ENTRIES_AT_ONCE):
         some = order[first : first + _ENTRIES_AT_ONCE]
-        weighted = vectors[some] * confidences[some, None]
-        outer = (weighted[:, :, None] * vectors[some, None, :]).reshape(len(some), -1)
-        distinct, starts = np.unique(keys[some], return_index=True)
-        yield distinct, np.add.reduceat(np.column_stack([outer, weighted + vectors[some], np.ones(len(some))]), starts)
+        distinct, starts, counts = np.unique(keys[some], return_index=True, return_counts=True)
+        n_pieces = -(-counts // _PIECE_ENTRIES)
+        firsts = np.cumsum(n_pieces) - n_pieces
+        slots = np.divmod(np.repeat(firsts * _PIECE_ENTRIES - starts, counts) + np.arange(len(some)), _PIECE_ENTRIES)
+        plain = np.zeros((n_pieces.sum(), _PIECE_ENTRIES, vectors.shape[1]))
+        weights = np.zeros((*plain.shape[:2], 1))
+        plain[slots], weights[slots] = vectors[some], confidences[some, None]
+        sums = np.concatenate([plain * weights, weights + 1], axis=2).mT @ plain
+        yield distinct, np.column_stack([np.add.reduceat(sums.reshape(len(sums), -1), firsts), counts])
 
 
 def solve_factors(terms: np.ndarray, gram: np.ndarray, penalty: float) -> np.ndarray:
@@ -43,14 +50,14 @@ def solve_factors(terms: np.ndarray, gram: np.ndarray, penalty: float) -> np.nda
 
 
 def fit_rows(
-    rows: np.ndarray, codes: np.ndarray, confidences: np.ndarray, vectors: np.ndarray, penalty: float
+    rows: np.ndarray, codes: np.ndarray, confidences: np.ndarray, vectors: np.ndarray, gram: np.ndarray, penalty: float
 ) -> np.ndarray:
     """The best vector for each row, none of them empty, given that ``rows[i]`` holds ``vectors[codes[i]]``."""
     rank = vectors.shape[1]
     sums = np.zeros((rows[-1] + 1, rank * rank + rank + 1))
     for keys, terms in normal_equations(rows, vectors[codes], confidences):
         sums[keys] += terms
-    return solve_factors(sums, vectors.T @ vectors, penalty)
+    return solve_factors(sums, gram, penalty)
 
 
 def infer_mixtures(rows: np.ndarray, weights: np.ndarray, n_rows: int) -> tuple[np.ndarray, np.ndarray]:

@@ -7,12 +7,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketmine.functions import bitmaps, factors
 from basketmine.models.catalogue import distinct_items
-from basketmine.operators.baskets import item_counts, measure, stored_baskets
+from basketmine.operators.baskets import encode_items, item_counts, measure, stored_baskets
 from basketmine.operators.neighbours import best_matches
 from basketmine.operators.ranking import top_per_group
 from basketmine.sources.scratch import lookup, materialize, release, spread
@@ -21,9 +22,9 @@ from basketmine.sources.scratch import lookup, materialize, release, spread
 _CONFIDENCE = 4.0
 _PENALTY = 0.3
 
-# A task passes on its sums for this many items at a time, and holds those of this many blocks at most.
+# A task adds up the equations of this many of the commonest items. They are merged in blocks of this many items.
+_SUMMED_ITEMS = 1 << 14
 _BLOCK_ITEMS = 256
-_MAX_OPEN_BLOCKS = 256
 
 # How much an item's overall popularity counts next to a shopper's learned taste.
 _POPULARITY_WEIGHT = 1.0
@@ -46,22 +47,25 @@ def train_tastes(
     purchases = F.sort_array(F.collect_list(F.struct("item", (_CONFIDENCE * (1 + F.log("freq"))).alias("confidence"))))
     shoppers = item_counts(baskets, ["shopper_id"]).groupBy("shopper_id").agg(purchases.alias("own"))
     shoppers = materialize(shoppers.select("shopper_id", F.col("own.item").alias("items"), "own.confidence"))
-    items, shoppers = distinct_items(shoppers, rank), materialize(spread(shoppers))
+    items = distinct_items(shoppers, rank)
+    shoppers = materialize(encode_items(spread(shoppers).withColumn("bought", F.col("items")), items))
+    commonest = item_counts(shoppers).orderBy(F.desc("freq"), "item").limit(_SUMMED_ITEMS)
+    commonest = np.sort(commonest.toArrow()["item"].to_numpy())
     vectors, n_shoppers = np.random.default_rng(seed).normal(0, rank**-0.5, (len(items), rank)), np.zeros(len(items))
     for _ in range(n_iterations if len(items) else 0):
-        vectors, n_shoppers = _refit_items(shoppers, items, vectors)
-    shared = baskets.sparkSession.sparkContext.broadcast((items, vectors))
+        vectors, n_shoppers = _refit_items(shoppers, commonest, vectors)
+    shared = baskets.sparkSession.sparkContext.broadcast((vectors, vectors.T @ vectors))
 
     @F.arrow_udf("array<double>")
     def taste(lists: pa.Array, confidences: pa.Array) -> pa.Array:
-        rows, codes = bitmaps.encode(*bitmaps.flatten(lists), shared.value[0])
-        fitted = factors.fit_rows(rows, codes, confidences.flatten().to_numpy(), shared.value[1], _PENALTY)
+        rows, codes = bitmaps.flatten(lists)
+        fitted = factors.fit_rows(rows, codes.to_numpy(), confidences.flatten().to_numpy(), *shared.value, _PENALTY)
         return pa.array(list(fitted))
 
     appetite = F.array_append(taste("items", "confidence"), _POPULARITY_WEIGHT * F.size("items"))
     with_popularity = np.column_stack([vectors, n_shoppers / max(1, n_shoppers.sum())])
     traits = pa.table({"item": items, "vector": pa.array(list(with_popularity), pa.list_(pa.float64()))})
-    tastes = shoppers.select("shopper_id", appetite.alias("vector"), F.col("items").alias("bought"))
+    tastes = shoppers.select("shopper_id", appetite.alias("vector"), "bought")
     return tastes, baskets.sparkSession.createDataFrame(traits)
 
 
@@ -99,45 +103,59 @@ def predict_next_basket(baskets: DataFrame, k: int) -> DataFrame:
     return best.join(shoppers, "shopper_id").select("shopper_id", "guess_rank", "item", chance)
 
 
-def _refit_items(shoppers: DataFrame, items: pa.Array, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """One alternation, giving each item's new vector and its number of shoppers.
+def _refit_items(shoppers: DataFrame, commonest: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One alternation, giving each item's new vector and its number of shoppers. Items are their rows in ``vectors``.
 
-    A task fits its own shoppers and adds up their part of each item's equations. So an item that
-    everybody buys costs the shuffle no more than any other.
+    A task fits its own shoppers and adds up their part of the equations of the ``commonest`` items, which are sorted.
+    So an item that everybody buys costs the shuffle little. For any other item it passes on just the buyers' tastes,
+    which are far smaller than equations, so a long tail of rare items costs only what its purchases do.
     """
-    shared, rank = shoppers.sparkSession.sparkContext.broadcast((items, vectors)), vectors.shape[1]
-
-    def fit_shoppers(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
-        rows, codes = bitmaps.encode(*bitmaps.flatten(batch["items"]), shared.value[0])
-        confidences = batch["confidence"].flatten().to_numpy()
-        return rows, codes, confidences, factors.fit_rows(rows, codes, confidences, shared.value[1], _PENALTY)
+    shared, rank = shoppers.sparkSession.sparkContext.broadcast((vectors, vectors.T @ vectors)), vectors.shape[1]
+    n_terms = rank * rank + rank + 1
+
+    def in_blocks(codes: np.ndarray, values: np.ndarray, is_summed: bool) -> Iterator[pa.RecordBatch]:
+        """Rows of numbers by their items' block, each led by its item's place there."""
+        if len(codes):
+            order = np.argsort(codes, kind="stable")
+            blocks, places = np.divmod(codes[order], _BLOCK_ITEMS)
+            blocks, starts = np.unique(blocks, return_index=True)
+            terms = [part.tobytes() for part in np.split(np.column_stack([places, values[order]]), starts[1:])]
+            yield pa.record_batch({"block": blocks, "terms": terms, "is_summed": [is_summed] * len(terms)})
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Sums per block of items. Block -1 has the shoppers' Gram matrix."""
-        sums = {}
-
-        def flush() -> Iterator[pa.RecordBatch]:
-            while sums:
-                block, terms = sums.popitem()
-                yield pa.record_batch({"block": [block], "terms": [terms.tobytes()]})
-
-        for rows, codes, confidences, tastes in map(fit_shoppers, batches):
-            sums[-1] = sums.get(-1, 0) + tastes.T @ tastes
-            for keys, terms in factors.normal_equations(codes, tastes[rows], confidences):
-                blocks, places = np.divmod(keys, _BLOCK_ITEMS)
-                for block in np.unique(blocks).tolist():
-                    held = sums.setdefault(block, np.zeros((_BLOCK_ITEMS, terms.shape[1])))
-                    held[places[blocks == block]] += terms[blocks == block]
-                    if len(sums) > _MAX_OPEN_BLOCKS:
-                        yield from flush()
-        yield from flush()
+        """Sums and single purchases per block of items. Block -1 has the shoppers' Gram matrix."""
+        sums, gram = np.zeros((len(commonest), n_terms)), np.zeros((rank, rank))
+        for batch in batches:
+            rows, codes = bitmaps.flatten(batch["items"])
+            codes, confidences = codes.to_numpy(), batch["confidence"].flatten().to_numpy()
+            tastes = factors.fit_rows(rows, codes, confidences, *shared.value, _PENALTY)
+            gram += tastes.T @ tastes
+            slots = np.searchsorted(commonest, codes).clip(max=len(commonest) - 1)
+            rare = commonest[slots] != codes
+            for keys, terms in factors.normal_equations(slots[~rare], tastes[rows[~rare]], confidences[~rare]):
+                sums[keys] += terms
+            yield from in_blocks(codes[rare], np.column_stack([confidences[rare], tastes[rows[rare]]]), False)
+        yield from in_blocks(commonest[sums[:, -1] > 0], sums[sums[:, -1] > 0], True)
+        yield pa.record_batch({"block": [-1], "terms": [gram.tobytes()], "is_summed": [True]})
 
     def merge(key: tuple[pa.Scalar, ...], parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum(np.frombuffer(terms.as_py()) for batch in parts for terms in batch["terms"])
-        yield pa.record_batch({"block": [key[0].as_py()], "terms": [total.tobytes()]})
-
-    sums = shoppers.mapInArrow(add_up, "block bigint, terms binary")
-    sums = materialize(sums.groupBy("block").applyInArrow(merge, sums.schema))
+        def numbers(batch: pa.RecordBatch, is_summed: bool, width: int) -> np.ndarray:
+            terms = batch["terms"].filter(pc.equal(batch["is_summed"], is_summed))
+            return np.frombuffer(b"".join(terms.to_pylist())).reshape(-1, width)
+
+        if (block := key[0].as_py()) < 0:
+            total = sum(numbers(batch, True, rank * rank).sum(axis=0) for batch in parts)
+        else:
+            total = np.zeros((_BLOCK_ITEMS, n_terms))
+            for batch in parts:
+                summed, single = numbers(batch, True, 1 + n_terms), numbers(batch, False, 2 + rank)
+                np.add.at(total, summed[:, 0].astype(int), summed[:, 1:])
+                for places, terms in factors.normal_equations(single[:, 0].astype(int), single[:, 2:], single[:, 1]):
+                    total[places] += terms
+        yield pa.record_batch({"block": [block], "terms": [total.tobytes()]})
+
+    sums = shoppers.select("items", "confidence").mapInArrow(add_up, "block bigint, terms binary, is_summed boolean")
+    sums = materialize(sums.groupBy("block").applyInArrow(merge, "block bigint, terms binary"))
     gram = np.frombuffer(sums.where("block = -1").first().terms).reshape(rank, rank)
 
     @F.arrow_udf("binary")

@@ -11,17 +11,50 @@ from basketmine.sources.scratch import materialize, task_count
 
 BLOCK_VECTORS = 50_000
 _SCORES_AT_ONCE = 1 << 21
+# A task tries this many of its longest items first, and then four times as many as before.
+_FIRST_ITEMS = 256
+# Keeps a bound on scores clear of rounding errors.
+_MARGIN = 1 + 1e-9
 
 
 def best_matches(seekers: DataFrame, items: DataFrame, k: int) -> DataFrame:
     """``(seeker, match_rank, item, score)``: each seeker's ``k`` best items, ties to the first.
 
-    ``seekers`` has ``seeker``, ``vector`` and the array of items ``excluded`` for it; ``items``
+    ``seekers`` has a distinct ``seeker``, ``vector`` and the array of items ``excluded`` for it; ``items``
     has ``item`` and ``vector``. Both are cut into blocks of bounded size. A task multiplies one
     block of each and passes on only ``k`` scores per seeker.
+
+    No score exceeds the product of the two vectors' lengths. So the longest items are tried first, and a seeker
+    meets the others only while they could still enter its list (Teflioudi, Gemulla and Mykytiuk, 2015). Lengths are
+    taken with the seekers' dimensions at one scale, which tightens that bound and changes no score.
     """
-    spark = seekers.sparkSession
     seekers, items = materialize(seekers), materialize(items)
+    spreads = seekers.select(F.posexplode("vector")).groupBy("pos").agg(F.sqrt(F.avg(F.pow("col", 2))))
+    scales = np.array([spread or 1.0 for _, spread in sorted(spreads.collect())])
+    if items.count() <= BLOCK_VECTORS or not len(scales):
+        scored = _search_blocks(seekers, items, k, scales)
+    else:
+        scaled = F.zip_with("vector", F.lit(scales), lambda value, scale: value * scale)
+        length = F.sqrt(F.aggregate(scaled, F.lit(0.0), lambda total, value: total + value * value))
+        leaders = items.withColumn("length", length).orderBy(F.desc("length"), "item").limit(BLOCK_VECTORS)
+        leaders = materialize(leaders)
+        scored = materialize(_search_blocks(seekers, leaders, k, scales, leaders.agg(F.min("length")).first()[0]))
+        unsure = materialize(seekers.join(scored.where("is_sure").select("seeker").distinct(), "seeker", "left_anti"))
+        if not unsure.isEmpty():
+            others = materialize(items.join(leaders, "item", "left_anti"))
+            scored = scored.union(_search_blocks(unsure, others, k, scales))
+    best = top_per_group(scored, ["seeker"], [F.desc("score"), "item"], k, "match_rank")
+    return best.select("seeker", "match_rank", "item", "score")
+
+
+def _search_blocks(
+    seekers: DataFrame, items: DataFrame, k: int, scales: np.ndarray, other_length: float = np.inf
+) -> DataFrame:
+    """``(seeker, item, score, is_sure)``: each stored seeker's ``k`` best in each block of the stored items.
+
+    ``is_sure`` says that no item outside the block could join them, if those are at most ``other_length`` long.
+    """
+    spark, first_items = seekers.sparkSession, _FIRST_ITEMS
     n_seeker_blocks = max(spark.sparkContext.defaultParallelism, -(-seekers.count() // BLOCK_VECTORS))
     n_item_blocks = max(1, -(-items.count() // BLOCK_VECTORS))
 
@@ -36,19 +69,40 @@ def best_matches(seekers: DataFrame, items: DataFrame, k: int) -> DataFrame:
         first_k = by_score[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
         return rows[first_k], places[first_k]
 
+    def best_among(seeking: pa.Table, offered: pa.Table) -> tuple[np.ndarray, ...]:
+        item_vectors, step, found = as_matrix(offered).T, max(1, _SCORES_AT_ONCE // len(offered)), []
+        for start in range(0, len(seeking), step):
+            some = seeking.slice(start, step)
+            scores = as_matrix(some) @ item_vectors
+            scores[bitmaps.encode(*bitmaps.flatten(some["excluded"]), offered["item"])] = -np.inf
+            rows, places = best_places(scores)
+            found.append((start + rows, places, scores[rows, places]))
+        return tuple(map(np.concatenate, zip(*found)))
+
     def search(seeking: pa.Table, offered: pa.Table) -> pa.Table:
-        found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+        found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0), np.empty(0, bool))]
         offered = offered.sort_by("item")
-        if len(offered):
-            item_vectors, step = as_matrix(offered).T, max(1, _SCORES_AT_ONCE // len(offered))
-            for start in range(0, len(seeking), step):
-                some = seeking.slice(start, step)
-                scores = as_matrix(some) @ item_vectors
-                scores[bitmaps.encode(*bitmaps.flatten(some["excluded"]), offered["item"])] = -np.inf
-                rows, places = best_places(scores)
-                found.append((start + rows, places, scores[rows, places]))
-        rows, places, scores = map(np.concatenate, zip(*found))
-        return pa.table({"seeker": seeking["seeker"].take(rows), "item": offered["item"].take(places), "score": scores})
+        if len(offered) and len(seeking):
+            lengths = np.linalg.norm(as_matrix(offered) * scales, axis=1)
+            reaches = np.linalg.norm(as_matrix(seeking) / scales, axis=1) * _MARGIN
+            by_length, waiting, width = np.argsort(-lengths), np.arange(len(seeking)), first_items
+            while len(waiting):
+                tried = np.sort(by_length[:width])
+                rows, places, scores = best_among(seeking.take(waiting), offered.take(tried))
+                is_kth = np.arange(len(rows)) - np.searchsorted(rows, rows) == k - 1
+                lowest = np.full(len(waiting), -np.inf)
+                lowest[rows[is_kth]] = scores[is_kth]
+                is_done = np.ones(len(waiting), bool)
+                if width < len(offered):
+                    is_done = lowest > reaches[waiting] * lengths[by_length[width]]
+                with np.errstate(invalid="ignore"):
+                    is_sure = lowest > reaches[waiting] * other_length
+                kept = is_done[rows]
+                found.append((waiting[rows[kept]], tried[places[kept]], scores[kept], is_sure[rows[kept]]))
+                waiting, width = waiting[~is_done], 4 * width
+        rows, places, scores, is_sure = map(np.concatenate, zip(*found))
+        pairs = {"seeker": seeking["seeker"].take(rows), "item": offered["item"].take(places)}
+        return pa.table(pairs | {"score": scores, "is_sure": is_sure})
 
     def in_cells(frame: DataFrame, key: str, n_own: int, other: str, n_other: int):
         cell = F.col("seeker_block") * n_item_blocks + F.col("item_block")
@@ -61,10 +115,8 @@ def best_matches(seekers: DataFrame, items: DataFrame, k: int) -> DataFrame:
         )
 
     schema = f"seeker {dict(seekers.dtypes)['seeker']}, item {dict(items.dtypes)['item']}, score double"
-    scored = (
+    return (
         in_cells(seekers, "seeker", n_seeker_blocks, "item", n_item_blocks)
         .cogroup(in_cells(items, "item", n_item_blocks, "seeker", n_seeker_blocks))
-        .applyInArrow(search, schema)
+        .applyInArrow(search, f"{schema}, is_sure boolean")
     )
-    best = top_per_group(scored, ["seeker"], [F.desc("score"), "item"], k, "match_rank")
-    return best.select("seeker", "match_rank", "item", "score")

@@ -7,11 +7,12 @@ from datetime import datetime
 import numpy as np
 import pytest
 
-from basketmine.models import labels, themes
+from basketmine.models import labels, shoppers, themes
+from basketmine.operators import neighbours
 from basketmine.operators.neighbours import best_matches
 from basketmine.plans import learning
 from basketmine.plans.common import departments
-from tests.helpers import basket_frame, frame, keyed, rows, run_sql
+from tests.helpers import basket_frame, frame, keyed, measured_stages, rows, run_sql
 
 PURCHASES = """
     SELECT DISTINCT timezone('UTC', bought_at), receipt_id, shopper_id, sku
@@ -146,3 +147,30 @@ def test_next_basket_guesses_beat_the_best_sellers(spark, medium_tables):
     best_sellers = [sku for sku, _ in popularity.most_common(10)]
     hits = sum(len(next_basket[shopper].intersection(skus)) for shopper, skus in guesses.items())
     assert hits >= 1.05 * sum(len(next_basket[shopper].intersection(best_sellers)) for shopper in known)
+
+
+def test_seekers_do_not_meet_items_too_short_to_enter_their_lists(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "BLOCK_VECTORS", 100)
+    monkeypatch.setattr(neighbours, "_FIRST_ITEMS", 4, raising=False)
+    rng = np.random.default_rng(72)
+    tastes, traits = rng.normal(size=(400, 3)), rng.normal(size=(3_000, 3)) / np.arange(1, 3_001)[:, None]
+    excluded = [list(range(500)), *([seeker % 7] for seeker in range(1, 400))]
+    seekers = zip(range(400), map(list, tastes), excluded)
+    seekers = frame(spark, seekers, "seeker int, vector array<double>, excluded array<int>")
+    items = frame(spark, enumerate(map(list, traits)), "item int, vector array<double>")
+    with measured_stages(spark) as stages:
+        found = ranked_lists(best_matches(seekers, items, 3))
+    for seeker, scores in enumerate(tastes @ traits.T):
+        scores[excluded[seeker]] = -np.inf
+        assert found[seeker] == list(np.argsort(-scores)[:3])
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 30_000
+
+
+def test_tastes_are_the_same_whichever_items_are_summed_in_tasks(spark, monkeypatch):
+    rng = random.Random(73)
+    baskets = basket_frame(spark, [rng.sample(range(600), rng.randint(1, 40)) for _ in range(100)], "int")
+    baskets, models = baskets.withColumn("shopper_id", baskets.basket_id), []
+    for n_summed in (1_000, 20):
+        monkeypatch.setattr(shoppers, "_SUMMED_ITEMS", n_summed)
+        models.append([vector for _, vector in rows(shoppers.train_tastes(baskets, rank=4, n_iterations=2)[1])])
+    assert np.allclose(*models)
