@@ -148,14 +148,15 @@ def take_out(baskets: pa.Array, itemsets: pa.ListArray) -> tuple[pa.ListArray, n
     """The baskets after each set in turn is taken out of those that still hold it, and how often each was."""
     items, (rows, values) = pc.unique(itemsets.flatten()), flatten(baskets)
     places, codes = encode(np.arange(len(rows)), values, items)
-    by_item = np.argsort(codes)
-    places_of = np.split(places[by_item], np.searchsorted(codes[by_item], np.arange(1, len(items))))
+    words, bits = rows[places] // 64, np.uint64(1) << (rows[places] % 64).astype(np.uint64)
+    held = np.zeros((len(items), len(baskets) // 64 + 1), np.uint64)
+    np.bitwise_or.at(held.ravel(), codes * held.shape[1] + words, bits)
     is_left, usages = np.ones(len(rows), bool), np.zeros(len(itemsets), np.int64)
     for number, members in enumerate(unflatten(*encode(*flatten(itemsets), items), len(itemsets)).to_pylist()):
-        free = np.concatenate([places_of[code] for code in members])
-        free = free[is_left[free]]
-        taken = free[np.bincount(rows[free])[rows[free]] == len(members)]
-        is_left[taken], usages[number] = False, len(taken) // len(members)
+        taken = np.bitwise_and.reduce(held[members])
+        held[members] ^= taken
+        usages[number] = np.bitwise_count(taken).sum()
+    is_left[places] = held[codes, words] & bits > 0
     return unflatten(rows[is_left], values.filter(is_left), len(baskets)), usages
 
 

@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from basketmine.functions import bitmaps
-from basketmine.operators.baskets import item_counts, measure, stored_baskets
+from basketmine.operators.baskets import item_counts, keep_items, measure, stored_baskets
 from basketmine.operators.counting import count_by
-from basketmine.sources.scratch import lookup, materialize, release
+from basketmine.sources.scratch import as_view, lookup, materialize, release
 from basketmine.sources.tables import from_rows
 
 # Baskets are counted by which of this many leading items they hold: 65,536 counts at most.
@@ -21,6 +21,8 @@ _SHORTLIST = 16
 # The most sets that one step collects. Any others get their turn in the next.
 _SETS_PER_STEP = 1_000
 
+_SIGNS = {-1: "before", 1: "items"}
+
 
 def greedy_cover(baskets: DataFrame, n_picks: int) -> DataFrame:
     """``(pick_no, item, new_baskets, reached_share)``: each pick reaches the most new baskets.
@@ -61,7 +63,8 @@ def code_table(baskets: DataFrame, itemsets: DataFrame, max_sets: int | None = N
     that still fits into it, in the order of choice, and one for each item left over. The more a
     code is used, the shorter it is. Each step counts the sets in what is left of the baskets and
     tries the best for each item, keeping those that save bits after the better ones. It ends when
-    no set would shorten the description.
+    no set would shorten the description. All baskets are counted only once: a step corrects the counts
+    by the baskets that it changed, and passes on only those that could still hold a set.
 
     Returns ``(set_rank, itemset, freq, usage, bits_saved, compression_ratio)``: the baskets that use
     the set, what it saves net of its own entry, and the length so far over that by single items.
@@ -70,13 +73,15 @@ def code_table(baskets: DataFrame, itemsets: DataFrame, max_sets: int | None = N
     n_items = n_codes = measure(baskets).n_items
     plain_bits = F.log2(n_items / F.col("freq"))
     plain_length = length = item_counts(baskets).agg(F.sum(F.col("freq") * plain_bits)).first()[0]
-    chosen, left_over = [], baskets.select("items")
+    in_sets = itemsets.where(F.size("itemset") > 1).select(F.explode("itemset").alias("item")).distinct()
+    stored = materialize(keep_items(baskets.select("items"), in_sets))
+    chosen, spent, counted = [], [], count_by(stored, itemsets).withColumnRenamed("freq", "usage")
     while len(chosen) != max_sets:
-        counts = count_by(left_over, itemsets).withColumnRenamed("freq", "usage")
-        counts = materialize(counts.join(lookup(itemsets), "itemset").withColumn("plain_bits", plain_bits))
+        counts = materialize(counted.join(lookup(itemsets), "itemset").withColumn("plain_bits", plain_bits))
+        release(*spent)
+        left_over = stored.select("items").where(F.size("items") > 1)
         n_places = _SETS_PER_STEP if max_sets is None else min(_SETS_PER_STEP, max_sets - len(chosen))
         sets = _best_sets(counts, n_codes).take(n_places)
-        release(counts)
         # Sets of one step may still meet in a basket. So they are tried together until all pay their way.
         while sets:
             usages = _usages(left_over, [row.itemset for row in sets])
@@ -89,8 +94,8 @@ def code_table(baskets: DataFrame, itemsets: DataFrame, max_sets: int | None = N
         for row, usage, saved in zip(sets, usages, savings):
             n_codes, length = n_codes - (len(row.itemset) - 1) * usage, length - saved
             chosen.append((len(chosen) + 1, row.itemset, row.freq, usage, saved, length / plain_length))
-        spent, left_over = left_over, materialize(_without(left_over, [row.itemset for row in sets]))
-        release(spent)
+        spent, stored = [stored, counts], materialize(_without(left_over, [row.itemset for row in sets]))
+        counted = _corrected(counts, stored.where(F.col("before").isNotNull()))
     scores = {"freq": "bigint", "usage": "bigint", "bits_saved": "double", "compression_ratio": "double"}
     return from_rows(baskets.sparkSession, chosen, set_rank="int", itemset=dict(baskets.dtypes)["items"], **scores)
 
@@ -135,14 +140,25 @@ def _usages(baskets: DataFrame, itemsets: list[list]) -> list[int]:
 
 
 def _without(baskets: DataFrame, itemsets: list[list]) -> DataFrame:
-    """``(items)``: the baskets that have something left after each set in turn is taken out."""
+    """``(items, before)``: the baskets after each set in turn is taken out; ``before`` is null if none was."""
 
     def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            left_over, _ = bitmaps.take_out(batch["items"], pa.array(itemsets, batch["items"].type))
-            yield pa.record_batch({"items": left_over})
+            before = batch["items"]
+            left_over, _ = bitmaps.take_out(before, pa.array(itemsets, before.type))
+            is_same = left_over.value_lengths().to_numpy() == before.value_lengths().to_numpy()
+            changed = pa.array(np.arange(len(before)), mask=is_same)
+            yield pa.record_batch({"items": left_over, "before": before.take(changed)})
+
+    return baskets.mapInArrow(shorten, baskets.select("items", F.col("items").alias("before")).schema.toNullable())
+
 
-    return baskets.mapInArrow(shorten, baskets.schema.toNullable()).where(F.size("items") > 0)
+def _corrected(counts: DataFrame, changed: DataFrame) -> DataFrame:
+    """``(itemset, usage)``: the stored ``counts`` once some baskets have ``items`` in place of ``before``."""
+    sides = (F.struct(F.lit(sign).alias("sign"), F.col(side).alias("items")) for sign, side in _SIGNS.items())
+    changes = count_by(changed.select(F.inline(F.array(*sides))), as_view(counts, counts.select("itemset")), ["sign"])
+    usages = counts.select("itemset", "usage").union(changes.select("itemset", F.col("sign") * F.col("freq")))
+    return usages.groupBy("itemset").agg(F.sum("usage").alias("usage")).where(F.col("usage") > 0)
 
 
 def _savings(sets: list[Row], usages: list[int], n_codes: int) -> Iterator[float]:

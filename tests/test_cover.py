@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 
 from basketmine import Threshold, frequent_itemsets
+from basketmine.operators import cover
 from basketmine.operators.assortment import choose_assortment
 from basketmine.operators.cover import code_table, greedy_cover
 from tests.helpers import basket_frame, brute_frequent, random_baskets, rows
@@ -70,3 +71,12 @@ def test_no_single_exchange_improves_an_assortment(spark, n_items):
     assert found == [(item, counts[0][item], counts[1][item], len(filled(chosen))) for item in sorted(chosen)]
     exchanges = (chosen - {leaver} | {entrant} for leaver in chosen for entrant in everything - chosen)
     assert all(len(filled(other)) <= len(filled(chosen)) for other in exchanges)
+
+
+def test_the_code_table_counts_again_only_the_baskets_that_a_step_changed(spark, monkeypatch):
+    stored = basket_frame(spark, ["abc"] * 40 + [["d", f"rare {number}"] for number in range(500)])
+    count_by, n_counted = cover.count_by, []
+    monkeypatch.setattr(cover, "count_by", lambda *args: n_counted.append(args[0].count()) or count_by(*args))
+    table = code_table(stored, frequent_itemsets(stored, Threshold(min_count=20)))
+    assert rows(table, "itemset", "usage") == [(("a", "b", "c"), 40)]
+    assert n_counted == [540, 2 * 40]
