@@ -21,12 +21,15 @@ from basketmine.sources import files
 
 BROADCAST_BYTES = 10 << 20
 BROADCAST_MEMORY_BYTES = 96 << 20
+# A task can group or sort this many narrow rows in a few hundred megabytes, without spilling.
+TASK_ROWS = 2_000_000
 
 # Files this small need not be measured. Arrays can be compressed much further than flat rows.
 _TINY_BYTES = 256 << 10
 _TINY_ARRAY_BYTES = 96 << 10
 _ROW_BYTES = 32
 _SLOT_BYTES = 8
+_SHUFFLED_ROW_BYTES = 16
 _TASK_BYTES = 128 << 20
 _OBSERVATION_SECONDS = 5
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -72,7 +75,8 @@ def materialize(frame: DataFrame, reader: SparkSession | None = None) -> DataFra
     if frame in _stored:
         return frame
     folder = files.OwnFolder(frame.sparkSession, scratch_path(frame.sparkSession, "step"))
-    frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(folder.path, mode="append")
+    writer = frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    writer.option("maxRecordsPerFile", TASK_ROWS).parquet(folder.path, mode="append")
     stored = read_stored(reader or frame.sparkSession, frame.schema, folder.path)
     _steps[stored] = folder
     return stored
@@ -133,6 +137,32 @@ def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
+@contextmanager
+def bounded_tasks(spark: SparkSession, n_rows: int) -> Iterator[None]:
+    """Have Spark cut the scans and shuffles of a block, which handles ``n_rows``, into tasks of about ``TASK_ROWS``.
+
+    By itself it goes by compressed bytes and a fixed number of partitions. Narrow rows compress so well that a task
+    then groups tens of millions of them. Only what is computed within the block is affected.
+    """
+    n_tasks = -(-n_rows // TASK_ROWS)
+    settings = {
+        "spark.sql.files.minPartitionNum": max(n_tasks, spark.sparkContext.defaultParallelism),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": max(n_tasks, task_count(spark)),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": TASK_ROWS * _SHUFFLED_ROW_BYTES,
+    }
+    before = {name: spark.conf.get(name, None) for name in settings if n_tasks > 1}
+    try:
+        for name in before:
+            spark.conf.set(name, settings[name])
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def fits_broadcast(stored: DataFrame) -> bool:
     """Whether a stored frame is small enough, on disk and in memory, to be sent to every executor."""
     _, size = _count_and_size(stored)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketmine.operators.pruning import rows_with_keys
-from basketmine.sources.scratch import materialize
+from basketmine.sources.scratch import bounded_tasks, materialize
 from basketmine.streaming.base import StreamJob
 
 _NEVER = -(1 << 62)
@@ -36,8 +36,13 @@ class BasketAssemblyStream(StreamJob):
         return lines.unionByName(receipts.select("receipt_id", "store_id", deadline, sent), allowMissingColumns=True)
 
     def update(self, batch: DataFrame) -> None:
-        store = self.store
         batch = self._stored(batch)
+        n_open = self.store.read("open").count() if self.store.has("open") else 0
+        with bounded_tasks(self.store.spark, batch.count() + n_open):
+            self._take_in(batch)
+
+    def _take_in(self, batch: DataFrame) -> None:
+        store = self.store
         previous_clock, clock = self._advance_clock(batch)
         sent, due, rows = F.col("sent"), F.col("due"), batch
         if not (behind := batch.where(sent < previous_clock)).isEmpty():

@@ -72,3 +72,15 @@ def any_limits(request, monkeypatch, spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     yield
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.fixture
+def small_tasks(monkeypatch, spark):
+    """Let a thousand rows fill a task, and keep Spark from merging small partitions by itself."""
+    monkeypatch.setattr(scratch, "TASK_ROWS", 1_000, raising=False)
+    names = ["spark.sql.adaptive.coalescePartitions.minPartitionSize", "spark.sql.files.openCostInBytes"]
+    for name in names:
+        spark.conf.set(name, 1)
+    yield
+    for name in names:
+        spark.conf.unset(name)

@@ -19,7 +19,17 @@ from basketmine.streaming.counts import CandidateCountStream, WordCountStream
 from basketmine.streaming.pair_weights import PairWeights
 from basketmine.streaming.pairs import AmendedPairStream, DecayedPairStream, HeavyPairStream, SlidingPairStream
 from basketmine.streaming.rules import OfferStream, RuleStream
-from tests.helpers import arrow_table, basket_frame, brute_pairs, candidate_frame, frame, keyed, random_baskets, rows
+from tests.helpers import (
+    arrow_table,
+    basket_frame,
+    brute_pairs,
+    candidate_frame,
+    frame,
+    keyed,
+    measured_stages,
+    random_baskets,
+    rows,
+)
 
 MONDAY = datetime(2024, 1, 1, tzinfo=UTC)
 
@@ -261,3 +271,15 @@ def test_punctual_rows_that_land_out_of_order_still_reach_their_baskets(spark, l
     job.catch_up(land("receipts", *headers), land("receipt_lines", first, second))
     assert rows(job.result()) == [(1, 7, 2, ("a", "b")), (2, 7, 2, ("c", "d")), (3, 7, 1, ("e",))]
     assert rows(job.set_aside(), "receipt_id", "line_no", "reason") == [(1, 3, "late")]
+
+
+def test_a_large_batch_is_assembled_in_tasks_of_bounded_size(spark, folder, small_tasks):
+    times = ["timestamp_seconds(id * 3600) bought_at", "timestamp_seconds(id * 3600) sent_at"]
+    headers = spark.range(5_000).selectExpr("id receipt_id", "7L store_id", *times)
+    lines = headers.selectExpr("*", "explode(array(1, 2, 3, 4)) line_no").selectExpr("*", "string(line_no) sku")
+    job = BasketAssemblyStream(spark, folder)
+    with measured_stages(spark) as stages, job.store.change():
+        job.update(job.prepare(headers, lines))
+    assert rows(job.result()) == [(number, 7, 4, tuple("1234")) for number in range(5_000)]
+    assert max(stage.shuffleReadRecords() / stage.numTasks() for stage in stages) < 3_000
+    assert spark.conf.get("spark.sql.files.minPartitionNum", None) is None
