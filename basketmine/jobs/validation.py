@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from basketmine.operators.validation import accepted_lines, classify_lines, rejected_lines
 from basketmine.sources.results import open_results
-from basketmine.sources.scratch import materialize
+from basketmine.sources.scratch import bounded_tasks, materialize, release
 from basketmine.sources.tables import SCHEMAS, require_schema
 
 
@@ -20,12 +20,14 @@ def validate_lines(
     require_schema(receipts, "receipt_id bigint")
     require_schema(products, "sku string")
     store = open_results(lines.sparkSession, output, overwrite)
-    classified = materialize(classify_lines(lines, receipts, products))
-    with store.change():
-        ok = store.replace("ok", accepted_lines(classified))
-        quarantine = store.replace("quarantine", rejected_lines(classified))
-    return (
-        quarantine.unionByName(ok.withColumn("verdict", F.lit("ok")))
-        .groupBy("verdict")
-        .agg(F.count("*").alias("n_rows"), F.count_distinct("receipt_id").alias("n_receipts"))
-    )
+    with bounded_tasks(lines.sparkSession, lines.count()):
+        classified = materialize(classify_lines(lines, receipts, products))
+        with store.change():
+            ok = store.replace("ok", accepted_lines(classified))
+            quarantine = store.replace("quarantine", rejected_lines(classified))
+        release(classified)
+        return materialize(
+            quarantine.unionByName(ok.withColumn("verdict", F.lit("ok")))
+            .groupBy("verdict")
+            .agg(F.count("*").alias("n_rows"), F.count_distinct("receipt_id").alias("n_receipts"))
+        )

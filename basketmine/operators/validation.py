@@ -12,21 +12,23 @@ def classify_lines(lines: DataFrame, receipts: DataFrame, products: DataFrame) -
     """Each distinct line with its number of ``copies`` and the first ``verdict`` that applies.
 
     The verdicts are ``null_sku``, ``unknown_sku`` (not in the catalogue, compared exactly),
-    ``no_header`` (its receipt is missing) and ``ok``.
+    ``no_header`` (its receipt is missing) and ``ok``. The missing receipts are found from the ids alone, so the
+    lines are shuffled only once unless those are too many to broadcast.
     """
     known = lookup(products).select("sku", F.lit(True).alias("is_known"))
-    headers = receipts.select("receipt_id").distinct().withColumn("has_header", F.lit(True))
+    orphans = lines.select("receipt_id").distinct().join(receipts.select("receipt_id"), "receipt_id", "left_anti")
+    orphans = lookup(orphans).withColumn("is_orphan", F.lit(True))
     verdict = (
         F.when(F.col("sku").isNull(), "null_sku")
         .when(F.col("is_known").isNull(), "unknown_sku")
-        .when(F.col("has_header").isNull(), "no_header")
+        .when(F.col("is_orphan") | F.col("receipt_id").isNull(), "no_header")
         .otherwise("ok")
     )
     return (
         lines.groupBy(lines.columns)
         .agg(F.count("*").alias("copies"))
         .join(known, "sku", "left")
-        .join(headers, "receipt_id", "left")
+        .join(orphans, "receipt_id", "left")
         .select(*lines.columns, "copies", verdict.alias("verdict"))
     )
 

@@ -17,7 +17,7 @@ from basketmine.jobs.validation import validate_lines
 from basketmine.jobs.word_count import recount_words
 from basketmine.operators import validation
 from basketmine.sources.tables import read_table
-from tests.helpers import EIGHT_BASKETS, arrow_table, brute_frequent, keyed, rows
+from tests.helpers import EIGHT_BASKETS, arrow_table, brute_frequent, keyed, measured_stages, rows
 
 TABLE_COLUMNS = ["--basket-col", "id", "--item-col", "sku"]
 
@@ -221,3 +221,13 @@ def test_mining_works_where_the_workers_cannot_import_the_package(tmp_path):
     finished = subprocess.run(command, cwd=tmp_path, env=environment, capture_output=True, text=True, timeout=300)
     assert finished.returncode == 0, finished.stderr
     assert finished.stdout.split() == ["out/v00000001/itemsets", "out/v00000001/rules"]
+
+
+def test_many_lines_are_validated_in_tasks_of_bounded_size(spark, tmp_path, small_tasks):
+    columns = ["'a' sku", "1 quantity", "1 amount_cents", "timestamp_seconds(id) sent_at"]
+    lines = spark.range(24_000).selectExpr("nullif(id div 4, 0) receipt_id", "int(id % 4) line_no", *columns)
+    receipts, products = spark.range(5_990).toDF("receipt_id"), lines.select("sku").limit(1)
+    with measured_stages(spark) as stages:
+        summary = rows(validate_lines(lines, receipts, products, str(tmp_path / "out")))
+    assert summary == [("no_header", 44, 10), ("ok", 23_956, 5_989)]
+    assert max(stage.shuffleReadRecords() / stage.numTasks() for stage in stages) < 4_000
