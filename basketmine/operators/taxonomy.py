@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketmine.operators.baskets import to_baskets
+from basketmine.operators.baskets import stored_baskets, to_baskets, translate_items
 from basketmine.operators.itemsets import frequent_itemsets
-from basketmine.sources.scratch import lookup, materialize
+from basketmine.operators.ranking import number_rows
+from basketmine.operators.skew import join_lookup
+from basketmine.sources.scratch import bounded_tasks, lookup, materialize
 from basketmine.threshold import Threshold
 
 _HOPS = 5
@@ -56,11 +58,22 @@ def generalized_itemsets(
     ``rows`` has ``basket_id`` and ``item``. ``ancestors`` has an ``item`` and the array of its
     ``ancestors``, for inner nodes too. A set that holds a member with one of its ancestors says
     nothing new, and is left out.
+
+    A member is in no more baskets than there are rows at or below it. Those with too few are left out before the
+    baskets are put together, and the others travel as numbers.
     """
     ancestors = lookup(ancestors)
     with_ancestors = F.concat(F.array("item"), F.coalesce("ancestors", F.array()))
-    members = rows.join(ancestors, "item", "left").select("basket_id", F.explode(with_ancestors).alias("item"))
-    found = frequent_itemsets(to_baskets(members, "basket_id", "item"), threshold, max_len)
+    with bounded_tasks(rows.sparkSession, rows.count()):
+        min_count = threshold.count_for(rows.select("basket_id").dropna().distinct().count())
+        members = rows.groupBy("item").count().join(ancestors, "item", "left")
+        members = materialize(members.select("item", "count", F.explode(with_ancestors).alias("member")).dropna())
+        possible = members.groupBy("member").agg(F.sum("count").alias("most")).where(F.col("most") >= min_count)
+        codes = materialize(number_rows(possible, ["member"], "code").select("member", F.col("code").cast("int")))
+        item_codes = members.join(codes, "member").groupBy("item").agg(F.collect_set("code").alias("codes"))
+        held = join_lookup(rows, item_codes, "item", "left").select("basket_id", F.explode_outer("codes").alias("code"))
+        baskets = stored_baskets(to_baskets(held, "basket_id", "code"))
+    found = translate_items(frequent_itemsets(baskets, threshold, max_len), "itemset", codes, "code", "member")
     return (
         found.withColumn("item", F.explode("itemset"))
         .join(ancestors, "item", "left")
