@@ -13,7 +13,14 @@ from basketmine.functions import bitmaps
 from basketmine.functions.itemsets import as_itemset
 from basketmine.functions.text import split_fields, tokenize
 from basketmine.operators.skew import join_lookup
-from basketmine.sources.scratch import as_view, fits_broadcast, materialize, materialize_measured
+from basketmine.sources.scratch import (
+    as_view,
+    bounded_tasks,
+    fits_broadcast,
+    materialize,
+    materialize_measured,
+    rows_if_many,
+)
 
 # Baskets with more items than this take their own route through steps that are not linear in length.
 LONG_BASKET = 1000
@@ -32,6 +39,8 @@ class Extent(NamedTuple):
 _extents: WeakKeyDictionary[DataFrame, Extent] = WeakKeyDictionary()
 # The frames that this module built, whose lists need not be checked.
 _tidy: WeakSet[DataFrame] = WeakSet()
+# The (basket, item) rows that baskets are still to be put together from.
+_sources: WeakKeyDictionary[DataFrame, DataFrame] = WeakKeyDictionary()
 
 
 def measure(baskets: DataFrame) -> Extent:
@@ -49,7 +58,8 @@ def stored_baskets(baskets: DataFrame) -> DataFrame:
     if baskets in _extents:
         stored, extent = materialize(baskets), _extents[baskets]
     else:
-        stored, extent = materialize_measured(baskets, *_extent_columns(baskets))
+        with bounded_tasks(baskets.sparkSession, rows_if_many(_sources[baskets]) if baskets in _sources else 0):
+            stored, extent = materialize_measured(baskets, *_extent_columns(baskets))
     _extents[stored] = Extent(*extent)
     if not _extents[stored].n_untidy:
         return stored
@@ -118,11 +128,13 @@ def to_baskets(rows: DataFrame, basket_col: str, item_col: str) -> DataFrame:
 
     Repeats are dropped before the shuffle, so a basket weighs no more than its distinct items.
     """
-    return _built(
+    baskets = _built(
         rows.where(F.col(basket_col).isNotNull())
         .groupBy(F.col(basket_col).alias("basket_id"))
         .agg(F.sort_array(F.collect_set(item_col)).alias("items"))
     )
+    _sources[baskets] = rows
+    return baskets
 
 
 def lists_to_baskets(

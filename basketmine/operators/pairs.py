@@ -13,11 +13,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketmine.functions.exact import Ratio, as_fraction, at_least
-from basketmine.operators.baskets import encode_items, keep_items, longest_ids, measure, split_by_length, stored_baskets
+from basketmine.operators.baskets import (
+    encode_items,
+    keep_items,
+    longest_ids,
+    measure,
+    split_by_length,
+    stored_baskets,
+    with_cheap_columns,
+)
 from basketmine.operators.buckets import bucket_count, in_frequent_buckets, saves_counters
 from basketmine.operators.skew import join_lookup
 from basketmine.operators.two_pass import MIN_LOCAL_COUNT, chunk_candidates, second_pass
-from basketmine.sources.scratch import fits_broadcast, materialize, materialize_measured, spread, task_count
+from basketmine.sources.scratch import (
+    bounded_tasks,
+    fits_broadcast,
+    materialize,
+    materialize_measured,
+    spread,
+    task_count,
+    tasks_for_rows,
+)
 from basketmine.threshold import Threshold
 
 # No task pairs more than this many items of a long basket with as many others.
@@ -98,7 +114,8 @@ def frequent_pairs(
         found = materialize(second_pass(baskets, candidates, threshold))
         pairs = as_pairs(found, found.where(F.size("itemset") == 1).withColumn("item", F.get("itemset", 0)))
     else:
-        pairs = _count_pairs(baskets, min_count, n_buckets, float(as_fraction(min_all_confidence)))
+        with bounded_tasks(baskets.sparkSession, measure(baskets).n_items):
+            pairs = _count_pairs(baskets, min_count, n_buckets, float(as_fraction(min_all_confidence)))
     if min_all_confidence:
         pairs = pairs.where(at_least("freq", min_all_confidence, F.greatest("freq_a", "freq_b")))
     pairs = pairs.select("item_a", "item_b", "freq", "freq_a", "freq_b")
@@ -155,6 +172,11 @@ def _count_pairs(baskets: DataFrame, min_count: int, n_buckets: Buckets, min_rat
     left, right = (items.toDF(*(f"{name}_{side}" for name in items.columns)) for side in "ab")
     key = ["code_a", "code_b"]
     coded = stored_baskets(coded)
+    # In sparse baskets nearly every pair takes a counter of its own, so the tasks have to grow in number with them.
+    n_counters = min(measure(coded).n_pairs, n_items * (n_items - 1) // 2)
+    if (n_tasks := tasks_for_rows(n_counters)) > 1:
+        n_tasks = max(n_tasks, baskets.sparkSession.sparkContext.defaultParallelism)
+        coded = with_cheap_columns(coded, coded.repartition(n_tasks))
     pairs = item_pairs(coded).toDF(*key)
     if min_ratio:
         pairs = pairs.join(left, key[0]).join(right, key[1])
@@ -165,13 +187,12 @@ def _count_pairs(baskets: DataFrame, min_count: int, n_buckets: Buckets, min_rat
     n_pairs = measure(coded).n_pairs
     if n_buckets == "auto" or (n_buckets is None and saves_counters(n_pairs, n_items, min_seen)):
         n_buckets = bucket_count(n_pairs, min_seen)
-    if n_buckets is not None:
-        pairs = in_frequent_buckets(pairs.select(key), n_buckets, min_seen)
+    with bounded_tasks(baskets.sparkSession, n_counters):
+        if n_buckets is not None:
+            pairs = in_frequent_buckets(pairs.select(key), n_buckets, min_seen)
+        counts = materialize(pairs.groupBy(key).count().where(F.col("count") >= min_seen))
     return (
-        pairs.groupBy(key)
-        .count()
-        .where(F.col("count") >= min_seen)
-        .join(left, key[0])
+        counts.join(left, key[0])
         .join(right, key[1])
         .withColumn("freq", F.col("count") + F.bit_count(F.col("aside_a").bitwiseAND(F.col("aside_b"))))
         .where(F.col("freq") >= min_count)

@@ -144,7 +144,7 @@ def bounded_tasks(spark: SparkSession, n_rows: int) -> Iterator[None]:
     By itself it goes by compressed bytes and a fixed number of partitions. Narrow rows compress so well that a task
     then groups tens of millions of them. Only what is computed within the block is affected.
     """
-    n_tasks = -(-n_rows // TASK_ROWS)
+    n_tasks = tasks_for_rows(n_rows)
     settings = {
         "spark.sql.files.minPartitionNum": max(n_tasks, spark.sparkContext.defaultParallelism),
         "spark.sql.adaptive.coalescePartitions.initialPartitionNum": max(n_tasks, task_count(spark)),
@@ -163,6 +163,16 @@ def bounded_tasks(spark: SparkSession, n_rows: int) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+def tasks_for_rows(n_rows: int) -> int:
+    """How many tasks so many narrow rows fill."""
+    return -(-n_rows // TASK_ROWS)
+
+
+def rows_if_many(frame: DataFrame) -> int:
+    """The rows of a stored frame, which its files record. It is 0 for one too small to matter, and for any other."""
+    return frame.count() if frame in _stored and _count_and_size(frame)[1] > 2 * TASK_ROWS else 0
+
+
 def fits_broadcast(stored: DataFrame) -> bool:
     """Whether a stored frame is small enough, on disk and in memory, to be sent to every executor."""
     _, size = _count_and_size(stored)
