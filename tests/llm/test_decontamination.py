@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+import corpus_pipeline
 from basketmine.llm import decontamination, passage_space
 from basketmine.llm.decontamination import drop_contaminated, find_leaks
 from basketmine.llm.leak_search import LeakRules, longest_common_subsequence
@@ -199,3 +200,11 @@ def test_the_space_is_fitted_on_every_document(spark, monkeypatch, operator):
     docs = documents(spark, [prose(number, 20) for number in range(2_500)])
     operator(docs, frame(spark, [(7, prose("item", 20))], BENCHMARK))
     assert n_passages == [2_501]
+
+
+def test_the_pipeline_fits_its_space_without_a_sample(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(passage_space, "sample_values", lambda *args: pytest.fail("the documents were sampled"))
+    item = prose("item", 30)
+    frame(spark, [(7, item)], BENCHMARK).write.parquet(str(tmp_path / "benchmark.parquet"))
+    stage = dict(corpus_pipeline.STAGES)["benchmark_decontamination"]
+    assert rows(stage(spark, documents(spark, [item, prose("clean", 50)]), str(tmp_path)), "doc_id") == [(1,)]
