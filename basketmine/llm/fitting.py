@@ -3,6 +3,7 @@
 import io
 import math
 from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +11,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketmine.functions.tries import split_runs
 from basketmine.llm.words import hash_words
 from basketmine.operators.skew import join_lookup
 from basketmine.sources.scratch import lookup, materialize
@@ -37,21 +39,22 @@ def sample_values(rows: DataFrame, column: str, limit: int) -> DataFrame:
     return thinned.distinct().orderBy(_draw(column)).limit(limit)
 
 
-def without_near_copies(sample: DataFrame, label: str) -> DataFrame:
-    """A stored, bounded sample of distinct binary ``text`` values, with about one of each group of near copies.
+def without_near_copies(texts: DataFrame, label: str) -> DataFrame:
+    """Stored rows with distinct binary ``text`` values, cut down to about one of each group of near copies.
 
     Otherwise the wording of one much-copied text would pass for a mark of its whole class. Texts count
     as copies if they have the same label and agree in one of a few pairs of min-hashes.
     """
 
     @F.arrow_udf("array<bigint>")
-    def signatures(texts: pa.Array) -> pa.Array:
-        return pa.array([_min_hashes(words).view(np.int64) for block in hash_words(texts) for words in block])
+    def signatures(batch: pa.Array) -> pa.Array:
+        return pa.array([_min_hashes(words).view(np.int64) for block in hash_words(batch) for words in block])
 
-    keyed = sample.withColumn("draw", F.xxhash64("text", label))
+    keyed = texts.withColumn("draw", F.xxhash64("text", label))
     bands = materialize(keyed.select("draw", label, F.explode(signatures("text")).alias("band")))
-    firsts = lookup(bands.groupBy(label, "band").agg(F.min("draw").alias("first")))
-    copies = bands.join(firsts, [label, "band"]).where("draw != first").select("draw")
+    firsts = bands.groupBy(label, "band").agg(F.min("draw").alias("first"), F.max("draw").alias("last"))
+    firsts = lookup(firsts.where("first != last").drop("last"))
+    copies = bands.join(firsts, [label, "band"]).where("draw != first").select("draw").distinct()
     return keyed.join(lookup(copies), "draw", "left_anti").drop("draw")
 
 
@@ -60,15 +63,19 @@ def sum_arrays(
     terms: Callable[[pa.RecordBatch], Iterable[np.ndarray]],
     shape: int | tuple[int, ...],
     finish: Callable[[np.ndarray], np.ndarray] = np.asarray,
+    by: str | None = None,
 ) -> np.ndarray:
     """The sum of all the arrays of ``shape`` that ``terms`` yields for the batches of ``rows``.
 
     Each task adds up its own, and the tasks' sums are merged in a tree. The last task applies
     ``finish``, so only what that makes of the sum is collected. It is compressed, since the driver
-    copies a collected row several times.
+    copies a collected row several times. With ``by``, a batch is a whole run of rows that agree in that column.
     """
 
     def add_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if by is not None:
+            runs = groupby(split_runs(batches, by), lambda batch: batch[by][0].as_py())
+            batches = (pa.concat_batches(list(run)) for _, run in runs)
         return _total(term for batch in batches for term in terms(batch))
 
     def conclude(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

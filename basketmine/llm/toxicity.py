@@ -4,6 +4,9 @@ A window of text is the mean of the embeddings of its character n-grams, and a l
 mean. Both are trained together, by sparse updates to a table with a row for every hash bucket. A misspelt insult
 keeps most of its n-grams, and so most of its score. A text scores as its worst window, wherever that starts, so
 that no amount of clean text around a passage can hide it.
+
+Every labelled text is learned from. The texts are dealt into shards that tasks train on, and the shards' models are
+averaged (McDonald, Hall and Mann, 2010).
 """
 
 from collections.abc import Iterator
@@ -18,7 +21,7 @@ from pyspark.sql import functions as F
 from basketmine.llm.columns import utf8
 from basketmine.llm.fitting import sample_per_class, sum_arrays, without_near_copies
 from basketmine.llm.words import Subwords, blocks
-from basketmine.sources.scratch import lookup, materialize, release
+from basketmine.sources.scratch import lookup, materialize, materialize_measured, release, short_lived_shuffles, spread
 
 TOXIC_SCORE = 0.7
 WINDOW_CHARS = 1_536
@@ -26,6 +29,8 @@ SUBWORDS = Subwords(shortest=3, longest=7, bits=21)
 # A window has a slot for each character and length. Those where no n-gram starts, or past the end of a short
 # text, hold the zero vector, so that one n-gram cannot decide a tiny text.
 WINDOW_SLOTS = WINDOW_CHARS * (SUBWORDS.longest - SUBWORDS.shortest + 1)
+# Up to about this many windows of each class are trained on together. More windows make more shards.
+SHARD_WINDOWS = 5_000
 
 # The likelihood-ratio statistic at which a subword is as likely to be a mark of toxic texts as not.
 _EVEN_EVIDENCE = 10
@@ -67,43 +72,55 @@ class Bags(NamedTuple):
 
 
 def train_toxicity(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 5_000, n_dimensions: int = 4, n_steps: int = 400
+    docs: DataFrame, labels: DataFrame, max_examples: int | None = None, n_dimensions: int = 4, n_steps: int = 400
 ) -> ToxicityModel:
-    """Learn from the documents that ``labels`` (``doc_id``, ``toxic``: 0 or 1) covers.
+    """Learn from all the documents that ``labels`` (``doc_id``, ``toxic``: 0 or 1) covers.
 
-    The sample is that of ``labelled_texts``, in which near copies count once. Every subword can learn, the faster
+    The examples are those of ``labelled_texts``, in which near copies count once. Every subword can learn, the faster
     the likelier its counts make it a mark of toxic texts. A text is trained on through its most suspect window,
     which for a clean one is the hardest. With one class only, all texts get that class; with no labels, all score 0.5.
+    A shard takes ``n_steps`` steps, or more if it needs them to see each of its windows.
     """
-    n_tasks = docs.sparkSession.sparkContext.defaultParallelism
-    sample = materialize(labelled_texts(docs, labels, max_examples).repartition(n_tasks))
-    examples = without_near_copies(sample, "toxic")
-    suspicion = sum_arrays(examples, _count_holders, (2, 1 << SUBWORDS.bits), _suspicion)
+    spark = docs.sparkSession
+    with short_lived_shuffles(spark):
+        labelled = materialize(labelled_texts(docs, labels, max_examples))
+    examples = without_near_copies(spread(labelled), "toxic")
+    # Each task's counts are large, so there are no more tasks than cores.
+    n_tasks = spark.sparkContext.defaultParallelism
+    suspicion = sum_arrays(examples.coalesce(n_tasks), _count_holders, (2, 1 << SUBWORDS.bits), _suspicion)
 
     @F.arrow_udf("binary")
     def window(texts: pa.Array) -> pa.Array:
         found = (codes for _, codes in _best_windows(texts, suspicion))
         return pa.array([codes.tobytes().decode("utf-32-le").encode() for codes in found], pa.binary())
 
-    draw = F.xxhash64("text", "toxic").alias("draw")
-    windows = materialize(examples.select(draw, window("text").alias("text"), "toxic"))
-    # A partition at a time, so that the driver holds the windows once.
-    shuffled = sorted(windows.toLocalIterator())
-    release(sample, windows)
-    is_toxic = np.array([row.toxic for row in shuffled], bool)
-    return _fit([row.text for row in shuffled], is_toxic, suspicion, n_dimensions, n_steps)
+    draw, is_toxic = F.xxhash64("text", "toxic").alias("draw"), F.col("toxic")
+    windows = examples.select(draw, window("text").alias("text"), is_toxic)
+    windows, class_sizes = materialize_measured(windows, F.count_if(~is_toxic), F.count_if(is_toxic))
+    release(labelled)
+    with short_lived_shuffles(spark):
+        model = _fit_shards(_in_shards(windows, *class_sizes), suspicion, n_dimensions, n_steps)
+    release(windows)
+    return model
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
-    """At most ``max_examples`` distinct ``(toxic, text)`` rows of each class. Null labels and ids are ignored.
+def labelled_texts(docs: DataFrame, labels: DataFrame, max_examples: int | None = None) -> DataFrame:
+    """All distinct ``(toxic, text)`` rows, or on request at most ``max_examples`` of each class.
 
-    An id that several texts share gives only the least of them, so no id can swell the sample.
+    Null labels and ids are ignored. An id that several texts share gives only the least of them.
     """
-    known = labels.select("doc_id", (F.col("toxic").cast("int") != 0).alias("toxic"))
-    present = known.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
-    chosen = sample_per_class(present, "toxic", "doc_id", max_examples)
+    known = labels.select("doc_id", (F.col("toxic").cast("int") != 0).alias("toxic")).dropna().distinct()
+    ids = docs.groupBy("doc_id").agg((F.count("*") > 1).alias("is_shared"))
+    chosen = known.join(ids, "doc_id")
+    if max_examples is not None:
+        chosen = sample_per_class(chosen, "toxic", "doc_id", max_examples)
+    chosen, (n_shared,) = materialize_measured(chosen, F.count_if("is_shared"))
     examples = docs.select("doc_id", utf8("text").alias("text")).join(lookup(chosen), "doc_id")
-    return examples.groupBy("doc_id", "toxic").agg(F.min("text").alias("text")).drop("doc_id").distinct()
+    texts = examples.where("NOT is_shared").select("toxic", "text")
+    if n_shared:
+        least = examples.where("is_shared").groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
+        texts = texts.union(least.drop("doc_id"))
+    return texts.distinct()
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, max_score: float = TOXIC_SCORE) -> DataFrame:
@@ -175,18 +192,53 @@ def _bags(windows: pa.Array) -> Bags:
     return Bags(buckets[is_new], owners, np.cumsum(is_new) - 1)
 
 
-def _fit(
-    windows: list[bytes], is_toxic: np.ndarray, speeds: np.ndarray, n_dimensions: int, n_steps: int
-) -> ToxicityModel:
+def _in_shards(windows: DataFrame, n_clean: int, n_toxic: int) -> DataFrame:
+    """The windows, a ``shard`` to a partition. The parts of the rarer class recur, so that every shard has one."""
+    clean_parts, toxic_parts = (max(1, -(-size // SHARD_WINDOWS)) for size in (n_clean, n_toxic))
+    n_parts, n_shards = F.when(F.col("toxic"), toxic_parts).otherwise(clean_parts), max(clean_parts, toxic_parts)
+    shards = F.sequence(F.pmod("draw", n_parts).cast("int"), F.lit(n_shards - 1), n_parts)
+    return windows.withColumn("shard", F.explode(shards)).repartitionById(n_shards, "shard")
+
+
+def _fit_shards(shards: DataFrame, speeds: np.ndarray, n_dimensions: int, n_steps: int) -> ToxicityModel:
+    """The model whose logit is the mean of those that the shards learn, each in a task and from the same start.
+
+    With two classes all embeddings move along the difference of the weights, so a bucket's part in the logit
+    stands for its embedding, and only that is added up.
+    """
+
+    def fit(shard: pa.RecordBatch) -> list[np.ndarray]:
+        model = _fit(shard["text"], shard["toxic"].to_numpy(zero_copy_only=False), speeds, n_dimensions, n_steps)
+        parts = (model.embeddings @ np.diff(model.weights)).ravel()
+        return [np.concatenate([[1], model.bias, model.weights.ravel(), parts], dtype=float)]
+
+    def mean(total: np.ndarray) -> np.ndarray:
+        return (total[1:] / max(1, total[0])).astype(np.float32)
+
+    n_tasks, n_softmax = shards.sparkSession.sparkContext.defaultParallelism, 2 + 2 * n_dimensions
+    shards = shards.sortWithinPartitions("shard", "draw").coalesce(n_tasks)
+    numbers = sum_arrays(shards, fit, 1 + n_softmax + len(speeds), mean, by="shard")
+    bias, weights, parts = np.split(numbers, [2, n_softmax])
+    weights = weights.reshape(n_dimensions, 2)
+    return ToxicityModel(parts[:, None] * np.linalg.pinv(np.diff(weights)), weights, bias)
+
+
+def _batches(n_rows: int, n_steps: int, rng: np.random.Generator) -> np.ndarray:
+    """The rows of each step, from shuffled passes over all of them: ``n_steps`` steps, or one whole pass if longer."""
+    n_draws = max(n_steps, -(-n_rows // _BATCH_ROWS)) * _BATCH_ROWS
+    passes = [rng.permutation(n_rows) for _ in range(-(-n_draws // n_rows))]
+    return np.concatenate(passes)[:n_draws].reshape(-1, _BATCH_ROWS)
+
+
+def _fit(windows: pa.Array, is_toxic: np.ndarray, speeds: np.ndarray, n_dimensions: int, n_steps: int) -> ToxicityModel:
     """AdaGrad on the cross-entropy of mini-batches. A step touches only the rows of the subwords in its batch."""
     rng = np.random.default_rng(0)
     table, row_squares = np.zeros((len(speeds), n_dimensions), np.float32), np.full(len(speeds), 1e-4, np.float32)
     weights = rng.normal(size=(n_dimensions, 2)).astype(np.float32)
     weights /= np.linalg.norm(np.diff(weights))
     softmax, squares = (weights, np.zeros(2, np.float32)), np.full(2, 1e-8)
-    for _ in range(n_steps if len(windows) else 0):
-        rows = rng.integers(len(windows), size=_BATCH_ROWS)
-        bags = _bags(pa.array([windows[row] for row in rows], pa.binary()))
+    for rows in _batches(len(windows), n_steps, rng):
+        bags = _bags(windows.take(rows))
         survives = (rng.random((len(bags.buckets), 1), np.float32) >= _DROPOUT) / np.float32(1 - _DROPOUT)
         vectors = table.take(bags.buckets, axis=0)
         by_vectors, *by_softmax = gradients(bags, is_toxic[rows], vectors * survives, *softmax)

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from basketmine.llm import toxicity as subword_model
 from basketmine.llm.language_id import train_languages
 from basketmine.llm.toxicity import TOXIC_SCORE, drop_toxic, labelled_texts, train_toxicity
@@ -134,6 +135,43 @@ def test_many_texts_under_one_id_do_not_swell_the_sample(spark):
     assert dict(sample.collect()) == {True: b"text 0", False: b"other"}
 
 
+def test_the_pipeline_learns_from_every_labelled_document(spark, monkeypatch, tmp_path):
+    # Each clean text is one made-up word, whose subwords can only have been learned from that text.
+    clean = ["".join(random.Random(number).choices("abcdefghijklmnopqrstuvwxyz", k=16)) for number in range(6_000)]
+    texts, models = clean + [f"{number} gruntwig" for number in range(50)], []
+    labels = [(number, int(number >= len(clean))) for number in range(len(texts))]
+    frame(spark, labels, LABELS).write.parquet(str(tmp_path / "labels.parquet"))
+    monkeypatch.setattr(corpus_pipeline, "drop_toxic", lambda docs, model: models.append(model))
+    dict(corpus_pipeline.STAGES)["toxicity"](spark, documents(spark, texts), str(tmp_path))
+    has_learned = models[0].embeddings.any(axis=1)
+    shares = [has_learned[[bucket for _, bucket in brute_subwords(text, range(5, 8), 21)]].mean() for text in clean]
+    assert sum(share > 0.5 for share in shares) == len(clean)
+
+
+def test_shards_hold_every_window_and_each_has_both_classes(spark, monkeypatch):
+    monkeypatch.setattr(subword_model, "SHARD_WINDOWS", 10)
+    windows = frame(spark, [(draw, draw >= 30) for draw in range(-20, 45)], "draw bigint, toxic boolean")
+    dealt = rows(subword_model._in_shards(windows, 50, 15), "shard", "toxic", "draw")
+    assert {draw for _, _, draw in dealt} == set(range(-20, 45))
+    sizes = Counter((shard, toxic) for shard, toxic, _ in dealt)
+    assert sizes.keys() == {(shard, toxic) for shard in range(5) for toxic in (False, True)}
+    assert max(sizes.values()) == 10
+
+
+def test_a_shard_sees_every_window_however_few_steps_are_asked_for():
+    assert set(subword_model._batches(1_000, 1, np.random.default_rng(0)).ravel()) == set(range(1_000))
+
+
+def test_averaged_shards_find_the_insults_whatever_the_partitioning(spark, monkeypatch):
+    monkeypatch.setattr(subword_model, "SHARD_WINDOWS", 100)
+    texts = [insulting(number, INSULTS) if number % 8 == 0 else prose(number, 100) for number in range(400)]
+    docs, labels = documents(spark, texts), frame(spark, [(n, int(n % 8 == 0)) for n in range(400)], LABELS)
+    model = train_toxicity(docs, labels)
+    unseen = [*(prose(f"new {n}", 100) for n in range(20)), *(insulting(f"new {n}", INSULTS) for n in range(20))]
+    assert rows(drop_toxic(documents(spark, unseen), model), "doc_id") == [(number,) for number in range(20)]
+    assert np.allclose(model.embeddings, train_toxicity(docs.repartition(7), labels).embeddings)
+
+
 def test_null_scores_as_the_empty_text(spark, toxicity):
     (_, null), (_, empty) = rows(documents(spark, [None, ""]).select("doc_id", toxicity.score("text")))
     assert 0 <= null == empty < TOXIC_SCORE

@@ -1,8 +1,9 @@
 """Bounded samples of made-up rows."""
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from basketmine.llm.fitting import sample_per_class
+from basketmine.llm.fitting import sample_per_class, sum_arrays
 from tests.helpers import rows
 
 
@@ -12,3 +13,9 @@ def test_many_copies_of_one_row_do_not_thin_out_its_class(spark):
     sample = sample_per_class(table, "label", "key", limit=20)
     assert rows(sample.groupBy("label").count()) == [("copied", 20), ("varied", 20)]
     assert rows(sample) == rows(sample_per_class(table.distinct().repartition(3), "label", "key", limit=20))
+
+
+def test_a_run_longer_than_a_batch_is_summed_whole(spark):
+    table = spark.range(30_000, numPartitions=1).selectExpr("id div 12000 AS run")
+    sizes = sum_arrays(table, lambda run: [np.bincount([len(run)], minlength=30_001)], 30_001, by="run")
+    assert {size: sizes[size] for size in np.flatnonzero(sizes)} == {6_000: 1, 12_000: 2}
