@@ -17,11 +17,10 @@ from basketmine.operators.chunks import assign_chunks, default_chunk_count
 from basketmine.operators.containment import to_candidates
 from basketmine.operators.groups import local_candidates
 from basketmine.operators.itemsets import find_candidates, frequent_itemsets
-from basketmine.operators.rules import derive_rules
+from basketmine.operators.rules import derive_rules, stored_itemsets
 from basketmine.operators.two_pass import evaluate_candidates
 from basketmine.sources.publish import publish, refuse_foreign
 from basketmine.sources.results import FORMATS, open_results, read_results, result_lines, write_results
-from basketmine.sources.scratch import materialize
 from basketmine.sources.store import TableStore, is_store
 from basketmine.sources.tables import require_columns
 from basketmine.sources.text import read_baskets
@@ -165,7 +164,7 @@ def analyze_baskets(
 ) -> tuple[DataFrame, DataFrame]:
     """The frequent itemsets of some baskets, and the rules that follow from them."""
     check_share("min_confidence", min_confidence)
-    itemsets = materialize(frequent_itemsets(baskets, threshold, max_len))
+    itemsets = stored_itemsets(frequent_itemsets(baskets, threshold, max_len))
     return itemsets, derive_rules(itemsets, min_confidence).select(RULE_COLUMNS)
 
 

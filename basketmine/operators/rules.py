@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from functools import reduce
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,19 @@ from basketmine.sources.scratch import fits_broadcast, lookup, materialize, mate
 _RULE_COUNTS = ["antecedent", "consequent", "freq", "antecedent_freq", "consequent_freq", "n_baskets"]
 # Where counts are broadcast, this many sizes of consequent are tried in one task before the rules are stored.
 _LEVELS_PER_STEP = 6
+# Fewer splits than this are tried sooner than their sets could be dealt out to other cores.
+_FEW_SPLITS = 100_000
+
+_extents: WeakKeyDictionary[DataFrame, tuple[int, float]] = WeakKeyDictionary()
+
+
+def stored_itemsets(itemsets: DataFrame) -> DataFrame:
+    """Itemsets ready for ``derive_rules``. Their longest set and their splits are measured as they are written."""
+    if itemsets not in _extents:
+        size = F.size("itemset")
+        itemsets, (longest, n_splits) = materialize_measured(itemsets, F.max(size), F.sum(F.pow(2, size) - 2))
+        _extents[itemsets] = max(longest or 0, 2), n_splits or 0
+    return itemsets
 
 
 def derive_rules(
@@ -31,13 +45,15 @@ def derive_rules(
     """
     check_share("min_confidence", min_confidence)
     if single_consequent:
-        itemsets, longest = materialize(itemsets), 2
+        itemsets, longest, n_splits = materialize(itemsets), 2, 0
     else:
-        itemsets, (longest,) = materialize_measured(itemsets, F.greatest(F.max(F.size("itemset")), F.lit(2)))
+        itemsets = stored_itemsets(itemsets)
+        longest, n_splits = _extents[itemsets]
     is_small = fits_broadcast(itemsets)
     with_count, levels_per_step = _side_counter(itemsets, list(by), is_small), _LEVELS_PER_STEP if is_small else 1
     whole = {"antecedent": F.col("itemset"), "consequent": F.slice("itemset", 1, 0), "_place": F.lit(1)}
-    rules, found = (itemsets if single_consequent else spread(itemsets)).withColumns(whole), []
+    rules, found = (itemsets if n_splits < _FEW_SPLITS else spread(itemsets)).withColumns(whole), []
+    is_confident = at_least("freq", min_confidence, "antecedent_freq")
     for level in range(longest - 1):
         if level and level % levels_per_step == 0:
             stored, (widest,) = materialize_measured(rules, F.max(F.size("consequent")))
@@ -47,7 +63,7 @@ def derive_rules(
             found.append(stored)
             rules = spread(stored)
         tried = _move_one_item(rules, [*by, "freq", "n_baskets"], may_stay=level % levels_per_step > 0)
-        rules = with_count(tried, "antecedent").where(at_least("freq", min_confidence, "antecedent_freq"))
+        rules = with_count(tried, "antecedent").where(is_confident)
     rules = reduce(DataFrame.unionByName, found, rules if is_small else materialize(rules))
     return with_ratios(with_count(rules, "consequent").select(*by, *_RULE_COUNTS))
 

@@ -58,13 +58,13 @@ def first_pass(
     baskets = stored_baskets(baskets)
     n_baskets, fewest = measure(baskets).n_baskets, fewest_chunks(baskets)
     min_count = threshold.count_for(n_baskets)
-    if fewest > 1:
-        if min_count <= fewest or (n_chunks is None and min_count < fewest * MIN_LOCAL_COUNT):
-            log.info("A count of %d cannot be shared between %d chunks", min_count, fewest)
-            return None
-        # From this size on, a pass that spares the shuffle the rare items pays for itself.
-        baskets = keep_items(baskets, item_counts(baskets).where(F.col("freq") >= min_count))
+    if fewest > 1 and (min_count <= fewest or (n_chunks is None and min_count < fewest * MIN_LOCAL_COUNT)):
+        log.info("A count of %d cannot be shared between %d chunks", min_count, fewest)
+        return None
     cores = baskets.sparkSession.sparkContext.defaultParallelism
+    if fewest > cores:
+        # Once chunks have to queue for the cores, a pass that spares the shuffle the rare items pays for itself.
+        baskets = keep_items(baskets, item_counts(baskets).where(F.col("freq") >= min_count))
     n_chunks = max(fewest, n_chunks or min(cores, min_count // MIN_LOCAL_COUNT))
     log.info("First pass: %d baskets in %d chunks, for a count of %d", n_baskets, n_chunks, min_count)
     facts = dict(zip(GROUP_FACTS, map(F.lit, (n_baskets, min_count, n_chunks))))
